@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from factorloom.functions import statistics
-from factorloom.functions.columns import require_columns
+from factorloom.functions.columns import quoted, require_columns
 from factorloom.functions.numeric import finite, is_finite, or_zero
 from factorloom.operators.keys import join_skewed
 from factorloom.operators.series import (
@@ -43,12 +43,18 @@ def portfolio_returns(holdings: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def align_benchmark(series: DataFrame, market: DataFrame) -> DataFrame:
     """Add ``rf`` and ``sp_ret``, dropping the dates that the market lacks."""
-    return series.join(market.select("date", "rf", "sp_ret"), "date")
+    return _join_market(series, market, "inner")
 
 
 def attach_benchmark(series: DataFrame, market: DataFrame) -> DataFrame:
     """Add ``rf`` and ``sp_ret``, null on the dates that the market lacks."""
-    return series.join(market.select("date", "rf", "sp_ret"), "date", "left")
+    return _join_market(series, market, "left")
+
+
+def _join_market(series: DataFrame, market: DataFrame, how: str) -> DataFrame:
+    """There is no hint: Spark broadcasts the market after checking its size."""
+    joined = series.join(market.select("date", "rf", "sp_ret"), "date", how)
+    return joined.selectExpr(*map(quoted, series.columns), "rf", "sp_ret")
 
 
 def with_margins(
