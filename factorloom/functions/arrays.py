@@ -1,4 +1,4 @@
-"""Moving numeric columns between Arrow batches and NumPy inside tasks."""
+"""Moving numeric columns from Spark through Arrow to NumPy inside tasks."""
 
 from __future__ import annotations
 
@@ -6,18 +6,21 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from factorloom.functions.columns import quoted
 
 
-def as_doubles_sql(columns: Sequence[str]) -> list[str]:
-    """Select expressions that pass the columns as doubles under positional names."""
-    return [f"double({quoted(name)}) AS v{place}" for place, name in enumerate(columns)]
+def double_array(columns: Sequence[str]) -> Column:
+    """The columns as one array, which Spark explodes and hands to Arrow faster than many columns."""
+    values = ", ".join(f"double({quoted(name)})" for name in columns)
+    return F.expr(f"array({values})") if columns else F.array().cast("array<double>")
 
 
-def double_matrix(columns: Sequence[pa.Array]) -> np.ndarray:
-    """Arrow double columns as the rows of one matrix, with NaN for null."""
-    return np.stack([column.to_numpy(zero_copy_only=False) for column in columns])
+def double_matrix(arrays: pa.ListArray) -> np.ndarray:
+    """A batch of :func:`double_array` values as a matrix with NaN for null, one row per array."""
+    return arrays.flatten().to_numpy(zero_copy_only=False).reshape(len(arrays), -1)
 
 
 def group_members(keys: pa.Array) -> Iterator[tuple[int, np.ndarray]]:

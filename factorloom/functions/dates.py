@@ -21,7 +21,7 @@ def month_end(date: ColumnOrName) -> Column:
 
 def is_month_end(date: ColumnOrName) -> Column:
     """Whether the date is the last calendar day of its month."""
-    return as_column(date) == month_end(date)
+    return F.dayofmonth(F.date_add(date, 1)) == 1
 
 
 def month_number(date: ColumnOrName) -> Column:
@@ -29,22 +29,20 @@ def month_number(date: ColumnOrName) -> Column:
     return F.year(date) * 12 + F.month(date)
 
 
-def date_from_parts(year: ColumnOrName, month: ColumnOrName) -> Column:
-    """The first day of that month, or null if there is no such month."""
-    year, month = as_column(year), as_column(month)
-    return F.when(year.between(1, 9999) & month.between(1, 12), F.make_date(year, month, F.lit(1)))
+def date_from_parts(year: ColumnOrName, month: ColumnOrName, day: Column | None = None) -> Column:
+    """That day, by default the month's first, or null if the calendar has none."""
+    midnight = [F.lit(0)] * 3
+    return F.try_make_timestamp_ntz(year, month, F.lit(1) if day is None else day, *midnight).cast("date")
 
 
 def compact_date(number: ColumnOrName) -> Column:
-    """The day that an eight-digit ``yyyyMMdd`` number names, or null.
+    """The day that an eight-digit ``yyyyMMdd`` integer names, or null.
 
     This is arithmetic, which is several times cheaper per row than a date formatter.
     """
     number = as_column(number)
-    first = date_from_parts((number / 10000).cast("int"), (number % 10000 / 100).cast("int"))
-    day = (number % 100).cast("int")
-    date = F.date_add(first, day - 1)
-    return F.when(number.between(10000101, 99991231), F.when(F.dayofmonth(date) == day, date))
+    year, months = (F.call_function("div", number, F.lit(unit)) for unit in (10_000, 100))
+    return F.when(year.between(1000, 9999), date_from_parts(year, months % 100, number % 100))
 
 
 def iso_date(text: ColumnOrName) -> Column:
@@ -67,7 +65,7 @@ def date_of(df: DataFrame, column: str = "date") -> Column:
     """The column as a date, by the cheapest conversion that its stored type allows."""
     kind = df.schema[column].dataType
     if isinstance(kind, NumericType):
-        return compact_date(column)
+        return compact_date(F.col(column).try_cast("int"))
     if isinstance(kind, StringType):
         return parse_date(column)
     return F.col(column) if isinstance(kind, DateType) else F.col(column).cast("date")

@@ -6,8 +6,10 @@ Points are ``(2, n)`` arrays of integers no larger than ``GRID_LIMIT``. Integer
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 
@@ -67,14 +69,49 @@ class SplitTree:
         return index, node
 
 
+def neighbour_radius(points: np.ndarray, k: int) -> np.ndarray:
+    """The distance from each point to its ``k``-th nearest other point."""
+    radius, settled = _radius_within_ties(points, k)
+    rest = np.flatnonzero(~settled)
+    if len(rest):
+        radius[rest] = nearest_distances(points, points.take(rest, axis=1), k + 1)[:, k]
+    return radius
+
+
+def _radius_within_ties(points: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """A short cut for columns of points with all but equal x, as filled and rounded factors give.
+
+    Within a column, neighbours follow from the order of y. The radius found there is the true
+    one if it exceeds the column's width and stops short of the next column.
+    """
+    count = points.shape[1]
+    by_x, by_y = points.argsort(axis=1)
+    x = points[0].take(by_x)
+    gaps = np.diff(x, prepend=-FAR_AWAY, append=FAR_AWAY)
+    starts = np.flatnonzero(gaps > np.ptp(points, axis=1).max() >> 24)
+    clearance = np.minimum(gaps[starts[:-1]], gaps[starts[1:]])
+    width = x[starts[1:] - 1] - x[starts[:-1]]
+    column = np.empty(count, dtype=np.int64)
+    column[by_x] = np.arange(len(width)).repeat(np.diff(starts))
+
+    order = by_y.take(np.sort(column.take(by_y) << 32 | np.arange(count)) & (2**32 - 1))
+    line = np.pad(points.take(order, axis=1), ((0, 0), (k, k)), constant_values=FAR_AWAY)
+    steps = [np.abs(line[:, at : at + count] - line[:, k:-k]).max(axis=0) for at in range(2 * k + 1)]
+    radius = np.empty(count, dtype=np.int64)
+    radius[order] = reduce(np.minimum, (reduce(np.maximum, steps[at : at + k + 1]) for at in range(k + 1)))
+    return radius, (width.take(column) < radius) & (radius <= clearance.take(column))
+
+
 def nearest_distances(points: np.ndarray, queries: np.ndarray, k: int) -> np.ndarray:
     """Ascending distances from each query to its ``k`` nearest points, shaped ``(queries, k)``.
 
     Where there are fewer than ``k`` points, the missing distances exceed every real one.
     """
     points = np.concatenate([points, np.full((2, max(k - points.shape[1], 0)), FAR_AWAY)], axis=1)
-    depth = max(points.shape[1] // max(_LEAF_POINTS, 2 * k), 1).bit_length() - 1
-    tree, leaves = SplitTree.grow(points, depth)
+    # Few queries do not repay a deep tree.
+    scarcity = min(math.isqrt(points.shape[1] // max(queries.shape[1], 1)), 16)
+    leaf_points = max(_LEAF_POINTS * scarcity, _LEAF_POINTS, 2 * k)
+    tree, leaves = SplitTree.grow(points, max(points.shape[1] // leaf_points, 1).bit_length() - 1)
     starts = range(0, max(queries.shape[1], 1), _QUERY_CHUNK)
     return np.concatenate(
         [_search(tree, leaves, queries[:, at : at + _QUERY_CHUNK], k) for at in starts]

@@ -7,6 +7,7 @@ import logging
 from pyspark.sql import SparkSession
 
 from factorloom.functions.columns import missing_columns
+from factorloom.functions.dates import is_month_end
 from factorloom.operators import reports, series, trading
 from factorloom.operators.panel import month_end_lines, sort_panel
 from factorloom.operators.performance import attach_benchmark
@@ -41,7 +42,8 @@ def build_bars(
     if absent:
         log.warning("the panel has no data for these bar columns: %s", ", ".join(absent))
 
-    bars = trading.build_bars(lines, fitted, read_sentiment(spark, sentiment), price=price)
+    events = read_sentiment(spark, sentiment).where(is_month_end("date"))
+    bars = trading.build_bars(lines, fitted, events, price=price)
     # Sorting samples its input first; without the cache, the wide panel would be scored twice.
     with cached(attach_benchmark(bars, read_market(spark, market, period)).drop("rf")) as bars:
         write_table(sort_panel(bars), output)

@@ -15,15 +15,21 @@ from factorloom.operators.panel import clean_panel
 from factorloom.operators.sentiment import attach_events
 from factorloom.operators.tone_network import score_pages_with_network
 from factorloom.sources import inputs
+from factorloom.sources.archive import read_archive
 from factorloom.sources.tables import store_table, write_table
 from factorloom.study import STUDY_PERIOD, Period
-from factorloom.workspace import materialize
+from factorloom.workspace import scratch_table
 
 log = logging.getLogger(__name__)
 
 TEST_FROM = dt.date(2022, 1, 1)
 
 
+def load_archive(spark: SparkSession, archive: str, output: str) -> None:
+    """Pack a downloader's folders, which hold one file per document, into a single table."""
+    write_table(read_archive(spark, archive), output)
+
+
 def filing_sentiment(
     spark: SparkSession,
     panel: str,
@@ -52,14 +58,14 @@ def filing_sentiment(
         scores = score_pages_with_network(pages, network)
 
     lookups = inputs.read_company_pages(spark, company_pages)
-    companies = materialize(filings.resolve_company_ids(lines, lookups))
+    companies = scratch_table(filings.resolve_company_ids(lines, lookups))
     without_id = store_table(filings.unresolved_tickers(companies), unresolved).count()
     log.info("%d tickers have no company id; see %s", without_id, unresolved)
 
     events = filings.link_filings(companies, listings, scores).select(
         "stock_ticker", F.col("filing_date").alias("date"), "form_type", "filing_url", "sentiment"
     )
-    write_table(attach_events(lines, materialize(events.where(is_month_end("date")))), output)
+    write_table(attach_events(lines, scratch_table(events.where(is_month_end("date")))), output)
 
 
 def train_tone_classifier(
@@ -73,7 +79,7 @@ def train_tone_classifier(
     pages = inputs.read_filing_pages(spark, filing_pages)
     require_columns(pages, ["fetched_at", "tone_label"], filing_pages)
     split = tone.training_split(dt.datetime.combine(test_from, dt.time(), dt.timezone.utc))
-    texts = materialize(filings.latest_texts(pages).withColumn("split", split))
+    texts = scratch_table(filings.latest_texts(pages).withColumn("split", split))
 
     lexicon = store_table(tone.learn_lexicon(texts.where(F.col("split") == "train")), classifier)
     scored = tone.score_texts(texts, lexicon, ["url", "split", "tone_label"])

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from factorloom.functions.columns import quoted, require_columns
+from factorloom.functions.arrays import double_array
+from factorloom.functions.columns import require_columns
 from factorloom.functions.numeric import finite, is_finite, or_zero
 from factorloom.functions.statistics import varies
 from factorloom.sources.tables import local_table
@@ -48,8 +49,7 @@ def stack_columns(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = (
     Exploding a ready-made array is several times faster than ``unpivot`` on a wide table, and an
     integer slot is cheaper to group by than a name. :func:`slot_name` turns it back.
     """
-    values = ", ".join(f"double({quoted(name)})" for name in columns)
-    packed = df.selectExpr(*map(quoted, keep), f"CAST(array({values}) AS array<double>) AS _values")
+    packed = df.select(*keep, double_array(columns).alias("_values"))
     return packed.select(*keep, F.posexplode("_values").alias("slot", "value"))
 
 

@@ -22,8 +22,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from factorloom.functions.arrays import as_doubles_sql, double_matrix, group_members
-from factorloom.functions.neighbours import GRID_LIMIT, count_within, nearest_distances
+from factorloom.functions.arrays import double_array, double_matrix, group_members
+from factorloom.functions.neighbours import GRID_LIMIT, count_within, neighbour_radius
 from factorloom.functions.numeric import or_zero
 from factorloom.operators.features import fit_scaling, with_target
 from factorloom.operators.neighbour_counts import MAX_CELLS, POINT_SCHEMA, neighbour_counts
@@ -79,7 +79,8 @@ def mutual_information(
 
     def blocks(series: Sequence[int]) -> DataFrame:
         to_blocks = partial(_to_blocks, groups=groups, columns=columns, wanted=frozenset(series))
-        values = rows.selectExpr("_group", "bigint(line_id)", *as_doubles_sql(columns))
+        line_id = F.col("line_id").cast("long")
+        values = rows.select("_group", line_id, double_array(columns).alias("values"))
         return values.mapInArrow(to_blocks, _BLOCK_SCHEMA)
 
     small = {series: size for series, size in sizes.items() if size <= task_points}
@@ -88,18 +89,16 @@ def mutual_information(
     for batch in _batches({s: size for s, size in sizes.items() if s not in small}, task_points):
         totals.append(_large_totals(blocks(list(batch)), batch, k, task_points))
 
+    listed = [] if by or groups else [(None, 0, factor, 0, None) for factor in factors]
+    for key, group in groups.items():
+        ceiling = float(harmonic(np.array([group.rows - 1, k - 1])).sum())
+        numbered = enumerate(factors, start=group.first_series)
+        listed += [(series, key, factor, group.rows, ceiling) for series, factor in numbered]
     catalogue = local_table(
-        spark,
-        [
-            (group.first_series + slot, key, factor, group.rows, ceiling)
-            for key, group in groups.items()
-            for ceiling in [float(harmonic(np.array([group.rows - 1, k - 1])).sum())]
-            for slot, factor in enumerate(factors)
-        ],
-        "series int, _group int, factor string, n_rows bigint, ceiling double",
+        spark, listed, "series int, _group int, factor string, n_rows long, ceiling double"
     )
     found = reduce(DataFrame.unionByName, totals, local_table(spark, [], _TOTAL_SCHEMA))
-    estimate = or_zero(F.round(F.col("ceiling") - F.col("total") / F.col("n_rows"), 9))
+    estimate = or_zero(F.round(F.col("ceiling") - F.try_divide("total", "n_rows"), 9))
     return catalogue.join(F.broadcast(found), "series", "left").select(
         *([F.col("_group").alias(by)] if by else []),
         "factor",
@@ -154,12 +153,12 @@ def _to_blocks(
 ) -> Iterator[pa.RecordBatch]:
     """Turn a batch of wide rows into one row of packed grid points per series."""
     for batch in batches:
-        matrix, line_ids = double_matrix(batch.columns[2:]), batch.column(1).to_numpy()
-        for key, members in group_members(batch.column(0)):
+        matrix, line_ids = double_matrix(batch["values"]), batch["line_id"].to_numpy()
+        for key, members in group_members(batch["_group"]):
             group, lines = groups[key], line_ids[members]
             slots = [slot for slot in range(len(columns)) if group.first_series + slot in wanted]
             used = [*slots, len(columns) - 1]
-            z = _standardised(matrix.take(members, axis=1), group)[used]
+            z = _standardised(matrix[members], group).T[used]
             z += _NOISE * _normal_noise(lines, [columns[slot] for slot in used])
             # No standardised value exceeds the root of the row count.
             *xs, y = (z * (GRID_LIMIT / 2 / np.sqrt(group.rows))).astype(np.int64)
@@ -177,7 +176,7 @@ def _standardised(values: np.ndarray, group: _Group) -> np.ndarray:
     """Fill and scale, with the statistics rounded so that their summing order leaves no trace."""
     unit = np.exp2(np.floor(np.log2(group.scale)) - 24)
     mean, scale = (np.round(stat / unit) * unit for stat in (group.mean, group.scale))
-    return np.where(np.isfinite(values), (values - mean[:, None]) / scale[:, None], 0.0)
+    return np.where(np.isfinite(values), (values - mean) / scale, 0.0)
 
 
 def _normal_noise(lines: np.ndarray, columns: Sequence[str]) -> np.ndarray:
@@ -200,7 +199,7 @@ def _small_totals(blocks: DataFrame, k: int, tasks: int) -> DataFrame:
 
     def total(series: pa.Table) -> pa.Table:
         points = np.stack([_unpacked(series, "x"), _unpacked(series, "y")])
-        radius = nearest_distances(points, points, k + 1)[:, k]
+        radius = neighbour_radius(points, k)
         value = sum(harmonic(count_within(axis, radius)).sum() for axis in points)
         return pa.table({"series": series["series"][:1], "total": [value]})
 

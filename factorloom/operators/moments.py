@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from factorloom.functions.arrays import as_doubles_sql, double_matrix, group_members
+from factorloom.functions.arrays import double_array, double_matrix, group_members
 
 _MERGE_BRANCHES = 256
 _MAX_COLLECTED_BYTES = 512 * 2**20
@@ -41,15 +41,16 @@ class Moments:
     products: np.ndarray
 
     @classmethod
-    def of(cls, columns: np.ndarray) -> Moments:
-        """The moments of a matrix with one row per column of the table."""
-        present = np.isfinite(columns)
-        low = np.where(present, columns, np.inf).min(axis=1)
-        high = np.where(present, columns, -np.inf).max(axis=1)
-        mean = _mean(np.where(present, columns, 0).sum(axis=1), present.sum(axis=1), low, high)
-        centred = np.where(present, columns - mean[:, None], 0)
-        mask = present.astype(float)
-        return cls(mean, low, high, mask @ mask.T, centred @ mask.T, centred @ centred.T)
+    def of(cls, matrix: np.ndarray) -> Moments:
+        """The moments of a matrix's columns."""
+        present = np.isfinite(matrix)
+        values = np.where(present, matrix, np.nan)
+        low = np.fmin.reduce(values, initial=np.inf)
+        high = np.fmax.reduce(values, initial=-np.inf)
+        mask, values = present.astype(float), np.where(present, matrix, 0)
+        mean = _mean(values.sum(axis=0), mask.sum(axis=0), low, high)
+        centred = (values - mean) * mask
+        return cls(mean, low, high, mask.T @ mask, centred.T @ mask, centred.T @ centred)
 
     @property
     def counts(self) -> np.ndarray:
@@ -99,13 +100,10 @@ def segment_moments(
     one summary per segment, and the summaries are merged in a two-level tree.
     """
     columns = [*features, target]
-    partials = (
-        rows.withColumn("_segment", segment.cast("int"))
-        .selectExpr("_segment", *as_doubles_sql(columns))
-        .mapInArrow(_summarise, _SCHEMA)
-    )
     merged = (
-        partials.withColumn("branch", F.spark_partition_id() % _MERGE_BRANCHES)
+        rows.select(segment.cast("int").alias("segment"), double_array(columns).alias("values"))
+        .mapInArrow(_summarise, _SCHEMA)
+        .withColumn("branch", F.spark_partition_id() % _MERGE_BRANCHES)
         .groupBy("segment", "branch")
         .applyInArrow(_merge, _SCHEMA)
         .groupBy("segment")
@@ -121,9 +119,9 @@ def segment_moments(
 def _summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     totals: dict[int, Moments] = {}
     for batch in batches:
-        matrix = double_matrix(batch.columns[1:])
-        for segment, members in group_members(batch.column(0)):
-            moments = Moments.of(matrix.take(members, axis=1))
+        matrix = double_matrix(batch["values"])
+        for segment, members in group_members(batch["segment"]):
+            moments = Moments.of(matrix[members])
             totals[segment] = totals[segment] + moments if segment in totals else moments
     for segment, moments in totals.items():
         yield _pack(segment, moments)

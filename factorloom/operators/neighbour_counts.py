@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from factorloom.functions.arrays import group_members
-from factorloom.functions.neighbours import SplitTree, nearest_distances
+from factorloom.functions.neighbours import SplitTree, nearest_distances, neighbour_radius
 from factorloom.operators.keys import top_per_key
 from factorloom.sources.tables import local_table
 from factorloom.workspace import materialize
@@ -101,7 +101,7 @@ def _with_radius(points: DataFrame, layouts: Broadcast, k: int) -> DataFrame:
 
     def search_own_cell(cell: pa.Table) -> pa.Table:
         xy = _coordinates(cell)
-        bound = nearest_distances(xy, xy, k + 1)[:, k]
+        bound = neighbour_radius(xy, k)
         reaching, _ = layouts.value[cell["series"][0].as_py()].cells.reach(xy, bound)
         bounded = cell.append_column("radius", pa.array(bound))
         return bounded.append_column("crosses", pa.array(np.bincount(reaching) > 1))
@@ -133,8 +133,13 @@ def _with_radius(points: DataFrame, layouts: Broadcast, k: int) -> DataFrame:
     return searched.where(~F.col("crosses")).select(answered.columns).unionByName(answered)
 
 
+def _interval(value: np.ndarray, radius: np.ndarray) -> np.ndarray:
+    """Start, value and end, such that ``(start, end]`` holds what is strictly within the radius."""
+    return np.stack([value - radius, value, value + np.maximum(radius - 1, 0)])
+
+
 def _count_along_axes(points: DataFrame, layouts: Broadcast) -> DataFrame:
-    """Count the values in ``(value - radius, value + radius - 1]`` on both axes, less the point.
+    """Count the other values in each point's interval, on both axes.
 
     An interval inside one slab is settled there. One that spans slabs is ranked at its two ends
     only, however many slabs lie between, and the ends are brought together afterwards.
@@ -142,9 +147,9 @@ def _count_along_axes(points: DataFrame, layouts: Broadcast) -> DataFrame:
 
     def to_slabs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for layout, part in _by_series(batches, layouts):
-            radius = np.maximum(part["radius"].to_numpy(), 1)
+            radius = part["radius"].to_numpy()
             for axis, value in enumerate(_coordinates(part)):
-                slabs = layout.slabs[axis].searchsorted([value - radius, value, value + radius - 1])
+                slabs = layout.slabs[axis].searchsorted(_interval(value, radius))
                 end, row = np.nonzero(np.diff(slabs, axis=0, prepend=-1))
                 added = [np.full(len(row), axis), slabs[end, row], value[row], radius[row]]
                 yield pa.record_batch(
@@ -155,10 +160,11 @@ def _count_along_axes(points: DataFrame, layouts: Broadcast) -> DataFrame:
     def rank_in_slab(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
         series, axis, slab = (part.as_py() for part in key)
         point, value, radius = (rows[name].to_numpy() for name in ("point", "value", "radius"))
-        ends = np.stack([value - radius, value, value + radius - 1])
+        ends = _interval(value, radius)
         opens, resides, closes = layouts.value[series].slabs[axis].searchsorted(ends) == slab
         start, stop = np.sort(value[resides]).searchsorted(ends[::2], "right")
-        closer, spans = closes * stop - opens * start - resides, ~(opens & closes)
+        closer = closes * stop - opens * start - (resides & (radius > 0))
+        spans = ~(opens & closes)
         settled, times = np.unique(closer[~spans], return_counts=True)
         parts = {
             "point": point[spans],

@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from factorloom.functions.columns import quoted
 from factorloom.functions.dates import month_start
-from factorloom.functions.numeric import or_zero
-from factorloom.functions.statistics import sample_sd
+from factorloom.functions.numeric import is_finite_sql, or_zero
 from factorloom.operators.features import finite_values, per_column, slot_name, stack_columns
 from factorloom.operators.ordering import running_total
 from factorloom.sources.tables import local_table
@@ -19,7 +18,7 @@ from factorloom.workspace import materialize
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 PROFILE_QUANTILES = {"p01": 0.01, **QUARTILES, "p99": 0.99}
 
-_BRACKET_ACCURACY = 2000
+_BINS_PER_LOG_UNIT = 32
 _DISTINCT_SKETCH_BITS = 14
 
 
@@ -57,55 +56,88 @@ def describe_numbers(
 ) -> DataFrame:
     """Count, mean, deviation, extremes and exact quantiles of each column's finite values.
 
-    The built-in exact percentile gathers a whole column in one task. Here a first pass sketches a
-    narrow bracket that must hold each quantile, and a second orders only the values inside it.
+    The built-in exact percentile gathers a whole column in one task. Here a first pass builds a
+    histogram that shows which bins hold the quantiles, and a second orders only their values.
     """
     values = finite_values(df, columns)
-    margin = 4 / _BRACKET_ACCURACY
-    edges = [min(max(q + side, 0.0), 1.0) for q in sorted(quantiles.values()) for side in (-margin, margin)]
-    summary = values.groupBy("slot").agg(
-        F.count("*").alias("n"),
-        F.avg("value").alias("mean"),
-        sample_sd("value").alias("sd"),
-        F.min("value").alias("min_value"),
-        F.max("value").alias("max_value"),
-        F.percentile_approx("value", edges, _BRACKET_ACCURACY).alias("edges"),
-    )
-    earlier_values = F.sum("n").over(Window.orderBy("slot")) - F.col("n")
-    summary = materialize(summary.withColumn("offset", earlier_values))
+    summary = materialize(_summarise_bins(values, sorted(quantiles.values())))
     exact = _exact_quantiles(values, F.broadcast(summary), quantiles)
     return per_column(summary.join(exact, "slot"), columns, "column_name").select(
         "column_name", or_zero("n").alias("n"), "mean", "sd", "min_value", *quantiles, "max_value"
     )
 
 
+def _neighbouring_ranks(q: float) -> tuple[Column, Column]:
+    position = q * (F.col("n") - 1)
+    return F.floor(position), F.ceil(position)
+
+
+def _summarise_bins(values: DataFrame, quantiles: Sequence[float]) -> DataFrame:
+    """One row per slot: its moments, and the ``edges`` of a bracket around each quantile.
+
+    Bins are logarithmic, so they suit any unit and no column has more than about 100,000.
+    """
+    value, size, mean = F.col("value"), F.col("size"), F.col("mean")
+    whole = Window.partitionBy("slot")
+    bins = (
+        values.groupBy("slot", value < 0, F.floor(F.log(F.abs(value)) * _BINS_PER_LOG_UNIT))
+        .agg(
+            F.count("*").alias("size"),
+            F.avg(value).alias("centre"),
+            F.var_pop(value).alias("variance"),
+            F.min(value).alias("low"),
+            F.max(value).alias("high"),
+        )
+        .withColumns(
+            {
+                "n": F.sum(size).over(whole),
+                "mean": F.sum(size * F.col("centre")).over(whole) / F.sum(size).over(whole),
+                "through": F.sum(size).over(whole.orderBy("low")),
+            }
+        )
+    )
+    squares = F.sum(size * (F.col("variance") + (F.col("centre") - mean) ** 2))
+    squares = F.when(F.min("low") < F.max("high"), squares).otherwise(0.0)
+    edges = [
+        F.min(F.when(F.col("through") > rank, F.col(end)))
+        for q in quantiles
+        for rank, end in zip(_neighbouring_ranks(q), ("low", "high"))
+    ]
+    summary = bins.groupBy("slot", "n", "mean").agg(
+        F.sqrt(F.try_divide(squares, F.col("n") - 1)).alias("sd"),
+        F.min("low").alias("min_value"),
+        F.max("high").alias("max_value"),
+        F.array(*edges).alias("edges"),
+    )
+    return summary.withColumn("offset", F.sum("n").over(Window.orderBy("slot")) - F.col("n"))
+
+
 def _exact_quantiles(
     values: DataFrame, summary: DataFrame, quantiles: Mapping[str, float]
 ) -> DataFrame:
     """Interpolate each quantile between its two neighbouring ranks.
 
     A value outside the brackets matters only as a count, so it is moved down to the end of the
-    bracket below it, or to the minimum. That keeps every rank inside the brackets. In a short
-    column a bracket may be under two ranks wide, so there no value is moved.
+    bracket below it, or to the minimum. That keeps every rank inside the brackets.
     """
     value, edges = F.col("value"), F.col("edges")
-    coarse = F.when(F.col("n") <= 2 * _BRACKET_ACCURACY, value)
-    for bracket in reversed(range(len(quantiles))):
-        coarse = coarse.when(value >= edges[2 * bracket], F.least(value, edges[2 * bracket + 1]))
+    coarse = F.col("min_value")
+    for bracket in range(len(quantiles)):
+        low, high = edges[2 * bracket], edges[2 * bracket + 1]
+        coarse = F.when(value >= low, F.least(value, high)).otherwise(coarse)
     counts = (
         values.join(summary, "slot")
-        .groupBy("slot", coarse.otherwise(F.col("min_value")).alias("value"))
+        .groupBy("slot", coarse.alias("value"))
         .agg(F.count("*").alias("copies"))
     )
     ranked = running_total(counts, ["slot", "value"], "copies", "through").join(summary, "slot")
 
     def interpolated(q: float) -> Column:
-        position = q * (F.col("n") - 1)
         below, above = (
             F.min(F.when(F.col("through") - F.col("offset") > rank, value))
-            for rank in (F.floor(position), F.ceil(position))
+            for rank in _neighbouring_ranks(q)
         )
-        return below + (above - below) * (position - F.floor(position))
+        return below + (above - below) * (q * (F.col("n") - 1) % 1)
 
     results = [interpolated(q).alias(name) for name, q in quantiles.items()]
     return ranked.groupBy("slot", "n").agg(*results).drop("n")
@@ -116,20 +148,28 @@ def approximate_quantiles(
     factors: Sequence[str],
     by: Sequence[str] = (),
     quantiles: Mapping[str, float] = PROFILE_QUANTILES,
-    rank_error: float = 0.002,
+    sketch_size: int = 1600,
 ) -> DataFrame:
-    """Each factor's exact count and extremes per group, with quantiles from one-pass sketches."""
-    sketch = F.percentile_approx("value", list(quantiles.values()), round(1 / rank_error))
+    """Each factor's exact count and extremes per group, with quantiles from one-pass KLL sketches.
+
+    The default size puts a quantile within about 0.2% of its rank. The sketches are randomised,
+    so reruns may differ by that much.
+    """
+    sketches = ", ".join(
+        f"kll_sketch_agg_double(IF({is_finite_sql(name)}, double({name}), NULL), {sketch_size})"
+        for name in map(quoted, factors)
+    )
+    ranks = {"min_value": 0.0, **quantiles, "max_value": 1.0}
+    found = F.kll_sketch_get_quantile_double("sketch", F.lit(list(ranks.values())))
     return (
-        finite_values(df, factors, by)
-        .groupBy("slot", *by)
-        .agg(
-            F.count("*").alias("n"),
-            F.min("value").alias("min_value"),
-            *(sketch[place].alias(name) for place, name in enumerate(quantiles)),
-            F.max("value").alias("max_value"),
-        )
-        .select(slot_name(factors).alias("factor"), *by, "n", "min_value", *quantiles, "max_value")
+        df.groupBy(*by)
+        .agg(F.expr(f"array({sketches})").alias("sketches"))
+        .select(*by, F.posexplode("sketches").alias("slot", "sketch"))
+        .withColumn("n", F.kll_sketch_get_n_double("sketch"))
+        .where(F.col("n") > 0)
+        .select(slot_name(factors).alias("factor"), *by, "n", found.alias("found"))
+        .withColumns({name: F.col("found")[place] for place, name in enumerate(ranks)})
+        .drop("found")
     )
 
 

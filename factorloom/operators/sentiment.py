@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from factorloom.functions.dates import month_end
@@ -12,6 +12,8 @@ from factorloom.functions.numeric import finite, is_finite, or_zero
 from factorloom.operators.keys import join_skewed
 from factorloom.operators.panel import PANEL_KEY
 
+_BUCKET = ("stock_ticker", "_bucket")
+
 
 def combine_events(*events: DataFrame) -> DataFrame:
     """Append event tables, such as those of several forms or scorers. Repeats stay."""
@@ -42,40 +44,38 @@ def attach_events(panel: DataFrame, events: DataFrame) -> DataFrame:
     return fill_neutral(matched.unionByName(alone, allowMissingColumns=True))
 
 
-def daily_totals(events: DataFrame) -> DataFrame:
-    """Per ticker and date: the number of ``events`` with a finite score, and their ``total``."""
-    return (
-        distinct_events(events.where(is_finite("sentiment")))
-        .groupBy(*PANEL_KEY)
-        .agg(F.count("*").alias("events"), F.sum("sentiment").alias("total"))
-    )
-
-
 def attach_mean_sentiment(panel: DataFrame, events: DataFrame, span: str = "day") -> DataFrame:
     """Add the mean ``sentiment`` of the ticker's ``events``, never repeating or dropping a row.
 
-    ``span`` chooses the events: those of the row's ``day``, of its calendar ``month``, or of its
-    ``month_to_date``, which never looks ahead. Events are totalled before they meet the panel.
+    ``span`` chooses among the events with a finite score: those of the row's ``day``, of its
+    calendar ``month``, or of its ``month_to_date``, which never looks ahead. Events are totalled
+    before they meet the panel, so a heavy filer costs no more there than any other ticker.
     """
-    event_days, row_day = _span_days(span)
-    means = (
-        daily_totals(events)
-        .withColumn("_day", event_days)
-        .groupBy("stock_ticker", "_day")
-        .agg(F.sum("events").alias("events"), (F.sum("total") / F.sum("events")).alias("sentiment"))
-    )
-    rows = panel.drop("events", "sentiment").withColumn("_day", row_day)
-    attached = join_skewed(rows, means, ["stock_ticker", "_day"], "left").drop("_day")
-    return attached.withColumns({name: or_zero(name) for name in ("events", "sentiment")})
-
-
-def _span_days(span: str) -> tuple[Column, Column]:
-    """The days that an event counts towards, and the day that a panel row looks up."""
+    if span not in ("day", "month", "month_to_date"):
+        raise ValueError(f"span must be 'day', 'month' or 'month_to_date', not {span!r}")
     date = F.col("date")
-    if span == "day":
-        return date, date
-    if span == "month":
-        return month_end(date), month_end(date)
+    bucket = date if span == "day" else month_end(date)
+    totals = (
+        distinct_events(events.where(is_finite("sentiment")))
+        .groupBy("stock_ticker", (bucket if span == "month" else date).alias("date"))
+        .agg(F.count("*").alias("events"), F.sum("sentiment").alias("sentiment"))
+    )
+    rows = panel.drop("events", "sentiment").withColumn("_bucket", bucket)
     if span == "month_to_date":
-        return F.explode(F.sequence(date, month_end(date))), date
-    raise ValueError(f"span must be 'day', 'month' or 'month_to_date', not {span!r}")
+        attached = _attach_earlier_days(rows, totals.withColumn("_bucket", bucket))
+    else:
+        attached = join_skewed(rows, totals.withColumnRenamed("date", "_bucket"), _BUCKET, "left")
+    mean = or_zero(F.try_divide("sentiment", "events"))
+    return attached.withColumns({"events": or_zero("events"), "sentiment": mean}).drop("_bucket")
+
+
+def _attach_earlier_days(rows: DataFrame, totals: DataFrame) -> DataFrame:
+    """Join each row to its month's daily totals, at most 31, and add up those not after its date."""
+    days = F.collect_list(F.struct("date", "events", "sentiment")).alias("_days")
+    so_far = F.filter("_days", lambda day: day["date"] <= F.col("date"))
+    sums = {
+        name: F.aggregate(so_far[name], F.lit(0).cast(kind), lambda total, part: total + part)
+        for name, kind in (("events", "long"), ("sentiment", "double"))
+    }
+    months = totals.groupBy(*_BUCKET).agg(days)
+    return join_skewed(rows, months, _BUCKET, "left").withColumns(sums).drop("_days")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from factorloom.operators import features, information, panel, portfolio
+from factorloom.operators import factor_strategies, features, information, panel
 from factorloom.operators.regression import fit_models, ridge
 from factorloom.plans.dataset import Dataset
 from factorloom.sources.models import save_models
@@ -30,7 +30,8 @@ def top_factors_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
 def single_factor_strategies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trade every listed factor as the only signal of a monthly long/short portfolio."""
     data = Dataset(spark, data_dir)
-    return portfolio.single_factor_strategies(panel.latest_lines(data.month_end_lines), data.factors)
+    returns = factor_strategies.factor_returns(panel.latest_lines(data.month_end_lines), data.factors)
+    return factor_strategies.factor_performance(returns)
 
 
 def screened_factor_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from factorloom.functions.dates import is_month_end
 from factorloom.jobs import sentiment as sentiment_jobs
 from factorloom.operators import filings, sentiment, tone
 from factorloom.plans.dataset import Dataset
@@ -79,7 +80,8 @@ def attach_sentiment_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach each scored filing to the month-end lines of exactly its ticker and date."""
     data = Dataset(spark, data_dir)
     lines = data.month_end_lines.select("line_id", "stock_ticker", "date")
-    attached = sentiment.attach_events(lines, sentiment.distinct_events(data.events, "form_type"))
+    events = sentiment.distinct_events(data.events.where(is_month_end("date")), "form_type")
+    attached = sentiment.attach_events(lines, events)
     return attached.select("line_id", "event_id", "stock_ticker", "date", "form_type", "sentiment")
 
 

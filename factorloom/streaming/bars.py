@@ -46,7 +46,7 @@ def positions_stream(
     interval: str | None = None,
 ) -> StreamingQuery:
     """Append the ``action`` and resulting ``state`` of every accepted bar to a Parquet table."""
-    signals = threshold_signals(bars.read(spark), rule).select(
+    signals = threshold_signals(bars.read_dated(spark), rule).select(
         "stock_ticker", F.unix_date("date").alias("day"), "bar_id", wanted_state().alias("wanted")
     )
     decisions = (
@@ -98,7 +98,7 @@ def account_values_stream(
     Bars without a price are ignored. An order stays ``pending`` until the next accepted bar.
     """
     stored = MergedTable(spark, table, hash_buckets("stock_ticker", buckets), _ACCOUNT_SCHEMA)
-    signals = threshold_signals(bars.read(spark).where(has_price()), rule).select(
+    signals = threshold_signals(bars.read_dated(spark).where(has_price()), rule).select(
         "stock_ticker", "date", "bar_id", "close", "enter_signal", "exit_signal"
     )
 

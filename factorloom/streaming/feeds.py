@@ -11,26 +11,34 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from factorloom.sources.tables import CSV_READ_OPTIONS, is_parquet
+from factorloom.functions.dates import date_of
+from factorloom.sources.tables import CSV_READ_OPTIONS, is_parquet, read_table
 
 
 @dataclass(frozen=True)
 class Feed:
     """A landing folder: Parquet if its name ends in ``.parquet``, otherwise CSV with headers.
 
-    Files are taken in order of arrival, at most ``batch_bytes`` of them in one batch.
+    Files are taken in order of arrival, at most ``batch_bytes`` of them in one batch. Without a
+    ``schema``, it is that of the files which have landed so far.
     """
 
     path: str
-    schema: StructType | str
+    schema: StructType | str | None = None
     batch_bytes: int = 16 * 2**30
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The folder as a streaming DataFrame."""
-        reader = spark.readStream.schema(self.schema).option("maxBytesPerTrigger", self.batch_bytes)
+        schema = self.schema or read_table(spark, self.path, multiline=True).schema
+        reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", self.batch_bytes)
         if is_parquet(self.path):
             return reader.parquet(self.path)
-        return reader.options(**CSV_READ_OPTIONS).csv(self.path)
+        return reader.options(**CSV_READ_OPTIONS).csv(self.path, multiLine=True)
+
+    def read_dated(self, spark: SparkSession) -> DataFrame:
+        """The stream with its ``date`` column typed as a date, less the rows that have none."""
+        stream = self.read(spark)
+        return stream.withColumn("date", date_of(stream)).dropna(subset=["date"])
 
 
 def append_to(stream: DataFrame, table: str, interval: str | None) -> StreamingQuery:

@@ -60,7 +60,7 @@ def filing_sentiment_stream(
     spark: SparkSession,
     feeds: Feed,
     pages: Feed,
-    lexicon: DataFrame,
+    lexicon: str,
     table: str,
     period: Period = STUDY_PERIOD,
     buckets: int = DEFAULT_BUCKETS,
@@ -72,6 +72,7 @@ def filing_sentiment_stream(
     every listing, with its score once there is one, and every page's score. Read the finished
     events with :func:`read_filing_events`.
     """
+    weights = read_lexicon(spark, lexicon)
     stored = MergedTable(spark, table, hash_buckets("filing_url", buckets))
     documents = (
         feeds.read(spark)
@@ -81,7 +82,7 @@ def filing_sentiment_stream(
 
     def merge(name: str, batch: DataFrame) -> None:
         listings = parse_feeds(batch, period=period).select(*LISTING_KEY)
-        scores = score_pages(batch, lexicon).select(F.col("url").alias("filing_url"), "fetch_id", "sentiment")
+        scores = score_pages(batch, weights).select(F.col("url").alias("filing_url"), "fetch_id", "sentiment")
         with cached(listings.unionByName(scores, allowMissingColumns=True)) as changes:
             stored.merge(name, changes, _match_listings)
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from factorloom.operators.performance import attach_benchmark, portfolio_returns, with_margins
+from factorloom.sources.inputs import read_market
 from factorloom.sources.merged import MergedTable
 from factorloom.streaming.feeds import Feed, merge_batches
 from factorloom.study import STUDY_PERIOD, Period
@@ -18,7 +19,7 @@ _SUMS = ("n_rows", "portfolio_return")
 def portfolio_returns_stream(
     spark: SparkSession,
     holdings: Feed,
-    market: DataFrame,
+    market: str,
     table: str,
     period: Period = STUDY_PERIOD,
     interval: str | None = None,
@@ -29,14 +30,15 @@ def portfolio_returns_stream(
     no statement is ever too late.
     """
     stored = MergedTable(spark, table, "year(date)")
+    benchmark = read_market(spark, market, period)
 
     def add_up(old: DataFrame, new: DataFrame) -> DataFrame:
         both = old.select(new.columns).unionByName(new)
         totals = both.groupBy(*_KEY).agg(*(F.sum(name).alias(name) for name in _SUMS))
-        margins = with_margins(attach_benchmark(totals, market))
+        margins = with_margins(attach_benchmark(totals, benchmark))
         return margins.select(*_KEY, *_SUMS, "excess_return", "active_return")
 
     def merge(name: str, batch: DataFrame) -> None:
         stored.merge(name, portfolio_returns(batch, ["portfolio_id"]).select(*_KEY, *_SUMS), add_up)
 
-    return merge_batches(holdings.read(spark).where(period.contains()), table, merge, interval)
+    return merge_batches(holdings.read_dated(spark).where(period.contains()), table, merge, interval)

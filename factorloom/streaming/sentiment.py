@@ -28,7 +28,7 @@ def monthly_sentiment_stream(
     """
     stored = MergedTable(spark, table, "year(month_end)")
     scored = (
-        events.read(spark)
+        events.read_dated(spark)
         .where(period.contains() & is_finite("sentiment"))
         .select("event_id", "stock_ticker", "date", "sentiment")
     )

@@ -10,6 +10,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from factorloom.sources import files
+from factorloom.sources.tables import store_table
 
 _SETTING = "spark.checkpoint.dir"
 
@@ -42,6 +43,11 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return folder
 
 
+def scratch_table(df: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, but as Parquet, so that joins are planned on its true size."""
+    return store_table(df, f"{scratch_folder(df.sparkSession, 'table')}/rows.parquet")
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Cache ``df`` for the actions inside the block. Lost blocks are recomputed from lineage."""
