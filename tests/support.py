@@ -13,6 +13,23 @@ from pyspark.sql import DataFrame
 
 NAN, INF = float("nan"), float("inf")
 
+LOOKUPS = "fetch_id long, stock_ticker string, html string"
+FEEDS = "fetch_id long, cik string, form_type string, xml string"
+PAGES = "fetch_id long, url string, html string"
+LEXICON = "token string, w_negative double, w_positive double, w_neutral double"
+MARKET = "date date, rf double, sp_ret double"
+HOLDINGS = "portfolio_id long, date date, stock_ticker string, weight double, stock_exret double"
+BARS = (
+    "bar_id long, stock_ticker string, date date, "
+    "close double, sentiment double, predicted_return double"
+)
+
+
+def feed(*entries: tuple[str, str]) -> str:
+    """A filing feed that lists these dates and addresses."""
+    entry = "<entry><filing-date>{}</filing-date><filing-href>{}</filing-href></entry>"
+    return "<feed>" + "".join(entry.format(*fields) for fields in entries) + "</feed>"
+
 
 def day(text: str) -> dt.date:
     return dt.date.fromisoformat(text)
