@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import html
+import re
 from xml.etree import ElementTree
 
 import pandas as pd
@@ -42,7 +43,15 @@ def paragraph_text(paragraphs: ColumnOrName) -> Column:
 
 
 def _decode_entities(texts: pd.Series) -> pd.Series:
-    return texts.map(html.unescape, na_action="ignore")
+    return texts.map(_unescape, na_action="ignore")
+
+
+def _unescape(text: str) -> str:
+    try:
+        return html.unescape(text)
+    except ValueError:
+        # Python refuses to parse a number of thousands of digits, which is no character anyway.
+        return html.unescape(re.sub(r"&#\d{100,};?", "\N{REPLACEMENT CHARACTER}", text))
 
 
 def feed_entries(xml: str | None) -> list[tuple[str, str]]:

@@ -14,7 +14,7 @@ from factorloom.operators.performance import attach_benchmark
 from factorloom.operators.trading import BY_TICKER, DEFAULT_RULE, TradingRule
 from factorloom.sources.inputs import read_bars, read_market, read_panel, read_sentiment
 from factorloom.sources.models import load_model
-from factorloom.sources.tables import write_table
+from factorloom.sources.tables import write_table, write_tables
 from factorloom.study import STUDY_PERIOD, TARGET, Period
 from factorloom.workspace import cached
 
@@ -78,5 +78,4 @@ def backtest_report(
             "longest_drawdowns": series.drawdown_periods(curve, "equity", BY_TICKER),
             "rolling": rolling.select(*row, "beta", "volatility", "sharpe"),
         }
-        for name, table in tables.items():
-            write_table(table, f"{output}/{name}.{table_format}")
+        write_tables(spark, {f"{output}/{name}.{table_format}": df for name, df in tables.items()})

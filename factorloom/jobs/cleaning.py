@@ -8,7 +8,7 @@ from factorloom.functions.dates import date_of
 from factorloom.functions.numeric import null_non_finite
 from factorloom.operators.panel import month_end_lines, sort_panel
 from factorloom.sources.inputs import read_panel
-from factorloom.sources.tables import write_table
+from factorloom.sources.tables import write_tables
 from factorloom.study import STUDY_PERIOD, Period
 
 
@@ -20,5 +20,5 @@ def clean_panel(
     Lines whose date cannot be read do not stop the job; they are written to ``unreadable``.
     """
     raw = read_panel(spark, raw_panel)
-    write_table(raw.where(date_of(raw).isNull()), unreadable)
-    write_table(null_non_finite(sort_panel(month_end_lines(raw, period))), output)
+    clean = null_non_finite(sort_panel(month_end_lines(raw, period)))
+    write_tables(spark, {output: clean, unreadable: raw.where(date_of(raw).isNull())})

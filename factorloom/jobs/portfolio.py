@@ -14,7 +14,7 @@ from factorloom.operators.portfolio import LEG_SIZE, pooled_portfolio
 from factorloom.operators.scoring import predict
 from factorloom.sources.inputs import read_holdings, read_market, read_panel
 from factorloom.sources.models import load_model
-from factorloom.sources.tables import write_table
+from factorloom.sources.tables import write_table, write_tables
 from factorloom.study import STUDY_PERIOD, Period
 from factorloom.workspace import cached
 
@@ -56,5 +56,6 @@ def evaluate_performance(
     positions = read_holdings(spark, holdings).where(period.contains())
     benchmark = read_market(spark, market, period)
     with cached(performance.portfolio_returns(positions, by)) as returns:
-        write_table(performance.performance_report(returns, benchmark, by), output)
-        write_table(performance.cumulative_excess_returns(returns, benchmark, by), cumulative)
+        metrics = performance.performance_report(returns, benchmark, by)
+        wealth = performance.cumulative_excess_returns(returns, benchmark, by)
+        write_tables(spark, {output: metrics, cumulative: wealth})

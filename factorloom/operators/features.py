@@ -50,7 +50,9 @@ def stack_columns(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = (
     integer slot is cheaper to group by than a name. :func:`slot_name` turns it back.
     """
     packed = df.select(*keep, double_array(columns).alias("_values"))
-    return packed.select(*keep, F.posexplode("_values").alias("slot", "value"))
+    # For a plain explode, Spark would build each array twice: once only to see that it has items.
+    explode = F.posexplode_outer if columns else F.posexplode
+    return packed.select(*keep, explode("_values").alias("slot", "value"))
 
 
 def finite_values(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:

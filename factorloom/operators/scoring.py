@@ -7,31 +7,31 @@ stands for the training mean and so adds nothing. A prediction is therefore neve
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from factorloom.functions import statistics
+from factorloom.functions.arrays import double_array, double_matrix
 from factorloom.functions.columns import quoted
 from factorloom.functions.numeric import count_finite, double_sql, is_finite, is_finite_sql, sum_sql
 from factorloom.operators.features import finite_values, slot_name
 from factorloom.operators.keys import top_per_key
-from factorloom.sources.models import INTERCEPT, LinearModel
+from factorloom.sources.models import INTERCEPT, MAX_MODEL_TERMS, LinearModel
 from factorloom.sources.tables import local_table
 from factorloom.study import RANK_DECIMALS, TARGET
 
-_MAX_INLINE_TERMS = 5000
-
 
 def prediction(model: LinearModel, columns: Sequence[str]) -> Column:
     """The model as one expression. Features with coefficient 0 are never read."""
-    present = set(columns)
     terms = [
-        f"IF({is_finite_sql(quoted(feature))}, {double_sql(coefficient)}"
-        f" * ({quoted(feature)} - {double_sql(mean)}) * {double_sql(1 / scale)}, 0D)"
-        for feature, mean, scale, coefficient in model.terms
-        if coefficient != 0 and feature in present
+        f"IF({is_finite_sql(quoted(feature))},"
+        f" ({quoted(feature)} - {double_sql(mean)}) * {double_sql(coefficient / scale)}, 0D)"
+        for feature, mean, scale, coefficient in model.effective_terms(columns)
     ]
     return F.expr(sum_sql([double_sql(model.intercept), *terms]))
 
@@ -46,26 +46,67 @@ def predict(df: DataFrame, model: LinearModel) -> DataFrame:
     return df.withColumn("predicted_return", prediction(model, df.columns))
 
 
+def predict_with_several(
+    df: DataFrame,
+    models: Mapping[Sequence, LinearModel],
+    key_schema: str,
+    keep: Sequence[str],
+    on: str | None = None,
+) -> DataFrame:
+    """``keep``, the model's key columns and ``predicted_return``, for each row and model.
+
+    ``on`` names a column of both ``keep`` and the keys; a row then meets only the models that
+    agree with it there. Each row is read once and never shuffled. With several models, matrix
+    products on Arrow batches are faster than one compiled expression per model.
+    """
+    keys = StructType.fromDDL(key_schema).names
+    wanted = [key[keys.index(on)] if on else None for key in models]
+    terms = [model.effective_terms(df.columns) for model in models.values()]
+    places = {name: at for at, name in enumerate(sorted({t.feature for ts in terms for t in ts}))}
+    predictors = [
+        (
+            [places[term.feature] for term in used],
+            np.array([term.mean for term in used]),
+            np.array([term.coefficient / term.scale for term in used]),
+            model.intercept,
+        )
+        for model, used in zip(models.values(), terms)
+    ]
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            matrix, kept = double_matrix(batch["_values"]), batch.drop_columns("_values")
+            for number, (columns, means, slopes, intercept) in enumerate(predictors):
+                meets = batch[on].to_numpy() == wanted[number] if on else np.ones(len(batch), bool)
+                centred = matrix[meets].take(np.array(columns, int), axis=1) - means
+                predicted = intercept + np.where(np.isfinite(centred), centred, 0) @ slopes
+                numbered = kept.filter(meets).append_column("_model", np.full(len(centred), number))
+                yield numbered.append_column("predicted_return", predicted)
+
+    rows = df.select(*keep, double_array(list(places)).alias("_values"))
+    schema = rows.schema[:-1].add("_model", "long").add("predicted_return", "double")
+    numbered_keys = [(number, *key) for number, key in enumerate(models)]
+    labels = local_table(df.sparkSession, numbered_keys, f"_model long, {key_schema}").drop(*keep)
+    scored = rows.mapInArrow(score, schema).join(F.broadcast(labels), "_model")
+    return scored.select(*keep, *labels.columns[1:], "predicted_return")
+
+
 def predict_with_each(
-    panel: DataFrame, models: DataFrame, keep: Sequence[str], max_inline: int = _MAX_INLINE_TERMS
+    panel: DataFrame, models: DataFrame, keep: Sequence[str], max_terms: int = MAX_MODEL_TERMS
 ) -> DataFrame:
     """``keep``, ``model_name`` and ``predicted_return`` for every line and every stored model.
 
-    A model table of up to ``max_inline`` rows is compiled into one projection. A larger one is
-    joined to the stacked values instead and never leaves the cluster.
+    A model table of up to ``max_terms`` rows is sent to the tasks. A larger one is joined to the
+    stacked values instead and never leaves the cluster.
     """
-    terms = models.take(max_inline + 1)
-    if not terms or len(terms) > max_inline:
+    terms = models.take(max_terms + 1)
+    if len(terms) > max_terms:
         return _predict_by_join(panel, models, keep)
     by_name = defaultdict(list)
     for term in terms:
         by_name[term.model_name].append(term)
-    predictions = [prediction(LinearModel.from_rows(rows), panel.columns) for rows in by_name.values()]
-    return (
-        panel.select(*keep, F.array(*predictions).alias("_predictions"))
-        .select(*keep, F.posexplode("_predictions").alias("slot", "predicted_return"))
-        .select(*keep, slot_name(list(by_name)).alias("model_name"), "predicted_return")
-    )
+    loaded = {(name,): LinearModel.from_rows(rows) for name, rows in by_name.items()}
+    return predict_with_several(panel, loaded, "model_name string", keep)
 
 
 def _predict_by_join(panel: DataFrame, models: DataFrame, keep: Sequence[str]) -> DataFrame:
@@ -83,30 +124,6 @@ def _predict_by_join(panel: DataFrame, models: DataFrame, keep: Sequence[str]) -
     )
 
 
-def predict_by_key(
-    df: DataFrame, models: Mapping[Sequence, LinearModel], key_schema: str, on: str
-) -> DataFrame:
-    """Predict each row with the models whose key column ``on`` equals the row's; drop other rows.
-
-    The models must have the same features in the same order. All their key columns are added.
-    """
-    features = next((model.features for model in models.values()), [])
-    packed = [
-        (*key, m.intercept, [t.mean for t in m.terms], [t.coefficient / t.scale for t in m.terms])
-        for key, m in models.items()
-    ]
-    schema = f"{key_schema}, _intercept double, _means array<double>, _slopes array<double>"
-    terms = [
-        f"IF({is_finite_sql(name)}, ({name} - get(_means, {at})) * get(_slopes, {at}), 0D)"
-        for at, name in enumerate(map(quoted, features))
-    ]
-    return (
-        df.join(F.broadcast(local_table(df.sparkSession, packed, schema)), on)
-        .withColumn("predicted_return", F.expr(sum_sql(["_intercept", *terms])))
-        .drop("_intercept", "_means", "_slopes")
-    )
-
-
 def regression_metrics(
     df: DataFrame, by: Sequence[str] = (), actual: str = TARGET, predicted: str = "predicted_return"
 ) -> DataFrame:

@@ -236,12 +236,14 @@ def threshold_sweep(
 ) -> DataFrame:
     """Backtest every pair of thresholds over all tickers, with the rule's cash, stake and fees.
 
-    Bars are shuffled once and repeated per pair only afterwards.
+    Bars are shuffled once and repeated per pair only afterwards. The number of partitions is
+    fixed, since adaptive execution would size them for the bars before the repetition.
     """
     setting = ["sentiment_threshold", "return_threshold"]
     rules = {TradingRule(*pair) for pair in product(sentiment_thresholds, return_thresholds)}
     grid = [F.struct(*(F.lit(float(getattr(r, name))).alias(name) for name in setting)) for r in rules]
-    repeated = bars.repartition("stock_ticker").select("*", F.inline(F.array(*grid)))
+    tasks = int(bars.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    repeated = bars.repartition(tasks, "stock_ticker").select("*", F.inline(F.array(*grid)))
     signals = _with_signals(repeated, *map(F.col, setting))
     return (
         _outcomes(signals, rule, ["stock_ticker", *setting])

@@ -1,9 +1,11 @@
-"""The Spark session that the command line uses. The library itself works with any session."""
+"""Starting a Spark session and keeping it busy. The library works with any session."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 _SETTINGS = {
@@ -23,3 +25,13 @@ def get_session(
     """Start or reuse a session. Without ``master``, the choice is left to ``spark-submit``."""
     builder = SparkSession.builder.appName("factorloom").config(map={**_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def run_together(spark: SparkSession, actions: Sequence[Callable[[], object]]) -> list:
+    """Run independent actions at once, so that one fills the cores that another leaves idle.
+
+    All of them end before their results are returned or the first failure is raised.
+    """
+    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [future.result() for future in futures]

@@ -21,9 +21,15 @@ def qualified(spark: SparkSession, location: str) -> str:
 
 
 def exists(spark: SparkSession, location: str) -> bool:
-    """Whether a file or folder is there."""
+    """Whether a file or folder is there, or any that matches a glob pattern."""
     filesystem, path = resolve(spark, location)
-    return filesystem.exists(path)
+    return filesystem.exists(path) or bool(filesystem.globStatus(path))
+
+
+def is_folder(spark: SparkSession, location: str) -> bool:
+    """Whether a folder is there."""
+    filesystem, path = resolve(spark, location)
+    return filesystem.isDirectory(path)
 
 
 def size_in_bytes(spark: SparkSession, location: str) -> int:

@@ -15,10 +15,16 @@ from pyspark.sql.types import StructType
 from factorloom.sources import files
 
 DEFAULT_BUCKETS = 8
+DEFAULT_PARTITION_MONTHS = 12
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 
+def month_ranges(column: str, months: int = DEFAULT_PARTITION_MONTHS) -> str:
+    """A partition expression that puts this many consecutive months of a date column together."""
+    return f"(year({column}) * 12 + month({column}) - 1) div {months}"
+
+
 def hash_buckets(column: str, buckets: int = DEFAULT_BUCKETS) -> str:
     """A partition expression for a table whose key has no date."""
     return f"pmod(xxhash64({column}), {buckets})"

@@ -47,6 +47,11 @@ class LinearModel:
         """The names of the columns that the model reads."""
         return [term.feature for term in self.terms]
 
+    def effective_terms(self, columns: Iterable[str]) -> list[Term]:
+        """The terms that can move a prediction on a table with these columns."""
+        present = set(columns)
+        return [term for term in self.terms if term.coefficient != 0 and term.feature in present]
+
     def rows(self) -> list[Term]:
         """The terms followed by the intercept's row."""
         return [*self.terms, Term(INTERCEPT, 0.0, 1.0, self.intercept)]

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
+from factorloom.session import run_together
 from factorloom.sources import files
 
 # Unquoted empty fields are null whatever the null marker is. Naming a character that no text
@@ -55,7 +57,7 @@ def read_table(
     if is_parquet(path):
         return (spark.read.schema(schema) if schema else spark.read).parquet(path)
     reader = spark.read.options(**CSV_READ_OPTIONS, multiLine=multiline)
-    if files.exists(spark, f"{path}/{_SCHEMA_FILE}"):
+    if files.is_folder(spark, path) and files.exists(spark, f"{path}/{_SCHEMA_FILE}"):
         stored = StructType.fromJson(json.loads(files.read_text(spark, f"{path}/{_SCHEMA_FILE}")))
         return reader.csv(path, schema or stored, multiLine=True, lineSep="\n")
     if schema is None:
@@ -76,6 +78,11 @@ def write_table(df: DataFrame, path: str) -> None:
         files.publish_text(df.sparkSession, f"{path}/{_SCHEMA_FILE}", df.schema.json())
 
 
+def write_tables(spark: SparkSession, tables: Mapping[str, DataFrame]) -> None:
+    """Overwrite several tables, given by path, at the same time."""
+    run_together(spark, [partial(write_table, df, path) for path, df in tables.items()])
+
+
 def store_table(df: DataFrame, path: str) -> DataFrame:
     """Overwrite a table and return it as stored, so that later steps need not recompute it."""
     write_table(df, path)

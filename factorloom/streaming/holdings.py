@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from factorloom.operators.performance import attach_benchmark, portfolio_returns, with_margins
 from factorloom.sources.inputs import read_market
-from factorloom.sources.merged import MergedTable
+from factorloom.sources.merged import DEFAULT_PARTITION_MONTHS, MergedTable, month_ranges
 from factorloom.streaming.feeds import Feed, merge_batches
 from factorloom.study import STUDY_PERIOD, Period
 
@@ -22,6 +22,7 @@ def portfolio_returns_stream(
     market: str,
     table: str,
     period: Period = STUDY_PERIOD,
+    partition_months: int = DEFAULT_PARTITION_MONTHS,
     interval: str | None = None,
 ) -> StreamingQuery:
     """Keep each portfolio's return per date, and its margins over the market, in a merged table.
@@ -29,7 +30,7 @@ def portfolio_returns_stream(
     Returns are sums, so a batch is added onto the stored rows. The table is the only state, and
     no statement is ever too late.
     """
-    stored = MergedTable(spark, table, "year(date)")
+    stored = MergedTable(spark, table, month_ranges("date", partition_months))
     benchmark = read_market(spark, market, period)
 
     def add_up(old: DataFrame, new: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from factorloom.functions.dates import date_of
 from factorloom.operators.panel import clean_panel, latest_lines, rejected_lines
 from factorloom.sources.inputs import read_panel
-from factorloom.sources.merged import MergedTable
+from factorloom.sources.merged import DEFAULT_PARTITION_MONTHS, MergedTable, month_ranges
 from factorloom.streaming.feeds import Feed, append_to
 from factorloom.study import STUDY_PERIOD, Period
 
@@ -46,14 +46,18 @@ def cleaning_summary(clean: DataFrame, quarantine: DataFrame) -> DataFrame:
 
 
 def upsert_panel(
-    spark: SparkSession, deliveries: Sequence[str], table: str, period: Period = STUDY_PERIOD
+    spark: SparkSession,
+    deliveries: Sequence[str],
+    table: str,
+    period: Period = STUDY_PERIOD,
+    partition_months: int = DEFAULT_PARTITION_MONTHS,
 ) -> None:
     """Merge raw deliveries into a stored panel that has one clean row per ticker and date.
 
-    The highest ``line_id`` wins whole, so the order of deliveries does not matter. Only the years
-    that a delivery mentions are rewritten, and paths that were merged before are skipped.
+    The highest ``line_id`` wins whole, so the order of deliveries does not matter. Only the
+    partitions that a delivery touches are rewritten, and paths merged before are skipped.
     """
-    stored = MergedTable(spark, table, "year(date)")
+    stored = MergedTable(spark, table, month_ranges("date", partition_months))
     for path in deliveries:
         if not stored.has_merged(path):
             lines = clean_panel(read_panel(spark, path, required=["line_id"]), period)

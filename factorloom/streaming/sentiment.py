@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from factorloom.functions.dates import month_end
 from factorloom.functions.numeric import is_finite
-from factorloom.sources.merged import MergedTable
+from factorloom.sources.merged import DEFAULT_PARTITION_MONTHS, MergedTable, month_ranges
 from factorloom.streaming.feeds import Feed, merge_batches, thin_out
 from factorloom.study import STUDY_PERIOD, Period
 from factorloom.workspace import cached
@@ -19,6 +19,7 @@ def monthly_sentiment_stream(
     events: Feed,
     table: str,
     period: Period = STUDY_PERIOD,
+    partition_months: int = DEFAULT_PARTITION_MONTHS,
     interval: str | None = None,
 ) -> StreamingQuery:
     """Keep each ticker's mean sentiment per month in a merged table, each ``event_id`` once.
@@ -26,7 +27,7 @@ def monthly_sentiment_stream(
     A repeat or a late event may come at any time, so there is no watermark and every id stays in
     the state store. For a large feed, configure the RocksDB state store, which spills to disk.
     """
-    stored = MergedTable(spark, table, "year(month_end)")
+    stored = MergedTable(spark, table, month_ranges("month_end", partition_months))
     scored = (
         events.read_dated(spark)
         .where(period.contains() & is_finite("sentiment"))
@@ -45,9 +46,8 @@ def monthly_sentiment_stream(
     )
 
     def merge(name: str, batch: DataFrame) -> None:
+        # Caching reads the batch exactly once, which the state store needs even for a replay.
         with cached(batch):
-            # The state store commits only if the batch is read, even one that was merged before.
-            batch.count()
             stored.merge(name, batch, _pool_months)
 
     return merge_batches(first_seen, table, merge, interval)

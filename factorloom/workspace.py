@@ -50,9 +50,10 @@ def scratch_table(df: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
-    """Cache ``df`` for the actions inside the block. Lost blocks are recomputed from lineage."""
+    """Compute ``df`` once for the actions in the block. Lost parts are rebuilt from lineage."""
     df.persist()
     try:
+        df.count()
         yield df
     finally:
         df.unpersist()

@@ -148,7 +148,7 @@ def test_the_report_writes_the_tables_behind_its_charts(spark, study, stored, ou
 @pytest.fixture(scope="module")
 def run(spark, study, tmp_path_factory):
     settings = {**study, "folder": str(tmp_path_factory.mktemp("run"))}
-    assert research_run(spark, **settings) == [stage.name for stage in STAGES]
+    assert sorted(research_run(spark, **settings)) == sorted(stage.name for stage in STAGES)
     return settings
 
 

@@ -188,10 +188,10 @@ def test_features_match_by_exact_name_and_missing_ones_add_nothing(lines):
     assert rows(scored, "line_id", "predicted_return", "imputed") == [(1, 4.5, 1), (2, 0.5, 2), (3, 0.5, 2)]
 
 
-@pytest.mark.parametrize("max_inline", [100, 2])
-def test_small_and_large_model_tables_predict_alike(spark, lines, max_inline):
+@pytest.mark.parametrize("max_terms", [100, 2])
+def test_small_and_large_model_tables_predict_alike(spark, lines, max_terms):
     models = model_table(spark, {(name,): model for name, model in MODELS.items()}, "model_name string")
-    found = rows(scoring.predict_with_each(lines, models, ["line_id"], max_inline))
+    found = rows(scoring.predict_with_each(lines, models, ["line_id"], max_terms))
     assert [row[2] for row in found] == [4.5, -5, 0.5, -1, 0.5, -1]
 
 
