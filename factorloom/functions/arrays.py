@@ -13,7 +13,7 @@ from factorloom.functions.columns import quoted
 
 
 def double_array(columns: Sequence[str]) -> Column:
-    """The columns as one array, which Spark explodes and hands to Arrow faster than many columns."""
+    """The columns as one array, which explodes and converts to Arrow faster than many columns."""
     values = ", ".join(f"double({quoted(name)})" for name in columns)
     return F.expr(f"array({values})") if columns else F.array().cast("array<double>")
 

@@ -31,8 +31,8 @@ def month_number(date: ColumnOrName) -> Column:
 
 def date_from_parts(year: ColumnOrName, month: ColumnOrName, day: Column | None = None) -> Column:
     """That day, by default the month's first, or null if the calendar has none."""
-    midnight = [F.lit(0)] * 3
-    return F.try_make_timestamp_ntz(year, month, F.lit(1) if day is None else day, *midnight).cast("date")
+    day, midnight = F.lit(1) if day is None else day, [F.lit(0)] * 3
+    return F.try_make_timestamp_ntz(year, month, day, *midnight).cast("date")
 
 
 def compact_date(number: ColumnOrName) -> Column:

@@ -94,11 +94,15 @@ def _radius_within_ties(points: np.ndarray, k: int) -> tuple[np.ndarray, np.ndar
     column = np.empty(count, dtype=np.int64)
     column[by_x] = np.arange(len(width)).repeat(np.diff(starts))
 
-    order = by_y.take(np.sort(column.take(by_y) << 32 | np.arange(count)) & (2**32 - 1))
+    order = by_y.take(np.sort(column.take(by_y) * count + np.arange(count)) % count)
     line = np.pad(points.take(order, axis=1), ((0, 0), (k, k)), constant_values=FAR_AWAY)
-    steps = [np.abs(line[:, at : at + count] - line[:, k:-k]).max(axis=0) for at in range(2 * k + 1)]
+    steps = [
+        np.abs(line[:, at : at + count] - line[:, k:-k]).max(axis=0) for at in range(2 * k + 1)
+    ]
+    # The k nearest, with the point itself, are one of the runs of k + 1 points around it.
+    runs = (reduce(np.maximum, steps[start : start + k + 1]) for start in range(k + 1))
     radius = np.empty(count, dtype=np.int64)
-    radius[order] = reduce(np.minimum, (reduce(np.maximum, steps[at : at + k + 1]) for at in range(k + 1)))
+    radius[order] = reduce(np.minimum, runs)
     return radius, (width.take(column) < radius) & (radius <= clearance.take(column))
 
 
@@ -131,6 +135,7 @@ def _search(tree: SplitTree, leaves: np.ndarray, queries: np.ndarray, k: int) ->
     closer = np.flatnonzero(found < bound.take(index)[:, None])
     index, found = index.take(closer // leaves.shape[2]), found.take(closer)
 
+    # In each pass, a query's closest remaining find replaces its worst distance so far.
     for _ in range(k):
         lowest = bound.copy()
         np.minimum.at(lowest, index, found)

@@ -1 +1 @@
-"""The stages of a study. Each takes a session and paths, reads its inputs and overwrites its outputs."""
+"""The stages of a study. Each takes a session and paths, and overwrites its outputs."""

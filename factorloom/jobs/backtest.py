@@ -68,10 +68,11 @@ def backtest_report(
     with cached(trading.equity_curve(trading.usable_bars(read_bars(spark, bars)), rule)) as curve:
         returns = attach_benchmark(curve.dropna(subset=[r]), benchmark)
         wealth = {"wealth": r, "benchmark_wealth": "sp_ret"}
+        compounded = series.cumulative_returns(returns, wealth, BY_TICKER)
         rolling = series.rolling_risk(series.rolling_beta(returns, r, by=BY_TICKER), r, BY_TICKER)
         tables = {
             "metrics": trading.account_metrics(curve, benchmark),
-            "cumulative": series.cumulative_returns(returns, wealth, BY_TICKER).select(*row, *wealth),
+            "cumulative": compounded.select(*row, *wealth),
             "yearly": reports.yearly_returns(returns, r, by=BY_TICKER),
             "monthly": reports.monthly_return_matrix(returns, r, BY_TICKER),
             "drawdowns": series.drawdowns(curve, "equity", BY_TICKER).drop("cash", "units", r),

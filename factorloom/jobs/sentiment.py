@@ -69,7 +69,11 @@ def filing_sentiment(
 
 
 def train_tone_classifier(
-    spark: SparkSession, filing_pages: str, classifier: str, output: str, test_from: dt.date = TEST_FROM
+    spark: SparkSession,
+    filing_pages: str,
+    classifier: str,
+    output: str,
+    test_from: dt.date = TEST_FROM,
 ) -> None:
     """Learn a tone lexicon from labelled filings, save it, and score every filing's whole text.
 

@@ -1,4 +1,7 @@
-"""Factor columns: choosing them, stacking them into rows, filling and scaling them."""
+"""Factor columns: choosing them, stacking them into rows, filling and scaling them.
+
+Statistics per column are broadcast, because the schema bounds their number.
+"""
 
 from __future__ import annotations
 
@@ -35,7 +38,8 @@ def available_factors(panel: DataFrame, listed: Sequence[str]) -> list[str]:
 
 def model_features(panel: DataFrame, listed: Sequence[str]) -> list[str]:
     """The available factors, followed by ``sentiment`` if the panel has it."""
-    return available_factors(panel, listed) + (["sentiment"] if "sentiment" in panel.columns else [])
+    factors = available_factors(panel, listed)
+    return [*factors, "sentiment"] if "sentiment" in panel.columns else factors
 
 
 def with_target(panel: DataFrame, target: str = TARGET) -> DataFrame:

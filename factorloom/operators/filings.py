@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from factorloom.functions import markup
 from factorloom.functions.dates import is_month_end, iso_date, month_end
 from factorloom.operators.keys import join_skewed, latest_per_key
-from factorloom.operators.panel import distinct_tickers
+from factorloom.operators.panel import PANEL_KEY, distinct_tickers
 from factorloom.study import STUDY_PERIOD, Period
 from factorloom.workspace import materialize
 
@@ -114,7 +114,7 @@ def with_paragraph_text(pages: DataFrame) -> DataFrame:
 
 
 def latest_texts(pages: DataFrame) -> DataFrame:
-    """The text of each url's latest successful fetch. A failed fetch never hides an earlier page."""
+    """The text of each url's latest successful fetch. A later failure does not hide it."""
     texts = with_paragraph_text(pages.where(F.col("html").isNotNull()))
     return latest_per_key(texts, ["url"], "fetch_id")
 
@@ -180,10 +180,11 @@ def filing_coverage(
     )
     totals = months.groupBy("cik").agg(*(F.sum(name).alias(name) for name in ("listed", "stored")))
     tickers = companies.select("stock_ticker", "cik")
-    days = join_skewed(panel.select("stock_ticker", "date").distinct(), tickers, ["stock_ticker"], "inner")
+    days = join_skewed(panel.select(*PANEL_KEY).distinct(), tickers, ["stock_ticker"], "inner")
     matched = (
         join_skewed(days, months, ["cik", "date"], "inner")
         .groupBy("stock_ticker")
         .agg(F.sum("stored").alias("matched_month"), F.sum("on_month_end").alias("matched_day"))
     )
-    return join_skewed(tickers, totals, ["cik"], "left").join(matched, "stock_ticker", "left").fillna(0)
+    with_totals = join_skewed(tickers, totals, ["cik"], "left")
+    return with_totals.join(matched, "stock_ticker", "left").fillna(0)

@@ -30,14 +30,15 @@ def _with_segment(numbered: DataFrame, folds: int) -> DataFrame:
 def expanding_folds(
     rows: DataFrame, order: Sequence[str] = PANEL_ORDER, folds: int = FOLDS
 ) -> DataFrame:
-    """Add each row's ``row_no``, the ``test_fold`` that tests it, and its number of ``train_folds``.
+    """Add ``row_no``, the ``test_fold`` that tests the row, and its number of ``train_folds``.
 
     ``order`` must identify a row. ``test_fold`` is null for the leading rows.
     """
     segment = F.col("segment")
     return (
         _with_segment(number_rows(rows, order), folds)
-        .withColumns({"test_fold": F.when(segment > 0, segment - 1), "train_folds": folds - segment})
+        .withColumn("test_fold", F.when(segment > 0, segment - 1))
+        .withColumn("train_folds", folds - segment)
         .drop("segment", "total_rows")
     )
 

@@ -19,7 +19,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from factorloom.functions.arrays import double_array, double_matrix, group_members
@@ -28,7 +28,7 @@ from factorloom.functions.numeric import or_zero
 from factorloom.operators.features import fit_scaling, with_target
 from factorloom.operators.neighbour_counts import MAX_CELLS, POINT_SCHEMA, neighbour_counts
 from factorloom.sources.tables import local_table
-from factorloom.study import TARGET
+from factorloom.study import RANK_DECIMALS, TARGET
 
 NEIGHBOURS = 3
 TASK_POINTS = 4_000_000
@@ -51,6 +51,9 @@ class _Group(NamedTuple):
     varies: np.ndarray
 
 
+_NO_ROWS = _Group(0, 0, *np.empty((3, 0)))
+
+
 def mutual_information(
     panel: DataFrame,
     factors: Sequence[str],
@@ -89,17 +92,10 @@ def mutual_information(
     for batch in _batches({s: size for s, size in sizes.items() if s not in small}, task_points):
         totals.append(_large_totals(blocks(list(batch)), batch, k, task_points))
 
-    listed = [] if by or groups else [(None, 0, factor, 0, None) for factor in factors]
-    for key, group in groups.items():
-        ceiling = float(harmonic(np.array([group.rows - 1, k - 1])).sum())
-        numbered = enumerate(factors, start=group.first_series)
-        listed += [(series, key, factor, group.rows, ceiling) for series, factor in numbered]
-    catalogue = local_table(
-        spark, listed, "series int, _group int, factor string, n_rows long, ceiling double"
-    )
     found = reduce(DataFrame.unionByName, totals, local_table(spark, [], _TOTAL_SCHEMA))
-    estimate = or_zero(F.round(F.col("ceiling") - F.try_divide("total", "n_rows"), 9))
-    return catalogue.join(F.broadcast(found), "series", "left").select(
+    catalogue = _catalogue(spark, groups if groups or by else {0: _NO_ROWS}, factors, k)
+    estimate = or_zero(F.round(F.col("ceiling") - F.try_divide("total", "n_rows"), RANK_DECIMALS))
+    return catalogue.join(found, "series", "left").select(
         *([F.col("_group").alias(by)] if by else []),
         "factor",
         "n_rows",
@@ -121,7 +117,8 @@ def harmonic(counts: np.ndarray) -> np.ndarray:
     """``1 + 1/2 + ... + 1/count``: tabulated for small counts, otherwise by its expansion."""
     n = np.maximum(counts, len(_HARMONIC_TABLE)).astype(float)
     expansion = np.log(n) + np.euler_gamma + (0.5 - (1 / 12 - 1 / (120 * n * n)) / n) / n
-    return np.where(counts < len(_HARMONIC_TABLE), _HARMONIC_TABLE.take(counts, mode="clip"), expansion)
+    tabulated = _HARMONIC_TABLE.take(counts, mode="clip")
+    return np.where(counts < len(_HARMONIC_TABLE), tabulated, expansion)
 
 
 def _describe_groups(rows: DataFrame, columns: Sequence[str]) -> dict[int, _Group]:
@@ -137,6 +134,19 @@ def _describe_groups(rows: DataFrame, columns: Sequence[str]) -> dict[int, _Grou
     return groups
 
 
+def _catalogue(
+    spark: SparkSession, groups: dict[int, _Group], factors: Sequence[str], k: int
+) -> DataFrame:
+    """What each series number stands for, with the ``ceiling`` that its estimate starts from."""
+    rows = []
+    for key, group in groups.items():
+        ceiling = float(harmonic(np.array([group.rows - 1, k - 1])).sum())
+        numbered = enumerate(factors, start=group.first_series)
+        rows += [(series, key, factor, group.rows, ceiling) for series, factor in numbered]
+    schema = "series int, _group int, factor string, n_rows long, ceiling double"
+    return local_table(spark, rows, schema)
+
+
 def _batches(sizes: dict[int, int], task_points: int) -> Iterator[dict[int, int]]:
     """Deal the large series into batches whose cell layouts are small enough to broadcast."""
     series = list(sizes)
@@ -223,4 +233,5 @@ def _large_totals(blocks: DataFrame, sizes: dict[int, int], k: int, task_points:
 
     points = blocks.mapInArrow(to_points, POINT_SCHEMA)
     total = F.sum(F.col("times") * F.arrow_udf(harmonic_of, "double")("closer"))
-    return neighbour_counts(points, sizes, k, task_points).groupBy("series").agg(total.alias("total"))
+    counts = neighbour_counts(points, sizes, k, task_points)
+    return counts.groupBy("series").agg(total.alias("total"))

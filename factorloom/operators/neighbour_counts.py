@@ -185,8 +185,9 @@ def _count_along_axes(points: DataFrame, layouts: Broadcast) -> DataFrame:
         .groupBy(*slab_key)
         .applyInArrow(rank_in_slab, f"{slab_schema}, sign long, closer long, times long")
     )
-    earlier = F.sum("size").over(Window.partitionBy("series", "axis").orderBy("slab")) - F.col("size")
-    offsets = ranked.groupBy(*slab_key).agg(F.sum("times").alias("size")).withColumn("offset", earlier)
+    along_axis = Window.partitionBy("series", "axis").orderBy("slab")
+    sizes = ranked.groupBy(*slab_key).agg(F.sum("times").alias("size"))
+    offsets = sizes.withColumn("offset", F.sum("size").over(along_axis) - F.col("size"))
     spanning = (
         ranked.where(F.col("point").isNotNull())
         .join(offsets, slab_key)

@@ -113,7 +113,8 @@ def calendar_grid(tickers: DataFrame, period: Period = STUDY_PERIOD) -> DataFram
     """Repeat each row for every month of the period, adding ``month_start`` and ``month_end``."""
     first, last = F.lit(period.start.replace(day=1)), F.lit(period.end)
     months = F.explode(F.sequence(first, last, F.expr("INTERVAL 1 MONTH")))
-    return tickers.withColumn("month_start", months).withColumn("month_end", month_end("month_start"))
+    grid = tickers.withColumn("month_start", months)
+    return grid.withColumn("month_end", month_end("month_start"))
 
 
 def densify_months(panel: DataFrame, period: Period = STUDY_PERIOD) -> DataFrame:

@@ -60,7 +60,7 @@ def _join_market(series: DataFrame, market: DataFrame, how: str) -> DataFrame:
 def with_margins(
     series: DataFrame, returns: str = "portfolio_return", already_excess: bool = False
 ) -> DataFrame:
-    """Add ``excess_return`` and ``market_excess`` over ``rf``, and ``active_return`` over the market.
+    """Add ``excess_return`` and ``market_excess`` over ``rf``, and ``active_return``, their gap.
 
     ``already_excess`` says that ``rf`` has been taken off the returns already.
     """
@@ -74,7 +74,9 @@ def with_margins(
     )
 
 
-def cumulative_excess_returns(returns: DataFrame, market: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def cumulative_excess_returns(
+    returns: DataFrame, market: DataFrame, by: Sequence[str] = ()
+) -> DataFrame:
     """Each portfolio's excess returns compounded into ``wealth``, beside ``market_wealth``."""
     indexes = {"wealth": "excess_return", "market_wealth": "market_excess"}
     compounded = cumulative_returns(with_margins(align_benchmark(returns, market)), indexes, by)
@@ -97,9 +99,8 @@ def performance_metrics(
     ``extra`` aggregates see all the series' rows. A series without a market date has no row.
     """
     measured = F.when(F.col("rf").isNotNull(), F.col(returns))
-    margins = with_margins(
-        attach_benchmark(series, market).withColumn("measured", measured), "measured", already_excess
-    )
+    benchmarked = attach_benchmark(series, market).withColumn("measured", measured)
+    margins = with_margins(benchmarked, "measured", already_excess)
     return (
         drawdowns(cumulative_returns(margins, {"wealth": "excess_return"}, by), by=by)
         .groupBy(*by)

@@ -33,7 +33,7 @@ def _with_signal(scored: DataFrame, signal: Column | None, n: int) -> DataFrame:
 
 
 def pooled_portfolio(scored: DataFrame, tie_break: Sequence[str], n: int = LEG_SIZE) -> DataFrame:
-    """The ``n`` best and the ``n`` worst predictions of all dates together, with ``leg`` and ``weight``.
+    """The ``n`` best and ``n`` worst predictions of all dates, with ``leg`` and ``weight``.
 
     ``tie_break`` must identify a row. Weights are ``1/n`` for members of the long leg and
     ``-1/n`` otherwise, so with under ``2n`` rows a member of both legs appears twice, long.

@@ -174,7 +174,7 @@ def approximate_quantiles(
 
 
 def describe_labels(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Count, distinct count and most frequent value (the lowest on a tie) of each column as text."""
+    """Count, distinct count and most frequent value (the lowest on a tie) of each column."""
     texts = F.array(*(F.col(name).cast("string") for name in columns))
     frequencies = (
         df.select(F.posexplode(texts).alias("slot", "value"))
@@ -206,7 +206,7 @@ def held_universe(holdings: DataFrame) -> DataFrame:
         F.count("*").alias("n_rows"),
         *(F.theta_sketch_agg(c, _DISTINCT_SKETCH_BITS).alias(name) for name, c in sketched.items()),
     )
-    periods = F.array(F.date_format("month", "yyyy-MM"), F.date_format("month", "yyyy"), F.lit("all"))
+    periods = F.array(*(F.date_format("month", form) for form in ("yyyy-MM", "yyyy")), F.lit("all"))
     return (
         months.withColumn("period", F.explode(periods))
         .groupBy("period")

@@ -38,7 +38,8 @@ def yearly_returns(
     series: DataFrame, returns: str, market: str = "sp_ret", by: Sequence[str] = ()
 ) -> DataFrame:
     """Compounded return per calendar year beside the benchmark's. Part years are not annualised."""
-    return series.groupBy(*by, F.year("date").alias("year")).agg(*_beside_benchmark(returns, market))
+    years = series.groupBy(*by, F.year("date").alias("year"))
+    return years.agg(*_beside_benchmark(returns, market))
 
 
 def monthly_return_matrix(series: DataFrame, returns: str, by: Sequence[str] = ()) -> DataFrame:
@@ -60,7 +61,9 @@ def trailing_returns(
 ) -> DataFrame:
     """Returns over the last calendar months and the year to date, as of each series' last date."""
     spans = {f"{months}m": F.lit(months) for months in horizons} | {"ytd": F.month("as_of")}
-    choices = [F.struct(F.lit(name).alias("horizon"), span.alias("span")) for name, span in spans.items()]
+    choices = [
+        F.struct(F.lit(name).alias("horizon"), span.alias("span")) for name, span in spans.items()
+    ]
     return (
         series.withColumn("as_of", F.max("date").over(Window.partitionBy(*by)))
         .select("*", F.inline(F.array(*choices)))
@@ -71,7 +74,7 @@ def trailing_returns(
 
 
 def return_measures(returns: str, periods_per_year: int = PERIODS_PER_YEAR) -> list[Column]:
-    """Aggregates for total return, CAGR, volatility, and Sharpe and Sortino ratios without ``rf``."""
+    """Aggregates: total return, CAGR, volatility, and Sharpe and Sortino ratios without ``rf``."""
     wealth = F.product(1 + F.col(returns))
     return [
         (wealth - 1).alias("total_return"),
@@ -83,9 +86,12 @@ def return_measures(returns: str, periods_per_year: int = PERIODS_PER_YEAR) -> l
 
 
 def risk_summary(
-    series: DataFrame, returns: str, by: Sequence[str] = (), periods_per_year: int = PERIODS_PER_YEAR
+    series: DataFrame,
+    returns: str,
+    by: Sequence[str] = (),
+    periods_per_year: int = PERIODS_PER_YEAR,
 ) -> DataFrame:
-    """:func:`return_measures` with the deepest drawdown and the ratios that are built on drawdowns."""
+    """:func:`return_measures` with the deepest drawdown and the ratios built on drawdowns."""
     known = series.where(F.col(returns).isNotNull())
     summary = (
         drawdowns(cumulative_returns(known, {"wealth": returns}, by), by=by)
@@ -107,7 +113,7 @@ def risk_summary(
 
 
 def win_loss_summary(series: DataFrame, returns: str, by: Sequence[str] = ()) -> DataFrame:
-    """Extremes, win rate, payoff, profit factor and longest streaks. A zero return ends a streak."""
+    """Extremes, win rate, payoff, profit factor and longest streaks. A zero return ends one."""
     r, place = F.col(returns), F.col("place")
     wins, losses = F.when(r > 0, r), F.when(r < 0, r)
     streaks = {

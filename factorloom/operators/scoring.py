@@ -127,7 +127,7 @@ def _predict_by_join(panel: DataFrame, models: DataFrame, keep: Sequence[str]) -
 def regression_metrics(
     df: DataFrame, by: Sequence[str] = (), actual: str = TARGET, predicted: str = "predicted_return"
 ) -> DataFrame:
-    """``n_rows``, ``bias``, ``mse`` and ``r2`` per group, over rows where both numbers are finite."""
+    """``n_rows``, ``bias``, ``mse`` and ``r2`` per group, over rows with two finite numbers."""
     return (
         df.where(is_finite(actual) & is_finite(predicted))
         .groupBy(*by)

@@ -70,7 +70,7 @@ def attach_mean_sentiment(panel: DataFrame, events: DataFrame, span: str = "day"
 
 
 def _attach_earlier_days(rows: DataFrame, totals: DataFrame) -> DataFrame:
-    """Join each row to its month's daily totals, at most 31, and add up those not after its date."""
+    """Join each row to its month's daily totals, at most 31, and add up those up to its date."""
     days = F.collect_list(F.struct("date", "events", "sentiment")).alias("_days")
     so_far = F.filter("_days", lambda day: day["date"] <= F.col("date"))
     sums = {

@@ -29,7 +29,7 @@ def to_date(by: Sequence[str]) -> WindowSpec:
 
 
 def period_returns(series: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
-    """Add ``period_return`` since ``previous_date``, null at first, and ``growth`` since the start."""
+    """Add ``period_return`` since ``previous_date``, null at first, and the total ``growth``."""
     order = in_date_order(by)
     return series.withColumns(
         {
@@ -56,7 +56,7 @@ def drawdowns(series: DataFrame, value: str = "wealth", by: Sequence[str] = ())
 
 
 def drawdown_from_initial() -> Column:
-    """After :func:`drawdowns` on a wealth index: the drawdown if the starting 1 counts as a peak."""
+    """After :func:`drawdowns` on a wealth index: the drawdown if the starting 1 is a peak."""
     return _below("wealth", F.greatest("peak", F.lit(1.0)))
 
 
@@ -64,7 +64,9 @@ def _below(value: str, peak: Column) -> Column:
     return F.try_divide(F.col(value) - peak, peak)
 
 
-def drawdown_periods(series: DataFrame, value: str, by: Sequence[str] = (), n: int = 5) -> DataFrame:
+def drawdown_periods(
+    series: DataFrame, value: str, by: Sequence[str] = (), n: int = 5
+) -> DataFrame:
     """Each series' ``n`` longest spells strictly below an earlier peak; the earlier wins a tie."""
     under_water = F.col(value) < F.col("peak")
     spells = (
@@ -98,7 +100,8 @@ def rolling_beta(
     frame = in_date_order(by).rowsBetween(1 - periods, 0)
     full = F.regr_count(returns, market).over(frame) == periods
     varies = F.min(market).over(frame) < F.max(market).over(frame)
-    return series.withColumn("beta", F.when(full & varies, F.regr_slope(returns, market).over(frame)))
+    slope = F.regr_slope(returns, market).over(frame)
+    return series.withColumn("beta", F.when(full & varies, slope))
 
 
 def rolling_risk(
@@ -108,7 +111,7 @@ def rolling_risk(
     periods: int = ROLLING_PERIODS,
     periods_per_year: int = PERIODS_PER_YEAR,
 ) -> DataFrame:
-    """Add annualised ``volatility`` and ``sharpe`` over the trailing rows, once there are enough."""
+    """Add annualised ``volatility`` and ``sharpe`` over a full frame of trailing rows."""
     frame = in_date_order(by).rowsBetween(1 - periods, 0)
     full = F.count(returns).over(frame) == periods
     volatility = F.when(full, periods_per_year**0.5 * F.stddev_samp(returns).over(frame))

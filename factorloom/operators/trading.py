@@ -103,7 +103,9 @@ def threshold_signals(bars: DataFrame, rule: TradingRule = DEFAULT_RULE) -> Data
 
 def _with_signals(bars: DataFrame, sentiment_limit: Column, return_limit: Column) -> DataFrame:
     # No threshold is negative, so an unknown value compares just like 0.
-    tone, forecast = (or_zero(F.nanvl(name, F.lit(0.0))) for name in ("sentiment", "predicted_return"))
+    tone, forecast = (
+        or_zero(F.nanvl(name, F.lit(0.0))) for name in ("sentiment", "predicted_return")
+    )
     return bars.withColumns(
         {
             "enter_signal": (tone > sentiment_limit) & (forecast > return_limit),
@@ -241,7 +243,9 @@ def threshold_sweep(
     """
     setting = ["sentiment_threshold", "return_threshold"]
     rules = {TradingRule(*pair) for pair in product(sentiment_thresholds, return_thresholds)}
-    grid = [F.struct(*(F.lit(float(getattr(r, name))).alias(name) for name in setting)) for r in rules]
+    grid = [
+        F.struct(*(F.lit(float(getattr(r, name))).alias(name) for name in setting)) for r in rules
+    ]
     tasks = int(bars.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     repeated = bars.repartition(tasks, "stock_ticker").select("*", F.inline(F.array(*grid)))
     signals = _with_signals(repeated, *map(F.col, setting))
@@ -278,7 +282,9 @@ def combined_book(curve: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("accounts_quoted"), *(F.sum(name).alias(name) for name in changes))
         .withColumns({name: F.sum(name).over(to_date(())) for name in changes})
         .withColumn("book_multiple", F.col("book_value") / F.col("paid_in"))
-        .select("date", "accounts", "accounts_long", "accounts_quoted", "book_value", "book_multiple")
+        .select(
+            "date", "accounts", "accounts_long", "accounts_quoted", "book_value", "book_multiple"
+        )
     )
 
 

@@ -11,11 +11,17 @@ from factorloom.plans import factors, filings, models, panel, portfolios, prices
 from factorloom.plans.dataset import OUTPUT_SETTING
 from factorloom.sources.tables import write_table
 
+
+def _is_analysis(member: object) -> bool:
+    if not inspect.isfunction(member) or member.__name__.startswith("_"):
+        return False
+    return list(inspect.signature(member).parameters) == ["spark", "data_dir"]
+
+
 ANALYSES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: function
     for module in (panel, factors, models, filings, portfolios, prices, trading, research)
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if not name.startswith("_") and [*inspect.signature(function).parameters] == ["spark", "data_dir"]
+    for name, function in inspect.getmembers(module, _is_analysis)
 }
 
 

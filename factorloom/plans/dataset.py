@@ -84,7 +84,8 @@ class Dataset:
     @cached_property
     def holdings(self) -> DataFrame:
         """The reported positions of the study period."""
-        return inputs.read_holdings(self.spark, self.path("holdings")).where(STUDY_PERIOD.contains())
+        positions = inputs.read_holdings(self.spark, self.path("holdings"))
+        return positions.where(STUDY_PERIOD.contains())
 
     @cached_property
     def portfolio_returns(self) -> DataFrame:

@@ -55,7 +55,8 @@ def annual_ratio(values: str) -> str:
 
 def regression(y: str, x: str) -> str:
     """``alpha`` and ``beta`` of ``y`` on ``x``."""
-    return f"12 * {finite(f'regr_intercept({y}, {x})')} AS alpha, {finite(f'regr_slope({y}, {x})')} AS beta"
+    intercept, slope = (finite(f"regr_{part}({y}, {x})") for part in ("intercept", "slope"))
+    return f"12 * {intercept} AS alpha, {slope} AS beta"
 
 
 def factor_values(lines: str) -> str:

@@ -11,6 +11,10 @@ from factorloom.plans.dataset import Dataset
 from factorloom.sources.models import save_models
 from factorloom.sources.tables import local_table
 
+_SCREENED_SCHEMA = (
+    "rank_no int, factor string, mi double, coefficient double, intercept double, n_rows long"
+)
+
 
 def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill each listed factor with its mean and scale it to zero mean and unit variance."""
@@ -23,14 +27,16 @@ def top_factors_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     lines = data.month_end_lines.withColumn("year", F.year("date"))
     scores = information.mutual_information(lines, data.factors, by="year")
-    best = information.top_factors(scores.where(F.col("n_rows") > information.NEIGHBOURS), by=["year"])
+    enough_rows = F.col("n_rows") > information.NEIGHBOURS
+    best = information.top_factors(scores.where(enough_rows), by=["year"])
     return best.select("year", "rank_no", "factor", "mi", "n_rows")
 
 
 def single_factor_strategies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trade every listed factor as the only signal of a monthly long/short portfolio."""
     data = Dataset(spark, data_dir)
-    returns = factor_strategies.factor_returns(panel.latest_lines(data.month_end_lines), data.factors)
+    lines = panel.latest_lines(data.month_end_lines)
+    returns = factor_strategies.factor_returns(lines, data.factors)
     return factor_strategies.factor_performance(returns)
 
 
@@ -46,5 +52,4 @@ def screened_factor_model(spark: SparkSession, data_dir: str) -> DataFrame:
         for model in models.values()
         for row, term in zip(chosen, model.terms)
     ]
-    schema = "rank_no int, factor string, mi double, coefficient double, intercept double, n_rows long"
-    return local_table(spark, rows, schema)
+    return local_table(spark, rows, _SCREENED_SCHEMA)

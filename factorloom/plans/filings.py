@@ -29,7 +29,8 @@ def parse_filing_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filing_paragraph_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the paragraph text of every stored filing page."""
-    return filings.with_paragraph_text(Dataset(spark, data_dir).pages.select("fetch_id", "url", "html"))
+    pages = Dataset(spark, data_dir).pages
+    return filings.with_paragraph_text(pages.select("fetch_id", "url", "html"))
 
 
 def link_ticker_filings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,8 +4,6 @@ DuckDB has no markup parser, so these read regular markup with patterns and know
 entities. The operators' own tests cover irregular markup.
 """
 
-from functools import reduce
-
 from factorloom.plans.dataset_sql import EVENTS, MONTH_END_LINES, finite
 
 # Entities and their code points. The ampersand comes last, so that nothing is decoded twice.
@@ -24,7 +22,9 @@ _ENTITIES = {
 
 
 def _decoded(text: str) -> str:
-    return reduce(lambda sql, e: f"replace({sql}, '&{e[0]};', chr({e[1]}))", _ENTITIES.items(), text)
+    for entity, code_point in _ENTITIES.items():
+        text = f"replace({text}, '&{entity};', chr({code_point}))"
+    return text
 
 
 def _field(tag: str) -> str:

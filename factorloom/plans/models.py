@@ -57,7 +57,8 @@ def _fit_and_save(
     models = regression.fit_models(data.dated_lines, data.factors, {a: family(a) for a in alphas})
     named = {f"{name}_{alpha}": model for alpha, model in models.items()}
     save_models(data.spark, named, data.output(f"{name}_models.parquet"))
-    return model_table(data.spark, {(alpha,): model for alpha, model in models.items()}, "alpha double")
+    keyed = {(alpha,): model for alpha, model in models.items()}
+    return model_table(data.spark, keyed, "alpha double")
 
 
 def _five_folds(spark: SparkSession, data_dir: str) -> Validation:
@@ -90,7 +91,8 @@ def out_of_fold_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def yearly_ridge_forecasts(data: Dataset) -> DataFrame:
     """The panel rows, each predicted by a ridge model fitted on all earlier years."""
-    return Validation.yearly(data.dated_lines, data.factors).predictions({"ridge": regression.ridge()})
+    years = Validation.yearly(data.dated_lines, data.factors)
+    return years.predictions({"ridge": regression.ridge()})
 
 
 def walk_forward_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,4 +154,5 @@ def top_stocks_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each stored model's features, ranked by the size of their coefficients."""
     data = Dataset(spark, data_dir)
-    return store_table(scoring.feature_importance(data.models), data.output("feature_importance.csv"))
+    ranked = scoring.feature_importance(data.models)
+    return store_table(ranked, data.output("feature_importance.csv"))

@@ -24,8 +24,10 @@ def panel_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def panel_snap_month_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the panel with each ticker's latest line of a month moved to the month's end."""
     data = Dataset(spark, data_dir)
-    snapped = store_table(panel.snap_to_month_end(data.raw_panel), data.output("snapped_panel.parquet"))
-    return snapped.select("stock_ticker", "date", "source_date", "line_id", TARGET, "price", "lines")
+    snapped = panel.snap_to_month_end(data.raw_panel)
+    return store_table(snapped, data.output("snapped_panel.parquet")).select(
+        "stock_ticker", "date", "source_date", "line_id", TARGET, "price", "lines"
+    )
 
 
 def ticker_month_grid(spark: SparkSession, data_dir: str) -> DataFrame:

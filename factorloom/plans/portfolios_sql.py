@@ -79,7 +79,9 @@ MONTHLY_LONG_SHORT = f"""
 SELECT * EXCLUDE (model_name) FROM ({_MODEL_HOLDINGS}) WHERE model_name = 'main'
 """
 
-_MODEL_RETURNS = f"SELECT model_name, date, coalesce(sum({_PRODUCT}), 0) AS r FROM held GROUP BY ALL"
+_MODEL_RETURNS = f"""
+SELECT model_name, date, coalesce(sum({_PRODUCT}), 0) AS r FROM held GROUP BY ALL
+"""
 
 MODEL_STRATEGY_PERFORMANCE = f"""
 WITH held AS ({_MODEL_HOLDINGS})

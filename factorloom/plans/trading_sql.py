@@ -70,7 +70,8 @@ FROM trades
 """
 
 _SWEPT_BARS = f"""
-SELECT *, unnest([0e0, 5e-3, 1e-2]) AS p FROM (SELECT *, unnest([0e0, 1e-1, 3e-1]) AS s FROM ({BARS}))
+SELECT *, unnest([0e0, 5e-3, 1e-2]) AS p
+FROM (SELECT *, unnest([0e0, 1e-1, 3e-1]) AS s FROM ({BARS}))
 """
 
 THRESHOLD_SWEEP = f"""

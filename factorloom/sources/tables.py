@@ -32,7 +32,8 @@ _SCHEMA_FILE = "_schema.json"
 
 # Inference would read a company id as a number, and an empty numeric column as text.
 _KNOWN_TYPES = {
-    **dict.fromkeys(("date", "stock_ticker", "cik", "model_name", "feature", "token"), StringType()),
+    **dict.fromkeys(("date", "stock_ticker", "cik"), StringType()),
+    **dict.fromkeys(("model_name", "feature", "token"), StringType()),
     **dict.fromkeys(("line_id", "bar_id", "event_id", "fetch_id", "year", "month"), LongType()),
     **dict.fromkeys(("stock_exret", "predicted_return", "sentiment", "weight"), DoubleType()),
     **dict.fromkeys(("price", "close", "rf", "sp_ret"), DoubleType()),

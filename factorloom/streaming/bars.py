@@ -29,7 +29,16 @@ from factorloom.streaming.feeds import Feed, append_to, merge_batches, thin_out
 
 _ACTIONS = {1: "buy", -1: "sell", 0: "none"}
 
-ACCOUNT_COLUMNS = ("stock_ticker", "last_date", "accepted", "dropped", "cash", "units", "equity", "pending")
+ACCOUNT_COLUMNS = (
+    "stock_ticker",
+    "last_date",
+    "accepted",
+    "dropped",
+    "cash",
+    "units",
+    "equity",
+    "pending",
+)
 
 _ACCOUNT_SCHEMA = (
     "stock_ticker string, last_date date, accepted long, dropped long, cash double, units double, "
@@ -59,7 +68,9 @@ def positions_stream(
             "append",
             GroupStateTimeout.NoTimeout,
         )
-        .select("stock_ticker", F.date_from_unix_date("day").alias("date"), "bar_id", "action", "state")
+        .select(
+            "stock_ticker", F.date_from_unix_date("day").alias("date"), "bar_id", "action", "state"
+        )
     )
     return append_to(decisions, table, interval)
 
@@ -125,7 +136,16 @@ def _advance(accounts: DataFrame, bars: DataFrame, rule: TradingRule) -> DataFra
         )
         .where(~F.col("is_late").eqNullSafe(True))
     )
-    latest = ["cash", "units", "equity", "pending", "close", "capital", "entry_price", "last_bar_id"]
+    latest = [
+        "cash",
+        "units",
+        "equity",
+        "pending",
+        "close",
+        "capital",
+        "entry_price",
+        "last_bar_id",
+    ]
     return (
         account_states(accepted, rule, opening_cash=F.col("opening"))
         .withColumnRenamed("order", "pending")

@@ -40,12 +40,15 @@ def refresh_filing_scores(
         if scores.has_merged(path):
             continue
         pages = read_filing_pages(spark, path).where(F.col("html").isNotNull())
-        ledger.merge(path, pages.select("url", "fetch_id"), lambda old, new: old.union(new).distinct())
+        fetched = pages.select("url", "fetch_id")
+        ledger.merge(path, fetched, lambda old, new: old.union(new).distinct())
         rescore = partial(_rescore, lexicon=weights, fetches=read_merged(spark, ledger.root))
         scores.merge(path, pages, rescore)
 
 
-def _rescore(stored: DataFrame, pages: DataFrame, lexicon: DataFrame, fetches: DataFrame) -> DataFrame:
+def _rescore(
+    stored: DataFrame, pages: DataFrame, lexicon: DataFrame, fetches: DataFrame
+) -> DataFrame:
     scored_up_to = stored.select("url", F.col("fetch_id").alias("scored_id"))
     newer = join_skewed(pages, scored_up_to, ["url"], "left").where(
         F.col("scored_id").isNull() | (F.col("fetch_id") > F.col("scored_id"))
@@ -82,7 +85,8 @@ def filing_sentiment_stream(
 
     def merge(name: str, batch: DataFrame) -> None:
         listings = parse_feeds(batch, period=period).select(*LISTING_KEY)
-        scores = score_pages(batch, weights).select(F.col("url").alias("filing_url"), "fetch_id", "sentiment")
+        scored = score_pages(batch, weights)
+        scores = scored.select(F.col("url").alias("filing_url"), "fetch_id", "sentiment")
         with cached(listings.unionByName(scores, allowMissingColumns=True)) as changes:
             stored.merge(name, changes, _match_listings)
 

@@ -42,4 +42,5 @@ def portfolio_returns_stream(
     def merge(name: str, batch: DataFrame) -> None:
         stored.merge(name, portfolio_returns(batch, ["portfolio_id"]).select(*_KEY, *_SUMS), add_up)
 
-    return merge_batches(holdings.read_dated(spark).where(period.contains()), table, merge, interval)
+    positions = holdings.read_dated(spark).where(period.contains())
+    return merge_batches(positions, table, merge, interval)

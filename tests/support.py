@@ -79,6 +79,8 @@ def assert_same_table(actual: pa.Table, expected: pa.Table, tolerance: float = 1
     for name, _ in order:
         if name in inexact:
             assert actual[name].is_null() == expected[name].is_null(), f"nulls differ in {name}"
-            np.testing.assert_allclose(actual[name], expected[name], tolerance, tolerance, err_msg=name)
+            np.testing.assert_allclose(
+                actual[name], expected[name], tolerance, tolerance, err_msg=name
+            )
         else:
             assert actual[name] == expected[name], f"values differ in {name}"

@@ -27,7 +27,9 @@ class Study:
 
     def information(self, rows):
         y = rows.stock_exret.to_numpy()
-        return pd.Series({f: brute_force.mutual_information(rows[f].to_numpy(), y) for f in self.factors})
+        return pd.Series(
+            {f: brute_force.mutual_information(rows[f].to_numpy(), y) for f in self.factors}
+        )
 
     def yearly_forecasts(self):
         years, parts = self.rows.date.dt.year.to_numpy(), []
@@ -57,7 +59,9 @@ def test_sparse_fits(run, study, name, l1_share):
     found = run(name, "feature")
     for alpha in (0.1, 0.002):
         fit = brute_force.fit(study.x, study.y, l1=alpha * l1_share, l2=alpha * (1 - l1_share))
-        assert found.coefficient[found.alpha == alpha].tolist() == approx([fit.intercept, *fit.weights], abs=1e-9)
+        assert found.coefficient[found.alpha == alpha].tolist() == approx(
+            [fit.intercept, *fit.weights], abs=1e-9
+        )
 
 
 def test_fit_ridge(run, study):
@@ -95,13 +99,15 @@ def test_out_of_fold_predictions(run, study):
 
 def test_walk_forward_predictions(run, study):
     found, expected = run("walk_forward_predictions", "line_id"), study.yearly_forecasts()
-    assert found[["line_id", "train_rows"]].values.tolist() == expected[["line_id", "n"]].values.tolist()
+    assert [*zip(found.line_id, found.train_rows)] == [*zip(expected.line_id, expected.n)]
     assert found.predicted_return.tolist() == approx(expected.p.tolist(), abs=1e-9)
 
 
 def test_walk_forward_strategy(run, study):
     kept = study.yearly_forecasts().drop_duplicates(["stock_ticker", "date"], keep="last")
-    ranked = kept[kept.date.dt.is_month_end].sort_values(["p", "stock_ticker"], ascending=[False, True])
+    ranked = kept[kept.date.dt.is_month_end].sort_values(
+        ["p", "stock_ticker"], ascending=[False, True]
+    )
     legs = {
         date: (n, outcomes[:n].mean() - outcomes[-n:].mean())
         for date, outcomes in ranked.groupby("date").stock_exret
@@ -115,7 +121,9 @@ def test_walk_forward_strategy(run, study):
 
 
 def test_sentiment_feature_lift(run, study):
-    events = study.sql("SELECT DISTINCT ON (event_id) * FROM sentiment_events WHERE isfinite(sentiment)")
+    events = study.sql(
+        "SELECT DISTINCT ON (event_id) * FROM sentiment_events WHERE isfinite(sentiment)"
+    )
     pairs = study.rows[["line_id", "stock_ticker", "date"]].merge(events, on="stock_ticker")
     same_month = pairs.date_x.dt.to_period("M") == pairs.date_y.dt.to_period("M")
     means = pairs[same_month & (pairs.date_y <= pairs.date_x)].groupby("line_id").sentiment.mean()
@@ -177,7 +185,9 @@ def test_held_universe_approx(run, study):
 
 
 def test_train_tone_classifier(run, study):
-    labels = study.sql(f"FROM filing_pages SEMI JOIN ({filings_sql.STORED_FETCHES}) USING (fetch_id)")
+    labels = study.sql(
+        f"FROM filing_pages SEMI JOIN ({filings_sql.STORED_FETCHES}) USING (fetch_id)"
+    )
     found = run("train_tone_classifier", "url").merge(labels, on="url", validate="1:1")
     assert len(found) == len(labels)
     assert found.filter(like="p_").sum(axis=1).to_numpy() == approx(1)
@@ -187,7 +197,10 @@ def test_train_tone_classifier(run, study):
 
 
 def test_research_run_job(run, study):
-    r2 = {name: brute_force.fold_errors(study.x, study.y, **p)[:, 1].mean() for name, p in PENALTIES.items()}
+    r2 = {
+        name: brute_force.fold_errors(study.x, study.y, **p)[:, 1].mean()
+        for name, p in PENALTIES.items()
+    }
     winner = max(r2, key=lambda name: round(r2[name], 9))
     fit = brute_force.fit(study.x, study.y, **PENALTIES[winner])
     clean = study.lines[study.lines.date.dt.is_month_end].replace([np.inf, -np.inf], np.nan)

@@ -29,7 +29,9 @@ def duck(data_dir):
 def test_analysis_matches_its_statement(spark, duck, data_dir, name):
     result = ANALYSES[name](spark, data_dir)
     assert_matches_sql(result, duck, STATEMENTS[name])
-    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", final_plan(result))
+    assert not re.search(
+        "CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", final_plan(result)
+    )
 
 
 def test_a_narrow_analysis_prunes_and_filters_in_the_scan(spark, data_dir, configure):

@@ -16,7 +16,9 @@ CIK = "0000000001"
 @pytest.fixture
 def panel(table):
     tickers = ["A", "A", "A.B", "é ~*", "NEW"]
-    lines = [(no, ticker, FEBRUARY if ticker == "A.B" else JANUARY) for no, ticker in enumerate(tickers)]
+    lines = [
+        (no, ticker, FEBRUARY if ticker == "A.B" else JANUARY) for no, ticker in enumerate(tickers)
+    ]
     return table("line_id long, stock_ticker string, date date", lines)
 
 
@@ -38,7 +40,12 @@ def companies(table, panel):
 @pytest.fixture
 def listings(table):
     feeds = [
-        (1, CIK, "8-K", feed(("2020-01-31", "end"), ("2020-01-15", "mid"), ("2020-03-02", "failed"))),
+        (
+            1,
+            CIK,
+            "8-K",
+            feed(("2020-01-31", "end"), ("2020-01-15", "mid"), ("2020-03-02", "failed")),
+        ),
         (2, CIK, "8-K", feed(("2020-01-31", "end"), ("2020-03-01", "failed"), ("2020-01-31", ""))),
         (3, CIK, "10-K", feed(("2020-02-30", "x"), ("1999-12-31", "x"), ("2020-04-01", "never"))),
         (4, CIK, "8-k", feed(("2020-01-31", "x"))),
@@ -64,7 +71,9 @@ def test_only_the_latest_stored_lookup_counts(companies):
 
 
 def test_requests_encode_tickers_and_need_an_id_for_feeds(companies):
-    urls = {(ticker, request): url for ticker, request, url in rows(filings.request_urls(companies))}
+    urls = {
+        (ticker, request): url for ticker, request, url in rows(filings.request_urls(companies))
+    }
     assert len(urls) == 8
     assert "?CIK=%C3%A9+%7E*&" in urls["é ~*", "lookup"]
     assert f"CIK={CIK}&type=10-K&dateb=20231231&datea=20000101&" in urls["A.B", "10-K"]
@@ -116,7 +125,8 @@ def test_the_latest_stored_page_is_scored(pages, lexicon):
 @pytest.mark.parametrize(("window", "expected"), [(512, (512, 0.25)), (None, (514, -2 / 7))])
 def test_the_reading_window_is_optional(table, lexicon, window, expected):
     page = table(PAGES, [(1, "long", "<p>" + "word " * 511 + "gain loss loss")])
-    assert rows(tone.score_pages(page, lexicon, window), "tokens", "sentiment") == [approx(expected)]
+    scores = tone.score_pages(page, lexicon, window)
+    assert rows(scores, "tokens", "sentiment") == [approx(expected)]
 
 
 LABELLED = "url string, text string, tone_label string"
@@ -125,9 +135,15 @@ LABELLED = "url string, text string, tone_label string"
 def test_a_learned_lexicon_labels_unseen_texts_despite_one_huge_mislabelled_text(table):
     cues = {"negative": "sales fell", "positive": "sales rose", "neutral": "board met"}
     examples = [(f"{label}{no}", text, label) for label, text in cues.items() for no in range(30)]
-    noise = [("huge", "rose " * 5000, "negative"), ("odd", "fell " * 99, "Positive"), ("no", "met", None)]
+    noise = [
+        ("huge", "rose " * 5000, "negative"),
+        ("odd", "fell " * 99, "Positive"),
+        ("no", "met", None),
+    ]
     lexicon = tone.learn_lexicon(table(LABELLED, examples + noise))
-    unseen = table(LABELLED, [(label, f"Then the {text.upper()}.", None) for label, text in cues.items()])
+    unseen = table(
+        LABELLED, [(label, f"Then the {text.upper()}.", None) for label, text in cues.items()]
+    )
     scored = tone.score_texts(unseen, lexicon, ["url"]).withColumn("label", tone.likeliest_tone())
     assert rows(scored, "url", "label") == [(label, label) for label in sorted(cues)]
 
@@ -141,8 +157,15 @@ def test_without_training_pages_all_tones_are_equally_likely(table):
 def test_the_training_cut_is_a_moment_in_utc(table, configure):
     configure({"spark.sql.session.timeZone": "Asia/Tokyo"})
     cut = dt.datetime(2022, 1, 1, tzinfo=dt.timezone.utc)
-    fetches = [(cut - dt.timedelta(seconds=1), "neutral"), (cut, "neutral"), (cut, "Neutral"), (cut, None)]
-    splits = table("fetched_at timestamp, tone_label string", fetches).select(tone.training_split(cut))
+    fetches = [
+        (cut - dt.timedelta(seconds=1), "neutral"),
+        (cut, "neutral"),
+        (cut, "Neutral"),
+        (cut, None),
+    ]
+    splits = table("fetched_at timestamp, tone_label string", fetches).select(
+        tone.training_split(cut)
+    )
     assert [row[0] for row in splits.collect()] == ["train", "test", "unlabelled", "unlabelled"]
 
 
@@ -151,11 +174,15 @@ def events(table):
     scores = [(1, JANUARY, 0.2), (1, JANUARY, 0.2), (2, JANUARY, 0.4), (3, day("2020-01-15"), 0.9)]
     others = [(4, JANUARY, NAN, "A"), (5, JANUARY, -1.0, "a"), (6, FEBRUARY, -1.0, "A")]
     schema = "event_id long, date date, sentiment double, stock_ticker string"
-    return sentiment.combine_events(table(schema, [(*s, "A") for s in scores]), table(schema, others))
+    return sentiment.combine_events(
+        table(schema, [(*s, "A") for s in scores]), table(schema, others)
+    )
 
 
 def test_exact_matching_repeats_a_line_per_event(panel, events):
-    attached = sentiment.attach_events(panel.where("line_id IN (1, 2)"), sentiment.distinct_events(events))
+    attached = sentiment.attach_events(
+        panel.where("line_id IN (1, 2)"), sentiment.distinct_events(events)
+    )
     assert rows(attached, "line_id", "event_id", "sentiment") == [
         (1, 1, 0.2),
         (1, 2, 0.4),
@@ -177,6 +204,8 @@ def test_no_line_is_lost_without_any_event(panel, events):
     ],
 )
 def test_mean_sentiment_over_each_span(table, events, span, expected):
-    lines = table("stock_ticker string, date date", [("A", dt.date(2020, 1, d)) for d in (14, 15, 30, 31)])
+    lines = table(
+        "stock_ticker string, date date", [("A", dt.date(2020, 1, d)) for d in (14, 15, 30, 31)]
+    )
     found = rows(sentiment.attach_mean_sentiment(lines, events, span))
     assert [row[2:] for row in found] == list(map(approx, expected))

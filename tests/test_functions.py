@@ -17,14 +17,25 @@ def evaluate(table, kind, inputs, function):
 
 
 def test_compact_dates_need_eight_digits_and_a_real_day(table):
-    unreadable = [20230229, 20231301, 20230100, 20230431, 200001, 1000131, -20000131, 2**31 - 1, None]
+    unreadable = [
+        20230229,
+        20231301,
+        20230100,
+        20230431,
+        200001,
+        1000131,
+        -20000131,
+        2**31 - 1,
+        None,
+    ]
     found = evaluate(table, "int", [20000229, 99991231, *unreadable], dates.compact_date)
     assert found == [day("2000-02-29"), day("9999-12-31"), *[None] * len(unreadable)]
 
 
 def test_text_dates_may_be_compact_or_iso(table):
     texts = ["20000229", "2000-02-29", "2001-02-29", "2000-2-9", "2000-02", "2000-02-29x", ""]
-    assert evaluate(table, "string", texts, dates.parse_date) == [day("2000-02-29")] * 2 + [None] * 5
+    found = evaluate(table, "string", texts, dates.parse_date)
+    assert found == [day("2000-02-29")] * 2 + [None] * 5
 
 
 def test_strict_parsing_names_the_bad_value_but_lets_null_pass(table):
@@ -97,6 +108,7 @@ PAGES = {
     "<!-- <script> --><p>kept</p><script>'<!--'</script><p>too</p>": "kept too",
     "<p>&amp;lt;b&amp;gt; &lt;i&gt; &#8217;&#x2014;&nbsp;&Omega;</p>": "&lt;b&gt; <i> ’—\xa0Ω",
     "<p>1 < 2 and 3 > 2\r\n港</p>": "1 < 2 and 3 > 2\r\n港",
+    "<p>&#" + "9" * 5000 + ";&amp;": "\N{REPLACEMENT CHARACTER}&",
     "<div>none</div>": "",
     "": "",
     None: None,
@@ -112,7 +124,8 @@ def test_paragraph_text(table):
 
 
 def test_a_huge_paragraph_is_read_whole(table):
-    page = "<p " + 'a="b" ' * 50_000 + ">" + "<b>word</b> " * 200_000 + "<!--" + "x-" * 200_000 + "-->end"
+    attributes, comment = 'a="b" ' * 50_000, "x-" * 200_000
+    page = f"<p {attributes}>" + "<b>word</b> " * 200_000 + f"<!--{comment}-->end"
     assert evaluate(table, "string", [page], text_of) == ["word " * 200_000 + "end"]
 
 
@@ -138,6 +151,8 @@ def test_words_are_runs_of_ascii_letters(table):
 
 
 def test_softmax_is_stable_for_large_logits(table):
-    logits = table("negative double, positive double, neutral double", [(0, math.log(2), 0), (5e3, 0, 0)])
+    logits = table(
+        "negative double, positive double, neutral double", [(0, math.log(2), 0), (5e3, 0, 0)]
+    )
     found = rows(logits.select(*tone_columns({name: F.col(name) for name in logits.columns})))
     assert found == [approx((0.25, 0.5, 0.25, 0.25)), (1, 0, 0, -1)]

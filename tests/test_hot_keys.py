@@ -27,7 +27,9 @@ def lines(spark, configure):
     )
     ticker = F.when(F.col("id") % 3 == 0, "HOT").otherwise(F.col("id").cast("string"))
     return spark.range(0, ROWS, numPartitions=8).select(
-        F.col("id").alias("line_id"), ticker.alias("stock_ticker"), F.lit(day("2020-01-31")).alias("date")
+        F.col("id").alias("line_id"),
+        ticker.alias("stock_ticker"),
+        F.lit(day("2020-01-31")).alias("date"),
     )
 
 
@@ -75,7 +77,9 @@ def test_the_latest_row_is_chosen_before_the_shuffle(lines, payload):
 
 @pytest.mark.parametrize(("kind", "old"), [("double", 1.0), ("string", "old")])
 def test_the_latest_row_wins_with_its_nulls(table, kind, old):
-    df = table(f"version int, key string, x {kind}", [(1, "a", old), (2, "a", None), (2, "a", None)])
+    df = table(
+        f"version int, key string, x {kind}", [(1, "a", old), (2, "a", None), (2, "a", None)]
+    )
     assert rows(latest_per_key(df, ["key"], "version")) == [(2, "a", None)]
 
 

@@ -24,7 +24,14 @@ def lumpy_points(seed, count, x_levels, y_levels, noise):
 LEVELS = st.sampled_from([0, 1, 5, 60, 10**6])
 
 
-@given(st.integers(0, 99), st.integers(6, 500), LEVELS, LEVELS, st.sampled_from([0, 3, 999]), st.integers(1, 5))
+@given(
+    st.integers(0, 99),
+    st.integers(6, 500),
+    LEVELS,
+    LEVELS,
+    st.sampled_from([0, 3, 999]),
+    st.integers(1, 5),
+)
 def test_neighbour_search_equals_a_search_of_all_pairs(seed, count, x_levels, y_levels, noise, k):
     points = lumpy_points(seed, count, x_levels, y_levels, noise)
     radius, counts = brute_force.neighbour_counts(points, k)
@@ -37,9 +44,16 @@ def test_neighbour_search_equals_a_search_of_all_pairs(seed, count, x_levels, y_
 def test_counts_over_many_cells_equal_a_search_of_all_pairs(table, cell_points):
     shapes = [(10**6, 10**6, 999), (3, 10**6, 999), (10**6, 1, 999), (2, 2, 999), (30, 30, 0)]
     clouds = [lumpy_points(series, 500, *shape) for series, shape in enumerate(shapes)]
-    points = [(s, no, *xy) for s, cloud in enumerate(clouds) for no, xy in enumerate(cloud.T.tolist())]
-    counted = neighbour_counts(table(POINT_SCHEMA, points), dict.fromkeys(range(5), 500), 3, cell_points)
-    found = {(s, closer): n for s, closer, n in counted.groupBy("series", "closer").sum("times").collect()}
+    points = [
+        (s, no, *xy) for s, cloud in enumerate(clouds) for no, xy in enumerate(cloud.T.tolist())
+    ]
+    counted = neighbour_counts(
+        table(POINT_SCHEMA, points), dict.fromkeys(range(5), 500), 3, cell_points
+    )
+    found = {
+        (s, closer): n
+        for s, closer, n in counted.groupBy("series", "closer").sum("times").collect()
+    }
     assert found == Counter(
         (series, closer)
         for series, cloud in enumerate(clouds)
@@ -97,7 +111,9 @@ def test_scores_do_not_depend_on_how_the_work_is_split(panel, monkeypatch):
 
 def test_groups_are_scored_on_their_own_rows(panel, columns):
     scores = rows(mutual_information(panel, ["curved"], by="year"), "year", "n_rows", "mi")
-    second = brute_force.mutual_information(*(columns[c][449:898] for c in ("curved", "stock_exret")))
+    second = brute_force.mutual_information(
+        *(columns[c][449:898] for c in ("curved", "stock_exret"))
+    )
     assert scores[1:] == [(1, 449, approx(second, abs=1e-7)), (2, 2, 0)]
 
 

@@ -45,7 +45,11 @@ def study(tmp_path_factory):
             "form_type": "8-K",
             "xml": feed(*((str(date), "good") for date in DATES[:10]), ("2020-01-31", "dull")),
         },
-        "filing_pages": {"fetch_id": [3, 4], "url": ["good", "dull"], "html": ['<p>"up",\n', "<p>"]},
+        "filing_pages": {
+            "fetch_id": [3, 4],
+            "url": ["good", "dull"],
+            "html": ['<p>"up",\n', "<p>"],
+        },
         "lexicon": {"token": ["up"], "w_negative": 0, "w_positive": math.log(2), "w_neutral": 0},
     }
     for name, content in tables.items():
@@ -68,7 +72,9 @@ def test_the_clean_panel_is_sorted_and_unreadable_lines_are_set_aside(spark, stu
     for _ in range(2):
         clean_panel(spark, study["raw_panel"], out("clean"), out("unreadable"))
         clean = read_csv(out("clean"))
-        assert [*zip(clean.date, clean.stock_ticker)] == [(str(d), t) for d in DATES for t in "ABCDEF"]
+        assert [*zip(clean.date, clean.stock_ticker)] == [
+            (str(d), t) for d in DATES for t in "ABCDEF"
+        ]
     assert {"signal", "noise", "price", "stock_exret"} < set(clean.columns)
     assert read_csv(out("unreadable")).date.tolist() == [202001]
 
@@ -92,7 +98,9 @@ def test_the_selected_model_is_saved_and_reproduces_the_ranking(spark, study, ou
 
 
 def test_too_few_rows_select_no_model(spark, study, out):
-    select_model(spark, study["raw_panel"], study["factor_list"], out("model"), out("top"), folds=144)
+    select_model(
+        spark, study["raw_panel"], study["factor_list"], out("model"), out("top"), folds=144
+    )
     assert read_csv(out("top")).empty and read_csv(out("model")).empty
 
 
@@ -106,7 +114,9 @@ def test_too_few_rows_select_no_model(spark, study, out):
         (backtest, "date,stock_ticker,sentiment,predicted_return", 1, "close"),
     ],
 )
-def test_a_missing_column_fails_before_anything_is_written(spark, tmp_path, out, job, header, arguments, absent):
+def test_a_missing_column_fails_before_anything_is_written(
+    spark, tmp_path, out, job, header, arguments, absent
+):
     (tmp_path / "input.csv").write_text(header + "\n")
     with pytest.raises(ValueError, match=f"lacks required columns: {absent}"):
         job(spark, out("input.csv"), *(out(f"other{no}") for no in range(arguments)))
@@ -126,7 +136,9 @@ def test_what_the_panel_lacks_is_reported_but_is_no_error(spark, study, stored,
     assert {"noise", "price", "weight"} < set(read_csv(out("holdings")).columns)
 
     events = stored("events.csv", "stock_ticker string, date date, sentiment double")
-    build_bars(spark, study["raw_panel"], events, out("model"), study["market"], out("bars"), price="prc")
+    build_bars(
+        spark, study["raw_panel"], events, out("model"), study["market"], out("bars"), price="prc"
+    )
     assert "bar columns: close, predicted_return" in caplog.text
     assert read_csv(out("bars")).date.tolist() == [str(date) for date in DATES for _ in range(6)]
 
@@ -134,7 +146,9 @@ def test_what_the_panel_lacks_is_reported_but_is_no_error(spark, study, stored,
 def test_the_report_writes_the_tables_behind_its_charts(spark, study, stored, out):
     closes = [100, 110, 99, 121, 110, 132, 140, 150]
     bars = stored("bars.csv", BARS, [(0, "A", d, close, 1, 1) for d, close in zip(DATES, closes)])
-    backtest_report(spark, bars, study["market"], out("r"), "csv", TradingRule(stake=1, commission=0))
+    backtest_report(
+        spark, bars, study["market"], out("r"), "csv", TradingRule(stake=1, commission=0)
+    )
     report = {path.stem: read_csv(path) for path in Path(out("r")).iterdir()}
     assert report["metrics"].total_return.tolist() == approx([0.5])
     assert report["yearly"].period_return.tolist() == approx([0.5])
@@ -194,10 +208,15 @@ class TestCommandLine:
         assert read_csv(out("c")).date.tolist() == ["2021-12-31"] * 6
 
     def test_a_stream_is_awaited_and_finds_its_own_schema(self, spark, stored, out):
-        inbox = stored("inbox.csv", BARS, [(1, "A", DATES[0], 1, 0.2, 1), (2, "A", DATES[1], 1, 0.4, 1)])
+        inbox = stored(
+            "inbox.csv", BARS, [(1, "A", DATES[0], 1, 0.2, 1), (2, "A", DATES[1], 1, 0.4, 1)]
+        )
         options = ["--bars", inbox, "--table", out("t.parquet"), "--sentiment-threshold", "0.3"]
         main(["positions-stream", *options], spark)
-        assert rows(spark.read.parquet(out("t.parquet")), "bar_id", "action") == [(1, "none"), (2, "buy")]
+        assert rows(spark.read.parquet(out("t.parquet")), "bar_id", "action") == [
+            (1, "none"),
+            (2, "buy"),
+        ]
 
     def test_analyses_write_their_results_and_side_tables(self, spark, data_dir, out):
         options = ["--data", data_dir, "--output", out("a"), "--table-format", "csv"]

@@ -131,7 +131,8 @@ def test_later_rows_never_change_a_fold(table, validation, sample):
 
 def test_walking_forward_trains_on_all_earlier_years(panel, sample):
     x, y = sample
-    forecasts = Validation.yearly(panel.where("year(date) != 2021"), FEATURES).predictions({"r": ridge()})
+    years = Validation.yearly(panel.where("year(date) != 2021"), FEATURES)
+    forecasts = years.predictions({"r": ridge()})
     assert set(rows(forecasts, "fold", "train_rows")) == {(2022, 48), (2023, 96), (2024, 144)}
     expected = brute_force.fit(x[:48], y[:48], ridge=0.1).predict(x[96:144])
     found = values(forecasts.where("fold = 2022"), "predicted_return", "line_id")
@@ -179,18 +180,26 @@ MODELS = {
 
 @pytest.fixture
 def lines(table):
-    return table("line_id long, b double, a double", [(1, 1.0, 3.0), (2, None, INF), (3, NAN, None)])
+    return table(
+        "line_id long, b double, a double", [(1, 1.0, 3.0), (2, None, INF), (3, NAN, None)]
+    )
 
 
 def test_features_match_by_exact_name_and_missing_ones_add_nothing(lines):
     scored = scoring.predict(lines, MODELS["one"])
     scored = scored.withColumn("imputed", scoring.imputed_count(MODELS["one"], lines.columns))
-    assert rows(scored, "line_id", "predicted_return", "imputed") == [(1, 4.5, 1), (2, 0.5, 2), (3, 0.5, 2)]
+    assert rows(scored, "line_id", "predicted_return", "imputed") == [
+        (1, 4.5, 1),
+        (2, 0.5, 2),
+        (3, 0.5, 2),
+    ]
 
 
 @pytest.mark.parametrize("max_terms", [100, 2])
 def test_small_and_large_model_tables_predict_alike(spark, lines, max_terms):
-    models = model_table(spark, {(name,): model for name, model in MODELS.items()}, "model_name string")
+    models = model_table(
+        spark, {(name,): model for name, model in MODELS.items()}, "model_name string"
+    )
     found = rows(scoring.predict_with_each(lines, models, ["line_id"], max_terms))
     assert [row[2] for row in found] == [4.5, -5, 0.5, -1, 0.5, -1]
 
@@ -198,4 +207,8 @@ def test_small_and_large_model_tables_predict_alike(spark, lines, max_terms):
 def test_rounding_noise_does_not_break_a_tie_between_stocks(table):
     scores = [("b", 0.1 + 0.2), ("a", 0.2), ("a", 0.4 - 1e-12), ("c", 0.31), ("d", 0.0)]
     best = scoring.top_stocks(table("stock_ticker string, predicted_return double", scores), n=3)
-    assert rows(best, "rank_no", "stock_ticker", "n_rows") == [(1, "c", 1), (2, "a", 2), (3, "b", 1)]
+    assert rows(best, "rank_no", "stock_ticker", "n_rows") == [
+        (1, "c", 1),
+        (2, "a", 2),
+        (3, "b", 1),
+    ]

@@ -60,7 +60,9 @@ def test_snapping_takes_the_latest_day_then_the_latest_line(raw):
         (day("2000-04-30"), day("2000-04-28"), 4, 2),
         (day("2000-08-31"), day("2000-08-01"), 11, 1),
     ]
-    assert rows(panel.snap_to_month_end(snapped), "line_id", "date") == rows(snapped, "line_id", "date")
+    assert rows(panel.snap_to_month_end(snapped), "line_id", "date") == rows(
+        snapped, "line_id", "date"
+    )
 
 
 def test_the_grid_has_every_month_of_the_period(raw):
@@ -82,7 +84,12 @@ def test_histories_show_gaps(raw):
 
 
 def test_the_held_universe_is_that_of_the_latest_date_in_the_period(table, raw):
-    positions = [("A", "2023-01-31"), ("a ", "2023-06-15"), ("a ", "2023-06-15"), ("", "2024-01-31")]
+    positions = [
+        ("A", "2023-01-31"),
+        ("a ", "2023-06-15"),
+        ("a ", "2023-06-15"),
+        ("", "2024-01-31"),
+    ]
     holdings = table("stock_ticker string, date date", [(t, day(d)) for t, d in positions])
     assert rows(panel.filter_universe(raw, panel.held_tickers(holdings)), "line_id") == [(3,)]
     assert rows(panel.filter_universe(raw, ["", "a"]), "line_id") == [(7,)]

@@ -14,7 +14,8 @@ SCORED = "date date, stock_ticker string, predicted_return double"
 
 def test_a_member_of_both_pooled_legs_is_long_twice(table):
     scored = table(SCORED, zip(DATES, "ABCDE", [3.0, 2.0, 1.0, None, NAN]))
-    assert rows(pooled_portfolio(scored, ["stock_ticker"], n=2), "leg", "stock_ticker", "weight") == [
+    holdings = pooled_portfolio(scored, ["stock_ticker"], n=2)
+    assert rows(holdings, "leg", "stock_ticker", "weight") == [
         ("long", "A", 0.5),
         ("long", "B", 0.5),
         ("short", "B", 0.5),
@@ -24,7 +25,9 @@ def test_a_member_of_both_pooled_legs_is_long_twice(table):
 
 def test_rebalanced_legs_shrink_rather_than_overlap_and_ties_go_by_ticker(table):
     universes = zip(DATES, ["A", "ABC", "ABCDEFa"])
-    scored = table(SCORED, [(date, t, 1e-12 * ord(t) % 1e-11) for date, tickers in universes for t in tickers])
+    scored = table(
+        SCORED, [(date, t, 1e-12 * ord(t) % 1e-11) for date, tickers in universes for t in tickers]
+    )
     assert rows(rebalanced_portfolio(scored, n=2), "date", "stock_ticker", "weight") == [
         (DATES[1], "A", 1),
         (DATES[1], "C", -1),
@@ -36,7 +39,9 @@ def test_rebalanced_legs_shrink_rather_than_overlap_and_ties_go_by_ticker(table)
 
 
 @pytest.mark.parametrize("batch_rows", [7, 10_000])
-def test_factor_returns_equal_a_portfolio_per_factor_however_a_date_is_cut(table, configure, batch_rows):
+def test_factor_returns_equal_a_portfolio_per_factor_however_a_date_is_cut(
+    table, configure, batch_rows
+):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": str(batch_rows)})
     random = np.random.default_rng(5)
     lines = [
@@ -49,14 +54,21 @@ def test_factor_returns_equal_a_portfolio_per_factor_however_a_date_is_cut(table
     found = factor_returns(panel, ["a", "b", "c"], n=5)
     for factor in "abc":
         usable = panel.where(f"abs({factor}) < 99 AND abs(stock_exret) < 99")
-        returns = performance.portfolio_returns(rebalanced_portfolio(usable, 5, signal=F.col(factor)))
-        expected = [(d, n // 2, approx(r)) for d, n, r in rows(returns, "date", "n_rows", "portfolio_return")]
+        returns = performance.portfolio_returns(
+            rebalanced_portfolio(usable, 5, signal=F.col(factor))
+        )
+        expected = [
+            (d, n // 2, approx(r))
+            for d, n, r in rows(returns, "date", "n_rows", "portfolio_return")
+        ]
         assert rows(found.where(F.col("factor") == factor).drop("factor")) == expected
 
 
 def test_returns_skip_what_is_not_finite_and_are_zero_without_any(table):
     lots = [(0.5, 0.1), (0.5, 0.1), (-2.0, 0.2), (1.0, NAN), (INF, 0.1), (None, 0.1)]
-    holdings = table(HOLDINGS, [*((1, DATES[0], None, *lot) for lot in lots), (1, DATES[1], "A", NAN, 0.1)])
+    holdings = table(
+        HOLDINGS, [*((1, DATES[0], None, *lot) for lot in lots), (1, DATES[1], "A", NAN, 0.1)]
+    )
     assert [row[1:] for row in rows(performance.portfolio_returns(holdings))] == [
         approx((6, -0.3, 0.1, -0.4, 2)),
         (1, 0, 0, 0, 0),
@@ -65,7 +77,9 @@ def test_returns_skip_what_is_not_finite_and_are_zero_without_any(table):
 
 @pytest.fixture
 def market(table):
-    return table(MARKET, [(d, 0.001, r) for d, r in zip(DATES[1:], [-0.04, 0.02, -0.01, 0.03, 0.01, 0.02])])
+    return table(
+        MARKET, [(d, 0.001, r) for d, r in zip(DATES[1:], [-0.04, 0.02, -0.01, 0.03, 0.01, 0.02])]
+    )
 
 
 @pytest.fixture
@@ -104,14 +118,25 @@ def test_one_month_gives_nulls_and_none_gives_no_row(returns, market):
 
 
 def test_swapping_all_names_shows_in_weight_turnover_only(table):
-    swap = [(DATES[0], "A", 1.0), (DATES[0], "B", -1.0), (DATES[5], "C", 1.0), (DATES[5], "D", -1.0)]
+    swap = [
+        (DATES[0], "A", 1.0),
+        (DATES[0], "B", -1.0),
+        (DATES[5], "C", 1.0),
+        (DATES[5], "D", -1.0),
+    ]
     holdings = table(HOLDINGS, [(1, *lot, 0.0) for lot in swap])
     assert rows(performance.exposure_turnover(performance.portfolio_returns(holdings))) == [(0,)]
     assert rows(performance.weight_turnover(holdings)) == [(1, 24, 2)]
 
 
 def test_weight_turnover_nets_lots_and_follows_each_portfolio_calendar(table):
-    lots = [(1, 0, "A", 3.0), (1, 0, "A", -2.0), (1, 1, "B", 1.0), (1, 2, None, 9.0), (1, 3, "A", 2.0)]
+    lots = [
+        (1, 0, "A", 3.0),
+        (1, 0, "A", -2.0),
+        (1, 1, "B", 1.0),
+        (1, 2, None, 9.0),
+        (1, 3, "A", 2.0),
+    ]
     lots += [(2, 2, "A", 1.0), (2, 3, "A", NAN)]
     holdings = table(HOLDINGS, [(p, DATES[d], ticker, w, None) for p, d, ticker, w in lots])
     found = rows(performance.weight_turnover(holdings, ["portfolio_id"]))

@@ -8,7 +8,10 @@ from tests.support import INF, NAN, day, rows
 
 def test_each_missing_value_counts_once(table):
     df = table("t string, x double", [("", NAN), (None, -INF), ("NaN", None), ("a", 1.0)])
-    assert rows(profile.profile_columns(df)) == [("t", 1, "string", 4, 1, 0, 0), ("x", 2, "double", 4, 1, 1, 1)]
+    assert rows(profile.profile_columns(df)) == [
+        ("t", 1, "string", 4, 1, 0, 0),
+        ("x", 2, "double", 4, 1, 1, 1),
+    ]
     assert rows(profile.profile_columns(df.limit(0)), "n_rows", "n_null") == [(0, 0)] * 2
 
 
@@ -54,13 +57,26 @@ def test_sketched_quantiles_are_close_in_rank_and_the_extremes_exact(spark):
 
 
 def test_the_most_frequent_label_is_the_lowest_on_a_tie(table):
-    df = table("a string, b string", [("b", None), ("b", None), ("B", None), ("B", None), ("", None)])
-    assert rows(profile.describe_labels(df, ["a", "b"])) == [("a", 5, 3, "B", 2), ("b", 0, 0, None, 0)]
+    df = table(
+        "a string, b string", [("b", None), ("b", None), ("B", None), ("B", None), ("", None)]
+    )
+    assert rows(profile.describe_labels(df, ["a", "b"])) == [
+        ("a", 5, 3, "B", 2),
+        ("b", 0, 0, None, 0),
+    ]
 
 
 def test_small_universes_are_counted_exactly(table):
-    positions = [(1, "2020-01-31", ""), (1, "2020-01-15", "A"), (2, "2020-02-29", "A"), (2, "2021-01-31", None)]
-    df = table("portfolio_id long, date date, stock_ticker string", [(p, day(d), t) for p, d, t in positions])
+    positions = [
+        (1, "2020-01-31", ""),
+        (1, "2020-01-15", "A"),
+        (2, "2020-02-29", "A"),
+        (2, "2021-01-31", None),
+    ]
+    df = table(
+        "portfolio_id long, date date, stock_ticker string",
+        [(p, day(d), t) for p, d, t in positions],
+    )
     assert rows(profile.held_universe(df)) == [
         ("2020", 3, 2, 2),
         ("2020-01", 2, 2, 1),
@@ -97,14 +113,19 @@ def test_standardising_fills_first_and_uses_the_population_deviation(table):
 
 
 def test_standardising_can_use_the_statistics_of_other_rows(table):
-    train, test = (table("line_id long, x double", part) for part in ([(1, 0.0), (2, 4.0)], [(3, 8.0)]))
+    train, test = (
+        table("line_id long, x double", part) for part in ([(1, 0.0), (2, 4.0)], [(3, 8.0)])
+    )
     assert rows(features.standardize(test, ["x"], fit_on=train), "z") == [(3,)]
 
 
 def test_coverage_matches_names_with_exact_case(table):
     df = table(
         "date date, name string, price double, sentiment double, a double, b int, c double",
-        [(day("2000-01-31"), "", 1.0, 0.0, NAN, 1, None), (day("2000-02-29"), "", 1.0, 0.0, 1.0, 2, None)],
+        [
+            (day("2000-01-31"), "", 1.0, 0.0, NAN, 1, None),
+            (day("2000-02-29"), "", 1.0, 0.0, 1.0, 2, None),
+        ],
     )
     listed = ["b", "C", "a", "price"]
     assert rows(features.factor_coverage(df, listed)) == [

@@ -18,7 +18,9 @@ def dated(table):
 
 
 def test_ruin_compounds_like_any_other_loss(dated):
-    wiped, owing = (series.cumulative_returns(dated([0.1, loss, 0.2]), {"w": "r"}) for loss in (-1, -2))
+    wiped, owing = (
+        series.cumulative_returns(dated([0.1, loss, 0.2]), {"w": "r"}) for loss in (-1, -2)
+    )
     assert values(wiped, "w") == approx([1.1, 0, 0])
     assert values(owing, "w") == approx([1.1, -1.1, -1.32])
     assert reports.risk_summary(dated([0.1, -2, 0.2]), "r").first().cagr is None
@@ -26,7 +28,8 @@ def test_ruin_compounds_like_any_other_loss(dated):
 
 
 def test_equal_values_give_a_return_of_exactly_zero(dated):
-    assert values(series.period_returns(dated([0.3, 0.3, 0.6]), "r"), "period_return") == [None, 0, 1]
+    returns = series.period_returns(dated([0.3, 0.3, 0.6]), "r")
+    assert values(returns, "period_return") == [None, 0, 1]
 
 
 def test_drawdown_spells_end_on_regaining_the_peak(dated):

@@ -14,7 +14,19 @@ from factorloom.sources.tables import read_table
 from factorloom.streaming import bars, filings, holdings, panel, sentiment
 from factorloom.streaming.feeds import Feed
 from tests import brute_force
-from tests.support import BARS, FEEDS, HOLDINGS, LEXICON, MARKET, NAN, PAGES, day, feed, month_ends, rows
+from tests.support import (
+    BARS,
+    FEEDS,
+    HOLDINGS,
+    LEXICON,
+    MARKET,
+    NAN,
+    PAGES,
+    day,
+    feed,
+    month_ends,
+    rows,
+)
 
 DATES = month_ends(9)
 PANEL = "line_id long, date int, stock_ticker string, price double"
@@ -57,7 +69,9 @@ def bar_rows(delivery):
     return [(no, "A", DATES[month], close, signal, signal) for no, month, close, signal in delivery]
 
 
-@pytest.mark.parametrize("deliveries", [DELIVERIES, [sum(DELIVERIES, [])]], ids=["apart", "together"])
+@pytest.mark.parametrize(
+    "deliveries", [DELIVERIES, [sum(DELIVERIES, [])]], ids=["apart", "together"]
+)
 def test_positions_drop_late_bars_and_keep_their_state(spark, land, target, deliveries):
     for delivery in deliveries:
         inbox = land(BARS, bar_rows(delivery))
@@ -91,7 +105,9 @@ def test_statements_add_up_across_batches(spark, land, stored, target):
     later = [(1, day("2023-01-31"), "A", NAN, 0.1), (1, None, "A", 1.0, 1.0)]
     for delivery in ([lot], later, [lot], [(1, day("2024-01-31"), "A", 1.0, 1.0)]):
         inbox = land(HOLDINGS, delivery)
-        run_with_crash(lambda: holdings.portfolio_returns_stream(spark, inbox, market, target), target)
+        run_with_crash(
+            lambda: holdings.portfolio_returns_stream(spark, inbox, market, target), target
+        )
     assert rows(read_merged(spark, target)) == [
         (1, DATES[0], 2, 0.2, approx(0.19), approx(0.15)),
         (1, day("2023-01-31"), 1, 0, None, None),
@@ -100,7 +116,11 @@ def test_statements_add_up_across_batches(spark, land, stored, target):
 
 def test_an_event_counts_once_however_late_it_or_its_repeat_comes(spark, land, target):
     first, recent = (1, "A", day("2020-01-20"), 0.2), (2, "A", day("2023-05-01"), -1.0)
-    late = [(3, "A", day("2020-01-02"), 0.9), (4, "A", day("2020-01-03"), 0.4), (5, "A", DATES[0], NAN)]
+    late = [
+        (3, "A", day("2020-01-02"), 0.9),
+        (4, "A", day("2020-01-03"), 0.4),
+        (5, "A", DATES[0], NAN),
+    ]
     for delivery in ([first, first, recent], [first, *late], [recent]):
         inbox = land("event_id long, stock_ticker string, date date, sentiment double", delivery)
         run_with_crash(lambda: sentiment.monthly_sentiment_stream(spark, inbox, target), target)
@@ -113,7 +133,10 @@ def test_an_event_counts_once_however_late_it_or_its_repeat_comes(spark, land, t
 def test_every_landed_csv_line_ends_up_in_exactly_one_table(spark, tmp_path, target):
     inbox, quarantine = tmp_path / "inbox", str(tmp_path / "quarantine.parquet")
     inbox.mkdir()
-    deliveries = ["1,20200131,A,NaN\n2,202001,A,1\n", "3,20200131,A,2\n4,20200130,B,1\n5,19990131,A,1\n"]
+    deliveries = [
+        "1,20200131,A,NaN\n2,202001,A,1\n",
+        "3,20200131,A,2\n4,20200130,B,1\n5,19990131,A,1\n",
+    ]
     for no, lines in enumerate(deliveries):
         (inbox / f"{no}.csv").write_text("line_id,date,stock_ticker,price\n" + lines)
         for query in panel.clean_panel_stream(spark, Feed(str(inbox), PANEL), target, quarantine):
@@ -162,12 +185,24 @@ def test_listings_and_pages_meet_in_either_order(spark, land, lexicon, target):
 
     deliveries = [
         (listing("listed first", "never stored"), [(5, "stored first", "<p>up")]),
-        (listing("stored first", "listed first"), [(6, "listed first", "<p>up"), (7, "unlisted", "")]),
-        ([], [(8, "listed first", "<p>down"), (1, "stored first", "<p>down"), (9, "stored first", None)]),
+        (
+            listing("stored first", "listed first"),
+            [(6, "listed first", "<p>up"), (7, "unlisted", "")],
+        ),
+        (
+            [],
+            [
+                (8, "listed first", "<p>down"),
+                (1, "stored first", "<p>down"),
+                (9, "stored first", None),
+            ],
+        ),
     ]
     for feeds, pages in deliveries:
         inboxes = land(FEEDS, feeds, "feeds"), land(PAGES, pages, "pages")
-        run_with_crash(lambda: filings.filing_sentiment_stream(spark, *inboxes, lexicon, target), target)
+        run_with_crash(
+            lambda: filings.filing_sentiment_stream(spark, *inboxes, lexicon, target), target
+        )
     assert rows(filings.read_filing_events(spark, target)) == [
         ("1", "8-K", DATES[0], "listed first", 8, -0.25),
         ("1", "8-K", DATES[0], "stored first", 5, 0.25),

@@ -83,7 +83,9 @@ def test_the_first_window_of_each_latest_page_is_scored(pages, network):
 def test_whole_texts_average_their_windows_by_length(pages, network):
     scores = score_pages_with_network(pages, str(network), window=4, whole_text=True)
     odds = math.exp(3 / 5)
-    assert rows(scores.where("url = 'long'"), "tokens", "p_negative") == [(5, approx(odds / (odds + 2)))]
+    assert rows(scores.where("url = 'long'"), "tokens", "p_negative") == [
+        (5, approx(odds / (odds + 2)))
+    ]
 
 
 def test_a_network_with_other_labels_is_refused(pages, network):

@@ -12,17 +12,30 @@ from tests import brute_force
 from tests.support import BARS, INF, NAN, month_ends, rows, values
 
 DATES = month_ends(40)
-WORKED = [(100, 0, 0.01), (100, 0.5, 0.02), (110, 0, 0.01), (121, -0.2, 0.01), (90, 0.3, -0.01), (95, 0.4, 0.03)]
+WORKED = [
+    (100, 0, 0.01),
+    (100, 0.5, 0.02),
+    (110, 0, 0.01),
+    (121, -0.2, 0.01),
+    (90, 0.3, -0.01),
+    (95, 0.4, 0.03),
+]
 
 
 def bars_of(table, **histories):
-    bars = [(0, ticker, date, *bar) for ticker, bars in histories.items() for date, bar in zip(DATES, bars)]
+    bars = [
+        (0, ticker, date, *bar)
+        for ticker, bars in histories.items()
+        for date, bar in zip(DATES, bars)
+    ]
     return trading.usable_bars(table(BARS, reversed(bars)))
 
 
 def test_the_latest_correction_with_a_price_is_used(table):
     closes = [10.0, 11.0, None, NAN, INF, 0.0, -1.0]
-    messages = table(BARS, [(no, "A", DATES[0], close, None, None) for no, close in enumerate(closes)] * 2)
+    messages = table(
+        BARS, [(no, "A", DATES[0], close, None, None) for no, close in enumerate(closes)] * 2
+    )
     assert rows(trading.usable_bars(messages), "close") == [(11,)]
 
 
@@ -77,7 +90,9 @@ def test_the_book_carries_accounts_through_gaps_and_after_their_end(table):
     ]
 
 
-@pytest.mark.parametrize("bad", [{"return_threshold": -0.1}, {"cash": 0}, {"stake": 1}, {"commission": NAN}])
+@pytest.mark.parametrize(
+    "bad", [{"return_threshold": -0.1}, {"cash": 0}, {"stake": 1}, {"commission": NAN}]
+)
 def test_unworkable_rules_are_refused(bad):
     with pytest.raises(ValueError):
         TradingRule(**bad)
