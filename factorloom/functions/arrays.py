@@ -23,9 +23,14 @@ def double_matrix(arrays: pa.ListArray) -> np.ndarray:
     return arrays.flatten().to_numpy(zero_copy_only=False).reshape(len(arrays), -1)
 
 
-def group_members(keys: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
+def unpack_integers(packed: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """The 64-bit integers in a binary column's non-null values, end to end."""
+    return np.frombuffer(b"".join(packed.drop_null().to_pylist()), dtype=np.int64)
+
+
+def group_members(keys: pa.Array | np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """Each distinct integer key with the positions that hold it."""
-    values = keys.to_numpy()
+    values = np.asarray(keys)
     order = values.argsort(kind="stable")
     distinct, starts = np.unique(values[order], return_index=True)
     return zip(distinct.tolist(), np.split(order, starts[1:]))

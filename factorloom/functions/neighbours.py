@@ -74,15 +74,16 @@ def neighbour_radius(points: np.ndarray, k: int) -> np.ndarray:
     radius, settled = _radius_within_ties(points, k)
     rest = np.flatnonzero(~settled)
     if len(rest):
-        radius[rest] = nearest_distances(points, points.take(rest, axis=1), k + 1)[:, k]
+        queries = points.take(rest, axis=1)
+        radius[rest] = nearest_distances(points, queries, k + 1, limit=radius[rest])[:, k]
     return radius
 
 
 def _radius_within_ties(points: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """A short cut for columns of points with all but equal x, as filled and rounded factors give.
 
-    Within a column, neighbours follow from the order of y. The radius found there is the true
-    one if it exceeds the column's width and stops short of the next column.
+    Within a column, neighbours follow from the order of y. The radius found there is never too
+    small, and is the true one if it exceeds the column's width and stops short of the next column.
     """
     count = points.shape[1]
     by_x, by_y = points.argsort(axis=1)
@@ -106,26 +107,28 @@ def _radius_within_ties(points: np.ndarray, k: int) -> tuple[np.ndarray, np.ndar
     return radius, (width.take(column) < radius) & (radius <= clearance.take(column))
 
 
-def nearest_distances(points: np.ndarray, queries: np.ndarray, k: int) -> np.ndarray:
+def nearest_distances(
+    points: np.ndarray, queries: np.ndarray, k: int, limit: np.ndarray
+) -> np.ndarray:
     """Ascending distances from each query to its ``k`` nearest points, shaped ``(queries, k)``.
 
-    Where there are fewer than ``k`` points, the missing distances exceed every real one.
+    The search for a query stops at its ``limit``, which stands in for anything further away.
     """
     points = np.concatenate([points, np.full((2, max(k - points.shape[1], 0)), FAR_AWAY)], axis=1)
     # Few queries do not repay a deep tree.
     scarcity = min(math.isqrt(points.shape[1] // max(queries.shape[1], 1)), 16)
     leaf_points = max(_LEAF_POINTS * scarcity, _LEAF_POINTS, 2 * k)
     tree, leaves = SplitTree.grow(points, max(points.shape[1] // leaf_points, 1).bit_length() - 1)
-    starts = range(0, max(queries.shape[1], 1), _QUERY_CHUNK)
-    return np.concatenate(
-        [_search(tree, leaves, queries[:, at : at + _QUERY_CHUNK], k) for at in starts]
-    )
+    chunks = (slice(at, at + _QUERY_CHUNK) for at in range(0, max(len(limit), 1), _QUERY_CHUNK))
+    return np.concatenate([_search(tree, leaves, queries[:, c], k, limit[c]) for c in chunks])
 
 
-def _search(tree: SplitTree, leaves: np.ndarray, queries: np.ndarray, k: int) -> np.ndarray:
+def _search(
+    tree: SplitTree, leaves: np.ndarray, queries: np.ndarray, k: int, limit: np.ndarray
+) -> np.ndarray:
     """Bound each answer by the query's own leaf, then visit the other leaves within that bound."""
     home = tree.locate(queries)
-    best = np.sort(_leaf_distances(leaves, home, queries), axis=1)[:, :k]
+    best = np.sort(_leaf_distances(leaves, home, queries), axis=1)[:, :k].clip(max=limit[:, None])
     bound = best[:, -1].copy()
 
     index, leaf = tree.reach(queries, bound)

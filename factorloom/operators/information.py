@@ -22,11 +22,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from factorloom.functions.arrays import double_array, double_matrix, group_members
+from factorloom.functions.arrays import double_array, double_matrix, group_members, unpack_integers
 from factorloom.functions.neighbours import GRID_LIMIT, count_within, neighbour_radius
 from factorloom.functions.numeric import or_zero
 from factorloom.operators.features import fit_scaling, with_target
-from factorloom.operators.neighbour_counts import MAX_CELLS, POINT_SCHEMA, neighbour_counts
+from factorloom.operators.neighbour_counts import MAX_CELLS, neighbour_counts
 from factorloom.sources.tables import local_table
 from factorloom.study import RANK_DECIMALS, TARGET
 
@@ -37,7 +37,7 @@ TASK_POINTS = 4_000_000
 _NOISE = 1e-10
 _MAX_SERIES = 1_000_000
 _HARMONIC_TABLE = np.concatenate([[0.0], np.cumsum(1 / np.arange(1, 64))])
-_BLOCK_SCHEMA = "series int, lines binary, x binary, y binary"
+_BLOCK_SCHEMA = "series int, x binary, y binary"
 _TOTAL_SCHEMA = "series int, total double"
 
 
@@ -175,7 +175,6 @@ def _to_blocks(
             yield pa.record_batch(
                 {
                     "series": pa.array([group.first_series + slot for slot in slots], pa.int32()),
-                    "lines": pa.array([lines.tobytes()] * len(xs), pa.binary()),
                     "x": pa.array([x.tobytes() for x in xs], pa.binary()),
                     "y": pa.array([y.tobytes()] * len(xs), pa.binary()),
                 }
@@ -200,38 +199,26 @@ def _normal_noise(lines: np.ndarray, columns: Sequence[str]) -> np.ndarray:
     return np.sqrt(-2 * np.log(size / 2**32)) * np.cos(angle * (2 * np.pi / 2**32))
 
 
-def _unpacked(blocks: pa.Table | pa.RecordBatch, name: str) -> np.ndarray:
-    return np.frombuffer(b"".join(blocks[name].to_pylist()), dtype=np.int64)
-
-
 def _small_totals(blocks: DataFrame, k: int, tasks: int) -> DataFrame:
     """The sum of ``H(nx) + H(ny)`` for series that each fit in a task."""
 
     def total(series: pa.Table) -> pa.Table:
-        points = np.stack([_unpacked(series, "x"), _unpacked(series, "y")])
+        points = np.stack([unpack_integers(series["x"]), unpack_integers(series["y"])])
         radius = neighbour_radius(points, k)
         value = sum(harmonic(count_within(axis, radius)).sum() for axis in points)
         return pa.table({"series": series["series"][:1], "total": [value]})
 
     # The blocks are small but costly to search, so their partitions must not be coalesced.
-    spread = blocks.drop("lines").repartition(tasks, "series")
+    spread = blocks.repartition(tasks, "series")
     return spread.groupBy("series").applyInArrow(total, _TOTAL_SCHEMA)
 
 
 def _large_totals(blocks: DataFrame, sizes: dict[int, int], k: int, task_points: int) -> DataFrame:
     """The sum of ``H(nx) + H(ny)`` for series that must be spread over many tasks."""
 
-    def to_points(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lengths = [len(block) // 8 for block in batch["x"].to_pylist()]
-            series = np.repeat(batch["series"].to_numpy(), lengths)
-            arrays = [series, *(_unpacked(batch, name) for name in ("lines", "x", "y"))]
-            yield pa.record_batch(arrays, names=["series", "point", "x", "y"])
-
     def harmonic_of(counts: pa.Array) -> pa.Array:
         return pa.array(harmonic(counts.to_numpy()))
 
-    points = blocks.mapInArrow(to_points, POINT_SCHEMA)
     total = F.sum(F.col("times") * F.arrow_udf(harmonic_of, "double")("closer"))
-    counts = neighbour_counts(points, sizes, k, task_points)
+    counts = neighbour_counts(blocks, sizes, k, task_points)
     return counts.groupBy("series").agg(total.alias("total"))

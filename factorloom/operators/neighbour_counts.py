@@ -1,136 +1,201 @@
 """Exact neighbour counts for sets of points that are too large for one task.
 
-The plane is cut into cells of similar size. A point's own cell bounds the distance to its k-th
-neighbour, and only the few points whose bound crosses a border ask other cells. Counting along
-an axis is then the difference of two ranks in that axis' global order. A sample chooses the
-borders; it affects how evenly tasks are loaded, never the result.
+The plane is cut into *cells*, and each axis into *slabs*, of similar size. A sample chooses the
+borders; it affects how evenly tasks are loaded, never the result. Each step is one shuffle:
+
+1. A point's home cell bounds the distance to its k-th neighbour.
+2. Where that bound crosses a border, the cells beyond report any closer points.
+3. The home cell settles the distance, which gives the point an interval on each axis.
+4. The slabs at the interval's two ends rank them, however many slabs lie between.
+5. The home cell subtracts the ranks.
+
+Points travel in *parcels*: rows that pack up to ``_PARCEL_POINTS`` points for one cell or slab.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from factorloom.functions.arrays import group_members
+from factorloom.functions.arrays import group_members, unpack_integers
 from factorloom.functions.neighbours import SplitTree, nearest_distances, neighbour_radius
-from factorloom.operators.keys import top_per_key
-from factorloom.sources.tables import local_table
 from factorloom.workspace import materialize
 
-# A cell's borders take 32 bytes, which bounds the broadcast layouts at 32 MB.
+# A cell's borders take 32 bytes, which bounds the broadcast at 32 MB.
 MAX_CELLS = 1_000_000
 
-POINT_SCHEMA = "series int, point long, x long, y long"
-
-_POINT_COLUMNS = ["series", "point", "x", "y"]
 _SAMPLE_PER_CELL = 64
+_PARCEL_POINTS = 65_536
+_AXES = ("x", "y")
+_PARCELS = pa.schema(
+    {
+        "series": pa.int32(),
+        "kind": pa.string(),
+        "place": pa.int64(),
+        "size": pa.int64(),
+        "payload": pa.binary(),
+    }
+)
+
+
+class _Site(NamedTuple):
+    """One cell or slab of one series: that series' borders, and the parcels sent here."""
+
+    place: int
+    cells: SplitTree
+    slabs: dict[str, np.ndarray]
+    parcels: pa.Table
 
+    def open(self, kind: str, width: int) -> np.ndarray:
+        """The ``width`` columns that were packed into this kind of parcel."""
+        payloads = self.parcels.filter(pc.field("kind") == kind)["payload"]
+        return np.ascontiguousarray(unpack_integers(payloads).reshape(-1, width).T)
 
-class _Layout(NamedTuple):
-    """The borders of one series: its cells in the plane, and its slabs along each axis."""
 
-    cells: SplitTree
-    slabs: np.ndarray
+_Parcel = tuple[str, int, int, bytes | None]
 
 
 def neighbour_counts(
-    points: DataFrame, sizes: Mapping[int, int], k: int, cell_points: int
+    blocks: DataFrame, sizes: Mapping[int, int], k: int, cell_points: int
 ) -> DataFrame:
     """For each point and axis, how many other points are closer than its k-th neighbour.
 
-    ``points`` has ``POINT_SCHEMA``, with ``point`` unique in its series, and ``sizes`` gives each
-    series' number of points. The result is a frequency table over both axes: in ``series``, the
-    count ``closer`` occurs ``times`` times.
+    ``blocks`` has a ``series`` and its points' packed integer coordinates ``x`` and ``y``.
+    ``sizes`` gives each series' number of points. The result is a frequency table over both axes:
+    in ``series``, the count ``closer`` occurs ``times`` times.
     """
     depths = {series: ((size - 1) // cell_points).bit_length() for series, size in sizes.items()}
     if sum(2**depth for depth in depths.values()) > MAX_CELLS:
         raise ValueError(f"over {MAX_CELLS} cells; pass fewer series at a time or larger cells")
-    layouts = _broadcast_layouts(points, sizes, depths)
-    return _count_along_axes(_with_radius(points, layouts, k), layouts)
+    borders = _broadcast_borders(blocks, sizes, depths)
+
+    def deliver(parcels: DataFrame, step: Callable, *also_by: str) -> DataFrame:
+        def handle(received: pa.Table) -> pa.Table:
+            series, place = (received[name][0].as_py() for name in ("series", "place"))
+            axes, cuts, *slabs = borders.value[series]
+            site = _Site(place, SplitTree(axes, cuts), dict(zip(_AXES, slabs)), received)
+            return _parcel_table(series, step(site, k))
+
+        sites = parcels.groupBy("series", "place", *also_by)
+        return sites.applyInArrow(handle, from_arrow_schema(_PARCELS))
 
+    searched = materialize(deliver(_to_home_cells(blocks, borders), _search_home))
+    is_census = F.col("kind").isin(*_AXES)
+    intervals = deliver(deliver(searched.where(~is_census), _answer_visitors), _settle_radius)
+    ranks = deliver(intervals.unionByName(_slab_offsets(searched.where(is_census))), _rank, "kind")
+    counts = deliver(ranks, _subtract_ranks)
+    return counts.select("series", F.col("place").alias("closer"), F.col("size").alias("times"))
 
-def _coordinates(points: pa.Table | pa.RecordBatch) -> np.ndarray:
-    return np.stack([points["x"].to_numpy(), points["y"].to_numpy()])
 
+def _pack(kind: str, places: np.ndarray | int, *columns: np.ndarray) -> Iterator[_Parcel]:
+    matrix = np.stack(columns, axis=1)
+    for place, members in group_members(np.broadcast_to(places, len(matrix))):
+        for start in range(0, len(members), _PARCEL_POINTS):
+            content = matrix[members[start : start + _PARCEL_POINTS]]
+            yield kind, place, len(content), content.tobytes()
 
-def _by_series(
-    batches: Iterator[pa.RecordBatch], layouts: Broadcast
-) -> Iterator[tuple[_Layout, pa.RecordBatch]]:
+
+def _parcel_table(series: int, parcels: Iterator[_Parcel]) -> pa.Table:
+    rows = [dict(zip(_PARCELS.names, (series, *parcel))) for parcel in parcels]
+    return pa.Table.from_pylist(rows, _PARCELS)
+
+
+def _block_points(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
     for batch in batches:
-        for series, members in group_members(batch["series"]):
-            yield layouts.value[series], batch.take(members)
+        for block in batch.to_pylist():
+            yield block["series"], np.stack([np.frombuffer(block[a], np.int64) for a in _AXES])
 
 
-def _broadcast_layouts(
-    points: DataFrame, sizes: Mapping[int, int], depths: Mapping[int, int]
+def _broadcast_borders(
+    blocks: DataFrame, sizes: Mapping[int, int], depths: Mapping[int, int]
 ) -> Broadcast:
-    def borders_of(sample: pa.Table) -> pa.Table:
-        depth = min(depths[sample["series"][0].as_py()], len(sample).bit_length() - 1)
-        per_cell = len(sample) >> depth
-        xy = _coordinates(sample)[:, : per_cell << depth]
+    """Four rows per series: the axes and positions of its cells' cuts, then its slabs' edges."""
+
+    def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        random = np.random.default_rng()
+        for series, xy in _block_points(batches):
+            share = (_SAMPLE_PER_CELL << depths[series]) / sizes[series]
+            drawn = xy[:, random.random(xy.shape[1]) < share]
+            yield from _parcel_table(series, _pack("sample", 0, *drawn)).to_batches()
+
+    def cut(drawn: pa.Table) -> pa.Table:
+        xy = unpack_integers(drawn["payload"]).reshape(-1, 2).T
+        depth = min(depths[drawn["series"][0].as_py()], xy.shape[1].bit_length() - 1)
+        per_cell = xy.shape[1] >> depth
+        xy = np.random.default_rng().choice(xy, per_cell << depth, replace=False, axis=1)
         tree, _ = SplitTree.grow(xy, depth)
         borders = np.vstack([tree.axes, tree.cuts, np.sort(xy)[:, per_cell::per_cell]])
-        return pa.table({"series": sample["series"][:1], "borders": [borders.tobytes()]})
-
-    spark = points.sparkSession
-    strides = [(s, max((sizes[s] >> depth) // _SAMPLE_PER_CELL, 1)) for s, depth in depths.items()]
-    rows = (
-        points.join(F.broadcast(local_table(spark, strides, "series int, stride long")), "series")
-        .where(F.xxhash64("point") % F.col("stride") == 0)
-        .groupBy("series")
-        .applyInArrow(borders_of, "series int, borders binary")
-        .collect()
-    )
+        return pa.table({"series": drawn["series"][:1], "borders": [borders.tobytes()]})
+
+    samples = blocks.mapInArrow(sample, from_arrow_schema(_PARCELS))
+    rows = samples.groupBy("series").applyInArrow(cut, "series int, borders binary").collect()
     borders = {row.series: np.frombuffer(row.borders, np.int64).reshape(4, -1) for row in rows}
-    layouts = {series: _Layout(SplitTree(*b[:2]), b[2:]) for series, b in borders.items()}
-    return spark.sparkContext.broadcast(layouts)
-
-
-def _with_radius(points: DataFrame, layouts: Broadcast, k: int) -> DataFrame:
-    """Add ``radius``, the distance to the k-th neighbour. A point is its own nearest, at 0."""
-
-    def to_own_cell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for layout, part in _by_series(batches, layouts):
-            yield part.append_column("cell", pa.array(layout.cells.locate(_coordinates(part))))
-
-    def search_own_cell(cell: pa.Table) -> pa.Table:
-        xy = _coordinates(cell)
-        bound = neighbour_radius(xy, k)
-        reaching, _ = layouts.value[cell["series"][0].as_py()].cells.reach(xy, bound)
-        bounded = cell.append_column("radius", pa.array(bound))
-        return bounded.append_column("crosses", pa.array(np.bincount(reaching) > 1))
-
-    def to_reached_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for layout, part in _by_series(batches, layouts):
-            reaching, cells = layout.cells.reach(_coordinates(part), part["radius"].to_numpy())
-            yield part.select(_POINT_COLUMNS).take(reaching).append_column("cell", pa.array(cells))
-
-    def answer(visitors: pa.Table, residents: pa.Table) -> pa.Table:
-        found = nearest_distances(_coordinates(residents), _coordinates(visitors), k + 1)
-        asked = visitors.select(_POINT_COLUMNS).take(np.arange(len(visitors)).repeat(k + 1))
-        return asked.append_column("radius", pa.array(found.ravel()))
-
-    searched = materialize(
-        points.mapInArrow(to_own_cell, f"{POINT_SCHEMA}, cell long")
-        .groupBy("series", "cell")
-        .applyInArrow(search_own_cell, f"{POINT_SCHEMA}, cell long, radius long, crosses boolean")
-    )
-    candidates = (
-        searched.where("crosses")
-        .mapInArrow(to_reached_cells, f"{POINT_SCHEMA}, cell long")
-        .groupBy("series", "cell")
-        .cogroup(searched.select("series", "cell", "x", "y").groupBy("series", "cell"))
-        .applyInArrow(answer, f"{POINT_SCHEMA}, radius long")
-    )
-    nearest = top_per_key(candidates, ["series", "point"], ["radius"], k + 1)
-    answered = nearest.where(F.col("rank_no") == k + 1).drop("rank_no")
-    return searched.where(~F.col("crosses")).select(answered.columns).unionByName(answered)
+    return blocks.sparkSession.sparkContext.broadcast(borders)
+
+
+def _to_home_cells(blocks: DataFrame, borders: Broadcast) -> DataFrame:
+    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for series, xy in _block_points(batches):
+            cells = SplitTree(*borders.value[series][:2]).locate(xy)
+            yield from _parcel_table(series, _pack("points", cells, *xy)).to_batches()
+
+    return blocks.mapInArrow(route, from_arrow_schema(_PARCELS))
+
+
+def _search_home(cell: _Site, k: int) -> Iterator[_Parcel]:
+    """Number the cell's points, bound their radius, and count how many fall into each slab.
+
+    A point whose bound crosses a border visits every cell that it reaches, its own included.
+    """
+    xy = cell.open("points", 2)
+    radius = neighbour_radius(xy, k)
+    yield from _pack("residents", cell.place, np.arange(len(radius)), *xy, radius)
+
+    index, reached = cell.cells.reach(xy, radius)
+    crosses = np.bincount(index)[index] > 1
+    index, reached = index[crosses], reached[crosses]
+    home = np.full(len(index), cell.place)
+    yield from _pack("visitors", reached, home, index, *xy[:, index], radius[index])
+
+    for (axis, edges), values in zip(cell.slabs.items(), xy):
+        slabs, sizes = np.unique(edges.searchsorted(values), return_counts=True)
+        # The last slab is the only one that an interval can end in although it is empty.
+        for slab, size in [*zip(slabs.tolist(), sizes.tolist()), (len(edges), 0)]:
+            yield axis, slab, size, None
+
+
+def _answer_visitors(cell: _Site, k: int) -> Iterator[_Parcel]:
+    """Send each visitor's ``k + 1`` smallest distances home; it is its own nearest point."""
+    residents, visitors = cell.open("residents", 4), cell.open("visitors", 5)
+    yield from _pack("residents", cell.place, *residents)
+    if visitors.size:
+        home, index, *_, bound = visitors
+        found = nearest_distances(residents[1:3], visitors[2:4], k + 1, limit=bound)
+        yield from _pack("answers", home, index, *found.T)
+
+
+def _settle_radius(cell: _Site, k: int) -> Iterator[_Parcel]:
+    """Send each point to the slab that it lies in, and to those where its interval ends."""
+    residents, answers = cell.open("residents", 4), cell.open("answers", k + 2)
+    index, *xy, radius = residents[:, residents[0].argsort()]
+    asker, found = np.tile(answers[0], k + 1), answers[1:].ravel()
+    order = np.lexsort((found, asker))
+    askers, firsts = np.unique(asker[order], return_index=True)
+    radius[askers] = found[order[firsts + k]]
+
+    for (axis, edges), value in zip(cell.slabs.items(), xy):
+        slabs = edges.searchsorted(_interval(value, radius))
+        end, row = np.nonzero(np.diff(slabs, axis=0, prepend=-1))
+        home = np.full(len(row), cell.place)
+        yield from _pack(axis, slabs[end, row], home, index[row], value[row], radius[row])
 
 
 def _interval(value: np.ndarray, radius: np.ndarray) -> np.ndarray:
@@ -138,64 +203,34 @@ def _interval(value: np.ndarray, radius: np.ndarray) -> np.ndarray:
     return np.stack([value - radius, value, value + np.maximum(radius - 1, 0)])
 
 
-def _count_along_axes(points: DataFrame, layouts: Broadcast) -> DataFrame:
-    """Count the other values in each point's interval, on both axes.
+def _slab_offsets(census: DataFrame) -> DataFrame:
+    """One empty parcel per slab, whose ``size`` is the number of points in the earlier slabs."""
+    along_axis = Window.partitionBy("series", "kind").orderBy("place")
+    return (
+        census.groupBy("series", "kind", "place", "payload")
+        .agg(F.sum("size").alias("size"))
+        .withColumn("size", F.sum("size").over(along_axis) - F.col("size"))
+    )
 
-    An interval inside one slab is settled there. One that spans slabs is ranked at its two ends
-    only, however many slabs lie between, and the ends are brought together afterwards.
-    """
 
-    def to_slabs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for layout, part in _by_series(batches, layouts):
-            radius = part["radius"].to_numpy()
-            for axis, value in enumerate(_coordinates(part)):
-                slabs = layout.slabs[axis].searchsorted(_interval(value, radius))
-                end, row = np.nonzero(np.diff(slabs, axis=0, prepend=-1))
-                added = [np.full(len(row), axis), slabs[end, row], value[row], radius[row]]
-                yield pa.record_batch(
-                    [part["series"].take(row), part["point"].take(row), *added],
-                    names=["series", "point", "axis", "slab", "value", "radius"],
-                )
-
-    def rank_in_slab(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
-        series, axis, slab = (part.as_py() for part in key)
-        point, value, radius = (rows[name].to_numpy() for name in ("point", "value", "radius"))
-        ends = _interval(value, radius)
-        opens, resides, closes = layouts.value[series].slabs[axis].searchsorted(ends) == slab
-        start, stop = np.sort(value[resides]).searchsorted(ends[::2], "right")
-        closer = closes * stop - opens * start - (resides & (radius > 0))
-        spans = ~(opens & closes)
-        settled, times = np.unique(closer[~spans], return_counts=True)
-        parts = {
-            "point": point[spans],
-            "sign": closes[spans].astype(int) - opens[spans],
-            "closer": closer[spans],
-            "times": resides[spans].astype(int),
-        }
-        tables = [pa.table(parts), pa.table({"closer": settled, "times": times})]
-        result = pa.concat_tables(tables, promote_options="default")
-        for name, part in zip(slab_key, key):
-            result = result.append_column(name, pa.repeat(part, len(result)))
-        return result
-
-    slab_key = ["series", "axis", "slab"]
-    slab_schema = "series int, point long, axis long, slab long"
-    ranked = materialize(
-        points.mapInArrow(to_slabs, f"{slab_schema}, value long, radius long")
-        .groupBy(*slab_key)
-        .applyInArrow(rank_in_slab, f"{slab_schema}, sign long, closer long, times long")
-    )
-    along_axis = Window.partitionBy("series", "axis").orderBy("slab")
-    sizes = ranked.groupBy(*slab_key).agg(F.sum("times").alias("size"))
-    offsets = sizes.withColumn("offset", F.sum("size").over(along_axis) - F.col("size"))
-    spanning = (
-        ranked.where(F.col("point").isNotNull())
-        .join(offsets, slab_key)
-        .groupBy("series", "axis", "point")
-        .agg(
-            F.sum(F.col("closer") + F.col("sign") * F.col("offset")).alias("closer"),
-            F.sum("times").alias("times"),
-        )
-    )
-    result = ["series", "closer", "times"]
-    return ranked.where(F.col("point").isNull()).select(result).unionByName(spanning.select(result))
+def _rank(slab: _Site, _: int) -> Iterator[_Parcel]:
+    """Send home the rank of an end that lies here, less that of a start, less the point itself."""
+    (census,) = slab.parcels.filter(pc.field("payload").is_null()).to_pylist()
+    axis, offset = census["kind"], census["size"]
+    home, index, value, radius = slab.open(axis, 4)
+    interval = _interval(value, radius)
+    starts, resides, ends = slab.slabs[axis].searchsorted(interval) == slab.place
+    start_rank, end_rank = offset + np.sort(value[resides]).searchsorted(interval[::2], "right")
+    part = ends * end_rank - starts * start_rank - (resides & (radius > 0))
+    yield from _pack(axis, home, index, part)
+
+
+def _subtract_ranks(cell: _Site, _: int) -> Iterator[_Parcel]:
+    """Add up each point's parts, and report each count as a place with its frequency as size."""
+    for axis in _AXES:
+        index, parts = cell.open(axis, 2)
+        closer = np.zeros(index.max() + 1, dtype=np.int64)
+        np.add.at(closer, index, parts)
+        counts, times = np.unique(closer, return_counts=True)
+        for count, frequency in zip(counts.tolist(), times.tolist()):
+            yield axis, count, frequency, None

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from factorloom.operators.keys import join_skewed, latest_per_key, top_per_key, with_key_count
 from factorloom.operators.ordering import number_rows, running_total
+from factorloom.operators.panel import filter_universe
 from factorloom.operators.sentiment import attach_events, attach_mean_sentiment
 from tests.support import day, final_plan, rows
 
@@ -55,6 +56,11 @@ def test_a_heavy_filer_is_split_too(lines):
     assert attached.count() == ROWS // 3 + 2
 
 
+def test_a_hot_ticker_is_split_when_the_universe_is_filtered(lines):
+    held = filter_universe(lines, lines.where("line_id < 100"))
+    assert "skew=true" in final_plan(held.repartitionByRange("line_id"))
+
+
 def test_row_numbers_split_a_hot_key_and_have_no_gaps(lines):
     numbered = number_rows(lines, ["stock_ticker", "line_id"], start=1)
     assert largest_partition(numbered) < ROWS / 8

@@ -9,7 +9,7 @@ from pytest import approx
 from factorloom.functions.neighbours import count_within, neighbour_radius
 from factorloom.operators import information
 from factorloom.operators.information import harmonic, mutual_information, top_factors
-from factorloom.operators.neighbour_counts import POINT_SCHEMA, neighbour_counts
+from factorloom.operators.neighbour_counts import neighbour_counts
 from tests import brute_force
 from tests.support import NAN, rows
 
@@ -44,11 +44,14 @@ def test_neighbour_search_equals_a_search_of_all_pairs(seed, count, x_levels, y_
 def test_counts_over_many_cells_equal_a_search_of_all_pairs(table, cell_points):
     shapes = [(10**6, 10**6, 999), (3, 10**6, 999), (10**6, 1, 999), (2, 2, 999), (30, 30, 0)]
     clouds = [lumpy_points(series, 500, *shape) for series, shape in enumerate(shapes)]
-    points = [
-        (s, no, *xy) for s, cloud in enumerate(clouds) for no, xy in enumerate(cloud.T.tolist())
+    blocks = [
+        (series, x.tobytes(), y.tobytes())
+        for series, cloud in enumerate(clouds)
+        for x, y in np.split(cloud, [1, 200], axis=1)
     ]
+    sizes = dict.fromkeys(range(len(clouds)), 500)
     counted = neighbour_counts(
-        table(POINT_SCHEMA, points), dict.fromkeys(range(5), 500), 3, cell_points
+        table("series int, x binary, y binary", blocks), sizes, 3, cell_points
     )
     found = {
         (s, closer): n
