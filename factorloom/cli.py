@@ -90,9 +90,12 @@ def _parameters(job: Callable) -> list[inspect.Parameter]:
 
 
 def _add_option(command: argparse.ArgumentParser, name: str, kind: Any, default: Any) -> None:
-    required = default is inspect.Parameter.empty
+    option, required = "--" + name.replace("_", "-"), default is inspect.Parameter.empty
+    if kind is bool:
+        command.add_argument(option, action=argparse.BooleanOptionalAction, default=default)
+        return
     command.add_argument(
-        "--" + name.replace("_", "-"),
+        option,
         type=_CONVERTERS.get(kind, str),
         nargs="+" if typing.get_origin(kind) is Sequence else None,
         required=required,

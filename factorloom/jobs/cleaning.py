@@ -6,19 +6,28 @@ from pyspark.sql import SparkSession
 
 from factorloom.functions.dates import date_of
 from factorloom.functions.numeric import null_non_finite
-from factorloom.operators.panel import month_end_lines, sort_panel
+from factorloom.operators.panel import month_end_lines, snap_to_month_end, sort_panel
 from factorloom.sources.inputs import read_panel
 from factorloom.sources.tables import write_tables
 from factorloom.study import STUDY_PERIOD, Period
 
 
 def clean_panel(
-    spark: SparkSession, raw_panel: str, output: str, unreadable: str, period: Period = STUDY_PERIOD
+    spark: SparkSession,
+    raw_panel: str,
+    output: str,
+    unreadable: str,
+    snap: bool = False,
+    period: Period = STUDY_PERIOD,
 ) -> None:
     """Write the month-end lines of the raw panel, in order of date and ticker.
 
-    Lines whose date cannot be read do not stop the job; they are written to ``unreadable``.
+    With ``snap``, each ticker's latest line of a month is moved to the month's end instead. Lines
+    whose date cannot be read do not stop the job; they are written to ``unreadable``.
     """
     raw = read_panel(spark, raw_panel)
-    clean = null_non_finite(sort_panel(month_end_lines(raw, period)))
+    if snap:
+        clean = sort_panel(snap_to_month_end(raw, period))
+    else:
+        clean = null_non_finite(sort_panel(month_end_lines(raw, period)))
     write_tables(spark, {output: clean, unreadable: raw.where(date_of(raw).isNull())})

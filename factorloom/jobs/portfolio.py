@@ -5,12 +5,14 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from factorloom.functions.columns import missing_columns
 from factorloom.functions.numeric import null_non_finite
 from factorloom.operators import performance
-from factorloom.operators.panel import month_end_lines
-from factorloom.operators.portfolio import LEG_SIZE, pooled_portfolio
+from factorloom.operators.keys import top_per_key
+from factorloom.operators.panel import PANEL_KEY, month_end_lines
+from factorloom.operators.portfolio import LEG_SIZE, pooled_portfolio, rebalanced_portfolio
 from factorloom.operators.scoring import predict
 from factorloom.sources.inputs import read_holdings, read_market, read_panel
 from factorloom.sources.models import load_model
@@ -31,15 +33,25 @@ def build_portfolio(
     output: str,
     model_name: str | None = None,
     leg_size: int = LEG_SIZE,
+    rebalance: bool = False,
     period: Period = STUDY_PERIOD,
 ) -> None:
-    """Score the panel with a saved model, and hold its best rows long and its worst short."""
+    """Score the panel with a saved model, and hold its best rows long and its worst short.
+
+    The rows of all dates compete for the same two legs. With ``rebalance``, every date has legs
+    of its own, chosen among each ticker's latest line.
+    """
     fitted = load_model(spark, model, model_name)
     lines = month_end_lines(read_panel(spark, panel), period)
     if absent := missing_columns(lines, fitted.features):
         log.warning("model features that the panel lacks: %s", ", ".join(absent))
-    tie_break = ["stock_ticker", "date", "line_id", *(k for k in _EVENT_KEYS if k in lines.columns)]
-    holdings = pooled_portfolio(predict(lines, fitted), tie_break, leg_size)
+    events = [name for name in _EVENT_KEYS if name in lines.columns]
+    scored = predict(lines, fitted)
+    if rebalance:
+        latest = top_per_key(scored, PANEL_KEY, [F.desc("line_id"), *events], 1).drop("rank_no")
+        holdings = rebalanced_portfolio(latest, leg_size)
+    else:
+        holdings = pooled_portfolio(scored, [*PANEL_KEY, "line_id", *events], leg_size)
     write_table(null_non_finite(holdings), output)
 
 

@@ -12,7 +12,7 @@ from factorloom.functions.columns import require_columns
 from factorloom.functions.dates import is_month_end
 from factorloom.operators import filings, tone
 from factorloom.operators.panel import clean_panel
-from factorloom.operators.sentiment import attach_events
+from factorloom.operators.sentiment import attach_events, attach_mean_sentiment
 from factorloom.operators.tone_network import score_pages_with_network
 from factorloom.sources import inputs
 from factorloom.sources.archive import read_archive
@@ -40,11 +40,15 @@ def filing_sentiment(
     unresolved: str,
     lexicon: str | None = None,
     network: str | None = None,
+    whole_text: bool = False,
+    monthly: bool = False,
     period: Period = STUDY_PERIOD,
 ) -> None:
     """Write the clean panel with the sentiment of the filings of each row's ticker and date.
 
-    Filings are scored with a ``lexicon`` table or with the ``network`` in a model folder. Tickers
+    Filings are scored with a ``lexicon`` table or with the ``network`` in a model folder, on
+    their first 512 tokens or on their ``whole_text``. With ``monthly``, a row takes the mean of
+    its month's filings, so that those between month ends count and no row is repeated. Tickers
     without a company id are written to ``unresolved``; their rows stay, with neutral sentiment.
     """
     if (lexicon is None) == (network is None):
@@ -53,9 +57,10 @@ def filing_sentiment(
     listings = filings.parse_feeds(inputs.read_filing_feeds(spark, filing_feeds), period=period)
     pages = inputs.read_filing_pages(spark, filing_pages)
     if network is None:
-        scores = tone.score_pages(pages, inputs.read_lexicon(spark, lexicon))
+        window = None if whole_text else tone.WINDOW_TOKENS
+        scores = tone.score_pages(pages, inputs.read_lexicon(spark, lexicon), window)
     else:
-        scores = score_pages_with_network(pages, network)
+        scores = score_pages_with_network(pages, network, whole_text=whole_text)
 
     lookups = inputs.read_company_pages(spark, company_pages)
     companies = scratch_table(filings.resolve_company_ids(lines, lookups))
@@ -65,7 +70,11 @@ def filing_sentiment(
     events = filings.link_filings(companies, listings, scores).select(
         "stock_ticker", F.col("filing_date").alias("date"), "form_type", "filing_url", "sentiment"
     )
-    write_table(attach_events(lines, scratch_table(events.where(is_month_end("date")))), output)
+    if monthly:
+        toned = attach_mean_sentiment(lines, events, span="month")
+    else:
+        toned = attach_events(lines, scratch_table(events.where(is_month_end("date"))))
+    write_table(toned, output)
 
 
 def train_tone_classifier(

@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from factorloom.functions.arrays import double_array, double_matrix, group_members
-from factorloom.functions.statistics import sharpe_ratio
-from factorloom.operators.features import slot_name, with_target
+from factorloom.functions.statistics import correlation, sample_sd, sharpe_ratio
+from factorloom.operators.features import finite_values, slot_name, with_target
 from factorloom.operators.portfolio import LEG_SIZE
 from factorloom.study import TARGET
 
@@ -70,6 +70,26 @@ def factor_performance(returns: DataFrame) -> DataFrame:
     )
 
 
+def information_coefficients(panel: DataFrame, factors: Sequence[str]) -> DataFrame:
+    """Each factor's correlation with the target across a date's stocks, summarised over dates.
+
+    Unlike mutual information it has a sign, so it says which way to trade the factor. A date
+    counts if it has three lines with both values finite, and neither value is constant there.
+    """
+    by_date = (
+        finite_values(with_target(panel), factors, ["date", TARGET])
+        .groupBy("slot", "date")
+        .agg(F.when(F.count("*") >= 3, correlation("value", TARGET)).alias("ic"))
+        .dropna(subset=["ic"])
+    )
+    return by_date.groupBy(slot_name(factors).alias("factor")).agg(
+        F.count("*").alias("months"),
+        F.avg("ic").alias("mean_ic"),
+        sample_sd("ic").alias("sd_ic"),
+        F.try_divide(F.avg("ic") * F.sqrt(F.count("*")), sample_sd("ic")).alias("t_statistic"),
+    )
+
+
 def _short_lists(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[pa.RecordBatch]:
     """Lines come in ticker order, so a stable sort breaks ties by ticker."""
     for batch in batches:

@@ -156,10 +156,8 @@ def _with_exposure_change(returns: DataFrame, by: Sequence[str]) -> DataFrame:
     return returns.withColumn("exposure_change", change)
 
 
-def weight_turnover(
-    holdings: DataFrame, by: Sequence[str] = (), periods_per_year: int = PERIODS_PER_YEAR
-) -> DataFrame:
-    """Real trading: half the summed absolute position changes between statements, annualised.
+def traded_weights(holdings: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Per statement: ``traded``, half the summed absolute position changes; null on the first.
 
     Each holding is booked in on its own date and out on the portfolio's next one. Summing the
     bookings per ticker gives the changes, with no join of one statement to another.
@@ -182,15 +180,33 @@ def weight_turnover(
         .groupBy(*by, "date")
         .agg((F.sum("change") / 2).alias("traded"))
         .withColumn("traded", F.when(F.row_number().over(order) > 1, F.col("traded")))
-        .groupBy(*by)
-        .agg(
-            F.count("traded").alias("rebalances"),
-            (periods_per_year * F.avg("traded")).alias("turnover"),
-            F.max("traded").alias("max_traded"),
-        )
     )
 
 
+def weight_turnover(
+    holdings: DataFrame, by: Sequence[str] = (), periods_per_year: int = PERIODS_PER_YEAR
+) -> DataFrame:
+    """Real trading: the annualised mean and the largest of :func:`traded_weights`."""
+    statements = traded_weights(holdings, by)
+    return statements.groupBy(*by).agg(
+        F.count("traded").alias("rebalances"),
+        (periods_per_year * F.avg("traded")).alias("turnover"),
+        F.max("traded").alias("max_traded"),
+    )
+
+
+def net_returns(holdings: DataFrame, commission: float, by: Sequence[str] = ()) -> DataFrame:
+    """Each date's return before and after the ``cost`` of a commission on every weight traded.
+
+    The first statement pays for opening all its positions.
+    """
+    keys = [*by, "date"]
+    cost = 2 * commission * F.coalesce("traded", "half_gross")
+    statements = portfolio_returns(holdings, by).join(traded_weights(holdings, by), keys, "left")
+    costed = statements.select(*keys, "portfolio_return", cost.alias("cost"))
+    return costed.withColumn("net_return", F.col("portfolio_return") - F.col("cost"))
+
+
 def performance_report(returns: DataFrame, market: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The seven headline metrics of each portfolio, in one pass over :func:`portfolio_returns`.
 

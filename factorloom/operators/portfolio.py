@@ -7,8 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from factorloom.operators.keys import top_per_key
-from factorloom.study import RANK_DECIMALS
+from factorloom.functions.statistics import sharpe_ratio
+from factorloom.operators.features import with_target
+from factorloom.operators.keys import join_skewed, top_per_key
+from factorloom.operators.ordering import number_rows
+from factorloom.study import RANK_DECIMALS, TARGET
 
 LEG_SIZE = 50
 
@@ -27,7 +30,7 @@ def _leg_orders(tie_break: Sequence[str]) -> dict[str, list[Column]]:
 
 def _with_signal(scored: DataFrame, signal: Column | None, n: int) -> DataFrame:
     if n < 1:
-        raise ValueError("a leg needs at least one member")
+        raise ValueError(f"a size of {n} makes no portfolio")
     ranked = scored.withColumn("_signal", _ranked_prediction() if signal is None else signal)
     return ranked.where(~F.isnan("_signal") & F.col("_signal").isNotNull())
 
@@ -68,3 +71,28 @@ def rebalanced_portfolio(
         for leg, order in _leg_orders(["stock_ticker"]).items()
     )
     return long.unionByName(short).drop("_signal", "_place", "_size")
+
+
+def quantile_returns(scored: DataFrame, groups: int = 10) -> DataFrame:
+    """What each ``quantile`` of the predictions earned, 1 being the lowest, averaged over dates.
+
+    A sound model's returns rise across all quantiles, not only in the two legs. ``scored`` has one
+    row per ticker and date; dates with fewer than ``groups`` finite targets are left out. Places
+    within a date come from one global numbering, so no date has to fit in a task.
+    """
+    known = with_target(scored).select("date", "stock_ticker", "predicted_return", TARGET)
+    numbered = number_rows(_with_signal(known, None, groups), ["date", "_signal", "stock_ticker"])
+    dates = numbered.groupBy("date").agg(F.min("row_no").alias("first"), F.count("*").alias("size"))
+    quantile = F.expr(f"int((row_no - first) * {groups} div size) + 1").alias("quantile")
+    return (
+        join_skewed(numbered, dates.where(F.col("size") >= groups), ["date"], "inner")
+        .groupBy("date", quantile)
+        .agg(F.avg("predicted_return").alias("predicted"), F.avg(TARGET).alias("earned"))
+        .groupBy("quantile")
+        .agg(
+            F.count("*").alias("months"),
+            F.avg("predicted").alias("mean_prediction"),
+            F.avg("earned").alias("mean_return"),
+            sharpe_ratio("earned").alias("sharpe"),
+        )
+    )

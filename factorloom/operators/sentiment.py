@@ -9,8 +9,11 @@ from pyspark.sql import functions as F
 
 from factorloom.functions.dates import month_end
 from factorloom.functions.numeric import finite, is_finite, or_zero
+from factorloom.functions.statistics import sample_sd
+from factorloom.operators.features import with_target
 from factorloom.operators.keys import join_skewed
 from factorloom.operators.panel import PANEL_KEY
+from factorloom.study import RANK_DECIMALS, TARGET
 
 _BUCKET = ("stock_ticker", "_bucket")
 
@@ -79,3 +82,25 @@ def _attach_earlier_days(rows: DataFrame, totals: DataFrame) -> DataFrame:
     }
     months = totals.groupBy(*_BUCKET).agg(days)
     return join_skewed(rows, months, _BUCKET, "left").withColumns(sums).drop("_days")
+
+
+def returns_after_sentiment(panel: DataFrame, events: DataFrame) -> DataFrame:
+    """The mean target per ``year`` and ``tone`` of the ticker's filings in the month before.
+
+    ``tone`` is ``positive``, ``negative``, ``neutral`` or, without a scored filing, ``none``.
+    """
+    month_before = with_target(panel).select(
+        "stock_ticker", F.year("date").alias("year"), F.add_months("date", -1).alias("date"), TARGET
+    )
+    score = F.round("sentiment", RANK_DECIMALS)
+    tone = F.when(score > 0, "positive").when(score < 0, "negative")
+    tone = tone.when(F.col("events") > 0, "neutral").otherwise("none")
+    return (
+        attach_mean_sentiment(month_before, events, span="month")
+        .groupBy("year", tone.alias("tone"))
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.avg(TARGET).alias("mean_return"),
+            (sample_sd(TARGET) / F.sqrt(F.count("*"))).alias("standard_error"),
+        )
+    )

@@ -53,3 +53,9 @@ def screened_factor_model(spark: SparkSession, data_dir: str) -> DataFrame:
         for row, term in zip(chosen, model.terms)
     ]
     return local_table(spark, rows, _SCREENED_SCHEMA)
+
+
+def factor_information_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show in which direction, and how reliably, each factor correlates with returns."""
+    data = Dataset(spark, data_dir)
+    return factor_strategies.information_coefficients(data.month_end_lines, data.factors)

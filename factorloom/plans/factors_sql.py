@@ -5,6 +5,7 @@ from factorloom.plans.dataset_sql import (
     LISTED_FACTORS,
     MONTH_END_LINES,
     annual_ratio,
+    deviation,
     factor_values,
 )
 
@@ -38,3 +39,15 @@ SELECT factor, count(*) AS months, avg(r) AS mean_return, {annual_ratio("r")} AS
        min(r) AS worst_month
 FROM returns GROUP BY factor
 """
+
+FACTOR_INFORMATION_COEFFICIENTS = f"""
+WITH by_date AS (
+    SELECT factor, corr(value, stock_exret) AS ic
+    FROM ({factor_values(MONTH_END_LINES)}) JOIN ({LISTED_FACTORS}) USING (factor)
+    WHERE value IS NOT NULL AND isfinite(stock_exret)
+    GROUP BY factor, date
+    HAVING count(*) >= 3 AND min(value) < max(value) AND min(stock_exret) < max(stock_exret))
+SELECT factor, count(*) AS months, avg(ic) AS mean_ic, {deviation("ic")} AS sd_ic,
+       mean_ic * sqrt(months) / nullif(sd_ic, 0) AS t_statistic
+FROM by_date GROUP BY factor
+"""

@@ -91,3 +91,9 @@ def attach_sentiment_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     lines = data.month_end_lines.select("line_id", "stock_ticker", "date")
     return sentiment.attach_mean_sentiment(lines, data.events, span="month")
+
+
+def returns_after_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check the trading rule's premise: do returns follow the tone of last month's filings?"""
+    data = Dataset(spark, data_dir)
+    return sentiment.returns_after_sentiment(data.month_end_lines, data.events)

@@ -156,3 +156,16 @@ LEFT JOIN (FROM ({EVENTS}) WHERE isfinite(sentiment)) AS e
     ON e.stock_ticker = l.stock_ticker AND last_day(e.date) = l.date
 GROUP BY ALL
 """
+
+RETURNS_AFTER_SENTIMENT = f"""
+WITH months AS (
+    SELECT stock_ticker, last_day(last_day(e.date) + 1) AS date, round(avg(sentiment), 9) AS score
+    FROM ({EVENTS}) AS e WHERE isfinite(sentiment) GROUP BY 1, 2)
+SELECT year(date)::INT AS year,
+       CASE WHEN score IS NULL THEN 'none' WHEN score > 0 THEN 'positive'
+            WHEN score < 0 THEN 'negative' ELSE 'neutral' END AS tone,
+       count(*) AS n_rows, avg(stock_exret) AS mean_return,
+       stddev_samp(stock_exret) / sqrt(count(*)) AS standard_error
+FROM ({MONTH_END_LINES}) LEFT JOIN months USING (stock_ticker, date)
+WHERE isfinite(stock_exret) GROUP BY 1, 2
+"""

@@ -101,6 +101,13 @@ def walk_forward_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasts.select(*_LINE, "train_rows", "predicted_return")
 
 
+def walk_forward_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the ridge model that predicts each year, to show whether its weights are stable."""
+    data = Dataset(spark, data_dir)
+    years = Validation.yearly(data.dated_lines, data.factors)
+    return years.coefficients(regression.ridge()).withColumnRenamed("fold", "year")
+
+
 def sentiment_feature_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate the ridge model with and without the month's filing sentiment as a feature."""
     data = Dataset(spark, data_dir)

@@ -10,7 +10,8 @@ from factorloom.functions.numeric import finite
 from factorloom.operators import performance, profile, reports, scoring, series
 from factorloom.operators.keys import latest_per_key
 from factorloom.operators.panel import PANEL_KEY, latest_lines
-from factorloom.operators.portfolio import rebalanced_portfolio
+from factorloom.operators.portfolio import quantile_returns, rebalanced_portfolio
+from factorloom.operators.trading import DEFAULT_RULE
 from factorloom.plans.dataset import BY_PORTFOLIO, Dataset
 from factorloom.plans.models import yearly_ridge_forecasts
 from factorloom.sources.tables import store_table
@@ -21,16 +22,32 @@ _LINE = ("line_id", *PANEL_KEY, TARGET)
 _RETURN = "portfolio_return"
 
 
+def _main_forecasts(data: Dataset) -> DataFrame:
+    """Lines are scored before the latest is chosen, so that only narrow rows are shuffled."""
+    scored = scoring.predict(data.month_end_lines, data.model())
+    return latest_lines(scored.select(*_LINE, "predicted_return"))
+
+
 def monthly_long_short(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a long/short portfolio that is rebalanced monthly on the main model's predictions."""
     data = Dataset(spark, data_dir)
-    scored = scoring.predict(data.month_end_lines, data.model()).select(*_LINE, "predicted_return")
-    holdings = rebalanced_portfolio(latest_lines(scored)).select(
+    holdings = rebalanced_portfolio(_main_forecasts(data)).select(
         "date", "stock_ticker", "predicted_return", "weight", finite(TARGET).alias(TARGET)
     )
     return store_table(holdings, data.output("monthly_holdings.parquet"))
 
 
+def long_short_net_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Charge the monthly long/short portfolio the backtest's commission on all that it trades."""
+    holdings = materialize(rebalanced_portfolio(_main_forecasts(Dataset(spark, data_dir))))
+    return performance.net_returns(holdings, DEFAULT_RULE.commission)
+
+
+def prediction_decile_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sort each month's stocks into tenths by the main model, and compare what they earned."""
+    return quantile_returns(_main_forecasts(Dataset(spark, data_dir)))
+
+
 def model_strategy_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the stored models by how their monthly long/short portfolios perform."""
     data, by = Dataset(spark, data_dir), ["model_name"]

@@ -79,6 +79,33 @@ MONTHLY_LONG_SHORT = f"""
 SELECT * EXCLUDE (model_name) FROM ({_MODEL_HOLDINGS}) WHERE model_name = 'main'
 """
 
+LONG_SHORT_NET_RETURNS = f"""
+WITH held AS (SELECT *, dense_rank() OVER (ORDER BY date) AS step FROM ({MONTHLY_LONG_SHORT})),
+costs AS (
+    SELECT step, 0.001 * sum(abs(coalesce(now.weight, 0) - coalesce(before.weight, 0))) AS cost
+    FROM held AS now
+    FULL JOIN (SELECT * REPLACE (step + 1 AS step) FROM held) AS before USING (stock_ticker, step)
+    GROUP BY step)
+SELECT date, coalesce(sum({_PRODUCT}), 0) AS portfolio_return, cost,
+       portfolio_return - cost AS net_return
+FROM held JOIN costs USING (step) GROUP BY date, cost
+"""
+
+PREDICTION_DECILE_RETURNS = f"""
+WITH ranked AS (
+    SELECT *, count(*) OVER (PARTITION BY date) AS c,
+           row_number() OVER (PARTITION BY date ORDER BY round(predicted_return, 9), stock_ticker)
+               AS place
+    FROM ({predictions(LATEST_LINES)}) WHERE model_name = 'main' AND isfinite(stock_exret)),
+tenths AS (
+    SELECT ((place - 1) * 10 // c + 1)::INT AS quantile, avg(predicted_return) AS p,
+           avg(stock_exret) AS r
+    FROM ranked WHERE c >= 10 GROUP BY date, quantile)
+SELECT quantile, count(*) AS months, avg(p) AS mean_prediction, avg(r) AS mean_return,
+       {annual_ratio("r")} AS sharpe
+FROM tenths GROUP BY quantile
+"""
+
 _MODEL_RETURNS = f"""
 SELECT model_name, date, coalesce(sum({_PRODUCT}), 0) AS r FROM held GROUP BY ALL
 """

@@ -103,6 +103,14 @@ def test_walk_forward_predictions(run, study):
     assert found.predicted_return.tolist() == approx(expected.p.tolist(), abs=1e-9)
 
 
+def test_walk_forward_coefficients(run, study):
+    found, years = run("walk_forward_coefficients", "feature"), study.rows.date.dt.year
+    assert set(found.year) == set(years) - {years.min()}
+    for year, model in found.groupby("year"):
+        fit = brute_force.fit(study.x[years < year], study.y[years < year], ridge=0.1)
+        assert model.coefficient.tolist() == approx([fit.intercept, *fit.weights], abs=1e-9)
+
+
 def test_walk_forward_strategy(run, study):
     kept = study.yearly_forecasts().drop_duplicates(["stock_ticker", "date"], keep="last")
     ranked = kept[kept.date.dt.is_month_end].sort_values(

@@ -209,3 +209,13 @@ def test_mean_sentiment_over_each_span(table, events, span, expected):
     )
     found = rows(sentiment.attach_mean_sentiment(lines, events, span))
     assert [row[2:] for row in found] == list(map(approx, expected))
+
+
+def test_returns_are_set_against_the_month_before(table, events):
+    lines = [("A", JANUARY, 0.1), ("A", FEBRUARY, 0.2), ("a", FEBRUARY, 0.3), ("a", FEBRUARY, NAN)]
+    panel = table("stock_ticker string, date date, stock_exret double", lines)
+    assert rows(sentiment.returns_after_sentiment(panel, events), "tone", "mean_return") == [
+        ("negative", 0.3),
+        ("none", 0.1),
+        ("positive", 0.2),
+    ]

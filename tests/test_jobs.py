@@ -18,7 +18,8 @@ from factorloom.jobs.models import select_model
 from factorloom.jobs.research import STAGES, read_run_table, research_run, run_summary
 from factorloom.operators.trading import TradingRule
 from factorloom.sources.models import LinearModel, Term, load_model, save_models
-from tests.support import BARS, feed, month_ends, rows
+from factorloom.study import Period
+from tests.support import BARS, day, feed, month_ends, rows
 
 DATES = month_ends(24)
 
@@ -195,6 +196,21 @@ class TestResearchRun:
         assert run_summary(spark, run["folder"]).first() == approx(before)
 
 
+def test_a_run_with_the_monthly_variants_keeps_one_row_per_ticker_and_month(spark, study, out):
+    variants = ["--snap", "--whole-text", "--monthly", "--rebalance", "--alpha", "0.001"]
+    inputs = [f"--{name.replace('_', '-')}={path}" for name, path in study.items()]
+    main(["research-run", *inputs, *variants, "--folder", out("run")], spark)
+    summary = run_summary(spark, out("run")).first()
+    assert (summary.sentiment_rows, summary.holdings_rows, summary.months) == (144, 144, 24)
+    assert summary.worst_month > 0
+
+
+def test_a_run_without_enough_rows_for_a_model_still_has_a_summary(spark, study, out):
+    period = Period(day("2001-01-01"), day("2001-12-31"))
+    assert "backtest" not in research_run(spark, **study, folder=out("run"), period=period)
+    assert rows(run_summary(spark, out("run")), "clean_rows", "model", "accounts") == [(0, None, 0)]
+
+
 class TestCommandLine:
     @pytest.mark.parametrize("job", JOBS)
     def test_every_job_has_help(self, job, capsys):

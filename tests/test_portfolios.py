@@ -5,7 +5,7 @@ from pytest import approx
 
 from factorloom.operators import performance
 from factorloom.operators.factor_strategies import factor_returns
-from factorloom.operators.portfolio import pooled_portfolio, rebalanced_portfolio
+from factorloom.operators.portfolio import pooled_portfolio, quantile_returns, rebalanced_portfolio
 from tests.support import HOLDINGS, INF, MARKET, NAN, month_ends, rows
 
 DATES = month_ends(8)
@@ -141,3 +141,18 @@ def test_weight_turnover_nets_lots_and_follows_each_portfolio_calendar(table):
     holdings = table(HOLDINGS, [(p, DATES[d], ticker, w, None) for p, d, ticker, w in lots])
     found = rows(performance.weight_turnover(holdings, ["portfolio_id"]))
     assert found == [(1, 2, 15, 1.5), (2, 0, None, None)]
+
+
+def test_commission_is_paid_on_opening_and_on_every_change(table):
+    lots = [(0, "A", 1.0), (0, "B", -1.0), (1, "A", 1.0), (1, "B", -1.0), (2, "B", 1.0)]
+    holdings = table(HOLDINGS, [(1, DATES[month], *lot, 0.1) for month, *lot in lots])
+    found = [row[1:] for row in rows(performance.net_returns(holdings, commission=0.01))]
+    assert found == [approx((0, 0.02, -0.02)), (0, 0, 0), approx((0.1, 0.03, 0.07))]
+
+
+def test_quantiles_are_cut_within_each_date_that_has_enough_stocks(table):
+    lines = [(0, "A", 9.0, 9.0), (0, "B", 8.0, NAN), (1, "B", 1.0, 0.3), (1, "A", 1.0, 0.1)]
+    lines += [(2, "A", 7.0, 0.5), (2, "B", 5.0, 0.0), (2, "C", 6.0, 0.2)]
+    scored = table(f"{SCORED}, stock_exret double", [(DATES[m], *rest) for m, *rest in lines])
+    found = rows(quantile_returns(scored, groups=2).drop("sharpe"))
+    assert found == [approx((1, 2, 3.25, 0.1)), approx((2, 2, 4, 0.4))]
