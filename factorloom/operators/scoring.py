@@ -21,7 +21,7 @@ from factorloom.functions.columns import quoted
 from factorloom.functions.numeric import count_finite, double_sql, is_finite, is_finite_sql, sum_sql
 from factorloom.operators.features import finite_values, slot_name
 from factorloom.operators.keys import top_per_key
-from factorloom.sources.models import INTERCEPT, MAX_MODEL_TERMS, LinearModel
+from factorloom.sources.models import INTERCEPT, MAX_MODEL_TERMS, LinearModel, Term
 from factorloom.sources.tables import local_table
 from factorloom.study import RANK_DECIMALS, TARGET
 
@@ -59,36 +59,45 @@ def predict_with_several(
     agree with it there. Each row is read once and never shuffled. With several models, matrix
     products on Arrow batches are faster than one compiled expression per model.
     """
-    keys = StructType.fromDDL(key_schema).names
-    wanted = [key[keys.index(on)] if on else None for key in models]
     terms = [model.effective_terms(df.columns) for model in models.values()]
-    places = {name: at for at, name in enumerate(sorted({t.feature for ts in terms for t in ts}))}
-    predictors = [
-        (
-            [places[term.feature] for term in used],
-            np.array([term.mean for term in used]),
-            np.array([term.coefficient / term.scale for term in used]),
-            model.intercept,
-        )
-        for model, used in zip(models.values(), terms)
-    ]
+    features = sorted({term.feature for used in terms for term in used})
+    means, slopes = _as_matrices(terms, features)
+    intercepts = [model.intercept for model in models.values()]
+    key_names = StructType.fromDDL(key_schema).names
+    matches = [key[key_names.index(on)] if on else 0 for key in models]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            matrix, kept = double_matrix(batch["_values"]), batch.drop_columns("_values")
-            for number, (columns, means, slopes, intercept) in enumerate(predictors):
-                meets = batch[on].to_numpy() == wanted[number] if on else np.ones(len(batch), bool)
-                centred = matrix[meets].take(np.array(columns, int), axis=1) - means
-                predicted = intercept + np.where(np.isfinite(centred), centred, 0) @ slopes
-                numbered = kept.filter(meets).append_column("_model", np.full(len(centred), number))
-                yield numbered.append_column("predicted_return", predicted)
-
-    rows = df.select(*keep, double_array(list(places)).alias("_values"))
-    schema = rows.schema[:-1].add("_model", "long").add("predicted_return", "double")
+            matrix, match = double_matrix(batch["values"]), np.asarray(batch["match"])
+            for number, intercept in enumerate(intercepts):
+                met = np.flatnonzero(match == matches[number])
+                centred = matrix[met] - means[number]
+                predicted = intercept + np.where(np.isfinite(centred), centred, 0) @ slopes[number]
+                yield pa.record_batch(
+                    [batch["kept"].take(met), np.full(len(met), number), predicted],
+                    names=["kept", "number", "predicted_return"],
+                )
+
+    rows = df.select(
+        F.struct(*map(quoted, keep)).alias("kept"),
+        (F.col(on) if on else F.lit(0)).alias("match"),
+        double_array(features).alias("values"),
+    )
+    schema = rows.schema[:1].add("number", "long").add("predicted_return", "double")
     numbered_keys = [(number, *key) for number, key in enumerate(models)]
-    labels = local_table(df.sparkSession, numbered_keys, f"_model long, {key_schema}").drop(*keep)
-    scored = rows.mapInArrow(score, schema).join(F.broadcast(labels), "_model")
-    return scored.select(*keep, *labels.columns[1:], "predicted_return")
+    labels = local_table(df.sparkSession, numbered_keys, f"number long, {key_schema}")
+    scored = rows.mapInArrow(score, schema).join(F.broadcast(labels), "number")
+    return scored.select("kept.*", *(name for name in key_names if name != on), "predicted_return")
+
+
+def _as_matrices(terms: Sequence[Sequence[Term]], features: Sequence[str]) -> np.ndarray:
+    """Means and slopes, each with one row per model and one column per feature."""
+    places = {name: place for place, name in enumerate(features)}
+    matrices = np.zeros((2, len(terms), len(features)))
+    for number, used in enumerate(terms):
+        for feature, mean, scale, coefficient in used:
+            matrices[:, number, places[feature]] = mean, coefficient / scale
+    return matrices
 
 
 def predict_with_each(

@@ -7,10 +7,12 @@ from collections.abc import Iterable, Mapping, Sequence
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from factorloom.functions.columns import quoted
 from factorloom.session import run_together
 from factorloom.sources import files
 
@@ -30,14 +32,17 @@ _CSV_WRITE_OPTIONS = {
 }
 _SCHEMA_FILE = "_schema.json"
 
-# Inference would read a company id as a number, and an empty numeric column as text.
+# Inference would read a company id as a number, and cannot tell the type of an empty column.
 _KNOWN_TYPES = {
-    **dict.fromkeys(("date", "stock_ticker", "cik"), StringType()),
+    **dict.fromkeys(("date", "stock_ticker", "cik", "form_type", "tone_label"), StringType()),
+    **dict.fromkeys(("url", "filing_url", "html", "xml"), StringType()),
     **dict.fromkeys(("model_name", "feature", "token"), StringType()),
     **dict.fromkeys(("line_id", "bar_id", "event_id", "fetch_id", "year", "month"), LongType()),
-    **dict.fromkeys(("stock_exret", "predicted_return", "sentiment", "weight"), DoubleType()),
-    **dict.fromkeys(("price", "close", "rf", "sp_ret"), DoubleType()),
 }
+_KNOWN_NUMBERS = "stock_exret predicted_return sentiment weight price close rf sp_ret".split()
+
+# Other tools spell the special values in more ways than Spark's inference knows.
+_NUMBER = r"(?i)\A\s*([+-]?((\d+\.?\d*|\.\d+)(e[+-]?\d+)?|inf|infinity)|nan|na)\s*\z"
 
 
 def is_parquet(path: str) -> bool:
@@ -51,7 +56,7 @@ def read_table(
     """Read a Parquet or CSV table.
 
     CSV from :func:`write_table` carries its schema. For other CSV, pass ``schema`` to save the
-    pass that infers one, and ``multiline`` if quoted values contain line ends.
+    passes that infer one, and ``multiline`` if quoted values contain line ends.
     """
     if not files.exists(spark, path):
         raise FileNotFoundError(f"no table at {path}")
@@ -61,12 +66,28 @@ def read_table(
     if files.is_folder(spark, path) and files.exists(spark, f"{path}/{_SCHEMA_FILE}"):
         stored = StructType.fromJson(json.loads(files.read_text(spark, f"{path}/{_SCHEMA_FILE}")))
         return reader.csv(path, schema or stored, multiLine=True, lineSep="\n")
-    if schema is None:
-        inferred = reader.csv(path, inferSchema=True).schema
-        schema = StructType(
-            [StructField(f.name, _KNOWN_TYPES.get(f.name, f.dataType)) for f in inferred]
-        )
-    return reader.csv(path, schema)
+    return reader.csv(path, schema) if schema else _read_untyped_csv(reader, path)
+
+
+def _read_untyped_csv(reader: DataFrameReader, path: str) -> DataFrame:
+    inferred = reader.csv(path, inferSchema=True)
+    texts = [
+        name for name, kind in inferred.dtypes if kind == "string" and name not in _KNOWN_TYPES
+    ]
+    numbers = {*_KNOWN_NUMBERS, *_only_numbers(inferred, texts)}
+    types = {**_KNOWN_TYPES, **dict.fromkeys(numbers, StringType())}
+    fields = [StructField(f.name, types.get(f.name, f.dataType)) for f in inferred.schema]
+    casts = {n: F.col(quoted(n)).try_cast("double") for n in inferred.columns if n in numbers}
+    table = reader.csv(path, StructType(fields))
+    return table.withColumns(casts) if casts else table
+
+
+def _only_numbers(df: DataFrame, texts: Sequence[str]) -> list[str]:
+    """The text columns in which every value, if there is any, spells a number."""
+    if not texts:
+        return []
+    others = df.agg(*(F.count_if(~F.col(quoted(name)).rlike(_NUMBER)) for name in texts)).first()
+    return [name for name, count in zip(texts, others) if count == 0]
 
 
 def write_table(df: DataFrame, path: str) -> None:

@@ -204,6 +204,12 @@ def test_small_and_large_model_tables_predict_alike(spark, lines, max_terms):
     assert [row[2] for row in found] == [4.5, -5, 0.5, -1, 0.5, -1]
 
 
+def test_column_names_may_hold_dots(panel):
+    dotted = panel.withColumnsRenamed({"plain": "p.e", "related": "company.name"})
+    forecasts = Validation.yearly(dotted, ["p.e"]).predictions({"ridge": ridge()})
+    assert "company.name" in forecasts.columns and forecasts.count() == 152
+
+
 def test_rounding_noise_does_not_break_a_tie_between_stocks(table):
     scores = [("b", 0.1 + 0.2), ("a", 0.2), ("a", 0.4 - 1e-12), ("c", 0.31), ("d", 0.0)]
     best = scoring.top_stocks(table("stock_ticker string, predicted_return double", scores), n=3)
