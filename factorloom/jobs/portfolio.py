@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factorloom.functions.columns import missing_columns
@@ -18,7 +18,7 @@ from factorloom.sources.inputs import read_holdings, read_market, read_panel
 from factorloom.sources.models import load_model
 from factorloom.sources.tables import write_table, write_tables
 from factorloom.study import STUDY_PERIOD, Period
-from factorloom.workspace import cached
+from factorloom.workspace import cached, scratch_table
 
 log = logging.getLogger(__name__)
 
@@ -46,13 +46,23 @@ def build_portfolio(
     if absent := missing_columns(lines, fitted.features):
         log.warning("model features that the panel lacks: %s", ", ".join(absent))
     events = [name for name in _EVENT_KEYS if name in lines.columns]
-    scored = predict(lines, fitted)
+    row_key = [*PANEL_KEY, "line_id", *events]
+
+    # Legs are chosen among narrow rows, and only their members get the panel's columns back.
+    scored = scratch_table(predict(lines, fitted).select(*row_key, "predicted_return"))
     if rebalance:
         latest = top_per_key(scored, PANEL_KEY, [F.desc("line_id"), *events], 1).drop("rank_no")
-        holdings = rebalanced_portfolio(latest, leg_size)
+        legs = rebalanced_portfolio(latest, leg_size)
     else:
-        holdings = pooled_portfolio(scored, [*PANEL_KEY, "line_id", *events], leg_size)
-    write_table(null_non_finite(holdings), output)
+        legs = pooled_portfolio(scored, row_key, leg_size)
+    write_table(null_non_finite(_with_all_columns(legs, lines, row_key)), output)
+
+
+def _with_all_columns(legs: DataFrame, lines: DataFrame, row_key: list[str]) -> DataFrame:
+    """Key columns are compared as one struct, in which a null event equals a null event."""
+    added = [name for name in legs.columns if name not in row_key]
+    key = F.struct(*row_key).alias("_key")
+    return lines.drop(*added).select("*", key).join(legs.select(key, *added), "_key").drop("_key")
 
 
 def evaluate_performance(

@@ -43,10 +43,10 @@ def expanding_folds(
     )
 
 
-def fold_segment(
+def tested_in_fold(
     rows: DataFrame, order: Sequence[str] = PANEL_ORDER, folds: int = FOLDS
-) -> Column | None:
-    """An expression for a row's segment, or ``None`` if there are too few rows for the folds.
+) -> Column:
+    """An expression for the fold that tests a row, which is -1 for rows that no fold tests.
 
     Only the ordering columns are sorted, to find the first key of each segment. The wide rows are
     then labelled where they lie, by comparing with those keys.
@@ -59,12 +59,8 @@ def fold_segment(
         .select(*order)
         .collect()
     )
-    if not starts:
-        return None
-    return sum(
-        (key >= F.struct(*(F.lit(start[name]).alias(name) for name in order))).cast("int")
-        for start in starts
-    )
+    firsts = [F.struct(*(F.lit(start[name]).alias(name) for name in order)) for start in starts]
+    return sum(((key >= first).cast("int") for first in firsts), F.lit(-1))
 
 
 def monthly_folds(rows: DataFrame, folds: int = FOLDS) -> DataFrame:

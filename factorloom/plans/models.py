@@ -112,8 +112,9 @@ def sentiment_feature_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate the ridge model with and without the month's filing sentiment as a feature."""
     data = Dataset(spark, data_dir)
     lines = attach_mean_sentiment(data.dated_lines, data.events, span="month_to_date")
-    validation = Validation.expanding(lines, [*data.factors, "sentiment"])
-    scored = validation.rows.groupBy(validation.fold.alias("fold")).agg(
+    fold = folds.tested_in_fold(with_target(data.dated_lines))
+    validation = Validation.over(lines, [*data.factors, "sentiment"], fold)
+    scored = validation.rows.groupBy(fold.alias("fold")).agg(
         F.count_if(F.col("events") > 0).alias("test_rows_scored")
     )
     return (

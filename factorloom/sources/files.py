@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 def resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system and path of a location."""
-    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
@@ -47,6 +47,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith("."))
 
 
+def last_numbered(spark: SparkSession, folder: str) -> str | None:
+    """The highest name in a folder that starts with a digit. Only that name leaves the JVM."""
+    filesystem, pattern = resolve(spark, f"{folder}/[0-9]*")
+    in_order = filesystem.globStatus(pattern)
+    return in_order[-1].getPath().getName() if in_order else None
+
+
 def read_text(spark: SparkSession, location: str) -> str:
     """The content of a small UTF-8 file."""
     filesystem, path = resolve(spark, location)

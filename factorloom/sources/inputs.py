@@ -78,16 +78,12 @@ def read_factor_list(spark: SparkSession, path: str) -> list[str]:
         lines = spark.read.text(path, wholetext=True).select(
             F.posexplode(F.split("value", r"\r\n|\n|\r")).alias("line_no", "variable")
         )
-    names = (
-        lines.groupBy(F.btrim("variable", F.lit(" \t\r\n\ufeff")).alias("name"))
-        .agg(F.min("line_no").alias("line_no"))
-        .where(~F.col("name").isin("", _FACTOR_LIST_HEADER))
-        .orderBy("line_no")
-        .take(_MAX_FACTORS + 1)
-    )
-    if len(names) > _MAX_FACTORS:
+    name = F.btrim("variable", F.lit(" \t\r\n\N{BYTE ORDER MARK}"))
+    listed = lines.where(~name.isin("", _FACTOR_LIST_HEADER)).select("line_no", name.alias("name"))
+    rows = listed.take(_MAX_FACTORS + 1)
+    if len(rows) > _MAX_FACTORS:
         raise ValueError(f"{path} has over {_MAX_FACTORS} names and cannot be a list of columns")
-    return [row.name for row in names]
+    return list(dict.fromkeys(row.name for row in sorted(rows)))
 
 
 def read_lexicon(spark: SparkSession, path: str) -> DataFrame:

@@ -36,7 +36,8 @@ class MergedTable:
 
     New partition files go into a fresh folder. A commit record, published afterwards in one step,
     names the current folder of every partition. A stop at any moment therefore leaves the earlier
-    table readable. There must be one writer at a time. Nothing is ever deleted.
+    table readable. There must be one writer at a time. Nothing is deleted;
+    see :func:`superseded_folders`.
 
     ``partition`` is an SQL expression over key columns that gives a few non-null integers.
     ``schema`` is needed only where stored rows have other columns than the merged changes.
@@ -49,8 +50,7 @@ class MergedTable:
 
     def has_merged(self, delivery: str) -> bool:
         """Whether a delivery of this name is already part of the table."""
-        merged = (name.partition("-")[2] for name in _commit_names(self.spark, self.root))
-        return _digest(delivery) in merged
+        return files.exists(self.spark, f"{self.root}/commits/*-{_digest(delivery)}")
 
     def merge(self, delivery: str, changes: DataFrame, combine: Combine) -> None:
         """Replace the touched partitions with ``combine(their stored rows, changes)``."""
@@ -97,20 +97,28 @@ def read_merged(spark: SparkSession, root: str) -> DataFrame:
     return _read_folders(spark, root, commit["folders"].values(), schema)
 
 
-def _digest(delivery: str) -> str:
-    return hashlib.sha256(delivery.encode()).hexdigest()[:32]
+def superseded_folders(spark: SparkSession, root: str) -> list[str]:
+    """The partition folders that later merges have replaced, for a retention job to remove."""
+    version, commit = _latest_commit(spark, root)
+    current = set(commit["folders"].values()) if commit else set()
+    return [
+        f"{root}/data/{merge}/{part}"
+        for merge in files.list_names(spark, f"{root}/data")
+        if int(merge.partition("-")[0]) <= version
+        for part in files.list_names(spark, f"{root}/data/{merge}")
+        if part.startswith("part=") and f"data/{merge}/{part}" not in current
+    ]
 
 
-def _commit_names(spark: SparkSession, root: str) -> list[str]:
-    return files.list_names(spark, f"{root}/commits")
+def _digest(delivery: str) -> str:
+    return hashlib.sha256(delivery.encode()).hexdigest()[:32]
 
 
 def _latest_commit(spark: SparkSession, root: str) -> tuple[int, dict | None]:
-    names = _commit_names(spark, root)
-    if not names:
+    name = files.last_numbered(spark, f"{root}/commits")
+    if name is None:
         return 0, None
-    commit = json.loads(files.read_text(spark, f"{root}/commits/{names[-1]}"))
-    return int(names[-1].partition("-")[0]), commit
+    return int(name.partition("-")[0]), json.loads(files.read_text(spark, f"{root}/commits/{name}"))
 
 
 def _read_folders(
