@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from factorloom.operators.features import available_factors
 from factorloom.operators.information import factor_rank, mutual_information
 from factorloom.operators.panel import month_end_lines
 from factorloom.operators.profile import profile_columns
+from factorloom.session import run_together
 from factorloom.sources.inputs import read_factor_list, read_panel
 from factorloom.sources.tables import write_table
 from factorloom.study import STUDY_PERIOD, TARGET, Period
@@ -23,8 +25,11 @@ def rank_factors(
 ) -> None:
     """Write every listed factor's mutual information with the target, best first."""
     lines = month_end_lines(read_panel(spark, panel, required=[TARGET]), period)
-    _log_profile(lines)
     factors = available_factors(lines, read_factor_list(spark, factor_list))
+    run_together(spark, [partial(_log_profile, lines), partial(_rank, lines, factors, output)])
+
+
+def _rank(lines: DataFrame, factors: list[str], output: str) -> None:
     ranked = mutual_information(lines, factors).withColumn("rank_no", factor_rank())
     write_table(ranked.withColumn("top_20", F.col("rank_no") <= 20).orderBy("rank_no"), output)
 

@@ -65,7 +65,7 @@ def finite_values(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = (
 
 
 def slot_name(columns: Sequence[str]) -> Column:
-    """The column name that a ``slot`` stands for."""
+    """The column name that a ``slot`` stands for. Spark folds the split into one constant."""
     return F.split(F.lit("\0".join(columns)), "\0")[F.col("slot")]
 
 

@@ -18,7 +18,8 @@ def top_per_key(
     """The first ``n`` rows of each key, or of the whole table without keys, numbered from 1.
 
     Spark applies such a rank limit inside every input partition before the shuffle, so a key's
-    final task sees at most ``n`` rows per partition, however many the key has.
+    final task sees at most ``n`` rows per partition, however many the key has. That holds up to
+    ``spark.sql.optimizer.windowGroupLimitThreshold``, which is 1000 by default.
     """
     if not keys:
         df = df.orderBy(*order).limit(n)

@@ -36,12 +36,15 @@ def fill_neutral(df: DataFrame) -> DataFrame:
     return df.withColumn("sentiment", or_zero(finite("sentiment")))
 
 
-def attach_events(panel: DataFrame, events: DataFrame) -> DataFrame:
+def attach_events(panel: DataFrame, events: DataFrame, hot_events: int = 100_000) -> DataFrame:
     """One row per panel row and event of exactly its ticker and date, or one without an event.
 
-    This is a left join written as its two halves, because Spark can split a hot key on the event
-    side of an inner join but not of a left join.
+    Spark can split a hot key on the event side of an inner join, but not of a left join. If some
+    key has over ``hot_events`` events, the join is therefore written as its two halves, at the
+    price of reading the panel twice.
     """
+    if events.groupBy(*PANEL_KEY).count().where(F.col("count") > hot_events).isEmpty():
+        return fill_neutral(join_skewed(panel, events, PANEL_KEY, "left"))
     matched = join_skewed(panel, events, PANEL_KEY, "inner")
     alone = join_skewed(panel, events.select(*PANEL_KEY).distinct(), PANEL_KEY, "left_anti")
     return fill_neutral(matched.unionByName(alone, allowMissingColumns=True))

@@ -9,6 +9,7 @@ from factorloom.jobs import sentiment as sentiment_jobs
 from factorloom.operators import filings, sentiment, tone
 from factorloom.plans.dataset import Dataset
 from factorloom.sources.tables import read_table, store_table, write_table
+from factorloom.workspace import scratch_table
 
 
 def resolve_company_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,8 +37,9 @@ def filing_paragraph_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def link_ticker_filings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link each panel ticker to its stored filings, and write the tickers without a company id."""
     data = Dataset(spark, data_dir)
-    write_table(filings.unresolved_tickers(data.companies), data.output("unresolved_tickers.csv"))
-    linked = filings.link_filings(data.companies, data.listings, filings.stored_fetches(data.pages))
+    companies = scratch_table(data.companies)
+    write_table(filings.unresolved_tickers(companies), data.output("unresolved_tickers.csv"))
+    linked = filings.link_filings(companies, data.listings, filings.stored_fetches(data.pages))
     return linked.select("stock_ticker", *filings.LISTING_KEY, "fetch_id")
 
 

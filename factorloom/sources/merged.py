@@ -17,6 +17,8 @@ from factorloom.sources import files
 DEFAULT_BUCKETS = 8
 DEFAULT_PARTITION_MONTHS = 12
 
+_MAX_FILES_PER_TASK = 3
+
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 
@@ -71,7 +73,9 @@ class MergedTable:
         merged = combine(stored, changes)
 
         target = f"data/{version + 1:010d}-{uuid.uuid4().hex[:8]}"
-        placed = merged.withColumn("part", F.expr(self.partition)).hint("rebalance", "part")
+        placed = merged.withColumn("part", F.expr(self.partition))
+        if len(touched) > _MAX_FILES_PER_TASK:
+            placed = placed.hint("rebalance", "part")
         placed.write.partitionBy("part").parquet(f"{self.root}/{target}")
         folders = {part: folder for part, folder in folders.items() if part not in touched}
         for name in files.list_names(self.spark, f"{self.root}/{target}"):

@@ -6,6 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,12 +19,13 @@ _SETTING = "spark.checkpoint.dir"
 def shared_folder(spark: SparkSession) -> str:
     """The folder that ``spark.checkpoint.dir`` names. Only a local session may leave it unset."""
     context = spark.sparkContext
-    folder = spark.conf.get(_SETTING, None) or context.getCheckpointDir()
+    current = context.getCheckpointDir()
+    folder = spark.conf.get(_SETTING, None) or current
     if folder is None:
         if context.master != "local" and not context.master.startswith("local["):
             raise RuntimeError(f"set {_SETTING} to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="factorloom-")
-    if context.getCheckpointDir() is None:
+    if current is None or urlsplit(folder).path not in current:
         context.setCheckpointDir(folder)
     return folder
 

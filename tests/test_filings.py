@@ -179,9 +179,10 @@ def events(table):
     )
 
 
-def test_exact_matching_repeats_a_line_per_event(panel, events):
+@pytest.mark.parametrize("hot_events", [1, 100])
+def test_exact_matching_repeats_a_line_per_event(panel, events, hot_events):
     attached = sentiment.attach_events(
-        panel.where("line_id IN (1, 2)"), sentiment.distinct_events(events)
+        panel.where("line_id IN (1, 2)"), sentiment.distinct_events(events), hot_events
     )
     assert rows(attached, "line_id", "event_id", "sentiment") == [
         (1, 1, 0.2),

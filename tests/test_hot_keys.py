@@ -50,10 +50,11 @@ def test_a_hot_panel_key_is_split_when_sentiment_is_attached(lines):
 
 
 def test_a_heavy_filer_is_split_too(lines):
-    events = lines.withColumn("sentiment", F.lit(0.5)).withColumnRenamed("line_id", "event_id")
+    six_each = lines.withColumn("sentiment", F.explode(F.lit([0.1, 0.2, 0.3, 0.4, 0.5, 0.6])))
+    events = six_each.withColumnRenamed("line_id", "event_id")
     attached = attach_events(lines.where("line_id < 3"), events)
     assert "skew=true" in final_plan(attached)
-    assert attached.count() == ROWS // 3 + 2
+    assert attached.count() == 6 * (ROWS // 3 + 2)
 
 
 def test_a_hot_ticker_is_split_when_the_universe_is_filtered(lines):
