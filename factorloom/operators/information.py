@@ -209,7 +209,7 @@ def _small_totals(blocks: DataFrame, k: int, tasks: int) -> DataFrame:
         return pa.table({"series": series["series"][:1], "total": [value]})
 
     # The blocks are small but costly to search, so their partitions must not be coalesced.
-    spread = blocks.repartition(tasks, "series")
+    spread = blocks.repartitionById(tasks, "series")
     return spread.groupBy("series").applyInArrow(total, _TOTAL_SCHEMA)
 
 

@@ -142,18 +142,36 @@ def account_states(
     Besides ``cash``, ``units`` and ``equity``, these are ``capital``, the cash after the last
     closed trade; the latest ``entry_price``; ``is_last``; and the bar's ``order`` with its ``fee``.
     """
+    return _with_balances(_numbered_positions(signals, by), rule, by, opening_cash)
+
+
+def _turning_points(signals: DataFrame, rule: TradingRule, by: Sequence[str]) -> DataFrame:
+    """:func:`account_states` on just the first and last bars and those with an order."""
+    matters = (F.col("state") != F.col("held")) | (F.col("bar_no") == 1) | F.col("is_last")
+    return _with_balances(_numbered_positions(signals, by).where(matters), rule, by)
+
+
+def _numbered_positions(signals: DataFrame, by: Sequence[str]) -> DataFrame:
+    order = in_date_order(by)
+    return position_states(signals, by).withColumns(
+        {"bar_no": F.row_number().over(order), "is_last": F.lead("date").over(order).isNull()}
+    )
+
+
+def _with_balances(
+    positions: DataFrame, rule: TradingRule, by: Sequence[str], opening_cash: Column | None = None
+) -> DataFrame:
     close, state, held = F.col("close"), F.col("state"), F.col("held")
     capital, entry_price, units = F.col("capital"), F.col("entry_price"), F.col("units")
     before = in_date_order(by).rowsBetween(Window.unboundedPreceding, -1)
     buys, sells = state > held, state < held
+    latest_buy = F.last(F.when(buys, close), ignorenulls=True).over(before)
     trade_growth = rule.kept_share + rule.stake * (1 - rule.commission) * close / entry_price
     growth = F.coalesce(F.product(F.when(sells, trade_growth)).over(before), F.lit(1.0))
     opening = F.lit(float(rule.cash)) if opening_cash is None else opening_cash
     traded = F.when(buys, capital * rule.stake).when(sells, units * close).otherwise(0.0)
     return (
-        position_states(signals, by)
-        .withColumn("is_last", F.lead("date").over(in_date_order(by)).isNull())
-        .withColumn("entry_price", F.last(F.when(buys, close), ignorenulls=True).over(before))
+        positions.withColumn("entry_price", latest_buy)
         .withColumn("capital", opening * growth)
         .withColumns(
             {
@@ -191,7 +209,7 @@ def trade_ledger(bars: DataFrame, rule: TradingRule = DEFAULT_RULE) -> DataFrame
     """One row per filled buy. An open trade has no exit, and is marked at the last close."""
     bought, sold = _filled("buy"), _filled("sell")
     trades = (
-        account_states(threshold_signals(bars, rule), rule)
+        _turning_points(threshold_signals(bars, rule), rule, BY_TICKER)
         .where(bought | sold | (F.col("is_last") & (F.col("held") == 1)))
         .withColumn("trade_no", F.count_if(bought).over(to_date(BY_TICKER)).cast("int"))
         .groupBy("stock_ticker", "trade_no")
@@ -216,10 +234,10 @@ def backtest(bars: DataFrame, rule: TradingRule = DEFAULT_RULE) -> DataFrame:
 
 def _outcomes(signals: DataFrame, rule: TradingRule, by: Sequence[str]) -> DataFrame:
     return (
-        account_states(signals, rule, by)
+        _turning_points(signals, rule, by)
         .groupBy(*by)
         .agg(
-            F.count("*").alias("bars"),
+            F.max("bar_no").cast("long").alias("bars"),
             F.count_if(_filled("buy")).alias("trades"),
             F.sum("fee").alias("fees"),
             (_final("held") == 1).alias("ends_long"),

@@ -32,6 +32,15 @@ def is_folder(spark: SparkSession, location: str) -> bool:
     return filesystem.isDirectory(path)
 
 
+def holds_only(spark: SparkSession, folder: str, pattern: str) -> bool:
+    """Whether a folder is there and every name in it matches the glob pattern."""
+    filesystem, path = resolve(spark, folder)
+    if not filesystem.isDirectory(path):
+        return False
+    matching = filesystem.globStatus(resolve(spark, f"{folder}/{pattern}")[1])
+    return len(matching or ()) == len(filesystem.listStatus(path))
+
+
 def size_in_bytes(spark: SparkSession, location: str) -> int:
     """The size of a file, or of everything in a folder."""
     filesystem, path = resolve(spark, location)

@@ -38,8 +38,8 @@ class MergedTable:
 
     New partition files go into a fresh folder. A commit record, published afterwards in one step,
     names the current folder of every partition. A stop at any moment therefore leaves the earlier
-    table readable. There must be one writer at a time. Nothing is deleted;
-    see :func:`superseded_folders`.
+    table readable. There must be one writer at a time. Replaced files are not deleted, but
+    :func:`superseded_folders` lists them.
 
     ``partition`` is an SQL expression over key columns that gives a few non-null integers.
     ``schema`` is needed only where stored rows have other columns than the merged changes.

@@ -31,6 +31,7 @@ _CSV_WRITE_OPTIONS = {
     "maxRecordsPerFile": "500000",
 }
 _SCHEMA_FILE = "_schema.json"
+_TABLE_FILES = "{part-*,_SUCCESS,_schema.json,_temporary,.*.crc,.draft-*,.spark-staging-*}"
 
 # Inference would read a company id as a number, and cannot tell the type of an empty column.
 _KNOWN_TYPES = {
@@ -91,13 +92,19 @@ def _only_numbers(df: DataFrame, texts: Sequence[str]) -> list[str]:
 
 
 def write_table(df: DataFrame, path: str) -> None:
-    """Overwrite a table. Reading it back gives the same values, white space and nulls included."""
+    """Write a table. Reading it back gives the same values, white space and nulls included.
+
+    An earlier table at the path is overwritten. If anything else is there, the write is refused.
+    """
+    spark = df.sparkSession
+    if files.exists(spark, path) and not files.holds_only(spark, path, _TABLE_FILES):
+        raise FileExistsError(f"{path} exists and is not just an earlier table")
     writer = df.write.mode("overwrite")
     if is_parquet(path):
         writer.parquet(path)
     else:
         writer.options(**_CSV_WRITE_OPTIONS).csv(path)
-        files.publish_text(df.sparkSession, f"{path}/{_SCHEMA_FILE}", df.schema.json())
+        files.publish_text(spark, f"{path}/{_SCHEMA_FILE}", df.schema.json())
 
 
 def write_tables(spark: SparkSession, tables: Mapping[str, DataFrame]) -> None:
