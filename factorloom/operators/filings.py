@@ -73,10 +73,10 @@ def request_urls(
     return companies.select("stock_ticker", F.inline(wanted))
 
 
-def parse_feeds(
+def listed_entries(
     feeds: DataFrame, forms: Sequence[str] = FORMS, period: Period = STUDY_PERIOD
 ) -> DataFrame:
-    """The distinct filings that the feeds of these forms list in the period, with ``listings``.
+    """One row per entry that the feeds of these forms list in the period; works on streams too.
 
     Ill-formed feeds, and entries without a real date or an address, are passed over.
     """
@@ -86,11 +86,17 @@ def parse_feeds(
         .mapInArrow(_entry_rows, ", ".join(f"{name} string" for name in LISTING_KEY))
         .withColumn("filing_date", iso_date("filing_date"))
         .where(period.contains("filing_date") & (F.col("filing_url") != ""))
-        .groupBy(*LISTING_KEY)
-        .agg(F.count("*").alias("listings"))
     )
 
 
+def parse_feeds(
+    feeds: DataFrame, forms: Sequence[str] = FORMS, period: Period = STUDY_PERIOD
+) -> DataFrame:
+    """The distinct filings among :func:`listed_entries`, each with its number of ``listings``."""
+    entries = listed_entries(feeds, forms, period)
+    return entries.groupBy(*LISTING_KEY).agg(F.count("*").alias("listings"))
+
+
 def _entry_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         entries = [

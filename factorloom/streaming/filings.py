@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from factorloom.operators.filings import LISTING_KEY, parse_feeds
+from factorloom.operators.filings import LISTING_KEY, listed_entries, with_paragraph_text
 from factorloom.operators.keys import join_skewed, latest_per_key
-from factorloom.operators.tone import score_pages
+from factorloom.operators.tone import WINDOW_TOKENS, score_pages, score_texts
 from factorloom.sources.inputs import read_filing_pages, read_lexicon
 from factorloom.sources.merged import DEFAULT_BUCKETS, MergedTable, hash_buckets, read_merged
 from factorloom.streaming.feeds import Feed, merge_batches
@@ -40,23 +40,25 @@ def refresh_filing_scores(
         if scores.has_merged(path):
             continue
         pages = read_filing_pages(spark, path).where(F.col("html").isNotNull())
-        fetched = pages.select("url", "fetch_id")
-        ledger.merge(path, fetched, lambda old, new: old.union(new).distinct())
-        rescore = partial(_rescore, lexicon=weights, fetches=read_merged(spark, ledger.root))
-        scores.merge(path, pages, rescore)
+        with cached(pages.select("url", "fetch_id")) as fetched:
+            ledger.merge(path, fetched, lambda old, new: old.union(new).distinct())
+            rescore = partial(_rescore, pages, weights, read_merged(spark, ledger.root))
+            scores.merge(path, fetched, rescore)
 
 
 def _rescore(
-    stored: DataFrame, pages: DataFrame, lexicon: DataFrame, fetches: DataFrame
+    pages: DataFrame, lexicon: DataFrame, ledger: DataFrame, stored: DataFrame, fetched: DataFrame
 ) -> DataFrame:
-    scored_up_to = stored.select("url", F.col("fetch_id").alias("scored_id"))
-    newer = join_skewed(pages, scored_up_to, ["url"], "left").where(
-        F.col("scored_id").isNull() | (F.col("fetch_id") > F.col("scored_id"))
-    )
+    """Which pages to score is decided on fetch ids, so a url fetched very often is scored once."""
     known = stored.drop("fetches")
-    both = known.unionByName(score_pages(newer, lexicon).select(known.columns))
-    counts = fetches.groupBy("url").agg(F.count("*").alias("fetches"))
-    return latest_per_key(both, ["url"], "fetch_id").join(counts, "url").select(stored.columns)
+    latest = latest_per_key(fetched, ["url"], "fetch_id")
+    due = latest.join(known.select("url", F.col("fetch_id").alias("scored")), "url", "left").where(
+        F.col("scored").isNull() | (F.col("fetch_id") > F.col("scored"))
+    )
+    fresh = score_pages(join_skewed(pages, due, ["fetch_id"], "left_semi"), lexicon)
+    current = latest_per_key(known.unionByName(fresh.select(known.columns)), ["url"], "fetch_id")
+    counts = ledger.groupBy("url").agg(F.count("*").alias("fetches"))
+    return current.join(counts, "url").select(stored.columns)
 
 
 def filing_sentiment_stream(
@@ -77,17 +79,16 @@ def filing_sentiment_stream(
     """
     weights = read_lexicon(spark, lexicon)
     stored = MergedTable(spark, table, hash_buckets("filing_url", buckets))
-    documents = (
-        feeds.read(spark)
-        .select("cik", "form_type", "xml")
-        .unionByName(pages.read(spark).select("url", "fetch_id", "html"), allowMissingColumns=True)
+    fetches = pages.read(spark).select(F.col("url").alias("filing_url"), "fetch_id", "html")
+    documents = listed_entries(feeds.read(spark), period=period).unionByName(
+        with_paragraph_text(fetches.where(F.col("html").isNotNull())), allowMissingColumns=True
     )
+    key = [*LISTING_KEY, "fetch_id"]
 
     def merge(name: str, batch: DataFrame) -> None:
-        listings = parse_feeds(batch, period=period).select(*LISTING_KEY)
-        scored = score_pages(batch, weights)
-        scores = scored.select(F.col("url").alias("filing_url"), "fetch_id", "sentiment")
-        with cached(listings.unionByName(scores, allowMissingColumns=True)) as changes:
+        # Listings have no text and pass through the scorer, so that the batch is read only once.
+        scored = score_texts(batch, weights, key, WINDOW_TOKENS)
+        with cached(scored.select(*key, "sentiment")) as changes:
             stored.merge(name, changes, _match_listings)
 
     return merge_batches(documents, table, merge, interval)

@@ -10,7 +10,8 @@ from factorloom.operators.performance import attach_benchmark, portfolio_returns
 from factorloom.sources.inputs import read_market
 from factorloom.sources.merged import DEFAULT_PARTITION_MONTHS, MergedTable, month_ranges
 from factorloom.streaming.feeds import Feed, merge_batches
-from factorloom.study import STUDY_PERIOD, Period
+from factorloom.study import STUDY_PERIOD, TARGET, Period
+from factorloom.workspace import cached
 
 _KEY = ("portfolio_id", "date")
 _SUMS = ("n_rows", "portfolio_return")
@@ -40,7 +41,8 @@ def portfolio_returns_stream(
         return margins.select(*_KEY, *_SUMS, "excess_return", "active_return")
 
     def merge(name: str, batch: DataFrame) -> None:
-        stored.merge(name, portfolio_returns(batch, ["portfolio_id"]).select(*_KEY, *_SUMS), add_up)
+        with cached(portfolio_returns(batch, ["portfolio_id"]).select(*_KEY, *_SUMS)) as sums:
+            stored.merge(name, sums, add_up)
 
     positions = holdings.read_dated(spark).where(period.contains())
-    return merge_batches(positions, table, merge, interval)
+    return merge_batches(positions.select(*_KEY, "weight", TARGET), table, merge, interval)

@@ -115,6 +115,11 @@ def lexicon(table):
     return table(LEXICON, [("gain", 0.0, math.log(2), 0.0), ("loss", math.log(2), 0.0, 0.0)])
 
 
+def test_a_page_delivered_twice_scores_the_same(pages, lexicon):
+    twice = tone.score_pages(pages.union(pages), lexicon)
+    assert rows(twice) == rows(tone.score_pages(pages, lexicon))
+
+
 def test_the_latest_stored_page_is_scored(pages, lexicon):
     assert rows(tone.score_pages(pages, lexicon)) == [
         approx(("end", 2, 1, 0.25, 0.5, 0.25, 0.25)),
