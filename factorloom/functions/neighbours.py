@@ -119,8 +119,12 @@ def nearest_distances(
     scarcity = min(math.isqrt(points.shape[1] // max(queries.shape[1], 1)), 16)
     leaf_points = max(_LEAF_POINTS * scarcity, _LEAF_POINTS, 2 * k)
     tree, leaves = SplitTree.grow(points, max(points.shape[1] // leaf_points, 1).bit_length() - 1)
-    chunks = (slice(at, at + _QUERY_CHUNK) for at in range(0, max(len(limit), 1), _QUERY_CHUNK))
-    return np.concatenate([_search(tree, leaves, queries[:, c], k, limit[c]) for c in chunks])
+    # In leaf order, a chunk of queries needs only a part of the tree, which stays in the cache.
+    order, found = tree.locate(queries).argsort(), np.empty((len(limit), k), dtype=np.int64)
+    for start in range(0, len(order), _QUERY_CHUNK):
+        chunk = order[start : start + _QUERY_CHUNK]
+        found[chunk] = _search(tree, leaves, queries.take(chunk, axis=1), k, limit[chunk])
+    return found
 
 
 def _search(

@@ -27,7 +27,7 @@ TEST_FROM = dt.date(2022, 1, 1)
 
 def load_archive(spark: SparkSession, archive: str, output: str) -> None:
     """Pack a downloader's folders, which hold one file per document, into a single table."""
-    write_table(read_archive(spark, archive), output)
+    write_table(read_archive(spark, archive).hint("rebalance", "path"), output)
 
 
 def filing_sentiment(

@@ -81,10 +81,12 @@ def mutual_information(
     }
 
     def blocks(series: Sequence[int]) -> DataFrame:
-        to_blocks = partial(_to_blocks, groups=groups, columns=columns, wanted=frozenset(series))
-        line_id = F.col("line_id").cast("long")
-        values = rows.select("_group", line_id, double_array(columns).alias("values"))
-        return values.mapInArrow(to_blocks, _BLOCK_SCHEMA)
+        slots = sorted({number % len(columns) for number in series} | {len(factors)})
+        needed = {slot: columns[slot] for slot in slots}
+        values = double_array(list(needed.values())).alias("values")
+        to_blocks = partial(_to_blocks, groups=groups, columns=needed, wanted=frozenset(series))
+        lines = rows.select("_group", F.col("line_id").cast("long"), values)
+        return lines.mapInArrow(to_blocks, _BLOCK_SCHEMA)
 
     small = {series: size for series, size in sizes.items() if size <= task_points}
     tasks = max(spark.sparkContext.defaultParallelism * 2, sum(small.values()) // task_points)
@@ -158,33 +160,37 @@ def _batches(sizes: dict[int, int], task_points: int) -> Iterator[dict[int, int]
 def _to_blocks(
     batches: Iterator[pa.RecordBatch],
     groups: dict[int, _Group],
-    columns: Sequence[str],
+    columns: dict[int, str],
     wanted: frozenset[int],
 ) -> Iterator[pa.RecordBatch]:
-    """Turn a batch of wide rows into one row of packed grid points per series."""
+    """Turn a batch of wide rows into one row of packed grid points per wanted series.
+
+    ``columns`` gives the slot and name of each value in a row, the target last.
+    """
+    slots = list(columns)
     for batch in batches:
         matrix, line_ids = double_matrix(batch["values"]), batch["line_id"].to_numpy()
         for key, members in group_members(batch["_group"]):
-            group, lines = groups[key], line_ids[members]
-            slots = [slot for slot in range(len(columns)) if group.first_series + slot in wanted]
-            used = [*slots, len(columns) - 1]
-            z = _standardised(matrix[members], group).T[used]
-            z += _NOISE * _normal_noise(lines, [columns[slot] for slot in used])
+            group = groups[key]
+            z = _standardised(matrix[members], group.mean[slots], group.scale[slots]).T
+            z = _NOISE * _normal_noise(line_ids[members], list(columns.values())) + z
             # No standardised value exceeds the root of the row count.
-            *xs, y = (z * (GRID_LIMIT / 2 / np.sqrt(group.rows))).astype(np.int64)
+            *xs, y = (z * (GRID_LIMIT / 2 / np.sqrt(group.rows))).astype(np.int64, order="C")
+            numbers = (group.first_series + slot for slot in slots)
+            packed = {number: x.tobytes() for number, x in zip(numbers, xs) if number in wanted}
             yield pa.record_batch(
                 {
-                    "series": pa.array([group.first_series + slot for slot in slots], pa.int32()),
-                    "x": pa.array([x.tobytes() for x in xs], pa.binary()),
-                    "y": pa.array([y.tobytes()] * len(xs), pa.binary()),
+                    "series": pa.array(packed.keys(), pa.int32()),
+                    "x": pa.array(packed.values(), pa.binary()),
+                    "y": pa.array([y.tobytes()] * len(packed), pa.binary()),
                 }
             )
 
 
-def _standardised(values: np.ndarray, group: _Group) -> np.ndarray:
+def _standardised(values: np.ndarray, mean: np.ndarray, scale: np.ndarray) -> np.ndarray:
     """Fill and scale, with the statistics rounded so that their summing order leaves no trace."""
-    unit = np.exp2(np.floor(np.log2(group.scale)) - 24)
-    mean, scale = (np.round(stat / unit) * unit for stat in (group.mean, group.scale))
+    unit = np.exp2(np.floor(np.log2(scale)) - 24)
+    mean, scale = (np.round(statistic / unit) * unit for statistic in (mean, scale))
     return np.where(np.isfinite(values), (values - mean) / scale, 0.0)
 
 

@@ -217,7 +217,9 @@ def _rank(slab: _Site, _: int) -> Iterator[_Parcel]:
     """Send home the rank of an end that lies here, less that of a start, less the point itself."""
     (census,) = slab.parcels.filter(pc.field("payload").is_null()).to_pylist()
     axis, offset = census["kind"], census["size"]
-    home, index, value, radius = slab.open(axis, 4)
+    # In value order, consecutive searches touch neighbouring memory.
+    received = slab.open(axis, 4)
+    home, index, value, radius = received.take(received[2].argsort(), axis=1)
     interval = _interval(value, radius)
     starts, resides, ends = slab.slabs[axis].searchsorted(interval) == slab.place
     start_rank, end_rank = offset + np.sort(value[resides]).searchsorted(interval[::2], "right")

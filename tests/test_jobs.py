@@ -16,6 +16,7 @@ from factorloom.jobs.cleaning import clean_panel
 from factorloom.jobs.factors import rank_factors
 from factorloom.jobs.models import select_model
 from factorloom.jobs.research import STAGES, read_run_table, research_run, run_summary
+from factorloom.jobs.sentiment import load_archive
 from factorloom.operators.trading import TradingRule
 from factorloom.sources.models import LinearModel, Term, load_model, save_models
 from factorloom.study import Period
@@ -87,6 +88,16 @@ def test_factors_are_written_best_first_and_the_panel_is_profiled(spark, study,
     assert "144 rows and 7 columns" in caplog.text and "signal (double): 0 missing" in caplog.text
 
 
+def test_an_archive_of_small_files_becomes_one_table_file(spark, tmp_path, out):
+    (tmp_path / "archive/filing").mkdir(parents=True)
+    for no in range(50):
+        (tmp_path / f"archive/filing/{no}.html").write_text(f"<p>{no}")
+    load_archive(spark, out("archive"), out("documents.parquet"))
+    documents = spark.read.parquet(out("documents.parquet"))
+    assert rows(documents, "fetch_id", "body") == [(no, f"<p>{no}") for no in range(50)]
+    assert len(documents.inputFiles()) == 1
+
+
 def test_the_selected_model_is_saved_and_reproduces_the_ranking(spark, study, out, caplog):
     caplog.set_level(logging.INFO, "factorloom")
     select_model(spark, study["raw_panel"], study["factor_list"], out("model"), out("top"), top=2)
