@@ -11,11 +11,12 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from factorloom.llm import bpe, kneser_ney, mixing, token_files
+from factorloom.llm import bpe, kneser_ney, mixing, nearest, pii, token_files, toxicity
 from factorloom.llm.corpus import Corpus
 from factorloom.llm.exact_dedup import mark_exact_duplicates
 from factorloom.llm.minhash import MinHash
 from factorloom.llm.near_dedup import mark_near_duplicates
+from factorloom.llm.pii_patterns import KINDS
 from factorloom.llm.substring_dedup import remove_repeated_passages
 from factorloom.workspace import scratch_folder
 
@@ -43,6 +44,26 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's pattern matches, counted and digested, and all its spans as one string."""
+    docs = _table(spark, data_dir, "documents")
+    found = pii.find_personal_data(docs, pii.fit_tagger(pii.invent_examples(docs)))
+    matches = F.filter("spans", lambda span: span.by_pattern)
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(matches, lambda span: span.kind == kind)).cast("long")
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+
+    return found.select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in KINDS),
+        F.sha2(listed(matches), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document with a trigram model of six sevenths of the corpus."""
     docs, held_out = Corpus(_table(spark, data_dir, "documents")).texts(), _in_fold(2, of=7)
@@ -69,6 +90,25 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixing.allot(_table(spark, data_dir, "documents"), RECIPE)
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document by the labels of four fifths of the corpus, with the voting examples."""
+    docs, held_out = _table(spark, data_dir, "documents"), _in_fold(0, of=5)
+    model = toxicity.fit_toxicity(docs, _table(spark, data_dir, "labels").where(~held_out))
+    return toxicity.score_toxicity(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+        "evidence",
+    )
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest embeddings of each one whose id is a multiple of 100."""
+    vectors = _table(spark, data_dir, "embeddings")
+    return nearest.search(nearest.build_index(vectors, k=10), vectors.where("vec_id % 100 = 0"))
+
+
 def byte_pair_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of each document's byte-pair ids, and of the bytes that they decode to."""
     return byte_pair_round_trip(_table(spark, data_dir, "documents")).drop("ids")
