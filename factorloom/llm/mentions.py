@@ -43,18 +43,25 @@ _LENGTH_STEPS = [2, 3, 5, 8, 12, 20]
 _DIGIT_STEPS = [1, 5, 7, 9, 10, 13, 20]
 _SHAPES = 5 * (len(_LENGTH_STEPS) + 1)
 
-# The number of values of each part of each feature, and whether it can speak for an entity.
+# For each kind of feature: the number of values of each part, and whether it can speak for an
+# entity. A first part of 0 means that a mention lacks the feature.
 _TEMPLATES = [
-    ((_SHAPES, 2, 2), False),
+    ((_SHAPES, 2), False),
     ((len(KINDS) + 1,), True),
     ((len(CUES), _SHAPES, 3), True),
     ((len(CUES), 5, len(_DIGIT_STEPS) + 1), True),
 ]
 
 
-def favouring_features() -> np.ndarray:
-    """Whether each feature can speak for an entity: only those of a pattern or a cue can."""
-    return np.concatenate([(np.indices(sizes)[0] > 0).ravel() & can for sizes, can in _TEMPLATES])
+def feature_signs() -> np.ndarray:
+    """Two rows: whether each feature can speak against an entity, and whether for one.
+
+    Only a pattern or a cue can speak for one. A word's shape speaks against it once, at its first
+    mention, and the later mentions share that potential through their skip edges. Repetition
+    alone thus neither makes a word an entity nor outvotes the one cue that it has.
+    """
+    present = [(np.indices(sizes)[0] > 0).ravel() for sizes, _ in _TEMPLATES]
+    return np.hstack([[row, row & favours] for row, (_, favours) in zip(present, _TEMPLATES)])
 
 
 class Mentions:
@@ -117,11 +124,11 @@ class Mentions:
         _, firsts, groups = np.unique(same, return_index=True, return_inverse=True)
         skips = np.stack([distinctive[firsts[groups]], distinctive])
         skips = skips[:, skips[0] != skips[1]]
-        repeated = np.zeros(len(tokens), np.int64)
-        repeated[skips[1]] = 1
+        own_shapes = shapes.copy()
+        own_shapes[skips[1]] = 0
 
         parts = [
-            (shapes, repeated, opens[tokens].astype(np.int64)),
+            (own_shapes, opens[tokens].astype(np.int64)),
             (matched,),
             (cues, shapes, np.minimum(ragged.ranges(0, run_sizes), 2)),
             (cues, kinds, run_digits),

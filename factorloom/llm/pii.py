@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from factorloom.llm.corpus import Corpus, map_texts
-from factorloom.llm.mentions import LABELS, Mentions, favouring_features
+from factorloom.llm.mentions import LABELS, Mentions, feature_signs
 from factorloom.llm.pii_examples import annotate
 from factorloom.llm.pii_patterns import Span
 from factorloom.llm.skip_chain import SkipChain
@@ -40,7 +40,7 @@ def fit_tagger(examples: Sequence[tuple[str, Iterable[Span]]]) -> SkipChain:
     """Fit the tagger on texts with their spans, whose kinds must be among ``LABELS``."""
     mentions = Mentions(pa.array([text for text, _ in examples], pa.string()))
     labels = mentions.labels({no: spans for no, (_, spans) in enumerate(examples)})
-    return SkipChain.fit(mentions.graph, labels, favouring_features(), len(LABELS))
+    return SkipChain.fit(mentions.graph, labels, feature_signs(), len(LABELS))
 
 
 def invent_examples(
@@ -78,7 +78,7 @@ def redact(docs: DataFrame, tagger: SkipChain, least_confidence: float = 0.5) ->
 
 def _spans(texts: pa.Array, tagger: SkipChain, least_confidence: float) -> list[list[tuple]]:
     mentions = Mentions(texts)
-    marginals = tagger.marginals(mentions.graph)
+    marginals = tagger.max_marginals(mentions.graph)
     confidence = marginals.max(axis=0)
     added = (confidence >= least_confidence) & (mentions.labels(mentions.patterns) == 0)
     found = [[(*span, True, 1.0) for span in mentions.patterns.get(no, ())] for no in range(len(texts))]

@@ -2,11 +2,12 @@
 
 Tokens are joined to their neighbours by chain edges, and to distant mentions of the same word by
 skip edges. Each kind of edge has a learned potential for every pair of labels. The two kinds form
-loops, so marginals come from loopy sum-product message passing, in training as in tagging.
+loops, so inference is loopy message passing: sum-product in training, max-product in tagging.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,6 +16,7 @@ from factorloom.llm.learning import descend, softmax
 
 _ROUNDS = 12
 _SETTLED = 1e-2
+_LIMIT = 12
 
 
 @dataclass(frozen=True)
@@ -37,63 +39,70 @@ class SkipChain:
     weights: np.ndarray
 
     @classmethod
-    def fit(cls, graph: TokenGraph, labels: np.ndarray, may_favour: np.ndarray, kinds: int) -> SkipChain:
+    def fit(cls, graph: TokenGraph, labels: np.ndarray, signs: np.ndarray, kinds: int) -> SkipChain:
         """Maximise the penalised likelihood of ``labels``, of which 0 marks an ordinary token.
 
-        Edges can only penalise disagreement, and only the features in ``may_favour`` can speak for
-        an entity. A token is therefore never tagged merely because it is repeated.
+        The rows of ``signs`` say which features may weigh against an entity, and which for one.
+        Edges can only penalise disagreement.
         """
-        shape = (kinds, len(may_favour) + 2 * kinds)
-        lowest, highest = np.full(shape, -12.0, np.float32), np.zeros(shape, np.float32)
-        lowest[0, : len(may_favour)] = 0
-        lowest[:, len(may_favour) :] *= np.tile(1 - np.eye(kinds), 2)
-        highest[1:, : len(may_favour)] = 24.0 * may_favour
+        features = signs.shape[1]
+        shape = (kinds, features + 2 * kinds)
+        lowest, highest = np.zeros((2, *shape), np.float32)
+        lowest[1:, :features], highest[1:, :features] = -_LIMIT * signs[0], 2 * _LIMIT * signs[1]
+        lowest[:, features:] = -_LIMIT * np.tile(1 - np.eye(kinds), 2)
 
         truth = np.eye(kinds, dtype=np.float32)[:, labels]
         pairs = [truth[:, one] @ truth[:, other].T for one, other in (graph.chain, graph.skips)]
 
         def counts(marginals: np.ndarray, pairs: list[np.ndarray]) -> np.ndarray:
-            by_feature = sum(_sum_by(row, marginals, len(may_favour)) for row in graph.features)
+            by_feature = sum(_sum_by(row, marginals, features) for row in graph.features)
             return np.hstack([by_feature, *pairs])
 
         observed = counts(truth, pairs)
 
         def gradient(weights: np.ndarray) -> np.ndarray:
-            return counts(*cls(weights)._propagate(graph)) - observed + 0.02 * weights
+            return counts(*cls(weights)._propagate(graph, np.matmul)) - observed + 0.02 * weights
 
         return cls(descend(gradient, np.zeros(shape, np.float32), 80, 0.6, (lowest, highest)))
 
     def marginals(self, graph: TokenGraph) -> np.ndarray:
         """The probability of each label, in a column for each token."""
-        return self._propagate(graph)[0]
+        return self._propagate(graph, np.matmul)[0]
 
-    def _propagate(self, graph: TokenGraph) -> tuple[np.ndarray, list[np.ndarray]]:
-        """The tokens' marginals, and the expected label pairs on each kind of edge."""
+    def max_marginals(self, graph: TokenGraph) -> np.ndarray:
+        """For each token and label, the relative weight of the best labelling that agrees."""
+        return self._propagate(graph, _max_product)[0]
+
+    def _propagate(self, graph: TokenGraph, send: Callable) -> tuple[np.ndarray, list[np.ndarray]]:
+        """The tokens' beliefs, and the expected label pairs on each kind of edge."""
         kinds, tokens = len(self.weights), graph.features.shape[1]
         chain, skip = np.split(np.exp(self.weights[:, -2 * kinds :]), 2, axis=1)
-        own = sum(self.weights.take(row, axis=1) for row in graph.features)
         # Routes come in pairs, so that route ``no ^ 1`` is the way back of route ``no``.
-        routes = [(*graph.chain, chain.T), (*graph.chain[::-1], chain)]
-        routes += [(*graph.skips, skip.T), (*graph.skips[::-1], skip)]
-        messages = [np.zeros((kinds, len(senders)), np.float32) for senders, _, _ in routes]
-        belief = own
+        senders, potentials = [*graph.chain, *graph.skips], [chain.T, chain, skip.T, skip]
+        messages = [np.zeros((kinds, len(route)), np.float32) for route in senders]
+        belief = sum(self.weights.take(row, axis=1) for row in graph.features)
+
+        def cavity(no: int) -> np.ndarray:
+            return softmax(belief.take(senders[no], axis=1) - messages[no ^ 1], 0)
+
         for _ in range(_ROUNDS):
             change = 0.0
-            for no, (senders, receivers, potential) in enumerate(routes):
-                cavity = softmax(belief.take(senders, axis=1) - messages[no ^ 1], 0)
-                update = np.log(potential @ cavity) - messages[no]
+            for no in reversed(range(len(senders))):
+                update = np.log(send(potentials[no], cavity(no))) - messages[no]
                 messages[no] += update
-                belief = belief + _sum_by(receivers, update, tokens)
+                belief += _sum_by(senders[no ^ 1], update, tokens)
                 change = max(change, np.abs(update).max(initial=0))
             if change < _SETTLED:
                 break
         pairs = []
-        for no in (0, 2):
-            one, other = (softmax(belief.take(routes[n][0], axis=1) - messages[n ^ 1], 0) for n in (no, no + 1))
-            potential = routes[no + 1][2]
+        for potential, one, other in ((chain, cavity(0), cavity(1)), (skip, cavity(2), cavity(3))):
             pairs.append(potential * ((one / (one * (potential @ other)).sum(axis=0)) @ other.T))
         return softmax(belief, 0), pairs
 
 
+def _max_product(matrix: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    return np.stack([(row[:, None] * columns).max(axis=0) for row in matrix])
+
+
 def _sum_by(groups: np.ndarray, columns: np.ndarray, size: int) -> np.ndarray:
     return np.stack([np.bincount(groups, row, size) for row in columns], dtype=np.float32)
