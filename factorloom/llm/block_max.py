@@ -21,7 +21,8 @@ class BlockMaxIndex:
         self, terms: np.ndarray, weights: np.ndarray, lengths: np.ndarray, block_size: int = 64
     ) -> None:
         owners = ragged.owners(lengths)
-        heaviest = np.lexsort((-weights, owners))[ragged.run_starts(owners)]
+        distinctive = weights * np.log(np.count_nonzero(lengths) / np.bincount(terms)[terms])
+        heaviest = np.lexsort((-distinctive, owners))[ragged.run_starts(owners)]
         self._examples = owners[heaviest[np.lexsort((weights[heaviest], terms[heaviest]))]]
         self._block_size = block_size
         slot_of = np.zeros(len(lengths), np.int64)

@@ -1,9 +1,10 @@
 """Toxicity by the votes of the nearest labelled examples.
 
 Texts are compared by the exact cosine of their TF-IDF vectors. Over all words, that would mostly
-measure topic and language, so the vectors span only *telling terms*: words that a likelihood-ratio
-test finds far more often in toxic examples (Yang and Pedersen, 1997). Clean examples that use such
-a word vote against it.
+measure topic and language, so only *telling terms* get a dimension of their own: words that a
+likelihood-ratio test finds far more often in toxic examples (Yang and Pedersen, 1997). One more
+term stands for any word. By it, a long text with one stray telling term lies near the clean
+examples, and a text that is full of them lies near the toxic ones.
 
 Each neighbour votes for its label with its squared cosine. A logistic curve turns the two totals
 into a probability. It is fitted on cross-validated votes, for which terms and neighbours both come
@@ -48,7 +49,7 @@ from factorloom.llm.words import WHITE_SPACE, split_words
 _FOLDS = 3
 _SEPARATORS = WHITE_SPACE + string.punctuation.encode()
 _OTHER_PUNCTUATION = r"[\x{00A0}-\x{00BF}\x{2000}-\x{206F}\x{3000}-\x{3002}]"
-_SCORES = "score double, evidence array<struct<doc_id:long,toxic:boolean,cosine:double>>"
+_SCORES = "score double, evidence array<struct<doc_id:long,examples:long,toxic:double,cosine:double>>"
 
 
 @dataclass(frozen=True)
@@ -56,7 +57,7 @@ class ToxicitySettings:
     """How the model is fitted.
 
     At most ``max_examples`` labelled documents are used, chosen by a hash of their ids. A term is
-    telling if its G statistic is at least ``least_evidence`` and it is ``least_lift`` times as common
+    telling if its G statistic is at least ``least_evidence`` (by default p = 0.001) and it is ``least_lift`` times as common
     among toxic examples as among clean ones; the best ``max_terms`` are kept. Fitting fails rather
     than build an index of more than ``max_postings`` entries.
     """
@@ -65,7 +66,7 @@ class ToxicitySettings:
     max_examples: int = 50_000
     max_terms: int = 20_000
     max_postings: int = 5_000_000
-    least_evidence: float = 15.0
+    least_evidence: float = 10.83
     least_lift: float = 8.0
 
 
@@ -77,38 +78,57 @@ class _Vectors:
     values: np.ndarray
     lengths: np.ndarray
 
-    def weighted(self, idf: np.ndarray, rows: np.ndarray | None = None) -> _Vectors:
-        """Unit TF-IDF vectors from counts. Terms with a zero ``idf``, and other rows, fall away."""
-        keep = idf[self.terms] > 0
-        if rows is not None:
-            keep &= np.repeat(rows, self.lengths)
-        terms, lengths = self.terms[keep], ragged.sums(keep, self.lengths)
-        values = (1 + np.log(self.values[keep])) * idf[terms]
-        norms = np.sqrt(ragged.sums(values**2, lengths))
-        return _Vectors(terms, values / np.repeat(norms, lengths), lengths)
+    def only(self, keep: np.ndarray) -> _Vectors:
+        """The same rows with only some of their entries."""
+        return _Vectors(self.terms[keep], self.values[keep], ragged.sums(keep, self.lengths))
+
+    def of_rows(self, rows: np.ndarray) -> _Vectors:
+        """All other rows are emptied."""
+        return self.only(np.repeat(rows, self.lengths))
+
+    def weighted(self, idf: np.ndarray) -> _Vectors:
+        """Unit TF-IDF vectors from counts. Terms with a zero ``idf`` fall away."""
+        counts = self.only(idf[self.terms] > 0)
+        values = (1 + np.log(counts.values)) * idf[counts.terms]
+        norms = np.sqrt(ragged.sums(values**2, counts.lengths))
+        return _Vectors(counts.terms, values / np.repeat(norms, counts.lengths), counts.lengths)
 
 
 class _Jury:
-    """Labelled examples that vote on the vectors nearest to them."""
+    """Labelled examples that vote on the vectors nearest to them.
+
+    Texts without a telling term all have one vector. The first such example ``stands_for`` them
+    all, and its ``toxic`` share is theirs, so that no arbitrary few decide this largest of ties.
+    """
 
     def __init__(self, examples: _Vectors, toxic: np.ndarray, size: int) -> None:
-        self._index = BlockMaxIndex(examples.terms, examples.values, examples.lengths)
-        self.toxic, self._size = toxic, size
+        plain = np.flatnonzero(examples.lengths == 1)
+        self.toxic, self.stands_for = toxic.astype(float), np.ones(len(toxic), np.int64)
+        self.toxic[plain] = toxic[plain].sum() / max(len(plain), 1)
+        self.stands_for[plain[:1]], self.stands_for[plain[1:]] = len(plain), 0
+        indexed = examples.of_rows(self.stands_for > 0)
+        self._index, self._size = BlockMaxIndex(indexed.terms, indexed.values, indexed.lengths), size
 
     def nearest(self, queries: _Vectors) -> _Vectors:
         """For each query, its nearest examples in place of terms, and their cosines as values."""
-        lengths, found = np.zeros_like(queries.lengths), [(np.empty(0, np.int64), np.empty(0))]
-        for row, (start, end) in enumerate(pairwise(ragged.bounds(queries.lengths).tolist())):
-            if end > start:
-                query = queries.terms[start:end], queries.values[start:end]
-                found.append(self._index.search(*query, self._size))
-                lengths[row] = len(found[-1][0])
+        answers, found = {}, [(np.empty(0, np.int64), np.empty(0))]
+        for start, end in pairwise(ragged.bounds(queries.lengths).tolist()):
+            terms, values = queries.terms[start:end], queries.values[start:end]
+            if (key := terms.tobytes() + values.tobytes()) not in answers:
+                examples, cosines = self._index.search(terms, values, self._size)
+                seated = ragged.bounds(self.stands_for[examples])[:-1] < self._size
+                answers[key] = examples[seated], cosines[seated]
+            found.append(answers[key])
+        lengths = np.array([len(examples) for examples, _ in found[1:]], np.int64)
         return _Vectors(*map(np.concatenate, zip(*found)), lengths)
 
     def votes(self, nearest: _Vectors) -> np.ndarray:
         """For each query, the weight of its clean and of its toxic neighbours, from 0 to 1."""
-        weights, toxic = nearest.values**2 / self._size, self.toxic[nearest.terms]
-        return np.column_stack([ragged.sums(weights * s, nearest.lengths) for s in (~toxic, toxic)])
+        free_seats = np.repeat(self._size - nearest.lengths, nearest.lengths)
+        seats = np.minimum(self.stands_for[nearest.terms], 1 + free_seats)
+        weights, toxic = seats * nearest.values**2 / self._size, self.toxic[nearest.terms]
+        sides = [ragged.sums(weights * side, nearest.lengths) for side in (1 - toxic, toxic)]
+        return np.column_stack(sides)
 
 
 @dataclass(frozen=True)
@@ -127,6 +147,7 @@ class ToxicityModel:
         logits = self.jury.votes(nearest) @ self.calibration[:-1] + self.calibration[-1]
         evidence = {
             "doc_id": self.example_ids[nearest.terms],
+            "examples": self.jury.stands_for[nearest.terms],
             "toxic": self.jury.toxic[nearest.terms],
             "cosine": nearest.values,
         }
@@ -150,12 +171,12 @@ def fit_toxicity(
 
     votes = np.zeros((len(toxic), 2))
     for fold in range(_FOLDS):
-        fold_idf = idf * telling[:, fold]
-        others = _Jury(counts.weighted(fold_idf, folds != fold), toxic, settings.neighbours)
-        votes += others.votes(others.nearest(counts.weighted(fold_idf, folds == fold)))
+        vectors = counts.weighted(idf * np.append(telling[:, fold], True))
+        others = _Jury(vectors.of_rows(folds != fold), toxic, settings.neighbours)
+        votes += others.votes(others.nearest(vectors.of_rows(folds == fold)))
     # One more clean example without votes keeps the curve defined when there are no examples.
     calibration = fit_softmax(np.vstack([votes, [0, 0]]), np.eye(2)[np.append(toxic, 0)], 0.02)
-    idf = idf * telling[:, _FOLDS]
+    idf = idf * np.append(telling[:, _FOLDS], True)
     jury = _Jury(counts.weighted(idf), toxic, settings.neighbours)
     return ToxicityModel(terms, idf, jury, labelled["doc_id"].to_numpy(), calibration)
 
@@ -164,8 +185,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """For every row: ``doc_id``, the probability ``score`` and the voting examples as ``evidence``.
 
     The score depends on the text alone. A text without telling terms, such as a null or empty one,
-    has no evidence and gets the rate of toxicity among such examples. Ties between neighbours go
-    to the smaller id.
+    gets about the rate of toxicity among such examples. In the evidence, those ``examples`` are one
+    entry under their smallest id, with their ``toxic`` share. Other ties go to the smaller id.
     """
     shared = share(docs.sparkSession, model)
     return map_texts(Corpus(docs).texts(), lambda texts: shared.value.judge(texts), _SCORES)
@@ -192,11 +213,15 @@ def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _term_counts(texts: pa.Array, terms: pd.Index) -> _Vectors:
+    """The number after the last term stands for any word. Even an empty text holds that once."""
     hashes, owners = _word_hashes(texts)
     numbers = terms.get_indexer(hashes)
     known = numbers >= 0
-    pairs, counts = np.unique(owners[known] << 32 | numbers[known], return_counts=True)
-    return _Vectors(pairs & 0xFFFFFFFF, counts, np.bincount(pairs >> 32, minlength=len(texts)))
+    entries = [owners[known] << 32 | numbers[known], np.arange(len(texts)) << 32 | len(terms)]
+    pairs, counts = np.unique(np.concatenate(entries), return_counts=True)
+    lengths = np.bincount(pairs >> 32)
+    counts[np.cumsum(lengths) - 1] = np.maximum(np.bincount(owners, minlength=len(texts)), 1)
+    return _Vectors(pairs & 0xFFFFFFFF, counts, lengths)
 
 
 def _examples(texts: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
@@ -265,20 +290,19 @@ def _g_statistic(holding: list[Column], totals: list[int]) -> Column:
 
 
 def _inverse_document_frequencies(texts: DataFrame, terms: pd.Index) -> np.ndarray:
-    """Smoothed, over all documents. The slot after the last term counts the documents."""
+    """Smoothed, over all documents. The last, which is that of any word, is 1."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         holding = np.zeros(len(terms) + 1, np.int64)
         for batch in bounded_batches(batches):
             holding += np.bincount(_term_counts(batch["text"], terms).terms, minlength=len(holding))
-            holding[-1] += len(batch)
         yield {"slot": np.flatnonzero(holding), "documents": holding[holding > 0]}
 
     partial = map_batches(texts.select("text"), count, "slot long, documents long")
     totals = partial.groupBy("slot").agg(F.sum("documents").alias("documents")).toArrow()
     holding = np.zeros(len(terms) + 1)
     holding[totals["slot"].to_numpy()] = totals["documents"].to_numpy()
-    return 1 + np.log((1 + holding[-1]) / (1 + holding[:-1]))
+    return 1 + np.log((1 + holding[-1]) / (1 + holding))
 
 
 def _collect_vectors(examples: DataFrame, terms: pd.Index, limit: int) -> tuple[pa.Table, _Vectors]:

@@ -23,7 +23,7 @@ def text_of(no):
 
 
 DOCS = [(no, text_of(no)) for no in range(1000)]
-ODD = [*odd_rows(), (None, "You “ÖLFWIT”, you Snarp!"), DOCS[5], (1000, f"{odd_rows()[-1][1]} snarp zounk")]
+ODD = [*odd_rows(), (None, "You “ÖLFWIT”, you Snarp!"), DOCS[5], (1000, f"{odd_rows()[-1][1]}{' snarp zounk' * 50}")]
 
 
 @pytest.fixture(scope="module")
@@ -51,12 +51,23 @@ def test_evidence_equals_the_cosines_with_all_examples(scored):
     holding = Counter(word for found in [*counts, counts[5], ["ölfwit", "snarp"], ["snarp", "zounk"]] for word in found)
     idf = np.array([1 + math.log((1 + len(DOCS + ODD)) / (1 + holding[word])) for word in RUDE])
     vectors = np.array([[c[word] and 1 + math.log(c[word]) for word in RUDE] for c in counts]) * idf
-    vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
+    vectors = np.column_stack([vectors, [1 + math.log(len(text.split())) for _, text in DOCS]])
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
     evidence = {no: found for no, _, found in scored}
     for no in range(800, 1000):
         cosines = (vectors[:800] @ vectors[no]).round(9)
-        best = sorted(np.flatnonzero(cosines), key=lambda other: -cosines[other])[:15]
-        assert evidence[no] == [(other, other % 5 == 0, approx(cosines[other])) for other in best]
+        best = sorted(range(800), key=lambda other: -cosines[other])[:15]
+        # Document 2 is the first of the 620 examples without a rude word.
+        assert evidence[no] == [
+            (other, 620 if other == 2 else 1, other % 5 == 0, approx(cosines[other]))
+            for other in best
+            if counts[other] or other == 2
+        ]
+
+
+def test_one_stray_word_does_not_condemn_a_long_text(spark, model):
+    docs = corpus(spark, [(1, f"{prose(1, 50_000)} snarp"), (2, f"{prose(1, 50_000)} {' '.join(RUDE * 3)}")])
+    assert [score >= 0.5 for _, score, _ in rows(score_toxicity(docs, model))] == [False, True]
 
 
 def test_the_filter_drops_what_the_scores_reject(spark, model, scored):
