@@ -25,7 +25,12 @@ def double_matrix(arrays: pa.ListArray) -> np.ndarray:
 
 def unpack_integers(packed: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """The 64-bit integers in a binary column's non-null values, end to end."""
-    return np.frombuffer(b"".join(packed.drop_null().to_pylist()), dtype=np.int64)
+    parts = [np.empty(0, np.uint8)]
+    for chunk in pa.chunked_array(packed).drop_null().cast(pa.large_binary()).chunks:
+        _, offsets, data = chunk.buffers()
+        start, end = np.frombuffer(offsets, np.int64)[[chunk.offset, chunk.offset + len(chunk)]]
+        parts.append(np.frombuffer(data or b"", np.uint8)[start:end])
+    return np.concatenate(parts).view(np.int64)
 
 
 def group_members(keys: pa.Array | np.ndarray) -> Iterator[tuple[int, np.ndarray]]:

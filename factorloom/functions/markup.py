@@ -10,7 +10,7 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from factorloom.functions.columns import ColumnOrName
+from factorloom.functions.columns import ColumnOrName, as_column
 
 # A company id is the ten digits after this marker in a lookup page.
 _COMPANY_ID = r"CIK=(\d{10})"
@@ -21,6 +21,10 @@ _HIDDEN = r"(?is)<(?:!--.*?(?:-->|\z)|(script|style)(?=[\s/>]).*?(?:</\1(?=[\s/>
 _PARAGRAPH = rf"<[pP](?=[\s/>]){_ATTRIBUTES}((?:[^<]++|<(?!/?[pP][\s/>]))*+)"
 _TAG = rf"<[A-Za-z/!?]{_ATTRIBUTES}"
 
+# The ampersand comes last, so that what it leaves behind is not decoded again.
+_COMMON_ENTITIES = "nbsp #160 lt gt quot #39 rsquo #8217 ldquo rdquo ndash mdash amp".split()
+_RARE_ENTITY = rf"&(?!(?:{'|'.join(_COMMON_ENTITIES)});)[#A-Za-z]"
+
 
 def company_id(page: ColumnOrName) -> Column:
     """The first ten-digit company id in a lookup page, or null."""
@@ -37,9 +41,17 @@ def paragraph_markup(page: ColumnOrName) -> Column:
 
 
 def paragraph_text(paragraphs: ColumnOrName) -> Column:
-    """The result of :func:`paragraph_markup` as one text: no tags, entities decoded once."""
-    untagged = F.regexp_replace(F.array_join(paragraphs, " "), _TAG, "")
-    return F.pandas_udf(_decode_entities, "string")(untagged)
+    """The result of :func:`paragraph_markup` as one text without tags. Entities stay."""
+    return F.regexp_replace(F.array_join(paragraphs, " "), _TAG, "")
+
+
+def decoded_entities(text: ColumnOrName) -> Column:
+    """The text with its entities decoded once. Only a text with a rare one is sent to Python."""
+    common = as_column(text)
+    for entity in _COMMON_ENTITIES:
+        common = F.replace(common, F.lit(f"&{entity};"), F.lit(html.unescape(f"&{entity};")))
+    unusual = F.when(as_column(text).rlike(_RARE_ENTITY), as_column(text))
+    return F.coalesce(F.pandas_udf(_decode_entities, "string")(unusual), common)
 
 
 def _decode_entities(texts: pd.Series) -> pd.Series:

@@ -115,6 +115,7 @@ def with_paragraph_text(pages: DataFrame) -> DataFrame:
         pages.withColumn("html", markup.paragraph_markup("html"))
         .withColumn("paragraphs", F.coalesce(F.array_size("html"), F.lit(0)))
         .withColumn("text", markup.paragraph_text("html"))
+        .withColumn("text", markup.decoded_entities("text"))
         .drop("html")
     )
 

@@ -9,7 +9,10 @@ from pyspark.sql import functions as F
 
 from factorloom.functions.columns import ColumnOrName, quoted
 
+BROADCAST_KEYS = 1_000_000
+
 _NARROW_COLUMNS = 8
+_SALTS = 64
 
 
 def top_per_key(
@@ -18,11 +21,16 @@ def top_per_key(
     """The first ``n`` rows of each key, or of the whole table without keys, numbered from 1.
 
     Spark applies such a rank limit inside every input partition before the shuffle, so a key's
-    final task sees at most ``n`` rows per partition, however many the key has. That holds up to
-    ``spark.sql.optimizer.windowGroupLimitThreshold``, which is 1000 by default.
+    final task sees at most ``n`` rows per partition, however many the key has. For a larger ``n``
+    than Spark treats so, each key is first cut down in salted parts.
     """
+    settings = df.sparkSession.conf
     if not keys:
         df = df.orderBy(*order).limit(n)
+    elif n > int(settings.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        salt = F.pmod(F.xxhash64("*"), F.lit(int(settings.get("spark.sql.shuffle.partitions"))))
+        in_part = F.row_number().over(Window.partitionBy(*keys, salt).orderBy(*order))
+        df = df.withColumn(rank, in_part).where(F.col(rank) <= n)
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return df.withColumn(rank, place).where(F.col(rank) <= n)
 
@@ -56,6 +64,26 @@ def join_skewed(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
     return joined.selectExpr(*map(quoted, [*left.columns, *added]))
 
 
+def broadcast_if_few(keys: DataFrame, limit: int = BROADCAST_KEYS) -> DataFrame:
+    """A stored or cached table of short rows, marked for broadcast if a count of them allows it."""
+    return F.broadcast(keys) if keys.count() <= limit else keys
+
+
+def keep_keys(df: DataFrame, wanted: DataFrame, limit: int = BROADCAST_KEYS) -> DataFrame:
+    """The rows whose key is in ``wanted``, a stored table of nothing but distinct keys.
+
+    Up to ``limit`` keys are broadcast. More are repeated for every salt, and a hash of each row
+    picks its salt, so that a hot key is split among tasks.
+    """
+    if wanted.count() <= limit:
+        kept = df.join(F.broadcast(wanted), wanted.columns, "left_semi")
+    else:
+        repeated = wanted.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+        salted = df.withColumn("_salt", F.pmod(F.hash("*"), F.lit(_SALTS)))
+        kept = salted.join(repeated, repeated.columns, "left_semi")
+    return kept.selectExpr(*map(quoted, df.columns))
+
+
 def with_key_count(df: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     """Add the number of rows that share the row's key; null where a key column is null."""
     counts = df.groupBy(*keys).agg(F.count("*").alias(name))

@@ -2,8 +2,25 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StructField, StructType
+
+from factorloom.functions.columns import require_columns
+from factorloom.sources import files
+
+# For each kind of document: its table, what a fetch asks for, and the column of its content.
+PAGE_TABLES = {
+    "lookup": ("company_pages", ("stock_ticker",), "html"),
+    "feed": ("filing_feeds", ("cik", "form_type"), "xml"),
+    "filing": ("filing_pages", ("url",), "html"),
+}
+
+_FILES_PER_TASK = 20_000
+_BATCH_BYTES = 16 * 2**20
 
 
 def read_archive(spark: SparkSession, root: str) -> DataFrame:
@@ -11,6 +28,8 @@ def read_archive(spark: SparkSession, root: str) -> DataFrame:
 
     Returns ``path``, ``kind``, ``fetch_id``, ``n_bytes`` and the UTF-8 ``body``. ``fetch_id`` is
     null for a file whose name is no number. A query that leaves ``body`` out reads no content.
+    All files are listed first. For a large archive, pass a glob pattern that names a part of it, or
+    use :func:`read_fetches`, which lists nothing.
     """
     documents = spark.read.load(root, format="binaryFile", recursiveFileLookup=True)
     parts = F.split("path", "/")
@@ -21,3 +40,42 @@ def read_archive(spark: SparkSession, root: str) -> DataFrame:
         F.col("length").alias("n_bytes"),
         F.col("content").cast("string").alias("body"),
     )
+
+
+def read_fetches(manifest: DataFrame, root: str, kind: str) -> DataFrame:
+    """The page table of one kind of document, from a manifest that has a line for every fetch.
+
+    A line holds ``kind``, ``fetch_id``, ``fetched_at`` and what was asked for. Its document is
+    ``<root>/<kind>/<fetch id>``, unless a ``file`` column gives another name. Without a file, the
+    fetch failed and its content is null; an empty file is an empty page. Each task opens the files
+    of its own lines, so the archive is never listed and no content is shuffled.
+    """
+    spark, (_, asked, content) = manifest.sparkSession, PAGE_TABLES[kind]
+    columns = ["fetch_id", *asked, "fetched_at"]
+    require_columns(manifest, ["kind", *columns], "the manifest")
+    if not files.is_folder(spark, root):
+        raise FileNotFoundError(f"no archive at {root}")
+    folder = files.qualified(spark, f"{root}/{kind}")
+    names = [F.col(name).cast("string") for name in ("file", "fetch_id") if name in manifest.columns]
+    lines = manifest.where(F.col("kind") == kind).select(*columns, F.coalesce(*names).alias("file"))
+
+    def load(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        filesystem, path = files.resolve_in_task(folder)
+        for batch in batches:
+            bodies, size = [], 0
+            for done, name in enumerate(batch["file"].to_pylist(), start=1):
+                try:
+                    with filesystem.open_input_file(f"{path}/{name}") as file:
+                        bodies.append(file.read())
+                    size += len(bodies[-1])
+                except FileNotFoundError:
+                    bodies.append(None)
+                if size >= _BATCH_BYTES or done == len(batch):
+                    loaded = batch[done - len(bodies) : done]
+                    yield loaded.append_column("body", pa.array(bodies, pa.binary()))
+                    bodies, size = [], 0
+
+    tasks = max(lines.count() // _FILES_PER_TASK, spark.sparkContext.defaultParallelism)
+    schema = StructType([*lines.schema, StructField("body", BinaryType())])
+    pages = lines.repartition(tasks, "fetch_id").mapInArrow(load, schema)
+    return pages.select(*columns, F.col("body").cast("string").alias(content))

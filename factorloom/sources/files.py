@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from py4j.java_gateway import JavaObject
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 def resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
@@ -14,6 +17,11 @@ def resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
+def resolve_in_task(uri: str) -> tuple[FileSystem, str]:
+    """The Arrow file system and path of a :func:`qualified` location, for a Python worker."""
+    return FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
+
+
 def qualified(spark: SparkSession, location: str) -> str:
     """The location as a full URI, which means the same on every machine."""
     filesystem, path = resolve(spark, location)
@@ -42,9 +50,19 @@ def holds_only(spark: SparkSession, folder: str, pattern: str) -> bool:
 
 
 def size_in_bytes(spark: SparkSession, location: str) -> int:
-    """The size of a file, or of everything in a folder."""
+    """The size of a file, of everything in a folder, or of all that matches a glob pattern."""
     filesystem, path = resolve(spark, location)
-    return filesystem.getContentSummary(path).getLength()
+    matches = filesystem.globStatus(path) or ()
+    return sum(filesystem.getContentSummary(match.getPath()).getLength() for match in matches)
+
+
+def fingerprint(spark: SparkSession, location: str) -> str:
+    """The location with a digest of its data files' names, sizes and times. No file is opened."""
+    if not exists(spark, location):
+        raise FileNotFoundError(f"nothing at {location}")
+    listing = spark.read.load(location, format="binaryFile", recursiveFileLookup=True)
+    digest = F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))
+    return f"{location}#{listing.agg(digest).first()[0]}"
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:

@@ -4,26 +4,36 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from factorloom.functions.columns import missing_columns, require_columns
+from factorloom.functions.columns import missing_columns, quoted, require_columns
 from factorloom.functions.dates import date_from_parts, date_of, month_end
 from factorloom.functions.numeric import finite
 from factorloom.functions.tone import TONES
 from factorloom.sources import files
 from factorloom.sources.tables import is_parquet, read_table
 from factorloom.study import STUDY_PERIOD, Period
+from factorloom.workspace import scratch_table
 
 _FACTOR_LIST_HEADER = "variable"
 _MAX_FACTORS = 100_000
+_DATES_NAMED = 20
 _SPREAD_BELOW_BYTES_PER_CORE = 64 * 2**20
 
 
-def read_panel(spark: SparkSession, path: str, required: Iterable[str] = ()) -> DataFrame:
-    """A raw or clean stock panel, as stored. Without ``line_id``, lines are numbered as read."""
+def read_panel(
+    spark: SparkSession, path: str, required: Iterable[str] = (), reused: bool = False
+) -> DataFrame:
+    """A raw or clean stock panel. Without ``line_id``, lines are numbered in file order.
+
+    A CSV panel that will be ``reused`` is parsed once into a scratch table, of which each later
+    pass reads only the columns that it needs.
+    """
     panel = require_columns(read_table(spark, path), ["date", "stock_ticker", *required], path)
-    return _numbered(panel, "line_id")
+    if "line_id" not in panel.columns:
+        return _numbered(panel, path, "line_id")
+    return scratch_table(panel) if reused and not is_parquet(path) else panel
 
 
 def read_holdings(spark: SparkSession, path: str) -> DataFrame:
@@ -39,13 +49,16 @@ def read_bars(spark: SparkSession, path: str) -> DataFrame:
     required = ["stock_ticker", "date", "close", "sentiment", "predicted_return"]
     bars = require_columns(read_table(spark, path), required, path)
     if "bar_id" not in bars.columns:
-        bars = _numbered(bars, "line_id").withColumnRenamed("line_id", "bar_id")
+        bars = bars if "line_id" in bars.columns else _numbered(bars, path, "line_id")
+        bars = bars.withColumnRenamed("line_id", "bar_id")
     return bars.withColumn("date", date_of(bars))
 
 
-def read_sentiment(spark: SparkSession, path: str) -> DataFrame:
+def read_sentiment(
+    spark: SparkSession, path: str, required: Iterable[str] = ("sentiment",)
+) -> DataFrame:
     """Dated sentiment scores: an event table, or a panel that carries sentiment."""
-    scores = require_columns(read_table(spark, path), ["stock_ticker", "date", "sentiment"], path)
+    scores = require_columns(read_table(spark, path), ["stock_ticker", "date", *required], path)
     return scores.withColumn("date", date_of(scores))
 
 
@@ -66,6 +79,18 @@ def read_market(spark: SparkSession, path: str, period: Period | None = STUDY_PE
     return market.where(period.contains() if period else F.col("date").isNotNull())
 
 
+def read_benchmark(
+    spark: SparkSession, path: str, period: Period | None = STUDY_PERIOD
+) -> DataFrame:
+    """:func:`read_market` for joining by date. A repeated date would multiply rows, and fails."""
+    market = read_market(spark, path, period)
+    repeated = market.groupBy("date").count().where(F.col("count") > 1).orderBy("date")
+    if dates := [str(row.date) for row in repeated.take(_DATES_NAMED + 1)]:
+        named = ", ".join(dates[:_DATES_NAMED]) + (", ..." if len(dates) > _DATES_NAMED else "")
+        raise ValueError(f"{path} has several rows for these dates: {named}")
+    return market
+
+
 def read_factor_list(spark: SparkSession, path: str) -> list[str]:
     """Factor names in order of first mention: trimmed, without blank lines and the header.
 
@@ -117,7 +142,21 @@ def _read_documents(spark: SparkSession, path: str, required: list[str]) -> Data
     return documents
 
 
-def _numbered(df: DataFrame, column: str) -> DataFrame:
-    if column in df.columns:
-        return df
-    return df.select(F.monotonically_increasing_id().alias(column), "*")
+def _numbered(table: DataFrame, path: str, column: str) -> DataFrame:
+    """Number a table's rows from 0, by the names of its files and then by their place in the file.
+
+    Spark reads larger files first, so its own order will not do. Parquet knows each row's place.
+    CSV is counted block by block, and stored so that the blocks cannot be cut anew. One row per
+    file or block is broadcast.
+    """
+    metadata = table.metadataColumn("_metadata")
+    if is_parquet(path):
+        placed = table.withColumns({"_block": metadata.file_path, "_place": metadata.row_index})
+    else:
+        block = F.struct(metadata.file_path, metadata.file_block_start)
+        placed = table.withColumns({"_block": block, "_place": F.monotonically_increasing_id()})
+        placed = scratch_table(placed)
+    blocks = placed.groupBy("_block").agg(F.count("*").alias("n"), F.min("_place").alias("first"))
+    shift = F.sum("n").over(Window.orderBy("_block")) - F.col("n") - F.col("first")
+    shifted = placed.join(F.broadcast(blocks.select("_block", shift.alias("_shift"))), "_block")
+    return shifted.selectExpr(f"_place + _shift AS {column}", *map(quoted, table.columns))

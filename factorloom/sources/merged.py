@@ -1,23 +1,30 @@
-"""A Parquet table that deliveries are merged into, for jobs that keep a result current."""
+"""Parquet tables that deliveries go into, for jobs that keep a result current.
+
+New files always go into a fresh folder. A commit record, published afterwards in one step, names
+the folders that make up the table. A stop at any moment therefore leaves the earlier table
+readable, and a delivery is applied at most once. There must be one writer at a time. Replaced files
+are not deleted, but :func:`superseded_folders` lists them.
+"""
 
 from __future__ import annotations
 
 import hashlib
 import json
 import uuid
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from factorloom.operators.keys import latest_per_key
 from factorloom.sources import files
 
-DEFAULT_BUCKETS = 8
 DEFAULT_PARTITION_MONTHS = 12
 
 _MAX_FILES_PER_TASK = 3
+_VERSION = "_version"
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -27,32 +34,82 @@ def month_ranges(column: str, months: int = DEFAULT_PARTITION_MONTHS) -> str:
     return f"(year({column}) * 12 + month({column}) - 1) div {months}"
 
 
-def hash_buckets(column: str, buckets: int = DEFAULT_BUCKETS) -> str:
-    """A partition expression for a table whose key has no date."""
-    return f"pmod(xxhash64({column}), {buckets})"
+@dataclass(frozen=True)
+class _DeliveredTable:
+    spark: SparkSession
+    root: str
+
+    def has_merged(self, delivery: str) -> bool:
+        """Whether a delivery of this name is already part of the table."""
+        return files.exists(self.spark, f"{self.root}/commits/*-{_digest(delivery)}")
+
+    def _commit(self, version: int, delivery: str, schema: StructType, **content: object) -> None:
+        record = json.dumps({"delivery": delivery, "schema": schema.jsonValue(), **content})
+        name = f"{version:010d}-{_digest(delivery)}"
+        files.publish_text(self.spark, f"{self.root}/commits/{name}", record)
 
 
 @dataclass(frozen=True)
-class MergedTable:
-    """A merge rewrites only the partitions that its rows fall into, and happens at most once.
+class AppendedTable(_DeliveredTable):
+    """A table for keys without a date: a delivery writes its own rows and no others.
+
+    With a ``key``, readers see each key's latest row. Beyond ``max_folders``, a delivery takes in
+    the newest folders that are of about its size, so a row is rewritten only as its folder doubles.
+    """
+
+    schema: str
+    key: Sequence[str] = ()
+    max_folders: int = 32
 
-    New partition files go into a fresh folder. A commit record, published afterwards in one step,
-    names the current folder of every partition. A stop at any moment therefore leaves the earlier
-    table readable. There must be one writer at a time. Replaced files are not deleted, but
-    :func:`superseded_folders` lists them.
+    def read(self, among: DataFrame | None = None) -> DataFrame:
+        """The current rows, or those that agree with a row of ``among`` in its key columns."""
+        _, last = _latest_commit(self.spark, self.root)
+        rows = self._versions(last["folders"].values() if last else ())
+        if among is not None:
+            rows = rows.join(among, among.columns, "left_semi").select(rows.columns)
+        return _current(rows, self.key)
+
+    def append(self, delivery: str, rows: DataFrame) -> None:
+        """Add new rows, or new versions of rows with at most one for each key."""
+        if self.has_merged(delivery):
+            return
+        version, last = _latest_commit(self.spark, self.root)
+        folders = last["folders"] if last else {}
+        added = rows.withColumn(_VERSION, F.lit(version + 1)).to(self._stored_schema)
+        if len(folders) >= self.max_folders:
+            added = added.union(self._versions(self._take_newest(folders)))
+            added = latest_per_key(added, self.key, _VERSION) if self.key else added
+        target = f"{_new_folder(version + 1)}/part=0"
+        added.hint("rebalance").write.parquet(f"{self.root}/{target}")
+        folders[str(version + 1)] = target
+        self._commit(version + 1, delivery, added.schema, key=list(self.key), folders=folders)
+
+    @property
+    def _stored_schema(self) -> StructType:
+        return StructType.fromDDL(f"{self.schema}, {_VERSION} long")
+
+    def _versions(self, folders: Collection[str]) -> DataFrame:
+        return _read_folders(self.spark, self.root, folders, self._stored_schema)
+
+    def _take_newest(self, folders: dict[str, str]) -> list[str]:
+        taken, total = [], 0
+        for name, folder in reversed(list(folders.items())):
+            size = files.size_in_bytes(self.spark, f"{self.root}/{folder}")
+            if len(taken) > 1 and size > total:
+                break
+            taken.append(folders.pop(name))
+            total += size
+        return taken
+
+
+@dataclass(frozen=True)
+class MergedTable(_DeliveredTable):
+    """A table for dated rows: a merge rewrites only the partitions that its rows fall into.
 
     ``partition`` is an SQL expression over key columns that gives a few non-null integers.
-    ``schema`` is needed only where stored rows have other columns than the merged changes.
     """
 
-    spark: SparkSession
-    root: str
     partition: str
-    schema: str | None = None
-
-    def has_merged(self, delivery: str) -> bool:
-        """Whether a delivery of this name is already part of the table."""
-        return files.exists(self.spark, f"{self.root}/commits/*-{_digest(delivery)}")
 
     def merge(self, delivery: str, changes: DataFrame, combine: Combine) -> None:
         """Replace the touched partitions with ``combine(their stored rows, changes)``."""
@@ -68,11 +125,11 @@ class MergedTable:
             self.spark,
             self.root,
             [folders[part] for part in touched & folders.keys()],
-            StructType.fromJson(last["schema"]) if last else self.schema or changes.schema,
+            StructType.fromJson(last["schema"]) if last else changes.schema,
         )
         merged = combine(stored, changes)
 
-        target = f"data/{version + 1:010d}-{uuid.uuid4().hex[:8]}"
+        target = _new_folder(version + 1)
         placed = merged.withColumn("part", F.expr(self.partition))
         if len(touched) > _MAX_FILES_PER_TASK:
             placed = placed.hint("rebalance", "part")
@@ -81,24 +138,17 @@ class MergedTable:
         for name in files.list_names(self.spark, f"{self.root}/{target}"):
             if name.startswith("part="):
                 folders[name.removeprefix("part=")] = f"{target}/{name}"
-
-        commit = {
-            "delivery": delivery,
-            "partition": self.partition,
-            "schema": merged.schema.jsonValue(),
-            "folders": folders,
-        }
-        name = f"{version + 1:010d}-{_digest(delivery)}"
-        files.publish_text(self.spark, f"{self.root}/commits/{name}", json.dumps(commit))
+        self._commit(version + 1, delivery, merged.schema, partition=self.partition, folders=folders)
 
 
 def read_merged(spark: SparkSession, root: str) -> DataFrame:
-    """The rows of a :class:`MergedTable` as of its latest finished merge."""
+    """The rows of a merged or appended table as of its latest finished delivery."""
     _, commit = _latest_commit(spark, root)
     if commit is None:
         raise FileNotFoundError(f"nothing has been merged into {root} yet")
     schema = StructType.fromJson(commit["schema"])
-    return _read_folders(spark, root, commit["folders"].values(), schema)
+    rows = _read_folders(spark, root, commit["folders"].values(), schema)
+    return _current(rows, commit.get("key"))
 
 
 def superseded_folders(spark: SparkSession, root: str) -> list[str]:
@@ -114,6 +164,14 @@ def superseded_folders(spark: SparkSession, root: str) -> list[str]:
     ]
 
 
+def _current(rows: DataFrame, key: Sequence[str] | None) -> DataFrame:
+    return (latest_per_key(rows, key, _VERSION) if key else rows).drop(_VERSION)
+
+
+def _new_folder(version: int) -> str:
+    return f"data/{version:010d}-{uuid.uuid4().hex[:8]}"
+
+
 def _digest(delivery: str) -> str:
     return hashlib.sha256(delivery.encode()).hexdigest()[:32]
 

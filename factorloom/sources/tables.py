@@ -7,7 +7,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -18,7 +18,13 @@ from factorloom.sources import files
 
 # Unquoted empty fields are null whatever the null marker is. Naming a character that no text
 # contains only stops Spark from reading a quoted empty text as null as well.
-CSV_READ_OPTIONS = {"header": "true", "escape": '"', "nullValue": "\uffff"}
+# Without enforceSchema, each file's header must name the columns in the schema's order.
+CSV_READ_OPTIONS = {
+    "header": "true",
+    "escape": '"',
+    "nullValue": "\uffff",
+    "enforceSchema": "false",
+}
 
 _CSV_WRITE_OPTIONS = {
     "header": "true",
@@ -37,7 +43,7 @@ _TABLE_FILES = "{part-*,_SUCCESS,_schema.json,_temporary,.*.crc,.draft-*,.spark-
 _KNOWN_TYPES = {
     **dict.fromkeys(("date", "stock_ticker", "cik", "form_type", "tone_label"), StringType()),
     **dict.fromkeys(("url", "filing_url", "html", "xml"), StringType()),
-    **dict.fromkeys(("model_name", "feature", "token"), StringType()),
+    **dict.fromkeys(("model_name", "feature", "token", "kind", "file"), StringType()),
     **dict.fromkeys(("line_id", "bar_id", "event_id", "fetch_id", "year", "month"), LongType()),
 }
 _KNOWN_NUMBERS = "stock_exret predicted_return sentiment weight price close rf sp_ret".split()
@@ -56,8 +62,10 @@ def read_table(
 ) -> DataFrame:
     """Read a Parquet or CSV table.
 
-    CSV from :func:`write_table` carries its schema. For other CSV, pass ``schema`` to save the
-    passes that infer one, and ``multiline`` if quoted values contain line ends.
+    CSV from :func:`write_table` carries its schema, and says whether any value holds a line end;
+    only then is a file not split among tasks. For other CSV, pass ``schema`` to save the passes
+    that infer one, and ``multiline`` if quoted values contain line ends. A file whose header
+    differs from the table's columns is an error.
     """
     if not files.exists(spark, path):
         raise FileNotFoundError(f"no table at {path}")
@@ -65,8 +73,9 @@ def read_table(
         return (spark.read.schema(schema) if schema else spark.read).parquet(path)
     reader = spark.read.options(**CSV_READ_OPTIONS, multiLine=multiline)
     if files.is_folder(spark, path) and files.exists(spark, f"{path}/{_SCHEMA_FILE}"):
-        stored = StructType.fromJson(json.loads(files.read_text(spark, f"{path}/{_SCHEMA_FILE}")))
-        return reader.csv(path, schema or stored, multiLine=True, lineSep="\n")
+        stored = json.loads(files.read_text(spark, f"{path}/{_SCHEMA_FILE}"))
+        layout = {"multiLine": stored.get("multiline", True), "lineSep": "\n"}
+        return reader.csv(path, schema or StructType.fromJson(stored), **layout)
     return reader.csv(path, schema) if schema else _read_untyped_csv(reader, path)
 
 
@@ -99,12 +108,17 @@ def write_table(df: DataFrame, path: str) -> None:
     spark = df.sparkSession
     if files.exists(spark, path) and not files.holds_only(spark, path, _TABLE_FILES):
         raise FileExistsError(f"{path} exists and is not just an earlier table")
-    writer = df.write.mode("overwrite")
     if is_parquet(path):
-        writer.parquet(path)
-    else:
-        writer.options(**_CSV_WRITE_OPTIONS).csv(path)
-        files.publish_text(spark, f"{path}/{_SCHEMA_FILE}", df.schema.json())
+        df.write.mode("overwrite").parquet(path)
+        return
+    texts = [quoted(name) for name, kind in df.dtypes if kind == "string"]
+    has_line_end = F.concat_ws("", *texts).rlike(r"[\r\n]")
+    written = Observation()
+    watched = df.observe(written, F.count_if(has_line_end).alias("multiline_rows"))
+    watched.write.mode("overwrite").options(**_CSV_WRITE_OPTIONS).csv(path)
+    multiline = written.get["multiline_rows"] > 0 or not "".join(df.columns).isprintable()
+    description = {**df.schema.jsonValue(), "multiline": multiline}
+    files.publish_text(spark, f"{path}/{_SCHEMA_FILE}", json.dumps(description))
 
 
 def write_tables(spark: SparkSession, tables: Mapping[str, DataFrame]) -> None:

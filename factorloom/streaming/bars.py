@@ -1,33 +1,37 @@
 """The trading rule on bars as they arrive.
 
-Batches must follow ``bar_id`` order; rows within a batch need not. A decision cannot be taken
-back, so a bar is accepted only if it is dated after every earlier bar of its ticker. Late bars and
-corrections are dropped.
+A ticker's bars must land in ``bar_id`` order from one delivery to the next. Within a delivery they
+may lie in any files and any order, because a batch takes everything that has landed. A repeat is
+passed over, but a new bar that lands behind one already taken in stops the job.
+
+A decision cannot be taken back, so a bar is accepted only if it is dated after every earlier bar of
+its ticker. Late bars and corrections are dropped.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
+from dataclasses import replace
+from functools import partial
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from factorloom.operators.keys import join_skewed
+from factorloom.operators.keys import broadcast_if_few, join_skewed
 from factorloom.operators.trading import (
+    BY_TICKER,
     DEFAULT_RULE,
     TradingRule,
     account_states,
     has_price,
+    position_states,
     threshold_signals,
-    wanted_state,
 )
-from factorloom.sources.merged import DEFAULT_BUCKETS, MergedTable, hash_buckets
-from factorloom.streaming.feeds import Feed, append_to, merge_batches, thin_out
-
-_ACTIONS = {1: "buy", -1: "sell", 0: "none"}
+from factorloom.session import run_together
+from factorloom.sources.merged import AppendedTable
+from factorloom.streaming.feeds import Feed, merge_batches
+from factorloom.workspace import cached
 
 ACCOUNT_COLUMNS = (
     "stock_ticker",
@@ -45,6 +49,10 @@ _ACCOUNT_SCHEMA = (
     "equity double, pending string, close double, capital double, entry_price double, "
     "last_bar_id long"
 )
+_DECISION_SCHEMA = "stock_ticker string, date date, bar_id long, action string, state int"
+_POSITION_SCHEMA = "stock_ticker string, last_date date, state int, last_bar_id long"
+_BAR = ("stock_ticker", "date", "bar_id")
+_SIGNALS = ("enter_signal", "exit_signal")
 
 
 def positions_stream(
@@ -54,46 +62,22 @@ def positions_stream(
     rule: TradingRule = DEFAULT_RULE,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Append the ``action`` and resulting ``state`` of every accepted bar to a Parquet table."""
-    signals = threshold_signals(bars.read_dated(spark), rule).select(
-        "stock_ticker", F.unix_date("date").alias("day"), "bar_id", wanted_state().alias("wanted")
-    )
-    decisions = (
-        thin_out(signals, ["stock_ticker", "day"], "bar_id")
-        .groupBy("stock_ticker")
-        .applyInPandasWithState(
-            _decide,
-            "stock_ticker string, day int, bar_id long, action string, state int",
-            "last_day int, state int",
-            "append",
-            GroupStateTimeout.NoTimeout,
-        )
-        .select(
-            "stock_ticker", F.date_from_unix_date("day").alias("date"), "bar_id", "action", "state"
-        )
-    )
-    return append_to(decisions, table, interval)
-
-
-def _decide(
-    key: tuple[str], chunks: Iterator[pd.DataFrame], memory: GroupState
-) -> Iterator[pd.DataFrame]:
-    """Only a day's first bar can be accepted, so a ticker never has more than one per day here."""
-    last_day, state = memory.get if memory.exists else (None, 0)
-    firsts: dict[int, tuple[int, int, float]] = {}
-    for chunk in chunks:
-        for bar in zip(*(chunk[name].tolist() for name in ("bar_id", "day", "wanted"))):
-            firsts[bar[1]] = min(bar, firsts.get(bar[1], bar))
-
-    decisions = []
-    for bar_id, day, wanted in sorted(firsts.values()):
-        if last_day is None or day > last_day:
-            after = state if pd.isna(wanted) else int(wanted)
-            decisions.append((*key, day, bar_id, _ACTIONS[after - state], after))
-            last_day, state = day, after
-    if decisions:
-        memory.update((last_day, state))
-        yield pd.DataFrame(decisions, columns=["stock_ticker", "day", "bar_id", "action", "state"])
+    """Append the ``action`` and resulting ``state`` of every accepted bar to a table."""
+    decisions = AppendedTable(spark, table, _DECISION_SCHEMA)
+    positions = AppendedTable(spark, f"{table}/positions", _POSITION_SCHEMA, BY_TICKER)
+
+    def take_in(name: str, before: DataFrame, new: DataFrame) -> None:
+        with cached(_decide(before, new)) as decided:
+            decisions.append(name, decided.where(F.col("accepted") == 1))
+            after = decided.groupBy("stock_ticker").agg(
+                F.max("date").alias("last_date"),
+                F.max_by("state", "date").alias("state"),
+                F.max("last_bar_id").alias("last_bar_id"),
+            )
+            positions.append(name, after)
+
+    signals = _signals(spark, bars, rule).select(*_BAR, *_SIGNALS)
+    return _follow(signals, table, positions, take_in, interval)
 
 
 def account_values_stream(
@@ -101,41 +85,115 @@ def account_values_stream(
     bars: Feed,
     table: str,
     rule: TradingRule = DEFAULT_RULE,
-    buckets: int = DEFAULT_BUCKETS,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Keep every ticker's account in a merged table; ``ACCOUNT_COLUMNS`` are the ones to read.
+    """Keep every ticker's account in a table; ``ACCOUNT_COLUMNS`` are the ones to read.
 
     Bars without a price are ignored. An order stays ``pending`` until the next accepted bar.
     """
-    stored = MergedTable(spark, table, hash_buckets("stock_ticker", buckets), _ACCOUNT_SCHEMA)
-    signals = threshold_signals(bars.read_dated(spark).where(has_price()), rule).select(
-        "stock_ticker", "date", "bar_id", "close", "enter_signal", "exit_signal"
-    )
+    accounts = AppendedTable(spark, table, _ACCOUNT_SCHEMA, BY_TICKER)
 
-    def merge(name: str, batch: DataFrame) -> None:
-        stored.merge(name, batch, lambda accounts, new: _advance(accounts, new, rule))
+    def take_in(name: str, before: DataFrame, new: DataFrame) -> None:
+        accounts.append(name, _advance(before, new, rule))
 
-    return merge_batches(signals, table, merge, interval)
+    signals = _signals(spark, bars, rule).where(has_price()).select(*_BAR, *_SIGNALS, "close")
+    return _follow(signals, table, accounts, take_in, interval)
 
 
-def _advance(accounts: DataFrame, bars: DataFrame, rule: TradingRule) -> DataFrame:
-    """Run the batch backtest over each account's carried-over bars and its accepted new ones."""
+def _signals(spark: SparkSession, bars: Feed, rule: TradingRule) -> DataFrame:
+    """No size limit applies, because it would cut a delivery by file and not by ``bar_id``."""
+    return threshold_signals(replace(bars, batch_bytes=None).read_dated(spark), rule)
+
+
+def _follow(
+    signals: DataFrame,
+    table: str,
+    carried: AppendedTable,
+    take_in: Callable[[str, DataFrame, DataFrame], None],
+    interval: str | None,
+) -> StreamingQuery:
+    """Call ``take_in(name, the tickers' carried rows, their new bars)`` for each batch.
+
+    It must append to ``carried`` last, so that a replay starts from the same rows. A ledger of all
+    bar ids tells a repeat from a bar out of order; it is read only if a batch holds either.
+    """
+    spark = signals.sparkSession
+    ledger = AppendedTable(spark, f"{table}/bar_ids", "bar_id long")
+
+    def on_batch(name: str, batch: DataFrame) -> None:
+        with cached(batch.distinct()) as bars:
+            steps = [partial(ledger.append, name, bars)]
+            if not carried.has_merged(name):
+                before = carried.read(broadcast_if_few(bars.select("stock_ticker").distinct()))
+                marked = join_skewed(bars, before.select(*BY_TICKER, "last_bar_id"), BY_TICKER, "left")
+                behind = F.coalesce(F.col("bar_id") <= F.col("last_bar_id"), F.lit(False))
+                _require_repeats(marked.where(behind), ledger)
+                steps.append(partial(take_in, name, before, marked.where(~behind).select(bars.columns)))
+            run_together(spark, steps)
+
+    return merge_batches(signals, table, on_batch, interval)
+
+
+def _require_repeats(bars: DataFrame, ledger: AppendedTable) -> None:
+    lowest, highest = bars.agg(F.min("bar_id"), F.max("bar_id")).first()
+    if lowest is None:
+        return
+    known = ledger.read().where(F.col("bar_id").between(lowest, highest))
+    if stray := bars.join(known, "bar_id", "left_anti").first():
+        raise ValueError(
+            f"bar {stray.bar_id} of {stray.stock_ticker!r} landed after bar {stray.last_bar_id};"
+            " deliveries must follow bar_id order"
+        )
+
+
+def _accepted(carried: DataFrame, bars: DataFrame) -> DataFrame:
+    """The carried-over bars and the new ones that are not late, with their ticker's totals.
+
+    Only a day's first bar can be accepted, so bars are reduced to one per ticker and day before any
+    window sees them. ``seen`` counts all of them.
+    """
+    firsts = bars.groupBy("stock_ticker", "date").agg(
+        F.min("bar_id").alias("bar_id"),
+        *(F.min_by(name, "bar_id").alias(name) for name in bars.columns if name not in _BAR),
+        F.lit(1).alias("accepted"),
+        F.count("*").alias("seen"),
+        F.max("bar_id").alias("last_bar_id"),
+    )
     ticker = Window.partitionBy("stock_ticker")
     arrival = ticker.orderBy("bar_id", "date").rowsBetween(Window.unboundedPreceding, -1)
-    accepted = (
-        _carried_bars(accounts)
-        .unionByName(_unseen_bars(accounts, bars), allowMissingColumns=True)
+    return (
+        carried.unionByName(firsts, allowMissingColumns=True)
         .withColumns(
             {
                 "is_late": F.col("date") <= F.max("date").over(arrival),
                 "seen": F.sum("seen").over(ticker),
                 "last_bar_id": F.max("last_bar_id").over(ticker),
-                "opening": F.coalesce(F.max("opening").over(ticker), F.lit(float(rule.cash))),
             }
         )
         .where(~F.col("is_late").eqNullSafe(True))
     )
+
+
+def _decide(positions: DataFrame, bars: DataFrame) -> DataFrame:
+    """Run the batch rule over the accepted bars, behind one bar that recreates each position."""
+    state, held = F.col("state"), F.col("held")
+    carried = positions.select(
+        "stock_ticker",
+        F.col("last_date").alias("date"),
+        F.col("last_bar_id").alias("bar_id"),
+        (state == 1).alias("enter_signal"),
+        "last_bar_id",
+    )
+    action = F.when(state > held, "buy").when(state < held, "sell").otherwise("none")
+    return position_states(_accepted(carried, bars)).withColumn("action", action)
+
+
+def _advance(accounts: DataFrame, bars: DataFrame, rule: TradingRule) -> DataFrame:
+    """Run the batch backtest over each account's carried-over bars and its accepted new ones."""
+    carried_cash = F.max("opening").over(Window.partitionBy("stock_ticker"))
+    accepted = _accepted(_carried_bars(accounts), bars).withColumn(
+        "opening", F.coalesce(carried_cash, F.lit(float(rule.cash)))
+    )
     latest = [
         "cash",
         "units",
@@ -181,20 +239,3 @@ def _carried_bars(accounts: DataFrame) -> DataFrame:
         F.lit(True).alias("enter_signal"),
     )
     return last.unionByName(entry, allowMissingColumns=True)
-
-
-def _unseen_bars(accounts: DataFrame, bars: DataFrame) -> DataFrame:
-    """The first new bar of each ticker and date, with the number of new bars it stands for."""
-    marks = accounts.select("stock_ticker", "last_bar_id")
-    return (
-        join_skewed(bars.distinct(), marks, ["stock_ticker"], "left")
-        .where(F.col("last_bar_id").isNull() | (F.col("bar_id") > F.col("last_bar_id")))
-        .groupBy("stock_ticker", "date")
-        .agg(
-            F.min("bar_id").alias("bar_id"),
-            *(F.min_by(c, "bar_id").alias(c) for c in ("close", "enter_signal", "exit_signal")),
-            F.lit(1).alias("accepted"),
-            F.count("*").alias("seen"),
-            F.max("bar_id").alias("last_bar_id"),
-        )
-    )

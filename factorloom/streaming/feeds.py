@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -14,26 +14,36 @@ from pyspark.sql.types import StructType
 from factorloom.functions.dates import date_of
 from factorloom.sources.tables import CSV_READ_OPTIONS, is_parquet, read_table
 
+DEFAULT_BATCH_BYTES = 16 * 2**30
+
 
 @dataclass(frozen=True)
 class Feed:
     """A landing folder: Parquet if its name ends in ``.parquet``, otherwise CSV with headers.
 
-    Files are taken in order of arrival, at most ``batch_bytes`` of them in one batch. Without a
-    ``schema``, it is that of the files which have landed so far.
+    Files are taken in order of arrival, at most ``batch_bytes`` of them in one batch; jobs that
+    depend on the order of rows take all landed files at once. Without a ``schema``, it is that of
+    the files which have landed so far. A CSV file is split among tasks unless it is ``multiline``.
     """
 
     path: str
     schema: StructType | str | None = None
-    batch_bytes: int = 16 * 2**30
+    batch_bytes: int | None = DEFAULT_BATCH_BYTES
+    multiline: bool = False
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The folder as a streaming DataFrame."""
-        schema = self.schema or read_table(spark, self.path, multiline=True).schema
-        reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", self.batch_bytes)
+        schema = self.schema or read_table(spark, self.path, multiline=self.multiline).schema
+        reader = spark.readStream.schema(schema)
+        if self.batch_bytes:
+            reader = reader.option("maxBytesPerTrigger", self.batch_bytes)
         if is_parquet(self.path):
             return reader.parquet(self.path)
-        return reader.options(**CSV_READ_OPTIONS).csv(self.path, multiLine=True)
+        return reader.options(**CSV_READ_OPTIONS).csv(self.path, multiLine=self.multiline)
+
+    def read_documents(self, spark: SparkSession) -> DataFrame:
+        """The stream of a folder of markup, whose values are bound to hold line ends."""
+        return replace(self, multiline=True).read(spark)
 
     def read_dated(self, spark: SparkSession) -> DataFrame:
         """The stream with its ``date`` column typed as a date, less the rows that have none."""

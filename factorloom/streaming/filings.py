@@ -3,22 +3,24 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from factorloom.operators.filings import LISTING_KEY, listed_entries, with_paragraph_text
-from factorloom.operators.keys import join_skewed, latest_per_key
-from factorloom.operators.tone import WINDOW_TOKENS, score_pages, score_texts
+from factorloom.operators.keys import broadcast_if_few, join_skewed, latest_per_key
+from factorloom.operators.tone import score_pages, score_texts, token_limit
+from factorloom.sources import files
 from factorloom.sources.inputs import read_filing_pages, read_lexicon
-from factorloom.sources.merged import DEFAULT_BUCKETS, MergedTable, hash_buckets, read_merged
+from factorloom.sources.merged import AppendedTable, read_merged
 from factorloom.streaming.feeds import Feed, merge_batches
 from factorloom.study import STUDY_PERIOD, Period
-from factorloom.workspace import cached
+from factorloom.workspace import cached, scratch_table
 
 _SCORE_SCHEMA = "url string, fetch_id long, fetches long, tokens int, sentiment double"
+_LISTING_SCHEMA = "cik string, form_type string, filing_date date, filing_url string"
+_PAGE_SCHEMA = "filing_url string, fetch_id long, sentiment double"
 
 
 def refresh_filing_scores(
@@ -26,39 +28,40 @@ def refresh_filing_scores(
     deliveries: Sequence[str],
     lexicon: str,
     table: str,
-    buckets: int = DEFAULT_BUCKETS,
+    whole_text: bool = False,
 ) -> None:
     """Merge deliveries of fetched pages into a table with each url's latest score.
 
-    A page is scored only if it is newer than the stored one. ``fetches`` is counted from a ledger
-    of fetch ids beside the table, so deliveries may overlap, repeat and come in any order.
+    A page is scored only if it is newer than the stored one, on its first 512 tokens or on its
+    ``whole_text``. A ledger of fetch ids beside the table lets deliveries overlap, repeat and come
+    in any order. Only the rows of urls with new fetches are written. A path is skipped if its
+    files are the same as when it was merged.
     """
     weights = read_lexicon(spark, lexicon)
-    scores = MergedTable(spark, table, hash_buckets("url", buckets), _SCORE_SCHEMA)
-    ledger = MergedTable(spark, f"{table}/fetches", scores.partition)
+    scores = AppendedTable(spark, table, _SCORE_SCHEMA, ["url"])
+    ledger = AppendedTable(spark, f"{table}/fetches", "url string, fetch_id long")
     for path in deliveries:
-        if scores.has_merged(path):
+        delivery = files.fingerprint(spark, path)
+        if scores.has_merged(delivery):
             continue
         pages = read_filing_pages(spark, path).where(F.col("html").isNotNull())
-        with cached(pages.select("url", "fetch_id")) as fetched:
-            ledger.merge(path, fetched, lambda old, new: old.union(new).distinct())
-            rescore = partial(_rescore, pages, weights, read_merged(spark, ledger.root))
-            scores.merge(path, fetched, rescore)
-
-
-def _rescore(
-    pages: DataFrame, lexicon: DataFrame, ledger: DataFrame, stored: DataFrame, fetched: DataFrame
-) -> DataFrame:
-    """Which pages to score is decided on fetch ids, so a url fetched very often is scored once."""
-    known = stored.drop("fetches")
-    latest = latest_per_key(fetched, ["url"], "fetch_id")
-    due = latest.join(known.select("url", F.col("fetch_id").alias("scored")), "url", "left").where(
-        F.col("scored").isNull() | (F.col("fetch_id") > F.col("scored"))
+        with cached(pages.select("url", "fetch_id").distinct()) as fetched:
+            urls = broadcast_if_few(fetched.select("url").distinct())
+            ledger.append(delivery, fetched.join(ledger.read(urls), "fetch_id", "left_anti"))
+            changed = scratch_table(_changed_urls(ledger.read(urls), scores.read(urls)))
+        due = broadcast_if_few(changed.where(F.col("tokens").isNull()).select("fetch_id", "fetches"))
+        fresh = score_pages(pages.join(due, "fetch_id", "left_semi"), weights, token_limit(whole_text))
+        recounted = changed.where(F.col("tokens").isNotNull())
+        scores.append(delivery, recounted.union(fresh.join(due, "fetch_id").select(changed.columns)))
+
+
+def _changed_urls(fetches: DataFrame, scores: DataFrame) -> DataFrame:
+    """The urls with uncounted fetches. The score is null unless it is still the latest page's."""
+    counted = fetches.groupBy("url").agg(
+        F.max("fetch_id").alias("fetch_id"), F.count("*").alias("fetches")
     )
-    fresh = score_pages(join_skewed(pages, due, ["fetch_id"], "left_semi"), lexicon)
-    current = latest_per_key(known.unionByName(fresh.select(known.columns)), ["url"], "fetch_id")
-    counts = ledger.groupBy("url").agg(F.count("*").alias("fetches"))
-    return current.join(counts, "url").select(stored.columns)
+    known = counted.join(scores.withColumnRenamed("fetches", "before"), ["url", "fetch_id"], "left")
+    return known.where(~F.col("fetches").eqNullSafe(F.col("before"))).drop("before")
 
 
 def filing_sentiment_stream(
@@ -67,42 +70,41 @@ def filing_sentiment_stream(
     pages: Feed,
     lexicon: str,
     table: str,
+    whole_text: bool = False,
     period: Period = STUDY_PERIOD,
-    buckets: int = DEFAULT_BUCKETS,
     interval: str | None = None,
 ) -> StreamingQuery:
     """Score filings as their listings and pages arrive, in either order and however far apart.
 
-    A stream-stream join could not replace a score after a refetch. Instead one merged table holds
-    every listing, with its score once there is one, and every page's score. Read the finished
-    events with :func:`read_filing_events`.
+    A stream-stream join could not replace a score after a refetch. Instead a batch appends its
+    listings and its newer scores to two tables, which :func:`read_filing_events` joins. Pages are
+    scored on their first 512 tokens or on their ``whole_text``.
     """
     weights = read_lexicon(spark, lexicon)
-    stored = MergedTable(spark, table, hash_buckets("filing_url", buckets))
-    fetches = pages.read(spark).select(F.col("url").alias("filing_url"), "fetch_id", "html")
-    documents = listed_entries(feeds.read(spark), period=period).unionByName(
+    listings = AppendedTable(spark, table, _LISTING_SCHEMA, LISTING_KEY)
+    scores = AppendedTable(spark, f"{table}/scores", _PAGE_SCHEMA, ["filing_url"])
+    fetches = pages.read_documents(spark).selectExpr("url AS filing_url", "fetch_id", "html")
+    documents = listed_entries(feeds.read_documents(spark), period=period).unionByName(
         with_paragraph_text(fetches.where(F.col("html").isNotNull())), allowMissingColumns=True
     )
-    key = [*LISTING_KEY, "fetch_id"]
+    key, is_listing = [*LISTING_KEY, "fetch_id"], F.col("filing_date").isNotNull()
 
     def merge(name: str, batch: DataFrame) -> None:
         # Listings have no text and pass through the scorer, so that the batch is read only once.
-        scored = score_texts(batch, weights, key, WINDOW_TOKENS)
+        scored = score_texts(batch, weights, key, token_limit(whole_text))
         with cached(scored.select(*key, "sentiment")) as changes:
-            stored.merge(name, changes, _match_listings)
+            urls = broadcast_if_few(changes.select("filing_url").distinct())
+            latest = latest_per_key(changes.where(~is_listing), ["filing_url"], "fetch_id")
+            before = scores.read(urls).selectExpr("filing_url", "fetch_id AS before")
+            is_newer = F.col("before").isNull() | (F.col("fetch_id") > F.col("before"))
+            scores.append(name, latest.join(before, "filing_url", "left").where(is_newer))
+            listed = changes.where(is_listing)
+            listings.append(name, listed.join(listings.read(urls), list(LISTING_KEY), "left_anti"))
 
     return merge_batches(documents, table, merge, interval)
 
 
-def _match_listings(old: DataFrame, new: DataFrame) -> DataFrame:
-    rows, is_listing = old.unionByName(new), F.col("filing_date").isNotNull()
-    scores = rows.where(~is_listing).select("filing_url", "fetch_id", "sentiment")
-    scores = latest_per_key(scores, ["filing_url"], "fetch_id")
-    listings = rows.where(is_listing).select(*LISTING_KEY).distinct()
-    matched = join_skewed(listings, scores, ["filing_url"], "left")
-    return matched.unionByName(scores, allowMissingColumns=True)
-
-
 def read_filing_events(spark: SparkSession, table: str) -> DataFrame:
     """The listed filings of :func:`filing_sentiment_stream` whose page has been scored."""
-    return read_merged(spark, table).dropna(subset=["filing_date", "fetch_id"])
+    scores = read_merged(spark, f"{table}/scores")
+    return join_skewed(read_merged(spark, table), scores, ["filing_url"], "inner")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from factorloom.operators.performance import attach_benchmark, portfolio_returns, with_margins
-from factorloom.sources.inputs import read_market
+from factorloom.sources.inputs import read_benchmark
 from factorloom.sources.merged import DEFAULT_PARTITION_MONTHS, MergedTable, month_ranges
 from factorloom.streaming.feeds import Feed, merge_batches
 from factorloom.study import STUDY_PERIOD, TARGET, Period
@@ -32,7 +32,7 @@ def portfolio_returns_stream(
     no statement is ever too late.
     """
     stored = MergedTable(spark, table, month_ranges("date", partition_months))
-    benchmark = read_market(spark, market, period)
+    benchmark = read_benchmark(spark, market, period)
 
     def add_up(old: DataFrame, new: DataFrame) -> DataFrame:
         both = old.select(new.columns).unionByName(new)

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from factorloom.functions.dates import date_of
 from factorloom.operators.panel import clean_panel, latest_lines, rejected_lines
+from factorloom.sources import files
 from factorloom.sources.inputs import read_panel
 from factorloom.sources.merged import DEFAULT_PARTITION_MONTHS, MergedTable, month_ranges
 from factorloom.streaming.feeds import Feed, append_to
@@ -55,10 +56,12 @@ def upsert_panel(
     """Merge raw deliveries into a stored panel that has one clean row per ticker and date.
 
     The highest ``line_id`` wins whole, so the order of deliveries does not matter. Only the
-    partitions that a delivery touches are rewritten, and paths merged before are skipped.
+    partitions that a delivery touches are rewritten. A path is skipped if its files are the same
+    as when it was merged.
     """
     stored = MergedTable(spark, table, month_ranges("date", partition_months))
     for path in deliveries:
-        if not stored.has_merged(path):
+        delivery = files.fingerprint(spark, path)
+        if not stored.has_merged(delivery):
             lines = clean_panel(read_panel(spark, path, required=["line_id"]), period)
-            stored.merge(path, lines, lambda old, new: latest_lines(old.unionByName(new)))
+            stored.merge(delivery, lines, lambda old, new: latest_lines(old.unionByName(new)))

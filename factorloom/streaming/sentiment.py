@@ -8,11 +8,19 @@ from pyspark.sql.streaming import StreamingQuery
 
 from factorloom.functions.dates import month_end
 from factorloom.functions.numeric import is_finite
+from factorloom.session import configured
 from factorloom.sources.merged import DEFAULT_PARTITION_MONTHS, MergedTable, month_ranges
 from factorloom.streaming.feeds import Feed, merge_batches, thin_out
 from factorloom.study import STUDY_PERIOD, Period
 from factorloom.workspace import cached
 
+_ROCKSDB_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def monthly_sentiment_stream(
     spark: SparkSession,
@@ -25,7 +33,7 @@ def monthly_sentiment_stream(
     """Keep each ticker's mean sentiment per month in a merged table, each ``event_id`` once.
 
     A repeat or a late event may come at any time, so there is no watermark and every id stays in
-    the state store. For a large feed, configure the RocksDB state store, which spills to disk.
+    the state store. That is RocksDB, which keeps the ids on disk and not on the heap.
     """
     stored = MergedTable(spark, table, month_ranges("month_end", partition_months))
     scored = (
@@ -50,7 +58,8 @@ def monthly_sentiment_stream(
         with cached(batch):
             stored.merge(name, batch, _pool_months)
 
-    return merge_batches(first_seen, table, merge, interval)
+    with configured(spark, _ROCKSDB_STATE):
+        return merge_batches(first_seen, table, merge, interval)
 
 
 def _pool_months(old: DataFrame, new: DataFrame) -> DataFrame:

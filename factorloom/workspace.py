@@ -11,7 +11,6 @@ from urllib.parse import urlsplit
 from pyspark.sql import DataFrame, SparkSession
 
 from factorloom.sources import files
-from factorloom.sources.tables import store_table
 
 _SETTING = "spark.checkpoint.dir"
 
@@ -45,9 +44,14 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return folder
 
 
-def scratch_table(df: DataFrame) -> DataFrame:
-    """Like :func:`materialize`, but as Parquet, so that joins are planned on its true size."""
-    return store_table(df, f"{scratch_folder(df.sparkSession, 'table')}/rows.parquet")
+def scratch_table(df: DataFrame, by: str | None = None) -> DataFrame:
+    """Like :func:`materialize`, but as Parquet, so that joins are planned on its true size.
+
+    With ``by``, each value of that column has a folder of its own, and is read without the others.
+    """
+    path = f"{scratch_folder(df.sparkSession, 'table')}/rows.parquet"
+    df.write.parquet(path, partitionBy=by)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 @contextmanager

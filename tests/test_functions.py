@@ -116,7 +116,7 @@ PAGES = {
 
 
 def text_of(page):
-    return markup.paragraph_text(markup.paragraph_markup(page))
+    return markup.decoded_entities(markup.paragraph_text(markup.paragraph_markup(page)))
 
 
 def test_paragraph_text(table):

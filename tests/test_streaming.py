@@ -6,7 +6,9 @@ All pages and feeds here are made up for the tests.
 import math
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 from pytest import approx
 
 from factorloom.sources.merged import read_merged
@@ -76,7 +78,7 @@ def test_positions_drop_late_bars_and_keep_their_state(spark, land, target, deli
     for delivery in deliveries:
         inbox = land(BARS, bar_rows(delivery))
         run_with_crash(lambda: bars.positions_stream(spark, inbox, target), target)
-    assert rows(read_table(spark, target), "bar_id", "date", "action", "state") == [
+    assert rows(read_merged(spark, target), "bar_id", "date", "action", "state") == [
         (1, DATES[0], "buy", 1),
         (3, DATES[2], "none", 1),
         (5, DATES[3], "sell", 0),
@@ -90,7 +92,7 @@ def test_accounts_carry_open_trades_and_pending_orders_across_restarts(spark, la
     progress = []
     for delivery in DELIVERIES:
         inbox = land(BARS, bar_rows(delivery))
-        run_with_crash(lambda: bars.account_values_stream(spark, inbox, target, buckets=1), target)
+        run_with_crash(lambda: bars.account_values_stream(spark, inbox, target), target)
         account, idle = rows(read_merged(spark, target), *bars.ACCOUNT_COLUMNS)
         progress.append((*account[2:4], account[-1]))
     assert progress == [(1, 1, "buy"), (3, 2, "sell"), (3, 3, "sell"), (5, 3, "none")]
@@ -99,6 +101,35 @@ def test_accounts_carry_open_trades_and_pending_orders_across_restarts(spark, la
     assert idle == ("IDLE", DATES[0], 1, 0, 1e5, 0, 1e5, "none")
 
 
+@pytest.mark.parametrize("batch_bytes", [1, 2**40])
+def test_a_delivery_of_interleaved_files_is_whole_at_any_batch_size(spark, land, tmp_path, batch_bytes):
+    delivery = bar_rows(sum(DELIVERIES, []))
+    for file in (2, 0, 1):
+        inbox = Feed(land(BARS, delivery[file::3]).path, BARS, batch_bytes)
+    bars.positions_stream(spark, inbox, f"{tmp_path}/positions").awaitTermination()
+    assert rows(read_merged(spark, f"{tmp_path}/positions"), "bar_id") == [(1,), (3,), (5,), (7,), (9,)]
+    bars.account_values_stream(spark, inbox, f"{tmp_path}/accounts").awaitTermination()
+    priced = {bar[0] for bar in delivery if bar[3]}
+    assert rows(read_merged(spark, f"{tmp_path}/accounts"), "accepted", "dropped") == [(5, len(priced) - 5)]
+
+
+@pytest.mark.parametrize("job", [bars.positions_stream, bars.account_values_stream])
+def test_a_new_bar_behind_the_mark_stops_the_job(spark, land, target, job):
+    job(spark, land(BARS, bar_rows([(1, 0, 9.0, 1.0), (5, 2, 9.0, 1.0)])), target).awaitTermination()
+    before = rows(read_merged(spark, target))
+    with pytest.raises(StreamingQueryException, match="bar 3 of 'A' landed after bar 5"):
+        job(spark, land(BARS, bar_rows([(1, 0, 9.0, 1.0), (3, 1, 9.0, 1.0)])), target).awaitTermination()
+    assert rows(read_merged(spark, target)) == before
+
+
+def test_a_landed_csv_file_with_swapped_columns_stops_the_job(spark, tmp_path, target):
+    (tmp_path / "inbox").mkdir()
+    (tmp_path / "inbox/1.csv").write_text("price,date,stock_ticker,line_id\n5,20200131,A,1\n")
+    for query in panel.clean_panel_stream(spark, Feed(f"{tmp_path}/inbox", PANEL), target, f"{tmp_path}/q"):
+        with pytest.raises(StreamingQueryException):
+            query.awaitTermination()
+
+
 def test_statements_add_up_across_batches(spark, land, stored, target):
     market = stored("market.csv", MARKET, [(DATES[0], 0.01, 0.05)])
     lot = (1, DATES[0], "A", 0.5, 0.2)
@@ -128,6 +159,8 @@ def test_an_event_counts_once_however_late_it_or_its_repeat_comes(spark, land, t
         ("A", DATES[0], 3, approx(0.5), day("2020-01-20")),
         ("A", day("2023-05-31"), 1, -1, day("2023-05-01")),
     ]
+    assert "RocksDBStateStoreProvider" in Path(target, "_checkpoint/offsets/0").read_text()
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
 
 
 def test_every_landed_csv_line_ends_up_in_exactly_one_table(spark, tmp_path, target):
@@ -179,6 +212,50 @@ def test_a_page_is_scored_once_and_only_replaced_by_a_newer_one(spark, stored, l
     assert rows(read_merged(spark, target)) == [("a", 2, 2, 1, 0.25), ("b", 5, 2, 2, -0.25)]
 
 
+def test_new_files_under_a_path_merged_before_are_taken_in(spark, land, lexicon, tmp_path):
+    for no in (1, 2):
+        lines = land(PANEL, [(no, 20200131, f"T{no}", 1.0)], "lines").path
+        pages = land(PAGES, [(no, f"url {no}", "<p>up")], "pages").path
+        panel.upsert_panel(spark, [lines, lines], f"{tmp_path}/panel")
+        filings.refresh_filing_scores(spark, [pages, pages], lexicon, f"{tmp_path}/scores")
+    for name in ("panel", "scores"):
+        assert read_merged(spark, f"{tmp_path}/{name}").count() == 2
+        assert len(list(tmp_path.glob(f"{name}/commits/0*"))) == 2
+
+
+def rows_on_disk(folder):
+    return sum(pq.read_metadata(file).num_rows for file in Path(folder).rglob("part-*.parquet"))
+
+
+@pytest.mark.parametrize("job", ["scores", "events", "accounts"])
+def test_a_small_delivery_writes_only_its_own_rows(spark, land, lexicon, target, job):
+    written = []
+    for no, ids in enumerate((range(400), range(400, 425))):
+        pages = land(PAGES, [(i, f"url {i % 410}", "<p>up") for i in ids], f"pages{no * (job == 'scores')}")
+        if job == "scores":
+            filings.refresh_filing_scores(spark, [pages.path], lexicon, target)
+        elif job == "events":
+            feeds = land(FEEDS, [(no, "1", "8-K", feed(*(("2020-01-31", f"url {i}") for i in ids)))])
+            filings.filing_sentiment_stream(spark, feeds, pages, lexicon, target).awaitTermination()
+        else:
+            inbox = land(BARS, [(i, f"T{i % 410}", DATES[no], 9.0, 1.0, 1.0) for i in ids])
+            bars.account_values_stream(spark, inbox, target).awaitTermination()
+        written.append(rows_on_disk(target))
+    # Each of the jobs writes two tables.
+    assert written == [2 * 400, 2 * 425]
+
+
+@pytest.mark.parametrize(("whole_text", "score"), [(False, 0), (True, 0.25)])
+def test_a_word_after_the_window_counts_in_whole_texts(spark, land, lexicon, tmp_path, whole_text, score):
+    pages = land(PAGES, [(1, "a", "<p>" + "so " * 512 + "up")], "pages")
+    feeds = land(FEEDS, [(0, "1", "8-K", feed(("2020-01-31", "a")))])
+    scores, events = f"{tmp_path}/scores", f"{tmp_path}/events"
+    filings.refresh_filing_scores(spark, [pages.path], lexicon, scores, whole_text)
+    filings.filing_sentiment_stream(spark, feeds, pages, lexicon, events, whole_text).awaitTermination()
+    assert rows(read_merged(spark, scores), "sentiment") == [(score,)]
+    assert rows(filings.read_filing_events(spark, events), "sentiment") == [(score,)]
+
+
 def test_listings_and_pages_meet_in_either_order(spark, land, lexicon, target):
     def listing(*urls):
         return [(0, "1", "8-K", feed(*(("2020-01-31", url) for url in urls)))]
