@@ -1,11 +1,12 @@
 """Exact neighbour counts for sets of points that are too large for one task.
 
 The plane is cut into *cells*, and each axis into *slabs*, of similar size. A sample chooses the
-borders; it affects how evenly tasks are loaded, never the result. Each step is one shuffle:
+borders; it affects how evenly tasks are loaded, never the result. Every point is shuffled for
+steps 1, 4 and 5. Only the points near a border are shuffled for steps 2 and 3.
 
-1. A point's home cell bounds the distance to its k-th neighbour.
-2. Where that bound crosses a border, the cells beyond report any closer points.
-3. The home cell settles the distance, which gives the point an interval on each axis.
+1. A point's home cell bounds the distance to its k-th neighbour. Inside the cell, that settles it.
+2. Where the bound crosses a border, the strips of the cells beyond report any closer points.
+3. Those reports settle the distance. It gives each point an interval on each axis.
 4. The slabs at the interval's two ends rank them, however many slabs lie between.
 5. The home cell subtracts the ranks.
 
@@ -14,7 +15,8 @@ Points travel in *parcels*: rows that pack up to ``_PARCEL_POINTS`` points for o
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -26,14 +28,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from factorloom.functions.arrays import group_members, unpack_integers
-from factorloom.functions.neighbours import SplitTree, nearest_distances, neighbour_radius
-from factorloom.workspace import materialize
+from factorloom.functions.neighbours import FAR_AWAY, SplitTree, nearest_distances, neighbour_radius
+from factorloom.workspace import scratch_table
 
-# A cell's borders take 32 bytes, which bounds the broadcast at 32 MB.
+# A cell's borders take 32 bytes and so do its strips, which bounds each broadcast at 32 MB.
 MAX_CELLS = 1_000_000
 
 _SAMPLE_PER_CELL = 64
 _PARCEL_POINTS = 65_536
+_POINTS_PER_ROUTING = 2**22
+_UNSETTLED = -1
 _AXES = ("x", "y")
 _PARCELS = pa.schema(
     {
@@ -49,6 +53,7 @@ _PARCELS = pa.schema(
 class _Site(NamedTuple):
     """One cell or slab of one series: that series' borders, and the parcels sent here."""
 
+    series: int
     place: int
     cells: SplitTree
     slabs: dict[str, np.ndarray]
@@ -60,9 +65,6 @@ class _Site(NamedTuple):
         return np.ascontiguousarray(unpack_integers(payloads).reshape(-1, width).T)
 
 
-_Parcel = tuple[str, int, int, bytes | None]
-
-
 def neighbour_counts(
     blocks: DataFrame, sizes: Mapping[int, int], k: int, cell_points: int
 ) -> DataFrame:
@@ -77,41 +79,81 @@ def neighbour_counts(
         raise ValueError(f"over {MAX_CELLS} cells; pass fewer series at a time or larger cells")
     borders = _broadcast_borders(blocks, sizes, depths)
 
+    def work(step: Callable, series: int, place: int, parcels: pa.Table) -> pa.Table:
+        axes, cuts, *slabs = borders.value[series]
+        site = _Site(series, place, SplitTree(axes, cuts), dict(zip(_AXES, slabs)), parcels)
+        return _parcel_table(series, step(site, k))
+
     def deliver(parcels: DataFrame, step: Callable, *also_by: str) -> DataFrame:
         def handle(received: pa.Table) -> pa.Table:
-            series, place = (received[name][0].as_py() for name in ("series", "place"))
-            axes, cuts, *slabs = borders.value[series]
-            site = _Site(place, SplitTree(axes, cuts), dict(zip(_AXES, slabs)), received)
-            return _parcel_table(series, step(site, k))
+            return work(step, received["series"][0].as_py(), received["place"][0].as_py(), received)
 
         sites = parcels.groupBy("series", "place", *also_by)
         return sites.applyInArrow(handle, from_arrow_schema(_PARCELS))
 
-    searched = materialize(deliver(_to_home_cells(blocks, borders), _search_home))
-    is_census = F.col("kind").isin(*_AXES)
-    intervals = deliver(deliver(searched.where(~is_census), _answer_visitors), _settle_radius)
-    ranks = deliver(intervals.unionByName(_slab_offsets(searched.where(is_census))), _rank, "kind")
+    def with_residents(step: Callable) -> DataFrame:
+        """Apply a step to the stored points of every cell where they lie, without a shuffle."""
+
+        def handle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                cells = batch["series"].to_numpy().astype(np.int64) << 32 | batch["place"].to_numpy()
+                for cell, parcels in group_members(cells):
+                    own = pa.table(batch.take(parcels))
+                    yield from work(step, *divmod(cell, 2**32), own).to_batches()
+
+        return of_kind("residents").mapInArrow(handle, from_arrow_schema(_PARCELS))
+
+    def of_kind(*kinds: str) -> DataFrame:
+        return searched.where(F.col("kind").isin(*kinds)).select(_PARCELS.names)
+
+    searched = scratch_table(deliver(_to_home_cells(blocks, borders), _search_home), by="kind")
+    strips = _broadcast_strips(of_kind("strips"), depths)
+    hosts = with_residents(lambda cell, _: _hosts(cell, strips.value[cell.series][cell.place]))
+    answers = deliver(of_kind("visitors").union(hosts), _answer_visitors).union(of_kind("answers"))
+    intervals = with_residents(_inner_intervals).union(deliver(answers, _border_intervals))
+    ranks = deliver(intervals.unionByName(_slab_offsets(of_kind(*_AXES))), _rank, "kind")
     counts = deliver(ranks, _subtract_ranks)
     return counts.select("series", F.col("place").alias("closer"), F.col("size").alias("times"))
 
 
-def _pack(kind: str, places: np.ndarray | int, *columns: np.ndarray) -> Iterator[_Parcel]:
-    matrix = np.stack(columns, axis=1)
-    for place, members in group_members(np.broadcast_to(places, len(matrix))):
-        for start in range(0, len(members), _PARCEL_POINTS):
-            content = matrix[members[start : start + _PARCEL_POINTS]]
-            yield kind, place, len(content), content.tobytes()
+def _rows(
+    kind: str, places: np.ndarray, sizes: np.ndarray, payloads: pa.Array | None = None
+) -> pa.RecordBatch:
+    """Parcels without their series. Without payloads, each only reports a number for a place."""
+    payloads = pa.nulls(len(places), pa.binary()) if payloads is None else payloads
+    columns = [pa.repeat(kind, len(places)), places, sizes, payloads]
+    return pa.record_batch(columns, schema=_PARCELS.remove(0))
+
+
+def _pack(kind: str, places: np.ndarray | int, *columns: np.ndarray) -> pa.RecordBatch:
+    """Sort points by place into one buffer, of which the parcels are consecutive slices."""
+    places = np.broadcast_to(places, len(columns[0]))
+    order = places.astype(np.min_scalar_type(places.max(initial=0))).argsort(kind="stable")
+    places, points = places[order], np.stack(columns, axis=1).take(order, axis=0)
+    opens = np.diff(places, prepend=-1) > 0
+    opens[::_PARCEL_POINTS] = True
+    edges = np.append(np.flatnonzero(opens), len(places))
+    buffers = [None, pa.py_buffer(edges * 8 * len(columns)), pa.py_buffer(points.ravel())]
+    payloads = pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, buffers)
+    return _rows(kind, places[opens], np.diff(edges), payloads.cast(pa.binary()))
 
 
-def _parcel_table(series: int, parcels: Iterator[_Parcel]) -> pa.Table:
-    rows = [dict(zip(_PARCELS.names, (series, *parcel))) for parcel in parcels]
-    return pa.Table.from_pylist(rows, _PARCELS)
+def _parcel_table(series: int, parcels: Iterable[pa.RecordBatch]) -> pa.Table:
+    table = pa.Table.from_batches(parcels, _PARCELS.remove(0))
+    return table.add_column(0, "series", pa.repeat(pa.scalar(series, pa.int32()), len(table)))
 
 
 def _block_points(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
-    for batch in batches:
-        for block in batch.to_pylist():
-            yield block["series"], np.stack([np.frombuffer(block[a], np.int64) for a in _AXES])
+    """The points of each series, gathered over many blocks so that parcels come out fuller."""
+    pending, size = [], 0
+    for batch in chain(batches, [None]):
+        if batch is not None:
+            pending.append(batch)
+            size += batch.nbytes // 16
+        if pending and (batch is None or size >= _POINTS_PER_ROUTING):
+            blocks, pending, size = pa.concat_batches(pending), [], 0
+            for series, own in group_members(blocks["series"]):
+                yield series, np.stack([unpack_integers(blocks[axis].take(own)) for axis in _AXES])
 
 
 def _broadcast_borders(
@@ -124,7 +166,7 @@ def _broadcast_borders(
         for series, xy in _block_points(batches):
             share = (_SAMPLE_PER_CELL << depths[series]) / sizes[series]
             drawn = xy[:, random.random(xy.shape[1]) < share]
-            yield from _parcel_table(series, _pack("sample", 0, *drawn)).to_batches()
+            yield from _parcel_table(series, [_pack("sample", 0, *drawn)]).to_batches()
 
     def cut(drawn: pa.Table) -> pa.Table:
         xy = unpack_integers(drawn["payload"]).reshape(-1, 2).T
@@ -145,57 +187,101 @@ def _to_home_cells(blocks: DataFrame, borders: Broadcast) -> DataFrame:
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for series, xy in _block_points(batches):
             cells = SplitTree(*borders.value[series][:2]).locate(xy)
-            yield from _parcel_table(series, _pack("points", cells, *xy)).to_batches()
+            yield from _parcel_table(series, [_pack("points", cells, *xy)]).to_batches()
 
     return blocks.mapInArrow(route, from_arrow_schema(_PARCELS))
 
 
-def _search_home(cell: _Site, k: int) -> Iterator[_Parcel]:
+def _search_home(cell: _Site, k: int) -> Iterator[pa.RecordBatch]:
     """Number the cell's points, bound their radius, and count how many fall into each slab.
 
-    A point whose bound crosses a border visits every cell that it reaches, its own included.
+    A point whose bound crosses a border visits every cell that it reaches, its own included. It
+    also says how deep a strip of each foreign cell it can reach.
     """
     xy = cell.open("points", 2)
     radius = neighbour_radius(xy, k)
-    yield from _pack("residents", cell.place, np.arange(len(radius)), *xy, radius)
-
     index, reached = cell.cells.reach(xy, radius)
-    crosses = np.bincount(index)[index] > 1
-    index, reached = index[crosses], reached[crosses]
+    index, reached = index[reached != cell.place], reached[reached != cell.place]
     home = np.full(len(index), cell.place)
-    yield from _pack("visitors", reached, home, index, *xy[:, index], radius[index])
+    yield _pack("visitors", reached, home, index, *xy[:, index], radius[index])
+    yield _strip_depths(cell, reached, xy[:, index], radius[index])
+
+    border = np.unique(index)
+    found = nearest_distances(xy, xy[:, border], k + 1, limit=radius[border])
+    yield _pack("answers", cell.place, border, *xy[:, border], *found.T)
+    radius[border] = _UNSETTLED
+    yield _pack("residents", cell.place, np.arange(len(radius)), *xy, radius)
 
     for (axis, edges), values in zip(cell.slabs.items(), xy):
         slabs, sizes = np.unique(edges.searchsorted(values), return_counts=True)
         # The last slab is the only one that an interval can end in although it is empty.
-        for slab, size in [*zip(slabs.tolist(), sizes.tolist()), (len(edges), 0)]:
-            yield axis, slab, size, None
+        yield _rows(axis, np.append(slabs, len(edges)), np.append(sizes, 0))
 
 
-def _answer_visitors(cell: _Site, k: int) -> Iterator[_Parcel]:
-    """Send each visitor's ``k + 1`` smallest distances home; it is its own nearest point."""
-    residents, visitors = cell.open("residents", 4), cell.open("visitors", 5)
-    yield from _pack("residents", cell.place, *residents)
-    if visitors.size:
-        home, index, *_, bound = visitors
-        found = nearest_distances(residents[1:3], visitors[2:4], k + 1, limit=bound)
-        yield from _pack("answers", home, index, *found.T)
+def _sides(xy: np.ndarray) -> np.ndarray:
+    """How far points lie from the left, the bottom, the right and the top, up to a constant."""
+    return np.vstack([xy, -xy])
 
 
-def _settle_radius(cell: _Site, k: int) -> Iterator[_Parcel]:
-    """Send each point to the slab that it lies in, and to those where its interval ends."""
-    residents, answers = cell.open("residents", 4), cell.open("answers", k + 2)
-    index, *xy, radius = residents[:, residents[0].argsort()]
-    asker, found = np.tile(answers[0], k + 1), answers[1:].ravel()
+def _strip_depths(
+    cell: _Site, reached: np.ndarray, xy: np.ndarray, radius: np.ndarray
+) -> pa.RecordBatch:
+    """A visitor enters a cell from the side of the cut that separates it from the visitor's home."""
+    levels_below_cut = np.frexp(reached ^ cell.place)[1]
+    cut = (len(cell.cells.cuts) + 1 + reached >> levels_below_cut) - 1
+    side = cell.cells.axes[cut] + 2 * (reached < cell.place)
+    strips, strip_of = np.unique(4 * reached + side, return_inverse=True)
+    depths = np.full(len(strips), -FAR_AWAY)
+    np.maximum.at(depths, strip_of, _sides(xy)[side, np.arange(len(side))] + radius)
+    return _rows("strips", strips, depths)
+
+
+def _broadcast_strips(strips: DataFrame, depths: Mapping[int, int]) -> Broadcast:
+    """For each series, a row per cell of how deep visitors reach into it from its four sides."""
+    deepest = strips.groupBy("series", "place").agg(F.max("size").alias("size")).toArrow()
+    places, sizes = deepest["place"].to_numpy(), deepest["size"].to_numpy()
+    found = {series: np.full((2**depth, 4), -FAR_AWAY) for series, depth in depths.items()}
+    for series, own in group_members(deepest["series"]):
+        found[series].put(places[own], sizes[own])
+    return strips.sparkSession.sparkContext.broadcast(found)
+
+
+def _hosts(cell: _Site, strip_depths: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The cell's points that a visitor may reach."""
+    xy = cell.open("residents", 4)[1:3]
+    yield _pack("hosts", cell.place, *xy[:, (_sides(xy) <= strip_depths[:, None]).any(axis=0)])
+
+
+def _answer_visitors(cell: _Site, k: int) -> Iterator[pa.RecordBatch]:
+    """Send each visitor's ``k + 1`` smallest distances home."""
+    visitors = cell.open("visitors", 5)
+    home, index, *xy, bound = visitors
+    found = nearest_distances(cell.open("hosts", 2), visitors[2:4], k + 1, limit=bound)
+    yield _pack("answers", home, index, *xy, *found.T)
+
+
+def _border_intervals(cell: _Site, k: int) -> Iterator[pa.RecordBatch]:
+    """Settle each radius from all answers, among which the point itself is the nearest."""
+    answers = cell.open("answers", k + 4)
+    asker, found = np.tile(answers[0], k + 1), answers[3:].ravel()
     order = np.lexsort((found, asker))
-    askers, firsts = np.unique(asker[order], return_index=True)
-    radius[askers] = found[order[firsts + k]]
+    deciding = order[np.unique(asker[order], return_index=True)[1] + k]
+    return _to_slabs(cell, np.vstack([answers[:3, deciding % answers.shape[1]], found[deciding]]))
+
 
+def _inner_intervals(cell: _Site, _: int) -> Iterator[pa.RecordBatch]:
+    residents = cell.open("residents", 4)
+    return _to_slabs(cell, residents.compress(residents[3] != _UNSETTLED, axis=1))
+
+
+def _to_slabs(cell: _Site, settled: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Send each point to the slab that it lies in, and to those where its interval ends."""
+    index, *xy, radius = settled
     for (axis, edges), value in zip(cell.slabs.items(), xy):
         slabs = edges.searchsorted(_interval(value, radius))
         end, row = np.nonzero(np.diff(slabs, axis=0, prepend=-1))
         home = np.full(len(row), cell.place)
-        yield from _pack(axis, slabs[end, row], home, index[row], value[row], radius[row])
+        yield _pack(axis, slabs[end, row], home, index[row], value[row], radius[row])
 
 
 def _interval(value: np.ndarray, radius: np.ndarray) -> np.ndarray:
@@ -213,7 +299,7 @@ def _slab_offsets(census: DataFrame) -> DataFrame:
     )
 
 
-def _rank(slab: _Site, _: int) -> Iterator[_Parcel]:
+def _rank(slab: _Site, _: int) -> Iterator[pa.RecordBatch]:
     """Send home the rank of an end that lies here, less that of a start, less the point itself."""
     (census,) = slab.parcels.filter(pc.field("payload").is_null()).to_pylist()
     axis, offset = census["kind"], census["size"]
@@ -224,15 +310,13 @@ def _rank(slab: _Site, _: int) -> Iterator[_Parcel]:
     starts, resides, ends = slab.slabs[axis].searchsorted(interval) == slab.place
     start_rank, end_rank = offset + np.sort(value[resides]).searchsorted(interval[::2], "right")
     part = ends * end_rank - starts * start_rank - (resides & (radius > 0))
-    yield from _pack(axis, home, index, part)
+    yield _pack(axis, home, index, part)
 
 
-def _subtract_ranks(cell: _Site, _: int) -> Iterator[_Parcel]:
+def _subtract_ranks(cell: _Site, _: int) -> Iterator[pa.RecordBatch]:
     """Add up each point's parts, and report each count as a place with its frequency as size."""
     for axis in _AXES:
         index, parts = cell.open(axis, 2)
         closer = np.zeros(index.max() + 1, dtype=np.int64)
         np.add.at(closer, index, parts)
-        counts, times = np.unique(closer, return_counts=True)
-        for count, frequency in zip(counts.tolist(), times.tolist()):
-            yield axis, count, frequency, None
+        yield _rows(axis, *np.unique(closer, return_counts=True))
