@@ -24,6 +24,7 @@ from factorloom.operators.keys import top_per_key
 from factorloom.sources.models import INTERCEPT, MAX_MODEL_TERMS, LinearModel, Term
 from factorloom.sources.tables import local_table
 from factorloom.study import RANK_DECIMALS, TARGET
+from factorloom.workspace import scratch_table
 
 
 def prediction(model: LinearModel, columns: Sequence[str]) -> Column:
@@ -106,7 +107,8 @@ def predict_with_each(
     """``keep``, ``model_name`` and ``predicted_return`` for every line and every stored model.
 
     A model table of up to ``max_terms`` rows is sent to the tasks. A larger one is joined to the
-    stacked values instead and never leaves the cluster.
+    stacked values instead and never leaves the cluster. Either way every row is scored by itself,
+    repeats included, and a model without an intercept is an error.
     """
     terms = models.take(max_terms + 1)
     if len(terms) > max_terms:
@@ -119,14 +121,20 @@ def predict_with_each(
 
 
 def _predict_by_join(panel: DataFrame, models: DataFrame, keep: Sequence[str]) -> DataFrame:
+    complete = F.bool_or(F.col("feature") == INTERCEPT).alias("complete")
+    if not models.groupBy("model_name").agg(complete).where("NOT complete").isEmpty():
+        raise ValueError(f"the model has no {INTERCEPT} row")
     used = models.select("feature").where(F.col("feature").isin(panel.columns)).distinct()
     features = [INTERCEPT, *(row.feature for row in used.collect())]
-    line = list(dict.fromkeys(["line_id", *keep]))
-    values = finite_values(panel.withColumn(INTERCEPT, F.lit(1.0)), features, line)
+    needed = panel.select(*map(quoted, dict.fromkeys([*keep, *features[1:]])))
+    # The row numbers are stored, so that a retried task cannot deal them out differently.
+    rows = scratch_table(needed.withColumn("_row", F.monotonically_increasing_id()))
+    line = ["_row", *keep]
+    values = finite_values(rows.withColumn(INTERCEPT, F.lit(1.0)), features, line)
     z = F.when(F.col("slot") == 0, 1.0).otherwise((F.col("value") - F.col("mean")) / F.col("scale"))
     return (
         values.withColumn("feature", slot_name(features))
-        .join(models, "feature")
+        .join(models.dropDuplicates(["model_name", "feature"]), "feature")
         .groupBy(*line, "model_name")
         .agg(F.sum(F.col("coefficient") * z).alias("predicted_return"))
         .select(*keep, "model_name", "predicted_return")

@@ -204,6 +204,17 @@ def test_small_and_large_model_tables_predict_alike(spark, lines, max_terms):
     assert [row[2] for row in found] == [4.5, -5, 0.5, -1, 0.5, -1]
 
 
+@pytest.mark.parametrize("max_terms", [1, 1000])
+def test_repeated_lines_and_terms_score_alike_at_any_model_table_size(table, max_terms):
+    lines = table("line_id long, a double", [(1, 2.0), (1, 2.0), (1, 5.0), (2, None)])
+    schema = "model_name string, feature string, mean double, scale double, coefficient double"
+    terms = [("m", "a", 1, 2, 4), ("m", "a", 1, 2, 4), ("m", "(intercept)", 0, 1, 0.5)]
+    found = scoring.predict_with_each(lines, table(schema, terms), ["line_id"], max_terms)
+    assert rows(found) == [(1, "m", 2.5), (1, "m", 2.5), (1, "m", 8.5), (2, "m", 0.5)]
+    with pytest.raises(ValueError, match="intercept"):
+        scoring.predict_with_each(lines, table(schema, terms[:2]), ["line_id"], max_terms)
+
+
 def test_column_names_may_hold_dots(panel):
     dotted = panel.withColumnsRenamed({"plain": "p.e", "related": "company.name"})
     forecasts = Validation.yearly(dotted, ["p.e"]).predictions({"ridge": ridge()})
