@@ -18,7 +18,7 @@ from factorloom.jobs import backtest, cleaning, factors, models, portfolio, rese
 from factorloom.plans.catalogue import analyse
 from factorloom.session import get_session
 from factorloom.streaming.bars import account_values_stream, positions_stream
-from factorloom.streaming.feeds import Feed
+from factorloom.streaming.feeds import DEFAULT_BATCH_BYTES, Feed
 from factorloom.streaming.filings import filing_sentiment_stream, refresh_filing_scores
 from factorloom.streaming.holdings import portfolio_returns_stream
 from factorloom.streaming.panel import clean_panel_stream, upsert_panel
@@ -30,6 +30,8 @@ JOBS = (
     factors.rank_factors,
     sentiment.load_archive,
     sentiment.filing_sentiment,
+    sentiment.archive_sentiment,
+    sentiment.combine_sentiment,
     sentiment.train_tone_classifier,
     models.select_model,
     portfolio.build_portfolio,
@@ -37,6 +39,7 @@ JOBS = (
     backtest.build_bars,
     backtest.backtest,
     backtest.backtest_report,
+    backtest.backtest_tearsheet,
     upsert_panel,
     refresh_filing_scores,
     clean_panel_stream,
@@ -48,7 +51,7 @@ JOBS = (
     analyse,
 )
 
-_CONVERTERS = {int: int, float: float, dt.date: dt.date.fromisoformat, Feed: Feed}
+_CONVERTERS = {int: int, float: float, dt.date: dt.date.fromisoformat}
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
@@ -81,6 +84,9 @@ def build_parser() -> argparse.ArgumentParser:
                     _add_option(command, name, kind, getattr(parameter.default, name))
             else:
                 _add_option(command, parameter.name, parameter.annotation, parameter.default)
+        if any(parameter.annotation is Feed for parameter in _parameters(job)):
+            _add_option(command, "batch_bytes", int, DEFAULT_BATCH_BYTES)
+            _add_option(command, "multiline", bool, False)
     return parser
 
 
@@ -105,6 +111,8 @@ def _add_option(command: argparse.ArgumentParser, name: str, kind: Any, default:
 
 
 def _argument(parameter: inspect.Parameter, options: dict[str, Any]) -> Any:
+    if parameter.annotation is Feed:
+        return Feed(options[parameter.name], None, options["batch_bytes"], options["multiline"])
     if not dataclasses.is_dataclass(parameter.default):
         return options[parameter.name]
     return parameter.annotation(*(options[f.name] for f in dataclasses.fields(parameter.default)))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from factorloom.functions.columns import missing_columns
 from factorloom.functions.dates import is_month_end
@@ -12,7 +13,7 @@ from factorloom.operators import reports, series, trading
 from factorloom.operators.panel import month_end_lines, sort_panel
 from factorloom.operators.performance import attach_benchmark
 from factorloom.operators.trading import BY_TICKER, DEFAULT_RULE, TradingRule
-from factorloom.sources.inputs import read_bars, read_market, read_panel, read_sentiment
+from factorloom.sources.inputs import read_bars, read_benchmark, read_panel, read_sentiment
 from factorloom.sources.models import load_model
 from factorloom.sources.tables import write_table, write_tables
 from factorloom.study import STUDY_PERIOD, TARGET, Period
@@ -32,20 +33,27 @@ def build_bars(
     price: str = "price",
     period: Period = STUDY_PERIOD,
 ) -> None:
-    """Write one bar per clean panel line, in date order, with its signals and the benchmark."""
+    """Write one bar per clean panel line, in date order, with its signals and the benchmark.
+
+    Bar columns for which the inputs have no data are reported. Absent sentiment is a neutral 0.
+    """
     fitted = load_model(spark, model, model_name)
     lines = month_end_lines(read_panel(spark, panel), period)
+    events = read_sentiment(spark, sentiment, required=()).where(is_month_end("date"))
+    benchmark = read_benchmark(spark, market, period)
     sources = {price: "close", TARGET: TARGET}
     absent = [sources[name] for name in missing_columns(lines, sources)]
     if fitted.terms and missing_columns(lines, fitted.features) == fitted.features:
         absent.append("predicted_return")
+    if "sentiment" not in events.columns:
+        absent.append("sentiment")
+        events = events.limit(0).withColumn("sentiment", F.lit(0.0))
     if absent:
-        log.warning("the panel has no data for these bar columns: %s", ", ".join(absent))
+        log.warning("the inputs have no data for these bar columns: %s", ", ".join(absent))
 
-    events = read_sentiment(spark, sentiment).where(is_month_end("date"))
     bars = trading.build_bars(lines, fitted, events, price=price)
     # Sorting samples its input first; without the cache, the wide panel would be scored twice.
-    with cached(attach_benchmark(bars, read_market(spark, market, period)).drop("rf")) as bars:
+    with cached(attach_benchmark(bars, benchmark).drop("rf")) as bars:
         write_table(sort_panel(bars), output)
 
 
@@ -63,7 +71,7 @@ def backtest_report(
     rule: TradingRule = DEFAULT_RULE,
 ) -> None:
     """Write each account's risk and return metrics, and the tables to chart, into a folder."""
-    benchmark = read_market(spark, market, period=None)
+    benchmark = read_benchmark(spark, market, period=None)
     r, row = "period_return", ["stock_ticker", "date"]
     with cached(trading.equity_curve(trading.usable_bars(read_bars(spark, bars)), rule)) as curve:
         returns = attach_benchmark(curve.dropna(subset=[r]), benchmark)
@@ -80,3 +88,21 @@ def backtest_report(
             "rolling": rolling.select(*row, "beta", "volatility", "sharpe"),
         }
         write_tables(spark, {f"{output}/{name}.{table_format}": df for name, df in tables.items()})
+
+
+def backtest_tearsheet(
+    spark: SparkSession,
+    bars: str,
+    market: str,
+    output: str,
+    table_format: str = "parquet",
+    rule: TradingRule = DEFAULT_RULE,
+) -> None:
+    """Add each account's wins and losses, tail risk and trailing returns to a report folder.
+
+    The table ``tearsheet`` also holds drawdown ratios and the correlation with the benchmark.
+    """
+    benchmark = read_benchmark(spark, market, period=None)
+    with cached(trading.equity_curve(trading.usable_bars(read_bars(spark, bars)), rule)) as curve:
+        sheet = trading.account_tearsheet(curve, benchmark)
+        write_table(sheet, f"{output}/tearsheet.{table_format}")

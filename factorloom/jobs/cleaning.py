@@ -25,7 +25,7 @@ def clean_panel(
     With ``snap``, each ticker's latest line of a month is moved to the month's end instead. Lines
     whose date cannot be read do not stop the job; they are written to ``unreadable``.
     """
-    raw = read_panel(spark, raw_panel)
+    raw = read_panel(spark, raw_panel, reused=True)
     if snap:
         clean = sort_panel(snap_to_month_end(raw, period))
     else:

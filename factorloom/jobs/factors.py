@@ -24,7 +24,7 @@ def rank_factors(
     spark: SparkSession, panel: str, factor_list: str, output: str, period: Period = STUDY_PERIOD
 ) -> None:
     """Write every listed factor's mutual information with the target, best first."""
-    lines = month_end_lines(read_panel(spark, panel, required=[TARGET]), period)
+    lines = month_end_lines(read_panel(spark, panel, required=[TARGET], reused=True), period)
     factors = available_factors(lines, read_factor_list(spark, factor_list))
     run_together(spark, [partial(_log_profile, lines), partial(_rank, lines, factors, output)])
 

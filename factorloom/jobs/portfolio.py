@@ -14,7 +14,7 @@ from factorloom.operators.keys import top_per_key
 from factorloom.operators.panel import PANEL_KEY, month_end_lines
 from factorloom.operators.portfolio import LEG_SIZE, pooled_portfolio, rebalanced_portfolio
 from factorloom.operators.scoring import predict
-from factorloom.sources.inputs import read_holdings, read_market, read_panel
+from factorloom.sources.inputs import read_benchmark, read_holdings, read_panel
 from factorloom.sources.models import load_model
 from factorloom.sources.tables import write_table, write_tables
 from factorloom.study import STUDY_PERIOD, Period
@@ -76,7 +76,7 @@ def evaluate_performance(
     """Write each portfolio's metrics, and its ``cumulative`` excess returns beside the market's."""
     by = ["portfolio_id"]
     positions = read_holdings(spark, holdings).where(period.contains())
-    benchmark = read_market(spark, market, period)
+    benchmark = read_benchmark(spark, market, period)
     with cached(performance.portfolio_returns(positions, by)) as returns:
         metrics = performance.performance_report(returns, benchmark, by)
         wealth = performance.cumulative_excess_returns(returns, benchmark, by)

@@ -5,18 +5,25 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factorloom.functions.columns import require_columns
-from factorloom.functions.dates import is_month_end
+from factorloom.functions.dates import is_month_end, month_end
+from factorloom.functions.numeric import null_non_finite
 from factorloom.operators import filings, tone
-from factorloom.operators.panel import clean_panel
-from factorloom.operators.sentiment import attach_events, attach_mean_sentiment
+from factorloom.operators.keys import join_skewed
+from factorloom.operators.panel import PANEL_KEY, clean_panel, month_end_lines
+from factorloom.operators.sentiment import (
+    attach_events,
+    attach_mean_sentiment,
+    combine_events,
+    distinct_events,
+)
 from factorloom.operators.tone_network import score_pages_with_network
 from factorloom.sources import inputs
-from factorloom.sources.archive import read_archive
-from factorloom.sources.tables import store_table, write_table
+from factorloom.sources.archive import PAGE_TABLES, read_archive, read_fetches
+from factorloom.sources.tables import read_table, store_table, write_table, write_tables
 from factorloom.study import STUDY_PERIOD, Period
 from factorloom.workspace import scratch_table
 
@@ -51,30 +58,112 @@ def filing_sentiment(
     its month's filings, so that those between month ends count and no row is repeated. Tickers
     without a company id are written to ``unresolved``; their rows stay, with neutral sentiment.
     """
-    if (lexicon is None) == (network is None):
-        raise ValueError("pass either a lexicon or a network")
-    lines = clean_panel(inputs.read_panel(spark, panel), period)
-    listings = filings.parse_feeds(inputs.read_filing_feeds(spark, filing_feeds), period=period)
+    score = _scorer(spark, lexicon, network, whole_text)
+    lines = clean_panel(inputs.read_panel(spark, panel, reused=True), period)
     pages = inputs.read_filing_pages(spark, filing_pages)
-    if network is None:
-        window = None if whole_text else tone.WINDOW_TOKENS
-        scores = tone.score_pages(pages, inputs.read_lexicon(spark, lexicon), window)
+    linked = _linked_filings(lines, company_pages, filing_feeds, pages, unresolved, period)
+
+    # Scoring is the costly step, so filings that would meet no panel row are left out before it.
+    dated = linked if monthly else linked.where(is_month_end("filing_date"))
+    dated = dated.withColumn("date", month_end("filing_date"))
+    used = join_skewed(dated, lines.select(*PANEL_KEY).distinct(), PANEL_KEY, "left_semi")
+    events = scratch_table(tone.filing_events(scratch_table(used), pages, score))
+    if monthly:
+        write_table(attach_mean_sentiment(lines, events, span="month"), output)
     else:
-        scores = score_pages_with_network(pages, network, whole_text=whole_text)
+        write_table(attach_events(lines, events), output)
+
+
+def archive_sentiment(
+    spark: SparkSession,
+    panel: str,
+    archive: str,
+    manifest: str,
+    page_tables: str,
+    output: str,
+    unresolved: str,
+    lexicon: str | None = None,
+    network: str | None = None,
+    whole_text: bool = False,
+    monthly: bool = False,
+    period: Period = STUDY_PERIOD,
+) -> None:
+    """Go from a downloader's folders and manifest to the clean panel with sentiment.
+
+    The three page tables are written into the folder ``page_tables`` on the way, where the other
+    filing jobs can read them. The remaining options are those of ``filing_sentiment``.
+    """
+    fetches = read_table(spark, manifest, multiline=True)
+    restored = {
+        f"{page_tables}/{table}.parquet": read_fetches(fetches, archive, kind)
+        for kind, (table, *_) in PAGE_TABLES.items()
+    }
+    write_tables(spark, restored)
+    filing_sentiment(
+        spark, panel, *restored, output, unresolved, lexicon, network, whole_text, monthly, period
+    )
 
+
+def combine_sentiment(
+    spark: SparkSession,
+    panel: str,
+    company_pages: str,
+    filing_feeds: str,
+    filing_pages: str,
+    outside_events: str,
+    output: str,
+    unresolved: str,
+    lexicon: str | None = None,
+    network: str | None = None,
+    whole_text: bool = False,
+    period: Period = STUDY_PERIOD,
+) -> None:
+    """Write the panel tickers' scored filings and an outside scorer's events as one event table.
+
+    ``source`` tells the two apart. They are appended and never matched, so events that look alike
+    all stay; only an outside event that was delivered twice counts once.
+    """
+    score = _scorer(spark, lexicon, network, whole_text)
+    lines = month_end_lines(inputs.read_panel(spark, panel), period)
+    delivered = inputs.read_sentiment(spark, outside_events, ["event_id", "form_type", "sentiment"])
+    outside = null_non_finite(distinct_events(delivered.where(period.contains()), "form_type"))
+    pages = inputs.read_filing_pages(spark, filing_pages)
+    linked = _linked_filings(lines, company_pages, filing_feeds, pages, unresolved, period)
+    own = tone.filing_events(scratch_table(linked), pages, score)
+    both = combine_events(
+        own.withColumn("source", F.lit("filing")), outside.withColumn("source", F.lit("outside"))
+    )
+    columns = ["source", "event_id", *PANEL_KEY, "form_type", "filing_url", "sentiment"]
+    write_table(both.select(columns), output)
+
+
+def _scorer(
+    spark: SparkSession, lexicon: str | None, network: str | None, whole_text: bool
+) -> tone.PageScorer:
+    if (lexicon is None) == (network is None):
+        raise ValueError("pass either a lexicon or a network")
+    if network is not None:
+        return lambda pages: score_pages_with_network(pages, network, whole_text=whole_text)
+    weights = inputs.read_lexicon(spark, lexicon)
+    return lambda pages: tone.score_pages(pages, weights, tone.token_limit(whole_text))
+
+
+def _linked_filings(
+    lines: DataFrame,
+    company_pages: str,
+    filing_feeds: str,
+    pages: DataFrame,
+    unresolved: str,
+    period: Period,
+) -> DataFrame:
+    """The tickers' stored filings by ``fetch_id``. Tickers without a company id are written out."""
+    spark = lines.sparkSession
+    listings = filings.parse_feeds(inputs.read_filing_feeds(spark, filing_feeds), period=period)
     lookups = inputs.read_company_pages(spark, company_pages)
     companies = scratch_table(filings.resolve_company_ids(lines, lookups))
     without_id = store_table(filings.unresolved_tickers(companies), unresolved).count()
     log.info("%d tickers have no company id; see %s", without_id, unresolved)
-
-    events = filings.link_filings(companies, listings, scores).select(
-        "stock_ticker", F.col("filing_date").alias("date"), "form_type", "filing_url", "sentiment"
-    )
-    if monthly:
-        toned = attach_mean_sentiment(lines, events, span="month")
-    else:
-        toned = attach_events(lines, scratch_table(events.where(is_month_end("date"))))
-    write_table(toned, output)
+    return filings.link_filings(companies, listings, filings.stored_fetches(pages))
 
 
 def train_tone_classifier(

@@ -73,8 +73,9 @@ def factor_performance(returns: DataFrame) -> DataFrame:
 def information_coefficients(panel: DataFrame, factors: Sequence[str]) -> DataFrame:
     """Each factor's correlation with the target across a date's stocks, summarised over dates.
 
-    Unlike mutual information it has a sign, so it says which way to trade the factor. A date
-    counts if it has three lines with both values finite, and neither value is constant there.
+    Unlike mutual information it has a sign, so it says which way to trade the factor. ``panel``
+    has one line per ticker and date. A date counts if it has three stocks with both values finite,
+    and neither value is constant there.
     """
     by_date = (
         finite_values(with_target(panel), factors, ["date", TARGET])

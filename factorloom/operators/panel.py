@@ -14,8 +14,15 @@ from pyspark.sql.types import IntegralType
 from factorloom.functions.columns import require_columns
 from factorloom.functions.dates import date_of, is_month_end, month_end, month_number, month_start
 from factorloom.functions.numeric import finite, null_non_finite, or_zero
-from factorloom.operators.keys import join_skewed, latest_per_key, top_per_key
+from factorloom.operators.keys import (
+    broadcast_if_few,
+    join_skewed,
+    keep_keys,
+    latest_per_key,
+    top_per_key,
+)
 from factorloom.study import STUDY_PERIOD, TARGET, Period
+from factorloom.workspace import scratch_table
 
 PANEL_KEY = ("stock_ticker", "date")
 PANEL_ORDER = ("date", "stock_ticker", "line_id")
@@ -47,6 +54,17 @@ def latest_lines(panel: DataFrame) -> DataFrame:
     return latest_per_key(panel, PANEL_KEY, "line_id")
 
 
+def without_superseded(panel: DataFrame) -> DataFrame:
+    """:func:`latest_lines` for a wide stored panel in which no ``line_id`` repeats.
+
+    The superseded lines are found on three columns. As long as they are few enough to broadcast,
+    the wide rows are then filtered where they lie.
+    """
+    keys = panel.select(*PANEL_KEY, "line_id")
+    superseded = keys.select("line_id").join(latest_lines(keys), "line_id", "left_anti")
+    return panel.join(broadcast_if_few(scratch_table(superseded)), "line_id", "left_anti")
+
+
 def sort_panel(panel: DataFrame) -> DataFrame:
     """Order by date, then ticker, then line. The line splits a hot key among tasks."""
     return panel.orderBy(*PANEL_ORDER)
@@ -161,5 +179,5 @@ def held_tickers(holdings: DataFrame, period: Period = STUDY_PERIOD) -> DataFram
 def filter_universe(panel: DataFrame, universe: DataFrame | Iterable[str]) -> DataFrame:
     """The lines whose ticker is in the universe: a table with ``stock_ticker``, or a list."""
     if isinstance(universe, DataFrame):
-        return join_skewed(panel, distinct_tickers(universe), ["stock_ticker"], "left_semi")
+        return keep_keys(panel, scratch_table(distinct_tickers(universe)))
     return panel.where(F.col("stock_ticker").isin(list(universe)))

@@ -147,8 +147,11 @@ def exposure_turnover(
     returns: DataFrame, by: Sequence[str] = (), periods_per_year: int = PERIODS_PER_YEAR
 ) -> DataFrame:
     """Annualised mean change of ``half_gross``. Swapping names at equal size does not show here."""
-    turnover = periods_per_year * F.avg("exposure_change")
-    return _with_exposure_change(returns, by).groupBy(*by).agg(turnover.alias("turnover"))
+    return _with_exposure_change(returns, by).groupBy(*by).agg(_turnover(periods_per_year))
+
+
+def _turnover(periods_per_year: int = PERIODS_PER_YEAR) -> Column:
+    return (periods_per_year * F.avg("exposure_change")).alias("turnover")
 
 
 def _with_exposure_change(returns: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -212,9 +215,8 @@ def performance_report(returns: DataFrame, market: DataFrame, by: Sequence[str]
 
     ``turnover`` is that of :func:`exposure_turnover`, over all the portfolio's dates.
     """
-    turnover = (PERIODS_PER_YEAR * F.avg("exposure_change")).alias("turnover")
     changes = _with_exposure_change(returns, by)
-    return performance_metrics(changes, market, by, extra=[turnover]).drop("tracking_error")
+    return performance_metrics(changes, market, by, extra=[_turnover()]).drop("tracking_error")
 
 
 def strategy_report(holdings: DataFrame, market: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -93,15 +93,22 @@ def risk_summary(
 ) -> DataFrame:
     """:func:`return_measures` with the deepest drawdown and the ratios built on drawdowns."""
     known = series.where(F.col(returns).isNotNull())
-    summary = (
-        drawdowns(cumulative_returns(known, {"wealth": returns}, by), by=by)
-        .groupBy(*by)
-        .agg(
-            F.count("*").alias("n"),
-            *return_measures(returns, periods_per_year),
-            F.min("drawdown").alias("max_drawdown"),
-            F.sum(F.col("drawdown") ** 2).alias("squared_drawdowns"),
-        )
+    tracked = drawdowns(cumulative_returns(known, {"wealth": returns}, by), by=by)
+    return drawdown_ratios(tracked, returns, by, periods_per_year)
+
+
+def drawdown_ratios(
+    tracked: DataFrame,
+    returns: str,
+    by: Sequence[str] = (),
+    periods_per_year: int = PERIODS_PER_YEAR,
+) -> DataFrame:
+    """The columns of :func:`risk_summary`, for series that already carry their ``drawdown``."""
+    summary = tracked.groupBy(*by).agg(
+        F.count(returns).alias("n"),
+        *return_measures(returns, periods_per_year),
+        F.min("drawdown").alias("max_drawdown"),
+        F.sum(F.col("drawdown") ** 2).alias("squared_drawdowns"),
     )
     return summary.withColumns(
         {

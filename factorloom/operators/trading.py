@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 
 from factorloom.functions import statistics
 from factorloom.functions.numeric import finite, is_finite, or_zero
+from factorloom.operators import reports
 from factorloom.operators.keys import latest_per_key
-from factorloom.operators.performance import attach_benchmark
-from factorloom.operators.reports import return_measures
+from factorloom.operators.performance import align_benchmark, attach_benchmark
 from factorloom.operators.scoring import prediction
 from factorloom.operators.sentiment import attach_mean_sentiment
 from factorloom.operators.series import drawdowns, in_date_order, period_returns, to_date
@@ -29,6 +29,9 @@ from factorloom.study import TARGET
 
 BY_TICKER = ("stock_ticker",)
 
+_ROUNDING_NOISE = 1e-12
+_HORIZONS = ("3m", "6m", "12m", "ytd")
+
 
 @dataclass(frozen=True)
 class TradingRule:
@@ -313,10 +316,39 @@ def account_metrics(curve: DataFrame, market: DataFrame) -> DataFrame:
         .groupBy("stock_ticker")
         .agg(
             F.count("period_return").alias("periods"),
-            *return_measures("period_return"),
+            *reports.return_measures("period_return"),
             F.min("drawdown").alias("max_drawdown"),
             statistics.alpha("period_return", "sp_ret").alias("alpha"),
             statistics.beta("period_return", "sp_ret").alias("beta"),
         )
         .where(F.col("periods") > 0)
     )
+
+
+def account_tearsheet(curve: DataFrame, market: DataFrame) -> DataFrame:
+    """Wins and losses, tail risk, drawdown ratios and benchmark figures of each account.
+
+    ``curve`` is a cached or stored :func:`equity_curve`. A return within rounding noise of 0 is
+    neither a win nor a loss. The benchmark figures use only the market's dates, and are null for
+    an account that has none of them.
+    """
+    r, by = "period_return", list(BY_TICKER)
+    settled = F.when(F.abs(r) <= _ROUNDING_NOISE, 0.0).otherwise(F.col(r))
+    returns = curve.withColumn(r, settled).dropna(subset=[r])
+    ratios = reports.drawdown_ratios(drawdowns(curve, "equity", by), r, by)
+    benchmarked = align_benchmark(returns, market)
+    related = reports.benchmark_summary(benchmarked, r, by=by)
+    per_horizon = [
+        F.max(F.when(F.col("horizon") == horizon, F.col(column))).alias(f"{name}_{horizon}")
+        for name, column in (("return", r), ("benchmark", "benchmark_return"))
+        for horizon in _HORIZONS
+    ]
+    trailing = reports.trailing_returns(benchmarked, r, by=by).groupBy(*by, "as_of").agg(*per_horizon)
+    return (
+        reports.win_loss_summary(returns, r, by)
+        .withColumnRenamed("n", "periods")
+        .join(reports.tail_risk_summary(returns, r, by).drop("n"), by)
+        .join(ratios.select(*by, "calmar", "recovery_factor", "ulcer_index"), by)
+        .join(related.select(*by, "correlation", "r_squared"), by, "left")
+        .join(trailing, by, "left")
+    )

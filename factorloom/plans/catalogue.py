@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from factorloom.plans import factors, filings, models, panel, portfolios, prices, research, trading
 from factorloom.plans.dataset import OUTPUT_SETTING
+from factorloom.session import configured
 from factorloom.sources.tables import write_table
 
 
@@ -35,10 +36,6 @@ def analyse(
     """
     if unknown := [name for name in names if name not in ANALYSES]:
         raise ValueError(f"unknown analyses {unknown}; choose from: {', '.join(sorted(ANALYSES))}")
-    previous = spark.conf.get(OUTPUT_SETTING, "")
-    spark.conf.set(OUTPUT_SETTING, output)
-    try:
+    with configured(spark, {OUTPUT_SETTING: output}):
         for name in names:
             write_table(ANALYSES[name](spark, data), f"{output}/results/{name}.{table_format}")
-    finally:
-        spark.conf.set(OUTPUT_SETTING, previous)

@@ -52,6 +52,11 @@ class Dataset:
         """The dated lines that fall on a month end."""
         return panel.month_end_lines(self.raw_panel)
 
+    @cached_property
+    def current_lines(self) -> DataFrame:
+        """The latest month-end line of each ticker and date."""
+        return panel.without_superseded(self.month_end_lines)
+
     @cached_property
     def factor_list(self) -> list[str]:
         """The names in the factor list."""
@@ -65,7 +70,7 @@ class Dataset:
     @cached_property
     def market(self) -> DataFrame:
         """The benchmark on all its dates."""
-        return inputs.read_market(self.spark, self.path("market_series"), period=None)
+        return inputs.read_benchmark(self.spark, self.path("market_series"), period=None)
 
     @cached_property
     def events(self) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from factorloom.operators import factor_strategies, features, information, panel
+from factorloom.operators import correlations, factor_strategies, features, information
 from factorloom.operators.regression import fit_models, ridge
 from factorloom.plans.dataset import Dataset
 from factorloom.sources.models import save_models
@@ -35,8 +35,7 @@ def top_factors_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
 def single_factor_strategies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trade every listed factor as the only signal of a monthly long/short portfolio."""
     data = Dataset(spark, data_dir)
-    lines = panel.latest_lines(data.month_end_lines)
-    returns = factor_strategies.factor_returns(lines, data.factors)
+    returns = factor_strategies.factor_returns(data.current_lines, data.factors)
     return factor_strategies.factor_performance(returns)
 
 
@@ -58,4 +57,10 @@ def screened_factor_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def factor_information_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show in which direction, and how reliably, each factor correlates with returns."""
     data = Dataset(spark, data_dir)
-    return factor_strategies.information_coefficients(data.month_end_lines, data.factors)
+    return factor_strategies.information_coefficients(data.current_lines, data.factors)
+
+
+def factor_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlate every pair of listed factors, to show which ones repeat each other."""
+    data = Dataset(spark, data_dir)
+    return correlations.factor_correlations(data.current_lines, data.factors)

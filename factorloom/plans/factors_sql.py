@@ -43,7 +43,7 @@ FROM returns GROUP BY factor
 FACTOR_INFORMATION_COEFFICIENTS = f"""
 WITH by_date AS (
     SELECT factor, corr(value, stock_exret) AS ic
-    FROM ({factor_values(MONTH_END_LINES)}) JOIN ({LISTED_FACTORS}) USING (factor)
+    FROM ({factor_values(LATEST_LINES)}) JOIN ({LISTED_FACTORS}) USING (factor)
     WHERE value IS NOT NULL AND isfinite(stock_exret)
     GROUP BY factor, date
     HAVING count(*) >= 3 AND min(value) < max(value) AND min(stock_exret) < max(stock_exret))
@@ -51,3 +51,19 @@ SELECT factor, count(*) AS months, avg(ic) AS mean_ic, {deviation("ic")} AS sd_i
        mean_ic * sqrt(months) / nullif(sd_ic, 0) AS t_statistic
 FROM by_date GROUP BY factor
 """
+
+FACTOR_CORRELATIONS = f"""
+WITH cells AS MATERIALIZED (
+    SELECT line_id, factor, value, coalesce(value, avg(value) OVER same_factor) AS filled,
+           min(value) OVER same_factor < max(value) OVER same_factor AS varies
+    FROM ({factor_values(LATEST_LINES)}) JOIN ({LISTED_FACTORS}) USING (factor)
+    WINDOW same_factor AS (PARTITION BY factor))
+SELECT a.factor AS factor_a, b.factor AS factor_b, count(a.value + b.value) AS n_rows,
+       CASE WHEN min(a.value + 0 * b.value) < max(a.value + 0 * b.value)
+             AND min(b.value + 0 * a.value) < max(b.value + 0 * a.value)
+            THEN corr(a.value, b.value) END AS correlation,
+       CASE WHEN bool_and(a.varies AND b.varies) THEN corr(a.filled, b.filled) END
+           AS filled_correlation
+FROM cells AS a JOIN cells AS b ON a.line_id = b.line_id AND a.factor < b.factor
+GROUP BY ALL
+"""

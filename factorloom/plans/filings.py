@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from factorloom.functions.dates import is_month_end
 from factorloom.jobs import sentiment as sentiment_jobs
-from factorloom.operators import filings, sentiment, tone
+from factorloom.operators import filings, panel, sentiment, tone
 from factorloom.plans.dataset import Dataset
 from factorloom.sources.tables import read_table, store_table, write_table
+from factorloom.study import TARGET
 from factorloom.workspace import scratch_table
 
 
@@ -98,4 +99,20 @@ def attach_sentiment_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 def returns_after_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the trading rule's premise: do returns follow the tone of last month's filings?"""
     data = Dataset(spark, data_dir)
-    return sentiment.returns_after_sentiment(data.month_end_lines, data.events)
+    lines = panel.latest_lines(data.month_end_lines.select("line_id", *panel.PANEL_KEY, TARGET))
+    return sentiment.returns_after_sentiment(lines, data.events)
+
+
+def combined_sentiment_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the panel tickers' scored filings and the outside scorer's events as one table."""
+    data = Dataset(spark, data_dir)
+    tables = ("stock_panel", "company_pages", "filing_feeds", "filing_pages", "sentiment_events")
+    events = data.output("combined_events.parquet")
+    sentiment_jobs.combine_sentiment(
+        spark,
+        *map(data.path, tables),
+        output=events,
+        unresolved=data.output("unresolved_tickers.csv"),
+        lexicon=data.path("tone_lexicon"),
+    )
+    return read_table(spark, events)

@@ -4,7 +4,7 @@ DuckDB has no markup parser, so these read regular markup with patterns and know
 entities. The operators' own tests cover irregular markup.
 """
 
-from factorloom.plans.dataset_sql import EVENTS, MONTH_END_LINES, finite
+from factorloom.plans.dataset_sql import EVENTS, IN_STUDY, LATEST_LINES, MONTH_END_LINES, finite
 
 # Entities and their code points. The ampersand comes last, so that nothing is decoded twice.
 _ENTITIES = {
@@ -166,6 +166,15 @@ SELECT year(date)::INT AS year,
             WHEN score < 0 THEN 'negative' ELSE 'neutral' END AS tone,
        count(*) AS n_rows, avg(stock_exret) AS mean_return,
        stddev_samp(stock_exret) / sqrt(count(*)) AS standard_error
-FROM ({MONTH_END_LINES}) LEFT JOIN months USING (stock_ticker, date)
+FROM ({LATEST_LINES}) LEFT JOIN months USING (stock_ticker, date)
 WHERE isfinite(stock_exret) GROUP BY 1, 2
 """
+
+COMBINED_SENTIMENT_EVENTS = f"""
+SELECT 'filing' AS source, NULL::BIGINT AS event_id, stock_ticker, filing_date AS date, form_type,
+       filing_url, sentiment
+FROM ({LINK_TICKER_FILINGS}) JOIN ({FILING_TONE_SCORES}) USING (fetch_id)
+UNION ALL
+SELECT 'outside', event_id, stock_ticker, date, form_type, NULL, {finite("sentiment")}
+FROM ({EVENTS}) WHERE {IN_STUDY}
+"""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from factorloom.functions.dates import is_month_end
 from factorloom.functions.numeric import finite
-from factorloom.operators import performance, profile, reports, scoring, series
+from factorloom.operators import exposures, performance, profile, reports, scoring, series
 from factorloom.operators.keys import latest_per_key
 from factorloom.operators.panel import PANEL_KEY, latest_lines
 from factorloom.operators.portfolio import quantile_returns, rebalanced_portfolio
@@ -143,3 +143,9 @@ def risk_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def held_universe_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many stocks and portfolios the holdings cover per month, year and overall."""
     return profile.held_universe(Dataset(spark, data_dir).holdings)
+
+
+def portfolio_factor_exposures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which factors every portfolio leans on, on average and on its latest date."""
+    data = Dataset(spark, data_dir)
+    return exposures.factor_exposures(data.holdings, data.current_lines, data.factors, BY_PORTFOLIO)

@@ -3,8 +3,10 @@
 from factorloom.plans.dataset_sql import (
     IN_STUDY,
     LATEST_LINES,
+    LISTED_FACTORS,
     annual_ratio,
     deviation,
+    factor_values,
     finite,
     predictions,
     regression,
@@ -214,3 +216,22 @@ SELECT portfolio_id, count(*) AS n, arg_max(w, date) - 1 AS total_return,
        sqrt(sum(drawdown ** 2) / nullif(n - 1, 0)) AS ulcer_index
 FROM drawdowns GROUP BY portfolio_id
 """
+
+PORTFOLIO_FACTOR_EXPOSURES = f"""
+WITH cells AS (
+    SELECT stock_ticker, date, factor, value - avg(value) OVER section AS deviation,
+           min(value) OVER section < max(value) OVER section AS varies
+    FROM ({factor_values(LATEST_LINES)}) JOIN ({LISTED_FACTORS}) USING (factor)
+    WINDOW section AS (PARTITION BY date, factor)),
+scores AS (
+    SELECT *, CASE WHEN varies AND deviation IS NOT NULL
+                   THEN deviation / stddev_pop(coalesce(deviation, 0)) OVER section ELSE 0 END AS z
+    FROM cells WINDOW section AS (PARTITION BY date, factor)),
+exposures AS (
+    SELECT portfolio_id, factor, date, count(*) AS lots, sum(weight * z) AS exposure
+    FROM holdings JOIN scores USING (stock_ticker, date) WHERE isfinite(weight) GROUP BY ALL)
+SELECT portfolio_id, factor, count(*) AS months, sum(lots)::BIGINT AS matched_rows,
+       avg(exposure) AS mean_exposure, max(date) AS as_of,
+       arg_max(exposure, date) AS latest_exposure
+FROM exposures GROUP BY ALL
+"""

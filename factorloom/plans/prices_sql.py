@@ -39,38 +39,55 @@ SELECT stock_ticker, date,
 FROM ({_RETURNS}) WINDOW six AS (PARTITION BY stock_ticker ORDER BY date ROWS 5 PRECEDING)
 """
 
-WIN_LOSS_SUMMARY = f"""
-WITH runs AS (
-    SELECT *, row_number() OVER (PARTITION BY stock_ticker ORDER BY date)
-              - row_number() OVER (PARTITION BY stock_ticker, sign(r) ORDER BY date) AS run
-    FROM ({_RETURNS})),
-streaks AS (SELECT *, count(*) OVER (PARTITION BY stock_ticker, sign(r), run) AS streak FROM runs)
-SELECT stock_ticker, count(*) AS n, max(r) AS best, min(r) AS worst,
-       count(*) FILTER (r > 0) / nullif(count(*) FILTER (r <> 0), 0) AS win_rate,
-       avg(r) FILTER (r > 0) AS mean_win, avg(r) FILTER (r < 0) AS mean_loss,
-       mean_win / abs(mean_loss) AS payoff_ratio,
-       coalesce(sum(r) FILTER (r > 0), 0) / abs(sum(r) FILTER (r < 0)) AS profit_factor,
-       coalesce(max(streak) FILTER (r > 0), 0)::INT AS win_streak,
-       coalesce(max(streak) FILTER (r < 0), 0)::INT AS loss_streak
-FROM streaks GROUP BY stock_ticker
-"""
 
-TAIL_RISK_SUMMARY = f"""
-WITH summary AS (
+def win_loss(returns: str) -> str:
+    """Wins, losses and streaks of each ticker's returns ``r``."""
+    return f"""
+    WITH runs AS (
+        SELECT *, row_number() OVER (PARTITION BY stock_ticker ORDER BY date)
+                  - row_number() OVER (PARTITION BY stock_ticker, sign(r) ORDER BY date) AS run
+        FROM ({returns})),
+    streaks AS (
+        SELECT *, count(*) OVER (PARTITION BY stock_ticker, sign(r), run) AS streak FROM runs)
+    SELECT stock_ticker, count(*) AS n, max(r) AS best, min(r) AS worst,
+           count(*) FILTER (r > 0) / nullif(count(*) FILTER (r <> 0), 0) AS win_rate,
+           avg(r) FILTER (r > 0) AS mean_win, avg(r) FILTER (r < 0) AS mean_loss,
+           mean_win / abs(mean_loss) AS payoff_ratio,
+           coalesce(sum(r) FILTER (r > 0), 0) / abs(sum(r) FILTER (r < 0)) AS profit_factor,
+           coalesce(max(streak) FILTER (r > 0), 0)::INT AS win_streak,
+           coalesce(max(streak) FILTER (r < 0), 0)::INT AS loss_streak
+    FROM streaks GROUP BY stock_ticker
+    """
+
+
+def tail_risk(returns: str) -> str:
+    """The tails of each ticker's returns ``r``."""
+    return f"""
+    WITH summary AS (
+        SELECT stock_ticker, count(*) AS n,
+               CASE WHEN min(r) < max(r) THEN {finite("skewness(r)")} END AS skew,
+               CASE WHEN min(r) < max(r) THEN {finite("kurtosis(r)")} END AS excess_kurtosis,
+               least(avg(r), max(r)) - 1.644854 * {deviation("r")} AS var_95, list(r) AS returns,
+               abs(quantile_cont(r, 0.95) / nullif(quantile_cont(r, 0.05), 0)) AS tail_ratio
+        FROM ({returns}) GROUP BY stock_ticker)
+    SELECT stock_ticker, n, skew, excess_kurtosis, var_95,
+           list_avg([r FOR r IN returns IF r < var_95]) AS shortfall, tail_ratio
+    FROM summary
+    """
+
+
+def against_benchmark(returns: str) -> str:
+    """The relation to the market of each ticker's returns ``r``."""
+    return f"""
     SELECT stock_ticker, count(*) AS n,
-           CASE WHEN min(r) < max(r) THEN {finite("skewness(r)")} END AS skew,
-           CASE WHEN min(r) < max(r) THEN {finite("kurtosis(r)")} END AS excess_kurtosis,
-           least(avg(r), max(r)) - 1.644854 * {deviation("r")} AS var_95, list(r) AS returns,
-           abs(quantile_cont(r, 0.95) / nullif(quantile_cont(r, 0.05), 0)) AS tail_ratio
-    FROM ({_RETURNS}) GROUP BY stock_ticker)
-SELECT stock_ticker, n, skew, excess_kurtosis, var_95,
-       list_avg([r FOR r IN returns IF r < var_95]) AS shortfall, tail_ratio
-FROM summary
-"""
+           CASE WHEN min(r) < max(r) THEN {finite("corr(r, sp_ret)")} END AS correlation,
+           correlation ** 2 AS r_squared, {regression("r", "sp_ret")}
+    FROM ({returns}) JOIN market_series USING (date) GROUP BY stock_ticker
+    """
 
-BENCHMARK_SUMMARY = f"""
-SELECT stock_ticker, count(*) AS n,
-       CASE WHEN min(r) < max(r) THEN {finite("corr(r, sp_ret)")} END AS correlation,
-       correlation ** 2 AS r_squared, {regression("r", "sp_ret")}
-FROM ({_RETURNS}) JOIN market_series USING (date) GROUP BY stock_ticker
-"""
+
+WIN_LOSS_SUMMARY = win_loss(_RETURNS)
+
+TAIL_RISK_SUMMARY = tail_risk(_RETURNS)
+
+BENCHMARK_SUMMARY = against_benchmark(_RETURNS)

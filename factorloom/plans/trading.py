@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from factorloom.jobs.backtest import backtest_report
+from factorloom.jobs.backtest import backtest_report, backtest_tearsheet
 from factorloom.operators import trading
 from factorloom.plans.dataset import Dataset
 from factorloom.sources.tables import read_table
@@ -58,3 +58,11 @@ def backtest_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = data.output("backtest_report")
     backtest_report(spark, data.path("price_bars"), data.path("market_series"), folder)
     return read_table(spark, f"{folder}/metrics.parquet")
+
+
+def backtest_tearsheet_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write and return every backtest account's wins, losses, tail risk and trailing returns."""
+    data = Dataset(spark, data_dir)
+    folder = data.output("backtest_report")
+    backtest_tearsheet(spark, data.path("price_bars"), data.path("market_series"), folder)
+    return read_table(spark, f"{folder}/tearsheet.parquet")

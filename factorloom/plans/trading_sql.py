@@ -3,6 +3,7 @@
 from factorloom.plans.dataset_sql import BARS, MONTH_END_LINES, annual_ratio, deviation, regression
 from factorloom.plans.filings_sql import ATTACH_SENTIMENT_MONTHLY
 from factorloom.plans.models_sql import PREDICT_RETURNS
+from factorloom.plans.prices_sql import against_benchmark, tail_risk, win_loss
 
 
 def signals(bars: str, s: str = "0", p: str = "0") -> str:
@@ -123,3 +124,35 @@ SELECT stock_ticker, count(r) AS periods, arg_max(equity, date) / 100000 - 1 AS
        min(drawdown) AS max_drawdown, {regression("r", "sp_ret")}
 FROM curve GROUP BY stock_ticker HAVING count(r) > 0
 """
+
+_TRAILING = ", ".join(
+    f"product(1 + {column}) FILTER (date_diff('month', date, as_of) < {months}) - 1 AS {name}_{span}"
+    for name, column in (("return", "r"), ("benchmark", "sp_ret"))
+    for span, months in (("3m", 3), ("6m", 6), ("12m", 12), ("ytd", "month(as_of)"))
+)
+
+BACKTEST_TEARSHEET_JOB = f"""
+WITH curve AS MATERIALIZED (
+    SELECT *, equity / max(equity) OVER (PARTITION BY stock_ticker ORDER BY date) - 1 AS drawdown
+    FROM ({EQUITY_CURVE})),
+earned AS (
+    SELECT stock_ticker, date, if(abs(period_return) <= 1e-12, 0, period_return) AS r
+    FROM curve WHERE period_return IS NOT NULL),
+depths AS (
+    SELECT stock_ticker, count(period_return) AS n, arg_max(equity, date) / 100000 AS wealth,
+           nullif(-min(drawdown), 0) AS depth, sum(drawdown ** 2) AS squares
+    FROM curve GROUP BY stock_ticker),
+dated AS (
+    SELECT *, max(date) OVER (PARTITION BY stock_ticker) AS as_of
+    FROM earned JOIN market_series USING (date))
+SELECT w.* RENAME (n AS periods), t.* EXCLUDE (stock_ticker, n),
+       (wealth ** (12 / d.n) - 1) / depth AS calmar, (wealth - 1) / depth AS recovery_factor,
+       sqrt(squares / nullif(d.n - 1, 0)) AS ulcer_index, correlation, r_squared,
+       h.* EXCLUDE (stock_ticker)
+FROM ({win_loss("FROM earned")}) AS w
+JOIN ({tail_risk("FROM earned")}) AS t USING (stock_ticker)
+JOIN depths AS d USING (stock_ticker)
+LEFT JOIN ({against_benchmark("FROM earned")}) USING (stock_ticker)
+LEFT JOIN (SELECT stock_ticker, as_of, {_TRAILING} FROM dated GROUP BY 1, 2) AS h
+    USING (stock_ticker)
+"""

@@ -59,3 +59,8 @@ def test_analysis_scans_once_in_the_jvm_with_few_shuffles(spark, data_dir, name,
     assert plan.count("Exchange hashpartitioning") == shuffles
     assert plan.count("FileScan") == 1
     assert not re.search("SinglePartition|Python|Arrow", plan)
+
+
+def test_the_factor_strategies_shuffle_the_wide_panel_once(spark, data_dir):
+    plan = final_plan(ANALYSES["single_factor_strategies"](spark, data_dir))
+    assert plan.partition("MapInArrow")[2].count("Exchange hashpartitioning") == 1

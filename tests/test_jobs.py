@@ -16,11 +16,15 @@ from factorloom.jobs.cleaning import clean_panel
 from factorloom.jobs.factors import rank_factors
 from factorloom.jobs.models import select_model
 from factorloom.jobs.research import STAGES, read_run_table, research_run, run_summary
-from factorloom.jobs.sentiment import load_archive
+from factorloom.jobs.sentiment import archive_sentiment, filing_sentiment, load_archive
+from factorloom.operators import tone
 from factorloom.operators.trading import TradingRule
+from factorloom.sources import inputs
+from factorloom.sources.merged import read_merged
 from factorloom.sources.models import LinearModel, Term, load_model, save_models
+from factorloom.sources.tables import write_table
 from factorloom.study import Period
-from tests.support import BARS, day, feed, month_ends, rows
+from tests.support import BARS, FEEDS, HOLDINGS, MARKET, PAGES, day, executed_plans, feed, month_ends, rows
 
 DATES = month_ends(24)
 
@@ -155,6 +159,74 @@ def test_what_the_panel_lacks_is_reported_but_is_no_error(spark, study, stored,
     assert read_csv(out("bars")).date.tolist() == [str(date) for date in DATES for _ in range(6)]
 
 
+def test_absent_sentiment_is_reported_and_neutral(spark, study, stored, out, caplog):
+    save_models(spark, {"m": LinearModel(0.1, ())}, out("model"))
+    events = stored("events.csv", "stock_ticker string, date date", [("A", DATES[0])])
+    build_bars(spark, study["raw_panel"], events, out("model"), study["market"], out("bars"))
+    assert "bar columns: sentiment" in caplog.text
+    assert read_csv(out("bars")).sentiment.tolist() == [0] * 144
+
+
+def test_a_repeated_market_date_is_named_before_anything_is_written(spark, stored, out):
+    market = stored("market.csv", MARKET, [(date, 0, 0) for date in [*DATES, DATES[1], DATES[3]]])
+    holdings = stored("holdings.csv", HOLDINGS, [(1, DATES[1], "A", 1, 0.1)])
+    with pytest.raises(ValueError, match="these dates: 2020-02-29, 2020-04-30$"):
+        portfolio.evaluate_performance(spark, holdings, market, out("metrics"), out("wealth"))
+    with pytest.raises(ValueError, match="2020-02-29"):
+        backtest_report(spark, stored("bars.csv", BARS), market, out("metrics"))
+    assert not Path(out("metrics")).exists()
+
+
+@pytest.mark.parametrize("job", [clean_panel, rank_factors, select_model])
+def test_a_csv_panel_is_scanned_by_one_query_only(spark, study, out, job):
+    write_table(inputs.read_panel(spark, study["raw_panel"]), out("panel"))
+    arguments = {
+        clean_panel: [out("clean.parquet"), out("unreadable.parquet")],
+        rank_factors: [study["factor_list"], out("scores.parquet")],
+        select_model: [study["factor_list"], out("model.parquet"), out("top.parquet")],
+    }
+    with executed_plans(spark) as plans:
+        job(spark, out("panel"), *arguments[job])
+    assert sum("Scan csv" in plan for plan in plans) == 1
+
+
+@pytest.mark.parametrize(("monthly", "needed"), [(False, [2]), (True, [2, 3])])
+def test_only_pages_that_meet_a_panel_row_are_scored(spark, study, stored, out, monkeypatch, monthly, needed):
+    listed = feed(("2020-01-31", "used"), ("2020-01-15", "mid-month"), ("2015-01-31", "no line"))
+    feeds = [(1, "0000000007", "8-K", listed), (2, "0000000008", "8-K", feed(("2020-01-31", "foreign")))]
+    urls = ["used", "used", "mid-month", "no line", "foreign", "unlisted"]
+    pages = stored("pages.parquet", PAGES, [(no, url, "<p>up") for no, url in enumerate(urls, 1)])
+    scored, score = [], tone.score_pages
+
+    def watched(pages, *options):
+        scored.extend(row.fetch_id for row in pages.collect())
+        return score(pages, *options)
+
+    monkeypatch.setattr(tone, "score_pages", watched)
+    tables = [study["raw_panel"], study["company_pages"], stored("feeds.parquet", FEEDS, feeds), pages]
+    filing_sentiment(spark, *tables, out("toned"), out("unresolved"), study["lexicon"], monthly=monthly)
+    assert sorted(scored) == needed and read_csv(out("toned")).sentiment.sum() == 0.25
+
+
+def test_an_archive_and_a_plain_manifest_lead_to_sentiment(spark, study, tmp_path, out):
+    bodies = {"lookup": "CIK=0000000007", "feed": feed(("2020-01-31", "u")), "filing": "<p>up"}
+    for kind, body in bodies.items():
+        (tmp_path / "archive" / kind).mkdir(parents=True)
+        (tmp_path / "archive" / kind / "1.html").write_text(body)
+    (tmp_path / "manifest.csv").write_text(
+        "kind,fetch_id,file,fetched_at,stock_ticker,cik,form_type,url\n"
+        "lookup,1,1.html,2024-01-01T00:00:00Z,A,,,\n"
+        "feed,1,1.html,2024-01-01T00:00:00Z,,0000000007,8-K,\n"
+        "filing,1,1.html,2024-01-01T00:00:00Z,,,,u\n"
+        "filing,2,,2024-01-02T00:00:00Z,,,,u\n"
+    )
+    paths = map(out, ["archive", "manifest.csv", "pages", "toned", "unresolved"])
+    archive_sentiment(spark, study["raw_panel"], *paths, study["lexicon"])
+    assert read_csv(out("toned")).dropna().sentiment.tolist() == [0.25]
+    pages = inputs.read_filing_pages(spark, out("pages/filing_pages.parquet"))
+    assert rows(pages, "fetch_id", "html") == [(1, "<p>up"), (2, None)]
+
+
 def test_the_report_writes_the_tables_behind_its_charts(spark, study, stored, out):
     closes = [100, 110, 99, 121, 110, 132, 140, 150]
     bars = stored("bars.csv", BARS, [(0, "A", d, close, 1, 1) for d, close in zip(DATES, closes)])
@@ -240,7 +312,7 @@ class TestCommandLine:
         )
         options = ["--bars", inbox, "--table", out("t.parquet"), "--sentiment-threshold", "0.3"]
         main(["positions-stream", *options], spark)
-        assert rows(spark.read.parquet(out("t.parquet")), "bar_id", "action") == [
+        assert rows(read_merged(spark, out("t.parquet")), "bar_id", "action") == [
             (1, "none"),
             (2, "buy"),
         ]
