@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 
 from factorloom.functions.columns import require_columns
 from factorloom.llm import ragged
+from factorloom.session import configured
 from factorloom.workspace import scratch_folder
 
 BATCH_BYTES = 2 * 2**20
-BROADCAST_ROWS = 1_000_000
 
 _ARROW_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -96,20 +96,11 @@ def stored(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into a table in the shared folder, and free the shuffles behind it."""
     spark = df.sparkSession
     path = f"{scratch_folder(spark, 'corpus')}/rows.parquet"
-    before = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
-    try:
+    with configured(spark, {_RELEASE_SHUFFLES: "true"}):
         df.write.parquet(path, compression="zstd")
-    finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)
     return spark.read.schema(df.schema).parquet(path)
 
 
-def broadcast_if_small(keys: DataFrame) -> DataFrame:
-    """A stored table of a few numbers per row, marked for broadcast if its row count allows."""
-    return F.broadcast(keys) if keys.count() <= BROADCAST_ROWS else keys
-
-
 class _Closure:
     """Has a broadcast value pickled the way Spark pickles a task's closure."""
 

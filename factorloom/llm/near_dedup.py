@@ -22,13 +22,12 @@ from factorloom.llm.components import connected_components, relabel
 from factorloom.llm.corpus import (
     Corpus,
     bounded_batches,
-    broadcast_if_small,
     map_batches,
     map_texts,
     stored,
 )
 from factorloom.llm.minhash import SKETCH_SCHEMA, MinHash
-from factorloom.operators.keys import join_skewed
+from factorloom.operators.keys import broadcast_if_few, join_skewed
 
 TILE_NODES = 1024
 
@@ -66,7 +65,7 @@ def drop_near_duplicates(
         .count()
         .where(~F.col("stays") | (F.col("count") > 1))
     )
-    judged = corpus.rows.join(broadcast_if_small(exceptions), _is_row(corpus), "left")
+    judged = corpus.rows.join(broadcast_if_few(exceptions), _is_row(corpus), "left")
     kept = judged.where(F.col("stays").isNull())
     if not exceptions.where("stays").isEmpty():
         kept = kept.union(judged.where("stays").dropDuplicates(["doc_id", "text_key"]))
@@ -96,7 +95,7 @@ def _components(corpus: Corpus, minhash: MinHash, tile_nodes: int) -> DataFrame:
     candidates = stored(_candidates(sketches, nodes, tile_nodes * _SHINGLES_PER_TILE_NODE))
     wanted = candidates.select("node", "first.doc_id", "first.text_key")
     texts = stored(
-        corpus.rows.join(broadcast_if_small(wanted), _is_row(corpus))
+        corpus.rows.join(broadcast_if_few(wanted), _is_row(corpus))
         .select("node", corpus.text.alias("text"))
         .dropDuplicates(["node"])
     )
@@ -121,7 +120,7 @@ def _candidates(sketches: DataFrame, nodes: DataFrame, home_shingles: int) -> Da
     A home is the part of the node's largest bucket with which its set is held in memory while
     links are confirmed. Buckets are split so that a home holds about ``home_shingles`` at most.
     """
-    chosen = sketches.join(broadcast_if_small(nodes.select("node", "first")), "node")
+    chosen = sketches.join(broadcast_if_few(nodes.select("node", "first")), "node")
     entries = chosen.select("node", F.explode("bands").alias("bucket"))
     shared = entries.groupBy("bucket").count().where(F.col("count") > 1)
     crowded = join_skewed(entries, shared, ["bucket"], "inner").groupBy("node").agg(

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import hashlib
 import os
-import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -29,7 +28,7 @@ def new_folder(spark: SparkSession, folder: str) -> str:
 @contextmanager
 def publishing(uri: str) -> Iterator[pa.NativeFile]:
     """Write a file that appears whole or not at all, so that a retried task may write it again."""
-    filesystem, path = _resolve(uri)
+    filesystem, path = files.resolve_in_task(uri)
     draft = f"{path.rpartition('/')[0]}/.draft-{uuid.uuid4().hex}"
     with filesystem.open_output_stream(draft) as sink:
         yield sink
@@ -38,7 +37,7 @@ def publishing(uri: str) -> Iterator[pa.NativeFile]:
 
 def read_bytes(uri: str) -> bytes:
     """The whole content of a file."""
-    filesystem, path = _resolve(uri)
+    filesystem, path = files.resolve_in_task(uri)
     with filesystem.open_input_file(path) as source:
         return source.read()
 
@@ -49,7 +48,7 @@ def memory_map(uri: str) -> pa.Buffer:
     A file on a mounted file system is mapped where it lies. Any other is first copied into the
     executor's own folder, once; that copy is only a cache.
     """
-    filesystem, path = _resolve(uri)
+    filesystem, path = files.resolve_in_task(uri)
     if not isinstance(filesystem, fs.LocalFileSystem):
         copy = os.path.join(SparkFiles.getRootDirectory(), hashlib.sha256(uri.encode()).hexdigest())
         if not os.path.exists(copy):
@@ -58,7 +57,3 @@ def memory_map(uri: str) -> pa.Buffer:
         path = copy
     with pa.memory_map(path) as source:
         return source.read_buffer()
-
-
-def _resolve(uri: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))

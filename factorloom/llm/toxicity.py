@@ -33,7 +33,6 @@ from factorloom.llm import ragged
 from factorloom.llm.block_max import BlockMaxIndex
 from factorloom.llm.corpus import (
     BATCH_BYTES,
-    BROADCAST_ROWS,
     Corpus,
     bounded_batches,
     limit_arrow_batches,
@@ -45,6 +44,7 @@ from factorloom.llm.corpus import (
 )
 from factorloom.llm.learning import fit_softmax, softmax
 from factorloom.llm.words import WHITE_SPACE, split_words
+from factorloom.operators.keys import broadcast_if_few
 
 _FOLDS = 3
 _SEPARATORS = WHITE_SPACE + string.punctuation.encode()
@@ -237,7 +237,7 @@ def _examples(texts: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
         .limit(limit)
     )
     return (
-        texts.join(F.broadcast(stored(sample)) if limit <= BROADCAST_ROWS else sample, "doc_id")
+        texts.join(broadcast_if_few(stored(sample)), "doc_id")
         .groupBy("text")
         .agg(F.min("doc_id").alias("doc_id"), F.max("toxic").alias("toxic"))
         .withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(_FOLDS)))

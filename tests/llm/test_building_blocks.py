@@ -11,6 +11,7 @@ from factorloom.llm.components import connected_components
 from factorloom.llm.hash_arrays import HashArrays, shard_of, write_shard
 from factorloom.llm.offsets import with_sum_before
 from factorloom.llm.words import scramble, split_words
+from factorloom.sources import files
 from tests.llm.support import words
 from tests.support import rows
 from tests.test_failures import lose_executor_data
@@ -57,8 +58,8 @@ def test_hash_arrays_find_exactly_the_stored_keys(tmp_path, whole_keys):
 def test_a_remote_file_is_copied_once_and_then_mapped(tmp_path, monkeypatch):
     (tmp_path / "cache").mkdir()
     (tmp_path / "model").write_bytes(b"first")
-    store, resolve = fs.SubTreeFileSystem(str(tmp_path), fs.LocalFileSystem()), task_files._resolve
-    monkeypatch.setattr(task_files, "_resolve", lambda u: (store, "model") if u == "far" else resolve(u))
+    store, resolve = fs.SubTreeFileSystem(str(tmp_path), fs.LocalFileSystem()), files.resolve_in_task
+    monkeypatch.setattr(files, "resolve_in_task", lambda u: (store, "model") if u == "far" else resolve(u))
     monkeypatch.setattr(task_files.SparkFiles, "getRootDirectory", lambda: str(tmp_path / "cache"))
     assert task_files.memory_map("far").to_pybytes() == b"first"
     (tmp_path / "model").write_bytes(b"later")
