@@ -15,6 +15,7 @@ from factorloom.functions.columns import require_columns
 from factorloom.functions.dates import date_of, is_month_end, month_end, month_number, month_start
 from factorloom.functions.numeric import finite, null_non_finite, or_zero
 from factorloom.operators.keys import (
+    BROADCAST_KEYS,
     broadcast_if_few,
     join_skewed,
     keep_keys,
@@ -176,8 +177,13 @@ def held_tickers(holdings: DataFrame, period: Period = STUDY_PERIOD) -> DataFram
     return distinct_tickers(holdings.where(F.col("date") == F.lit(latest)))
 
 
-def filter_universe(panel: DataFrame, universe: DataFrame | Iterable[str]) -> DataFrame:
-    """The lines whose ticker is in the universe: a table with ``stock_ticker``, or a list."""
+def filter_universe(
+    panel: DataFrame, universe: DataFrame | Iterable[str], max_broadcast: int = BROADCAST_KEYS
+) -> DataFrame:
+    """The lines whose ticker is in the universe: a table with ``stock_ticker``, or a list.
+
+    The panel is shuffled, with a salt, only for a table of over ``max_broadcast`` tickers.
+    """
     if isinstance(universe, DataFrame):
-        return keep_keys(panel, scratch_table(distinct_tickers(universe)))
+        return keep_keys(panel, scratch_table(distinct_tickers(universe)), max_broadcast)
     return panel.where(F.col("stock_ticker").isin(list(universe)))

@@ -57,9 +57,11 @@ def test_a_heavy_filer_is_split_too(lines):
     assert attached.count() == 6 * (ROWS // 3 + 2)
 
 
-def test_a_hot_ticker_is_split_when_the_universe_is_filtered(lines):
-    held = filter_universe(lines, lines.where("line_id < 100"))
-    assert "skew=true" in final_plan(held.repartitionByRange("line_id"))
+@pytest.mark.parametrize("max_broadcast", [1, 1000])
+def test_a_hot_ticker_is_split_when_the_universe_is_filtered(lines, configure, max_broadcast):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    held = filter_universe(lines, lines.where("line_id < 100"), max_broadcast)
+    assert held.count() == ROWS // 3 + 66 and largest_partition(held) < ROWS // 3 / 5
 
 
 def test_row_numbers_split_a_hot_key_and_have_no_gaps(lines):
