@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 from factorloom.functions.arrays import double_array, double_matrix
 
 _MERGE_BRANCHES = 256
-_SCHEMA = "factor_a string, factor_b string, n_rows long, correlation double, filled_correlation double"
+_SCHEMA = (
+    "factor_a string, factor_b string, n_rows long, correlation double, filled_correlation double"
+)
 
 # A sum of squares that is under this share of what it was subtracted from has too few digits left.
 _CANCELLED = 1e-4
@@ -46,7 +48,8 @@ def factor_correlations(panel: DataFrame, factors: Sequence[str]) -> DataFrame:
         yield _pairs(reduce(_merged, unpacked(batches), nothing), names)
 
     # A line without values changes nothing, and lets an empty panel list its pairs too.
-    blank = panel.sparkSession.range(1, numPartitions=1).select(F.array_repeat(F.lit(np.nan), len(names)))
+    one_line = panel.sparkSession.range(1, numPartitions=1)
+    blank = one_line.select(F.array_repeat(F.lit(np.nan), len(names)))
     lines = panel.select(double_array(names).alias("values")).union(blank)
     branches = min(_MERGE_BRANCHES, panel.sparkSession.sparkContext.defaultParallelism)
     return (
@@ -88,7 +91,7 @@ def _summary(matrix: np.ndarray) -> np.ndarray:
 
 
 def _deviations(values: np.ndarray, counted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each column's mean over its counted rows, and their deviations: exactly 0 if all are equal."""
+    """Each column's mean over its counted rows, and their deviations: exactly 0 if all agree."""
     first = values[counted.argmax(axis=0), np.arange(values.shape[1])]
     shifted = (values - first) * counted
     offset = shifted.sum(axis=0) / counted.sum(axis=0)

@@ -96,7 +96,7 @@ def neighbour_counts(
 
         def handle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                cells = batch["series"].to_numpy().astype(np.int64) << 32 | batch["place"].to_numpy()
+                cells = np.int64(batch["series"].to_numpy()) << 32 | batch["place"].to_numpy()
                 for cell, parcels in group_members(cells):
                     own = pa.table(batch.take(parcels))
                     yield from work(step, *divmod(cell, 2**32), own).to_batches()
@@ -226,7 +226,7 @@ def _sides(xy: np.ndarray) -> np.ndarray:
 def _strip_depths(
     cell: _Site, reached: np.ndarray, xy: np.ndarray, radius: np.ndarray
 ) -> pa.RecordBatch:
-    """A visitor enters a cell from the side of the cut that separates it from the visitor's home."""
+    """A visitor enters a cell from the side of the cut between that cell and its home."""
     levels_below_cut = np.frexp(reached ^ cell.place)[1]
     cut = (len(cell.cells.cuts) + 1 + reached >> levels_below_cut) - 1
     side = cell.cells.axes[cut] + 2 * (reached < cell.place)

@@ -343,7 +343,8 @@ def account_tearsheet(curve: DataFrame, market: DataFrame) -> DataFrame:
         for name, column in (("return", r), ("benchmark", "benchmark_return"))
         for horizon in _HORIZONS
     ]
-    trailing = reports.trailing_returns(benchmarked, r, by=by).groupBy(*by, "as_of").agg(*per_horizon)
+    horizons = reports.trailing_returns(benchmarked, r, by=by)
+    trailing = horizons.groupBy(*by, "as_of").agg(*per_horizon)
     return (
         reports.win_loss_summary(returns, r, by)
         .withColumnRenamed("n", "periods")

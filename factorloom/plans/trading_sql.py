@@ -126,7 +126,8 @@ FROM curve GROUP BY stock_ticker HAVING count(r) > 0
 """
 
 _TRAILING = ", ".join(
-    f"product(1 + {column}) FILTER (date_diff('month', date, as_of) < {months}) - 1 AS {name}_{span}"
+    f"product(1 + {column}) FILTER (date_diff('month', date, as_of) < {months}) - 1"
+    f" AS {name}_{span}"
     for name, column in (("return", "r"), ("benchmark", "sp_ret"))
     for span, months in (("3m", 3), ("6m", 6), ("12m", 12), ("ytd", "month(as_of)"))
 )

@@ -56,7 +56,7 @@ def read_fetches(manifest: DataFrame, root: str, kind: str) -> DataFrame:
     if not files.is_folder(spark, root):
         raise FileNotFoundError(f"no archive at {root}")
     folder = files.qualified(spark, f"{root}/{kind}")
-    names = [F.col(name).cast("string") for name in ("file", "fetch_id") if name in manifest.columns]
+    names = [F.col(c).cast("string") for c in ("file", "fetch_id") if c in manifest.columns]
     lines = manifest.where(F.col("kind") == kind).select(*columns, F.coalesce(*names).alias("file"))
 
     def load(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -138,7 +138,9 @@ class MergedTable(_DeliveredTable):
         for name in files.list_names(self.spark, f"{self.root}/{target}"):
             if name.startswith("part="):
                 folders[name.removeprefix("part=")] = f"{target}/{name}"
-        self._commit(version + 1, delivery, merged.schema, partition=self.partition, folders=folders)
+        self._commit(
+            version + 1, delivery, merged.schema, partition=self.partition, folders=folders
+        )
 
 
 def read_merged(spark: SparkSession, root: str) -> DataFrame:

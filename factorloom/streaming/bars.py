@@ -125,10 +125,12 @@ def _follow(
             steps = [partial(ledger.append, name, bars)]
             if not carried.has_merged(name):
                 before = carried.read(broadcast_if_few(bars.select("stock_ticker").distinct()))
-                marked = join_skewed(bars, before.select(*BY_TICKER, "last_bar_id"), BY_TICKER, "left")
+                marks = before.select("stock_ticker", "last_bar_id")
+                marked = join_skewed(bars, marks, BY_TICKER, "left")
                 behind = F.coalesce(F.col("bar_id") <= F.col("last_bar_id"), F.lit(False))
                 _require_repeats(marked.where(behind), ledger)
-                steps.append(partial(take_in, name, before, marked.where(~behind).select(bars.columns)))
+                new = marked.where(~behind).select(bars.columns)
+                steps.append(partial(take_in, name, before, new))
             run_together(spark, steps)
 
     return merge_batches(signals, table, on_batch, interval)

@@ -37,7 +37,7 @@ def refresh_filing_scores(
     in any order. Only the rows of urls with new fetches are written. A path is skipped if its
     files are the same as when it was merged.
     """
-    weights = read_lexicon(spark, lexicon)
+    weights, max_tokens = read_lexicon(spark, lexicon), token_limit(whole_text)
     scores = AppendedTable(spark, table, _SCORE_SCHEMA, ["url"])
     ledger = AppendedTable(spark, f"{table}/fetches", "url string, fetch_id long")
     for path in deliveries:
@@ -49,10 +49,11 @@ def refresh_filing_scores(
             urls = broadcast_if_few(fetched.select("url").distinct())
             ledger.append(delivery, fetched.join(ledger.read(urls), "fetch_id", "left_anti"))
             changed = scratch_table(_changed_urls(ledger.read(urls), scores.read(urls)))
-        due = broadcast_if_few(changed.where(F.col("tokens").isNull()).select("fetch_id", "fetches"))
-        fresh = score_pages(pages.join(due, "fetch_id", "left_semi"), weights, token_limit(whole_text))
-        recounted = changed.where(F.col("tokens").isNotNull())
-        scores.append(delivery, recounted.union(fresh.join(due, "fetch_id").select(changed.columns)))
+        unscored = F.col("tokens").isNull()
+        due = broadcast_if_few(changed.where(unscored).select("fetch_id", "fetches"))
+        fresh = score_pages(pages.join(due, "fetch_id", "left_semi"), weights, max_tokens)
+        rescored = fresh.join(due, "fetch_id").select(changed.columns)
+        scores.append(delivery, changed.where(~unscored).union(rescored))
 
 
 def _changed_urls(fetches: DataFrame, scores: DataFrame) -> DataFrame:

@@ -24,9 +24,15 @@ EVENTS = "event_id long, stock_ticker string, date date, sentiment double"
 def analyse(spark, stored, tmp_path):
     """Runs an analysis on the tables stored so far, with ``x`` as the only factor."""
     stored("factor_catalog.parquet", "line_no long, variable string", [(1, "x")])
-    stored("market_series.parquet", MARKET, [(FEB, 0.01, 0.01), (MAR, 0.01, 0.02), (APR, 0.01, 0.03)])
+    stored(
+        "market_series.parquet", MARKET, [(FEB, 0.01, 0.01), (MAR, 0.01, 0.02), (APR, 0.01, 0.03)]
+    )
     terms = [("main", "x", 0, 1, 1), ("contrary", "x", 0, 1, -3), ("contrary", "y", 0, 1, 2)]
-    stored("saved_models.parquet", MODELS, terms + [(m, "(intercept)", 0, 1, 0) for m in ("main", "contrary")])
+    stored(
+        "saved_models.parquet",
+        MODELS,
+        terms + [(m, "(intercept)", 0, 1, 0) for m in ("main", "contrary")],
+    )
     return lambda name, *columns: rows(ANALYSES[name](spark, str(tmp_path)), *columns)
 
 
@@ -41,7 +47,9 @@ def test_information_coefficients_count_each_stock_once(stored, analyse):
     two_stocks = [(MAR, "A", 0.1, 1, 0), (MAR, "A", 0.1, 1, 0), (MAR, "B", 0.0, 1, 1)]
     stored("stock_panel.parquet", PANEL, panel_of(*superseded, *rising, *shuffled, *two_stocks))
     # The two correlations are 1 and 1/2.
-    assert analyse("factor_information_coefficients") == [approx(("x", 2, 0.75, math.sqrt(1 / 8), 3))]
+    assert analyse("factor_information_coefficients") == [
+        approx(("x", 2, 0.75, math.sqrt(1 / 8), 3))
+    ]
 
 
 def test_returns_after_sentiment_count_each_stock_once(stored, analyse):
@@ -86,7 +94,12 @@ def test_feature_importance(analyse):
 
 
 def test_a_backtest_from_the_panel(stored, analyse):
-    lines = [(JAN, "A", 0, 1, 1), (JAN, "A", 0, 100, 1), (FEB, "A", 0, 120, -1), (MAR, "A", 0, 60, 1)]
+    lines = [
+        (JAN, "A", 0, 1, 1),
+        (JAN, "A", 0, 100, 1),
+        (FEB, "A", 0, 120, -1),
+        (MAR, "A", 0, 60, 1),
+    ]
     stored("stock_panel.parquet", PANEL, panel_of(*lines))
     stored("sentiment_events.parquet", EVENTS, [(1, "A", JAN.replace(day=10), 0.5)])
     # 950 units are bought for a fee of 95, and sold 20 higher for a fee of 114.
@@ -97,10 +110,14 @@ def test_the_report_and_the_tearsheet_of_an_account(stored, analyse):
     # After the buy, the account is 4,905 in cash and 950 units. It returns 10%, -10%, 30% and 0.
     closes = [100, *((equity - 4905) / 950 for equity in (110_000, 99_000, 128_700, 128_700))]
     bars = [(no, "A", date, closes[no], 1, 1) for no, date in enumerate(month_ends(5))]
-    stored("price_bars.parquet", BARS, [*bars, (8, "IDLE", APR, 1, 0, 0), (9, "IDLE", MAY, 2, 0, 0)])
+    stored(
+        "price_bars.parquet", BARS, [*bars, (8, "IDLE", APR, 1, 0, 0), (9, "IDLE", MAY, 2, 0, 0)]
+    )
     root, deviation, cagr = math.sqrt(12), math.sqrt(0.0875 / 3), 1.287**3 - 1
     measures = (root * deviation, root * 0.075 / deviation, root * 0.075 / 0.05)
-    assert analyse("backtest_report_job")[0] == approx(("A", 4, 0.287, cagr, *measures, -0.1, -1.2, 10))
+    assert analyse("backtest_report_job")[0] == approx(
+        ("A", 4, 0.287, cagr, *measures, -0.1, -1.2, 10)
+    )
 
     figures = {
         "periods": (4, 1),
@@ -124,8 +141,17 @@ def test_the_report_and_the_tearsheet_of_an_account(stored, analyse):
 
 def test_factor_exposures(stored, analyse):
     # The z-scores of A and B are -1 and 1 in January, and the reverse in February.
-    values = [(JAN, "A", 99), (JAN, "A", 1), (JAN, "B", 3), (FEB, "A", 7), (FEB, "B", 0), (MAR, "A", 5)]
-    stored("stock_panel.parquet", PANEL, panel_of(*((d, ticker, 0, 1, x) for d, ticker, x in values)))
+    values = [
+        (JAN, "A", 99),
+        (JAN, "A", 1),
+        (JAN, "B", 3),
+        (FEB, "A", 7),
+        (FEB, "B", 0),
+        (MAR, "A", 5),
+    ]
+    stored(
+        "stock_panel.parquet", PANEL, panel_of(*((d, ticker, 0, 1, x) for d, ticker, x in values))
+    )
     lots = [(1, JAN, "B", 0.5), (1, JAN, "B", 0.5), (1, FEB, "B", 0.4), (1, MAR, "A", NAN)]
     lots += [(1, APR, "A", 1), (2, MAR, "A", 1), (3, JAN, "a", 1)]
     stored("holdings.parquet", HOLDINGS, [(*lot, 0) for lot in lots])
@@ -143,17 +169,23 @@ def test_correlations_on_the_rows_that_two_factors_share(table, partitions):
     }
     panel = table(", ".join(f"{name} double" for name in columns), zip(*columns.values()))
     found = rows(factor_correlations(panel.repartition(partitions), list(columns)[::-1]))
-    filled = np.corrcoef([[1, 2, 3, 1e12, 2e12, 6e11 + 1.2], [0, 2, 1, 2, 2, 5], columns["stepped"]])
+    filled = np.corrcoef(
+        [[1, 2, 3, 1e12, 2e12, 6e11 + 1.2], [0, 2, 1, 2, 2, 5], columns["stepped"]]
+    )
     assert found[0] == approx(("outlier", "partial", 3, 0.5, filled[0, 1]), abs=1e-12)
     assert found[3] == approx(("partial", "stepped", 4, None, filled[1, 2]), abs=1e-12)
     assert [row[2:] for row in found if row[1] == "void"] == [(0, None, None)] * 3
-    assert rows(factor_correlations(panel.limit(0), ["void", "partial"])) == [("partial", "void", 0, None, None)]
+    assert rows(factor_correlations(panel.limit(0), ["void", "partial"])) == [
+        ("partial", "void", 0, None, None)
+    ]
 
 
 def test_only_texts_with_rare_entities_are_sent_to_python(table, monkeypatch):
     monkeypatch.setattr(markup, "_decode_entities", lambda texts: texts.str.upper())
     texts = ["plain", "R & D &amp;lt; &quot;x&quot;", "caf&eacute;", "&amp no end", None]
-    found = table("no int, text string", enumerate(texts)).select("no", markup.decoded_entities("text"))
+    found = table("no int, text string", enumerate(texts)).select(
+        "no", markup.decoded_entities("text")
+    )
     expected = ["plain", 'R & D &lt; "x"', "CAF&EACUTE;", "&AMP NO END", None]
     assert sorted(map(tuple, found.collect())) == list(enumerate(expected))
 
@@ -165,13 +197,13 @@ def test_tokens_are_counted_within_each_row(table):
     assert "Exchange" not in final_plan(counted)
 
 
-def test_only_points_near_a_border_visit_or_host(table, monkeypatch):
+def test_only_points_near_a_border_visit_or_host(spark, table, monkeypatch):
     x, y = np.random.default_rng(1).integers(0, 2**40, (2, 40_000))
-    counter, pack = table("x int").sparkSession.sparkContext.accumulator(0), neighbour_counts._answer_visitors
+    counter, answer = spark.sparkContext.accumulator(0), neighbour_counts._answer_visitors
 
     def watched(cell, k):
         counter.add(sum(cell.parcels["size"].to_pylist()))
-        return pack(cell, k)
+        return answer(cell, k)
 
     monkeypatch.setattr(neighbour_counts, "_answer_visitors", watched)
     blocks = table("series int, x binary, y binary", [(0, x.tobytes(), y.tobytes())])

@@ -24,7 +24,18 @@ from factorloom.sources.merged import read_merged
 from factorloom.sources.models import LinearModel, Term, load_model, save_models
 from factorloom.sources.tables import write_table
 from factorloom.study import Period
-from tests.support import BARS, FEEDS, HOLDINGS, MARKET, PAGES, day, executed_plans, feed, month_ends, rows
+from tests.support import (
+    BARS,
+    FEEDS,
+    HOLDINGS,
+    MARKET,
+    PAGES,
+    day,
+    executed_plans,
+    feed,
+    month_ends,
+    rows,
+)
 
 DATES = month_ends(24)
 
@@ -191,9 +202,14 @@ def test_a_csv_panel_is_scanned_by_one_query_only(spark, study, out, job):
 
 
 @pytest.mark.parametrize(("monthly", "needed"), [(False, [2]), (True, [2, 3])])
-def test_only_pages_that_meet_a_panel_row_are_scored(spark, study, stored, out, monkeypatch, monthly, needed):
+def test_only_pages_that_meet_a_panel_row_are_scored(
+    spark, study, stored, out, monkeypatch, monthly, needed
+):
     listed = feed(("2020-01-31", "used"), ("2020-01-15", "mid-month"), ("2015-01-31", "no line"))
-    feeds = [(1, "0000000007", "8-K", listed), (2, "0000000008", "8-K", feed(("2020-01-31", "foreign")))]
+    feeds = [
+        (1, "0000000007", "8-K", listed),
+        (2, "0000000008", "8-K", feed(("2020-01-31", "foreign"))),
+    ]
     urls = ["used", "used", "mid-month", "no line", "foreign", "unlisted"]
     pages = stored("pages.parquet", PAGES, [(no, url, "<p>up") for no, url in enumerate(urls, 1)])
     scored, score = [], tone.score_pages
@@ -203,8 +219,15 @@ def test_only_pages_that_meet_a_panel_row_are_scored(spark, study, stored, out,
         return score(pages, *options)
 
     monkeypatch.setattr(tone, "score_pages", watched)
-    tables = [study["raw_panel"], study["company_pages"], stored("feeds.parquet", FEEDS, feeds), pages]
-    filing_sentiment(spark, *tables, out("toned"), out("unresolved"), study["lexicon"], monthly=monthly)
+    tables = [
+        study["raw_panel"],
+        study["company_pages"],
+        stored("feeds.parquet", FEEDS, feeds),
+        pages,
+    ]
+    filing_sentiment(
+        spark, *tables, out("toned"), out("unresolved"), study["lexicon"], monthly=monthly
+    )
     assert sorted(scored) == needed and read_csv(out("toned")).sentiment.sum() == 0.25
 
 
@@ -263,6 +286,11 @@ class TestResearchRun:
         assert research_run(spark, **run, rule=TradingRule(cash=1)) == ["backtest"]
         assert research_run(spark, **run) == ["backtest"]
 
+    def test_a_changed_input_file_redoes_the_stages_that_depend_on_it(self, spark, run):
+        with open(run["market"], "a") as market:
+            market.write("0.001,0.01,2022-01-31\n")
+        assert research_run(spark, **run) == ["evaluate_performance", "build_bars", "backtest"]
+
     def test_a_stopped_stage_is_not_read_and_is_resumed(self, spark, run, monkeypatch):
         def stop(*_):
             raise KeyboardInterrupt

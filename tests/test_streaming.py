@@ -102,30 +102,44 @@ def test_accounts_carry_open_trades_and_pending_orders_across_restarts(spark, la
 
 
 @pytest.mark.parametrize("batch_bytes", [1, 2**40])
-def test_a_delivery_of_interleaved_files_is_whole_at_any_batch_size(spark, land, tmp_path, batch_bytes):
+def test_a_delivery_of_interleaved_files_is_whole_at_any_batch_size(
+    spark, land, tmp_path, batch_bytes
+):
     delivery = bar_rows(sum(DELIVERIES, []))
     for file in (2, 0, 1):
         inbox = Feed(land(BARS, delivery[file::3]).path, BARS, batch_bytes)
     bars.positions_stream(spark, inbox, f"{tmp_path}/positions").awaitTermination()
-    assert rows(read_merged(spark, f"{tmp_path}/positions"), "bar_id") == [(1,), (3,), (5,), (7,), (9,)]
+    assert rows(read_merged(spark, f"{tmp_path}/positions"), "bar_id") == [
+        (1,),
+        (3,),
+        (5,),
+        (7,),
+        (9,),
+    ]
     bars.account_values_stream(spark, inbox, f"{tmp_path}/accounts").awaitTermination()
     priced = {bar[0] for bar in delivery if bar[3]}
-    assert rows(read_merged(spark, f"{tmp_path}/accounts"), "accepted", "dropped") == [(5, len(priced) - 5)]
+    assert rows(read_merged(spark, f"{tmp_path}/accounts"), "accepted", "dropped") == [
+        (5, len(priced) - 5)
+    ]
 
 
 @pytest.mark.parametrize("job", [bars.positions_stream, bars.account_values_stream])
 def test_a_new_bar_behind_the_mark_stops_the_job(spark, land, target, job):
-    job(spark, land(BARS, bar_rows([(1, 0, 9.0, 1.0), (5, 2, 9.0, 1.0)])), target).awaitTermination()
+    inbox = land(BARS, bar_rows([(1, 0, 9.0, 1.0), (5, 2, 9.0, 1.0)]))
+    job(spark, inbox, target).awaitTermination()
+    land(BARS, bar_rows([(1, 0, 9.0, 1.0), (3, 1, 9.0, 1.0)]))
     before = rows(read_merged(spark, target))
     with pytest.raises(StreamingQueryException, match="bar 3 of 'A' landed after bar 5"):
-        job(spark, land(BARS, bar_rows([(1, 0, 9.0, 1.0), (3, 1, 9.0, 1.0)])), target).awaitTermination()
+        job(spark, inbox, target).awaitTermination()
     assert rows(read_merged(spark, target)) == before
 
 
 def test_a_landed_csv_file_with_swapped_columns_stops_the_job(spark, tmp_path, target):
     (tmp_path / "inbox").mkdir()
     (tmp_path / "inbox/1.csv").write_text("price,date,stock_ticker,line_id\n5,20200131,A,1\n")
-    for query in panel.clean_panel_stream(spark, Feed(f"{tmp_path}/inbox", PANEL), target, f"{tmp_path}/q"):
+    for query in panel.clean_panel_stream(
+        spark, Feed(f"{tmp_path}/inbox", PANEL), target, f"{tmp_path}/q"
+    ):
         with pytest.raises(StreamingQueryException):
             query.awaitTermination()
 
@@ -231,11 +245,15 @@ def rows_on_disk(folder):
 def test_a_small_delivery_writes_only_its_own_rows(spark, land, lexicon, target, job):
     written = []
     for no, ids in enumerate((range(400), range(400, 425))):
-        pages = land(PAGES, [(i, f"url {i % 410}", "<p>up") for i in ids], f"pages{no * (job == 'scores')}")
+        pages = land(
+            PAGES, [(i, f"url {i % 410}", "<p>up") for i in ids], f"pages{no * (job == 'scores')}"
+        )
         if job == "scores":
             filings.refresh_filing_scores(spark, [pages.path], lexicon, target)
         elif job == "events":
-            feeds = land(FEEDS, [(no, "1", "8-K", feed(*(("2020-01-31", f"url {i}") for i in ids)))])
+            feeds = land(
+                FEEDS, [(no, "1", "8-K", feed(*(("2020-01-31", f"url {i}") for i in ids)))]
+            )
             filings.filing_sentiment_stream(spark, feeds, pages, lexicon, target).awaitTermination()
         else:
             inbox = land(BARS, [(i, f"T{i % 410}", DATES[no], 9.0, 1.0, 1.0) for i in ids])
@@ -246,12 +264,16 @@ def test_a_small_delivery_writes_only_its_own_rows(spark, land, lexicon, target,
 
 
 @pytest.mark.parametrize(("whole_text", "score"), [(False, 0), (True, 0.25)])
-def test_a_word_after_the_window_counts_in_whole_texts(spark, land, lexicon, tmp_path, whole_text, score):
+def test_a_word_after_the_window_counts_in_whole_texts(
+    spark, land, lexicon, tmp_path, whole_text, score
+):
     pages = land(PAGES, [(1, "a", "<p>" + "so " * 512 + "up")], "pages")
     feeds = land(FEEDS, [(0, "1", "8-K", feed(("2020-01-31", "a")))])
     scores, events = f"{tmp_path}/scores", f"{tmp_path}/events"
     filings.refresh_filing_scores(spark, [pages.path], lexicon, scores, whole_text)
-    filings.filing_sentiment_stream(spark, feeds, pages, lexicon, events, whole_text).awaitTermination()
+    filings.filing_sentiment_stream(
+        spark, feeds, pages, lexicon, events, whole_text
+    ).awaitTermination()
     assert rows(read_merged(spark, scores), "sentiment") == [(score,)]
     assert rows(filings.read_filing_events(spark, events), "sentiment") == [(score,)]
 
