@@ -15,9 +15,9 @@ from factorloom.llm.queries import RECIPE, byte_pair_round_trip
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model of the folder's ``labels`` finds more likely toxic than not."""
-    labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
-    return toxicity.drop_toxic(docs, toxicity.fit_toxicity(docs, labels))
+    """Drop what a model of the folder's labelled documents finds more likely toxic than not."""
+    known, labels = (spark.read.parquet(f"{sf_dir}/{t}.parquet") for t in ("documents", "labels"))
+    return toxicity.drop_toxic(docs, toxicity.fit_toxicity(known, labels))
 
 
 def remove_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

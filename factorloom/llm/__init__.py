@@ -3,7 +3,8 @@
 The operators take a table of documents with an integer ``doc_id`` and a ``text``, and share these
 rules:
 
-- A null text is an empty text. Texts are read whole, so one text must fit in a task's memory.
+- A null text is an empty text, and bytes that are not UTF-8 read as replacement characters.
+- Texts are read whole, so each must fit in a task's memory.
 - A null or repeated ``doc_id`` is carried along, and every input row gets its own result row.
 - Other columns are ignored whatever their names; operators that filter return them untouched.
 - An empty table gives an empty result with the usual columns.

@@ -35,7 +35,9 @@ class BlockMaxIndex:
         self._terms, self._blocks = terms[self._starts], self._slots[self._starts] // block_size
         self._maxima = np.maximum.reduceat(self._weights, self._starts)
 
-    def search(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    def search(
+        self, terms: np.ndarray, weights: np.ndarray, k: int
+    ) -> tuple[np.ndarray, np.ndarray]:
         """The ``k`` examples with the largest positive dot products, and those products.
 
         Products are rounded to nine decimals, and ties go to the earlier example.

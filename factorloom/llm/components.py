@@ -20,7 +20,7 @@ def connected_components(links: DataFrame, task_links: int = TASK_LINKS) -> Data
 
     In each round, every node takes the name of whichever among itself and its neighbours hashes
     lowest. That shrinks any graph, long chains included, by a constant factor on average, and a hub
-    is reduced before the shuffle. Once at most ``task_links`` links are left, one task ends the job.
+    is reduced before the shuffle. One task finishes the last ``task_links`` links or fewer.
     """
     links = stored(links.select("a", "b").where(F.col("a") != F.col("b")))
     renamings = []
@@ -28,7 +28,8 @@ def connected_components(links: DataFrame, task_links: int = TASK_LINKS) -> Data
         names = stored(_lowest_neighbours(links, seed=len(renamings)))
         renamings.append(names)
         renamed = relabel(relabel(links, "a", names), "b", names).where(F.col("a") != F.col("b"))
-        links = stored(renamed.select(F.least("a", "b"), F.greatest("a", "b")).toDF("a", "b").distinct())
+        ordered = renamed.select(F.least("a", "b"), F.greatest("a", "b")).toDF("a", "b")
+        links = stored(ordered.distinct())
     found = stored(map_batches(links.coalesce(1), _components, "node long, component long"))
     for names in reversed(renamings):
         found = stored(relabel(names, "component", found))
@@ -37,7 +38,8 @@ def connected_components(links: DataFrame, task_links: int = TASK_LINKS) -> Data
 
 def relabel(df: DataFrame, column: str, components: DataFrame) -> DataFrame:
     """Replace the nodes in ``column`` by their components. A node without one stays as it is."""
-    named = join_skewed(df, components.select("node", "component").toDF(column, "_new"), [column], "left")
+    names = components.select("node", "component").toDF(column, "_new")
+    named = join_skewed(df, names, [column], "left")
     return named.withColumn(column, F.coalesce("_new", column)).drop("_new")
 
 

@@ -31,7 +31,7 @@ class Corpus:
         self._names = require_columns(docs, ["doc_id", "text", *also_required], "documents").columns
         self.rows = docs.toDF(*(f"_c{place}" for place in range(len(self._names))))
         self.doc_id = self.column("doc_id").cast("long")
-        self.text = F.coalesce(self.column("text").cast("string"), F.lit(""))
+        self.text = F.coalesce(F.make_valid_utf8(self.column("text").cast("string")), F.lit(""))
 
     def column(self, name: str) -> Column:
         """The first column of the documents that has exactly this name."""

@@ -28,7 +28,7 @@ class Windows:
     size: int
     gram: int
 
-    def anchors(self, words: Words, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def anchors(self, words: Words, hashes: np.ndarray) -> tuple[np.ndarray, ...]:
         """The position of every window, the position of its anchor, and the hash of every gram."""
         grams = gram_hashes(hashes, self.gram)
         ranks = grams & ~_OFFSET_MASK
@@ -108,7 +108,7 @@ class Parse:
     def _extend(
         self, at: np.ndarray, text: np.ndarray, reference: Words, block: np.ndarray, seeds: pa.Array
     ) -> tuple[np.ndarray, np.ndarray]:
-        """Grow a match from each seed in both directions, word by word, as far as its block goes."""
+        """Grow a match from each seed in both directions, word by word, within its block."""
         theirs, size = reference.hashes(), self._windows.size
         there = reference.bounds[block] + seeds.field("block_place").to_numpy()
 
@@ -137,7 +137,7 @@ def _join_overlapping(
 
 
 def _greedy_cover(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """From left to right, take the match that reaches furthest. Gives each and where it takes over."""
+    """From left to right, the matches that reach furthest, and where each takes over."""
     order = np.lexsort((-ends, starts))
     order = order[ragged.run_starts(np.maximum.accumulate(ends[order]))]
     starts, ends = starts[order].tolist(), ends[order].tolist()

@@ -88,14 +88,15 @@ class Mentions:
         return self._labels_of_words(spans)[self._tokens]
 
     def spans(self, labels: np.ndarray) -> list[tuple[int, Span, slice]]:
-        """Each run of adjacent mentions with one entity label: its text, its span and the mentions."""
+        """Each run of adjacent mentions with one entity label: its text, span and mentions."""
         first = np.flatnonzero(~self._continues | ragged.run_starts(labels))
         last = np.append(first, len(labels))[1:] - 1
         first, last = first[labels[first] > 0], last[labels[first] > 0]
         found = []
         for text in np.unique(self._texts[first]).tolist():
             own = slice(*np.searchsorted(self._texts[first], [text, text + 1]))
-            edges = [self._words.starts[self._tokens[first[own]]], self._ends[self._tokens[last[own]]]]
+            opening, closing = self._tokens[first[own]], self._tokens[last[own]]
+            edges = [self._words.starts[opening], self._ends[closing]]
             starts, ends = np.searchsorted(self._character_starts(text), edges).tolist()
             for one, other, start, end in zip(first[own], last[own], starts, ends):
                 found.append((text, Span(LABELS[labels[one]], start, end), slice(one, other + 1)))
@@ -152,13 +153,15 @@ class Mentions:
             byte_of = self._character_starts(text) if found else None
             for kind, start, end in found:
                 first = np.searchsorted(self._ends, byte_of[start], "right")
-                labels[first : np.searchsorted(self._words.starts, byte_of[end])] = LABELS.index(kind)
+                after = np.searchsorted(self._words.starts, byte_of[end])
+                labels[first:after] = LABELS.index(kind)
         return labels
 
     def _starts_with_capital(self) -> np.ndarray:
-        """Knows the scripts of up to two bytes a letter, which include Latin, Greek and Cyrillic."""
+        """Knows the scripts of up to two bytes a letter, such as Latin, Greek and Cyrillic."""
         first, second = (self._data[self._words.starts + byte].astype(np.int32) for byte in (0, 1))
-        code_points = np.where(first >> 5 == 6, (first & 31) << 6 | second & 63, first * (first < 128))
+        of_two_bytes = (first & 31) << 6 | second & 63
+        code_points = np.select([first < 128, first >> 5 == 0b110], [first, of_two_bytes])
         return np.array([chr(code).isupper() for code in range(2**11)])[code_points]
 
     def _cue_classes(self) -> np.ndarray:

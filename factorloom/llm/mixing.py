@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from fractions import Fraction
 from itertools import accumulate, cycle
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from factorloom.llm.corpus import Corpus, stored
@@ -102,7 +102,8 @@ def _keyed(corpus: Corpus, recipe: Recipe) -> DataFrame:
     else:
         quality = F.try_divide(F.size(F.array_distinct("words")), size)
     weight = F.least(F.greatest(quality, F.lit(_LEAST_QUALITY)), F.lit(_MOST_QUALITY))
-    random_bits = F.shiftrightunsigned(F.xxhash64(F.lit(recipe.seed), corpus.doc_id, corpus.text), 12)
+    draw = F.xxhash64(F.lit(recipe.seed), corpus.doc_id, corpus.text)
+    random_bits = F.shiftrightunsigned(draw, 12)
     words = F.regexp_extract_all(corpus.text, F.lit(WORD_PATTERN), 0)
     return corpus.rows.withColumn("words", words).withColumns(
         {

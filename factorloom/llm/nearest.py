@@ -32,12 +32,13 @@ BLOCK_NUMBERS = 2**20
 _MAX_PARTITIONS = 1024
 _GRAPH_DEGREE = 10
 _DISTANCES_AT_ONCE = 2**21
+_NEIGHBOURS = "query_id long, rank int, vec_id long, score double"
 _PAIRS = "query_id long, vec_id long, score double, part int"
 
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """Every usable row with its ``part``, and the ``recall`` that ``probes`` were measured to give."""
+    """Every usable row with its ``part``, and the measured ``recall`` of so many ``probes``."""
 
     rows: DataFrame
     router: Router | None
@@ -70,21 +71,21 @@ def build_index(
     neighbours = _nearest(numbers, sample, numbers, sample, _GRAPH_DEGREE)[1]
     partitions = max(min(math.isqrt(count) // 3, len(sample) // 16, _MAX_PARTITIONS), 1)
     router = Router.fit(sample, neighbours.reshape(len(sample), degree), partitions)
-    rows = stored(_routed(usable, router, 1).select("vec_id", "vector", F.col("parts")[0].alias("part")))
+    rows = stored(_routed(usable, router, 1).selectExpr("vec_id", "vector", "parts[0] AS part"))
     reached = _recall_by_probes(rows, router, _sample(rows, trial_queries, seed=1), k)
     probes = min(int(np.searchsorted(reached, recall)) + 1, partitions)
     return VectorIndex(rows, router, k, probes, float(reached[probes - 1]))
 
 
 def search(index: VectorIndex, queries: DataFrame, block_numbers: int = BLOCK_NUMBERS) -> DataFrame:
-    """Each query's nearest rows found: ``query_id``, ``rank``, ``vec_id`` and distance as ``score``.
+    """The nearest rows found: ``query_id``, ``rank``, ``vec_id`` and the distance as ``score``.
 
     Ties go to the smaller id, and rows with the query's own id are no candidates. Indexed rows that
     repeat an id are separate candidates. Of queries that share an id, the least vector is searched;
     unusable ones get no rows. A block holds about ``block_numbers`` vector components.
     """
     if index.router is None:
-        return local_table(queries.sparkSession, [], "query_id long, rank int, vec_id long, score double")
+        return local_table(queries.sparkSession, [], _NEIGHBOURS)
     dimensions, k = len(index.router.centre), index.k
     asked = _usable(queries).where(F.size("vector") == dimensions)
     asked = asked.groupBy("vec_id").agg(F.min("vector").alias("vector"))
@@ -93,7 +94,8 @@ def search(index: VectorIndex, queries: DataFrame, block_numbers: int = BLOCK_NU
 
     blocks = F.ceil(F.count("*") * dimensions / block_numbers)
     row_blocks = index.rows.groupBy("part").agg(blocks.alias("row_blocks"))
-    grid = stored(row_blocks.join(probing.groupBy("part").agg(blocks.alias("query_blocks")), "part"))
+    query_blocks = probing.groupBy("part").agg(blocks.alias("query_blocks"))
+    grid = stored(row_blocks.join(query_blocks, "part"))
 
     def in_tiles(rows: DataFrame, side: str, other: str) -> DataFrame:
         tiled = rows.join(F.broadcast(grid), "part").select(
@@ -146,7 +148,7 @@ def _recall_by_probes(rows: DataFrame, router: Router, trials: pa.Table, k: int)
     trials = trials.take(np.unique(_matrix(trials), axis=0, return_index=True)[1])
     trials = trials.take(np.unique(trials["vec_id"].to_numpy(), return_index=True)[1])
     shared = share(rows.sparkSession, trials)
-    found = map_batches(rows, lambda batches: (_rerank(shared.value, b, k) for b in batches), _PAIRS)
+    found = map_batches(rows, lambda blocks: (_rerank(shared.value, b, k) for b in blocks), _PAIRS)
     truth = _best(found, k).toArrow()
     turn_of_part = np.argsort(router.ranking(_matrix(trials)), axis=1)
     asker = np.searchsorted(trials["vec_id"].to_numpy(), truth["query_id"].to_numpy())

@@ -36,7 +36,7 @@ CONTEXT_COLUMNS = 5
 
 _END_HASH = 0
 _PARCELS = pa.schema(
-    [("shard", pa.int32()), ("parcel", pa.binary()), ("n", pa.int32()), ("tally", pa.list_(pa.int64()))]
+    {"shard": pa.int32(), "parcel": pa.binary(), "n": pa.int32(), "tally": pa.list_(pa.int64())}
 )
 _PARCELS_DDL = "shard int, parcel binary, n int, tally array<long>"
 
@@ -88,9 +88,11 @@ def write_vocabulary(counts: DataFrame, prefix: str, shards: int) -> list[int]:
         write_shard(prefix, rows["shard"][0].as_py(), keys, values, whole_keys=True)
         return rows.select(["shard"]).slice(0, 1)
 
-    ranked = with_sum_before(counts.withColumn("one", F.lit(1)), [F.desc("uses"), "token"], "one", "rank")
+    commonest_first = [F.desc("uses"), "token"]
+    ranked = with_sum_before(counts.withColumn("one", F.lit(1)), commonest_first, "one", "rank")
     routed = map_batches(ranked.drop("one"), route, "shard int, token long, uses long, rank long")
-    written = routed.repartitionById(shards, "shard").groupBy("shard").applyInArrow(write, "shard int")
+    by_shard = routed.repartitionById(shards, "shard").groupBy("shard")
+    written = by_shard.applyInArrow(write, "shard int")
     return sorted(row.shard for row in stored(written).collect())
 
 
@@ -140,7 +142,8 @@ class _Counts:
         order = np.argsort(keys)
         firsts = np.flatnonzero(ragged.run_starts(keys[order]))
         lasts = np.append(firsts[1:], len(keys)) - 1
-        sums = (np.diff(column[order].cumsum(dtype=np.int64)[lasts], prepend=0) for column in counts)
+        running = (column[order].cumsum(dtype=np.int64) for column in counts)
+        sums = (np.diff(column[lasts], prepend=0) for column in running)
         narrow = [column.astype(np.min_scalar_type(column.max())) for column in sums]
         return _Counts(grams.take(order[firsts], axis=1), np.stack(narrow))
 
@@ -156,7 +159,7 @@ class _Counts:
         fresh = ragged.run_starts(homes)
         grams[0] -= np.roll(grams[0], 1) * ~fresh
         columns = [*grams, *self.counts.take(order, axis=1)]
-        planes = np.vstack([column.view(np.uint8).reshape(len(self), -1).T.copy() for column in columns])
+        planes = np.vstack([column[:, None].view(np.uint8).T.copy() for column in columns])
         header = bytes([len(grams), len(self.counts), self.counts.itemsize])
         compressor, packed = zstandard.ZstdCompressor(level=1), []
         for start, end in pairwise([*np.flatnonzero(fresh).tolist(), len(self)]):
@@ -167,7 +170,8 @@ class _Counts:
             ]
             packed.append(b"".join([header, *blocks, stream.flush()]))
         nothing = pa.nulls(len(packed))
-        return pa.record_batch([homes[fresh], packed, nothing, nothing], _PARCELS.names).cast(_PARCELS)
+        rows = pa.record_batch([homes[fresh], packed, nothing, nothing], _PARCELS.names)
+        return rows.cast(_PARCELS)
 
     @staticmethod
     def unpack(parcel: bytes) -> _Counts:
@@ -177,7 +181,8 @@ class _Counts:
         planes = planes.reshape(4 * n + columns * itemsize, -1)
 
         def numbers(planes: np.ndarray, size: int) -> np.ndarray:
-            return np.stack([planes[byte::size] for byte in range(size)], -1).view(f"<u{size}")[..., 0]
+            interleaved = np.stack([planes[byte::size] for byte in range(size)], axis=-1)
+            return interleaved.view(f"<u{size}")[..., 0]
 
         grams = numbers(planes[: 4 * n], 4)
         grams[0] = grams[0].cumsum()

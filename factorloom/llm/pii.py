@@ -5,7 +5,7 @@ adds what only context reveals: names, secrets, account numbers, and phone or ca
 forms. Mentions of one word share their evidence across the whole document, so a name that is
 introduced once is also found where it stands alone.
 
-The tagger is a few thousand weights, fitted on a bounded number of examples. Tagging is a narrow map.
+The tagger is a few thousand weights, fitted on a bounded sample. Tagging is a narrow map.
 """
 
 from __future__ import annotations
@@ -33,7 +33,9 @@ _SPAN = pa.struct(
         ("confidence", pa.float64()),
     ]
 )
-_SPANS_DDL = "spans array<struct<kind:string,start:int,end:int,by_pattern:boolean,confidence:double>>"
+_SPANS_DDL = (
+    "spans array<struct<kind:string,start:int,end:int,by_pattern:boolean,confidence:double>>"
+)
 
 
 def fit_tagger(examples: Sequence[tuple[str, Iterable[Span]]]) -> SkipChain:
@@ -52,12 +54,14 @@ def invent_examples(
     return [annotate(passage, seed) for seed, passage in zip(range(count), cycle(passages or [""]))]
 
 
-def find_personal_data(docs: DataFrame, tagger: SkipChain, least_confidence: float = 0.5) -> DataFrame:
+def find_personal_data(
+    docs: DataFrame, tagger: SkipChain, least_confidence: float = 0.5
+) -> DataFrame:
     """For every row, its ``doc_id`` and ``spans``; none for a null or empty text.
 
     A span has a ``kind``, a ``start`` and an exclusive ``end`` in code points, ``by_pattern`` and a
-    ``confidence``. Spans are ordered by start and then as in ``LABELS``. All pattern spans are kept,
-    even where they overlap; the tagger's spans lie outside them.
+    ``confidence``. Spans are ordered by start and then as in ``LABELS``. All pattern spans are
+    kept, even where they overlap; the tagger's spans lie outside them.
     """
 
     def find(texts: pa.Array) -> dict:
@@ -67,7 +71,7 @@ def find_personal_data(docs: DataFrame, tagger: SkipChain, least_confidence: flo
 
 
 def redact(docs: DataFrame, tagger: SkipChain, least_confidence: float = 0.5) -> DataFrame:
-    """For every row, its ``doc_id`` and its ``text`` with spans replaced by marks like ``<email>``."""
+    """For every row, its ``doc_id`` and its ``text`` with a mark like ``<email>`` for each span."""
 
     def mask(texts: pa.Array) -> dict:
         found = _spans(texts, tagger, least_confidence)
@@ -81,7 +85,8 @@ def _spans(texts: pa.Array, tagger: SkipChain, least_confidence: float) -> list[
     marginals = tagger.max_marginals(mentions.graph)
     confidence = marginals.max(axis=0)
     added = (confidence >= least_confidence) & (mentions.labels(mentions.patterns) == 0)
-    found = [[(*span, True, 1.0) for span in mentions.patterns.get(no, ())] for no in range(len(texts))]
+    patterns = (mentions.patterns.get(no, ()) for no in range(len(texts)))
+    found = [[(*span, True, 1.0) for span in spans] for spans in patterns]
     for no, span, members in mentions.spans(np.where(added, marginals.argmax(axis=0), 0)):
         found[no].append((*span, False, float(confidence[members].min())))
     return [sorted(spans, key=lambda span: (span[1], LABELS.index(span[0]))) for spans in found]

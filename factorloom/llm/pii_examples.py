@@ -15,10 +15,16 @@ from factorloom.llm.pii_patterns import Span, find_patterns, luhn_sum
 
 _FILLER = "the report was filed on time. It lists what each office spent, and why.".split()
 
-# How each kind is announced and written: # is a digit, % a hex digit and ? a letter or digit.
+_PLACEHOLDERS = {
+    "#": string.digits,
+    "%": "0123456789abcdef",
+    "?": string.ascii_letters + string.digits,
+}
+
+# The classes of cues that announce each kind, and the ways in which it is written.
 _FORMS = {
     "name": (("title", "naming", "greeting"), ()),
-    "secret": (("secret",), ("a#" + "%" * 38, "k#" + "?" * 14, "Q#" + "?" * 8, "x#???", "K#" + "?" * 22)),
+    "secret": (("secret",), ("a#" + "%" * 38, *("k#" + "?" * more for more in (3, 8, 14, 22)))),
     "phone": (("phone",), ("###-###-####", "### ### ####", "##### ######", "###-####", "#" * 10)),
     "card": (("card",), ("#### #### #### ####", "####-####-####-####", "#" * 16)),
     "account": (("account",), ("###-##-####", "#" * 9, "DE" + "#" * 20, "XB#######")),
@@ -44,7 +50,8 @@ def annotate(passage: str, seed: int) -> tuple[str, list[Span]]:
 def _announced(random: Random) -> list[tuple]:
     kind = random.choice(["name", "name", *_FORMS])
     classes, forms = _FORMS[kind]
-    value = _fill(random, random.choice(forms)) if forms else _names(random, random.choice([1, 2, 2, 3]))
+    words = random.choice([1, 2, 2, 3])
+    value = _fill(random, random.choice(forms)) if forms else _names(random, words)
     cue_class = random.choice(classes)
     lead = random.choice(CUES[cue_class]).capitalize()
     lead += random.choice([". ", " "] if cue_class == "title" else [" ", ": ", " is ", " = "])
@@ -78,10 +85,10 @@ def _look_alikes(random: Random) -> list[tuple]:
 
 
 def _fill(random: Random, form: str) -> str:
-    choices = {"#": string.digits, "%": "0123456789abcdef", "?": string.ascii_letters + string.digits}
-    return "".join(random.choice(choices.get(mark, mark)) for mark in form)
+    return "".join(random.choice(_PLACEHOLDERS.get(mark, mark)) for mark in form)
 
 
 def _names(random: Random, count: int) -> str:
-    letters = (random.choices(string.ascii_lowercase, k=random.randint(3, 12)) for _ in range(count))
+    lengths = [random.randint(3, 12) for _ in range(count)]
+    letters = (random.choices(string.ascii_lowercase, k=length) for length in lengths)
     return " ".join("".join(name).capitalize() for name in letters)

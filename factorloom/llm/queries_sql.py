@@ -7,12 +7,14 @@ _LOWERED = f"translate({_TEXT}, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopq
 
 
 def _word_runs(text: str, length: int) -> str:
-    """Each word with its ``place`` from 1, its text's word count ``n``, and the ``run`` it starts."""
+    """Each word with its ``place`` from 1, its text's length ``n``, and the ``run`` it starts."""
+    following = ", ".join(f"lead(word, {ahead}) OVER text" for ahead in range(length))
     return f"""
     SELECT *, count(*) OVER (PARTITION BY doc_id) AS n,
-           concat_ws(' ', {", ".join(f"lead(word, {ahead}) OVER text" for ahead in range(length))}) AS run
+           concat_ws(' ', {following}) AS run
     FROM (SELECT doc_id, unnest(words) AS word, unnest(range(1, len(words) + 1)) AS place
-          FROM (SELECT doc_id, regexp_extract_all({text}, '{WORD_PATTERN}') AS words FROM documents))
+          FROM (SELECT doc_id, regexp_extract_all({text}, '{WORD_PATTERN}') AS words
+                FROM documents))
     WINDOW text AS (PARTITION BY doc_id ORDER BY place)
     """
 
@@ -34,7 +36,8 @@ shared AS (
     SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS common
     FROM shingles AS a JOIN shingles AS b USING (run) GROUP BY ALL),
 links AS MATERIALIZED (
-    SELECT one, other FROM shared JOIN sizes AS a ON a.doc_id = one JOIN sizes AS b ON b.doc_id = other
+    SELECT one, other FROM shared
+    JOIN sizes AS a ON a.doc_id = one JOIN sizes AS b ON b.doc_id = other
     WHERE 100 * common >= 80 * (a.n_shingles + b.n_shingles - common)),
 reached AS (
     SELECT doc_id, doc_id AS one FROM documents
@@ -47,12 +50,15 @@ FROM reached JOIN sizes USING (doc_id) GROUP BY doc_id, n_shingles
 REPEATED_PASSAGES = f"""
 WITH windows AS (
     SELECT doc_id, place, word,
-           place <= n - 19 AND row_number() OVER (PARTITION BY run ORDER BY doc_id, place) > 1 AS repeats
+           place <= n - 19 AND row_number() OVER (PARTITION BY run ORDER BY doc_id, place) > 1
+               AS repeats
     FROM ({_word_runs(_TEXT, 20)})),
 marked AS (
-    SELECT *, bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY place ROWS 19 PRECEDING) AS removed
+    SELECT *,
+           bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY place ROWS 19 PRECEDING) AS removed
     FROM windows)
 SELECT doc_id, count(word) AS n_words, count(word) FILTER (removed) AS n_removed,
-       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), '')) AS kept_sha256
+       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), ''))
+           AS kept_sha256
 FROM documents LEFT JOIN marked USING (doc_id) GROUP BY doc_id
 """

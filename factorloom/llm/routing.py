@@ -28,8 +28,8 @@ class Router:
     def fit(cls, sample: np.ndarray, neighbours: np.ndarray, partitions: int) -> Router:
         """Learn from distinct vectors and each one's row of neighbours among them.
 
-        A vector's target is the mix of parts among itself and its neighbours, so that the classifier
-        also learns which partitions to try second and third.
+        A vector's target is the mix of parts among itself and its neighbours, so that the
+        classifier also learns which partitions to try second and third.
         """
         centre = sample.mean(axis=0)
         spread = (sample - centre).std() or 1.0
@@ -74,7 +74,9 @@ def balanced_partition(points: np.ndarray, neighbours: np.ndarray, partitions: i
     return parts
 
 
-def _bisect(points: np.ndarray, members: np.ndarray, parts: np.ndarray, first: int, count: int) -> None:
+def _bisect(
+    points: np.ndarray, members: np.ndarray, parts: np.ndarray, first: int, count: int
+) -> None:
     if count == 1:
         parts[members] = first
         return

@@ -32,7 +32,8 @@ SEEDS_PER_PART = 20_000
 
 _BYTES_PER_SEED = 64
 _RESULT = (
-    "doc_id long, n_words long, n_removed long, text string, spans array<struct<start:int,end:int>>, "
+    "doc_id long, n_words long, n_removed long, text string, "
+    "spans array<struct<start:int,end:int>>, "
     "factors array<struct<start:int,end:int,source_id:long,source_start:int>>"
 )
 
@@ -64,7 +65,8 @@ def remove_repeated_passages(
             parse = Parse(batch["text"], batch["blocks"], windows)
             yield {"doc_id": batch["doc_id"], **_cut(parse, batch["originals"], window)}
 
-    return map_batches(rows.join(blocks, "key", "left").join(originals, "key", "left"), finish, _RESULT)
+    informed = rows.join(blocks, "key", "left").join(originals, "key", "left")
+    return map_batches(informed, finish, _RESULT)
 
 
 def _keyed(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -74,8 +76,8 @@ def _keyed(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
     if uses.where(F.isnull("doc_id") | (F.col("count") > 1)).isEmpty():
         rows = texts.withColumn("key", doc_id)
         return rows, rows
-    parts = [F.isnull("doc_id").alias("unnamed"), doc_id.alias("id"), F.xxhash64("text").alias("tie")]
-    rows = texts.withColumn("key", F.struct(*parts))
+    unnamed, tie = F.isnull("doc_id").alias("unnamed"), F.xxhash64("text").alias("tie")
+    rows = texts.withColumn("key", F.struct(unnamed, doc_id.alias("id"), tie))
     return rows, rows.dropDuplicates(["key"])
 
 
@@ -140,7 +142,7 @@ def _reference_blocks(
             "key": asked.field("key"),
             "source_id": batch["doc_id"].take(sources),
             "text": texts,
-            "seeds": ragged.to_lists({**places, "block_place": block_places.astype(np.int32)}, counts),
+            "seeds": ragged.to_lists({**places, "block_place": np.int32(block_places)}, counts),
         }
 
     def serve_all(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:

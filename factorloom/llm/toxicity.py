@@ -49,7 +49,9 @@ from factorloom.operators.keys import broadcast_if_few
 _FOLDS = 3
 _SEPARATORS = WHITE_SPACE + string.punctuation.encode()
 _OTHER_PUNCTUATION = r"[\x{00A0}-\x{00BF}\x{2000}-\x{206F}\x{3000}-\x{3002}]"
-_SCORES = "score double, evidence array<struct<doc_id:long,examples:long,toxic:double,cosine:double>>"
+_SCORES = (
+    "score double, evidence array<struct<doc_id:long,examples:long,toxic:double,cosine:double>>"
+)
 
 
 @dataclass(frozen=True)
@@ -57,9 +59,9 @@ class ToxicitySettings:
     """How the model is fitted.
 
     At most ``max_examples`` labelled documents are used, chosen by a hash of their ids. A term is
-    telling if its G statistic is at least ``least_evidence`` (by default p = 0.001) and it is ``least_lift`` times as common
-    among toxic examples as among clean ones; the best ``max_terms`` are kept. Fitting fails rather
-    than build an index of more than ``max_postings`` entries.
+    telling if its G statistic is at least ``least_evidence`` (by default p = 0.001) and it is
+    ``least_lift`` times as common among toxic examples as among clean ones; the best ``max_terms``
+    are kept. Fitting fails rather than build an index of more than ``max_postings`` entries.
     """
 
     neighbours: int = 15
@@ -107,7 +109,8 @@ class _Jury:
         self.toxic[plain] = toxic[plain].sum() / max(len(plain), 1)
         self.stands_for[plain[:1]], self.stands_for[plain[1:]] = len(plain), 0
         indexed = examples.of_rows(self.stands_for > 0)
-        self._index, self._size = BlockMaxIndex(indexed.terms, indexed.values, indexed.lengths), size
+        self._index = BlockMaxIndex(indexed.terms, indexed.values, indexed.lengths)
+        self._size = size
 
     def nearest(self, queries: _Vectors) -> _Vectors:
         """For each query, its nearest examples in place of terms, and their cosines as values."""
@@ -151,7 +154,8 @@ class ToxicityModel:
             "toxic": self.jury.toxic[nearest.terms],
             "cosine": nearest.values,
         }
-        return {"score": softmax(logits, 1)[:, 1], "evidence": ragged.to_lists(evidence, nearest.lengths)}
+        scores = softmax(logits, 1)[:, 1]
+        return {"score": scores, "evidence": ragged.to_lists(evidence, nearest.lengths)}
 
 
 def fit_toxicity(
@@ -262,7 +266,8 @@ def _telling_terms(examples: DataFrame, settings: ToxicitySettings) -> tuple[pd.
     sizes = dict(by_cell.groupBy("cell").count().collect())
     evidence = []
     for left_out in range(_FOLDS + 1):
-        sides = [[2 * fold + toxic for fold in range(_FOLDS) if fold != left_out] for toxic in (0, 1)]
+        used = [fold for fold in range(_FOLDS) if fold != left_out]
+        sides = [[2 * fold + toxic for fold in used] for toxic in (0, 1)]
         holding = [sum(F.sum(cells[cell]) for cell in side) for side in sides]
         totals = [sum(sizes.get(cell, 0) for cell in side) for side in sides]
         lifted = holding[1] * totals[0] > settings.least_lift * holding[0] * totals[1]
@@ -281,7 +286,7 @@ def _telling_terms(examples: DataFrame, settings: ToxicitySettings) -> tuple[pd.
 
 
 def _g_statistic(holding: list[Column], totals: list[int]) -> Column:
-    """The likelihood-ratio statistic of a term that ``holding`` of ``totals`` examples per label use."""
+    """The likelihood-ratio statistic of a term in ``holding`` of each label's ``totals``."""
     share = F.try_divide(holding[0] + holding[1], F.lit(sum(totals)))
     cells = [(seen, share * total) for seen, total in zip(holding, totals)]
     cells += [(total - seen, (1 - share) * total) for seen, total in zip(holding, totals)]
@@ -308,7 +313,8 @@ def _inverse_document_frequencies(texts: DataFrame, terms: pd.Index) -> np.ndarr
 def _collect_vectors(examples: DataFrame, terms: pd.Index, limit: int) -> tuple[pa.Table, _Vectors]:
     def vectorize(texts: pa.Array) -> dict:
         found = _term_counts(texts, terms)
-        return {"terms": ragged.to_lists(found.terms, found.lengths), "uses": ragged.to_lists(found.values, found.lengths)}
+        columns = {"terms": found.terms, "uses": found.values}
+        return {name: ragged.to_lists(values, found.lengths) for name, values in columns.items()}
 
     vectors = stored(map_texts(examples, vectorize, "terms array<long>, uses array<long>"))
     if (vectors.agg(F.sum(F.size("terms"))).first()[0] or 0) > limit:

@@ -13,7 +13,8 @@ from factorloom.sources.tables import local_table
 DOCS = "doc_id long, text string"
 
 # Names that the operators use for their results and working columns.
-CLASHING = "Text key node size words count place score kept text_sha256 winner copies name _c0 a.b".split()
+CLASHING = "Text key node size words count place score kept text_sha256 winner copies".split()
+CLASHING += ["name", "_c0", "a.b"]
 
 
 def words(text: str | None, lower: bool = False) -> list[str]:

@@ -58,8 +58,11 @@ def test_hash_arrays_find_exactly_the_stored_keys(tmp_path, whole_keys):
 def test_a_remote_file_is_copied_once_and_then_mapped(tmp_path, monkeypatch):
     (tmp_path / "cache").mkdir()
     (tmp_path / "model").write_bytes(b"first")
-    store, resolve = fs.SubTreeFileSystem(str(tmp_path), fs.LocalFileSystem()), files.resolve_in_task
-    monkeypatch.setattr(files, "resolve_in_task", lambda u: (store, "model") if u == "far" else resolve(u))
+    store = fs.SubTreeFileSystem(str(tmp_path), fs.LocalFileSystem())
+    resolve = files.resolve_in_task
+    monkeypatch.setattr(
+        files, "resolve_in_task", lambda u: (store, "model") if u == "far" else resolve(u)
+    )
     monkeypatch.setattr(task_files.SparkFiles, "getRootDirectory", lambda: str(tmp_path / "cache"))
     assert task_files.memory_map("far").to_pybytes() == b"first"
     (tmp_path / "model").write_bytes(b"later")
@@ -69,7 +72,8 @@ def test_a_remote_file_is_copied_once_and_then_mapped(tmp_path, monkeypatch):
 @given(st.integers(0, 999), st.integers(0, 300), st.sampled_from([1, 4, 64]), st.integers(1, 20))
 def test_block_max_search_equals_scoring_every_example(seed, count, block_size, k):
     random = np.random.default_rng(seed)
-    query, *others = random.integers(1, 4, (count + 1, 9)) * (random.random((count + 1, 9)) < 0.3) / 4
+    present = random.random((count + 1, 9)) < 0.3
+    query, *others = random.integers(1, 4, present.shape) * present / 4
     matrix = np.array(others).reshape(count, 9)
     index = BlockMaxIndex(matrix.nonzero()[1], matrix[matrix > 0], (matrix > 0).sum(1), block_size)
     found, scores = index.search(query.nonzero()[0], query[query > 0], k)
@@ -80,14 +84,17 @@ def test_block_max_search_equals_scoring_every_example(seed, count, block_size,
 def test_block_max_search_leaves_hopeless_blocks_closed(monkeypatch):
     index = BlockMaxIndex(np.zeros(6400, int), np.linspace(0.1, 1, 6400), np.ones(6400, int))
     opened, score = [], index._score
-    monkeypatch.setattr(index, "_score", lambda entries, f: opened.extend(entries) or score(entries, f))
+    monkeypatch.setattr(
+        index, "_score", lambda entries, f: opened.extend(entries) or score(entries, f)
+    )
     assert index.search(np.array([0]), np.array([1.0]), 2)[0].tolist() == [6399, 6398]
     assert len(opened) < 10
 
 
 @pytest.mark.parametrize("task_links", [20, 10**6])
 def test_components_of_a_chain_a_hub_and_a_pair(table, task_links):
-    links = [(no, no + 1) for no in range(99)] + [(200, no) for no in range(100, 200)] + [(300, 301)] * 2
+    chain, hub = [(no, no + 1) for no in range(99)], [(200, no) for no in range(100, 200)]
+    links = [*chain, *hub, (300, 301), (300, 301)]
     found = connected_components(table("a long, b long", links), task_links).toPandas()
     groups = sorted(sorted(group.node) for _, group in found.groupby("component"))
     assert groups == [list(range(100)), list(range(100, 201)), [300, 301]]

@@ -43,7 +43,7 @@ def test_only_truly_frequent_digests_are_broadcast(spark):
     digests = spark.range(9000, numPartitions=5).selectExpr(
         "id AS doc_id",
         "id AS row_id",
-        "CASE WHEN id % 3 = 0 THEN 'third' WHEN id < 900 THEN 'early' ELSE string(id) END AS text_sha256",
+        "IF(id % 3 = 0, 'third', IF(id < 900, 'early', string(id))) AS text_sha256",
     )
     found = rows(heavy_hitters(digests, counters=16), "text_sha256", "winner.doc_id", "group_size")
     assert found == [("early", 899, 600), ("third", 8997, 3000)]

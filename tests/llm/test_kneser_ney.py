@@ -23,7 +23,8 @@ class PlainModel:
         for n in range(order, 0, -1):
             having = Counter(counts.values())
             y = having[1] / (having[1] + 2 * having[2])
-            self.discounts[n] = [0, *(k - (k + 1) * y * having[k + 1] / having[k] for k in (1, 2, 3))]
+            estimates = [k - (k + 1) * y * having[k + 1] / having[k] for k in (1, 2, 3)]
+            self.discounts[n] = [0, *estimates]
             for gram, count in counts.items():
                 self.following[gram[:-1]][gram[-1]] = count
             counts = Counter(gram[1:] for gram in counts)
@@ -58,7 +59,7 @@ def chatter(seed):
     return " ".join(f"{random.choice('wW')}{number}" for number in numbers)
 
 
-TRAINING = [*((no, chatter(no)) for no in range(300)), (0, chatter(0)), (None, "w1"), *odd_rows()[:-1]]
+TRAINING = [*((no, chatter(no)) for no in [*range(300), 0]), (None, "w1"), *odd_rows()[:-1]]
 HELD_OUT = [(no, chatter(no)) for no in range(300, 320)]
 
 
@@ -67,7 +68,9 @@ def test_scores_equal_the_plain_model(spark, tmp_path, order, shard_rows):
     model = train_language_model(corpus(spark, TRAINING), str(tmp_path), order, shard_rows)
     assert LanguageModel.load(spark, str(tmp_path)) == model
     plain = PlainModel([text for _, text in TRAINING], order)
-    scored = sorted([*odd_rows()[:-1], *TRAINING[:10], *HELD_OUT, HELD_OUT[-1]], key=lambda row: row[0])
+    scored = sorted(
+        [*odd_rows()[:-1], *TRAINING[:10], *HELD_OUT, HELD_OUT[-1]], key=lambda row: row[0]
+    )
     found = rows(score_texts(corpus(spark, scored), model))
     assert found == [approx(plain.row(*row), rel=1e-9) for row in scored]
     assert (model.train_tokens, model.vocabulary_size) == (plain.uses.total(), len(plain.uses))
@@ -78,7 +81,8 @@ def test_scores_equal_the_plain_model(spark, tmp_path, order, shard_rows):
 def test_the_plain_model_is_a_distribution():
     plain = PlainModel([text for _, text in TRAINING], 3)
     for context in [(START, START), ("w1", "w2"), ("unseen", "w1")]:
-        assert sum(plain.probability((*context, word)) for word in [*plain.uses, "unseen"]) == approx(1)
+        outcomes = [*plain.uses, "unseen"]
+        assert sum(plain.probability((*context, word)) for word in outcomes) == approx(1)
 
 
 def test_a_very_long_text_is_counted_and_scored_whole(spark, tmp_path):

@@ -64,7 +64,8 @@ def test_documents_are_drawn_in_proportion_to_their_quality(spark):
         "id AS doc_id", "'word' AS text", "'s' AS source",
         "array(1D, 3D, NULL, double('NaN'), -1D, 0D)[id % 6] AS rating",
     )
-    drawn = mix(docs, Recipe({"s": 1}, budget=0.03, quality="rating", seed=1)).groupBy("rating").count()
+    recipe = Recipe({"s": 1}, budget=0.03, quality="rating", seed=1)
+    drawn = mix(docs, recipe).groupBy("rating").count()
     (_, plain), (_, good) = rows(drawn)
     assert plain + good == 900
     # Exponential keys leave a share of the plain documents, and its cube of the good ones.
@@ -73,7 +74,9 @@ def test_documents_are_drawn_in_proportion_to_their_quality(spark):
 
 def test_odd_texts_are_measured_and_unnamed_sources_are_left_out(spark):
     docs = [*((*row, "in") for row in odd_rows()), (0, "left out", "out")]
-    found = rows(allot(corpus(spark, docs, SCHEMA), Recipe({"in": 1}, max_epochs=1)), "doc_id", "taken")
+    found = rows(
+        allot(corpus(spark, docs, SCHEMA), Recipe({"in": 1}, max_epochs=1)), "doc_id", "taken"
+    )
     assert found == sorted((no, len(words(text)) * (source == "in")) for no, text, source in docs)
 
 

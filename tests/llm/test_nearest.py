@@ -21,7 +21,8 @@ def brute_force(vectors, query_ids, k=10):
 
 
 def recall(found, truth):
-    return len({(row[0], row[2]) for row in found} & {(row[0], row[2]) for row in truth}) / len(truth)
+    hits = {(row[0], row[2]) for row in found} & {(row[0], row[2]) for row in truth}
+    return len(hits) / len(truth)
 
 
 def clustered(count, dimensions=16):
@@ -40,14 +41,17 @@ def test_clusters_need_few_probes_for_high_recall_at_any_block_size(spark):
     found = rows(search(index, table.where("vec_id % 20 = 0")))
     truth = brute_force(vectors, range(0, 4000, 20))
     assert len(found) == len(truth) and recall(found, truth) >= 0.95 and index.recall >= 0.98
-    assert [row[3] for row in found] == approx([np.linalg.norm(points[q] - points[v]) for q, _, v, _ in found])
+    assert [row[3] for row in found] == approx(
+        [np.linalg.norm(points[q] - points[v]) for q, _, v, _ in found]
+    )
     assert [row[2] for row in found if row[0] == 40] == list(range(1, 30, 3))
     assert rows(search(index, table.where("vec_id % 20 = 0"), block_numbers=16 * 50)) == found
 
 
 def test_a_small_table_is_searched_exactly_without_its_unusable_rows(spark):
     far = 1e9
-    usable = [(0, [far, 0]), (3, [far, 1]), (2, [far, -1]), (5, [far, 0]), (5, [far, 0]), (100, [far, 1e-4])]
+    offsets = [(0, 0), (3, 1), (2, -1), (5, 0), (5, 0), (100, 1e-4)]
+    usable = [(no, [far, offset]) for no, offset in offsets]
     unusable = [(6, None), (7, []), (200, [0, -0.0]), (8, [1, None]), (9, [NAN, 1]), (10, [INF, 1])]
     table = corpus(spark, [*usable, *unusable, (None, [1, 1]), (11, [1, 2, 3])], VECTORS)
     found = rows(search(build_index(table), table.where("vec_id % 5 = 0")))

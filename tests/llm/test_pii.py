@@ -21,8 +21,8 @@ PLAIN_PATTERNS = {
     "card": r"[0-9]([\x20-]?[0-9])+",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-PIECES = [*"a@.+- (é0٣", "b.c", "1.2", ".255", ".256", ".007", "4111", "1111 1111", "+1 (555) 010-0199"]
-PIECES += ["4111 1111 1111 1111", "a@b.c", "10.0.0.1"]
+PIECES = [*"a@.+- (é0٣", "b.c", "1.2", ".255", ".256", ".007", "4111", "1111 1111"]
+PIECES += ["+1 (555) 010-0199", "4111 1111 1111 1111", "a@b.c", "10.0.0.1"]
 FILLER = "and so the day went on. " * 500
 
 
@@ -51,7 +51,9 @@ def test_patterns_finish_on_very_long_runs():
     assert find_patterns(f"{'a' * 10**6} @ {'1' * 10**6}.1.1.1 +{'1 ' * 10**5}") == []
 
 
-@pytest.mark.parametrize(("skips", "error"), [([(0, 3)], 1e-3), ([(0, 3), (1, 4)], 0.03)], ids=["tree", "loop"])
+@pytest.mark.parametrize(
+    ("skips", "error"), [([(0, 3)], 1e-3), ([(0, 3), (1, 4)], 0.03)], ids=["tree", "loop"]
+)
 def test_message_passing_approaches_the_exact_marginals(skips, error):
     weights = np.random.default_rng(3).normal(0, 0.8, (3, 5 + 6)).astype(np.float32)
     chain, exact = [(0, 1), (1, 2), (3, 4)], np.zeros((3, 5))
@@ -70,9 +72,11 @@ def tagger(spark, data_dir):
 
 MASKED = {
     "é🙂 write to ann.lee@mail.example.org, or 192.0.2.7": "é🙂 write to <email>, or <ip>",
-    "pay 4111 1111 1111 1111 today, not 4111 1111 1111 1112": "pay <card> today, not 4111 1111 1111 1112",
+    "pay 4111 1111 1111 1111, not 4111 1111 1111 1112": "pay <card>, not 4111 1111 1111 1112",
     "ring +1 (555) 010-0199 or just 010-0199 now": "ring <phone> or just <phone> now",
-    "Dear Zoë Östberg, thank you. Östberg's order left Paris.": "Dear <name>, thank you. <name>'s order left Paris.",
+    "Dear Zoë Östberg, thank you. Östberg's order left Paris.": (
+        "Dear <name>, thank you. <name>'s order left Paris."
+    ),
     f"Okafor left. {FILLER}Then Dr. Okafor paid. {FILLER}We met Okafor": (
         f"<name> left. {FILLER}Then Dr. <name> paid. {FILLER}We met <name>"
     ),
@@ -103,7 +107,9 @@ def test_without_skip_edges_a_distant_mention_is_missed(spark, tagger):
     weights = tagger.weights.copy()
     weights[:, -len(weights) :] = 0
     docs = corpus(spark, [(1, "Dr. Okafor paid and we met Okafor")])
-    assert rows(pii.redact(docs, SkipChain(weights)), "text") == [("Dr. <name> paid and we met Okafor",)]
+    assert rows(pii.redact(docs, SkipChain(weights)), "text") == [
+        ("Dr. <name> paid and we met Okafor",)
+    ]
 
 
 def test_every_row_gets_its_spans_in_code_points(spark, tagger):
@@ -118,4 +124,5 @@ def test_every_row_gets_its_spans_in_code_points(spark, tagger):
 
 def test_an_empty_table_still_gives_a_tagger(spark):
     empty = corpus(spark, [])
-    assert pii.find_personal_data(empty, pii.fit_tagger(pii.invent_examples(empty, 20))).collect() == []
+    tagger = pii.fit_tagger(pii.invent_examples(empty, 20))
+    assert pii.find_personal_data(empty, tagger).collect() == []

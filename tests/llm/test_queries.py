@@ -39,7 +39,9 @@ def folds(docs, count):
     return np.array([zlib.crc32(str(no).encode()) % count for no in docs.index])
 
 
-@pytest.mark.parametrize("name", ["exact_duplicate_groups", "near_duplicate_groups", "repeated_passages"])
+@pytest.mark.parametrize(
+    "name", ["exact_duplicate_groups", "near_duplicate_groups", "repeated_passages"]
+)
 def test_query_matches_its_statement(spark, data_dir, name):
     with connect(data_dir) as duck:
         statement = getattr(queries_sql, name.upper())
@@ -48,7 +50,9 @@ def test_query_matches_its_statement(spark, data_dir, name):
 
 def test_token_file_checksums(result, docs):
     found = result(queries.token_file_checksums)
-    encoded = Tokenizer.from_file(test_tokens.WORD_BPE).encode_batch(docs.text, add_special_tokens=False)
+    encoded = Tokenizer.from_file(test_tokens.WORD_BPE).encode_batch(
+        docs.text, add_special_tokens=False
+    )
     streams = [np.array([*each.ids, 1], "<u4") for each in encoded]
     assert found.ids_crc32.tolist() == [zlib.crc32(ids) for ids in streams]
     assert (found.start + found.n_tokens).tolist() == np.cumsum(list(map(len, streams))).tolist()
@@ -56,7 +60,9 @@ def test_token_file_checksums(result, docs):
 
 def test_byte_pair_digests(result, docs):
     found = result(queries.byte_pair_digests)
-    encoded = Tokenizer.from_file(test_tokens.BYTE_BPE).encode_batch(docs.text, add_special_tokens=False)
+    encoded = Tokenizer.from_file(test_tokens.BYTE_BPE).encode_batch(
+        docs.text, add_special_tokens=False
+    )
     assert found.ids_sha256.tolist() == [sha256(" ".join(map(str, each.ids))) for each in encoded]
     assert found.decoded_sha256.tolist() == docs.text.map(sha256).tolist()
 
@@ -65,8 +71,12 @@ def test_personal_data_spans(result, docs):
     found, added = result(queries.personal_data_spans), Counter()
     for row, text in zip(found.itertuples(), docs.text, strict=True):
         plain = test_pii.plain_matches(text)
-        listed, kinds = [":".join(map(str, span)) for span in plain], Counter(span[0] for span in plain)
-        assert row[1:6] == (*(kinds[kind] for kind in test_pii.PLAIN_PATTERNS), sha256(",".join(listed)))
+        listed = [":".join(map(str, span)) for span in plain]
+        kinds = Counter(span[0] for span in plain)
+        assert row[1:6] == (
+            *(kinds[kind] for kind in test_pii.PLAIN_PATTERNS),
+            sha256(",".join(listed)),
+        )
         spans = list(filter(None, row.spans.split(",")))
         assert [span for span in spans if span in listed] == listed
         added.update(span.partition(":")[0] for span in spans if span not in listed)
@@ -99,11 +109,15 @@ def test_toxicity_scores(result, docs, toxic):
 
 def test_nearest_embeddings(spark, data_dir):
     table = pd.read_parquet(f"{data_dir}/embeddings.parquet")
-    truth = test_nearest.brute_force(list(zip(table.vec_id, table.embedding)), table.vec_id[table.vec_id % 100 == 0])
+    truth = test_nearest.brute_force(
+        list(zip(table.vec_id, table.embedding)), table.vec_id[table.vec_id % 100 == 0]
+    )
     assert test_nearest.recall(rows(queries.nearest_embeddings(spark, data_dir)), truth) >= 0.9
 
 
-def test_each_stage_of_the_pipeline_works_on_what_the_last_one_kept(spark, data_dir, tmp_path, toxic, monkeypatch):
+def test_each_stage_of_the_pipeline_works_on_what_the_last_one_kept(
+    spark, data_dir, tmp_path, toxic, monkeypatch
+):
     plain = spark.read.parquet(f"{data_dir}/documents.parquet")
     odd = [(None, None, None, None, None), *[(-1, "a row that comes twice", "en", None, 22)] * 2]
     source = with_clashing_columns(plain.union(spark.createDataFrame(odd, plain.schema)))
@@ -112,11 +126,15 @@ def test_each_stage_of_the_pipeline_works_on_what_the_last_one_kept(spark, data_
     source.write.parquet(f"{tmp_path}/documents.parquet")
     toxic.reset_index().to_parquet(tmp_path / "labels.parquet")
     outputs, store = [], corpus_pipeline.stored
-    monkeypatch.setattr(corpus_pipeline, "stored", lambda df: outputs.append(store(df)) or outputs[-1])
+    monkeypatch.setattr(
+        corpus_pipeline, "stored", lambda df: outputs.append(store(df)) or outputs[-1]
+    )
     corpus_pipeline.run(spark, str(tmp_path))
 
     assert [output.dtypes for output in outputs[:-1]] == [source.dtypes] * 4
-    polite, distinct, varied, mixed = ([row[:2] for row in output.collect()] for output in outputs[:-1])
+    polite, distinct, varied, mixed = (
+        [row[:2] for row in output.collect()] for output in outputs[:-1]
+    )
     survives = toxic.index.isin([no for no, _ in polite])
     assert survives[toxic == 0].mean() > 0.99 and survives[toxic == 1].mean() < 0.5
     lowered = Counter((text or "").encode().lower() for _, text in distinct)
@@ -125,4 +143,6 @@ def test_each_stage_of_the_pipeline_works_on_what_the_last_one_kept(spark, data_
     keepers = {no for no, *_, kept in test_near_dedup.brute_force(named, 5) if kept}
     assert {no for no, _ in varied} - {None} == keepers
     assert set(mixed) < set(varied) and 1 < max(Counter(mixed).values()) <= 3
-    assert Counter(rows(outputs[-1], "doc_id", "decoded_sha256")) == Counter((no, sha256(text)) for no, text in mixed)
+    assert Counter(rows(outputs[-1], "doc_id", "decoded_sha256")) == Counter(
+        (no, sha256(text)) for no, text in mixed
+    )

@@ -38,7 +38,12 @@ def patchwork(count, window, vocabulary):
     ("window", "anchor_words", "vocabulary"), [(20, 8, 10**6), (20, 8, 2), (6, 1, 5), (3, 8, 30)]
 )
 def test_removal_equals_a_lookup_of_every_window(spark, window, anchor_words, vocabulary):
-    docs = [*patchwork(200, window, vocabulary), (900, "la " * 99), (901, "LA " * window), *odd_rows()]
+    docs = [
+        *patchwork(200, window, vocabulary),
+        (900, "la " * 99),
+        (901, "LA " * window),
+        *odd_rows(),
+    ]
     expected, texts = removed_places(docs, window), {no: words(text) for no, text in docs}
     found = remove_repeated_passages(corpus(spark, docs), window, anchor_words, 50).collect()
     assert sorted(row.doc_id for row in found) == sorted(texts)
@@ -62,11 +67,12 @@ def test_copied_passages_are_single_factors_of_their_first_source(spark):
 
 def test_repeated_rows_are_one_document_and_null_ids_come_last(spark):
     text, other = prose(1, 30), prose(2, 30)
-    docs = [(None, text), (7, text), (7, text), (8, text), (8, text), (9, other), (9, f"{other} more")]
+    docs = [(no, text) for no in (None, 7, 7, 8, 8)] + [(9, other), (9, f"{other} more")]
     found = rows(remove_repeated_passages(corpus(spark, docs)), "doc_id", "n_removed")
     assert found == [(None, 30), (7, 0), (7, 0), (8, 30), (8, 30), (9, 0), (9, 30)]
 
 
 @pytest.mark.parametrize("docs", [[], [(1, None)]])
 def test_tables_without_words(spark, docs):
-    assert rows(remove_repeated_passages(corpus(spark, docs))) == [(1, 0, 0, "", [], [])] * len(docs)
+    found = rows(remove_repeated_passages(corpus(spark, docs)))
+    assert found == [(1, 0, 0, "", [], [])] * len(docs)

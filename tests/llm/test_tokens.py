@@ -20,10 +20,19 @@ from tests.llm.support import corpus, odd_rows, prose
 from tests.support import rows
 
 VOCABULARIES = Path(os.environ["TOKENIZER_DIR"])
-WORD_BPE, BYTE_BPE = (str(VOCABULARIES / name) for name in ("word_bpe_49k.json", "byte_bpe_50k.json"))
-LETTERS = "aeinst'AΣ1٣.!- \n\t\x1c\x85  ́é港🙂"
-TEXTS = st.lists(st.text(LETTERS, max_size=60) | st.text("ab", min_size=100, max_size=300), max_size=5)
-DOCS = [*odd_rows()[:-1], (None, "no id"), *((no, prose(no, no, 300)) for no in range(80)), (79, prose(79, 79, 300))]
+WORD_BPE, BYTE_BPE = (
+    str(VOCABULARIES / name) for name in ("word_bpe_49k.json", "byte_bpe_50k.json")
+)
+LETTERS = "aeinst'ASİſΣ1٣.,!- \n\t\x1c\x85  ́é港🙂"
+TEXTS = st.lists(
+    st.text(LETTERS, max_size=60) | st.text("ab", min_size=100, max_size=300), max_size=5
+)
+DOCS = [
+    *odd_rows()[:-1],
+    (None, "no id"),
+    *((no, prose(no, no, 300)) for no in range(80)),
+    (79, prose(79, 79, 300)),
+]
 
 
 @pytest.fixture(scope="module")
@@ -39,7 +48,9 @@ def codec(ranks):
 
 @pytest.fixture(scope="module")
 def library(ranks):
-    return tiktoken.Encoding("test", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(
+        "test", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
 
 
 @given(TEXTS)
@@ -57,10 +68,14 @@ def test_equal_pairs_merge_from_the_left_in_trees_of_every_width(codec, library)
 def test_documents_are_encoded_and_decoded_row_by_row(spark, table, codec, library):
     docs = [*DOCS, odd_rows()[-1]]
     found = rows(bpe.decode(bpe.encode(corpus(spark, docs), codec), codec))
-    expected = [(no, library.encode_ordinary(text or ""), (text or "").encode()) for no, text in docs]
+    expected = [
+        (no, library.encode_ordinary(text or ""), (text or "").encode()) for no, text in docs
+    ]
     assert found == sorted(expected, key=lambda row: (row[0] is not None, row[0]))
     assert rows(bpe.decode(bpe.encode(corpus(spark, []), codec), codec)) == []
-    assert rows(bpe.decode(table("doc_id long, ids array<int>", [(1, None)]), codec)) == [(1, None, b"")]
+    assert rows(bpe.decode(table("doc_id long, ids array<int>", [(1, None)]), codec)) == [
+        (1, None, b"")
+    ]
 
 
 @pytest.fixture(scope="module")
@@ -76,13 +91,21 @@ def test_remembered_words_give_the_tokenizer_s_own_ids(forgetful, texts):
     assert (ids.tolist(), counts.tolist()) == (sum(expected, []), list(map(len, expected)))
 
 
-@pytest.mark.parametrize(("vocabulary", "end_id"), [(WORD_BPE, 1), (BYTE_BPE, 70_000)], ids=["word", "byte"])
-def test_token_files_hold_every_document_in_id_order(spark, tmp_path, configure, vocabulary, end_id):
+@pytest.mark.parametrize(
+    ("vocabulary", "end_id"), [(WORD_BPE, 1), (BYTE_BPE, 70_000)], ids=["word", "byte"]
+)
+def test_token_files_hold_every_document_in_id_order(
+    spark, tmp_path, configure, vocabulary, end_id
+):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    docs = sorted([*DOCS, (2**63 - 1, prose(0, 150_000, 999))], key=lambda row: (row[0] is not None, row[0]))
+    docs = sorted(
+        [*DOCS, (2**63 - 1, prose(0, 150_000, 999))], key=lambda row: (row[0] is not None, row[0])
+    )
     write_token_files(corpus(spark, docs[::-1]), vocabulary, str(tmp_path), end_id, file_bytes=500)
     tokenizer = Tokenizer.from_file(vocabulary)
-    lists = [[*tokenizer.encode(text or "", add_special_tokens=False).ids, end_id] for _, text in docs]
+    lists = [
+        [*tokenizer.encode(text or "", add_special_tokens=False).ids, end_id] for _, text in docs
+    ]
     starts = accumulate(map(len, lists), initial=0)
     expected = [(no, start, len(ids), ids) for (no, _), start, ids in zip(docs, starts, lists)]
     assert rows(read_token_files(spark, str(tmp_path))) == expected

@@ -23,12 +23,22 @@ def text_of(no):
 
 
 DOCS = [(no, text_of(no)) for no in range(1000)]
-ODD = [*odd_rows(), (None, "You “ÖLFWIT”, you Snarp!"), DOCS[5], (1000, f"{odd_rows()[-1][1]}{' snarp zounk' * 50}")]
+ODD = [
+    *odd_rows(),
+    (None, "You “ÖLFWIT”, you Snarp!"),
+    DOCS[5],
+    (1000, f"{odd_rows()[-1][1]}{' snarp zounk' * 50}"),
+]
 
 
 @pytest.fixture(scope="module")
 def model(spark, table):
-    labels = [(no, int(no % 5 == 0)) for no in range(800)] + [(0, 0), (1, None), (None, 1), (5000, 1)]
+    labels = [(no, int(no % 5 == 0)) for no in range(800)] + [
+        (0, 0),
+        (1, None),
+        (None, 1),
+        (5000, 1),
+    ]
     return fit_toxicity(corpus(spark, DOCS + ODD), table(LABELS, labels))
 
 
@@ -48,7 +58,11 @@ def test_held_out_texts_are_told_apart_with_calibrated_scores(scored):
 
 def test_evidence_equals_the_cosines_with_all_examples(scored):
     counts = [Counter(word for word in text.split() if word in RUDE) for _, text in DOCS]
-    holding = Counter(word for found in [*counts, counts[5], ["ölfwit", "snarp"], ["snarp", "zounk"]] for word in found)
+    holding = Counter(
+        word
+        for found in [*counts, counts[5], ["ölfwit", "snarp"], ["snarp", "zounk"]]
+        for word in found
+    )
     idf = np.array([1 + math.log((1 + len(DOCS + ODD)) / (1 + holding[word])) for word in RUDE])
     vectors = np.array([[c[word] and 1 + math.log(c[word]) for word in RUDE] for c in counts]) * idf
     vectors = np.column_stack([vectors, [1 + math.log(len(text.split())) for _, text in DOCS]])
@@ -66,21 +80,26 @@ def test_evidence_equals_the_cosines_with_all_examples(scored):
 
 
 def test_one_stray_word_does_not_condemn_a_long_text(spark, model):
-    docs = corpus(spark, [(1, f"{prose(1, 50_000)} snarp"), (2, f"{prose(1, 50_000)} {' '.join(RUDE * 3)}")])
+    docs = corpus(
+        spark, [(1, f"{prose(1, 50_000)} snarp"), (2, f"{prose(1, 50_000)} {' '.join(RUDE * 3)}")]
+    )
     assert [score >= 0.5 for _, score, _ in rows(score_toxicity(docs, model))] == [False, True]
 
 
 def test_the_filter_drops_what_the_scores_reject(spark, model, scored):
     kept = drop_toxic(corpus(spark, DOCS + ODD), model)
     assert kept.columns == ["doc_id", "text", *CLASHING]
-    assert sorted(row[0] for row in kept.collect()) == [no for no, score, _ in scored if score < 0.5]
+    assert sorted(row[0] for row in kept.collect()) == [
+        no for no, score, _ in scored if score < 0.5
+    ]
     assert drop_toxic(corpus(spark, []), model).collect() == []
 
 
 @pytest.mark.parametrize("docs", [[], DOCS[:20]])
 def test_without_labels_nothing_is_toxic(spark, table, docs):
     model = fit_toxicity(corpus(spark, docs), table(LABELS))
-    assert [row.score < 0.5 for row in score_toxicity(corpus(spark, docs), model).collect()] == [True] * len(docs)
+    found = score_toxicity(corpus(spark, docs), model).collect()
+    assert [row.score < 0.5 for row in found] == [True] * len(docs)
 
 
 def test_an_index_beyond_its_bound_is_refused(spark, table):
