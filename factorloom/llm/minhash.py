@@ -5,12 +5,11 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import cached_property, reduce
 from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 from factorloom.llm import ragged
 from factorloom.llm.words import combine, gram_hashes, scramble, split_words
@@ -83,18 +82,16 @@ class MinHash:
             "signature": _row_lists(signatures),
         }
 
-    def estimate(self, left: str, right: str) -> Column:
-        """The similarity that two signature columns suggest, corrected for chance agreement.
+    def estimate(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The similarity that pairs of signatures suggest, corrected for chance agreement.
 
-        A signature is packed as one bit plane after another, so the minima that differ in any
-        retained bit are counted with one ``bit_count`` per 64 permutations.
+        A signature is a row of bit planes, so the minima that differ in any retained bit are
+        counted with one population count per 64 permutations.
         """
-        longs = self.permutations // 64
-        planes = [range(start, longs * self.bits, longs) for start in range(longs)]
-        differences = [" | ".join(f"({left}[{i}] ^ {right}[{i}])" for i in each) for each in planes]
-        differing = F.expr(" + ".join(f"bit_count({bits})" for bits in differences))
-        return self._corrected(self.permutations - differing)
+        differences = reduce(np.bitwise_or, np.split(left ^ right, self.bits, axis=1))
+        return self._corrected(self.permutations - np.bitwise_count(differences).sum(axis=1))
 
+    @cached_property
     def least_estimate(self) -> float:
         """The estimate under which a pair at the threshold falls no more often than allowed."""
         n, p = self.permutations, self.threshold + (1 - self.threshold) / 2**self.bits
@@ -105,11 +102,16 @@ class MinHash:
         agreeing = sum(tail <= self.miss_rate for tail in accumulate(map(math.exp, logs)))
         return self._corrected(agreeing - 0.5)
 
-    def exact_threshold(self) -> tuple[int, int]:
-        """The threshold as a ratio of integers, by which a pair right on it is linked."""
+    def is_link(self, one: np.ndarray, other: np.ndarray) -> bool:
+        """Whether two full sets reach the threshold. Integers decide a pair that is right on it."""
+        common, (numerator, denominator) = len(np.intersect1d(one, other, True)), self._ratio
+        return common * denominator >= (len(one) + len(other) - common) * numerator
+
+    @cached_property
+    def _ratio(self) -> tuple[int, int]:
         return Fraction(str(self.threshold)).as_integer_ratio()
 
-    def _corrected(self, agreeing: Column | float) -> Column | float:
+    def _corrected(self, agreeing: np.ndarray | float) -> np.ndarray | float:
         chance = 2.0**-self.bits
         return (agreeing / self.permutations - chance) / (1 - chance)
 

@@ -5,34 +5,39 @@ Pairs within a bucket are screened by their packed signatures, and confirmed on
 
 Only connectivity is wanted, so a bucket is not expanded into its pairs. Its members are first
 compared with one central member, which joins a crowd of near copies in linear work. After that,
-only members that are still in different components are compared, in tiles of bounded size, so
-no link that could change a component is passed over.
+only members that are still in different components are compared, so that no link which could
+change a component is passed over.
+
+Comparisons happen in *tiles* of bounded size, and no pair ever leaves one. Screening only names
+the nodes whose texts must meet, and confirming only names links that join two components.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from factorloom.llm import ragged
 from factorloom.llm.components import connected_components, relabel
-from factorloom.llm.corpus import (
-    Corpus,
-    bounded_batches,
-    map_batches,
-    map_texts,
-    stored,
-)
+from factorloom.llm.corpus import Corpus, bounded_batches, map_batches, map_texts, stored
 from factorloom.llm.minhash import SKETCH_SCHEMA, MinHash
 from factorloom.operators.keys import broadcast_if_few, join_skewed
 
-TILE_NODES = 1024
+TILE_NODES = 256
 
 _SET = ["set_high", "set_low"]
-_SHINGLES_PER_TILE_NODE = 64
+_SKETCH = ["node", "component", "n_shingles", "signature"]
+_MEETINGS = (
+    "family long, visitor boolean, "
+    "node long, component long, n_shingles long, signature array<long>"
+)
+_SHINGLES_PER_NODE = 128
+_PAIRS_AT_ONCE = 2**16
 
 
 def mark_near_duplicates(
@@ -85,156 +90,185 @@ def _is_row(corpus: Corpus) -> Column:
 def _components(corpus: Corpus, minhash: MinHash, tile_nodes: int) -> DataFrame:
     """Every row's ``doc_id``, ``text_key`` and ``n_shingles``, and its component's ``keeper``."""
     keyed = corpus.texts().withColumn("text_key", F.xxhash64("text"))
-    sketched = map_texts(keyed, minhash.sketch, SKETCH_SCHEMA)
-    sketches = stored(sketched.withColumn("node", F.monotonically_increasing_id()))
+    sketches = stored(map_texts(keyed, minhash.sketch, SKETCH_SCHEMA))
+    of_the_set = [F.first(name).alias(name) for name in ("n_shingles", "bands", "signature")]
     nodes = stored(
         sketches.where(F.col("n_shingles") > 0)
         .groupBy(*_SET)
-        .agg(F.min("node").alias("node"), F.min(_identity()).alias("first"))
+        .agg(F.min(_identity()).alias("first"), *of_the_set)
+        .withColumn("node", F.monotonically_increasing_id())
     )
-    candidates = stored(_candidates(sketches, nodes, tile_nodes * _SHINGLES_PER_TILE_NODE))
-    wanted = candidates.select("node", "first.doc_id", "first.text_key")
+    members = stored(_candidates(nodes).withColumn("component", F.col("node")))
+    wanted = members.select("node", "first.doc_id", "first.text_key")
     texts = stored(
         corpus.rows.join(broadcast_if_few(wanted), _is_row(corpus))
         .select("node", corpus.text.alias("text"))
         .dropDuplicates(["node"])
     )
+    for choose_visitors in (_centres, _strays):
+        meetings = stored(_screened(choose_visitors(members), minhash, tile_nodes))
+        links = _confirmed(meetings, texts, minhash, tile_nodes)
+        members = stored(relabel(members, "component", connected_components(links)))
 
-    stars = connected_components(_confirmed(_central_pairs(candidates, minhash), texts, minhash))
-    placed = relabel(candidates.withColumn("component", F.col("node")), "component", stars)
-    placed = stored(placed)
-    bridges = _confirmed(_remaining_pairs(placed, minhash, tile_nodes), texts, minhash)
-    merged = connected_components(relabel(relabel(bridges, "a", stars), "b", stars))
-
-    members = stored(relabel(placed.select(*_SET, "first", "component"), "component", merged))
     keepers = members.groupBy("component").agg(F.min("first").alias("keeper"))
     linked = join_skewed(members, keepers, ["component"], "inner").select(*_SET, "keeper")
-    by_set = nodes.join(linked, _SET, "left").drop("node")
-    rows = join_skewed(sketches.select("doc_id", "text_key", "n_shingles", *_SET), by_set, _SET, "left")
+    by_set = nodes.select(*_SET, "first").join(linked, _SET, "left")
+    rows = join_skewed(sketches.drop("bands", "signature"), by_set, _SET, "left")
     return rows.withColumn("keeper", F.coalesce("keeper", "first", _identity()))
 
 
-def _candidates(sketches: DataFrame, nodes: DataFrame, home_shingles: int) -> DataFrame:
-    """The nodes that share a bucket, with those ``buckets``, their total ``reach``, and a ``home``.
-
-    A home is the part of the node's largest bucket with which its set is held in memory while
-    links are confirmed. Buckets are split so that a home holds about ``home_shingles`` at most.
-    """
-    chosen = sketches.join(broadcast_if_few(nodes.select("node", "first")), "node")
-    entries = chosen.select("node", F.explode("bands").alias("bucket"))
+def _candidates(nodes: DataFrame) -> DataFrame:
+    """The nodes that share ``buckets``: their total size is ``reach``, the largest ``family``."""
+    entries = nodes.select("node", F.explode("bands").alias("bucket"))
     shared = entries.groupBy("bucket").count().where(F.col("count") > 1)
-    crowded = join_skewed(entries, shared, ["bucket"], "inner").groupBy("node").agg(
-        F.collect_list("bucket").alias("buckets"),
-        F.sum("count").alias("reach"),
-        F.max(F.struct("count", "bucket")).alias("largest"),
-    )
-    load = F.col("largest.count") * F.col("n_shingles") / home_shingles
-    parts = F.pow(2, F.ceil(F.log2(F.greatest(load, F.lit(1.0))))).cast("long")
-    home = F.xxhash64("largest.bucket", parts, F.pmod(F.xxhash64("node"), parts))
-    return crowded.join(chosen, "node").select(
-        "node", *_SET, "first", "n_shingles", "signature", "buckets", "reach", home.alias("home")
+    return (
+        join_skewed(entries, shared, ["bucket"], "inner")
+        .groupBy("node")
+        .agg(
+            F.collect_list("bucket").alias("buckets"),
+            F.sum("count").alias("reach"),
+            F.max(F.struct("count", "bucket"))["bucket"].alias("family"),
+        )
+        .join(nodes.drop("bands"), "node")
     )
 
 
-def _plausible(minhash: MinHash) -> Column:
-    """Whether the sizes and signatures in the structs ``a`` and ``b`` leave room for a link."""
-    sizes = ("a.n_shingles", "b.n_shingles")
-    numerator, denominator = minhash.exact_threshold()
-    alike = F.least(*sizes).cast("double") * denominator >= F.greatest(*sizes) * float(numerator)
-    return alike & (minhash.estimate("a.signature", "b.signature") >= minhash.least_estimate())
-
-
-def _central_pairs(candidates: DataFrame, minhash: MinHash) -> DataFrame:
-    """Plausible pairs of a bucket's best-connected member ``a`` and another member ``b``."""
-    members = candidates.select("node", "reach", F.explode("buckets").alias("bucket"))
-    centres = members.groupBy("bucket").agg(F.max(F.struct("reach", "node"))["node"].alias("centre"))
-    pairs = (
-        join_skewed(members, centres, ["bucket"], "inner")
-        .where(F.col("node") != F.col("centre"))
-        .select("centre", "node")
-        .distinct()
+def _centres(members: DataFrame) -> DataFrame:
+    """Every bucket's entries, of which the best-connected is the one ``visitor`` of the others."""
+    entries = members.withColumn("bucket", F.explode("buckets"))
+    buckets = entries.groupBy("bucket").agg(
+        F.max(F.struct("reach", "node"))["node"].alias("centre"),
+        F.lit(1).alias("visitors"),
+        F.count("*").alias("hosts"),
     )
-    sketches = candidates.select("node", F.struct("node", "home", "n_shingles", "signature"))
-    with_centre = join_skewed(pairs, sketches.toDF("centre", "a"), ["centre"], "inner")
-    return with_centre.join(sketches.toDF("node", "b"), "node").where(_plausible(minhash))
-
+    joined = join_skewed(entries, buckets, ["bucket"], "inner")
+    return joined.withColumn("visitor", F.col("node") == F.col("centre"))
 
-def _remaining_pairs(placed: DataFrame, minhash: MinHash, tile_nodes: int) -> DataFrame:
-    """Plausible pairs ``a``, ``b`` that share a bucket and lie in different components.
 
-    Such a pair has a member outside the bucket's largest component, so only those strays are set
-    against the bucket. Both sides are cut into blocks, and each pair of blocks is its own join key.
-    """
-    members = placed.withColumn("bucket", F.explode("buckets"))
-    divided = (
-        members.groupBy("bucket", "component")
+def _strays(members: DataFrame) -> DataFrame:
+    """The entries of buckets that are still divided. Those outside its largest component visit."""
+    entries = members.withColumn("bucket", F.explode("buckets"))
+    buckets = (
+        entries.groupBy("bucket", "component")
         .count()
         .groupBy("bucket")
-        .agg(F.sum("count").alias("size"), F.max(F.struct("count", "component")).alias("main"))
-        .where((F.col("size") > F.col("main.count")) & (F.col("size") > 2))
-    )
-    stray = (F.col("component") != F.col("main.component")).alias("stray")
-    members = stored(
-        join_skewed(members, divided, ["bucket"], "inner").select(
-            "bucket",
-            F.ceil((F.col("size") - F.col("main.count")) / tile_nodes).alias("a_blocks"),
-            F.ceil(F.col("size") / tile_nodes).alias("b_blocks"),
-            F.struct("node", "home", "n_shingles", "signature", "component", stray).alias("member"),
-        )
+        .agg(F.sum("count").alias("hosts"), F.max(F.struct("count", "component")).alias("main"))
+        .withColumn("visitors", F.col("hosts") - F.col("main.count"))
+        .where((F.col("visitors") > 0) & (F.col("hosts") > 2))
     )
-
-    def in_tiles(rows: DataFrame, side: str, other: str) -> DataFrame:
-        return rows.select(
-            "bucket",
-            F.pmod(F.xxhash64("member.node"), F.col(f"{side}_blocks")).alias(f"{side}_block"),
-            F.explode(F.sequence(F.lit(0), F.col(f"{other}_blocks") - 1)).alias(f"{other}_block"),
-            F.col("member").alias(side),
-        )
-
-    once = ~F.col("b.stray") | (F.col("a.node") < F.col("b.node"))
-    return (
-        in_tiles(members.where("member.stray"), "a", "b")
-        .join(in_tiles(members, "b", "a"), ["bucket", "a_block", "b_block"])
-        .where((F.col("a.component") != F.col("b.component")) & once & _plausible(minhash))
+    joined = join_skewed(entries, buckets, ["bucket"], "inner")
+    return joined.withColumn("visitor", F.col("component") != F.col("main.component"))
+
+
+def _in_tiles(rows: DataFrame, group: str, size: int) -> DataFrame:
+    """Cut a group's ``visitors`` and ``hosts`` into blocks, with a ``tile`` per pair of blocks."""
+    visitor = F.col("visitor")
+    across, down = (F.ceil(F.col(total) / size) for total in ("visitors", "hosts"))
+    own = F.pmod(F.xxhash64("node"), F.when(visitor, across).otherwise(down))
+    others = F.explode(F.sequence(F.lit(0), F.when(visitor, down).otherwise(across) - 1))
+    blocks = F.when(visitor, F.array(own, "other")).otherwise(F.array("other", own))
+    return rows.withColumn("other", others).withColumn("tile", F.xxhash64(group, blocks))
+
+
+def _signatures(lists: pa.ListArray) -> np.ndarray:
+    return lists.flatten().to_numpy().view(np.uint64).reshape(len(lists), -1)
+
+
+def _screened(entries: DataFrame, minhash: MinHash, tile_nodes: int) -> DataFrame:
+    """The visitors and hosts whose signatures allow a link, under the host's ``family``."""
+    roles = F.explode(F.array_distinct(F.array("visitor", F.lit(False))))
+    visitor, member = F.col("visitor"), F.struct("family", *_SKETCH)
+    tiles = (
+        _in_tiles(entries.withColumn("visitor", roles), "bucket", tile_nodes)
+        .groupBy("tile")
+        .agg(*(F.collect_list(F.when(side, member)) for side in (visitor, ~visitor)))
+        .toDF("tile", "visitors", "hosts")
+        .where((F.size("visitors") > 0) & (F.size("hosts") > 0))
     )
 
-
-def _confirmed(pairs: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
-    """The links ``(a, b)`` among the pairs, judged on full sets at the home of ``b``.
-
-    A text travels once to each home where it has partners, rather than once for each pair.
-    """
-    visits = stored(
-        pairs.groupBy(F.col("b.home").alias("home"), F.col("a.node").alias("node")).agg(
-            F.collect_set("b.node").alias("partners")
-        )
+    def screen(batch: pa.RecordBatch) -> Iterator[dict]:
+        visitors, visitor_counts = ragged.from_lists(batch["visitors"])
+        hosts, host_counts = ragged.from_lists(batch["hosts"])
+        signatures = [_signatures(side.field("signature")) for side in (visitors, hosts)]
+        components = [side.field("component").to_numpy() for side in (visitors, hosts)]
+        families, family_of = np.unique(hosts.field("family").to_numpy(), return_inverse=True)
+        firsts = np.repeat(ragged.bounds(host_counts)[:-1], visitor_counts)
+        counts = np.repeat(host_counts, visitor_counts)
+        cuts = np.flatnonzero(ragged.run_starts(np.cumsum(counts) // _PAIRS_AT_ONCE))
+        visited = np.zeros(len(hosts), bool)
+
+        def rows(members: pa.StructArray, family: np.ndarray, visit: bool) -> dict:
+            sketches = {name: members.field(name) for name in _SKETCH}
+            return {"family": families[family], "visitor": np.full(len(family), visit), **sketches}
+
+        for some in np.split(np.arange(len(visitors)), cuts[1:]):
+            a, b = np.repeat(some, counts[some]), ragged.ranges(firsts[some], counts[some])
+            estimates = minhash.estimate(signatures[0].take(a, 0), signatures[1].take(b, 0))
+            apart = components[0][a] != components[1][b]
+            plausible = apart & (estimates >= minhash.least_estimate)
+            visited[b[plausible]] = True
+            visits = np.unique(a[plausible] << 32 | family_of[b[plausible]])
+            yield rows(visitors.take(visits >> 32), visits & 0xFFFFFFFF, True)
+        yield rows(hosts.filter(visited), family_of[visited], False)
+
+    found = map_batches(tiles, lambda batches: chain.from_iterable(map(screen, batches)), _MEETINGS)
+    return found.distinct()
+
+
+def _confirmed(
+    meetings: DataFrame, texts: DataFrame, minhash: MinHash, tile_nodes: int
+) -> DataFrame:
+    """Links ``(a, b)`` between components. A tile holds its hosts' sets as visitors pass by."""
+    load, visitor = 1 + F.col("n_shingles") / _SHINGLES_PER_NODE, F.col("visitor")
+    families = meetings.groupBy("family").agg(
+        F.sum(F.when(visitor, load)).alias("visitors"), F.sum(F.when(~visitor, load)).alias("hosts")
     )
-    residents = visits.select("home", F.explode("partners").alias("node")).distinct()
-    meetings = (
-        join_skewed(visits.unionByName(residents, allowMissingColumns=True), texts, ["node"], "inner")
-        .repartition("home")
-        .sortWithinPartitions("home", F.col("partners").isNotNull())
+    tiled = _in_tiles(join_skewed(meetings, families, ["family"], "inner"), "family", tile_nodes)
+    in_order = (
+        join_skewed(tiled, texts, ["node"], "inner")
+        .select("tile", "visitor", "component", "signature", "text")
+        .repartition("tile")
+        .sortWithinPartitions("tile", "visitor")
     )
-    numerator, denominator = minhash.exact_threshold()
-
-    def is_link(one: np.ndarray, other: np.ndarray) -> bool:
-        common = len(np.intersect1d(one, other, assume_unique=True))
-        return common * denominator >= (len(one) + len(other) - common) * numerator
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        home, resident_sets = None, {}
+        current, hosts = None, None
         for batch in bounded_batches(batches):
             shingles, sizes = minhash.shingle_sets(batch["text"])
+            keys = (batch[name].to_pylist() for name in ("tile", "visitor", "component"))
+            sketches = _signatures(batch["signature"]), np.split(shingles, np.cumsum(sizes))
             links = []
-            rows = batch.drop_columns("text").to_pylist()
-            for row, own in zip(rows, np.split(shingles, np.cumsum(sizes))):
-                if row["home"] != home:
-                    home, resident_sets = row["home"], {}
-                if row["partners"] is None:
-                    resident_sets[row["node"]] = own
+            for tile, visits, *member in zip(*keys, *sketches):
+                if tile != current:
+                    current, hosts = tile, _Hosts(minhash)
+                if visits:
+                    links += hosts.links_of(*member)
                 else:
-                    similar = (b for b in row["partners"] if is_link(own, resident_sets[b]))
-                    links += [(row["node"], b) for b in similar]
+                    hosts.members.append(member)
             yield dict(zip("ab", np.array(links, np.int64).reshape(-1, 2).T))
 
-    return map_batches(meetings, confirm, "a long, b long")
+    return map_batches(in_order, confirm, "a long, b long")
+
+
+class _Hosts:
+    """The component, signature and set of each host of a tile, and the components joined there."""
+
+    def __init__(self, minhash: MinHash) -> None:
+        self.members: list[list] = []
+        self._minhash, self._joined = minhash, {}
+
+    def links_of(self, own: int, signature: np.ndarray, shingles: np.ndarray) -> Iterator[tuple]:
+        """A visitor's links to components that this tile has not yet joined to its own."""
+        signatures = np.array([member[1] for member in self.members], np.uint64)
+        estimates = self._minhash.estimate(signatures.reshape(-1, len(signature)), signature)
+        for no in np.flatnonzero(estimates >= self._minhash.least_estimate):
+            other, _, theirs = self.members[no]
+            if self._root(own) != self._root(other) and self._minhash.is_link(shingles, theirs):
+                self._joined[self._root(other)] = self._root(own)
+                yield own, other
+
+    def _root(self, component: int) -> int:
+        while (parent := self._joined.get(component, component)) != component:
+            self._joined[component] = self._joined.get(parent, parent)
+            component = parent
+        return component

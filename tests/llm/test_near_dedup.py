@@ -1,6 +1,7 @@
 from itertools import combinations
 from random import Random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pytest import approx
@@ -72,16 +73,19 @@ def test_an_empty_table(spark):
 
 
 @pytest.mark.parametrize("bits", [1, 2, 4])
-def test_the_estimate_is_corrected_for_chance_agreement(spark, bits):
+def test_the_estimate_is_corrected_for_chance_agreement(bits):
     minhash = MinHash(shingle_words=1, bits=bits)
-    pairs = [(prose(seed, 200), prose(seed, n) or "other", n / 200) for seed in range(100) for n in (0, 80, 160)]
-    left, right, truth = map(pa.array, zip(*pairs))
-    signatures = [minhash.sketch(texts)["signature"] for texts in (left, right)]
-    assert len(signatures[0][0]) * 64 == minhash.permutations * bits
-    sketches = spark.createDataFrame(pa.table([*signatures, truth], ["a", "b", "truth"]))
-    found = sketches.select("truth", minhash.estimate("a", "b").alias("estimate")).toPandas()
-    assert found.groupby("truth").estimate.mean().tolist() == approx([0, 0.4, 0.8], abs=0.02)
-    assert found[found.truth == 0.8].estimate.min() > minhash.least_estimate() > 0.5
+    pairs = [
+        (prose(seed, 200), prose(seed, n) or "other", n / 200)
+        for seed in range(100)
+        for n in (0, 80, 160)
+    ]
+    *texts, truth = map(pa.array, zip(*pairs))
+    left, right = (np.array(minhash.sketch(t)["signature"].tolist()).view(np.uint64) for t in texts)
+    assert left[0].nbytes * 8 == minhash.permutations * bits
+    estimates = minhash.estimate(left, right).reshape(-1, 3)
+    assert estimates.mean(axis=0) == approx(truth.tolist()[:3], abs=0.02)
+    assert estimates[:, 2].min() > minhash.least_estimate > 0.5
 
 
 def test_settings_that_cannot_meet_the_miss_rate_are_refused():
