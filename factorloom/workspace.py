@@ -24,6 +24,8 @@ def shared_folder(spark: SparkSession) -> str:
         if context.master != "local" and not context.master.startswith("local["):
             raise RuntimeError(f"set {_SETTING} to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="factorloom-")
+        filesystem, path = files.resolve(spark, f"file://{folder}")
+        filesystem.deleteOnExit(path)
     if current is None or urlsplit(folder).path not in current:
         context.setCheckpointDir(folder)
     return folder
