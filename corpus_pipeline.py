@@ -1,10 +1,13 @@
 """From raw documents to token ids: filter, deduplicate, mix and encode.
 
 Each stage takes what the stage before it kept. All but the last return the documents' own columns.
+Run it as ``spark-submit corpus_pipeline.py DATA_FOLDER OUTPUT.parquet``.
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from factorloom.llm import mixing, toxicity
@@ -12,6 +15,7 @@ from factorloom.llm.corpus import stored
 from factorloom.llm.exact_dedup import drop_exact_duplicates
 from factorloom.llm.near_dedup import drop_near_duplicates
 from factorloom.llm.queries import RECIPE, byte_pair_round_trip
+from factorloom.session import get_session
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,3 +59,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new Parquet table for the token ids")
+    options = parser.parse_args()
+    run(get_session(), options.data).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()

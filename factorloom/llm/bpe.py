@@ -109,7 +109,7 @@ class BytePairCodec:
         return tree
 
     def _merge_in_lockstep(self, tokens: np.ndarray, width: int) -> np.ndarray:
-        """Merge many short pieces: each round makes one merge in every unfinished tree."""
+        """Merge many short pieces: each step makes one merge in every unfinished tree."""
         size, tree = len(tokens), self._forest(tokens, width)
         following, preceding = np.roll(np.arange(size), -1), np.roll(np.arange(size), 1)
         roots = np.arange(size // width, 2 * size // width)

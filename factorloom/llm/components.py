@@ -18,7 +18,7 @@ TASK_LINKS = 250_000
 def connected_components(links: DataFrame, task_links: int = TASK_LINKS) -> DataFrame:
     """For each ``node`` of the links ``(a, b)``, one node of its component as ``component``.
 
-    In each round, every node takes the name of whichever among itself and its neighbours hashes
+    In each pass, every node takes the name of whichever among itself and its neighbours hashes
     lowest. That shrinks any graph, long chains included, by a constant factor on average, and a hub
     is reduced before the shuffle. One task finishes the last ``task_links`` links or fewer.
     """

@@ -2,7 +2,7 @@
 
 Spark counts every n-gram of the training texts; nothing is pruned or quantised. The counts are
 stored as sorted hash arrays in a shared folder. Workers map those files and score texts where they
-lie, so scoring shuffles nothing, and the model passes through neither the driver nor a broadcast.
+lie, so scoring shuffles nothing, and the model is never collected or broadcast.
 
 A text's tokens are its words with A to Z lower-cased, and then one end token. Start marks fill the
 context of its first tokens. The lowest order interpolates with a uniform distribution over the

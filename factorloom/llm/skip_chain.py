@@ -14,7 +14,7 @@ import numpy as np
 
 from factorloom.llm.learning import descend, softmax
 
-_ROUNDS = 12
+_SWEEPS = 12
 _SETTLED = 1e-2
 _LIMIT = 12
 
@@ -85,7 +85,7 @@ class SkipChain:
         def cavity(no: int) -> np.ndarray:
             return softmax(belief.take(senders[no], axis=1) - messages[no ^ 1], 0)
 
-        for _ in range(_ROUNDS):
+        for _ in range(_SWEEPS):
             change = 0.0
             for no in reversed(range(len(senders))):
                 update = np.log(send(potentials[no], cavity(no))) - messages[no]

@@ -118,7 +118,7 @@ def _tokenized(docs: DataFrame, encoder: TextEncoder, end_id: int, id_limit: int
 
 
 def _ids_by_frequency(tokenized: DataFrame, id_limit: int) -> np.ndarray:
-    """The ids that occur, commonest first. At most one row per id reaches the driver."""
+    """The ids that occur, commonest first. At most one row per id is collected."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         counts = np.zeros(id_limit, np.int64)
