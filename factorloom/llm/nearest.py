@@ -50,7 +50,7 @@ class VectorIndex:
 def build_index(
     vectors: DataFrame,
     k: int = 10,
-    recall: float = 0.98,
+    recall: float = 0.96,
     sample_rows: int = 8192,
     trial_queries: int = 256,
 ) -> VectorIndex:
@@ -69,7 +69,7 @@ def build_index(
     sample = np.unique(_matrix(_sample(usable, sample_rows, seed=0)), axis=0)
     numbers, degree = np.arange(len(sample)), min(_GRAPH_DEGREE, len(sample) - 1)
     neighbours = _nearest(numbers, sample, numbers, sample, _GRAPH_DEGREE)[1]
-    partitions = max(min(math.isqrt(count) // 3, len(sample) // 16, _MAX_PARTITIONS), 1)
+    partitions = max(min(math.isqrt(count), len(sample) // 16, _MAX_PARTITIONS), 1)
     router = Router.fit(sample, neighbours.reshape(len(sample), degree), partitions)
     rows = stored(_routed(usable, router, 1).selectExpr("vec_id", "vector", "parts[0] AS part"))
     reached = _recall_by_probes(rows, router, _sample(rows, trial_queries, seed=1), k)
@@ -82,14 +82,17 @@ def search(index: VectorIndex, queries: DataFrame, block_numbers: int = BLOCK_NU
 
     Ties go to the smaller id, and rows with the query's own id are no candidates. Indexed rows that
     repeat an id are separate candidates. Of queries that share an id, the least vector is searched;
-    unusable ones get no rows. A block holds about ``block_numbers`` vector components.
+    unusable ones get no rows. A query probes further while it has too few candidates. A block holds
+    about ``block_numbers`` vector components.
     """
     if index.router is None:
         return local_table(queries.sparkSession, [], _NEIGHBOURS)
     dimensions, k = len(index.router.centre), index.k
+    filled = dict(index.rows.groupBy("part").count().collect())
+    sizes = np.array([filled.get(part, 0) for part in range(len(index.router.bias))])
     asked = _usable(queries).where(F.size("vector") == dimensions)
     asked = asked.groupBy("vec_id").agg(F.min("vector").alias("vector"))
-    probing = stored(_routed(asked, index.router, index.probes))
+    probing = stored(_routed(asked, index.router, index.probes, sizes / (k + 1)))
     probing = probing.select("vec_id", "vector", F.explode("parts").alias("part"))
 
     blocks = F.ceil(F.count("*") * dimensions / block_numbers)
@@ -131,13 +134,19 @@ def _matrix(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
     return numbers.reshape(len(rows), len(numbers) // max(len(rows), 1))
 
 
-def _routed(rows: DataFrame, router: Router, probes: int) -> DataFrame:
+def _routed(
+    rows: DataFrame, router: Router, probes: int, supply: np.ndarray | None = None
+) -> DataFrame:
+    """Add each row's likeliest ``parts``: ``probes``, or as many as bring their ``supply`` to 1."""
     shared = share(rows.sparkSession, router)
+    supply = np.ones(len(router.bias)) if supply is None else supply
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for batch in batches:
-            parts = shared.value.ranking(_matrix(batch))[:, :probes].ravel()
-            lists = ragged.to_lists(parts, np.full(len(batch), probes))
+            ranking = shared.value.ranking(_matrix(batch))
+            lacking = (supply[ranking].cumsum(axis=1) < 1).sum(axis=1, keepdims=True)
+            probed = np.arange(len(supply)) < np.maximum(lacking + 1, probes)
+            lists = ragged.to_lists(ranking[probed], probed.sum(axis=1))
             yield {"vec_id": batch["vec_id"], "vector": batch["vector"], "parts": lists}
 
     return map_batches(rows, route, "vec_id long, vector array<double>, parts array<int>")

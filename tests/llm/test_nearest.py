@@ -1,3 +1,5 @@
+from dataclasses import replace
+
 import numpy as np
 import pytest
 from pytest import approx
@@ -36,7 +38,7 @@ def test_clusters_need_few_probes_for_high_recall_at_any_block_size(spark):
     points[1::3] = points[1]
     vectors = list(enumerate(points.tolist()))
     table = corpus(spark, vectors, VECTORS)
-    index = build_index(table, sample_rows=1500)
+    index = build_index(table, recall=0.98, sample_rows=1500)
     assert index.rows.count() == 4000 and index.probes <= len(index.router.bias) / 3
     found = rows(search(index, table.where("vec_id % 20 = 0")))
     truth = brute_force(vectors, range(0, 4000, 20))
@@ -46,6 +48,7 @@ def test_clusters_need_few_probes_for_high_recall_at_any_block_size(spark):
     )
     assert [row[2] for row in found if row[0] == 40] == list(range(1, 30, 3))
     assert rows(search(index, table.where("vec_id % 20 = 0"), block_numbers=16 * 50)) == found
+    assert search(replace(index, k=200, probes=1), table.where("vec_id < 9")).count() == 9 * 200
 
 
 def test_a_small_table_is_searched_exactly_without_its_unusable_rows(spark):
