@@ -2,25 +2,31 @@
 
 from __future__ import annotations
 
-from itertools import chain
+from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from factorloom.llm import ragged
 from factorloom.llm.words import split_words
 
-_PROBE = " It's  12 words,\tor\x0bfewer:\x0cA b\r\n(c) ."
+_IDS = pa.list_(pa.uint32())
 _WORDS_PER_CALL = 256
+_PROBE = " It's  12 Words,\tor\x0bFEWER:\x0cÉa b?!\r\n(c) . d;%&*$#"
+
+# Latin letters, and then punctuation.
+_PLAIN_WORD = r"^(?P<letters>[A-Za-zÀ-ÖØ-öø-ſ]+)(?P<marks>[.,;:!?%&*$#]*)$"
 
 
 class TextEncoder:
     """Gives the ids that the tokenizer gives without added special tokens, padding or truncation.
 
-    A tokenizer that drops white space treats each word by itself. It is then asked only about
-    words that are new to this encoder, which remembers up to ``memory`` words before starting over.
+    Many tokenizers treat each word by itself, and some also ignore case and split off punctuation.
+    A probe shows which of that holds. The tokenizer is then asked only about forms that are new to
+    this encoder, which remembers up to ``memory`` of them before it starts over.
     """
 
     def __init__(self, definition: str, memory: int = 2_000_000) -> None:
@@ -28,45 +34,61 @@ class TextEncoder:
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
         self.id_limit = max(self._tokenizer.get_vocab().values()) + 1
-        whole, *parts = (
-            self._tokenizer.encode(text, add_special_tokens=False).ids
-            for text in [_PROBE, *_PROBE.split()]
-        )
-        self._by_word = whole == list(chain.from_iterable(parts))
-        self._memory = memory
-        self._forget()
+        by_word = _WordMemory(self._encode_words, memory)
+        by_plain_form = _WordMemory(lambda words: by_word(_plain_forms(words)), memory)
+        probe, ways = pa.array([_PROBE]), (by_plain_form, by_word, self._encode_whole)
+        self._encode = next(way for way in ways if way(probe).equals(self._encode_whole(probe)))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and their number for each text."""
-        if not self._by_word:
-            found = self._tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
-            ids, counts = ragged.from_lists(pa.array([e.ids for e in found], self._ids.type))
-            return ids.to_numpy(), counts
+        ids, counts = ragged.from_lists(self._encode(texts))
+        return ids.to_numpy(), counts
+
+    def _encode_whole(self, texts: pa.Array) -> pa.ListArray:
+        found = self._tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
+        return pa.array([encoding.ids for encoding in found], _IDS)
+
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        ids, lengths = [], np.zeros(len(words), np.int64)
+        for start in range(0, len(words), _WORDS_PER_CALL):
+            some = words.slice(start, _WORDS_PER_CALL).to_numpy(zero_copy_only=False).tolist()
+            found = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+            ids += found.ids
+            owners = np.array(found.word_ids, np.int64)
+            lengths[start : start + len(some)] = np.bincount(owners, minlength=len(some))
+        return ragged.to_lists(np.array(ids, np.uint32), lengths)
+
+
+class _WordMemory:
+    """Encodes texts word by word, and passes on only the words that it has not seen."""
+
+    def __init__(self, encode_new: Callable[[pa.Array], pa.ListArray], size: int) -> None:
+        self._encode_new, self._size = encode_new, size
+        self._forget()
+
+    def __call__(self, texts: pa.Array) -> pa.ListArray:
+        if len(self._hashes) > self._size:
+            self._forget()
         words = split_words(texts)
         codes, distinct = pd.factorize(words.hashes(), sort=True)
-        if len(self._hashes) > self._memory:
-            self._forget()
         slots = np.searchsorted(self._hashes, distinct)
         new = np.searchsorted(self._hashes, distinct, "right") == slots
         example = np.empty(len(distinct), np.int64)
         example[codes] = np.arange(len(codes))
+        learned = self._encode_new(words.take(example[new]))
         self._hashes = np.insert(self._hashes, slots[new], distinct[new])
-        self._rows = np.insert(self._rows, slots[new], len(self._ids) + np.arange(new.sum()))
-        self._ids = pa.concat_arrays([self._ids, self._encode_words(words.take(example[new]))])
+        self._rows = np.insert(self._rows, slots[new], len(self._ids) + np.arange(len(learned)))
+        self._ids = pa.concat_arrays([self._ids, learned])
         rows = self._rows[slots + ragged.bounds(new)[:-1]]
-        ids, lengths = ragged.from_lists(self._ids.take(rows[codes]))
-        return ids.to_numpy(), ragged.sums(lengths, words.counts)
+        ids, lengths = ragged.from_lists(self._ids.take(rows).take(codes))
+        return ragged.to_lists(ids, ragged.sums(lengths, words.counts))
 
     def _forget(self) -> None:
         self._hashes, self._rows = np.empty(0, np.uint64), np.empty(0, np.int32)
-        self._ids = pa.array([], pa.list_(pa.uint32()))
+        self._ids = pa.array([], _IDS)
 
-    def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        ids, lengths = [], np.zeros(len(words), np.int64)
-        for start in range(0, len(words), _WORDS_PER_CALL):
-            some = words.slice(start, _WORDS_PER_CALL).to_pylist()
-            found = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids += found.ids
-            owners = np.array(found.word_ids, np.int64)
-            lengths[start : start + len(some)] = np.bincount(owners, minlength=len(some))
-        return ragged.to_lists(np.array(ids, np.uint32), lengths)
+
+def _plain_forms(words: pa.Array) -> pa.Array:
+    """Each plain word in lower case, apart from its punctuation. Other words stay as they are."""
+    letters, marks = pc.extract_regex(words, _PLAIN_WORD).flatten()
+    return pc.coalesce(pc.binary_join_element_wise(pc.ascii_lower(letters), marks, " "), words)
