@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from factorloom.operators.keys import broadcast_if_few, join_skewed
+from factorloom.operators.keys import join_skewed
 from factorloom.operators.trading import (
     BY_TICKER,
     DEFAULT_RULE,
@@ -67,7 +67,7 @@ def positions_stream(
     positions = AppendedTable(spark, f"{table}/positions", _POSITION_SCHEMA, BY_TICKER)
 
     def take_in(name: str, before: DataFrame, new: DataFrame) -> None:
-        with cached(_decide(before, new)) as decided:
+        with cached(_decide(before, new), eager=False) as decided:
             decisions.append(name, decided.where(F.col("accepted") == 1))
             after = decided.groupBy("stock_ticker").agg(
                 F.max("date").alias("last_date"),
@@ -121,17 +121,18 @@ def _follow(
     ledger = AppendedTable(spark, f"{table}/bar_ids", "bar_id long")
 
     def on_batch(name: str, batch: DataFrame) -> None:
-        with cached(batch.distinct()) as bars:
-            steps = [partial(ledger.append, name, bars)]
-            if not carried.has_merged(name):
-                before = carried.read(broadcast_if_few(bars.select("stock_ticker").distinct()))
-                marks = before.select("stock_ticker", "last_bar_id")
-                marked = join_skewed(bars, marks, BY_TICKER, "left")
-                behind = F.coalesce(F.col("bar_id") <= F.col("last_bar_id"), F.lit(False))
-                _require_repeats(marked.where(behind), ledger)
-                new = marked.where(~behind).select(bars.columns)
-                steps.append(partial(take_in, name, before, new))
-            run_together(spark, steps)
+        if carried.has_merged(name):
+            ledger.append(name, batch.distinct())
+            return
+        before = carried.read(among=batch.select("stock_ticker"))
+        marks = before.select("stock_ticker", "last_bar_id")
+        behind = F.coalesce(F.col("bar_id") <= F.col("last_bar_id"), F.lit(False))
+        with cached(join_skewed(batch.distinct(), marks, BY_TICKER, "left"), eager=False) as bars:
+            _require_repeats(bars.where(behind), ledger)
+            new = bars.where(~behind).select(batch.columns)
+            run_together(
+                spark, [partial(ledger.append, name, new), partial(take_in, name, before, new)]
+            )
 
     return merge_batches(signals, table, on_batch, interval)
 

@@ -57,11 +57,15 @@ def scratch_table(df: DataFrame, by: str | None = None) -> DataFrame:
 
 
 @contextmanager
-def cached(df: DataFrame) -> Iterator[DataFrame]:
-    """Compute ``df`` once for the actions in the block. Lost parts are rebuilt from lineage."""
+def cached(df: DataFrame, eager: bool = True) -> Iterator[DataFrame]:
+    """Compute ``df`` once for the actions in the block. Lost parts are rebuilt from lineage.
+
+    It need not be ``eager`` if the block's first action reads it once and runs alone.
+    """
     df.persist()
     try:
-        df.count()
+        if eager:
+            df.count()
         yield df
     finally:
         df.unpersist()
