@@ -101,6 +101,18 @@ def stored(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def bounded_sample(df: DataFrame, limit: int, seed: int = 0) -> DataFrame:
+    """The ``limit`` distinct rows that hash lowest, in that order.
+
+    A first pass estimates how low that is, so that the tasks hand over about twice the limit in
+    all, and not the limit each.
+    """
+    drawn = df.withColumn("_draw", F.shiftrightunsigned(F.xxhash64(F.lit(seed), "*"), 1))
+    distinct = drawn.agg(F.approx_count_distinct("_draw")).first()[0]
+    low = drawn.where(F.col("_draw") <= 2.0**63 * (2 * limit + 100) / max(distinct, 1))
+    return low.distinct().orderBy("_draw").limit(limit).drop("_draw")
+
+
 class _Closure:
     """Has a broadcast value pickled the way Spark pickles a task's closure."""
 

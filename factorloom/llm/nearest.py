@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from factorloom.functions.columns import require_columns
 from factorloom.llm import ragged
-from factorloom.llm.corpus import map_batches, share, stored
+from factorloom.llm.corpus import bounded_sample, map_batches, share, stored
 from factorloom.llm.routing import Router
 from factorloom.operators.keys import top_per_key
 from factorloom.sources.tables import local_table
@@ -66,13 +66,14 @@ def build_index(
     if not count:
         return VectorIndex(usable, None, k, 0, 1.0)
     usable = usable.where(F.size("vector") == dimensions)
-    sample = np.unique(_matrix(_sample(usable, sample_rows, seed=0)), axis=0)
+    sample = np.unique(_matrix(bounded_sample(usable, sample_rows).toArrow()), axis=0)
     numbers, degree = np.arange(len(sample)), min(_GRAPH_DEGREE, len(sample) - 1)
     neighbours = _nearest(numbers, sample, numbers, sample, _GRAPH_DEGREE)[1]
     partitions = max(min(math.isqrt(count), len(sample) // 16, _MAX_PARTITIONS), 1)
     router = Router.fit(sample, neighbours.reshape(len(sample), degree), partitions)
     rows = stored(_routed(usable, router, 1).selectExpr("vec_id", "vector", "parts[0] AS part"))
-    reached = _recall_by_probes(rows, router, _sample(rows, trial_queries, seed=1), k)
+    trials = bounded_sample(rows, trial_queries, seed=1).toArrow()
+    reached = _recall_by_probes(rows, router, trials, k)
     probes = min(int(np.searchsorted(reached, recall)) + 1, partitions)
     return VectorIndex(rows, router, k, probes, float(reached[probes - 1]))
 
@@ -125,10 +126,6 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return rows.where(F.isnotnull("vec_id") & finite & F.exists("vector", lambda n: n != 0))
 
 
-def _sample(rows: DataFrame, limit: int, seed: int) -> pa.Table:
-    return rows.orderBy(F.xxhash64(F.lit(seed), "vec_id", "vector")).limit(limit).toArrow()
-
-
 def _matrix(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
     numbers = pc.list_flatten(rows["vector"]).to_numpy()
     return numbers.reshape(len(rows), len(numbers) // max(len(rows), 1))

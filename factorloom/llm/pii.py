@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from factorloom.llm.corpus import Corpus, map_texts
+from factorloom.llm.corpus import Corpus, bounded_sample, map_texts
 from factorloom.llm.mentions import LABELS, Mentions, feature_signs
 from factorloom.llm.pii_examples import annotate
 from factorloom.llm.pii_patterns import Span
@@ -50,7 +50,7 @@ def invent_examples(
 ) -> list[tuple[str, list[Span]]]:
     """Examples for a corpus without annotations: invented data in ``count`` of its short texts."""
     short = Corpus(docs).texts().select("text").where(F.length("text") <= max_characters)
-    passages = [row.text for row in short.distinct().orderBy(F.xxhash64("text")).take(count)]
+    passages = [row.text for row in bounded_sample(short, count).collect()]
     return [annotate(passage, seed) for seed, passage in zip(range(count), cycle(passages or [""]))]
 
 

@@ -35,6 +35,7 @@ from factorloom.llm.corpus import (
     BATCH_BYTES,
     Corpus,
     bounded_batches,
+    bounded_sample,
     limit_arrow_batches,
     map_batches,
     map_texts,
@@ -58,7 +59,7 @@ _SCORES = (
 class ToxicitySettings:
     """How the model is fitted.
 
-    At most ``max_examples`` labelled documents are used, chosen by a hash of their ids. A term is
+    At most ``max_examples`` labelled documents are used, chosen by a hash. A term is
     telling if its G statistic is at least ``least_evidence`` (by default p = 0.001) and it is
     ``least_lift`` times as common among toxic examples as among clean ones; the best ``max_terms``
     are kept. Fitting fails rather than build an index of more than ``max_postings`` entries.
@@ -230,18 +231,16 @@ def _term_counts(texts: pa.Array, terms: pd.Index) -> _Vectors:
 
 def _examples(texts: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
     """Distinct labelled texts with ``doc_id``, ``toxic`` and ``fold``."""
-    sample = (
+    usable = (
         require_columns(labels, ["doc_id", "toxic"], "labels")
         .select(F.col("doc_id").cast("long"), F.col("toxic").cast("int"))
         .where(F.col("doc_id").isNotNull() & F.col("toxic").isin(0, 1))
         .groupBy("doc_id")
         .agg(F.max("toxic").alias("toxic"))
         .join(texts.select("doc_id").distinct(), "doc_id")
-        .orderBy(F.xxhash64("doc_id"))
-        .limit(limit)
     )
     return (
-        texts.join(broadcast_if_few(stored(sample)), "doc_id")
+        texts.join(broadcast_if_few(stored(bounded_sample(usable, limit))), "doc_id")
         .groupBy("text")
         .agg(F.min("doc_id").alias("doc_id"), F.max("toxic").alias("toxic"))
         .withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(_FOLDS)))
