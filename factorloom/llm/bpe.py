@@ -145,15 +145,20 @@ class BytePairCodec:
         return np.array(tokens)
 
 
-def encode(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
+def encode(docs: DataFrame, codec: BytePairCodec, and_decode: bool = False) -> DataFrame:
     """For every row, its ``doc_id`` and the ``ids`` of its text; none for a null or empty text.
 
-    There are no special tokens: their names in a text are ordinary text.
+    There are no special tokens: their names in a text are ordinary text. ``and_decode`` gives what
+    a following :func:`decode` would, without a second Python worker for each task.
     """
     shared = share(docs.sparkSession, codec)
-    return map_texts(
-        Corpus(docs).texts(), lambda texts: {"ids": shared.value.encode(texts)}, "ids array<int>"
-    )
+
+    def apply(texts: pa.Array) -> dict:
+        ids = shared.value.encode(texts)
+        return {"ids": ids, "decoded": shared.value.decode(ids)} if and_decode else {"ids": ids}
+
+    schema = "ids array<int>, decoded binary" if and_decode else "ids array<int>"
+    return map_texts(Corpus(docs).texts(), apply, schema)
 
 
 def decode(encoded: DataFrame, codec: BytePairCodec) -> DataFrame:

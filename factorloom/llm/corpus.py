@@ -65,8 +65,14 @@ def map_batches(
     df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterable[dict]], schema: str
 ) -> DataFrame:
     """``mapInArrow`` for a function that yields dictionaries of NumPy or Arrow columns."""
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from map(pa.record_batch, function(batches))
+        # A worker outlives its task, and would otherwise sit on its buffers through later stages.
+        pa.default_memory_pool().release_unused()
+
     limit_arrow_batches(df.sparkSession)
-    return df.mapInArrow(lambda batches: map(pa.record_batch, function(batches)), schema)
+    return df.mapInArrow(apply, schema)
 
 
 def map_texts(

@@ -119,7 +119,7 @@ def byte_pair_round_trip(docs: DataFrame) -> DataFrame:
     """Encode and decode documents. Gives the ``ids`` with their count and digests of both forms."""
     path = vocabulary_path("byte_bpe_50k.tiktoken")
     codec = bpe.BytePairCodec.from_file(docs.sparkSession, path)
-    return bpe.decode(bpe.encode(docs, codec), codec).select(
+    return bpe.encode(docs, codec, and_decode=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),

@@ -253,7 +253,7 @@ def _telling_terms(examples: DataFrame, settings: ToxicitySettings) -> tuple[pd.
     by_cell = examples.select("text", (2 * F.col("fold") + F.col("toxic")).alias("cell"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        for batch in bounded_batches(batches, limit=4 * BATCH_BYTES):
+        for batch in bounded_batches(batches, limit=2 * BATCH_BYTES):
             hashes, owners = _word_hashes(batch["text"])
             codes, terms = pd.factorize(hashes)
             pairs = np.sort(owners << 32 | codes)
