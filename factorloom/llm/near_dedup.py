@@ -134,7 +134,10 @@ def _candidates(nodes: DataFrame) -> DataFrame:
 
 
 def _centres(members: DataFrame) -> DataFrame:
-    """Every bucket's entries, of which the best-connected is the one ``visitor`` of the others."""
+    """Every bucket's entries, of which the best-connected is the one ``visitor`` of the others.
+
+    A centre and its hosts are a ``family`` of their own, so that texts meet no other centres.
+    """
     entries = members.withColumn("bucket", F.explode("buckets"))
     buckets = entries.groupBy("bucket").agg(
         F.max(F.struct("reach", "node"))["node"].alias("centre"),
@@ -142,7 +145,8 @@ def _centres(members: DataFrame) -> DataFrame:
         F.count("*").alias("hosts"),
     )
     joined = join_skewed(entries, buckets, ["bucket"], "inner")
-    return joined.withColumn("visitor", F.col("node") == F.col("centre"))
+    centre = F.col("centre")
+    return joined.withColumns({"visitor": F.col("node") == centre, "family": centre})
 
 
 def _strays(members: DataFrame) -> DataFrame:
