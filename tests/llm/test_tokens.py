@@ -129,3 +129,11 @@ def test_a_file_that_was_cut_off_is_an_error(spark, tmp_path):
     file.write_bytes(file.read_bytes()[:-1])
     with pytest.raises(PySparkException, match="length that its header states"):
         read_token_files(spark, str(tmp_path)).collect()
+
+
+def test_every_latin_letter_before_punctuation_gets_the_tokenizers_own_ids():
+    texts = [f"{chr(code)}. A{chr(code)}?! {chr(code)}b," for code in range(0x250)]
+    ids, counts = TextEncoder(Path(WORD_BPE).read_text()).encode(pa.array(texts))
+    expected = Tokenizer.from_file(WORD_BPE).encode_batch(texts, add_special_tokens=False)
+    found = np.split(ids, np.cumsum(counts)[:-1])
+    assert [each.tolist() for each in found] == [each.ids for each in expected]
