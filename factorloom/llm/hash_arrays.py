@@ -17,6 +17,9 @@ import pyarrow as pa
 from factorloom.llm import ragged, task_files
 from factorloom.llm.words import combine, scramble
 
+# Linux allows a process 65,530 memory maps by default, and a model has several tables.
+MAPPED_SHARDS = 8192
+
 _BUCKETS = 2**16
 
 
@@ -51,7 +54,10 @@ def write_shard(
 
 
 class HashArrays:
-    """Reads the shards under a prefix. Each is mapped when a lookup first needs it."""
+    """Reads the shards under a prefix. Each is mapped when a lookup needs it.
+
+    The first ``MAPPED_SHARDS`` stay mapped, and any others are let go after each lookup.
+    """
 
     def __init__(self, prefix: str, shards: int, written: Collection[int], columns: int) -> None:
         self._prefix, self._shards, self._columns = prefix, shards, columns
@@ -70,11 +76,15 @@ class HashArrays:
                 found[members[present]] = values.T
         return found.T
 
+    def _map(self, shard: int) -> list[np.ndarray]:
+        row = pa.ipc.open_file(task_files.memory_map(_file(self._prefix, shard))).get_batch(0)
+        arrays = [column.values.to_numpy() for column in row.columns]
+        if len(self._mapped) < MAPPED_SHARDS:
+            self._mapped[shard] = arrays
+        return arrays
+
     def _search(self, shard: int, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        if shard not in self._mapped:
-            row = pa.ipc.open_file(task_files.memory_map(_file(self._prefix, shard))).get_batch(0)
-            self._mapped[shard] = [column.values.to_numpy() for column in row.columns]
-        directory, fingerprints, codes, values = self._mapped[shard]
+        directory, fingerprints, codes, values = self._mapped.get(shard) or self._map(shard)
         buckets = keys.astype(np.uint16).astype(np.int64)
         wanted = (keys >> 16).astype(fingerprints.dtype)
         at, ends = directory[buckets].astype(np.int64), directory[buckets + 1].astype(np.int64)
