@@ -27,6 +27,7 @@ from factorloom.llm.words import combine
 from factorloom.sources import files
 
 SHARD_ROWS = 1_000_000
+FAN_OUT = 8192
 
 # The discounts of counts 1, 2 and above, where an order has too few n-grams to estimate them.
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
@@ -66,16 +67,21 @@ class LanguageModel:
 
 
 def train_language_model(
-    docs: DataFrame, folder: str, order: int = 3, shard_rows: int = SHARD_ROWS
+    docs: DataFrame,
+    folder: str,
+    order: int = 3,
+    shard_rows: int = SHARD_ROWS,
+    fan_out: int = FAN_OUT,
 ) -> LanguageModel:
     """Count all texts into an empty folder that every executor can reach.
 
     Repeated rows count as often as they occur, and a null or empty text is one end token. Without
     any rows, every token is unknown and has probability 1. ``shard_rows`` is about the most
-    n-grams that a task holds; it never changes the scores.
+    n-grams that a task holds, and ``fan_out`` the most tasks that it sends them to; neither ever
+    changes the scores.
     """
-    if order < 1:
-        raise ValueError("order must be at least 1")
+    if order < 1 or fan_out < 2:
+        raise ValueError("order must be at least 1, and fan_out at least 2")
     spark, texts = docs.sparkSession, Corpus(docs).texts().select("text")
     uri = task_files.new_folder(spark, folder)
     counts = ngram_counts.word_counts(texts)
@@ -89,7 +95,9 @@ def train_language_model(
     written = [ngram_counts.write_vocabulary(counts, f"{uri}/words", shards[0])]
     vocabulary = share(spark, HashArrays(f"{uri}/words", shards[0], written[0], 2))
     by_order = dict(enumerate(shards[1:], start=1))
-    found = ngram_counts.write_ngrams(texts, vocabulary, f"{uri}/order", by_order, shard_rows)
+    found = ngram_counts.write_ngrams(
+        texts, vocabulary, f"{uri}/order", by_order, shard_rows, fan_out
+    )
     one_per_shard, tallies = found.collect(), []
     for n in by_order:
         rows = [row for row in one_per_shard if row.n == n]

@@ -1,15 +1,18 @@
-"""Counting all n-grams of a corpus for Kneser-Ney smoothing, with one shuffle per order.
+"""Counting all n-grams of a corpus for Kneser-Ney smoothing, from the highest order down.
 
 Words are numbered by falling frequency. Each task counts its n-grams in chunks, and sends every
 shard one compressed parcel per chunk. The task of a shard adds its parcels up and writes the
 shard's hash arrays. It then tells the next lower order what each n-gram means for its suffix (one
 more word seen before it) and for its prefix (one more word seen after it).
 
-Shards go by the hash of the whole n-gram, so no word or context, however common, is a hot key.
+Shards go by the hash of the whole n-gram, so no word or context, however common, is a hot key. Where
+they are too many for a chunk to fill a parcel for each, parcels go to groups of shards, whose tasks
+add them up and pass them on. An n-gram's cost thus grows only with the logarithm of the corpus.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
@@ -18,7 +21,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import zstandard
-from pyspark import Broadcast
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -97,14 +100,19 @@ def write_vocabulary(counts: DataFrame, prefix: str, shards: int) -> list[int]:
 
 
 def write_ngrams(
-    texts: DataFrame, vocabulary: Broadcast, prefix: str, shards: dict[int, int], chunk_rows: int
+    texts: DataFrame,
+    vocabulary: Broadcast,
+    prefix: str,
+    shards: dict[int, int],
+    chunk_rows: int,
+    fan_out: int,
 ) -> DataFrame:
     """Store the counts of every order ``n`` in ``shards[n]`` shards under ``prefix`` and ``n``.
 
     Returns one row per written shard: ``n``, ``shard`` and a ``tally`` of the sum of its counts and
     how many of them are 1, 2, 3, 4 and more.
     """
-    order = max(shards)
+    order, routes = max(shards), {n: _route(count, fan_out) for n, count in shards.items()}
 
     def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[_Counts]:
         for batch in bounded_batches(batches):
@@ -115,15 +123,38 @@ def write_ngrams(
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in _chunks(occurrences(batches), chunk_rows):
-            yield _Counts.total(chunk).parcels(shards[order])
+            yield _Counts.total(chunk).parcels(routes[order][0])
 
     flow = map_batches(texts, count, _PARCELS_DDL)
     for n in range(order, 0, -1):
-        merge = _ShardWriter(n, f"{prefix}{n}", shards.get(n - 1), 2 * chunk_rows)
-        flow = map_batches(flow.repartitionById(shards[n], "shard"), merge, _PARCELS_DDL)
+        relays = [_Relay(hop, chunk_rows) for hop in routes[n][1:]]
+        downwards = routes[n - 1][0] if n > 1 else None
+        for task in (*relays, _ShardWriter(n, f"{prefix}{n}", downwards, 2 * chunk_rows)):
+            flow = map_batches(flow.repartitionById(shards[n], "shard"), task, _PARCELS_DDL)
     return stored(flow.select("n", "shard", "tally"))
 
 
+@dataclass(frozen=True)
+class _Hop:
+    """A shuffle that brings each n-gram to a task of the ``group`` shards around its own."""
+
+    shards: int
+    group: int
+
+    def receivers(self, keys: np.ndarray) -> np.ndarray:
+        """The sender's number picks the task within a group, so a retry picks the same one."""
+        firsts = shard_of(keys, self.shards).astype(np.int32) // self.group * self.group
+        sizes = np.minimum(self.group, self.shards - firsts)
+        return firsts + TaskContext.get().partitionId() % sizes
+
+
+def _route(shards: int, fan_out: int) -> list[_Hop]:
+    """The fewest hops to single shards in which no task sends to more than ``fan_out`` others."""
+    hops = max(math.ceil(math.log(shards, fan_out)), 1)
+    branches = min(math.ceil(shards ** (1 / hops)), fan_out)
+    return [_Hop(shards, branches**left) for left in reversed(range(hops))]
+
+
 @dataclass(frozen=True)
 class _Counts:
     """N-grams as columns of word ids, with columns of counts that add up."""
@@ -147,13 +178,13 @@ class _Counts:
         narrow = [column.astype(np.min_scalar_type(column.max())) for column in sums]
         return _Counts(grams.take(order[firsts], axis=1), np.stack(narrow))
 
-    def parcels(self, shards: int) -> pa.RecordBatch:
-        """One row for each shard that gets any of the n-grams.
+    def parcels(self, hop: _Hop) -> pa.RecordBatch:
+        """One row for each task that gets any of the n-grams.
 
         A parcel is sorted by first word, which is stored as differences. Each byte of each column
         is a plane that is compressed by itself; frequent words have small ids, so most are sparse.
         """
-        homes = shard_of(combine(self.grams), shards)
+        homes = hop.receivers(combine(self.grams))
         order = np.argsort(homes.astype(np.uint64) << 32 | self.grams[0])
         homes, grams = homes[order], self.grams.take(order, axis=1)
         fresh = ragged.run_starts(homes)
@@ -200,13 +231,33 @@ class _Counts:
             yield _Counts.total([_Counts(grams[:-1], as_prefix)])
 
 
+@dataclass(frozen=True)
+class _Relay:
+    """A task between two hops, which adds up its parcels in chunks. Tallies pass through it."""
+
+    onwards: _Hop
+    chunk_rows: int
+
+    def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tallies = []
+
+        def arrivals() -> Iterator[_Counts]:
+            for batch in batches:
+                tallies.extend(batch.filter(batch["parcel"].is_null()).to_pylist())
+                yield from map(_Counts.unpack, batch["parcel"].drop_null().to_pylist())
+
+        for chunk in _chunks(arrivals(), self.chunk_rows):
+            yield _Counts.total(chunk).parcels(self.onwards)
+        yield pa.RecordBatch.from_pylist(tallies, _PARCELS)
+
+
 @dataclass(frozen=True)
 class _ShardWriter:
     """The task of one shard of order ``n``. Tallies of higher orders pass through it."""
 
     n: int
     prefix: str
-    lower_shards: int | None
+    downwards: _Hop | None
     chunk_rows: int
 
     def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -228,8 +279,8 @@ class _ShardWriter:
             count = found.counts[0].astype(np.int64)
             tally = [count.sum(), *np.bincount(np.minimum(count, 5), minlength=6)[1:]]
             tallies.append({"shard": shard, "n": self.n, "tally": tally})
-            if self.lower_shards:
-                yield from (part.parcels(self.lower_shards) for part in found.for_lower_order())
+            if self.downwards:
+                yield from (part.parcels(self.downwards) for part in found.for_lower_order())
         yield pa.RecordBatch.from_pylist(tallies, _PARCELS)
 
 

@@ -63,9 +63,12 @@ TRAINING = [*((no, chatter(no)) for no in [*range(300), 0]), (None, "w1"), *odd_
 HELD_OUT = [(no, chatter(no)) for no in range(300, 320)]
 
 
-@pytest.mark.parametrize(("order", "shard_rows"), [(1, 10**6), (3, 500), (4, 10**6)])
-def test_scores_equal_the_plain_model(spark, tmp_path, order, shard_rows):
-    model = train_language_model(corpus(spark, TRAINING), str(tmp_path), order, shard_rows)
+@pytest.mark.parametrize(
+    ("order", "tuning"),
+    [(1, {}), (3, {"shard_rows": 500}), (3, {"shard_rows": 500, "fan_out": 3}), (4, {})],
+)
+def test_scores_equal_the_plain_model(spark, tmp_path, order, tuning):
+    model = train_language_model(corpus(spark, TRAINING), str(tmp_path), order, **tuning)
     assert LanguageModel.load(spark, str(tmp_path)) == model
     plain = PlainModel([text for _, text in TRAINING], order)
     scored = sorted(
