@@ -33,7 +33,11 @@ _LOCKSTEP_LEAVES = 2**16
 
 
 class BytePairCodec:
-    """A vocabulary in which a token's id is also the rank of the merges that form it."""
+    """A vocabulary in which a token's id is also the rank of the merges that form it.
+
+    The pattern's letters and numbers are those of the installed ``regex`` package. An encoder with
+    older Unicode tables may split differently around characters that it does not know yet.
+    """
 
     def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN) -> None:
         if any(bytes([byte]) not in ranks for byte in range(256)):
@@ -101,7 +105,10 @@ class BytePairCodec:
         """The trees of ``n`` pieces as the lower levels of one heap; their roots start at ``n``."""
         level = len(tokens)
         tree = np.empty(2 * level, np.int64)
-        tree[level:] = (self._rank(tokens, np.roll(tokens, -1)) << 32) + np.arange(level)
+        for start in range(0, level, _LOCKSTEP_LEAVES):
+            leaves = np.arange(start, min(start + _LOCKSTEP_LEAVES, level))
+            ranks = self._rank(tokens[leaves], tokens.take(leaves + 1, mode="wrap"))
+            tree[level + leaves] = (ranks << 32) + leaves
         while level > len(tokens) // width:
             children = tree[level : 2 * level]
             tree[level // 2 : level] = np.minimum(children[::2], children[1::2])
@@ -128,9 +135,11 @@ class BytePairCodec:
         return tokens
 
     def _merge_one(self, padded: np.ndarray, width: int) -> np.ndarray:
-        """Merge one long piece, for which plain integers are faster than arrays of one."""
-        tokens, tree = padded.tolist(), self._forest(padded, width).tolist()
-        following, preceding = [*range(1, width), 0], [width - 1, *range(width - 1)]
+        """Merge one long piece. Views give plain integers, without an object for every leaf."""
+        tokens, tree = memoryview(padded), memoryview(self._forest(padded, width))
+        following, preceding = (
+            memoryview(np.roll(np.arange(width, dtype=np.uint32), shift)) for shift in (-1, 1)
+        )
         while (rank := tree[1] >> 32) != _NO_RANK:
             at = tree[1] & 0xFFFFFFFF
             before, gone = preceding[at], following[at]
@@ -142,7 +151,7 @@ class BytePairCodec:
                 while node and tree[node] != least:
                     tree[node] = least
                     node, least = node >> 1, min(least, tree[node ^ 1])
-        return np.array(tokens)
+        return padded
 
 
 def encode(docs: DataFrame, codec: BytePairCodec, and_decode: bool = False) -> DataFrame:

@@ -1,5 +1,6 @@
 import base64
 import os
+import tracemalloc
 from collections import Counter
 from itertools import accumulate
 from pathlib import Path
@@ -65,6 +66,15 @@ def test_equal_pairs_merge_from_the_left_in_trees_of_every_width(codec, library)
     assert codec.encode(pa.array(texts)).to_pylist() == library.encode_ordinary_batch(texts)
 
 
+def test_a_long_unbroken_piece_needs_little_memory_for_each_byte(codec, library):
+    text = "".join(np.random.default_rng(0).choice(list("abcdefgh"), 2**17))
+    tracemalloc.start()
+    ids = codec.encode(pa.array([text]))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert ids.to_pylist() == [library.encode_ordinary(text)] and peak < 150 * len(text)
+
+
 def test_documents_are_encoded_and_decoded_row_by_row(spark, table, codec, library):
     docs = [*DOCS, odd_rows()[-1]]
     found = rows(bpe.decode(bpe.encode(corpus(spark, docs), codec), codec))
