@@ -16,6 +16,7 @@ from itertools import chain
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 
@@ -68,7 +69,7 @@ class BytePairCodec:
         pieces = [self._pattern.findall(text) for text in texts.to_pylist()]
         piece_counts = np.array([len(found) for found in pieces], np.int64)
         pieces = pa.array(list(chain.from_iterable(pieces)), pa.string()).dictionary_encode()
-        ids, lengths = ragged.from_lists(self._merge_all(pieces.dictionary).take(pieces.indices))
+        ids, lengths = ragged.from_lists(self._piece_ids(pieces.dictionary).take(pieces.indices))
         return ragged.to_lists(ids, ragged.sums(lengths, piece_counts))
 
     def decode(self, id_lists: pa.ListArray) -> pa.Array:
@@ -80,6 +81,12 @@ class BytePairCodec:
         data, lengths = ragged.from_binary(tokens)
         return ragged.to_binary(data, ragged.sums(lengths, counts))
 
+    def _piece_ids(self, pieces: pa.Array) -> pa.ListArray:
+        """A piece that is a token gets that id, even if the merges do not lead to it."""
+        whole = pc.index_in(pieces.cast(pa.binary()), self._tokens)
+        alone = ragged.to_lists(whole.fill_null(0), np.ones(len(pieces), np.int64))
+        return pc.if_else(whole.is_valid(), alone, self._merge_all(pieces))
+
     def _merge_all(self, pieces: pa.Array) -> pa.ListArray:
         """Merge pieces in trees with a spare leaf, which stands for the neighbour at both ends."""
         data, lengths = ragged.from_binary(pieces)

@@ -66,6 +66,16 @@ def test_equal_pairs_merge_from_the_left_in_trees_of_every_width(codec, library)
     assert codec.encode(pa.array(texts)).to_pylist() == library.encode_ordinary_batch(texts)
 
 
+def test_a_token_that_no_merges_reach_is_used_for_a_whole_piece_only():
+    ranks = {**{bytes([byte]): byte for byte in range(256)}, b"bc": 256, b"abcd": 257}
+    library = tiktoken.Encoding(
+        "small", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
+    texts = ["abcd", "abcde abcd,abcd", ""]
+    found = bpe.BytePairCodec(ranks).encode(pa.array(texts)).to_pylist()
+    assert found == library.encode_ordinary_batch(texts) and found[0] == [257]
+
+
 def test_a_long_unbroken_piece_needs_little_memory_for_each_byte(codec, library):
     text = "".join(np.random.default_rng(0).choice(list("abcdefgh"), 2**17))
     tracemalloc.start()
