@@ -5,9 +5,9 @@ shard one compressed parcel per chunk. The task of a shard adds its parcels up a
 shard's hash arrays. It then tells the next lower order what each n-gram means for its suffix (one
 more word seen before it) and for its prefix (one more word seen after it).
 
-Shards go by the hash of the whole n-gram, so no word or context, however common, is a hot key. Where
-they are too many for a chunk to fill a parcel for each, parcels go to groups of shards, whose tasks
-add them up and pass them on. An n-gram's cost thus grows only with the logarithm of the corpus.
+Shards go by the hash of the whole n-gram, so no word or context, however common, is a hot key.
+Where they are too many for a chunk to fill a parcel for each, parcels go to groups of shards, whose
+tasks add them up and pass them on. The number of such hops grows with the logarithm of the corpus.
 """
 
 from __future__ import annotations

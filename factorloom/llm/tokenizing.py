@@ -17,7 +17,7 @@ _IDS = pa.list_(pa.uint32())
 _WORDS_PER_CALL = 256
 _PROBE = " It's  12 Words,\tor\x0bFEWER:\x0cÉa b?!\r\n(c) . d;%&*$#"
 
-# Latin letters, and then punctuation. Not İ, whose lower case ends in a mark that joins the latter.
+# Latin letters, and then punctuation. Not İ, whose lower case ends in a mark that joins it.
 _PLAIN_WORD = r"^(?P<letters>[A-Za-zÀ-ÖØ-öø-įı-ſ]+)(?P<marks>[.,;:!?%&*$#]*)$"
 
 
