@@ -11,17 +11,16 @@ from __future__ import annotations
 
 import base64
 from collections.abc import Iterator, Mapping
-from itertools import chain
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame, SparkSession
 
 from factorloom.llm import ragged
 from factorloom.llm.corpus import BATCH_BYTES, Corpus, map_batches, map_texts, share, slices
+from factorloom.llm.pieces import Splitter
 from factorloom.sources import files
 
 # The usual way to cut text into the pieces within which byte pairs merge.
@@ -34,16 +33,12 @@ _LOCKSTEP_LEAVES = 2**16
 
 
 class BytePairCodec:
-    """A vocabulary in which a token's id is also the rank of the merges that form it.
-
-    The pattern's letters and numbers are those of the installed ``regex`` package. An encoder with
-    older Unicode tables may split differently around characters that it does not know yet.
-    """
+    """A vocabulary in which a token's id is also the rank of the merges that form it."""
 
     def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN) -> None:
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("a byte-level vocabulary needs a token for every byte")
-        self._pattern = regex.compile(pattern)
+        self._splitter = Splitter(pattern)
         self._byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)])
         self._merges = {
             (ranks[token[:cut]] << 32) + ranks[token[cut:]]: rank
@@ -66,9 +61,8 @@ class BytePairCodec:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text. A piece that occurs several times is merged only once."""
-        pieces = [self._pattern.findall(text) for text in texts.to_pylist()]
-        piece_counts = np.array([len(found) for found in pieces], np.int64)
-        pieces = pa.array(list(chain.from_iterable(pieces)), pa.string()).dictionary_encode()
+        found, piece_counts = self._splitter.split(texts)
+        pieces = found.dictionary_encode()
         ids, lengths = ragged.from_lists(self._piece_ids(pieces.dictionary).take(pieces.indices))
         return ragged.to_lists(ids, ragged.sums(lengths, piece_counts))
 

@@ -76,6 +76,17 @@ def test_a_token_that_no_merges_reach_is_used_for_a_whole_piece_only():
     assert found == library.encode_ordinary_batch(texts) and found[0] == [257]
 
 
+def test_characters_of_every_unicode_version_split_as_in_tiktoken(codec, library):
+    codes = [code for code in range(0, 0x40000, 7) if not 0xD800 <= code < 0xE000]
+    texts = [f"{chr(code)}'s a{chr(code)}1" for code in codes]
+    assert codec.encode(pa.array(texts)).to_pylist() == list(map(library.encode_ordinary, texts))
+
+
+def test_groups_in_a_split_pattern_lose_no_text(ranks):
+    codec = bpe.BytePairCodec(ranks, r"'(s|t)| ?\p{L}+|.")
+    assert codec.decode(codec.encode(pa.array(["it's so, 1"]))).to_pylist() == [b"it's so, 1"]
+
+
 def test_a_long_unbroken_piece_needs_little_memory_for_each_byte(codec, library):
     text = "".join(np.random.default_rng(0).choice(list("abcdefgh"), 2**17))
     tracemalloc.start()
