@@ -1,21 +1,27 @@
-"""Running a ``tokenizers`` vocabulary over batches of texts."""
+"""Running a ``tokenizers`` vocabulary over batches of texts.
+
+Between the steps, each text's ids are packed into one binary value, which Arrow copies in one go.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
+from itertools import chain
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from factorloom.llm import ragged
-from factorloom.llm.words import split_words
+from factorloom.llm.words import Words, split_words
 
-_IDS = pa.list_(pa.uint32())
 _WORDS_PER_CALL = 256
-_PROBE = " It's  12 Words,\tor\x0bFEWER:\x0cÉa b?!\r\n(c) . d;%&*$#"
+_SMALL_LETTERS = "abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
+_PROBE = f" It's  12 Words,\tor\x0bFEWER:\x0cÉa b?!\r\n(c) . d;%&*$# {_SMALL_LETTERS}"
 
 # Latin letters, and then punctuation. Not İ, whose lower case ends in a mark that joins it.
 _PLAIN_WORD = r"^(?P<letters>[A-Za-zÀ-ÖØ-öø-įı-ſ]+)(?P<marks>[.,;:!?%&*$#]*)$"
@@ -24,68 +30,100 @@ _PLAIN_WORD = r"^(?P<letters>[A-Za-zÀ-ÖØ-öø-įı-ſ]+)(?P<marks>[.,;:!?%&*$
 class TextEncoder:
     """Gives the ids that the tokenizer gives without added special tokens, padding or truncation.
 
-    Many tokenizers treat each word by itself, and some also ignore case and split off punctuation.
-    A probe shows which of that holds. The tokenizer is then asked only about forms that are new to
-    this encoder, which remembers up to ``memory`` of them before it starts over.
+    Many tokenizers treat each word by itself. Some also ignore case and split off punctuation, and
+    some hand a word of small letters straight to their model. A probe shows which of that holds.
+    The tokenizer is then asked only about forms that are new to this encoder, which remembers up
+    to ``memory`` of them before it starts over.
     """
 
     def __init__(self, definition: str, memory: int = 2_000_000) -> None:
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_padding()
-        self._tokenizer.no_truncation()
-        self.id_limit = max(self._tokenizer.get_vocab().values()) + 1
-        by_word = _WordMemory(self._encode_words, memory)
-        by_plain_form = _WordMemory(lambda words: by_word(_plain_forms(words)), memory)
-        probe, ways = pa.array([_PROBE]), (by_plain_form, by_word, self._encode_whole)
-        self._encode = next(way for way in ways if way(probe).equals(self._encode_whole(probe)))
+        tokenizer = Tokenizer.from_str(definition)
+        tokenizer.no_padding()
+        tokenizer.no_truncation()
+        self.id_limit = max(tokenizer.get_vocab().values()) + 1
+
+        def by_plain_form(by_word: _WordMemory) -> _WordMemory:
+            return _WordMemory(lambda words: by_word(_plain_forms(words)), memory)
+
+        whole = partial(_encode_whole, tokenizer)
+        by_word = _WordMemory(partial(_encode_words, tokenizer), memory)
+        by_model = _WordMemory(_ModelShortcut(tokenizer), memory)
+        ways = by_plain_form(by_model), by_plain_form(by_word), by_word, whole
+        added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+        probe = pa.array([_PROBE, *added])
+        self._encode = next(way for way in ways if way(probe).equals(whole(probe)))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and their number for each text."""
-        ids, counts = ragged.from_lists(self._encode(texts))
-        return ids.to_numpy(), counts
+        return ragged.from_binary(self._encode(texts), np.uint32)
+
+
+class _ModelShortcut:
+    """Encodes words. Those of small letters skip the costly normalising and splitting."""
 
-    def _encode_whole(self, texts: pa.Array) -> pa.ListArray:
-        found = self._tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
-        return pa.array([encoding.ids for encoding in found], _IDS)
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        self._full, self._bare = tokenizer, Tokenizer(tokenizer.model)
+        self._bare.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
 
-    def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        ids, lengths = [], np.zeros(len(words), np.int64)
-        for start in range(0, len(words), _WORDS_PER_CALL):
-            some = words.slice(start, _WORDS_PER_CALL).to_numpy(zero_copy_only=False).tolist()
-            found = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids += found.ids
-            owners = np.array(found.word_ids, np.int64)
-            lengths[start : start + len(some)] = np.bincount(owners, minlength=len(some))
-        return ragged.to_lists(np.array(ids, np.uint32), lengths)
+    def __call__(self, words: pa.Array) -> pa.Array:
+        small = pc.match_substring_regex(words, f"^[{_SMALL_LETTERS}]+$")
+        bare = _encode_words(self._bare, words.filter(small))
+        full = _encode_words(self._full, words.filter(pc.invert(small)))
+        return pa.concat_arrays([full, bare]).take(np.argsort(pc.sort_indices(small)))
 
 
 class _WordMemory:
     """Encodes texts word by word, and passes on only the words that it has not seen."""
 
-    def __init__(self, encode_new: Callable[[pa.Array], pa.ListArray], size: int) -> None:
+    def __init__(self, encode_new: Callable[[pa.Array], pa.Array], size: int) -> None:
         self._encode_new, self._size = encode_new, size
         self._forget()
 
-    def __call__(self, texts: pa.Array) -> pa.ListArray:
+    def __call__(self, texts: pa.Array) -> pa.Array:
         if len(self._hashes) > self._size:
             self._forget()
         words = split_words(texts)
         codes, distinct = pd.factorize(words.hashes(), sort=True)
         slots = np.searchsorted(self._hashes, distinct)
-        new = np.searchsorted(self._hashes, distinct, "right") == slots
+        new = slots == len(self._hashes)
+        new[~new] = self._hashes[slots[~new]] != distinct[~new]
         example = np.empty(len(distinct), np.int64)
         example[codes] = np.arange(len(codes))
-        learned = self._encode_new(words.take(example[new]))
+        learned = self._encode_new(_spellings(words, example[new]))
         self._hashes = np.insert(self._hashes, slots[new], distinct[new])
         self._rows = np.insert(self._rows, slots[new], len(self._ids) + np.arange(len(learned)))
         self._ids = pa.concat_arrays([self._ids, learned])
         rows = self._rows[slots + ragged.bounds(new)[:-1]]
-        ids, lengths = ragged.from_lists(self._ids.take(rows).take(codes))
-        return ragged.to_lists(ids, ragged.sums(lengths, words.counts))
+        ids, lengths = ragged.from_binary(self._ids.take(rows).take(codes))
+        return ragged.to_binary(ids, ragged.sums(lengths, words.counts))
 
     def _forget(self) -> None:
         self._hashes, self._rows = np.empty(0, np.uint64), np.empty(0, np.int32)
-        self._ids = pa.array([], _IDS)
+        self._ids = pa.array([], pa.binary())
+
+
+def _encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> pa.Array:
+    found = tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
+    ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in found), np.uint32)
+    return ragged.to_binary(ids, np.array([len(encoding) for encoding in found], np.int64))
+
+
+def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> pa.Array:
+    ids, lengths = [], np.zeros(len(words), np.int64)
+    for start in range(0, len(words), _WORDS_PER_CALL):
+        some = words.slice(start, _WORDS_PER_CALL).to_numpy(zero_copy_only=False).tolist()
+        found = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+        ids += found.ids
+        owners = np.array(found.word_ids, np.int64)
+        lengths[start : start + len(some)] = np.bincount(owners, minlength=len(some))
+    return ragged.to_binary(np.array(ids, np.uint32), lengths)
+
+
+def _spellings(words: Words, few: np.ndarray) -> pa.Array:
+    """A few of the words as strings, at a cost that does not grow with the others."""
+    lengths = words.ends[few] - words.starts[few]
+    letters = np.frombuffer(words.data, np.uint8)[ragged.ranges(words.starts[few], lengths)]
+    return ragged.to_binary(letters, lengths).cast(pa.string())
 
 
 def _plain_forms(words: pa.Array) -> pa.Array:

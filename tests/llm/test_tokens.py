@@ -168,3 +168,12 @@ def test_every_latin_letter_before_punctuation_gets_the_tokenizers_own_ids():
     expected = Tokenizer.from_file(WORD_BPE).encode_batch(texts, add_special_tokens=False)
     found = np.split(ids, np.cumsum(counts)[:-1])
     assert [each.tolist() for each in found] == [each.ids for each in expected]
+
+
+@pytest.mark.parametrize("added", ["ledger", "Ledger.", "general ledger"])
+def test_added_tokens_are_found_although_they_look_like_words(added):
+    tokenizer = Tokenizer.from_file(WORD_BPE)
+    tokenizer.add_tokens([added])
+    text = f"the {added} and sub{added}s"
+    ids, _ = TextEncoder(tokenizer.to_str()).encode(pa.array([text]))
+    assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
