@@ -13,7 +13,7 @@ import regex
 import tiktoken
 
 # Unicode promises never to assign this code point.
-_NEVER_ASSIGNED = "￿"
+_NEVER_ASSIGNED = "\uffff"
 
 
 class Splitter:
