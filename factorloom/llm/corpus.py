@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import pickle
 from collections.abc import Callable, Iterable, Iterator
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +30,7 @@ class Corpus:
         self._names = require_columns(docs, ["doc_id", "text", *also_required], "documents").columns
         self.rows = docs.toDF(*(f"_c{place}" for place in range(len(self._names))))
         self.doc_id = self.column("doc_id").cast("long")
-        self.text = F.coalesce(F.make_valid_utf8(self.column("text").cast("string")), F.lit(""))
+        self.text = valid_text(self.column("text"))
 
     def column(self, name: str) -> Column:
         """The first column of the documents that has exactly this name."""
@@ -46,11 +45,21 @@ class Corpus:
         return rows.select(*self.rows.columns).toDF(*self._names)
 
 
+def own_columns(df: DataFrame, names: list[str], table: str) -> DataFrame:
+    """The first column of each of these exact names, whatever the other columns are called."""
+    present = require_columns(df, names, table).columns
+    numbered = df.toDF(*(f"_c{place}" for place in range(len(present))))
+    return numbered.select(*(F.col(f"_c{present.index(name)}").alias(name) for name in names))
+
+
+def valid_text(column: Column) -> Column:
+    """The column as UTF-8 text, in which null is empty."""
+    return F.coalesce(F.make_valid_utf8(column.cast("string")), F.lit(""))
+
+
 def slices(rows: pa.RecordBatch | pa.Array, sizes: np.ndarray, limit: int) -> Iterator:
-    """Cut rows into runs whose sizes add up to about ``limit``. No row is ever cut."""
-    cuts = np.flatnonzero(ragged.run_starts(ragged.bounds(sizes)[:-1] // limit))
-    for start, end in pairwise([*cuts.tolist(), len(rows)]):
-        yield rows.slice(start, end - start)
+    """The rows in runs whose sizes add up to about ``limit``."""
+    return (rows[run] for run in ragged.stretches(sizes, limit))
 
 
 def bounded_batches(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -39,6 +41,12 @@ def run_starts(*columns: np.ndarray) -> np.ndarray:
     return fresh
 
 
+def stretches(sizes: np.ndarray, limit: int) -> list[slice]:
+    """Cut rows into runs whose sizes add up to about ``limit``. No row is ever cut."""
+    cuts = np.flatnonzero(run_starts(bounds(sizes)[:-1] // limit)).tolist()
+    return [slice(start, end) for start, end in pairwise([*cuts, len(sizes)])]
+
+
 def covered(size: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Whether each position below ``size`` lies in one of the half-open intervals."""
     change = np.bincount(starts, minlength=size + 1) - np.bincount(ends, minlength=size + 1)

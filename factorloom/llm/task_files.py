@@ -5,14 +5,16 @@ from __future__ import annotations
 import hashlib
 import os
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
+import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import SparkFiles
 from pyspark.sql import SparkSession
 
+from factorloom.llm import ragged
 from factorloom.sources import files
 
 
@@ -42,6 +44,19 @@ def read_bytes(uri: str) -> bytes:
         return source.read()
 
 
+def write_arrays(uri: str, arrays: Mapping[str, np.ndarray | pa.Array]) -> None:
+    """Store flat arrays of any lengths in one file, for :func:`map_arrays`."""
+    row = pa.record_batch({name: ragged.to_lists(a, [len(a)]) for name, a in arrays.items()})
+    with publishing(uri) as sink, pa.ipc.new_file(sink, row.schema) as writer:
+        writer.write_batch(row)
+
+
+def map_arrays(uri: str) -> dict[str, pa.Array]:
+    """The arrays of :func:`write_arrays`. Only the pages that are used are ever read."""
+    row = pa.ipc.open_file(memory_map(uri)).get_batch(0)
+    return {name: row[name].values for name in row.column_names}
+
+
 def memory_map(uri: str) -> pa.Buffer:
     """Map a file that never changes, so that all workers of a machine share its pages.
 

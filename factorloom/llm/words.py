@@ -11,6 +11,7 @@ import pyarrow.compute as pc
 from factorloom.llm import ragged
 
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
+NOT_ALPHANUMERIC = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
 # The increment and the two multipliers of the SplitMix64 generator.

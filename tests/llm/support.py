@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from factorloom.sources.tables import local_table
 
 DOCS = "doc_id long, text string"
+ITEMS = "item_id long, text string"
 
 # Names that the operators use for their results and working columns.
 CLASHING = "Text key node size words count place score kept text_sha256 winner copies".split()
@@ -22,6 +23,10 @@ def words(text: str | None, lower: bool = False) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0D]+", (raw.lower() if lower else raw).decode())
 
 
+def terms(text: str | None) -> list[bytes]:
+    return re.findall(rb"[0-9a-z\x80-\xff]+", (text or "").encode().lower())
+
+
 def prose(seed: int, count: int, vocabulary: int = 10**6) -> str:
     random = Random(seed)
     return " ".join(f"w{random.randrange(vocabulary)}" for _ in range(count))
