@@ -1,7 +1,7 @@
 """Each corpus operator applied to a data folder, with a compact result that is easy to audit.
 
-The folder holds ``documents.parquet``, ``labels.parquet`` and ``embeddings.parquet``. Vocabularies
-come from the folder that the environment variable ``TOKENIZER_DIR`` names.
+The folder holds the Parquet tables ``documents``, ``labels``, ``embeddings`` and ``benchmark``.
+Vocabularies come from the folder that the environment variable ``TOKENIZER_DIR`` names.
 """
 
 from __future__ import annotations
@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from factorloom.llm import bpe, kneser_ney, mixing, nearest, pii, token_files, toxicity
 from factorloom.llm.corpus import Corpus
+from factorloom.llm.decontamination import find_contamination, index_benchmark
 from factorloom.llm.exact_dedup import mark_exact_duplicates
+from factorloom.llm.lexical_search import Bm25, search_documents
 from factorloom.llm.minhash import MinHash
 from factorloom.llm.near_dedup import mark_near_duplicates
 from factorloom.llm.pii_patterns import KINDS
@@ -110,6 +112,26 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return nearest.search(nearest.build_index(vectors, k=10), vectors.where("vec_id % 100 = 0"))
 
 
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document lie in a run of ten benchmark words, and of which items."""
+    index = index_benchmark(_table(spark, data_dir, "benchmark"), window=10)
+    listed = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
+    return find_contamination(_table(spark, data_dir, "documents"), index).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(listed, 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    docs, items = (_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return search_documents(docs, items, top=50, bm25=Bm25(k1=20, b=50))
+
+
 def byte_pair_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of each document's byte-pair ids, and of the bytes that they decode to."""
     return byte_pair_round_trip(_table(spark, data_dir, "documents")).drop("ids")

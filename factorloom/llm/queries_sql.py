@@ -4,17 +4,21 @@ from factorloom.llm.words import WORD_PATTERN
 
 _TEXT = "coalesce(text, '')"
 _LOWERED = f"translate({_TEXT}, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+_TERM = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+_ITEMS = "(SELECT item_id AS doc_id, text FROM benchmark)"
 
 
-def _word_runs(text: str, length: int) -> str:
+def _word_runs(
+    text: str, length: int, pattern: str = WORD_PATTERN, table: str = "documents"
+) -> str:
     """Each word with its ``place`` from 1, its text's length ``n``, and the ``run`` it starts."""
     following = ", ".join(f"lead(word, {ahead}) OVER text" for ahead in range(length))
     return f"""
     SELECT *, count(*) OVER (PARTITION BY doc_id) AS n,
            concat_ws(' ', {following}) AS run
     FROM (SELECT doc_id, unnest(words) AS word, unnest(range(1, len(words) + 1)) AS place
-          FROM (SELECT doc_id, regexp_extract_all({text}, '{WORD_PATTERN}') AS words
-                FROM documents))
+          FROM (SELECT doc_id, regexp_extract_all({text}, '{pattern}') AS words
+                FROM {table}))
     WINDOW text AS (PARTITION BY doc_id ORDER BY place)
     """
 
@@ -62,3 +66,50 @@ SELECT doc_id, count(word) AS n_words, count(word) FILTER (removed) AS n_removed
            AS kept_sha256
 FROM documents LEFT JOIN marked USING (doc_id) GROUP BY doc_id
 """
+
+BENCHMARK_CONTAMINATION = f"""
+WITH words AS MATERIALIZED ({_word_runs(_LOWERED, 10, _TERM)}),
+windows AS MATERIALIZED (
+    SELECT doc_id AS item_id, run, least(n, 10) AS width
+    FROM ({_word_runs(_LOWERED, 10, _TERM, _ITEMS)}) WHERE place <= greatest(n - 9, 1)),
+found AS MATERIALIZED (
+    SELECT doc_id, item_id, place, width FROM words JOIN windows USING (run) WHERE width = 10
+    UNION ALL
+    SELECT doc_id, item_id, place, width FROM words
+    JOIN windows ON width < 10 AND word = split_part(windows.run, ' ', 1)
+                AND starts_with(words.run || ' ', windows.run || ' ')),
+hits AS (
+    SELECT doc_id, count(DISTINCT hit) AS hit_words, list(DISTINCT item_id::VARCHAR) AS items
+    FROM (SELECT doc_id, item_id, unnest(range(place, place + width)) AS hit FROM found)
+    GROUP BY doc_id)
+SELECT doc_id, len(regexp_extract_all({_LOWERED}, '{_TERM}')) AS n_words,
+       coalesce(hit_words, 0) AS n_hit, coalesce(len(items), 0) AS n_items,
+       sha256(coalesce(array_to_string(list_sort(items), ','), '')) AS items_sha256,
+       n_hit > 0 AS contaminated
+FROM documents LEFT JOIN hits USING (doc_id)
+"""
+
+BENCHMARK_SEARCH = f"""
+WITH uses AS MATERIALIZED (
+    SELECT doc_id, term, count(*) AS tf
+    FROM (SELECT doc_id, unnest(regexp_extract_all({_LOWERED}, '{_TERM}')) AS term FROM documents)
+    GROUP BY ALL),
+lengths AS MATERIALIZED (
+    SELECT doc_id, 50 + 50 * sum(tf) * count(*) OVER () // sum(sum(tf)) OVER () AS m
+    FROM uses GROUP BY doc_id),
+weights AS (
+    SELECT term,
+           floor(1000 * ln((2 * (SELECT count(*) FROM lengths) + 2) / (2 * count(*) + 1))) AS w
+    FROM uses GROUP BY term),
+asked AS (
+    SELECT DISTINCT item_id, unnest(regexp_extract_all({_LOWERED}, '{_TERM}')) AS term
+    FROM benchmark),
+scores AS (
+    SELECT item_id, doc_id,
+           sum(w::BIGINT * (1000000000 * tf // (1000 * tf + 20 * m)))::BIGINT AS score
+    FROM asked JOIN weights USING (term) JOIN uses USING (term) JOIN lengths USING (doc_id)
+    GROUP BY ALL)
+SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id)::INT AS rank,
+       doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 50
+"""

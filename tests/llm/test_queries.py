@@ -40,7 +40,14 @@ def folds(docs, count):
 
 
 @pytest.mark.parametrize(
-    "name", ["exact_duplicate_groups", "near_duplicate_groups", "repeated_passages"]
+    "name",
+    [
+        "exact_duplicate_groups",
+        "near_duplicate_groups",
+        "repeated_passages",
+        "benchmark_contamination",
+        "benchmark_search",
+    ],
 )
 def test_query_matches_its_statement(spark, data_dir, name):
     with connect(data_dir) as duck:
