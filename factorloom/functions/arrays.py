@@ -23,6 +23,11 @@ def double_matrix(arrays: pa.ListArray) -> np.ndarray:
     return arrays.flatten().to_numpy(zero_copy_only=False).reshape(len(arrays), -1)
 
 
+def named_columns(matrix: np.ndarray, names: Sequence[str]) -> dict[str, np.ndarray]:
+    """The matrix's columns by name, each in one piece of memory."""
+    return dict(zip(names, np.ascontiguousarray(matrix.T), strict=True))
+
+
 def unpack_integers(packed: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """The 64-bit integers in a binary column's non-null values, end to end."""
     parts = [np.empty(0, np.uint8)]

@@ -43,7 +43,7 @@ def build_bars(
     benchmark = read_benchmark(spark, market, period)
     sources = {price: "close", TARGET: TARGET}
     absent = [sources[name] for name in missing_columns(lines, sources)]
-    if fitted.terms and missing_columns(lines, fitted.features) == fitted.features:
+    if fitted.features and missing_columns(lines, fitted.features) == fitted.features:
         absent.append("predicted_return")
     if "sentiment" not in events.columns:
         absent.append("sentiment")

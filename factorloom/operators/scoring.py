@@ -16,37 +16,57 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from factorloom.functions import statistics
-from factorloom.functions.arrays import double_array, double_matrix
+from factorloom.functions.arrays import double_array, double_matrix, group_members, named_columns
 from factorloom.functions.columns import quoted
-from factorloom.functions.numeric import count_finite, double_sql, is_finite, is_finite_sql, sum_sql
+from factorloom.functions.numeric import count_finite, is_finite
 from factorloom.operators.features import finite_values, slot_name
 from factorloom.operators.keys import top_per_key
-from factorloom.sources.models import INTERCEPT, MAX_MODEL_TERMS, LinearModel, Term
+from factorloom.sources.models import (
+    INTERCEPT,
+    MAX_MODEL_TERMS,
+    LinearModel,
+    Model,
+    TableModel,
+    Term,
+)
 from factorloom.sources.tables import local_table
 from factorloom.study import RANK_DECIMALS, TARGET
 from factorloom.workspace import scratch_table
 
 
-def prediction(model: LinearModel, columns: Sequence[str]) -> Column:
-    """The model as one expression. Features with coefficient 0 are never read."""
-    terms = [
-        f"IF({is_finite_sql(quoted(feature))},"
-        f" ({quoted(feature)} - {double_sql(mean)}) * {double_sql(coefficient / scale)}, 0D)"
-        for feature, mean, scale, coefficient in model.effective_terms(columns)
-    ]
-    return F.expr(sum_sql([double_sql(model.intercept), *terms]))
+def prediction(model: TableModel, columns: Sequence[str]) -> Column:
+    """The model as one expression, which reads only the features that can move it."""
+    return F.expr(model.sql(columns))
 
 
-def imputed_count(model: LinearModel, columns: Sequence[str]) -> Column:
+def imputed_count(model: Model, columns: Sequence[str]) -> Column:
     """How many of the model's features are absent, null or non-finite in the row."""
-    return len(model.terms) - count_finite([name for name in model.features if name in columns])
+    return len(model.features) - count_finite([name for name in model.features if name in columns])
 
 
-def predict(df: DataFrame, model: LinearModel) -> DataFrame:
+def predict(df: DataFrame, model: TableModel) -> DataFrame:
     """Add ``predicted_return``, without a shuffle or a Python worker."""
     return df.withColumn("predicted_return", prediction(model, df.columns))
 
 
+def prediction_by_key(models: Mapping[int, Model], key: Column, features: Sequence[str]) -> Column:
+    """The prediction of the model that ``key`` names, or null if it names none.
+
+    The models may be of any kind, and ``features`` must include all of theirs.
+    """
+
+    @F.arrow_udf("double")
+    def score(keys: pa.Array, values: pa.Array) -> pa.Array:
+        matrix, predicted = double_matrix(values), np.full(len(keys), np.nan)
+        for number, members in group_members(keys):
+            if number in models:
+                columns = named_columns(matrix[members], features)
+                predicted[members] = models[number].predict(columns, len(members))
+        return pa.array(predicted, from_pandas=True)
+
+    return score(key, double_array(features))
+
+
 def predict_with_several(
     df: DataFrame,
     models: Mapping[Sequence, LinearModel],

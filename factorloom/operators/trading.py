@@ -24,7 +24,7 @@ from factorloom.operators.performance import align_benchmark, attach_benchmark
 from factorloom.operators.scoring import prediction
 from factorloom.operators.sentiment import attach_mean_sentiment
 from factorloom.operators.series import drawdowns, in_date_order, period_returns, to_date
-from factorloom.sources.models import LinearModel
+from factorloom.sources.models import TableModel
 from factorloom.study import TARGET
 
 BY_TICKER = ("stock_ticker",)
@@ -63,7 +63,7 @@ DEFAULT_RULE = TradingRule()
 
 
 def build_bars(
-    panel: DataFrame, model: LinearModel, events: DataFrame, span: str = "day", price: str = "price"
+    panel: DataFrame, model: TableModel, events: DataFrame, span: str = "day", price: str = "price"
 ) -> DataFrame:
     """One bar per panel line: its close, its prediction and its ticker's mean sentiment.
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from factorloom.operators import features, filings, panel, performance, series, trading
 from factorloom.sources import inputs
-from factorloom.sources.models import LinearModel, load_model, read_models
+from factorloom.sources.models import TableModel, load_model, read_models
 from factorloom.study import STUDY_PERIOD
 from factorloom.workspace import scratch_folder
 
@@ -82,7 +82,7 @@ class Dataset:
         """The table of stored models."""
         return read_models(self.spark, self.path("saved_models"))
 
-    def model(self, name: str = "main") -> LinearModel:
+    def model(self, name: str = "main") -> TableModel:
         """One stored model."""
         return load_model(self.spark, self.path("saved_models"), name)
 

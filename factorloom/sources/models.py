@@ -1,21 +1,60 @@
-"""Linear models as plain tables: one row per model and feature, readable by any tool."""
+"""Fitted models, and the plain tables that store them, which any tool can read.
+
+A linear model has one row per feature, and boosted trees have one per node. Features are matched to
+columns by exact name. An absent column, like a null or non-finite value, stands for the training
+mean.
+"""
 
 from __future__ import annotations
 
+import sys
+from abc import ABC, abstractmethod
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
+from functools import cached_property, partial, reduce
+from typing import ClassVar, NamedTuple
 
+import numpy as np
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from factorloom.functions.columns import require_columns
+from factorloom.functions.columns import quoted, require_columns
+from factorloom.functions.numeric import double_sql, is_finite_sql, sum_sql
 from factorloom.sources.tables import local_table, read_table, write_table
 
 INTERCEPT = "(intercept)"
 MAX_MODEL_TERMS = 100_000
 
-_TERM_SCHEMA = "feature string, mean double, scale double, coefficient double"
+
+class Model(ABC):
+    """Anything fitted that predicts from named columns. It can be validated and explained."""
+
+    @property
+    @abstractmethod
+    def features(self) -> list[str]:
+        """The names of the columns that the model reads."""
+
+    @abstractmethod
+    def predict(self, columns: Mapping[str, np.ndarray], rows: int) -> np.ndarray:
+        """The predictions for a batch that has all of :attr:`features`, with NaN for null."""
+
+    def part_reading(self, feature: str) -> Model:
+        """A model that moves just like this one when that feature changes, and may cost less."""
+        return self
+
+
+class TableModel(Model):
+    """A model that is also a table with the columns ``SCHEMA``, and an SQL expression."""
+
+    SCHEMA: ClassVar[str]
+
+    @abstractmethod
+    def rows(self) -> Sequence[tuple]:
+        """The model's rows in its table."""
+
+    @abstractmethod
+    def sql(self, columns: Iterable[str]) -> str:
+        """The prediction on a table with these columns. It is never null."""
 
 
 class Term(NamedTuple):
@@ -28,9 +67,11 @@ class Term(NamedTuple):
 
 
 @dataclass(frozen=True)
-class LinearModel:
+class LinearModel(TableModel):
     """Mean filling, scaling and a linear predictor, fitted together."""
 
+    SCHEMA = "feature string, mean double, scale double, coefficient double"
+
     intercept: float
     terms: tuple[Term, ...]
 
@@ -44,7 +85,6 @@ class LinearModel:
 
     @property
     def features(self) -> list[str]:
-        """The names of the columns that the model reads."""
         return [term.feature for term in self.terms]
 
     def effective_terms(self, columns: Iterable[str]) -> list[Term]:
@@ -52,33 +92,149 @@ class LinearModel:
         present = set(columns)
         return [term for term in self.terms if term.coefficient != 0 and term.feature in present]
 
+    def predict(self, columns: Mapping[str, np.ndarray], rows: int) -> np.ndarray:
+        predicted = np.full(rows, self.intercept, float)
+        for feature, mean, scale, coefficient in self.effective_terms(self.features):
+            centred = columns[feature] - mean
+            predicted += np.where(np.isfinite(centred), centred, 0) * (coefficient / scale)
+        return predicted
+
+    def part_reading(self, feature: str) -> LinearModel:
+        return LinearModel(0.0, tuple(self.effective_terms([feature])))
+
     def rows(self) -> list[Term]:
         """The terms followed by the intercept's row."""
         return [*self.terms, Term(INTERCEPT, 0.0, 1.0, self.intercept)]
 
+    def sql(self, columns: Iterable[str]) -> str:
+        """Features with coefficient 0 are never read."""
+        terms = [
+            f"IF({is_finite_sql(quoted(feature))},"
+            f" ({quoted(feature)} - {double_sql(mean)}) * {double_sql(coefficient / scale)}, 0D)"
+            for feature, mean, scale, coefficient in self.effective_terms(columns)
+        ]
+        return sum_sql([double_sql(self.intercept), *terms])
+
+
+class Node(NamedTuple):
+    """A leaf with a ``value``, or a split of the ``n_rows`` training rows that reached it.
+
+    Roots are node 1. Node ``k`` sends a row to ``2k`` if its ``feature``, or ``fill`` in place of a
+    missing value, is at most ``threshold``, and otherwise to ``2k + 1``.
+    """
+
+    tree: int
+    node: int
+    feature: str | None
+    threshold: float | None
+    fill: float | None
+    value: float | None
+    n_rows: int
+
+
+@dataclass(frozen=True)
+class TreeModel(TableModel):
+    """A sum of regression trees, each of which adds the value of the leaf that a row reaches."""
+
+    SCHEMA = (
+        "tree int, node int, feature string, threshold double, fill double, "
+        "value double, n_rows long"
+    )
+
+    nodes: tuple[Node, ...]
+
+    @classmethod
+    def from_rows(cls, rows: Iterable[Row]) -> TreeModel:
+        """The model that these rows of a model table describe. No node may be missing."""
+        nodes = {(row.tree, row.node): Node(*(row[name] for name in Node._fields)) for row in rows}
+        for (tree, number), node in nodes.items():
+            needed = [1] if node.feature is None else [1, 2 * number, 2 * number + 1]
+            if absent := [other for other in needed if (tree, other) not in nodes]:
+                raise ValueError(f"tree {tree} of the model lacks node {absent[0]}")
+        return cls(tuple(nodes[key] for key in sorted(nodes)))
+
+    @property
+    def features(self) -> list[str]:
+        return sorted({node.feature for node in self.nodes} - {None})
+
+    def predict(self, columns: Mapping[str, np.ndarray], rows: int) -> np.ndarray:
+        predicted = np.zeros(rows)
+        for tree in self._trees:
+            waiting = [(1, np.arange(rows))]
+            while waiting:
+                number, members = waiting.pop()
+                if (node := tree[number]).feature is None:
+                    predicted[members] += node.value
+                    continue
+                values = columns[node.feature][members]
+                left = np.where(np.isfinite(values), values, node.fill) <= node.threshold
+                waiting += [(2 * number, members[left]), (2 * number + 1, members[~left])]
+        return predicted
+
+    def part_reading(self, feature: str) -> TreeModel:
+        reading = {node.tree for node in self.nodes if node.feature == feature}
+        return TreeModel(tuple(node for node in self.nodes if node.tree in reading))
+
+    def rows(self) -> tuple[Node, ...]:
+        return self.nodes
+
+    def sql(self, columns: Iterable[str]) -> str:
+        """Nested conditions. Each tests for the side that missing values do not take."""
+        present, largest = set(columns), double_sql(sys.float_info.max)
+
+        def branch(tree: dict[int, Node], number: int) -> str:
+            if (node := tree[number]).feature is None:
+                return double_sql(node.value)
+            value, threshold = f"double({quoted(node.feature)})", double_sql(node.threshold)
+            usual = 2 * number + (node.fill > node.threshold)
+            if node.feature not in present:
+                return branch(tree, usual)
+            low, high = (f">= -{largest}", threshold) if usual % 2 else (f"> {threshold}", largest)
+            sides = f"{branch(tree, usual ^ 1)}, {branch(tree, usual)}"
+            return f"IF({value} {low} AND {value} <= {high}, {sides})"
+
+        return sum_sql([branch(tree, 1) for tree in self._trees])
+
+    @cached_property
+    def _trees(self) -> list[dict[int, Node]]:
+        trees: dict[int, dict[int, Node]] = {}
+        for node in self.nodes:
+            trees.setdefault(node.tree, {})[node.node] = node
+        return list(trees.values())
+
 
 def model_table(
-    spark: SparkSession, models: Mapping[Sequence, LinearModel], key_schema: str
+    spark: SparkSession,
+    models: Mapping[Sequence, TableModel],
+    key_schema: str,
+    kind: type[TableModel] = LinearModel,
 ) -> DataFrame:
-    """The rows of several models, each behind the key columns that ``key_schema`` describes."""
-    rows = [(*key, *term) for key, model in models.items() for term in model.rows()]
-    return local_table(spark, rows, f"{key_schema}, {_TERM_SCHEMA}")
+    """The rows of models of one kind, each behind the key columns that ``key_schema`` describes."""
+    rows = [(*key, *row) for key, model in models.items() for row in model.rows()]
+    return local_table(spark, rows, f"{key_schema}, {kind.SCHEMA}")
 
 
-def save_models(spark: SparkSession, models: Mapping[str, LinearModel], path: str) -> None:
-    """Overwrite a model table with these named models."""
-    named = {(name,): model for name, model in models.items()}
-    write_table(model_table(spark, named, "model_name string").coalesce(1), path)
+def save_models(spark: SparkSession, models: Mapping[str, TableModel], path: str) -> None:
+    """Overwrite a model table with these named models, which may be of different kinds."""
+    by_kind: dict[type, dict] = {} if models else {LinearModel: {}}
+    for name, model in models.items():
+        by_kind.setdefault(type(model), {})[(name,)] = model
+    tables = (model_table(spark, named, "model_name string", k) for k, named in by_kind.items())
+    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
+    write_table(stacked.coalesce(1), path)
 
 
 def read_models(spark: SparkSession, path: str) -> DataFrame:
-    """A stored model table."""
-    return require_columns(read_table(spark, path), ["model_name", *Term._fields], path)
+    """The linear models of a stored model table."""
+    table = require_columns(read_table(spark, path), ["model_name", *Term._fields], path)
+    return table.where(F.col("tree").isNull()) if "tree" in table.columns else table
 
 
-def load_model(spark: SparkSession, path: str, name: str | None = None) -> LinearModel:
+def load_model(spark: SparkSession, path: str, name: str | None = None) -> TableModel:
     """Load the model of that name, or the table's only model. A missing model is an error."""
-    table = read_models(spark, path)
+    table = read_table(spark, path)
+    has_trees = "tree" in table.columns
+    require_columns(table, ["model_name", *(Node if has_trees else Term)._fields], path)
     chosen = table if name is None else table.where(F.col("model_name") == name)
     rows = chosen.take(MAX_MODEL_TERMS + 1)
     names = {row.model_name for row in rows}
@@ -88,4 +244,4 @@ def load_model(spark: SparkSession, path: str, name: str | None = None) -> Linea
         raise LookupError(f"{path} holds several models; name one of {sorted(names)}")
     if len(rows) > MAX_MODEL_TERMS:
         raise ValueError(f"the model in {path} has over {MAX_MODEL_TERMS} terms")
-    return LinearModel.from_rows(rows)
+    return (TreeModel if has_trees and rows[0].tree is not None else LinearModel).from_rows(rows)

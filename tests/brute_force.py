@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from typing import NamedTuple
 
 import numpy as np
@@ -50,6 +51,59 @@ def fit(x: np.ndarray, y: np.ndarray, l1: float = 0, l2: float = 0, ridge: float
     return Fit(mean, scale, weights, y.mean())
 
 
+class Trees(NamedTuple):
+    """``nodes`` maps tree and node to column, threshold, value and rows."""
+
+    mean: np.ndarray
+    nodes: dict
+
+    def predict(self, x: np.ndarray) -> np.ndarray:
+        def leaf(tree, row, node=1):
+            column, threshold, value, _ = self.nodes[tree, node]
+            if column is None:
+                return value
+            return leaf(tree, row, 2 * node + (row[column] > threshold))
+
+        trees, filled = {tree for tree, _ in self.nodes}, np.where(np.isfinite(x), x, self.mean)
+        return np.array([sum(leaf(tree, row) for tree in trees) for row in filled])
+
+
+def boost(x, y, trees=20, depth=4, min_rows=20, rate=0.3) -> Trees:
+    """Boosted trees that sort every node's rows and always take the best split."""
+    mean = prepare(x)[0]
+    x, residual = np.where(np.isfinite(x), x, mean), y - y.mean()
+    nodes = {(0, 1): (None, None, y.mean(), len(y))}
+
+    def grow(tree, node, members):
+        n, order = len(members), np.argsort(x[members], axis=0)
+        ranked, sums = np.take_along_axis(x[members], order, 0), residual[members][order].cumsum(0)
+        left = np.arange(1, n)[:, None]
+        gain = sums[:-1] ** 2 / left + (sums[-1] - sums[:-1]) ** 2 / (n - left) - sums[-1] ** 2 / n
+        gain *= (ranked[:-1] < ranked[1:]) & (np.minimum(left, n - left) >= min_rows)
+        if node >= 2**depth or gain.max(initial=0) < 1e-18:
+            nodes[tree, node] = None, None, rate * residual[members].mean(), n
+            residual[members] -= nodes[tree, node][2]
+            return
+        column, place = np.argwhere(gain.T >= gain.max() * (1 - 1e-9))[0]
+        values, last_left = x[:, column], ranked[place, column]
+        known = np.append(values, mean[column])
+        nodes[tree, node] = column, (last_left + known[known > last_left].min()) / 2, None, n
+        grow(tree, 2 * node, members[values[members] <= last_left])
+        grow(tree, 2 * node + 1, members[values[members] > last_left])
+
+    for tree in range(1, trees + 1):
+        grow(tree, 1, np.arange(len(y)))
+    return Trees(mean, nodes)
+
+
+def shuffling_rises(model, x, y, line_ids, seed=42) -> np.ndarray:
+    """For rows in time order: the rise in mean squared error when each column is shuffled."""
+    donors = np.argsort([hashlib.sha256(f"{seed}:{no}".encode()).hexdigest() for no in line_ids])
+    shuffled = (np.where(np.arange(x.shape[1]) == j, x[donors], x) for j in range(x.shape[1]))
+    errors = np.array([np.mean((model.predict(each) - y) ** 2) for each in (x, *shuffled)])
+    return errors[1:] - errors[0]
+
+
 def expanding_splits(n: int, folds: int = 5) -> list[tuple[slice, slice]]:
     size = n // (folds + 1)
     cuts = [n - (folds - fold) * size for fold in range(folds)]
