@@ -34,6 +34,9 @@ JOBS = (
     sentiment.combine_sentiment,
     sentiment.train_tone_classifier,
     models.select_model,
+    models.compare_models,
+    models.fit_tree_model,
+    models.explain_model,
     portfolio.build_portfolio,
     portfolio.evaluate_performance,
     backtest.build_bars,
@@ -68,7 +71,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 
 def build_parser() -> argparse.ArgumentParser:
-    """A parser with one command per job. A period or a trading rule is given field by field."""
+    """A parser with one command per job. Settings such as a period are given field by field."""
     parser = argparse.ArgumentParser("factorloom", description="Equity factor research on Spark.")
     parser.add_argument("--master", help="Spark master; by default, whatever Spark is set up with")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -103,7 +106,7 @@ def _add_option(command: argparse.ArgumentParser, name: str, kind: Any, default:
     command.add_argument(
         option,
         type=_CONVERTERS.get(kind, str),
-        nargs="+" if typing.get_origin(kind) is Sequence else None,
+        nargs="+" if Sequence in map(typing.get_origin, (kind, *typing.get_args(kind))) else None,
         required=required,
         default=default,
         help=None if required or default is None else f"default: {default}",

@@ -7,13 +7,15 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from factorloom.jobs import models as model_jobs
 from factorloom.operators import folds, regression, scoring
+from factorloom.operators.boosting import Boosting
 from factorloom.operators.features import with_target
 from factorloom.operators.sentiment import attach_mean_sentiment
 from factorloom.operators.validation import Validation
 from factorloom.plans.dataset import Dataset
 from factorloom.sources.models import model_table, save_models
-from factorloom.sources.tables import store_table
+from factorloom.sources.tables import read_table, store_table
 from factorloom.study import TARGET
 
 # The usual penalty, which zeroes nearly every coefficient of monthly returns, and a milder one.
@@ -61,6 +63,44 @@ def _fit_and_save(
     return model_table(data.spark, keyed, "alpha double")
 
 
+def fit_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit and save boosted trees of excess returns on all listed factors: one row per node."""
+    data = Dataset(spark, data_dir)
+    model = data.output("boosted_trees_model.parquet")
+    model_jobs.fit_tree_model(spark, data.path("stock_panel"), data.path("factor_catalog"), model)
+    return read_table(spark, model).drop("model_name")
+
+
+def tree_model_selection_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Let boosted trees compete with the linear models, and predict every row with the winner.
+
+    Beside that stand the trees' held-out prediction, and the mean R² of the trees and the winner.
+    """
+    data = Dataset(spark, data_dir)
+    predictions, report = data.output("model_predictions.parquet"), data.output("model_scores.csv")
+    model_jobs.compare_models(
+        spark,
+        data.path("stock_panel"),
+        data.path("factor_catalog"),
+        model=data.output("best_model.parquet"),
+        output=data.output("top_stocks.csv"),
+        predictions=predictions,
+        report=report,
+    )
+    outcome = read_table(spark, report).selectExpr(
+        "max(mean_r2) FILTER (WHERE model = 'boosted_trees') AS tree_r2",
+        *(f"max({name}) FILTER (WHERE chosen) AS {name}" for name in ("model", "mean_r2")),
+    )
+    constants = zip(outcome.dtypes, outcome.first())
+    return read_table(spark, predictions).select(
+        *_LINE,
+        "fold",
+        F.col("held_out_boosted_trees").alias("tree_prediction"),
+        "predicted_return",
+        *(F.lit(value).cast(kind).alias(name) for (name, kind), value in constants),
+    )
+
+
 def _five_folds(spark: SparkSession, data_dir: str) -> Validation:
     data = Dataset(spark, data_dir)
     return Validation.expanding(data.dated_lines, data.factors)
@@ -89,6 +129,16 @@ def out_of_fold_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how much the ridge model's error on each fold rises when a factor is shuffled."""
+    return _five_folds(spark, data_dir).importance(regression.ridge())
+
+
+def tree_permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure the same for boosted trees, which also gain from factors that act non-linearly."""
+    return _five_folds(spark, data_dir).importance(Boosting())
+
+
 def yearly_ridge_forecasts(data: Dataset) -> DataFrame:
     """The panel rows, each predicted by a ridge model fitted on all earlier years."""
     years = Validation.yearly(data.dated_lines, data.factors)

@@ -7,6 +7,7 @@ from pytest import approx
 
 from factorloom.plans import filings_sql
 from factorloom.plans.catalogue import ANALYSES
+from factorloom.sources.models import TreeModel
 from tests import brute_force
 from tests.support import connect
 
@@ -72,6 +73,46 @@ def test_fit_ridge(run, study):
     assert found.coefficient.tolist() == approx([fit.intercept, *fit.weights], abs=1e-10)
 
 
+def r_squared(y, predicted):
+    return 1 - np.mean((y - predicted) ** 2) / y.var()
+
+
+def test_fit_boosted_trees(spark, study, data_dir):
+    model = TreeModel.from_rows(ANALYSES["fit_boosted_trees"](spark, data_dir).collect())
+    predicted = model.predict(dict(zip(study.factors, study.x.T)), len(study.y))
+    best = brute_force.boost(study.x, study.y).predict(study.x)
+    assert {node.tree for node in model.nodes} == set(range(21))
+    assert all(node.n_rows >= 20 and node.node < 32 for node in model.nodes)
+    assert r_squared(study.y, predicted) >= r_squared(study.y, best) - 0.03
+
+
+def test_tree_model_selection_job(run, study):
+    found = run("tree_model_selection_job", "date", "stock_ticker", "line_id")
+    x, y, splits = study.x, study.y, brute_force.expanding_splits(len(study.y))
+    own = np.mean([r_squared(y[test], found.tree_prediction[test]) for _, test in splits])
+    best = [r_squared(y[b], brute_force.boost(x[a], y[a]).predict(x[b])) for a, b in splits]
+    assert found.line_id.tolist() == study.rows.line_id.tolist()
+    assert [set(found.fold[test]) for _, test in splits] == [{no} for no in range(5)]
+    assert found[splits[0][0]][["fold", "tree_prediction"]].isna().all(axis=None)
+    assert found.tree_r2.unique() == approx([own]) and own == approx(np.mean(best), abs=0.05)
+
+    assert all(own > brute_force.fold_errors(x, y, **p)[:, 1].mean() for p in PENALTIES.values())
+    assert set(found.model) == {"boosted_trees"} and found.mean_r2.unique() == approx([own])
+    refit = r_squared(y, brute_force.boost(x, y).predict(x))
+    assert r_squared(y, found.predicted_return) == approx(refit, abs=0.02)
+
+
+def test_permutation_importance(run, study):
+    found = run("permutation_importance", "fold", "factor")
+    for fold, (train, test) in enumerate(brute_force.expanding_splits(len(study.y))):
+        fit = brute_force.fit(study.x[train], study.y[train], ridge=0.1)
+        x, y, own = study.x[test], study.y[test], found[found.fold == fold]
+        rises = brute_force.shuffling_rises(fit, x, y, study.rows.line_id[test])
+        assert own.factor.tolist() == study.factors and set(own.test_rows) == {len(y)}
+        assert own.mse.to_numpy() == approx(np.mean((fit.predict(x) - y) ** 2))
+        assert own.importance.tolist() == approx(rises.tolist(), abs=1e-10)
+
+
 def test_cross_validate_models(run, study):
     found = run("cross_validate_models", "fold")
     for name, penalty in PENALTIES.items():
