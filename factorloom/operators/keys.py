@@ -48,17 +48,21 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], version: str) -> DataFram
     return df.groupBy(*keys).agg(*newest).select(*map(quoted, df.columns))
 
 
-def join_skewed(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+def join_skewed(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, bucketed: bool = False
+) -> DataFrame:
     """An equi-join whose hot keys adaptive execution is always free to split.
 
     Spark splits a skewed partition only if both sides come straight from a shuffle and nothing
     downstream relies on the join's partitioning. A side that was just aggregated by the join key
     breaks the first condition. Joining on the key's hash as well gives both sides a shuffle of
     their own. A side that proves small is still broadcast.
+
+    A left side that is stored ``bucketed`` by the keys is instead joined where it lies.
     """
-    route = F.xxhash64(*keys)
-    routed = left.withColumn("_route", route)
-    joined = routed.join(right.withColumn("_route", route), ["_route", *keys], how)
+    route = {} if bucketed else {"_route": F.xxhash64(*keys)}
+    routed = left.withColumns(route)
+    joined = routed.join(right.withColumns(route), [*route, *keys], how)
     known = set(routed.columns)
     added = [name for name in joined.columns if name not in known]
     return joined.selectExpr(*map(quoted, [*left.columns, *added]))

@@ -45,6 +45,34 @@ def running_total(df: DataFrame, order: Sequence[str], value: str, name: str) ->
     )
 
 
+def carry_forward(
+    df: DataFrame, by: Sequence[str], order: Sequence[str], value: str, name: str
+) -> DataFrame:
+    """Add the key's latest non-null ``value``, up to and including this row in ``order``.
+
+    A key may span many ranges. Each range inherits the last value of those before it, which counts
+    only for the key that it came from.
+    """
+    ranged = df.repartitionByRange(*by, *order)
+    placed, key = materialize(ranged.withColumn("_range", F.spark_partition_id())), F.struct(*by)
+    place = F.when(F.col(value).isNotNull(), F.struct(*by, *order))
+    last = F.max_by(F.struct(key.alias("key"), F.col(value).alias("value")), place).alias("last")
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    inherited = (
+        placed.groupBy("_range")
+        .agg(last)
+        .select("_range", F.last("last", ignorenulls=True).over(earlier).alias("_inherited"))
+    )
+    in_range = Window.partitionBy("_range", *by).orderBy(*order)
+    own = F.last(value, ignorenulls=True).over(in_range.rowsBetween(Window.unboundedPreceding, 0))
+    handed_on = F.when(F.col("_inherited.key") == key, F.col("_inherited.value"))
+    return (
+        placed.join(F.broadcast(inherited), "_range")
+        .withColumn(name, F.coalesce(own, handed_on))
+        .drop("_range", "_inherited")
+    )
+
+
 def _with_range_offsets(placed: DataFrame, size: Column) -> DataFrame:
     offsets = (
         placed.groupBy("_range")

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from functools import reduce
+import datetime as dt
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,11 +11,14 @@ from pyspark.sql import functions as F
 from factorloom.functions.dates import month_end
 from factorloom.functions.numeric import finite, is_finite, or_zero
 from factorloom.functions.statistics import sample_sd
+from factorloom.operators.asof import asof_join
 from factorloom.operators.features import with_target
 from factorloom.operators.keys import join_skewed
 from factorloom.operators.panel import PANEL_KEY
 from factorloom.study import RANK_DECIMALS, TARGET
 
+MAX_AGE_DAYS = 90
+
 _BUCKET = ("stock_ticker", "_bucket")
 
 
@@ -36,26 +40,32 @@ def fill_neutral(df: DataFrame) -> DataFrame:
     return df.withColumn("sentiment", or_zero(finite("sentiment")))
 
 
-def attach_events(panel: DataFrame, events: DataFrame, hot_events: int = 100_000) -> DataFrame:
+def attach_events(
+    panel: DataFrame, events: DataFrame, hot_events: int = 100_000, bucketed: bool = False
+) -> DataFrame:
     """One row per panel row and event of exactly its ticker and date, or one without an event.
 
     Spark can split a hot key on the event side of an inner join, but not of a left join. If some
     key has over ``hot_events`` events, the join is therefore written as its two halves, at the
-    price of reading the panel twice.
+    price of reading the panel twice. A panel that is ``bucketed`` by its key is not shuffled.
     """
+    join = partial(join_skewed, panel, keys=PANEL_KEY, bucketed=bucketed)
     if events.groupBy(*PANEL_KEY).count().where(F.col("count") > hot_events).isEmpty():
-        return fill_neutral(join_skewed(panel, events, PANEL_KEY, "left"))
-    matched = join_skewed(panel, events, PANEL_KEY, "inner")
-    alone = join_skewed(panel, events.select(*PANEL_KEY).distinct(), PANEL_KEY, "left_anti")
+        return fill_neutral(join(events, how="left"))
+    matched = join(events, how="inner")
+    alone = join(events.select(*PANEL_KEY).distinct(), how="left_anti")
     return fill_neutral(matched.unionByName(alone, allowMissingColumns=True))
 
 
-def attach_mean_sentiment(panel: DataFrame, events: DataFrame, span: str = "day") -> DataFrame:
+def attach_mean_sentiment(
+    panel: DataFrame, events: DataFrame, span: str = "day", bucketed: bool = False
+) -> DataFrame:
     """Add the mean ``sentiment`` of the ticker's ``events``, never repeating or dropping a row.
 
     ``span`` chooses among the events with a finite score: those of the row's ``day``, of its
     calendar ``month``, or of its ``month_to_date``, which never looks ahead. Events are totalled
-    before they meet the panel, so a heavy filer costs no more there than any other ticker.
+    before they meet the panel, so a heavy filer costs no more there than any other ticker. By day,
+    a panel that is ``bucketed`` by its key is not shuffled.
     """
     if span not in ("day", "month", "month_to_date"):
         raise ValueError(f"span must be 'day', 'month' or 'month_to_date', not {span!r}")
@@ -70,7 +80,8 @@ def attach_mean_sentiment(panel: DataFrame, events: DataFrame, span: str = "day"
     if span == "month_to_date":
         attached = _attach_earlier_days(rows, totals.withColumn("_bucket", bucket))
     else:
-        attached = join_skewed(rows, totals.withColumnRenamed("date", "_bucket"), _BUCKET, "left")
+        totals = totals.withColumnRenamed("date", "_bucket")
+        attached = join_skewed(rows, totals, _BUCKET, "left", bucketed and span == "day")
     mean = or_zero(F.try_divide("sentiment", "events"))
     return attached.withColumns({"events": or_zero("events"), "sentiment": mean}).drop("_bucket")
 
@@ -87,6 +98,22 @@ def _attach_earlier_days(rows: DataFrame, totals: DataFrame) -> DataFrame:
     return join_skewed(rows, months, _BUCKET, "left").withColumns(sums).drop("_days")
 
 
+def attach_latest_event(
+    panel: DataFrame, events: DataFrame, max_age_days: int | None = MAX_AGE_DAYS
+) -> DataFrame:
+    """Give every row its ticker's latest scored event so far, unless that is too old.
+
+    The event's columns are added, its date as ``filing_date``, and its ``age_days``. Of one day's
+    events the highest ``event_id`` wins. An event without a finite score hides no older one.
+    """
+    if max_age_days is not None and max_age_days < 0:
+        raise ValueError("the greatest age cannot be negative")
+    scored = events.where(is_finite("sentiment")).withColumnRenamed("date", "filing_date")
+    tolerance = None if max_age_days is None else dt.timedelta(max_age_days)
+    found = asof_join(panel, scored, ["stock_ticker"], "date", "filing_date", "event_id", tolerance)
+    return fill_neutral(found).withColumn("age_days", F.datediff("date", "filing_date"))
+
+
 def returns_after_sentiment(panel: DataFrame, events: DataFrame) -> DataFrame:
     """The mean target per ``year`` and ``tone`` of the ticker's filings in the month before.
 

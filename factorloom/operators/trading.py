@@ -1,15 +1,16 @@
 """A long-or-flat threshold rule, evaluated for every ticker's account at once.
 
-No bar is replayed. A position is the latest signal so far, and because each buy stakes a fixed
-share of cash, a closed trade multiplies the account by a factor that depends on its two prices
-alone. Accounts are therefore running products over one shuffle by ticker.
+No bar is replayed. A position is a prefix scan over the bars' state transitions, and because each
+buy stakes a fixed share of cash, a closed trade multiplies the account by a factor that depends on
+its two prices alone. Accounts are therefore running sums and products over one shuffle by ticker.
 
 An order fills at its signal bar's close, but only if another bar follows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from itertools import product
 
@@ -28,6 +29,7 @@ from factorloom.sources.models import TableModel
 from factorloom.study import TARGET
 
 BY_TICKER = ("stock_ticker",)
+THRESHOLDS = ("sentiment_threshold", "return_threshold")
 
 _ROUNDING_NOISE = 1e-12
 _HORIZONS = ("3m", "6m", "12m", "ytd")
@@ -37,6 +39,8 @@ _HORIZONS = ("3m", "6m", "12m", "ytd")
 class TradingRule:
     """Buy when sentiment and prediction both exceed their thresholds; sell when either is below
     the negated threshold. A buy spends ``stake`` of the cash, and each fill pays ``commission``.
+
+    Under a negative threshold one bar can signal both, and the position decides which counts.
     """
 
     sentiment_threshold: float = 0.0
@@ -46,8 +50,8 @@ class TradingRule:
     commission: float = 0.001
 
     def __post_init__(self) -> None:
-        if not (self.sentiment_threshold >= 0 and self.return_threshold >= 0):
-            raise ValueError("with a negative threshold, one bar could signal both entry and exit")
+        if math.isnan(self.sentiment_threshold) or math.isnan(self.return_threshold):
+            raise ValueError("the thresholds must be numbers")
         if not (self.cash > 0 and self.stake > 0 and 0 <= self.commission < 1):
             raise ValueError("cash and stake must be positive, and commission within [0, 1)")
         if self.kept_share < 0:
@@ -63,11 +67,17 @@ DEFAULT_RULE = TradingRule()
 
 
 def build_bars(
-    panel: DataFrame, model: TableModel, events: DataFrame, span: str = "day", price: str = "price"
+    panel: DataFrame,
+    model: TableModel,
+    events: DataFrame,
+    span: str = "day",
+    price: str = "price",
+    bucketed: bool = False,
 ) -> DataFrame:
     """One bar per panel line: its close, its prediction and its ticker's mean sentiment.
 
-    A panel without the price or the target gives nulls there.
+    A panel without the price or the target gives nulls there. ``span`` and ``bucketed`` are those
+    of :func:`attach_mean_sentiment`.
     """
     close, outcome = (
         finite(name) if name in panel.columns else F.lit(None).cast("double")
@@ -81,7 +91,7 @@ def build_bars(
         prediction(model, panel.columns).alias("predicted_return"),
         outcome.alias(TARGET),
     )
-    return attach_mean_sentiment(scored, events, span).select(
+    return attach_mean_sentiment(scored, events, span, bucketed).select(
         "line_id", "stock_ticker", "date", "close", "sentiment", "predicted_return", TARGET
     )
 
@@ -105,32 +115,34 @@ def threshold_signals(bars: DataFrame, rule: TradingRule = DEFAULT_RULE) -> Data
 
 
 def _with_signals(bars: DataFrame, sentiment_limit: Column, return_limit: Column) -> DataFrame:
-    # No threshold is negative, so an unknown value compares just like 0.
-    tone, forecast = (
-        or_zero(F.nanvl(name, F.lit(0.0))) for name in ("sentiment", "predicted_return")
-    )
+    tone, forecast = (F.when(~F.isnan(c), F.col(c)) for c in ("sentiment", "predicted_return"))
+    enters = (tone > sentiment_limit) & (forecast > return_limit)
+    exits = (tone < -sentiment_limit) | (forecast < -return_limit)
     return bars.withColumns(
-        {
-            "enter_signal": (tone > sentiment_limit) & (forecast > return_limit),
-            "exit_signal": (tone < -sentiment_limit) | (forecast < -return_limit),
-        }
+        {"enter_signal": enters.eqNullSafe(True), "exit_signal": exits.eqNullSafe(True)}
     )
 
 
-def wanted_state() -> Column:
-    """1 on an entry signal, 0 on an exit signal, and otherwise null."""
-    return F.when(F.col("enter_signal"), 1).when(F.col("exit_signal"), 0)
-
-
 def position_states(signals: DataFrame, by: Sequence[str] = BY_TICKER) -> DataFrame:
     """Add ``state`` after the bar and ``held`` before it: 1 for long, 0 for flat.
 
-    Any ``enter_signal`` and ``exit_signal`` that exclude each other will do.
+    Any ``enter_signal`` and ``exit_signal`` will do. When flat only the first counts, and when long
+    only the second. A bar with one signal thus sets the state, and a bar with both flips it. Such
+    transitions compose to the latest setting plus the number of flips since, modulo 2, and those
+    flips are a difference of running counts.
     """
+    enters, exits = (F.col(name).eqNullSafe(True) for name in ("enter_signal", "exit_signal"))
+    flips = F.col("_flips")
+    setting = F.last(F.when(enters != exits, enters.cast("int") - flips), ignorenulls=True)
     before = in_date_order(by).rowsBetween(Window.unboundedPreceding, -1)
-    latest = F.last(wanted_state(), ignorenulls=True)
-    return signals.withColumns(
-        {"state": or_zero(latest.over(to_date(by))), "held": or_zero(latest.over(before))}
+    totals = {
+        "state": or_zero(setting.over(to_date(by))) + flips,
+        "held": or_zero(setting.over(before)) + flips - (enters & exits).cast("int"),
+    }
+    return (
+        signals.withColumn("_flips", F.count_if(enters & exits).over(to_date(by)))
+        .withColumns({name: (total % 2).cast("int") for name, total in totals.items()})
+        .drop("_flips")
     )
 
 
@@ -257,22 +269,11 @@ def threshold_sweep(
     return_thresholds: Sequence[float],
     rule: TradingRule = DEFAULT_RULE,
 ) -> DataFrame:
-    """Backtest every pair of thresholds over all tickers, with the rule's cash, stake and fees.
-
-    Bars are shuffled once and repeated per pair only afterwards. The number of partitions is
-    fixed, since adaptive execution would size them for the bars before the repetition.
-    """
-    setting = ["sentiment_threshold", "return_threshold"]
-    rules = {TradingRule(*pair) for pair in product(sentiment_thresholds, return_thresholds)}
-    grid = [
-        F.struct(*(F.lit(float(getattr(r, name))).alias(name) for name in setting)) for r in rules
-    ]
-    tasks = int(bars.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    repeated = bars.repartition(tasks, "stock_ticker").select("*", F.inline(F.array(*grid)))
-    signals = _with_signals(repeated, *map(F.col, setting))
+    """Backtest every pair of thresholds over all tickers, with the rule's cash, stake and fees."""
+    signals = _signals_per_pair(bars, product(sentiment_thresholds, return_thresholds))
     return (
-        _outcomes(signals, rule, ["stock_ticker", *setting])
-        .groupBy(*setting)
+        _outcomes(signals, rule, [*BY_TICKER, *THRESHOLDS])
+        .groupBy(*THRESHOLDS)
         .agg(
             F.count("*").alias("accounts"),
             F.sum("trades").alias("trades"),
@@ -282,6 +283,28 @@ def threshold_sweep(
     )
 
 
+def accounts_per_pair(
+    bars: DataFrame, pairs: Iterable[tuple[float, float]], rule: TradingRule = DEFAULT_RULE
+) -> DataFrame:
+    """:func:`account_states` under each pair of a sentiment and a return threshold."""
+    return account_states(_signals_per_pair(bars, pairs), rule, [*BY_TICKER, *THRESHOLDS])
+
+
+def _signals_per_pair(bars: DataFrame, pairs: Iterable[tuple[float, float]]) -> DataFrame:
+    """Bars are shuffled once and repeated per distinct pair only afterwards.
+
+    The number of partitions is fixed, since adaptive execution would size them for the bars before
+    the repetition.
+    """
+    grid = [
+        F.struct(*(F.lit(float(getattr(rule, name))).alias(name) for name in THRESHOLDS))
+        for rule in {TradingRule(*pair) for pair in pairs}
+    ]
+    tasks = int(bars.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    repeated = bars.repartition(tasks, "stock_ticker").select("*", F.inline(F.array(*grid)))
+    return _with_signals(repeated, *map(F.col, THRESHOLDS))
+
+
 def combined_book(curve: DataFrame) -> DataFrame:
     """All accounts of :func:`equity_curve` added up by date, each keeping its last known value.
 

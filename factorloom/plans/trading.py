@@ -13,6 +13,7 @@ from factorloom.study import RANK_DECIMALS
 
 SENTIMENT_THRESHOLDS = (0.0, 0.1, 0.3)
 RETURN_THRESHOLDS = (0.0, 0.005, 0.01)
+OVERLAPPING_THRESHOLDS = ((-0.1, 0.0), (0.0, -0.005), (-0.1, -0.005))
 
 
 def threshold_positions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,6 +38,13 @@ def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return trading.threshold_sweep(bars, SENTIMENT_THRESHOLDS, RETURN_THRESHOLDS)
 
 
+def overlapping_signal_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow every account under negative thresholds, where a bar can signal entry and exit."""
+    accounts = trading.accounts_per_pair(Dataset(spark, data_dir).bars, OVERLAPPING_THRESHOLDS)
+    bar = [*trading.THRESHOLDS, "stock_ticker", "date"]
+    return accounts.select(*bar, "enter_signal", "exit_signal", "state", "equity")
+
+
 def combined_book_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add up all accounts into the value of the whole book on each date."""
     return trading.combined_book(equity_curve(spark, data_dir))

@@ -53,6 +53,16 @@ SELECT stock_ticker, date, cash, units, equity,
 FROM ({ACCOUNT_STATES})
 """
 
+_OVERLAPPING_SIGNALS = signals(
+    f"FROM ({BARS}), (VALUES (-1e-1, 0e0), (0e0, -5e-3), (-1e-1, -5e-3)) AS pairs (s, p)", "s", "p"
+)
+
+OVERLAPPING_SIGNAL_BACKTEST = f"""
+SELECT s AS sentiment_threshold, p AS return_threshold, stock_ticker, date, enter_signal,
+       exit_signal, if(units = 0, enter_signal, NOT exit_signal)::INT AS state, equity
+FROM ({replay(_OVERLAPPING_SIGNALS, "stock_ticker, s, p")})
+"""
+
 TRADE_LEDGER = f"""
 WITH held AS (
     SELECT *, lag(date) OVER ticker AS date_before, lag(close) OVER ticker AS close_before,

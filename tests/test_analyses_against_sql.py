@@ -51,6 +51,7 @@ def test_a_narrow_analysis_prunes_and_filters_in_the_scan(spark, data_dir, confi
         ("equity_curve", 2),
         ("trade_ledger", 2),
         ("drawdown_periods", 2),
+        ("overlapping_signal_backtest", 2),
         ("threshold_sweep", 3),
     ],
 )

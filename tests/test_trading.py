@@ -1,4 +1,5 @@
 from dataclasses import astuple
+from itertools import product
 
 import numpy as np
 import pytest
@@ -60,12 +61,31 @@ def test_a_sell_on_the_last_bar_leaves_the_trade_open(table):
 
 SIGNALS = st.sampled_from([0.5, 0.5, 0.1, 0.0, -0.1, -0.5, None, NAN, INF, -INF])
 HISTORIES = st.lists(st.tuples(st.floats(0.5, 500), SIGNALS, SIGNALS), min_size=1, max_size=40)
-RULES = st.sampled_from([TradingRule(), TradingRule(0.1, 0.1, cash=50, stake=0.5, commission=0.02)])
+RULES = [
+    TradingRule(),
+    TradingRule(0.1, 0.1, cash=50, stake=0.5, commission=0.02),
+    TradingRule(-0.2, 0.0),
+    TradingRule(-INF, -0.5),
+]
+
+
+def test_every_sequence_of_signals_gives_the_states_of_a_loop(table):
+    signals, expected = [], []
+    for no, history in enumerate(product(product([True, False, None], [True, False]), repeat=4)):
+        state = 0
+        for date, (enters, exits) in zip(DATES, history):
+            held, state = state, int(not exits if state else bool(enters))
+            signals.append((no, date, enters, exits))
+            expected.append((no, date, held, state))
+    schema = "stock_ticker long, date date, enter_signal boolean, exit_signal boolean"
+    states = trading.position_states(table(schema, signals))
+    assert rows(states, "stock_ticker", "date", "held", "state") == expected
 
 
-@settings(max_examples=8)
-@given(st.lists(HISTORIES, min_size=8, max_size=8), RULES)
-def test_accounts_equal_a_bar_by_bar_replay(table, histories, rule):
+@pytest.mark.parametrize("rule", RULES)
+@settings(max_examples=4)
+@given(st.lists(HISTORIES, min_size=8, max_size=8))
+def test_accounts_equal_a_bar_by_bar_replay(table, rule, histories):
     bars = bars_of(table, **{f"T{no}": history for no, history in enumerate(histories)})
     replays = [brute_force.replay(history, *astuple(rule)) for history in histories]
     curve = [row[2:5] for row in rows(trading.equity_curve(bars, rule))]
@@ -91,7 +111,7 @@ def test_the_book_carries_accounts_through_gaps_and_after_their_end(table):
 
 
 @pytest.mark.parametrize(
-    "bad", [{"return_threshold": -0.1}, {"cash": 0}, {"stake": 1}, {"commission": NAN}]
+    "bad", [{"return_threshold": NAN}, {"cash": 0}, {"stake": 1}, {"commission": NAN}]
 )
 def test_unworkable_rules_are_refused(bad):
     with pytest.raises(ValueError):
