@@ -2,15 +2,23 @@
 
 from __future__ import annotations
 
+import fnmatch
+import os
+import re
 from collections.abc import Iterator
+from functools import partial, reduce
+from itertools import batched, product
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyarrow import fs
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
 from factorloom.functions.columns import require_columns
 from factorloom.sources import files
+from factorloom.sources.tables import local_table
+from factorloom.workspace import scratch_table
 
 # For each kind of document: its table, what a fetch asks for, and the column of its content.
 PAGE_TABLES = {
@@ -20,26 +28,32 @@ PAGE_TABLES = {
 }
 
 _FILES_PER_TASK = 20_000
+_BYTES_PER_TASK = 128 * 2**20
 _BATCH_BYTES = 16 * 2**20
+_LISTING_TASKS_PER_CORE = 8
+
+
+def list_archive(spark: SparkSession, root: str) -> DataFrame:
+    """The ``path``, ``kind``, ``fetch_id`` and ``n_bytes`` of each file of :func:`read_archive`."""
+    uri, listing = _listing(spark, root)
+    return listing.select(*_described(uri))
 
 
 def read_archive(spark: SparkSession, root: str) -> DataFrame:
-    """Load ``<root>/<kind>/<fetch id>[.suffix]`` files, each whole and byte for byte.
+    """Load ``<kind>/<fetch id>[.suffix]`` files at any depth, each whole and byte for byte.
 
     Returns ``path``, ``kind``, ``fetch_id``, ``n_bytes`` and the UTF-8 ``body``. ``fetch_id`` is
-    null for a file whose name is no number. A query that leaves ``body`` out reads no content.
-    All files are listed first. For a large archive, pass a glob pattern that names a part of it, or
-    use :func:`read_fetches`, which lists nothing.
+    null for a file whose name is no number. Names that start with a dot or an underscore are passed
+    over. ``root`` may hold the wildcards ``*``, ``?``, ``[ab]`` and ``{a,b}``.
+
+    Tasks list the folders, and the list is a stored table that is dealt out for reading, so nothing
+    per file reaches the driver. An object store hands over one folder's names at once, so spread
+    many millions of files over several, such as ``<day>/<kind>``.
     """
-    documents = spark.read.load(root, format="binaryFile", recursiveFileLookup=True)
-    parts = F.split("path", "/")
-    return documents.select(
-        "path",
-        F.element_at(parts, -2).alias("kind"),
-        F.substring_index(F.element_at(parts, -1), ".", 1).try_cast("bigint").alias("fetch_id"),
-        F.col("length").alias("n_bytes"),
-        F.col("content").cast("string").alias("body"),
-    )
+    uri, listing = _listing(spark, root)
+    count, size = listing.agg(F.count("*"), F.sum("n_bytes")).first()
+    tasks = max(count // _FILES_PER_TASK, (size or 0) // _BYTES_PER_TASK)
+    return _with_bodies(listing, uri, tasks).select(*_described(uri), "body")
 
 
 def read_fetches(manifest: DataFrame, root: str, kind: str) -> DataFrame:
@@ -58,6 +72,76 @@ def read_fetches(manifest: DataFrame, root: str, kind: str) -> DataFrame:
     folder = files.qualified(spark, f"{root}/{kind}")
     names = [F.col(c).cast("string") for c in ("file", "fetch_id") if c in manifest.columns]
     lines = manifest.where(F.col("kind") == kind).select(*columns, F.coalesce(*names).alias("file"))
+    pages = _with_bodies(lines, folder, lines.count() // _FILES_PER_TASK)
+    return pages.select(*columns, F.col("body").alias(content))
+
+
+def _described(uri: str) -> list[Column]:
+    path = F.concat(F.lit(f"{uri}/"), "file")
+    parts = F.split(path, "/")
+    return [
+        path.alias("path"),
+        F.element_at(parts, -2).alias("kind"),
+        F.substring_index(F.element_at(parts, -1), ".", 1).try_cast("bigint").alias("fetch_id"),
+        F.col("n_bytes"),
+    ]
+
+
+def _listing(spark: SparkSession, root: str) -> tuple[str, DataFrame]:
+    """The URI of the root's fixed part, and each ``file`` under it with its ``n_bytes``.
+
+    The tree is walked one level per job, and the folders of a level are shared among the tasks.
+    """
+    base, patterns = root.rstrip("/"), []
+    while re.search(r"[*?\[{]", base) or files.is_file(spark, base):
+        base, _, last = base.rpartition("/")
+        base, patterns = base or ".", [last, *patterns]
+    if not files.is_folder(spark, base):
+        raise FileNotFoundError(f"no archive at {root}")
+    uri = files.qualified(spark, base).rstrip("/")
+    most_tasks = _LISTING_TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+    folders, levels = local_table(spark, [("",)], "file string"), []
+    while count := folders.count():
+        lister = partial(_list_folders, uri=uri, pattern=patterns.pop(0) if patterns else "*")
+        shared = folders.repartition(min(count, most_tasks))
+        entries = scratch_table(shared.mapInArrow(lister, "file string, n_bytes long"))
+        folders = entries.where(F.col("n_bytes").isNull())
+        levels.append(entries.limit(0) if patterns else entries.dropna())
+    return uri, reduce(DataFrame.union, levels)
+
+
+def _list_folders(
+    batches: Iterator[pa.RecordBatch], uri: str, pattern: str
+) -> Iterator[pa.RecordBatch]:
+    """The matching entries of each folder. A subfolder has no size, and ends in a slash."""
+    filesystem, base = files.resolve_in_task(uri)
+    pieces = enumerate(re.split("[{}]", pattern))
+    choices = (piece.split(",") if no % 2 else [piece] for no, piece in pieces)
+    wanted = re.compile("|".join(fnmatch.translate("".join(each)) for each in product(*choices)))
+    entries = (
+        (f"{folder}{name}{'/' if size is None else ''}", size)
+        for batch in batches
+        for folder in batch["file"].to_pylist()
+        for name, size in _entries(filesystem, f"{base}/{folder}")
+        if wanted.match(name) and not name.startswith((".", "_"))
+    )
+    for some in batched(entries, _FILES_PER_TASK):
+        names, sizes = zip(*some)
+        yield pa.record_batch({"file": pa.array(names), "n_bytes": pa.array(sizes, pa.int64())})
+
+
+def _entries(filesystem: fs.FileSystem, folder: str) -> Iterator[tuple[str, int | None]]:
+    """Names and sizes. A mounted folder is read as a stream, however many files it holds."""
+    if isinstance(filesystem, fs.LocalFileSystem):
+        with os.scandir(folder) as found:
+            yield from ((e.name, None if e.is_dir() else e.stat().st_size) for e in found)
+    else:
+        found = filesystem.get_file_info(fs.FileSelector(folder))
+        yield from ((e.base_name, e.size if e.is_file else None) for e in found)
+
+
+def _with_bodies(lines: DataFrame, folder: str, tasks: int) -> DataFrame:
+    """Add the ``body`` of each line's ``file`` in the folder, which is null if it is not there."""
 
     def load(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filesystem, path = files.resolve_in_task(folder)
@@ -75,7 +159,7 @@ def read_fetches(manifest: DataFrame, root: str, kind: str) -> DataFrame:
                     yield loaded.append_column("body", pa.array(bodies, pa.binary()))
                     bodies, size = [], 0
 
-    tasks = max(lines.count() // _FILES_PER_TASK, spark.sparkContext.defaultParallelism)
+    tasks = max(tasks, lines.sparkSession.sparkContext.defaultParallelism)
     schema = StructType([*lines.schema, StructField("body", BinaryType())])
-    pages = lines.repartition(tasks, "fetch_id").mapInArrow(load, schema)
-    return pages.select(*columns, F.col("body").cast("string").alias(content))
+    loaded = lines.repartition(tasks, "file").mapInArrow(load, schema)
+    return loaded.withColumn("body", F.col("body").cast("string"))

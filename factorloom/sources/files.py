@@ -25,7 +25,13 @@ def resolve_in_task(uri: str) -> tuple[FileSystem, str]:
 def qualified(spark: SparkSession, location: str) -> str:
     """The location as a full URI, which means the same on every machine."""
     filesystem, path = resolve(spark, location)
-    return filesystem.makeQualified(path).toUri().toString()
+    return filesystem.makeQualified(path).toUri().toASCIIString()
+
+
+def absolute(spark: SparkSession, location: str) -> str:
+    """Like :func:`qualified`, but without escapes, as Spark's own readers and writers take it."""
+    filesystem, path = resolve(spark, location)
+    return filesystem.makeQualified(path).toString()
 
 
 def exists(spark: SparkSession, location: str) -> bool:
@@ -40,6 +46,12 @@ def is_folder(spark: SparkSession, location: str) -> bool:
     return filesystem.isDirectory(path)
 
 
+def is_file(spark: SparkSession, location: str) -> bool:
+    """Whether a file is there."""
+    filesystem, path = resolve(spark, location)
+    return filesystem.isFile(path)
+
+
 def holds_only(spark: SparkSession, folder: str, pattern: str) -> bool:
     """Whether a folder is there and every name in it matches the glob pattern."""
     filesystem, path = resolve(spark, folder)
