@@ -1,10 +1,9 @@
-"""Fields and text from stored lookup pages, filing feeds and filings."""
+"""Fields and text from stored lookup pages and filings."""
 
 from __future__ import annotations
 
 import html
 import re
-from xml.etree import ElementTree
 
 import pandas as pd
 from pyspark.sql import Column
@@ -64,26 +63,3 @@ def _unescape(text: str) -> str:
     except ValueError:
         # Python refuses to parse a number of thousands of digits, which is no character anyway.
         return html.unescape(re.sub(r"&#\d{100,};?", "\N{REPLACEMENT CHARACTER}", text))
-
-
-def feed_entries(xml: str | None) -> list[tuple[str, str]]:
-    """The date text and address of each entry of one feed; nothing if the feed is ill-formed.
-
-    Spark's ``from_xml`` reads fields at a fixed depth only, and its ``xpath`` fails the whole job
-    on one broken document.
-    """
-    try:
-        root = ElementTree.fromstring(xml or "")
-    except (ElementTree.ParseError, ValueError):
-        return []
-    for element in root.iter():
-        element.tag = element.tag.rpartition("}")[2]
-    return [
-        (_first_text(entry, "filing-date"), _first_text(entry, "filing-href"))
-        for entry in root.iter("entry")
-    ]
-
-
-def _first_text(entry: ElementTree.Element, tag: str) -> str:
-    element = next(entry.iter(tag), None)
-    return "" if element is None else "".join(element.itertext()).strip()

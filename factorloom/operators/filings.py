@@ -6,14 +6,14 @@ downloader what to fetch, and the other operators work on what it has stored.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from factorloom.functions import markup
 from factorloom.functions.dates import is_month_end, iso_date, month_end
+from factorloom.functions.feeds import feed_entries, is_ordinary_feed
 from factorloom.operators.keys import join_skewed, latest_per_key
 from factorloom.operators.panel import PANEL_KEY, distinct_tickers
 from factorloom.study import STUDY_PERIOD, Period
@@ -82,8 +82,8 @@ def listed_entries(
     """
     return (
         feeds.where(F.col("form_type").isin(*forms))
-        .select("cik", "form_type", "xml")
-        .mapInArrow(_entry_rows, ", ".join(f"{name} string" for name in LISTING_KEY))
+        .withColumn("ordinary", is_ordinary_feed("xml"))
+        .select("cik", "form_type", F.inline_outer(feed_entries("xml", F.col("ordinary"))))
         .withColumn("filing_date", iso_date("filing_date"))
         .where(period.contains("filing_date") & (F.col("filing_url") != ""))
     )
@@ -97,18 +97,6 @@ def parse_feeds(
     return entries.groupBy(*LISTING_KEY).agg(F.count("*").alias("listings"))
 
 
-def _entry_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        entries = [
-            (feed["cik"], feed["form_type"], date, url)
-            for feed in batch.to_pylist()
-            for date, url in markup.feed_entries(feed["xml"])
-        ]
-        if entries:
-            columns = [pa.array(column, pa.string()) for column in zip(*entries)]
-            yield pa.record_batch(columns, names=LISTING_KEY)
-
-
 def with_paragraph_text(pages: DataFrame) -> DataFrame:
     """Replace ``html`` with the number of its ``paragraphs`` and their whole ``text``."""
     return (

@@ -7,6 +7,7 @@ from pytest import approx
 
 from factorloom.functions import dates, markup, numeric, statistics
 from factorloom.functions.columns import require_columns
+from factorloom.functions.feeds import parse_feed
 from factorloom.functions.tone import tone_columns, words
 from tests.support import INF, NAN, day, rows
 
@@ -137,13 +138,13 @@ def test_feed_entries_take_the_first_fields_at_any_depth():
         <filing-date>2021-01-01</filing-date><filing-href>é?a=1&amp;b=2</filing-href></entry>
       <group><entry id="2"><filing-href><![CDATA[x&y]]></filing-href></entry></group>
     </feed>"""
-    assert markup.feed_entries(feed) == [("2020-01-02", "é?a=1&b=2"), ("", "x&y")]
+    assert parse_feed(feed) == [("2020-01-02", "é?a=1&b=2"), ("", "x&y")]
 
 
 @pytest.mark.parametrize("ending", ["", "</feed>junk", "&nbsp;</feed>", "</other>"])
 def test_an_ill_formed_feed_gives_nothing_at_all(ending):
     entry = "<entry><filing-date>2020-01-02</filing-date><filing-href>u</filing-href></entry>"
-    assert markup.feed_entries(f"<feed>{entry}{ending}") == []
+    assert parse_feed(f"<feed>{entry}{ending}") == []
 
 
 def test_words_are_runs_of_ascii_letters(table):
