@@ -13,7 +13,13 @@ from factorloom.operators import reports, series, trading
 from factorloom.operators.panel import month_end_lines, sort_panel
 from factorloom.operators.performance import attach_benchmark
 from factorloom.operators.trading import BY_TICKER, DEFAULT_RULE, TradingRule
-from factorloom.sources.inputs import read_bars, read_benchmark, read_panel, read_sentiment
+from factorloom.sources.inputs import (
+    panel_buckets,
+    read_bars,
+    read_benchmark,
+    read_panel,
+    read_sentiment,
+)
 from factorloom.sources.models import load_model
 from factorloom.sources.tables import write_table, write_tables
 from factorloom.study import STUDY_PERIOD, TARGET, Period
@@ -51,7 +57,8 @@ def build_bars(
     if absent:
         log.warning("the inputs have no data for these bar columns: %s", ", ".join(absent))
 
-    bars = trading.build_bars(lines, fitted, events, price=price)
+    bucketed = bool(panel_buckets(spark, panel))
+    bars = trading.build_bars(lines, fitted, events, price=price, bucketed=bucketed)
     # Sorting samples its input first; without the cache, the wide panel would be scored twice.
     with cached(attach_benchmark(bars, benchmark).drop("rf")) as bars:
         write_table(sort_panel(bars), output)

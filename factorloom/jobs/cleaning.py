@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from factorloom.functions.dates import date_of
 from factorloom.functions.numeric import null_non_finite
-from factorloom.operators.panel import month_end_lines, snap_to_month_end, sort_panel
+from factorloom.operators import panel
+from factorloom.session import run_together
 from factorloom.sources.inputs import read_panel
-from factorloom.sources.tables import write_tables
+from factorloom.sources.tables import Buckets, write_table
 from factorloom.study import STUDY_PERIOD, Period
 
 
@@ -19,15 +22,27 @@ def clean_panel(
     unreadable: str,
     snap: bool = False,
     period: Period = STUDY_PERIOD,
+    buckets: int = 0,
 ) -> None:
     """Write the month-end lines of the raw panel, in order of date and ticker.
 
     With ``snap``, each ticker's latest line of a month is moved to the month's end instead. Lines
     whose date cannot be read do not stop the job; they are written to ``unreadable``.
+
+    With ``buckets``, the lines go into that many Parquet files by a hash of ticker and date
+    instead. The sentiment and bar jobs then join the wide panel without shuffling it.
     """
-    raw = read_panel(spark, raw_panel, reused=True)
-    if snap:
-        clean = sort_panel(snap_to_month_end(raw, period))
-    else:
-        clean = null_non_finite(sort_panel(month_end_lines(raw, period)))
-    write_tables(spark, {output: clean, unreadable: raw.where(date_of(raw).isNull())})
+
+    def needed(lines: DataFrame) -> Column:
+        written = ["kept", "bad_date", *(["not_month_end"] if snap else [])]
+        return panel.line_status(lines, period).isin(written)
+
+    raw = read_panel(spark, raw_panel, reused=True, needed=needed)
+    lines = panel.snap_to_month_end(raw, period) if snap else panel.month_end_lines(raw, period)
+    ordered = lines if buckets else panel.sort_panel(lines)
+    layout = Buckets(buckets, panel.PANEL_KEY) if buckets else None
+    writes = [
+        partial(write_table, ordered if snap else null_non_finite(ordered), output, layout),
+        partial(write_table, raw.where(date_of(raw).isNull()), unreadable),
+    ]
+    run_together(spark, writes)

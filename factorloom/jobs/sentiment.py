@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from factorloom.functions.columns import require_columns
 from factorloom.functions.dates import is_month_end, month_end
 from factorloom.functions.numeric import null_non_finite
-from factorloom.operators import filings, tone
+from factorloom.operators import filings, phrases, tone
 from factorloom.operators.keys import join_skewed
 from factorloom.operators.panel import PANEL_KEY, clean_panel, month_end_lines
+from factorloom.operators.phrases import Phrases
 from factorloom.operators.sentiment import (
     attach_events,
     attach_mean_sentiment,
@@ -21,9 +22,10 @@ from factorloom.operators.sentiment import (
     distinct_events,
 )
 from factorloom.operators.tone_network import score_pages_with_network
+from factorloom.session import run_together
 from factorloom.sources import inputs
 from factorloom.sources.archive import PAGE_TABLES, read_archive, read_fetches
-from factorloom.sources.tables import read_table, store_table, write_table, write_tables
+from factorloom.sources.tables import is_parquet, read_table, store_table, write_table, write_tables
 from factorloom.study import STUDY_PERIOD, Period
 from factorloom.workspace import scratch_table
 
@@ -57,6 +59,7 @@ def filing_sentiment(
     their first 512 tokens or on their ``whole_text``. With ``monthly``, a row takes the mean of
     its month's filings, so that those between month ends count and no row is repeated. Tickers
     without a company id are written to ``unresolved``; their rows stay, with neutral sentiment.
+    A panel in buckets is not shuffled, and a Parquet output keeps that layout.
     """
     score = _scorer(spark, lexicon, network, whole_text)
     lines = clean_panel(inputs.read_panel(spark, panel, reused=True), period)
@@ -68,10 +71,13 @@ def filing_sentiment(
     dated = dated.withColumn("date", month_end("filing_date"))
     used = join_skewed(dated, lines.select(*PANEL_KEY).distinct(), PANEL_KEY, "left_semi")
     events = scratch_table(tone.filing_events(scratch_table(used), pages, score))
+    buckets = inputs.panel_buckets(spark, panel)
     if monthly:
-        write_table(attach_mean_sentiment(lines, events, span="month"), output)
+        at_month_end = events.withColumn("date", month_end("date"))
+        attached = attach_mean_sentiment(lines, at_month_end, bucketed=bool(buckets))
     else:
-        write_table(attach_events(lines, events), output)
+        attached = attach_events(lines, events, bucketed=bool(buckets))
+    write_table(attached, output, buckets if is_parquet(output) else None)
 
 
 def archive_sentiment(
@@ -144,6 +150,8 @@ def _scorer(
         raise ValueError("pass either a lexicon or a network")
     if network is not None:
         return lambda pages: score_pages_with_network(pages, network, whole_text=whole_text)
+    if phrases.is_phrase_scorer(learned := read_table(spark, lexicon)):
+        return lambda pages: phrases.score_pages(pages, learned, tone.token_limit(whole_text))
     weights = inputs.read_lexicon(spark, lexicon)
     return lambda pages: tone.score_pages(pages, weights, tone.token_limit(whole_text))
 
@@ -178,13 +186,55 @@ def train_tone_classifier(
     Labelled pages fetched from ``test_from`` on (UTC) are held out, and their accuracy is logged.
     The saved ``classifier`` can be passed wherever a lexicon is expected.
     """
-    pages = inputs.read_filing_pages(spark, filing_pages)
-    require_columns(pages, ["fetched_at", "tone_label"], filing_pages)
-    split = tone.training_split(dt.datetime.combine(test_from, dt.time(), dt.timezone.utc))
-    texts = scratch_table(filings.latest_texts(pages).withColumn("split", split))
-
+    texts = _split_texts(spark, filing_pages, test_from)
     lexicon = store_table(tone.learn_lexicon(texts.where(F.col("split") == "train")), classifier)
     scored = tone.score_texts(texts, lexicon, ["url", "split", "tone_label"])
     labelled = store_table(scored.withColumn("predicted_label", tone.likeliest_tone()), output)
     for row in tone.label_accuracy(labelled).collect():
         log.info("%s accuracy: %.3f on %d pages", row.split, row.accuracy, row.pages)
+
+
+def train_phrase_scorer(
+    spark: SparkSession,
+    filing_pages: str,
+    scorer: str,
+    output: str,
+    report: str,
+    settings: Phrases = Phrases(),
+    test_from: dt.date = TEST_FROM,
+) -> None:
+    """Learn a tone scorer that reads words in context, save it, and score every filing's text.
+
+    A scorer of single words is learned from the same pages, and gives each filing a ``word_label``.
+    Labelled pages fetched from ``test_from`` on (UTC) are held out, and ``report`` gets the
+    accuracy of both scorers per split. The batch jobs accept the saved ``scorer`` in place of a
+    lexicon.
+    """
+    texts = _split_texts(spark, filing_pages, test_from)
+    training = texts.where(F.col("split") == "train")
+
+    def by_phrases() -> DataFrame:
+        saved = store_table(phrases.learn_phrase_scorer(training, settings), scorer)
+        scored = phrases.score_texts(texts, saved, ["url", "split", "tone_label"])
+        return scored.withColumn("predicted_label", tone.likeliest_tone())
+
+    def by_words() -> DataFrame:
+        scored = tone.score_texts(texts, scratch_table(tone.learn_lexicon(training)), ["url"])
+        return scratch_table(scored.select("url", tone.likeliest_tone().alias("word_label")))
+
+    phrase_scores, word_labels = run_together(spark, [by_phrases, by_words])
+    scores = store_table(phrase_scores.join(word_labels, "url"), output)
+    of_phrases, of_words = (
+        tone.label_accuracy(scores, label).withColumnRenamed("accuracy", f"{kind}_accuracy")
+        for kind, label in (("phrase", "predicted_label"), ("word", "word_label"))
+    )
+    for row in store_table(of_phrases.join(of_words, ["split", "pages"]), report).collect():
+        log.info("%s accuracy on %d pages: %.3f by phrases, %.3f by words", *row)
+
+
+def _split_texts(spark: SparkSession, filing_pages: str, test_from: dt.date) -> DataFrame:
+    """Each url's latest text with its label and its ``split``, as a stored table."""
+    pages = inputs.read_filing_pages(spark, filing_pages)
+    require_columns(pages, ["fetched_at", "tone_label"], filing_pages)
+    split = tone.training_split(dt.datetime.combine(test_from, dt.time(), dt.timezone.utc))
+    return scratch_table(filings.latest_texts(pages).withColumn("split", split))

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from factorloom.functions.columns import missing_columns, quoted, require_columns
@@ -12,7 +12,7 @@ from factorloom.functions.dates import date_from_parts, date_of, month_end
 from factorloom.functions.numeric import finite
 from factorloom.functions.tone import TONES
 from factorloom.sources import files
-from factorloom.sources.tables import is_parquet, read_table
+from factorloom.sources.tables import Buckets, is_parquet, read_table, stored_buckets
 from factorloom.study import STUDY_PERIOD, Period
 from factorloom.workspace import scratch_table
 
@@ -23,17 +23,30 @@ _SPREAD_BELOW_BYTES_PER_CORE = 64 * 2**20
 
 
 def read_panel(
-    spark: SparkSession, path: str, required: Iterable[str] = (), reused: bool = False
+    spark: SparkSession,
+    path: str,
+    required: Iterable[str] = (),
+    reused: bool = False,
+    needed: Callable[[DataFrame], Column] | None = None,
 ) -> DataFrame:
     """A raw or clean stock panel. Without ``line_id``, lines are numbered in file order.
 
     A CSV panel that will be ``reused`` is parsed once into a scratch table, of which each later
-    pass reads only the columns that it needs.
+    pass reads only the columns that it needs. Lines that fail the condition which ``needed`` makes
+    for the panel are left out of that table.
     """
     panel = require_columns(read_table(spark, path), ["date", "stock_ticker", *required], path)
     if "line_id" not in panel.columns:
         return _numbered(panel, path, "line_id")
-    return scratch_table(panel) if reused and not is_parquet(path) else panel
+    if not reused or is_parquet(path):
+        return panel
+    return scratch_table(panel.where(needed(panel)) if needed else panel)
+
+
+def panel_buckets(spark: SparkSession, path: str) -> Buckets | None:
+    """The layout of a panel, if it is stored in buckets of ticker and date."""
+    buckets = stored_buckets(spark, path)
+    return buckets if buckets and buckets.keys == ("stock_ticker", "date") else None
 
 
 def read_holdings(spark: SparkSession, path: str) -> DataFrame:

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Mapping, Sequence
+import uuid
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from functools import partial
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, DataFrameReader, Observation, SparkSession
@@ -37,7 +40,10 @@ _CSV_WRITE_OPTIONS = {
     "maxRecordsPerFile": "500000",
 }
 _SCHEMA_FILE = "_schema.json"
-_TABLE_FILES = "{part-*,_SUCCESS,_schema.json,_temporary,.*.crc,.draft-*,.spark-staging-*}"
+_BUCKETS_FILE = "_buckets.json"
+_TABLE_FILES = (
+    "{part-*,_SUCCESS,_schema.json,_buckets.json,_temporary,.*.crc,.draft-*,.spark-staging-*}"
+)
 
 # Inference would read a company id as a number, and cannot tell the type of an empty column.
 _KNOWN_TYPES = {
@@ -52,6 +58,17 @@ _KNOWN_NUMBERS = "stock_exret predicted_return sentiment weight price close rf s
 _NUMBER = r"(?i)\A\s*([+-]?((\d+\.?\d*|\.\d+)(e[+-]?\d+)?|inf|infinity)|nan|na)\s*\z"
 
 
+class Buckets(NamedTuple):
+    """A stored layout: one file per hash bucket of the ``keys``, sorted by them.
+
+    A join on exactly these keys then needs no shuffle of the table. One task reads a whole bucket,
+    so the keys should be close to unique, and ``count`` should grow with the table.
+    """
+
+    count: int
+    keys: tuple[str, ...]
+
+
 def is_parquet(path: str) -> bool:
     """Whether the path names a Parquet table."""
     return path.rstrip("/").endswith(".parquet")
@@ -70,6 +87,8 @@ def read_table(
     if not files.exists(spark, path):
         raise FileNotFoundError(f"no table at {path}")
     if is_parquet(path):
+        if schema is None and (buckets := stored_buckets(spark, path)):
+            return _read_buckets(spark, path, buckets)
         return (spark.read.schema(schema) if schema else spark.read).parquet(path)
     reader = spark.read.options(**CSV_READ_OPTIONS, multiLine=multiline)
     if files.is_folder(spark, path) and files.exists(spark, f"{path}/{_SCHEMA_FILE}"):
@@ -79,6 +98,49 @@ def read_table(
     return reader.csv(path, schema) if schema else _read_untyped_csv(reader, path)
 
 
+def stored_buckets(spark: SparkSession, path: str) -> Buckets | None:
+    """The layout that :func:`write_table` gave a table, if any."""
+    if not files.is_file(spark, f"{path}/{_BUCKETS_FILE}"):
+        return None
+    stored = json.loads(files.read_text(spark, f"{path}/{_BUCKETS_FILE}"))
+    return Buckets(stored["count"], tuple(stored["keys"]))
+
+
+@contextmanager
+def _catalog_name(spark: SparkSession) -> Iterator[str]:
+    """Spark knows buckets only of catalog tables, so a folder is one for just a moment.
+
+    The entry is external, and dropping it leaves the files alone.
+    """
+    name = f"factorloom_{uuid.uuid4().hex}"
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
+def _read_buckets(spark: SparkSession, path: str, buckets: Buckets) -> DataFrame:
+    schema = StructType.fromJson(json.loads(files.read_text(spark, f"{path}/{_SCHEMA_FILE}")))
+    keys = ", ".join(map(quoted, buckets.keys))
+    location = files.absolute(spark, path).replace("\\", "\\\\").replace("'", "\\'")
+    with _catalog_name(spark) as name:
+        spark.sql(
+            f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet CLUSTERED BY ({keys})"
+            f" SORTED BY ({keys}) INTO {buckets.count:d} BUCKETS LOCATION '{location}'"
+        )
+        return spark.table(name)
+
+
+def _write_buckets(df: DataFrame, path: str, buckets: Buckets) -> None:
+    spark, (count, keys) = df.sparkSession, buckets
+    writer = df.repartition(count, *keys).write.bucketBy(count, *keys).sortBy(*keys)
+    with _catalog_name(spark) as name:
+        writer.saveAsTable(name, "parquet", "overwrite", path=files.absolute(spark, path))
+    # Without rows there is no data file to carry the schema.
+    files.publish_text(spark, f"{path}/{_SCHEMA_FILE}", df.schema.json())
+    files.publish_text(spark, f"{path}/{_BUCKETS_FILE}", json.dumps(buckets._asdict()))
+
+
 def _read_untyped_csv(reader: DataFrameReader, path: str) -> DataFrame:
     inferred = reader.csv(path, inferSchema=True)
     texts = [
@@ -100,14 +162,20 @@ def _only_numbers(df: DataFrame, texts: Sequence[str]) -> list[str]:
     return [name for name, count in zip(texts, others) if count == 0]
 
 
-def write_table(df: DataFrame, path: str) -> None:
+def write_table(df: DataFrame, path: str, buckets: Buckets | None = None) -> None:
     """Write a table. Reading it back gives the same values, white space and nulls included.
 
     An earlier table at the path is overwritten. If anything else is there, the write is refused.
+    Parquet may be laid out in ``buckets``, which any later session then reads as such.
     """
     spark = df.sparkSession
+    if buckets and not is_parquet(path):
+        raise ValueError(f"only Parquet can be stored in buckets, not {path}")
     if files.exists(spark, path) and not files.holds_only(spark, path, _TABLE_FILES):
         raise FileExistsError(f"{path} exists and is not just an earlier table")
+    if buckets:
+        _write_buckets(df, path, buckets)
+        return
     if is_parquet(path):
         df.write.mode("overwrite").parquet(path)
         return
