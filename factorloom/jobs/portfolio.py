@@ -7,17 +7,19 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from factorloom.functions.columns import missing_columns
+from factorloom.functions.columns import missing_columns, require_columns
 from factorloom.functions.numeric import null_non_finite
-from factorloom.operators import performance
+from factorloom.operators import attribution, performance
+from factorloom.operators.exposures import cross_sectional_scores
+from factorloom.operators.features import available_factors
 from factorloom.operators.keys import top_per_key
-from factorloom.operators.panel import PANEL_KEY, month_end_lines
+from factorloom.operators.panel import PANEL_KEY, month_end_lines, without_superseded
 from factorloom.operators.portfolio import LEG_SIZE, pooled_portfolio, rebalanced_portfolio
 from factorloom.operators.scoring import predict
-from factorloom.sources.inputs import read_benchmark, read_holdings, read_panel
+from factorloom.sources.inputs import read_benchmark, read_factor_list, read_holdings, read_panel
 from factorloom.sources.models import load_model
 from factorloom.sources.tables import write_table, write_tables
-from factorloom.study import STUDY_PERIOD, Period
+from factorloom.study import STUDY_PERIOD, TARGET, Period
 from factorloom.workspace import cached, scratch_table
 
 log = logging.getLogger(__name__)
@@ -81,3 +83,34 @@ def evaluate_performance(
         metrics = performance.performance_report(returns, benchmark, by)
         wealth = performance.cumulative_excess_returns(returns, benchmark, by)
         write_tables(spark, {output: metrics, cumulative: wealth})
+
+
+def attribute_returns(
+    spark: SparkSession,
+    holdings: str,
+    panel: str,
+    factor_list: str,
+    factor_returns: str,
+    output: str,
+    penalty: float = attribution.PENALTY,
+    period: Period = STUDY_PERIOD,
+) -> None:
+    """Explain every portfolio's return on each date by what the factors paid on that date.
+
+    ``factor_returns`` gets the fit of each date's returns on the standardised factors, over each
+    stock's latest line. ``output`` splits the portfolios' returns into what all stocks earned in
+    common, what the exposures earned, what is left to stock selection, and positions outside the
+    panel.
+    """
+    positions = require_columns(read_holdings(spark, holdings), ["stock_ticker"], holdings)
+    lines = month_end_lines(read_panel(spark, panel, required=[TARGET], reused=True), period)
+    factors = available_factors(lines, read_factor_list(spark, factor_list))
+    kept = [*PANEL_KEY, TARGET]
+    scores = scratch_table(cross_sectional_scores(without_superseded(lines), factors, kept))
+    fits = scratch_table(attribution.fit_factor_returns(scores, penalty))
+    dated = positions.where(period.contains())
+    tables = {
+        factor_returns: attribution.factor_return_table(fits, factors),
+        output: attribution.attribute_returns(dated, scores, fits, ["portfolio_id"]),
+    }
+    write_tables(spark, tables)

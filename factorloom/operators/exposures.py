@@ -27,7 +27,7 @@ def factor_exposures(
     Dates and counts are settled on narrow rows first. A line's z-scores then travel as one array,
     and are only unpacked where a portfolio's positions lie together and add up at once.
     """
-    scores = scratch_table(_cross_sectional_scores(panel, factors))
+    scores = scratch_table(cross_sectional_scores(panel, factors))
     positions = scratch_table(
         join_skewed(holdings.where(is_finite("weight")), scores.drop("z"), PANEL_KEY, "left_semi")
         .groupBy(*by, *PANEL_KEY)
@@ -64,14 +64,21 @@ def factor_exposures(
     )
 
 
-def _cross_sectional_scores(panel: DataFrame, factors: Sequence[str]) -> DataFrame:
-    """Each line's key and an array ``z``, which is 0 for a missing value or a constant factor."""
+def cross_sectional_scores(
+    panel: DataFrame, factors: Sequence[str], keep: Sequence[str] = PANEL_KEY
+) -> DataFrame:
+    """``keep`` and an array ``z``: each factor, mean-filled and standardised within the date.
+
+    A score is 0 for a missing value, and for a factor that does not vary on that date.
+    """
     scalings = F.sort_array(F.collect_list(F.struct("slot", "mean", "scale"))).alias("scalings")
     by_date = fit_scaling(panel, factors, by=["date"]).groupBy("date").agg(scalings)
-    lines = panel.select(*PANEL_KEY, double_array(factors).alias("values"))
+    lines = panel.select(*keep, double_array(factors).alias("values"))
 
     def score(value: Column, scaling: Column) -> Column:
         return or_zero(F.try_divide(finite(value) - scaling["mean"], scaling["scale"]))
 
+    if not factors:
+        return lines.withColumnRenamed("values", "z")
     joined = lines.join(scratch_table(by_date), "date")
-    return joined.select(*PANEL_KEY, F.zip_with("values", "scalings", score).alias("z"))
+    return joined.select(*keep, F.zip_with("values", "scalings", score).alias("z"))

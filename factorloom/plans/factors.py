@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from factorloom.operators import correlations, factor_strategies, features, information
+from factorloom.operators import attribution, correlations, factor_strategies, features, information
+from factorloom.operators.exposures import cross_sectional_scores
 from factorloom.operators.regression import fit_models, ridge
 from factorloom.plans.dataset import Dataset
 from factorloom.sources.models import save_models
 from factorloom.sources.tables import local_table
+from factorloom.study import TARGET
 
 _SCREENED_SCHEMA = (
     "rank_no int, factor string, mi double, coefficient double, intercept double, n_rows long"
@@ -64,3 +66,10 @@ def factor_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate every pair of listed factors, to show which ones repeat each other."""
     data = Dataset(spark, data_dir)
     return correlations.factor_correlations(data.current_lines, data.factors)
+
+
+def monthly_factor_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate what each factor paid in each month, with all other factors held equal."""
+    data = Dataset(spark, data_dir)
+    scores = cross_sectional_scores(data.current_lines, data.factors, keep=["date", TARGET])
+    return attribution.factor_return_table(attribution.fit_factor_returns(scores), data.factors)

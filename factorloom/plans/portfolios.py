@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from factorloom.functions.dates import is_month_end
 from factorloom.functions.numeric import finite
+from factorloom.jobs import portfolio as portfolio_jobs
 from factorloom.operators import exposures, performance, profile, reports, scoring, series
 from factorloom.operators.keys import latest_per_key
 from factorloom.operators.panel import PANEL_KEY, latest_lines
@@ -14,7 +15,7 @@ from factorloom.operators.portfolio import quantile_returns, rebalanced_portfoli
 from factorloom.operators.trading import DEFAULT_RULE
 from factorloom.plans.dataset import BY_PORTFOLIO, Dataset
 from factorloom.plans.models import yearly_ridge_forecasts
-from factorloom.sources.tables import store_table
+from factorloom.sources.tables import read_table, store_table
 from factorloom.study import TARGET
 from factorloom.workspace import materialize
 
@@ -149,3 +150,16 @@ def portfolio_factor_exposures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which factors every portfolio leans on, on average and on its latest date."""
     data = Dataset(spark, data_dir)
     return exposures.factor_exposures(data.holdings, data.current_lines, data.factors, BY_PORTFOLIO)
+
+
+def return_attribution_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the factor returns, and split every portfolio's return on each date by them."""
+    data = Dataset(spark, data_dir)
+    output = data.output("return_attribution.parquet")
+    portfolio_jobs.attribute_returns(
+        spark,
+        *map(data.path, ("holdings", "stock_panel", "factor_catalog")),
+        factor_returns=data.output("factor_returns.parquet"),
+        output=output,
+    )
+    return read_table(spark, output)

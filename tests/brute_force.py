@@ -119,6 +119,14 @@ def fold_errors(x: np.ndarray, y: np.ndarray, **penalty: float) -> np.ndarray:
     return np.array(errors)
 
 
+def factor_returns(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, float, np.ndarray]:
+    """One date's z-scores, and the intercept and slopes of a ridge fit on its finite returns."""
+    z, known = prepare(x)[2], np.isfinite(y)
+    centred = z[known] - z[known].mean(axis=0)
+    slopes = np.linalg.solve(centred.T @ centred + 0.1 * np.eye(z.shape[1]), centred.T @ y[known])
+    return z, np.mean(y[known] - z[known] @ slopes), slopes
+
+
 def neighbour_counts(points: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """From all pairs: each point's k-th neighbour distance, and the closer points on each axis."""
     gaps = np.abs(points[:, :, None] - points[:, None, :])
