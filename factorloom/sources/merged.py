@@ -13,6 +13,7 @@ import json
 import uuid
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -71,8 +72,15 @@ class AppendedTable(_DeliveredTable):
 
     def append(self, delivery: str, rows: DataFrame) -> None:
         """Add new rows, or new versions of rows with at most one for each key."""
+        self.prepare(delivery, rows)()
+
+    def prepare(self, delivery: str, rows: DataFrame) -> Callable[[], None]:
+        """Write what :meth:`append` would, but show it to readers only once the result is called.
+
+        Several tables can so be written at the same time, and still be committed in order.
+        """
         if self.has_merged(delivery):
-            return
+            return lambda: None
         version, last = _latest_commit(self.spark, self.root)
         folders = last["folders"] if last else {}
         added = rows.withColumn(_VERSION, F.lit(version + 1)).to(self._stored_schema)
@@ -82,7 +90,8 @@ class AppendedTable(_DeliveredTable):
         target = f"{_new_folder(version + 1)}/part=0"
         added.hint("rebalance").write.parquet(f"{self.root}/{target}")
         folders[str(version + 1)] = target
-        self._commit(version + 1, delivery, added.schema, key=list(self.key), folders=folders)
+        content = {"key": list(self.key), "folders": folders}
+        return partial(self._commit, version + 1, delivery, added.schema, **content)
 
     @property
     def _stored_schema(self) -> StructType:

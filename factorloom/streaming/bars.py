@@ -2,7 +2,9 @@
 
 A ticker's bars must land in ``bar_id`` order from one delivery to the next. Within a delivery they
 may lie in any files and any order, because a batch takes everything that has landed. A repeat is
-passed over, but a new bar that lands behind one already taken in stops the job.
+passed over, but a new bar that lands behind one already taken in stops the job. With
+``quarantine``, such a stray is counted and set aside in the table's folder ``quarantine`` instead,
+which also lets a stopped job go on.
 
 A decision cannot be taken back, so a bar is accepted only if it is dated after every earlier bar of
 its ticker. Late bars and corrections are dropped.
@@ -10,6 +12,7 @@ its ticker. Late bars and corrections are dropped.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from dataclasses import replace
 from functools import partial
@@ -33,6 +36,8 @@ from factorloom.sources.merged import AppendedTable
 from factorloom.streaming.feeds import Feed, merge_batches
 from factorloom.workspace import cached
 
+log = logging.getLogger(__name__)
+
 ACCOUNT_COLUMNS = (
     "stock_ticker",
     "last_date",
@@ -51,9 +56,12 @@ _ACCOUNT_SCHEMA = (
 )
 _DECISION_SCHEMA = "stock_ticker string, date date, bar_id long, action string, state int"
 _POSITION_SCHEMA = "stock_ticker string, last_date date, state int, last_bar_id long"
+_STRAY_SCHEMA = "stock_ticker string, date date, bar_id long, last_bar_id long"
 _BAR = ("stock_ticker", "date", "bar_id")
 _SIGNALS = ("enter_signal", "exit_signal")
 
+_Writes = list[tuple[AppendedTable, DataFrame]]
+
 
 def positions_stream(
     spark: SparkSession,
@@ -61,23 +69,23 @@ def positions_stream(
     table: str,
     rule: TradingRule = DEFAULT_RULE,
     interval: str | None = None,
+    quarantine: bool = False,
 ) -> StreamingQuery:
     """Append the ``action`` and resulting ``state`` of every accepted bar to a table."""
     decisions = AppendedTable(spark, table, _DECISION_SCHEMA)
     positions = AppendedTable(spark, f"{table}/positions", _POSITION_SCHEMA, BY_TICKER)
 
-    def take_in(name: str, before: DataFrame, new: DataFrame) -> None:
-        with cached(_decide(before, new), eager=False) as decided:
-            decisions.append(name, decided.where(F.col("accepted") == 1))
-            after = decided.groupBy("stock_ticker").agg(
-                F.max("date").alias("last_date"),
-                F.max_by("state", "date").alias("state"),
-                F.max("last_bar_id").alias("last_bar_id"),
-            )
-            positions.append(name, after)
+    def take_in(before: DataFrame, new: DataFrame) -> _Writes:
+        decided = _decide(before, new)
+        after = decided.groupBy("stock_ticker").agg(
+            F.max("date").alias("last_date"),
+            F.max_by("state", "date").alias("state"),
+            F.max("last_bar_id").alias("last_bar_id"),
+        )
+        return [(decisions, decided.where(F.col("accepted") == 1)), (positions, after)]
 
     signals = _signals(spark, bars, rule).select(*_BAR, *_SIGNALS)
-    return _follow(signals, table, positions, take_in, interval)
+    return _follow(signals, table, positions, take_in, interval, quarantine)
 
 
 def account_values_stream(
@@ -86,6 +94,7 @@ def account_values_stream(
     table: str,
     rule: TradingRule = DEFAULT_RULE,
     interval: str | None = None,
+    quarantine: bool = False,
 ) -> StreamingQuery:
     """Keep every ticker's account in a table; ``ACCOUNT_COLUMNS`` are the ones to read.
 
@@ -93,11 +102,11 @@ def account_values_stream(
     """
     accounts = AppendedTable(spark, table, _ACCOUNT_SCHEMA, BY_TICKER)
 
-    def take_in(name: str, before: DataFrame, new: DataFrame) -> None:
-        accounts.append(name, _advance(before, new, rule))
+    def take_in(before: DataFrame, new: DataFrame) -> _Writes:
+        return [(accounts, _advance(before, new, rule))]
 
     signals = _signals(spark, bars, rule).where(has_price()).select(*_BAR, *_SIGNALS, "close")
-    return _follow(signals, table, accounts, take_in, interval)
+    return _follow(signals, table, accounts, take_in, interval, quarantine)
 
 
 def _signals(spark: SparkSession, bars: Feed, rule: TradingRule) -> DataFrame:
@@ -109,44 +118,53 @@ def _follow(
     signals: DataFrame,
     table: str,
     carried: AppendedTable,
-    take_in: Callable[[str, DataFrame, DataFrame], None],
+    take_in: Callable[[DataFrame, DataFrame], _Writes],
     interval: str | None,
+    quarantine: bool,
 ) -> StreamingQuery:
-    """Call ``take_in(name, the tickers' carried rows, their new bars)`` for each batch.
+    """Append what ``take_in(the tickers' carried rows, their new bars)`` gives for each batch.
 
-    It must append to ``carried`` last, so that a replay starts from the same rows. A ledger of all
-    bar ids tells a repeat from a bar out of order; it is read only if a batch holds either.
+    All tables are written at once and committed in order. ``carried`` must come last, so that a
+    replay starts from the same rows. A ledger of all bar ids tells a repeat from a bar out of
+    order; it is read only if a batch holds either.
     """
     spark = signals.sparkSession
     ledger = AppendedTable(spark, f"{table}/bar_ids", "bar_id long")
+    set_aside = AppendedTable(spark, f"{table}/quarantine", _STRAY_SCHEMA, ["bar_id"])
 
     def on_batch(name: str, batch: DataFrame) -> None:
         if carried.has_merged(name):
-            ledger.append(name, batch.distinct())
             return
         before = carried.read(among=batch.select("stock_ticker"))
         marks = before.select("stock_ticker", "last_bar_id")
         behind = F.coalesce(F.col("bar_id") <= F.col("last_bar_id"), F.lit(False))
         with cached(join_skewed(batch.distinct(), marks, BY_TICKER, "left"), eager=False) as bars:
-            _require_repeats(bars.where(behind), ledger)
             new = bars.where(~behind).select(batch.columns)
-            run_together(
-                spark, [partial(ledger.append, name, new), partial(take_in, name, before, new)]
-            )
+            writes = [(ledger, new), *take_in(before, new)]
+            if (strays := _strays(bars.where(behind), ledger, quarantine)) is not None:
+                writes.insert(0, (set_aside, strays))
+            prepared = [partial(target.prepare, name, rows) for target, rows in writes]
+            for commit in run_together(spark, prepared):
+                commit()
 
     return merge_batches(signals, table, on_batch, interval)
 
 
-def _require_repeats(bars: DataFrame, ledger: AppendedTable) -> None:
-    lowest, highest = bars.agg(F.min("bar_id"), F.max("bar_id")).first()
+def _strays(behind: DataFrame, ledger: AppendedTable, allowed: bool) -> DataFrame | None:
+    """The bars that are no repeats, if there are any. Unless they are ``allowed``, that fails."""
+    lowest, highest = behind.agg(F.min("bar_id"), F.max("bar_id")).first()
     if lowest is None:
-        return
+        return None
     known = ledger.read().where(F.col("bar_id").between(lowest, highest))
-    if stray := bars.join(known, "bar_id", "left_anti").first():
-        raise ValueError(
-            f"bar {stray.bar_id} of {stray.stock_ticker!r} landed after bar {stray.last_bar_id};"
-            " deliveries must follow bar_id order"
-        )
+    strays = behind.join(known, "bar_id", "left_anti")
+    count, first = strays.agg(F.count("*"), F.min_by(F.struct("*"), "bar_id")).first()
+    if not count:
+        return None
+    problem = f"bar {first.bar_id} of {first.stock_ticker!r} landed after bar {first.last_bar_id}"
+    if not allowed:
+        raise ValueError(f"{problem}; deliver in bar_id order, or run with quarantine")
+    log.warning("%d bars go to the quarantine; %s", count, problem)
+    return strays
 
 
 def _accepted(carried: DataFrame, bars: DataFrame) -> DataFrame:

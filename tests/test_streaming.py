@@ -124,7 +124,7 @@ def test_a_delivery_of_interleaved_files_is_whole_at_any_batch_size(
 
 
 @pytest.mark.parametrize("job", [bars.positions_stream, bars.account_values_stream])
-def test_a_new_bar_behind_the_mark_stops_the_job(spark, land, target, job):
+def test_a_new_bar_behind_the_mark_stops_the_job_unless_quarantined(spark, land, target, job):
     inbox = land(BARS, bar_rows([(1, 0, 9.0, 1.0), (5, 2, 9.0, 1.0)]))
     job(spark, inbox, target).awaitTermination()
     land(BARS, bar_rows([(1, 0, 9.0, 1.0), (3, 1, 9.0, 1.0)]))
@@ -133,6 +133,12 @@ def test_a_new_bar_behind_the_mark_stops_the_job(spark, land, target, job):
         job(spark, inbox, target).awaitTermination()
     assert rows(read_merged(spark, target)) == before
 
+    land(BARS, bar_rows([(3, 1, 9.0, 1.0), (7, 3, 9.0, -1.0)]))
+    run_with_crash(lambda: job(spark, inbox, target, quarantine=True), target)
+    assert rows(read_merged(spark, f"{target}/quarantine")) == [("A", DATES[1], 3, 5)]
+    assert rows(read_merged(spark, f"{target}/bar_ids")) == [(1,), (5,), (7,)]
+    assert rows(read_merged(spark, target))[-1][:2] == ("A", DATES[3])
+
 
 def test_a_landed_csv_file_with_swapped_columns_stops_the_job(spark, tmp_path, target):
     (tmp_path / "inbox").mkdir()
