@@ -33,12 +33,14 @@ JOBS = (
     sentiment.archive_sentiment,
     sentiment.combine_sentiment,
     sentiment.train_tone_classifier,
+    sentiment.train_phrase_scorer,
     models.select_model,
     models.compare_models,
     models.fit_tree_model,
     models.explain_model,
     portfolio.build_portfolio,
     portfolio.evaluate_performance,
+    portfolio.attribute_returns,
     backtest.build_bars,
     backtest.backtest,
     backtest.backtest_report,

@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from factorloom.functions.dates import is_month_end
 from factorloom.jobs import sentiment as sentiment_jobs
 from factorloom.operators import filings, panel, sentiment, tone
 from factorloom.plans.dataset import Dataset
 from factorloom.sources.tables import read_table, store_table, write_table
-from factorloom.study import TARGET
+from factorloom.study import STUDY_PERIOD, TARGET
 from factorloom.workspace import scratch_table
 
+_TONE_COLUMNS = "url split predicted_label p_negative p_positive p_neutral sentiment".split()
+
 
 def resolve_company_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each panel ticker's company id in its lookup page, and say why if there is none."""
@@ -75,9 +78,25 @@ def train_tone_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     sentiment_jobs.train_tone_classifier(
         spark, data.path("filing_pages"), data.output("tone_classifier.parquet"), scores
     )
-    return read_table(spark, scores).select(
-        "url", "split", "predicted_label", "p_negative", "p_positive", "p_neutral", "sentiment"
+    return read_table(spark, scores).select(_TONE_COLUMNS)
+
+
+def phrase_tone_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn and save a scorer of phrases, and score all filings with it and with one of words.
+
+    Every row repeats the accuracy of both on the held-out pages.
+    """
+    data = Dataset(spark, data_dir)
+    scores, report = data.output("phrase_tone_scores.parquet"), data.output("tone_accuracy.csv")
+    sentiment_jobs.train_phrase_scorer(
+        spark, data.path("filing_pages"), data.output("phrase_scorer.parquet"), scores, report
+    )
+    tested = read_table(spark, report).where(F.col("split") == "test").first()
+    accuracies = (
+        F.lit(tested and tested[name]).cast("double").alias(name)
+        for name in ("phrase_accuracy", "word_accuracy")
     )
+    return read_table(spark, scores).select(*_TONE_COLUMNS, "word_label", *accuracies)
 
 
 def attach_sentiment_exact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,6 +115,15 @@ def attach_sentiment_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     return sentiment.attach_mean_sentiment(lines, data.events, span="month")
 
 
+def attach_latest_filing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each month-end line the sentiment of its ticker's latest filing of the past 90 days."""
+    data, line = Dataset(spark, data_dir), ["line_id", *panel.PANEL_KEY]
+    events = data.events.where(STUDY_PERIOD.contains())
+    scores = events.select("event_id", *panel.PANEL_KEY, "form_type", "sentiment")
+    attached = sentiment.attach_latest_event(data.month_end_lines.select(line), scores)
+    return attached.select(*line, "event_id", "filing_date", "form_type", "age_days", "sentiment")
+
+
 def returns_after_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the trading rule's premise: do returns follow the tone of last month's filings?"""
     data = Dataset(spark, data_dir)

@@ -157,6 +157,15 @@ LEFT JOIN (FROM ({EVENTS}) WHERE isfinite(sentiment)) AS e
 GROUP BY ALL
 """
 
+ATTACH_LATEST_FILING = f"""
+SELECT line_id, l.stock_ticker, l.date, event_id, e.date AS filing_date, form_type,
+       (l.date - e.date)::INT AS age_days, coalesce(e.sentiment, 0) AS sentiment
+FROM ({MONTH_END_LINES}) AS l
+LEFT JOIN (FROM ({EVENTS}) WHERE isfinite(sentiment) AND {IN_STUDY}) AS e
+    ON e.stock_ticker = l.stock_ticker AND l.date - e.date BETWEEN 0 AND 90
+QUALIFY row_number() OVER (PARTITION BY line_id ORDER BY e.date DESC, event_id DESC) = 1
+"""
+
 RETURNS_AFTER_SENTIMENT = f"""
 WITH months AS (
     SELECT stock_ticker, last_day(last_day(e.date) + 1) AS date, round(avg(sentiment), 9) AS score

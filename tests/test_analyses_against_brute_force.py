@@ -294,3 +294,44 @@ def test_research_run_job(run, study):
         "mean_final_value": ends.equity.mean(),
     }
     assert run("research_run_job", "model").to_dict("records") == [approx(expected)]
+
+
+def test_factor_returns_and_attribution(run, study):
+    lines = study.lines[study.lines.date.dt.is_month_end]
+    returns, stocks = [], []
+    for _, day in lines.drop_duplicates(["date", "stock_ticker"], keep="last").groupby("date"):
+        x, y = day[study.factors].to_numpy(), day.stock_exret.to_numpy()
+        if (count := np.isfinite(y).sum()) >= 2:
+            z, intercept, slopes = brute_force.factor_returns(x, y)
+            returns += [(count, value) for value in (intercept, *slopes)]
+            stocks.append(day[["date", "stock_ticker"]].assign(common=intercept, paid=z @ slopes))
+    found = run("monthly_factor_returns", "date", "feature")
+    assert np.allclose(found[["stocks", "factor_return"]], returns, rtol=0, atol=1e-10)
+
+    study.duck.register("stocks", pd.concat(stocks))
+    expected = study.sql("""
+        SELECT count(common + earned), sum(earned), sum(weight * common + 0 * earned),
+               sum(weight * paid + 0 * earned), sum(earned - weight * (common + paid)),
+               sum(earned) FILTER (common IS NULL)
+        FROM (SELECT *, if(isfinite(weight * stock_exret), weight * stock_exret, NULL) AS earned
+              FROM holdings WHERE year(date) BETWEEN 2000 AND 2023)
+        LEFT JOIN stocks USING (date, stock_ticker)
+        GROUP BY portfolio_id, date ORDER BY portfolio_id, date
+    """)
+    found = run("return_attribution_job", "portfolio_id", "date").iloc[:, 2:]
+    assert found.matched_rows.any() and np.allclose(found, expected.fillna(0), rtol=0, atol=1e-9)
+
+
+def test_phrase_tone_job(run, study):
+    found = run("phrase_tone_job", "url")
+    labels = study.sql(
+        "SELECT DISTINCT ON (url) url, tone_label FROM filing_pages WHERE html IS NOT NULL"
+        " ORDER BY url, fetch_id DESC"
+    ).tone_label
+    tested = found.split == "test"
+    guessed = (labels[tested] == labels[found.split == "train"].mode()[0]).mean()
+    for scorer, column in (("phrase", "predicted_label"), ("word", "word_label")):
+        accuracy = (found[column] == labels)[tested].mean()
+        assert found[f"{scorer}_accuracy"].unique() == approx([accuracy])
+        assert accuracy > guessed + 0.25
+    assert np.allclose(found.p_negative + found.p_positive + found.p_neutral, 1)
