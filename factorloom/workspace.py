@@ -6,6 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from factorloom.sources import files
 
 _SETTING = "spark.checkpoint.dir"
+_SCOPE: ContextVar[list[str]] = ContextVar("scratch folders")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -38,14 +40,38 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """Make a new folder in shared storage that lasts until the application ends."""
+    """Make a new folder in shared storage that lasts until its scope or the application ends."""
     folder = f"{shared_folder(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
     filesystem, path = files.resolve(spark, folder)
     filesystem.mkdirs(path)
     filesystem.deleteOnExit(path)
+    _SCOPE.get([]).append(folder)
     return folder
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders that this thread makes within the block as soon as it ends.
+
+    Whatever is to outlive the block must be stored elsewhere by then.
+    """
+    made: list[str] = []
+    outer = _SCOPE.set(made)
+    try:
+        yield
+    finally:
+        _SCOPE.reset(outer)
+        for folder in made:
+            release_scratch(spark, folder)
+
+
+def release_scratch(spark: SparkSession, folder: str) -> None:
+    """Remove a folder ahead of time if :func:`scratch_folder` made it. Any other path is left."""
+    filesystem, path = files.resolve(spark, folder)
+    if filesystem.cancelDeleteOnExit(path):
+        filesystem.delete(path, True)
+
+
 def scratch_table(df: DataFrame, by: str | None = None) -> DataFrame:
     """Like :func:`materialize`, but as Parquet, so that joins are planned on its true size.
 
