@@ -1,26 +1,37 @@
-"""Sorted hash arrays: a table from 64-bit keys to a few integers, in memory-mapped shard files.
+"""Sorted hash arrays: a table from 64-bit keys to a few integers, in memory-mapped files.
 
-A shard sorts its keys by their low 16 bits and then by a fingerprint of the rest. A directory finds
-the few keys with given low bits, so only fingerprints are stored, and a lookup touches about three
-pages. Equal rows of values are stored once. With 32-bit fingerprints and a million keys in a shard,
-an absent key is mistaken for a present one about four times in a billion.
+A task writes one *shard*. It sorts its keys by their low 16 bits and then by a fingerprint of the
+rest. A directory finds the few keys with given low bits, so only fingerprints are stored, and a
+lookup touches about three pages. Equal rows of values are stored once. With 32-bit fingerprints and
+a million keys in a shard, an absent key is mistaken for a present one about four times in a
+billion.
+
+Shards grow in number with the table, so they are packed into a fixed number of *volumes*. A volume
+ends in a list of where each shard's arrays lie, and is searched for all its keys at once. The cost
+of a lookup thus does not depend on the number of shards.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection
+import math
+from collections.abc import Collection, Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from factorloom.llm import ragged, task_files
+from factorloom.llm.corpus import map_batches, stored
 from factorloom.llm.words import combine, scramble
 
-# Linux allows a process 65,530 memory maps by default, and a model has several tables.
-MAPPED_SHARDS = 8192
+VOLUMES = 128
 
 _BUCKETS = 2**16
+# Where a shard's four arrays start, in bytes, and then the size of one item of each.
+_LAYOUT_FIELDS = 8
+_MASKS = np.array([256**size - 1 for size in range(9)], np.uint64).view(np.int64)
 
 
 def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
@@ -28,73 +39,145 @@ def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
     return ((scramble(keys) >> 32) * shards >> 32).astype(np.min_scalar_type(shards))
 
 
+def write_table(entries: DataFrame, prefix: str, shards: int) -> list[int]:
+    """Store distinct keys, the first column, with the other columns. Returns the volumes.
+
+    Every bit of the keys is kept, so none is ever mistaken for another.
+    """
+    key, *values = entries.columns
+
+    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            homes = shard_of(batch[key].to_numpy().view(np.uint64), shards)
+            yield batch.append_column("shard", pa.array(homes.astype(np.int32)))
+
+    def write(rows: pa.Table) -> pa.Table:
+        keys, columns = rows[key].to_numpy().view(np.uint64), [rows[v].to_numpy() for v in values]
+        write_shard(prefix, rows["shard"][0].as_py(), keys, np.stack(columns), whole_keys=True)
+        return rows.select(["shard"]).slice(0, 1)
+
+    schema = ", ".join([*map(" ".join, entries.dtypes), "shard int"])
+    by_shard = map_batches(entries, route, schema).repartitionById(shards, "shard").groupBy("shard")
+    return pack_shards(stored(by_shard.applyInArrow(write, "shard int")), prefix, shards)
+
+
 def write_shard(
     prefix: str, shard: int, keys: np.ndarray, values: np.ndarray, whole_keys: bool = False
 ) -> None:
-    """Store distinct keys and their columns of non-negative ``values``.
+    """Store distinct keys and their columns of non-negative ``values``, as a volume of one shard.
 
-    With ``whole_keys`` the fingerprints keep every bit, and no key is ever mistaken for another.
+    With ``whole_keys`` the fingerprints keep every bit.
     """
     fingerprints = (keys >> 16).astype(np.uint64 if whole_keys else np.uint32)
     order = np.argsort(keys << 48 | fingerprints)
     codes, distinct = pd.factorize(combine(values))
     example = np.empty(len(distinct), np.int64)
     example[codes] = np.arange(len(codes))
-    sizes = np.bincount(keys.astype(np.uint16), minlength=_BUCKETS)
-    arrays = {
-        "directory": ragged.bounds(sizes).astype(np.int32),
-        "fingerprints": fingerprints[order],
-        "codes": codes.astype(np.min_scalar_type(len(distinct)))[order],
-        "values": values[:, example].astype(np.min_scalar_type(values.max())).ravel(),
-    }
-    row = pa.record_batch({name: ragged.to_lists(a, [len(a)]) for name, a in arrays.items()})
-    with task_files.publishing(_file(prefix, shard)) as sink:
-        with pa.ipc.new_file(sink, row.schema) as writer:
-            writer.write_batch(row)
+    arrays = [
+        ragged.bounds(np.bincount(keys.astype(np.uint16), minlength=_BUCKETS)).astype(np.int32),
+        fingerprints[order],
+        codes.astype(np.min_scalar_type(len(distinct)))[order],
+        values[:, example].T.astype(np.min_scalar_type(values.max())),
+    ]
+    aligned = [array.tobytes() + bytes(-array.nbytes % 8) for array in arrays]
+    layout = [*ragged.bounds([*map(len, aligned)])[:-1], *(array.itemsize for array in arrays)]
+    with task_files.publishing(_shard_file(prefix, shard)) as sink:
+        sink.write(b"".join([*aligned, np.array(layout, np.int64).tobytes()]))
+
+
+def pack_shards(written: DataFrame, prefix: str, shards: int) -> list[int]:
+    """Join each written ``shard`` of a stored table into its volume. Returns those volumes."""
+    size = _volume_shards(shards)
+    volumes = written.groupBy(F.expr(f"shard div {size}")).agg(F.collect_list("shard"))
+    volumes = volumes.toDF("volume", "shards")
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                write_volume(prefix, row["volume"], size, row["shards"])
+            yield batch.select(["volume"])
+
+    def clear(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for shard in batch["shards"].flatten().to_pylist():
+                task_files.discard(_shard_file(prefix, shard))
+            yield batch.select(["volume"])
+
+    # The shard files go only once every volume is there, so that any task can be run again.
+    for step in (pack, clear) if size > 1 else ():
+        each_alone = volumes.repartitionById(VOLUMES, F.col("volume").cast("int"))
+        map_batches(each_alone, step, "volume long").collect()
+    return sorted(row.volume for row in volumes.select("volume").collect())
+
+
+def write_volume(prefix: str, volume: int, size: int, shards: Collection[int]) -> None:
+    """Copy these shards end to end into a volume that has room for ``size``."""
+    layouts = np.zeros((size, _LAYOUT_FIELDS), np.int64)
+    with task_files.publishing(_volume_file(prefix, volume)) as sink:
+        for shard in sorted(shards):
+            content = task_files.read_bytes(_shard_file(prefix, shard))
+            layouts[shard % size] = np.frombuffer(content, np.int64)[-_LAYOUT_FIELDS:]
+            layouts[shard % size, : _LAYOUT_FIELDS // 2] += sink.tell()
+            sink.write(content)
+        sink.write(layouts.T.tobytes())
 
 
 class HashArrays:
-    """Reads the shards under a prefix. Each is mapped when a lookup needs it.
+    """Reads the table under a prefix. Each of its ``volumes`` is mapped when a lookup needs it."""
 
-    The first ``MAPPED_SHARDS`` stay mapped, and any others are let go after each lookup.
-    """
-
-    def __init__(self, prefix: str, shards: int, written: Collection[int], columns: int) -> None:
-        self._prefix, self._shards, self._columns = prefix, shards, columns
-        self._written = frozenset(written)
-        self._mapped: dict[int, list[np.ndarray]] = {}
+    def __init__(self, prefix: str, shards: int, volumes: Collection[int], columns: int) -> None:
+        self._shards, self._size, self._columns = shards, _volume_shards(shards), columns
+        name = _volume_file if self._size > 1 else _shard_file
+        self._files = {volume: name(prefix, volume) for volume in volumes}
+        self._mapped: dict[int, np.ndarray] = {}
 
     def lookup(self, keys: np.ndarray) -> np.ndarray:
         """The columns of values for the keys; zeros for a key that is absent."""
-        homes = shard_of(keys, self._shards)
-        order = np.argsort(homes, kind="stable")
-        starts = np.flatnonzero(ragged.run_starts(homes[order]))
+        volumes, places = np.divmod(shard_of(keys, self._shards), self._size)
+        order = np.argsort(volumes.astype(np.uint16), kind="stable")
+        starts = np.flatnonzero(ragged.run_starts(volumes[order]))
         found = np.zeros((len(keys), self._columns), np.int64)
-        for shard, members in zip(homes[order[starts]].tolist(), np.split(order, starts[1:])):
-            if shard in self._written:
-                present, values = self._search(shard, keys[members])
-                found[members[present]] = values.T
+        for volume, members in zip(volumes[order[starts]].tolist(), np.split(order, starts[1:])):
+            if volume in self._files:
+                present, values = self._search(volume, places[members], keys[members])
+                found[members[present]] = values
         return found.T
 
-    def _map(self, shard: int) -> list[np.ndarray]:
-        row = pa.ipc.open_file(task_files.memory_map(_file(self._prefix, shard))).get_batch(0)
-        arrays = [column.values.to_numpy() for column in row.columns]
-        if len(self._mapped) < MAPPED_SHARDS:
-            self._mapped[shard] = arrays
-        return arrays
-
-    def _search(self, shard: int, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        directory, fingerprints, codes, values = self._mapped.get(shard) or self._map(shard)
-        buckets = keys.astype(np.uint16).astype(np.int64)
-        wanted = (keys >> 16).astype(fingerprints.dtype)
-        at, ends = directory[buckets].astype(np.int64), directory[buckets + 1].astype(np.int64)
-        filled, last = at < ends, ends - 1
-        for power in reversed(range(int((ends - at).max()).bit_length())):
+    def _search(
+        self, volume: int, places: np.ndarray, keys: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Which keys the shards at these places of a volume hold, and their rows of values."""
+        if volume not in self._mapped:
+            self._mapped[volume] = np.frombuffer(task_files.memory_map(self._files[volume]), "<i8")
+        data = self._mapped[volume]
+        starts, sizes = data[-_LAYOUT_FIELDS * self._size :].reshape(2, -1, self._size)
+        directory, fingerprints = data.view(np.int32), data.view(f"<u{sizes[1].max()}")
+        places = places.astype(np.int64)
+
+        buckets = (starts[0] // 4)[places] + keys.astype(np.uint16)
+        first = (starts[1] // fingerprints.itemsize)[places]
+        at, last = first + directory[buckets], first + directory[buckets + 1] - 1
+        filled, wanted = (at <= last) & (first > 0), (keys >> 16).astype(fingerprints.dtype)
+        for power in reversed(range(int((last - at).max(initial=0)).bit_length())):
             probe = np.minimum(at + 2**power, last)
             at += (probe - at) * (fingerprints[probe] <= wanted)
-        present = np.flatnonzero(filled & (fingerprints.take(at, mode="clip") == wanted))
-        return present, values.reshape(self._columns, -1).take(codes[at[present]], axis=1)
+        present = np.flatnonzero(filled & (fingerprints[at] == wanted))
+
+        # Shards differ in the sizes of their items, so eight bytes are read and cut down.
+        eight_bytes_at = np.ndarray(data.nbytes - 7, "<i8", data, strides=(1,))
+        (codes, values), (code_size, size) = (a[2:, places[present]] for a in (starts, sizes))
+        rows = eight_bytes_at[codes + (at - first)[present] * code_size] & _MASKS[code_size]
+        cells = values + (rows * self._columns + np.arange(self._columns)[:, None]) * size
+        return present, (eight_bytes_at[cells] & _MASKS[size]).T
+
+
+def _volume_shards(shards: int) -> int:
+    return math.ceil(shards / VOLUMES)
+
+
+def _shard_file(prefix: str, shard: int) -> str:
+    return f"{prefix}-{shard:07d}.shard"
 
 
-def _file(prefix: str, shard: int) -> str:
-    return f"{prefix}-{shard:07d}.arrow"
+def _volume_file(prefix: str, volume: int) -> str:
+    return f"{prefix}-{volume:03d}.volume"

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from factorloom.llm import ngram_counts, ragged, task_files
 from factorloom.llm.corpus import Corpus, map_texts, share
-from factorloom.llm.hash_arrays import HashArrays
+from factorloom.llm.hash_arrays import HashArrays, pack_shards
 from factorloom.llm.words import combine
 from factorloom.sources import files
 
@@ -39,8 +39,9 @@ _SUMMARY_FILE = "model.json"
 class LanguageModel:
     """A model in a folder.
 
-    ``shards`` and ``written`` describe the vocabulary and then each order from 1. ``tallies`` has
-    for each order the sum of its counts, and how many of them are 1, 2, 3, 4 and more.
+    The number of ``shards`` and the ``written`` volumes are given for the vocabulary and then for
+    each order from 1. ``tallies`` has for each order the sum of its counts, and how many of them
+    are 1, 2, 3, 4 and more.
     """
 
     uri: str
@@ -98,11 +99,12 @@ def train_language_model(
     found = ngram_counts.write_ngrams(
         texts, vocabulary, f"{uri}/order", by_order, shard_rows, fan_out
     )
-    one_per_shard, tallies = found.collect(), []
-    for n in by_order:
-        rows = [row for row in one_per_shard if row.n == n]
-        written.append(sorted(row.shard for row in rows))
-        tallies.append([sum(row.tally[column] for row in rows) for column in range(6)])
+    written += [
+        pack_shards(found.where(F.col("n") == n), f"{uri}/order{n}", by_order[n]) for n in by_order
+    ]
+    sums = F.array(*(F.sum(F.col("tally")[column]) for column in range(6)))
+    by_n = dict(found.groupBy("n").agg(sums).collect())
+    tallies = [by_n.get(n, [0] * 6) for n in by_order]
     model = LanguageModel(uri, tokens, size, shards, written, tallies)
     files.publish_text(spark, f"{folder}/{_SUMMARY_FILE}", json.dumps(asdict(model)))
     return model
@@ -112,7 +114,8 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """For every row: ``doc_id``, ``n_tokens``, ``n_known``, and three measures of its text.
 
     ``score`` is its log10 probability under the model, ``perplexity`` is per token, and
-    ``base_score`` is its log10 probability under add-one unigrams, for comparison.
+    ``base_score`` is its log10 probability under add-one unigrams, for comparison. A null or empty
+    text is its end token alone, and repeated rows each get the same result.
     """
     scorer = share(docs.sparkSession, _Scorer(model))
     schema = "n_tokens long, n_known long, base_score double, score double, perplexity double"

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from factorloom.llm import ragged
 from factorloom.llm.corpus import BATCH_BYTES, bounded_batches, map_batches, stored
-from factorloom.llm.hash_arrays import HashArrays, shard_of, write_shard
+from factorloom.llm.hash_arrays import HashArrays, shard_of, write_shard, write_table
 from factorloom.llm.offsets import with_sum_before
 from factorloom.llm.words import combine, split_words
 
@@ -78,25 +78,11 @@ def word_counts(texts: DataFrame) -> DataFrame:
 
 
 def write_vocabulary(counts: DataFrame, prefix: str, shards: int) -> list[int]:
-    """Store each token's id and count under its hash. Returns the shards that hold any."""
-
-    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        for batch in batches:
-            homes = shard_of(batch["token"].to_numpy().view(np.uint64), shards)
-            yield {"shard": homes.astype(np.int32), **dict(zip(batch.column_names, batch.columns))}
-
-    def write(rows: pa.Table) -> pa.Table:
-        values = np.stack([rows["rank"].to_numpy() + _FIRST_WORD_ID, rows["uses"].to_numpy()])
-        keys = rows["token"].to_numpy().view(np.uint64)
-        write_shard(prefix, rows["shard"][0].as_py(), keys, values, whole_keys=True)
-        return rows.select(["shard"]).slice(0, 1)
-
+    """Store each token's id and count under its hash. Returns the volumes that hold any."""
     commonest_first = [F.desc("uses"), "token"]
     ranked = with_sum_before(counts.withColumn("one", F.lit(1)), commonest_first, "one", "rank")
-    routed = map_batches(ranked.drop("one"), route, "shard int, token long, uses long, rank long")
-    by_shard = routed.repartitionById(shards, "shard").groupBy("shard")
-    written = by_shard.applyInArrow(write, "shard int")
-    return sorted(row.shard for row in stored(written).collect())
+    entries = ranked.select("token", (F.col("rank") + _FIRST_WORD_ID).alias("id"), "uses")
+    return write_table(entries, prefix, shards)
 
 
 def write_ngrams(

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import fcntl
 import hashlib
 import os
+import shutil
+import time
 import uuid
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +21,8 @@ from pyspark.sql import SparkSession
 from factorloom.llm import ragged
 from factorloom.sources import files
 
+CACHE_SHARE = 0.5
+
 
 def new_folder(spark: SparkSession, folder: str) -> str:
     """Make an output folder and return its URI. A folder that holds anything is refused."""
@@ -57,18 +63,44 @@ def map_arrays(uri: str) -> dict[str, pa.Array]:
     return {name: row[name].values for name in row.column_names}
 
 
+def discard(uri: str) -> None:
+    """Remove a working file that the running job wrote, unless an earlier attempt already has."""
+    filesystem, path = files.resolve_in_task(uri)
+    with suppress(FileNotFoundError):
+        filesystem.delete_file(path)
+
+
 def memory_map(uri: str) -> pa.Buffer:
     """Map a file that never changes, so that all workers of a machine share its pages.
 
     A file on a mounted file system is mapped where it lies. Any other is first copied into the
-    executor's own folder, once; that copy is only a cache.
+    executor's own folder, once. Those copies are only a cache: beyond ``CACHE_SHARE`` of the disk,
+    the ones that were mapped longest ago make room.
     """
     filesystem, path = files.resolve_in_task(uri)
-    if not isinstance(filesystem, fs.LocalFileSystem):
-        copy = os.path.join(SparkFiles.getRootDirectory(), hashlib.sha256(uri.encode()).hexdigest())
-        if not os.path.exists(copy):
-            with filesystem.open_input_stream(path) as source, publishing(copy) as sink:
+    if isinstance(filesystem, fs.LocalFileSystem):
+        return _mapped(path)
+    cache = Path(SparkFiles.getRootDirectory(), "factorloom-copies").absolute()
+    cache.mkdir(exist_ok=True)
+    copy = cache / f"{hashlib.sha256(uri.encode()).hexdigest()}.copy"
+    with open(cache / "lock", "w") as lock:
+        fcntl.flock(lock, fcntl.LOCK_EX)
+        if not copy.exists():
+            _make_room(cache, filesystem.get_file_info(path).size)
+            with filesystem.open_input_stream(path) as source, publishing(str(copy)) as sink:
                 sink.upload(source)
-        path = copy
+        os.utime(copy, ns=(time.time_ns(),) * 2)
+        return _mapped(str(copy))
+
+
+def _mapped(path: str) -> pa.Buffer:
     with pa.memory_map(path) as source:
         return source.read_buffer()
+
+
+def _make_room(cache: Path, size: int) -> None:
+    room = CACHE_SHARE * shutil.disk_usage(cache).total - size
+    for copy in sorted(cache.glob("*.copy"), key=lambda copy: -copy.stat().st_mtime_ns):
+        room -= copy.stat().st_size
+        if room < 0:
+            copy.unlink()

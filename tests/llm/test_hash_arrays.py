@@ -1,21 +1,22 @@
-from pathlib import Path
-
 import numpy as np
-import pytest
 
 from factorloom.llm import hash_arrays
+from factorloom.llm.hash_arrays import HashArrays, shard_of
 
-MAPS = Path("/proc/self/maps")
 
+def test_any_number_of_shards_is_packed_into_a_few_volumes(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(hash_arrays, "VOLUMES", 3)
+    keys, prefix, shards = np.arange(2000, dtype=np.uint64), f"{tmp_path.as_uri()}/table", 20
+    homes = shard_of(keys, shards).astype(np.int64)
+    # Shards differ in the sizes of their values. Some are empty, and so is the last volume.
+    values = np.stack([keys.astype(np.int64) + 1, 1 << 4 * (homes % 14)])
+    present = (homes % 4 > 0) & (homes < 14) & (keys % 5 > 0)
+    entries = np.vstack([keys.astype(np.int64), values])[:, present].T.tolist()
+    table = spark.createDataFrame(entries, "key long, one long, other long")
+    volumes = hash_arrays.write_table(table, prefix, shards)
+    assert volumes == [0, 1] and len(list(tmp_path.iterdir())) == 2
 
-@pytest.mark.skipif(not MAPS.exists(), reason="only Linux lists the memory maps of a process")
-def test_all_shards_are_searched_with_a_bounded_number_of_maps(tmp_path, monkeypatch):
-    monkeypatch.setattr(hash_arrays, "MAPPED_SHARDS", 3)
-    keys, prefix, shards = np.arange(1000, dtype=np.uint64), f"{tmp_path.as_uri()}/table", 20
-    for shard in range(shards):
-        own = keys[hash_arrays.shard_of(keys, shards) == shard]
-        hash_arrays.write_shard(prefix, shard, own, own[None] + 1)
-    table = hash_arrays.HashArrays(prefix, shards, range(shards), 1)
-    for _ in range(2):
-        assert table.lookup(keys).tolist() == [list(range(1, 1001))]
-    assert MAPS.read_text().count(str(tmp_path)) == 3
+    arrays, searches = HashArrays(prefix, shards, volumes, columns=2), []
+    search = arrays._search
+    monkeypatch.setattr(arrays, "_search", lambda *a: searches.append(a[0]) or search(*a))
+    assert (arrays.lookup(keys) == values * present).all() and searches == volumes
