@@ -1,69 +1,110 @@
 """Exact top-k search among sparse non-negative vectors with a block-max inverted index.
 
-Examples are numbered so that similar ones are neighbours, and cut into blocks. A term's posting
-list records its largest weight in each block. Those maxima bound every score in a block, so a
-search opens blocks from the best bound down, and stops once none can reach the k-th score.
+Examples are numbered so that similar ones are neighbours, and cut into blocks. The posting lists of
+rare terms are short, and are always read whole. Those of common terms are stored block by block,
+with the largest weight in each. A query's products over rare terms and those maxima bound every
+score in a block (Ding and Suel, 2011). A search opens the blocks with the best bounds first, and
+then only those that can still reach the k-th score. Many queries do so together.
 """
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
 
 from factorloom.llm import ragged
 
 _DECIMALS = 9
+_COMMON_SHARE = 1 / 32
+_COMMON_CELLS = 2**24
+_CELLS_AT_ONCE = 2**21
+_FIRST_BLOCKS = 2
+
+
+class SparseRows(NamedTuple):
+    """Sparse vectors: the places and values of all of them, and how many each has."""
+
+    places: np.ndarray
+    values: np.ndarray
+    lengths: np.ndarray
+
+    def of_rows(self, chosen: np.ndarray) -> SparseRows:
+        """Only the rows for which ``chosen`` is true."""
+        entries = np.repeat(chosen, self.lengths)
+        return SparseRows(self.places[entries], self.values[entries], self.lengths[chosen])
 
 
 class BlockMaxIndex:
-    """Indexes examples given as lists of term numbers with their weights."""
-
-    def __init__(
-        self, terms: np.ndarray, weights: np.ndarray, lengths: np.ndarray, block_size: int = 64
-    ) -> None:
-        owners = ragged.owners(lengths)
-        distinctive = weights * np.log(np.count_nonzero(lengths) / np.bincount(terms)[terms])
-        heaviest = np.lexsort((-distinctive, owners))[ragged.run_starts(owners)]
-        self._examples = owners[heaviest[np.lexsort((weights[heaviest], terms[heaviest]))]]
-        self._block_size = block_size
-        slot_of = np.zeros(len(lengths), np.int64)
-        slot_of[self._examples] = np.arange(len(self._examples))
-
-        order = np.lexsort((slot_of[owners], terms))
-        terms, self._slots, self._weights = terms[order], slot_of[owners[order]], weights[order]
-        self._starts = np.flatnonzero(ragged.run_starts(terms, self._slots // block_size))
-        self._sizes = np.diff(self._starts, append=len(terms))
-        self._terms, self._blocks = terms[self._starts], self._slots[self._starts] // block_size
-        self._maxima = np.maximum.reduceat(self._weights, self._starts)
-
-    def search(
-        self, terms: np.ndarray, weights: np.ndarray, k: int
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The ``k`` examples with the largest positive dot products, and those products.
+    """Indexes examples whose places are term numbers below ``terms``."""
+
+    def __init__(self, examples: SparseRows, terms: int, block_size: int = 256) -> None:
+        places, weights, lengths = examples
+        owners, holders = ragged.owners(lengths), np.bincount(places, minlength=terms)
+        blocks = max(-(-len(lengths) // block_size), 1)
+        commonest = np.argsort(-holders, kind="stable")[: _COMMON_CELLS // (blocks * block_size)]
+        common = commonest[holders[commonest] > _COMMON_SHARE * len(lengths)]
+        self._column_of = np.full(terms, -1)
+        self._column_of[common] = np.arange(len(common))
+
+        columns = self._column_of[places]
+        rare, matrix = columns < 0, np.zeros((blocks * block_size, max(len(common), 1)))
+        matrix[owners[~rare], columns[~rare]] = weights[~rare]
+        self._examples = np.lexsort((matrix.max(axis=1), matrix.argmax(axis=1)))
+        self._blocks = matrix[self._examples].reshape(blocks, block_size, -1)
+        self._maxima = self._blocks.max(axis=1).T
+
+        by_term = np.flatnonzero(rare)[np.argsort(places[rare])]
+        self._slots = np.argsort(self._examples).astype(np.int32)[owners[by_term]]
+        self._weights = weights[by_term]
+        self._sizes = holders * (self._column_of < 0)
+        self._starts = ragged.bounds(self._sizes)
+
+    def search(self, queries: SparseRows, k: int) -> SparseRows:
+        """For each query, the ``k`` examples with the largest positive dot products, best first.
 
         Products are rounded to nine decimals, and ties go to the earlier example.
         """
-        first = np.searchsorted(self._terms, terms)
-        spans = np.searchsorted(self._terms, terms, "right") - first
-        entries, factors = ragged.ranges(first, spans), np.repeat(weights, spans)
-        blocks, block_of = np.unique(self._blocks[entries], return_inverse=True)
-        bounds = np.bincount(block_of, factors * self._maxima[entries]).round(_DECIMALS)
-        waiting, wave = np.argsort(-bounds), 4
-        found, scores = np.empty(0, np.int64), np.empty(0)
-        while len(waiting):
-            opened = np.zeros(len(blocks), bool)
-            opened[waiting[:wave]] = True
-            chosen = opened[block_of]
-            more, products = self._score(entries[chosen], factors[chosen])
-            found, scores = np.append(found, more), np.append(scores, products)
-            best = np.lexsort((found, -scores))[:k]
-            found, scores, waiting, wave = found[best], scores[best], waiting[wave:], 4 * wave
-            if len(found) == k:
-                waiting = waiting[bounds[waiting] >= scores[-1]]
-        return found, scores
-
-    def _score(self, entries: np.ndarray, factors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        sizes = self._sizes[entries]
-        postings = ragged.ranges(self._starts[entries], sizes)
-        slots, slot_of = np.unique(self._slots[postings], return_inverse=True)
-        products = np.bincount(slot_of, np.repeat(factors, sizes) * self._weights[postings])
-        return self._examples[slots], products.round(_DECIMALS)
+        terms, weights, lengths = queries
+        work = ragged.sums(self._sizes[terms], lengths) + len(self._examples) + len(self._maxima)
+        edges, found = ragged.bounds(lengths), [(lengths[:0], np.empty(0), lengths[:0])]
+        for run in ragged.stretches(work, _CELLS_AT_ONCE):
+            own = slice(edges[run.start], edges[run.stop])
+            found.append(self._search(SparseRows(terms[own], weights[own], lengths[run]), k))
+        return SparseRows(*map(np.concatenate, zip(*found)))
+
+    def _search(self, queries: SparseRows, k: int) -> SparseRows:
+        terms, weights, lengths = queries
+        askers, sizes, width = ragged.owners(lengths), self._sizes[terms], len(self._examples)
+        postings = ragged.ranges(self._starts[terms], sizes)
+        cells = np.repeat(askers * width, sizes) + self._slots[postings]
+        products = np.repeat(weights, sizes) * self._weights[postings]
+        scores = np.bincount(cells, products, len(lengths) * width).astype(float, copy=False)
+        scores = scores.reshape(len(lengths), *self._blocks.shape[:2])
+
+        columns, common = self._column_of[terms], np.zeros((len(lengths), len(self._maxima)))
+        common[askers[columns >= 0], columns[columns >= 0]] = weights[columns >= 0]
+        bounds = scores.max(axis=2) + common @ self._maxima
+        first = np.argsort(np.argsort(-bounds)) < _FIRST_BLOCKS
+        self._open(first, common, scores)
+        self._open(~first & (bounds >= _least_needed(scores, k)), common, scores)
+
+        scores = scores.reshape(len(lengths), width)
+        askers, slots = np.nonzero(scores >= _least_needed(scores, k))
+        examples, products = self._examples[slots], scores[askers, slots].round(_DECIMALS)
+        counts = np.bincount(askers, minlength=len(lengths))
+        best = np.lexsort((examples, -products, askers))[ragged.ranges(0, counts) < k]
+        return SparseRows(examples[best], products[best], np.minimum(counts, k))
+
+    def _open(self, wanted: np.ndarray, common: np.ndarray, scores: np.ndarray) -> None:
+        """Complete the scores in the blocks that each query wants."""
+        for block in np.flatnonzero(wanted.any(axis=0)):
+            askers = np.flatnonzero(wanted[:, block])
+            scores[askers, block] += common[askers] @ self._blocks[block].T
+
+
+def _least_needed(scores: np.ndarray, k: int) -> np.ndarray:
+    """For each query, a positive score below which nothing can round to one of its best ``k``."""
+    flat = scores.reshape(len(scores), -1)
+    place = max(flat.shape[1] - k, 0)
+    return np.maximum(np.partition(flat, place)[:, [place]] - 10.0**-_DECIMALS, 10.0**-_DECIMALS)

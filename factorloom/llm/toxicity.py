@@ -1,163 +1,169 @@
 """Toxicity by the votes of the nearest labelled examples.
 
-Texts are compared by the exact cosine of their TF-IDF vectors. Over all words, that would mostly
-measure topic and language, so only *telling terms* get a dimension of their own: words that a
-likelihood-ratio test finds far more often in toxic examples (Yang and Pedersen, 1997). One more
-term stands for any word. By it, a long text with one stray telling term lies near the clean
-examples, and a text that is full of them lies near the toxic ones.
-
-Each neighbour votes for its label with its squared cosine. A logistic curve turns the two totals
-into a probability. It is fitted on cross-validated votes, for which terms and neighbours both come
-from other folds than the example's own.
-
-Spark counts the terms of the examples, and document frequencies over the whole corpus. The index
-is bounded by the settings, so it is broadcast and scoring is a narrow map.
+Texts are compared by the exact cosine of their TF-IDF vectors, in which every word is a dimension.
+Left at that, cosines mostly measure topic and language. A term's weight is therefore also
+multiplied by a factor of at least 1 that grows with how well the term separates the labels (Debole
+and Sebastiani, 2003). No term is left out.
+
+Each neighbour votes for its label with its cosine. A logistic curve turns the votes into a
+probability. It is fitted on cross-validated votes, for which the factors and the neighbours both
+come from other folds than the example's own.
+
+Spark counts every term's document frequency over the whole corpus, into files that workers map. The
+examples are a bounded sample, so they are broadcast and scoring is a narrow map.
 """
 
 from __future__ import annotations
 
+import math
 import string
+import warnings
 from collections.abc import Iterator
-from dataclasses import dataclass
-from itertools import pairwise
+from dataclasses import dataclass, replace
+from functools import cached_property
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from factorloom.functions.columns import require_columns
-from factorloom.llm import ragged
-from factorloom.llm.block_max import BlockMaxIndex
+from factorloom.llm import hash_arrays, ragged, task_files
+from factorloom.llm.block_max import BlockMaxIndex, SparseRows
 from factorloom.llm.corpus import (
     BATCH_BYTES,
     Corpus,
     bounded_batches,
-    bounded_sample,
     limit_arrow_batches,
     map_batches,
     map_texts,
+    own_columns,
     share,
     slices,
     stored,
 )
+from factorloom.llm.hash_arrays import HashArrays
 from factorloom.llm.learning import fit_softmax, softmax
 from factorloom.llm.words import WHITE_SPACE, split_words
-from factorloom.operators.keys import broadcast_if_few
+from factorloom.operators.keys import broadcast_if_few, top_per_key
+from factorloom.workspace import scratch_folder
 
 _FOLDS = 3
+# Neighbours whose cosines are only this high give half a verdict, even if they all agree.
+_DOUBT = 0.05
+_SHARD_TERMS = 1_000_000
 _SEPARATORS = WHITE_SPACE + string.punctuation.encode()
 _OTHER_PUNCTUATION = r"[\x{00A0}-\x{00BF}\x{2000}-\x{206F}\x{3000}-\x{3002}]"
-_SCORES = (
-    "score double, evidence array<struct<doc_id:long,examples:long,toxic:double,cosine:double>>"
-)
+_SCORES = "score double, evidence array<struct<doc_id:long,toxic:boolean,cosine:double>>"
 
 
 @dataclass(frozen=True)
 class ToxicitySettings:
     """How the model is fitted.
 
-    At most ``max_examples`` labelled documents are used, chosen by a hash. A term is
-    telling if its G statistic is at least ``least_evidence`` (by default p = 0.001) and it is
-    ``least_lift`` times as common among toxic examples as among clean ones; the best ``max_terms``
-    are kept. Fitting fails rather than build an index of more than ``max_postings`` entries.
+    A term that a text uses ``tf`` times weighs ``(1 + ln tf) * idf * (1 + G) ** emphasis``, where G
+    is the likelihood-ratio statistic of the term and the label. An ``emphasis`` of 0 is plain
+    TF-IDF.
+
+    The examples are a sample of the labelled documents, drawn by a hash of their ids. It holds at
+    most ``max_examples`` documents whose distinct terms add up to at most ``max_postings``. Each
+    label has half of both bounds, and the calibration makes up for the shares that were left out.
     """
 
     neighbours: int = 15
-    max_examples: int = 50_000
-    max_terms: int = 20_000
-    max_postings: int = 5_000_000
-    least_evidence: float = 10.83
-    least_lift: float = 8.0
+    emphasis: float = 0.5
+    max_examples: int = 8000
+    max_postings: int = 4_000_000
 
+    def __post_init__(self) -> None:
+        room = min(self.max_examples, self.max_postings)
+        if self.neighbours < 1 or self.emphasis < 0 or room < 2:
+            raise ValueError("need a neighbour, an emphasis of 0 or more, and room for examples")
 
-@dataclass(frozen=True)
-class _Vectors:
-    """Sparse vectors: the term numbers and values of all of them, and how many each has."""
 
-    terms: np.ndarray
-    values: np.ndarray
-    lengths: np.ndarray
+class _Frequencies(NamedTuple):
+    """How many of the corpus's ``documents`` hold each term."""
 
-    def only(self, keep: np.ndarray) -> _Vectors:
-        """The same rows with only some of their entries."""
-        return _Vectors(self.terms[keep], self.values[keep], ragged.sums(keep, self.lengths))
+    table: HashArrays
+    documents: int
 
-    def of_rows(self, rows: np.ndarray) -> _Vectors:
-        """All other rows are emptied."""
-        return self.only(np.repeat(rows, self.lengths))
+    def idf(self, terms: np.ndarray) -> np.ndarray:
+        return 1 + np.log((1 + self.documents) / (1 + self.table.lookup(terms.view(np.uint64))[0]))
 
-    def weighted(self, idf: np.ndarray) -> _Vectors:
-        """Unit TF-IDF vectors from counts. Terms with a zero ``idf`` fall away."""
-        counts = self.only(idf[self.terms] > 0)
-        values = (1 + np.log(counts.values)) * idf[counts.terms]
-        norms = np.sqrt(ragged.sums(values**2, counts.lengths))
-        return _Vectors(counts.terms, values / np.repeat(norms, counts.lengths), counts.lengths)
 
+class _Examples(NamedTuple):
+    """Labelled texts in order of id. The places of their ``counts`` are positions in ``terms``."""
 
-class _Jury:
-    """Labelled examples that vote on the vectors nearest to them.
+    doc_ids: np.ndarray
+    toxic: np.ndarray
+    terms: np.ndarray
+    counts: SparseRows
 
-    Texts without a telling term all have one vector. The first such example ``stands_for`` them
-    all, and its ``toxic`` share is theirs, so that no arbitrary few decide this largest of ties.
-    """
+    def of_rows(self, chosen: np.ndarray) -> _Examples:
+        counts = self.counts.of_rows(chosen)
+        return _Examples(self.doc_ids[chosen], self.toxic[chosen], self.terms, counts)
 
-    def __init__(self, examples: _Vectors, toxic: np.ndarray, size: int) -> None:
-        plain = np.flatnonzero(examples.lengths == 1)
-        self.toxic, self.stands_for = toxic.astype(float), np.ones(len(toxic), np.int64)
-        self.toxic[plain] = toxic[plain].sum() / max(len(plain), 1)
-        self.stands_for[plain[:1]], self.stands_for[plain[1:]] = len(plain), 0
-        indexed = examples.of_rows(self.stands_for > 0)
-        self._index = BlockMaxIndex(indexed.terms, indexed.values, indexed.lengths)
-        self._size = size
-
-    def nearest(self, queries: _Vectors) -> _Vectors:
-        """For each query, its nearest examples in place of terms, and their cosines as values."""
-        answers, found = {}, [(np.empty(0, np.int64), np.empty(0))]
-        for start, end in pairwise(ragged.bounds(queries.lengths).tolist()):
-            terms, values = queries.terms[start:end], queries.values[start:end]
-            if (key := terms.tobytes() + values.tobytes()) not in answers:
-                examples, cosines = self._index.search(terms, values, self._size)
-                seated = ragged.bounds(self.stands_for[examples])[:-1] < self._size
-                answers[key] = examples[seated], cosines[seated]
-            found.append(answers[key])
-        lengths = np.array([len(examples) for examples, _ in found[1:]], np.int64)
-        return _Vectors(*map(np.concatenate, zip(*found)), lengths)
-
-    def votes(self, nearest: _Vectors) -> np.ndarray:
-        """For each query, the weight of its clean and of its toxic neighbours, from 0 to 1."""
-        free_seats = np.repeat(self._size - nearest.lengths, nearest.lengths)
-        seats = np.minimum(self.stands_for[nearest.terms], 1 + free_seats)
-        weights, toxic = seats * nearest.values**2 / self._size, self.toxic[nearest.terms]
-        sides = [ragged.sums(weights * side, nearest.lengths) for side in (1 - toxic, toxic)]
-        return np.column_stack(sides)
+
+class _Jury:
+    """Indexed examples that vote on the texts nearest to them."""
+
+    def __init__(
+        self, examples: _Examples, frequencies: _Frequencies, settings: ToxicitySettings
+    ) -> None:
+        self._toxic, self._terms = examples.toxic, pd.Index(examples.terms)
+        self._frequencies, self._size = frequencies, settings.neighbours
+        self._factors = (1 + _g_statistics(examples)) ** settings.emphasis
+        vectors = _unit_vectors(examples.counts, frequencies.idf(examples.terms) * self._factors)
+        self._index = BlockMaxIndex(vectors, len(examples.terms))
+
+    def nearest(self, terms: np.ndarray, counts: SparseRows) -> SparseRows:
+        """Each text's nearest examples and their cosines. Terms they lack count in its length."""
+        numbers = self._terms.get_indexer(terms)
+        weights = self._frequencies.idf(terms) * np.append(self._factors, 1)[numbers]
+        places, values, lengths = _unit_vectors(counts, weights)
+        known = numbers[places] >= 0
+        queries = SparseRows(numbers[places[known]], values[known], ragged.sums(known, lengths))
+        return self._index.search(queries, self._size)
+
+    def votes(self, nearest: SparseRows) -> np.ndarray:
+        """For each text: the weight of its clean neighbours, and the toxic ones' share."""
+        voters, cosines, lengths = nearest
+        sides = (cosines * (self._toxic[voters] == label) / self._size for label in (False, True))
+        clean, toxic = (ragged.sums(side, lengths) for side in sides)
+        return np.column_stack([clean, toxic / (clean + toxic + _DOUBT)])
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The telling terms, the indexed examples and the calibration of their votes."""
+    """The examples, the corpus's document frequencies, and the calibration of the votes.
 
-    terms: pd.Index
-    idf: np.ndarray
-    jury: _Jury
-    example_ids: np.ndarray
-    calibration: np.ndarray
+    The frequencies lie in scratch space, so the model lasts as long as the application.
+    """
+
+    examples: _Examples
+    frequencies: _Frequencies
+    settings: ToxicitySettings
+    calibration: np.ndarray | None = None
 
     def judge(self, texts: pa.Array) -> dict:
         """The ``score`` of each text, and its neighbours as ``evidence``, nearest first."""
-        nearest = self.jury.nearest(_term_counts(texts, self.terms).weighted(self.idf))
-        logits = self.jury.votes(nearest) @ self.calibration[:-1] + self.calibration[-1]
+        nearest = self._jury.nearest(*_term_counts(texts))
+        logits = self._jury.votes(nearest) @ self.calibration[:-1] + self.calibration[-1]
         evidence = {
-            "doc_id": self.example_ids[nearest.terms],
-            "examples": self.jury.stands_for[nearest.terms],
-            "toxic": self.jury.toxic[nearest.terms],
+            "doc_id": self.examples.doc_ids[nearest.places],
+            "toxic": self.examples.toxic[nearest.places],
             "cosine": nearest.values,
         }
         scores = softmax(logits, 1)[:, 1]
         return {"score": scores, "evidence": ragged.to_lists(evidence, nearest.lengths)}
 
+    @cached_property
+    def _jury(self) -> _Jury:
+        """Built once in each worker, since the index is much larger than the examples."""
+        return _Jury(self.examples, self.frequencies, self.settings)
+
 
 def fit_toxicity(
     docs: DataFrame, labels: DataFrame, settings: ToxicitySettings = ToxicitySettings()
@@ -165,33 +171,27 @@ def fit_toxicity(
     """Learn from the documents that ``labels`` marks as ``toxic`` (1) or clean (0).
 
     Null ids, null labels and labels without a document are ignored. Equal texts are one example,
-    which is toxic if any of its labels says so. Without toxic examples, every text scores low.
+    which is toxic if any of its labels says so. Without toxic examples every text scores low, and a
+    warning says so.
     """
     texts = Corpus(docs).texts()
-    examples = stored(_examples(texts, labels, settings.max_examples))
-    terms, telling = _telling_terms(examples, settings)
-    idf = _inverse_document_frequencies(texts, terms)
-    labelled, counts = _collect_vectors(examples, terms, settings.max_postings)
-    toxic, folds = labelled["toxic"].to_numpy() == 1, labelled["fold"].to_numpy()
-
-    votes = np.zeros((len(toxic), 2))
-    for fold in range(_FOLDS):
-        vectors = counts.weighted(idf * np.append(telling[:, fold], True))
-        others = _Jury(vectors.of_rows(folds != fold), toxic, settings.neighbours)
-        votes += others.votes(others.nearest(vectors.of_rows(folds == fold)))
+    examples, drawn_shares = _sample(texts, labels, settings)
+    if not examples.toxic.any():
+        warnings.warn("there is no toxic example, so no text will be found toxic", stacklevel=2)
+    model = ToxicityModel(examples, _count_frequencies(texts), settings)
     # One more clean example without votes keeps the curve defined when there are no examples.
-    calibration = fit_softmax(np.vstack([votes, [0, 0]]), np.eye(2)[np.append(toxic, 0)], 0.02)
-    idf = idf * np.append(telling[:, _FOLDS], True)
-    jury = _Jury(counts.weighted(idf), toxic, settings.neighbours)
-    return ToxicityModel(terms, idf, jury, labelled["doc_id"].to_numpy(), calibration)
+    votes = np.vstack([_held_out_votes(docs.sparkSession, model), [0, 0]])
+    calibration = fit_softmax(votes, np.eye(2)[np.append(examples.toxic, 0)], 0.02)
+    calibration[-1] -= np.log(drawn_shares)
+    return replace(model, calibration=calibration)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """For every row: ``doc_id``, the probability ``score`` and the voting examples as ``evidence``.
 
-    The score depends on the text alone. A text without telling terms, such as a null or empty one,
-    gets about the rate of toxicity among such examples. In the evidence, those ``examples`` are one
-    entry under their smallest id, with their ``toxic`` share. Other ties go to the smaller id.
+    The score depends on the text alone, so repeated rows score alike. A text that shares no word
+    with any example, such as a null or empty one, has no evidence and scores low. Of equally near
+    examples, the one with the smaller id votes.
     """
     shared = share(docs.sparkSession, model)
     return map_texts(Corpus(docs).texts(), lambda texts: shared.value.judge(texts), _SCORES)
@@ -210,115 +210,106 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
     return corpus.restore(corpus.rows.where(score(corpus.text) < threshold))
 
 
-def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of every lower-cased word without its punctuation, and the text that holds it."""
+def _term_counts(texts: pa.Array) -> tuple[np.ndarray, SparseRows]:
+    """The hashes of the texts' distinct lower-cased words, and how often each text uses which."""
     plain = pc.replace_substring_regex(pc.utf8_lower(texts), _OTHER_PUNCTUATION, " ")
     words = split_words(plain, _SEPARATORS)
-    return words.hashes().view(np.int64), ragged.owners(words.counts)
+    places, terms = pd.factorize(words.hashes().view(np.int64))
+    pairs, uses = np.unique(ragged.owners(words.counts) << 32 | places, return_counts=True)
+    return terms, SparseRows(pairs & 0xFFFFFFFF, uses, np.bincount(pairs >> 32, None, len(texts)))
 
 
-def _term_counts(texts: pa.Array, terms: pd.Index) -> _Vectors:
-    """The number after the last term stands for any word. Even an empty text holds that once."""
-    hashes, owners = _word_hashes(texts)
-    numbers = terms.get_indexer(hashes)
-    known = numbers >= 0
-    entries = [owners[known] << 32 | numbers[known], np.arange(len(texts)) << 32 | len(terms)]
-    pairs, counts = np.unique(np.concatenate(entries), return_counts=True)
-    lengths = np.bincount(pairs >> 32)
-    counts[np.cumsum(lengths) - 1] = np.maximum(np.bincount(owners, minlength=len(texts)), 1)
-    return _Vectors(pairs & 0xFFFFFFFF, counts, lengths)
+def _unit_vectors(counts: SparseRows, weights: np.ndarray) -> SparseRows:
+    places, uses, lengths = counts
+    values = (1 + np.log(uses)) * weights[places]
+    norms = np.sqrt(ragged.sums(values**2, lengths))
+    return SparseRows(places, values / np.repeat(norms, lengths), lengths)
 
 
-def _examples(texts: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
-    """Distinct labelled texts with ``doc_id``, ``toxic`` and ``fold``."""
-    usable = (
-        require_columns(labels, ["doc_id", "toxic"], "labels")
+def _g_statistics(examples: _Examples) -> np.ndarray:
+    """For each term, how unlikely it is that holding it has nothing to do with the label."""
+    places, _, lengths = examples.counts
+    is_toxic, total = np.repeat(examples.toxic, lengths), np.zeros(len(examples.terms))
+    holders = np.bincount(places, minlength=len(total))
+    for label in (False, True):
+        size = np.count_nonzero(examples.toxic == label)
+        seen = np.bincount(places[is_toxic == label], minlength=len(total))
+        expected = holders * size / max(len(lengths), 1)
+        for count, usual in ((seen, expected), (size - seen, size - expected)):
+            total += count * np.log(np.divide(count, usual, np.ones(len(total)), where=count > 0))
+    return np.maximum(2 * total, 0)
+
+
+def _count_frequencies(texts: DataFrame) -> _Frequencies:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        for batch in bounded_batches(batches, limit=4 * BATCH_BYTES):
+            parts = [_term_counts(part["text"]) for part in bounded_batches([batch])]
+            places, terms = pd.factorize(np.concatenate([terms for terms, _ in parts]))
+            holders = np.concatenate([np.bincount(counts.places) for _, counts in parts])
+            yield {"term": terms, "holders": np.bincount(places, holders).astype(np.int64)}
+
+    spark = texts.sparkSession
+    partial = map_batches(texts.select("text"), count, "term long, holders long")
+    totals = stored(partial.groupBy("term").agg(F.sum("holders").alias("holders")))
+    shards = max(math.ceil(totals.count() / _SHARD_TERMS), 1)
+    prefix = f"{task_files.new_folder(spark, scratch_folder(spark, 'frequencies'))}/terms"
+    volumes = hash_arrays.write_table(totals, prefix, shards)
+    return _Frequencies(HashArrays(prefix, shards, volumes, columns=1), texts.count())
+
+
+def _sample(
+    texts: DataFrame, labels: DataFrame, settings: ToxicitySettings
+) -> tuple[_Examples, np.ndarray]:
+    """The examples, and the share of the clean and of the toxic documents that they stand for."""
+
+    def vectorize(column: pa.Array) -> dict:
+        terms, (places, uses, lengths) = _term_counts(column)
+        lists = {"terms": terms[places], "uses": uses.astype(np.int32)}
+        return {name: ragged.to_lists(values, lengths) for name, values in lists.items()}
+
+    usable = stored(
+        own_columns(labels, ["doc_id", "toxic"], "labels")
         .select(F.col("doc_id").cast("long"), F.col("toxic").cast("int"))
-        .where(F.col("doc_id").isNotNull() & F.col("toxic").isin(0, 1))
+        .where(F.col("toxic").isin(0, 1))
         .groupBy("doc_id")
         .agg(F.max("toxic").alias("toxic"))
         .join(texts.select("doc_id").distinct(), "doc_id")
     )
-    return (
-        texts.join(broadcast_if_few(stored(bounded_sample(usable, limit))), "doc_id")
+    draw = [F.xxhash64("doc_id"), "doc_id"]
+    drawn = stored(top_per_key(usable, ["toxic"], draw, settings.max_examples // 2))
+    distinct = (
+        texts.join(broadcast_if_few(drawn), "doc_id")
         .groupBy("text")
-        .agg(F.min("doc_id").alias("doc_id"), F.max("toxic").alias("toxic"))
-        .withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(_FOLDS)))
-    )
-
-
-def _telling_terms(examples: DataFrame, settings: ToxicitySettings) -> tuple[pd.Index, np.ndarray]:
-    """The terms, and whether each is telling without each fold and, last, with all of them."""
-    cells = [f"cell{cell}" for cell in range(2 * _FOLDS)]
-    by_cell = examples.select("text", (2 * F.col("fold") + F.col("toxic")).alias("cell"))
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        for batch in bounded_batches(batches, limit=2 * BATCH_BYTES):
-            hashes, owners = _word_hashes(batch["text"])
-            codes, terms = pd.factorize(hashes)
-            pairs = np.sort(owners << 32 | codes)
-            pairs = pairs[ragged.run_starts(pairs)]
-            slots = batch["cell"].to_numpy()[pairs >> 32] * len(terms) + (pairs & 0xFFFFFFFF)
-            counts = np.bincount(slots, minlength=len(cells) * len(terms))
-            yield {"term": terms, **dict(zip(cells, np.split(counts, len(cells))))}
-
-    sizes = dict(by_cell.groupBy("cell").count().collect())
-    evidence = []
-    for left_out in range(_FOLDS + 1):
-        used = [fold for fold in range(_FOLDS) if fold != left_out]
-        sides = [[2 * fold + toxic for fold in used] for toxic in (0, 1)]
-        holding = [sum(F.sum(cells[cell]) for cell in side) for side in sides]
-        totals = [sum(sizes.get(cell, 0) for cell in side) for side in sides]
-        lifted = holding[1] * totals[0] > settings.least_lift * holding[0] * totals[1]
-        evidence.append(F.when(lifted, _g_statistic(holding, totals)).otherwise(0.0))
-    best = (
-        map_batches(by_cell, count, ", ".join(f"{name} long" for name in ["term", *cells]))
-        .groupBy("term")
-        .agg(F.array(*evidence).alias("evidence"))
-        .where(F.array_max("evidence") >= settings.least_evidence)
-        .orderBy(F.array_max("evidence").desc(), "term")
-        .limit(settings.max_terms)
-        .toArrow()
+        .agg(F.min("doc_id"), F.max("toxic"), F.size(F.collect_set("doc_id")))
+        .toDF("text", "doc_id", "toxic", "ids")
     )
-    found = pc.list_flatten(best["evidence"]).to_numpy().reshape(-1, _FOLDS + 1)
-    return pd.Index(best["term"].to_numpy()), found >= settings.least_evidence
-
-
-def _g_statistic(holding: list[Column], totals: list[int]) -> Column:
-    """The likelihood-ratio statistic of a term in ``holding`` of each label's ``totals``."""
-    share = F.try_divide(holding[0] + holding[1], F.lit(sum(totals)))
-    cells = [(seen, share * total) for seen, total in zip(holding, totals)]
-    cells += [(total - seen, (1 - share) * total) for seen, total in zip(holding, totals)]
-    parts = (seen * F.log(F.try_divide(seen, expected)) for seen, expected in cells)
-    return 2 * sum(F.coalesce(part, F.lit(0.0)) for part in parts)
-
-
-def _inverse_document_frequencies(texts: DataFrame, terms: pd.Index) -> np.ndarray:
-    """Smoothed, over all documents. The last, which is that of any word, is 1."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        holding = np.zeros(len(terms) + 1, np.int64)
-        for batch in bounded_batches(batches):
-            holding += np.bincount(_term_counts(batch["text"], terms).terms, minlength=len(holding))
-        yield {"slot": np.flatnonzero(holding), "documents": holding[holding > 0]}
-
-    partial = map_batches(texts.select("text"), count, "slot long, documents long")
-    totals = partial.groupBy("slot").agg(F.sum("documents").alias("documents")).toArrow()
-    holding = np.zeros(len(terms) + 1)
-    holding[totals["slot"].to_numpy()] = totals["documents"].to_numpy()
-    return 1 + np.log((1 + holding[-1]) / (1 + holding))
-
-
-def _collect_vectors(examples: DataFrame, terms: pd.Index, limit: int) -> tuple[pa.Table, _Vectors]:
-    def vectorize(texts: pa.Array) -> dict:
-        found = _term_counts(texts, terms)
-        columns = {"terms": found.terms, "uses": found.values}
-        return {name: ragged.to_lists(values, found.lengths) for name, values in columns.items()}
-
-    vectors = stored(map_texts(examples, vectorize, "terms array<long>, uses array<long>"))
-    if (vectors.agg(F.sum(F.size("terms"))).first()[0] or 0) > limit:
-        raise ValueError("the index would exceed max_postings; lower max_examples or max_terms")
-    rows = vectors.orderBy("doc_id", "terms", "uses", "fold").toArrow()
-    numbers, lengths = ragged.from_lists(rows["terms"].combine_chunks())
-    uses = pc.list_flatten(rows["uses"]).to_numpy()
-    return rows, _Vectors(numbers.to_numpy(), uses, lengths)
+    vectors = map_texts(distinct, vectorize, "terms array<long>, uses array<int>")
+    postings = F.sum(F.size("terms")).over(Window.partitionBy("toxic").orderBy(*draw))
+    fitting = vectors.withColumn("fits", postings <= settings.max_postings // 2).where("fits")
+    rows = fitting.toArrow().sort_by("doc_id")
+
+    hashes, lengths = ragged.from_lists(rows["terms"].combine_chunks())
+    places, terms = pd.factorize(hashes.to_numpy())
+    counts = SparseRows(places.astype(np.int32), pc.list_flatten(rows["uses"]).to_numpy(), lengths)
+    toxic, labelled = rows["toxic"].to_numpy(), dict(usable.groupBy("toxic").count().collect())
+    covered = np.bincount(toxic, rows["ids"].to_numpy(), 2)
+    shares = np.array([(covered[label] + 1) / (labelled.get(label, 0) + 1) for label in (0, 1)])
+    return _Examples(rows["doc_id"].to_numpy(), toxic == 1, terms, counts), shares
+
+
+def _held_out_votes(spark: SparkSession, model: ToxicityModel) -> np.ndarray:
+    """The votes that each example gets from those of the other folds. Each fold is one task."""
+    shared = share(spark, model)
+
+    def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        examples = shared.value.examples
+        for fold in (fold for batch in batches for fold in batch["id"].to_pylist()):
+            own = np.arange(len(examples.toxic)) % _FOLDS == fold
+            jury = _Jury(examples.of_rows(~own), shared.value.frequencies, shared.value.settings)
+            votes = jury.votes(jury.nearest(examples.terms, examples.counts.of_rows(own)))
+            yield dict(zip(("no", "clean", "share"), (np.flatnonzero(own), *votes.T)))
+
+    schema = "no long, clean double, share double"
+    found = map_batches(spark.range(0, _FOLDS, 1, _FOLDS), vote, schema).toArrow().sort_by("no")
+    shared.destroy()
+    return np.column_stack([column.to_numpy() for column in found.columns[1:]])

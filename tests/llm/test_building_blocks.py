@@ -1,3 +1,5 @@
+import shutil
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -6,7 +8,7 @@ from hypothesis import strategies as st
 from pyarrow import fs
 
 from factorloom.llm import ragged, task_files, vbyte
-from factorloom.llm.block_max import BlockMaxIndex
+from factorloom.llm.block_max import BlockMaxIndex, SparseRows
 from factorloom.llm.components import connected_components
 from factorloom.llm.hash_arrays import HashArrays, shard_of, write_shard
 from factorloom.llm.offsets import with_sum_before
@@ -55,40 +57,48 @@ def test_hash_arrays_find_exactly_the_stored_keys(tmp_path, whole_keys):
     assert (found == values * np.isin(homes, [0, 2])).all()
 
 
-def test_a_remote_file_is_copied_once_and_then_mapped(tmp_path, monkeypatch):
+def test_remote_files_are_copied_once_into_a_cache_of_bounded_size(tmp_path, monkeypatch):
     (tmp_path / "cache").mkdir()
-    (tmp_path / "model").write_bytes(b"first")
     store = fs.SubTreeFileSystem(str(tmp_path), fs.LocalFileSystem())
     resolve = files.resolve_in_task
-    monkeypatch.setattr(
-        files, "resolve_in_task", lambda u: (store, "model") if u == "far" else resolve(u)
-    )
+    monkeypatch.setattr(files, "resolve_in_task", lambda u: resolve(u) if "/" in u else (store, u))
     monkeypatch.setattr(task_files.SparkFiles, "getRootDirectory", lambda: str(tmp_path / "cache"))
-    assert task_files.memory_map("far").to_pybytes() == b"first"
-    (tmp_path / "model").write_bytes(b"later")
-    assert task_files.memory_map("far").to_pybytes() == b"first"
+    monkeypatch.setattr(task_files, "CACHE_SHARE", 12 / shutil.disk_usage(tmp_path).total)
+
+    def read(names, content):
+        for name in names:
+            (tmp_path / name).write_bytes(content)
+        return [task_files.memory_map(name).to_pybytes() for name in names]
+
+    assert read("ab", b"first") == [b"first", b"first"]
+    assert read("acab", b"later") == [b"first", b"later", b"first", b"later"]
+
+
+def sparse(matrix):
+    return SparseRows(matrix.nonzero()[1], matrix[matrix > 0], (matrix > 0).sum(axis=1))
 
 
 @given(st.integers(0, 999), st.integers(0, 300), st.sampled_from([1, 4, 64]), st.integers(1, 20))
 def test_block_max_search_equals_scoring_every_example(seed, count, block_size, k):
     random = np.random.default_rng(seed)
-    present = random.random((count + 1, 9)) < 0.3
-    query, *others = random.integers(1, 4, present.shape) * present / 4
-    matrix = np.array(others).reshape(count, 9)
-    index = BlockMaxIndex(matrix.nonzero()[1], matrix[matrix > 0], (matrix > 0).sum(1), block_size)
-    found, scores = index.search(query.nonzero()[0], query[query > 0], k)
-    expected = sorted((-score, no) for no, score in enumerate(matrix @ query) if score > 0)[:k]
-    assert list(zip(-scores, found)) == expected
+    shares = np.vstack([np.full((5, 9), 0.3), np.tile([0.3, 0.3, 0.02], (count, 3))])
+    weights = random.integers(1, 4, shares.shape) * (random.random(shares.shape) < shares) / 4
+    queries, matrix = weights[:5], weights[5:]
+    found = BlockMaxIndex(sparse(matrix), 9, block_size).search(sparse(queries), k)
+    expected = [
+        sorted((-score, no) for no, score in enumerate(matrix @ query) if score > 0)[:k]
+        for query in queries
+    ]
+    assert found.lengths.tolist() == [len(best) for best in expected]
+    assert list(zip(-found.values, found.places)) == sum(expected, [])
 
 
 def test_block_max_search_leaves_hopeless_blocks_closed(monkeypatch):
-    index = BlockMaxIndex(np.zeros(6400, int), np.linspace(0.1, 1, 6400), np.ones(6400, int))
-    opened, score = [], index._score
-    monkeypatch.setattr(
-        index, "_score", lambda entries, f: opened.extend(entries) or score(entries, f)
-    )
-    assert index.search(np.array([0]), np.array([1.0]), 2)[0].tolist() == [6399, 6398]
-    assert len(opened) < 10
+    index = BlockMaxIndex(sparse(np.linspace(0.1, 1, 6400)[:, None]), 1, block_size=64)
+    opened, open_blocks = [], index._open
+    monkeypatch.setattr(index, "_open", lambda *a: opened.append(a[0].sum()) or open_blocks(*a))
+    assert index.search(sparse(np.ones((1, 1))), 2).places.tolist() == [6399, 6398]
+    assert sum(opened) < 10
 
 
 @pytest.mark.parametrize("task_links", [20, 10**6])

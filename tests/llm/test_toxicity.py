@@ -1,10 +1,10 @@
 """The rude words here are made up for the tests."""
 
-import math
 from collections import Counter
 from random import Random
 
 import numpy as np
+import pandas as pd
 import pytest
 from pytest import approx
 
@@ -53,30 +53,49 @@ def test_held_out_texts_are_told_apart_with_calibrated_scores(scored):
     assert [no for no in range(800, 1000) if scores[no] >= 0.5] == list(range(800, 1000, 5))
     assert np.mean([scores[no] for no in range(800, 1000)]) == approx(0.2, abs=0.02)
     assert scores[None] > 0.5 and scores[1000] > 0.5
-    assert [scores[no] for no, _ in odd_rows()] == [scores[802]] * 6
+    assert all(scores[no] < 0.1 for no, _ in odd_rows())
+
+
+def plain_evidence(docs, labels, emphasis):
+    """Each document's 15 nearest labelled ones, from dense vectors over the whole vocabulary."""
+    counts = pd.DataFrame([Counter(text.split()) for _, text in docs]).fillna(0).to_numpy()
+    held, toxic = counts[: len(labels)] > 0, np.array(labels) == 1
+    table = np.array([[side.sum(0), (~side).sum(0)] for side in (held[toxic], held[~toxic])])
+    expected = table.sum(0, keepdims=True) * table.sum(1, keepdims=True) / len(labels)
+    g = 2 * (table * np.log(table.clip(1e-9) / expected.clip(1e-9))).sum((0, 1))
+    idf = 1 + np.log((1 + len(docs)) / (1 + (counts > 0).sum(0)))
+    vectors = (counts > 0) * (1 + np.log(counts.clip(1))) * idf * (1 + g) ** emphasis
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    return [
+        [(no, toxic[no], approx(cosines[no])) for no in np.argsort(-cosines, kind="stable")[:15]]
+        for cosines in (vectors @ vectors[: len(labels)].T).round(9)
+    ]
 
 
-def test_evidence_equals_the_cosines_with_all_examples(scored):
-    counts = [Counter(word for word in text.split() if word in RUDE) for _, text in DOCS]
-    holding = Counter(
-        word
-        for found in [*counts, counts[5], ["ölfwit", "snarp"], ["snarp", "zounk"]]
-        for word in found
-    )
-    idf = np.array([1 + math.log((1 + len(DOCS + ODD)) / (1 + holding[word])) for word in RUDE])
-    vectors = np.array([[c[word] and 1 + math.log(c[word]) for word in RUDE] for c in counts]) * idf
-    vectors = np.column_stack([vectors, [1 + math.log(len(text.split())) for _, text in DOCS]])
-    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
-    evidence = {no: found for no, _, found in scored}
-    for no in range(800, 1000):
-        cosines = (vectors[:800] @ vectors[no]).round(9)
-        best = sorted(range(800), key=lambda other: -cosines[other])[:15]
-        # Document 2 is the first of the 620 examples without a rude word.
-        assert evidence[no] == [
-            (other, 620 if other == 2 else 1, other % 5 == 0, approx(cosines[other]))
-            for other in best
-            if counts[other] or other == 2
-        ]
+@pytest.mark.parametrize("emphasis", [0, 0.5])
+def test_evidence_equals_the_cosines_over_all_words_with_all_examples(spark, table, emphasis):
+    docs = [(no, f"{text} {prose(no, 9, 3000)} only{no}") for no, text in DOCS]
+    labels = [int(no % 5 == 0) for no in range(800)]
+    settings = ToxicitySettings(emphasis=emphasis)
+    model = fit_toxicity(corpus(spark, docs), table(LABELS, enumerate(labels)), settings)
+    found = [evidence for *_, evidence in rows(score_toxicity(corpus(spark, docs), model))]
+    assert found == plain_evidence(docs, labels, emphasis)
+
+
+def test_words_that_clean_texts_use_too_are_enough_even_from_a_bounded_sample(spark, table):
+    def text(no):
+        random, share = Random(no), 0.3 if no % 5 == 0 else 0.05
+        words = prose(-no - 1, 60, 300).split()
+        return " ".join(f"h{random.randrange(40)}" if random.random() < share else w for w in words)
+
+    docs = corpus(spark, [(no, text(no)) for no in range(3000)])
+    labels = table(LABELS, [(no, int(no % 5 == 0)) for no in range(2000)])
+    model = fit_toxicity(docs, labels, ToxicitySettings(max_examples=1000, max_postings=50_000))
+    toxic, lengths = model.examples.toxic, model.examples.counts.lengths
+    assert toxic.sum() == 400 and 24_900 < lengths[~toxic].sum() <= 25_000
+    scores = np.array(rows(score_toxicity(docs, model), "doc_id", "score"))[2000:, 1]
+    assert (scores[::5] >= 0.5).mean() >= 0.9 and (scores >= 0.5).mean() <= 0.21
+    assert scores.mean() == approx(0.2, abs=0.02)
 
 
 def test_one_stray_word_does_not_condemn_a_long_text(spark, model):
@@ -97,12 +116,7 @@ def test_the_filter_drops_what_the_scores_reject(spark, model, scored):
 
 @pytest.mark.parametrize("docs", [[], DOCS[:20]])
 def test_without_labels_nothing_is_toxic(spark, table, docs):
-    model = fit_toxicity(corpus(spark, docs), table(LABELS))
+    with pytest.warns(UserWarning, match="no toxic example"):
+        model = fit_toxicity(corpus(spark, docs), table(LABELS))
     found = score_toxicity(corpus(spark, docs), model).collect()
     assert [row.score < 0.5 for row in found] == [True] * len(docs)
-
-
-def test_an_index_beyond_its_bound_is_refused(spark, table):
-    labels = table(LABELS, [(no, int(no % 5 == 0)) for no in range(1000)])
-    with pytest.raises(ValueError, match="max_postings"):
-        fit_toxicity(corpus(spark, DOCS), labels, ToxicitySettings(max_postings=10))
