@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from factorloom.functions.columns import require_columns
 from factorloom.llm import ragged
+from factorloom.operators.keys import broadcast_if_few
 from factorloom.session import configured
 from factorloom.workspace import scratch_folder
 
@@ -31,6 +32,7 @@ class Corpus:
         self.rows = docs.toDF(*(f"_c{place}" for place in range(len(self._names))))
         self.doc_id = self.column("doc_id").cast("long")
         self.text = valid_text(self.column("text"))
+        self.text_key = F.xxhash64(self.text)
 
     def column(self, name: str) -> Column:
         """The first column of the documents that has exactly this name."""
@@ -40,6 +42,27 @@ class Corpus:
         """Only ``doc_id`` and ``text``, which is never null."""
         return self.rows.select(self.doc_id.alias("doc_id"), self.text.alias("text"))
 
+    def is_row(self) -> Column:
+        """A join condition for a table that names rows by ``doc_id`` and ``text_key``."""
+        return self.doc_id.eqNullSafe(F.col("doc_id")) & (self.text_key == F.col("text_key"))
+
+    def keeping(self, verdicts: DataFrame) -> DataFrame:
+        """The documents, given a verdict on some of them: ``doc_id``, ``text_key`` and ``stays``.
+
+        Rows without a verdict stay. Of rows that agree in id and text, one stays if any is to. As
+        long as few rows go, the others are filtered where they lie.
+        """
+        exceptions = stored(
+            verdicts.groupBy("doc_id", "text_key")
+            .agg(F.bool_or("stays").alias("stays"), F.count("*").alias("count"))
+            .where(~F.col("stays") | (F.col("count") > 1))
+        )
+        judged = self.rows.join(broadcast_if_few(exceptions), self.is_row(), "left")
+        kept = judged.where(F.col("stays").isNull())
+        if not exceptions.where("stays").isEmpty():
+            kept = kept.union(judged.where("stays").dropDuplicates(["doc_id", "text_key"]))
+        return self.restore(kept)
+
     def restore(self, rows: DataFrame) -> DataFrame:
         """Rows derived from :attr:`rows`, with the documents' own columns and nothing else."""
         return rows.select(*self.rows.columns).toDF(*self._names)
@@ -107,10 +130,10 @@ def limit_arrow_batches(spark: SparkSession) -> None:
         spark.conf.set(_ARROW_BYTES, str(8_000_000))
 
 
-def stored(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into a table in the shared folder, and free the shuffles behind it."""
+def stored(df: DataFrame, path: str | None = None) -> DataFrame:
+    """Compute ``df`` once into a new table, by default in scratch space, and free its shuffles."""
     spark = df.sparkSession
-    path = f"{scratch_folder(spark, 'corpus')}/rows.parquet"
+    path = path or f"{scratch_folder(spark, 'corpus')}/rows.parquet"
     with configured(spark, {_RELEASE_SHUFFLES: "true"}):
         df.write.parquet(path, compression="zstd")
     return spark.read.schema(df.schema).parquet(path)

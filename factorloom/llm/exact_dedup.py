@@ -28,18 +28,11 @@ def mark_exact_duplicates(docs: DataFrame, counters: int = COUNTERS) -> DataFram
     row of each group is kept, even if rows repeat: one with the largest ``doc_id``, where null is
     the smallest. ``counters``, from 2 to 10,000, bounds the broadcast and never changes the result.
     """
-    digests = _digests(Corpus(docs))
-    routed = digests.join(F.broadcast(heavy_hitters(digests, counters)), "text_sha256", "left")
-    group = Window.partitionBy("text_sha256")
-    frequent = routed.where(F.col("winner").isNotNull())
-    ordinary = routed.where(F.col("winner").isNull()).withColumns(
-        {"winner": F.max(_entry()).over(group), "group_size": F.count("*").over(group)}
-    )
-    return frequent.unionByName(ordinary).select(
+    return _judged(Corpus(docs), counters).select(
         "doc_id",
         F.col("winner.doc_id").alias("keep_id"),
         "group_size",
-        (F.col("row_id") == F.col("winner.row_id")).alias("kept"),
+        F.col("stays").alias("kept"),
         "text_sha256",
     )
 
@@ -47,15 +40,7 @@ def mark_exact_duplicates(docs: DataFrame, counters: int = COUNTERS) -> DataFram
 def drop_exact_duplicates(docs: DataFrame, counters: int = COUNTERS) -> DataFrame:
     """The rows that :func:`mark_exact_duplicates` keeps, with all their columns."""
     corpus = Corpus(docs)
-    winners = F.broadcast(heavy_hitters(_digests(corpus), counters))
-    place = F.row_number().over(Window.partitionBy("text_sha256").orderBy(corpus.doc_id.desc()))
-    return corpus.restore(
-        corpus.rows.withColumn("text_sha256", text_digest(corpus.text))
-        .join(winners, "text_sha256", "left")
-        .where(F.col("winner").isNull() | corpus.doc_id.eqNullSafe(F.col("winner.doc_id")))
-        .withColumn("place", place)
-        .where(F.col("place") == 1)
-    )
+    return corpus.keeping(_judged(corpus, counters))
 
 
 def heavy_hitters(digests: DataFrame, counters: int) -> DataFrame:
@@ -78,14 +63,24 @@ def heavy_hitters(digests: DataFrame, counters: int) -> DataFrame:
     )
 
 
-def _digests(corpus: Corpus) -> DataFrame:
-    return stored(
-        corpus.texts().select(
-            "doc_id",
+def _judged(corpus: Corpus, counters: int) -> DataFrame:
+    """Every row's digest, its group's ``winner`` and size, and whether it ``stays``."""
+    digests = stored(
+        corpus.rows.select(
+            corpus.doc_id.alias("doc_id"),
+            corpus.text_key.alias("text_key"),
             F.monotonically_increasing_id().alias("row_id"),
-            text_digest(F.col("text")).alias("text_sha256"),
+            text_digest(corpus.text).alias("text_sha256"),
         )
     )
+    routed = digests.join(F.broadcast(heavy_hitters(digests, counters)), "text_sha256", "left")
+    group = Window.partitionBy("text_sha256")
+    frequent = routed.where(F.col("winner").isNotNull())
+    ordinary = routed.where(F.col("winner").isNull()).withColumns(
+        {"winner": F.max(_entry()).over(group), "group_size": F.count("*").over(group)}
+    )
+    stays = F.col("row_id") == F.col("winner.row_id")
+    return frequent.unionByName(ordinary).withColumn("stays", stays)
 
 
 def _entry() -> Column:

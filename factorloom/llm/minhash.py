@@ -102,14 +102,15 @@ class MinHash:
         agreeing = sum(tail <= self.miss_rate for tail in accumulate(map(math.exp, logs)))
         return self._corrected(agreeing - 0.5)
 
-    def is_link(self, one: np.ndarray, other: np.ndarray) -> bool:
-        """Whether two full sets reach the threshold. Integers decide a pair that is right on it."""
-        common, (numerator, denominator) = len(np.intersect1d(one, other, True)), self._ratio
-        return common * denominator >= (len(one) + len(other) - common) * numerator
+    def are_links(self, common: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+        """Whether sets of these sizes with so much in common reach the threshold."""
+        part, whole = self.ratio
+        return common * whole >= (one + other - common) * part
 
     @cached_property
-    def _ratio(self) -> tuple[int, int]:
-        return Fraction(str(self.threshold)).as_integer_ratio()
+    def ratio(self) -> tuple[int, int]:
+        """The threshold as a fraction, so that integers decide a pair that is right on it."""
+        return Fraction(str(self.threshold)).limit_denominator(10**6).as_integer_ratio()
 
     def _corrected(self, agreeing: np.ndarray | float) -> np.ndarray | float:
         chance = 2.0**-self.bits

@@ -8,6 +8,10 @@ compared with one central member, which joins a crowd of near copies in linear w
 only members that are still in different components are compared, so that no link which could
 change a component is passed over.
 
+Pages from one template can crowd a bucket without ever being linked. The members of such buckets
+are dealt out anew by their rarest shingles, of which any two linked sets must share one (Xiao and
+others, 2008). That filter is exact, and it parts texts that only have their template in common.
+
 Comparisons happen in *tiles* of bounded size, and no pair ever leaves one. Screening only names
 the nodes whose texts must meet, and confirming only names links that join two components.
 """
@@ -15,17 +19,20 @@ the nodes whose texts must meet, and confirming only names links that join two c
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import chain
+from functools import partial
+from itertools import chain, pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from factorloom.llm import ragged
 from factorloom.llm.components import connected_components, relabel
 from factorloom.llm.corpus import Corpus, bounded_batches, map_batches, map_texts, stored
 from factorloom.llm.minhash import SKETCH_SCHEMA, MinHash
+from factorloom.llm.overlaps import SetIndex
 from factorloom.operators.keys import broadcast_if_few, join_skewed
 
 TILE_NODES = 256
@@ -63,18 +70,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One row with the smallest id from each component, and every row without words."""
     corpus = Corpus(docs)
-    exceptions = stored(
-        _components(corpus, minhash, tile_nodes)
-        .where(F.col("n_shingles") > 0)
-        .groupBy("doc_id", "text_key", (_identity() == F.col("keeper")).alias("stays"))
-        .count()
-        .where(~F.col("stays") | (F.col("count") > 1))
-    )
-    judged = corpus.rows.join(broadcast_if_few(exceptions), _is_row(corpus), "left")
-    kept = judged.where(F.col("stays").isNull())
-    if not exceptions.where("stays").isEmpty():
-        kept = kept.union(judged.where("stays").dropDuplicates(["doc_id", "text_key"]))
-    return corpus.restore(kept)
+    with_words = _components(corpus, minhash, tile_nodes).where(F.col("n_shingles") > 0)
+    return corpus.keeping(with_words.withColumn("stays", _identity() == F.col("keeper")))
 
 
 def _identity() -> Column:
@@ -82,11 +79,6 @@ def _identity() -> Column:
     return F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "text_key")
 
 
-def _is_row(corpus: Corpus) -> Column:
-    same_text = F.xxhash64(corpus.text) == F.col("text_key")
-    return corpus.doc_id.eqNullSafe(F.col("doc_id")) & same_text
-
-
 def _components(corpus: Corpus, minhash: MinHash, tile_nodes: int) -> DataFrame:
     """Every row's ``doc_id``, ``text_key`` and ``n_shingles``, and its component's ``keeper``."""
     keyed = corpus.texts().withColumn("text_key", F.xxhash64("text"))
@@ -101,11 +93,12 @@ def _components(corpus: Corpus, minhash: MinHash, tile_nodes: int) -> DataFrame:
     members = stored(_candidates(nodes).withColumn("component", F.col("node")))
     wanted = members.select("node", "first.doc_id", "first.text_key")
     texts = stored(
-        corpus.rows.join(broadcast_if_few(wanted), _is_row(corpus))
+        corpus.rows.join(broadcast_if_few(wanted), corpus.is_row())
         .select("node", corpus.text.alias("text"))
         .dropDuplicates(["node"])
     )
-    for choose_visitors in (_centres, _strays):
+    strays = partial(_strays, texts=texts, minhash=minhash, crowd=tile_nodes)
+    for choose_visitors in (_centres, strays):
         meetings = stored(_screened(choose_visitors(members), minhash, tile_nodes))
         links = _confirmed(meetings, texts, minhash, tile_nodes)
         members = stored(relabel(members, "component", connected_components(links)))
@@ -149,19 +142,74 @@ def _centres(members: DataFrame) -> DataFrame:
     return joined.withColumns({"visitor": F.col("node") == centre, "family": centre})
 
 
-def _strays(members: DataFrame) -> DataFrame:
-    """The entries of buckets that are still divided. Those outside its largest component visit."""
-    entries = members.withColumn("bucket", F.explode("buckets"))
-    buckets = (
+def _strays(members: DataFrame, texts: DataFrame, minhash: MinHash, crowd: int) -> DataFrame:
+    """The entries of buckets that are still divided.
+
+    A bucket with more than a ``crowd`` of visitors gives way to buckets of rare shingles.
+    """
+    banded = members.withColumn("bucket", F.explode("buckets")).withColumn("leads", F.lit(True))
+    buckets = stored(_divided_buckets(banded).where(F.col("hosts") > 2))
+    crowded = buckets.where(F.col("visitors") > crowd)
+    entries = _with_visitors(banded, buckets.where(F.col("visitors") <= crowd))
+    if crowded.isEmpty():
+        return entries
+    nodes = join_skewed(banded, crowded, ["bucket"], "left_semi").select("node").distinct()
+    rare = _rare_shingles(texts.join(nodes, "node"), minhash)
+    rare = stored(rare.join(members.select("node", "component"), "node"))
+    dealt = stored(_with_visitors(rare, _divided_buckets(rare)))
+    family = F.max(F.struct("hosts", "bucket"))["bucket"].alias("family")
+    families = dealt.groupBy("node").agg(family).join(members.select(_SKETCH), "node")
+    sketched = dealt.drop("component").join(families, "node")
+    return entries.unionByName(sketched, allowMissingColumns=True)
+
+
+def _rare_shingles(texts: DataFrame, minhash: MinHash) -> DataFrame:
+    """The shingles, as ``bucket``, that could be the rarest one that a node shares with a link.
+
+    From that shingle on, a set must still hold all that the two have in common. That is at least
+    the threshold's share of either set, and a larger share of the smaller set, whose shingle
+    ``leads``.
+    """
+
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        for batch in bounded_batches(batches):
+            shingles, sizes = minhash.shingle_sets(batch["text"])
+            nodes, totals = (np.repeat(each, sizes) for each in (batch["node"].to_numpy(), sizes))
+            yield {"node": nodes, "total": totals, "bucket": shingles.view(np.int64)}
+
+    shingles = map_batches(texts, listed, "node long, total long, bucket long")
+    shared = shingles.groupBy("bucket").count().where(F.col("count") > 1)
+    commonest_first = Window.partitionBy("node").orderBy(F.desc("count"), "bucket")
+    left, total, (part, whole) = F.col("left"), F.col("total"), minhash.ratio
+    return (
+        join_skewed(shingles, shared, ["bucket"], "inner")
+        .withColumn("left", F.row_number().over(commonest_first).cast("long"))
+        .where(left * whole >= total * part)
+        .select("node", "bucket", (left * (whole + part) >= 2 * total * part).alias("leads"))
+    )
+
+
+def _divided_buckets(entries: DataFrame) -> DataFrame:
+    """The buckets in which a link could still join two components.
+
+    Such a link has an end outside the bucket's ``main`` component, and an end that leads. Whichever
+    of these two groups is smaller does the visiting.
+    """
+    main = F.max(F.struct("count", "component")).alias("main")
+    return (
         entries.groupBy("bucket", "component")
-        .count()
+        .agg(F.count("*").alias("count"), F.count_if("leads").alias("leaders"))
         .groupBy("bucket")
-        .agg(F.sum("count").alias("hosts"), F.max(F.struct("count", "component")).alias("main"))
-        .withColumn("visitors", F.col("hosts") - F.col("main.count"))
-        .where((F.col("visitors") > 0) & (F.col("hosts") > 2))
+        .agg(F.sum("count").alias("hosts"), F.sum("leaders").alias("leaders"), main)
+        .withColumn("visitors", F.least(F.col("hosts") - F.col("main.count"), "leaders"))
+        .where(F.col("visitors") > 0)
     )
-    joined = join_skewed(entries, buckets, ["bucket"], "inner")
-    return joined.withColumn("visitor", F.col("component") != F.col("main.component"))
+
+
+def _with_visitors(entries: DataFrame, buckets: DataFrame) -> DataFrame:
+    is_stray = F.col("component") != F.col("main.component")
+    visitor = F.when(F.col("visitors") == F.col("leaders"), F.col("leads")).otherwise(is_stray)
+    return join_skewed(entries, buckets, ["bucket"], "inner").withColumn("visitor", visitor)
 
 
 def _in_tiles(rows: DataFrame, group: str, size: int) -> DataFrame:
@@ -230,49 +278,57 @@ def _confirmed(
     tiled = _in_tiles(join_skewed(meetings, families, ["family"], "inner"), "family", tile_nodes)
     in_order = (
         join_skewed(tiled, texts, ["node"], "inner")
-        .select("tile", "visitor", "component", "signature", "text")
+        .select("tile", "visitor", "component", "text")
         .repartition("tile")
         .sortWithinPartitions("tile", "visitor")
     )
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        current, hosts = None, None
+        current, arrived, hosts = None, [], None
         for batch in bounded_batches(batches):
-            shingles, sizes = minhash.shingle_sets(batch["text"])
-            keys = (batch[name].to_pylist() for name in ("tile", "visitor", "component"))
-            sketches = _signatures(batch["signature"]), np.split(shingles, np.cumsum(sizes))
             links = []
-            for tile, visits, *member in zip(*keys, *sketches):
+            for tile, visits, nodes in _runs(batch, minhash):
                 if tile != current:
-                    current, hosts = tile, _Hosts(minhash)
-                if visits:
-                    links += hosts.links_of(*member)
-                else:
-                    hosts.members.append(member)
+                    current, arrived, hosts = tile, [], None
+                if not visits:
+                    arrived.append(nodes)
+                elif arrived:
+                    hosts = hosts or _Hosts(_Nodes(*map(np.concatenate, zip(*arrived))), minhash)
+                    links += hosts.links_of(nodes)
             yield dict(zip("ab", np.array(links, np.int64).reshape(-1, 2).T))
 
     return map_batches(in_order, confirm, "a long, b long")
 
 
+class _Nodes(NamedTuple):
+    components: np.ndarray
+    shingles: np.ndarray
+    sizes: np.ndarray
+
+
+def _runs(batch: pa.RecordBatch, minhash: MinHash) -> Iterator[tuple[int, bool, _Nodes]]:
+    """Each run of a tile's hosts or visitors."""
+    shingles, sizes = minhash.shingle_sets(batch["text"])
+    tiles, visits, components = (np.asarray(batch[c]) for c in ("tile", "visitor", "component"))
+    edges = ragged.bounds(sizes)
+    for start, end in pairwise([*np.flatnonzero(ragged.run_starts(tiles, visits)), len(batch)]):
+        own = shingles[edges[start] : edges[end]]
+        yield tiles[start], visits[start], _Nodes(components[start:end], own, sizes[start:end])
+
+
 class _Hosts:
-    """The component, signature and set of each host of a tile, and the components joined there."""
-
-    def __init__(self, minhash: MinHash) -> None:
-        self.members: list[list] = []
-        self._minhash, self._joined = minhash, {}
-
-    def links_of(self, own: int, signature: np.ndarray, shingles: np.ndarray) -> Iterator[tuple]:
-        """A visitor's links to components that this tile has not yet joined to its own."""
-        signatures = np.array([member[1] for member in self.members], np.uint64)
-        estimates = self._minhash.estimate(signatures.reshape(-1, len(signature)), signature)
-        for no in np.flatnonzero(estimates >= self._minhash.least_estimate):
-            other, _, theirs = self.members[no]
-            if self._root(own) != self._root(other) and self._minhash.is_link(shingles, theirs):
-                self._joined[self._root(other)] = self._root(own)
-                yield own, other
-
-    def _root(self, component: int) -> int:
-        while (parent := self._joined.get(component, component)) != component:
-            self._joined[component] = self._joined.get(parent, parent)
-            component = parent
-        return component
+    """The indexed sets of a tile's hosts, and the component that each is by now known to be in."""
+
+    def __init__(self, nodes: _Nodes, minhash: MinHash) -> None:
+        self._components, self._sizes, self._minhash = nodes.components, nodes.sizes, minhash
+        self._sets = SetIndex(nodes.shingles, nodes.sizes)
+
+    def links_of(self, visitors: _Nodes) -> Iterator[tuple[int, int]]:
+        """One link from each visitor to every group of hosts that it reaches."""
+        overlaps = self._sets.overlaps(visitors.shingles, visitors.sizes)
+        linked = self._minhash.are_links(overlaps, visitors.sizes[:, None], self._sizes)
+        for visitor in np.flatnonzero(linked.any(axis=1)):
+            own = visitors.components[visitor]
+            reached = np.unique(self._components[linked[visitor]])
+            self._components[np.isin(self._components, reached)] = own
+            yield from ((own, other) for other in reached if other != own)

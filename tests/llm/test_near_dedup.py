@@ -6,6 +6,7 @@ import pyarrow as pa
 import pytest
 from pytest import approx
 
+from factorloom.llm import near_dedup
 from factorloom.llm.minhash import MinHash
 from factorloom.llm.near_dedup import drop_near_duplicates, mark_near_duplicates
 from tests.llm.support import CLASHING, corpus, odd_rows, prose, words
@@ -53,6 +54,20 @@ def test_components_equal_a_comparison_of_all_pairs(spark):
     assert rows(marked) == brute_force(docs, 4)
 
 
+def test_pages_of_one_template_are_parted_without_meeting(spark, monkeypatch):
+    template = prose(1, 177)
+    texts = [f"{template} {prose(seed, 23)}" for seed in range(100, 400)]
+    # One more word in common, or a shorter ending, brings a pair up to the threshold.
+    texts += [f"{template} {prose(seed, 2)} {prose(-seed - 999, 21)}" for seed in range(100, 110)]
+    texts += [f"{prose(1, 150)} {prose(2, count)}" for count in (9, 45, 49)]
+    met, confirm = [], near_dedup._confirmed
+    monkeypatch.setattr(near_dedup, "_confirmed", lambda *a: met.append(a[0]) or confirm(*a))
+    docs = list(enumerate(texts))
+    found = rows(mark_near_duplicates(corpus(spark, docs), MinHash(shingle_words=4), tile_nodes=8))
+    assert found == brute_force(docs, 4) and sum(not row[3] for row in found) == 12
+    assert met[1].count() < 100
+
+
 REPEATS = [
     *[(1, prose(1, 90)), (1, prose(1, 90)), (1, prose(1, 91)), (None, prose(1, 92))],
     *[(2, prose(1, 93)), (2, prose(2, 90)), (None, prose(3, 90)), (None, prose(3, 91))],
