@@ -5,12 +5,12 @@ exponential key, divided by its quality weight. Documents are sorted by key with
 their sizes are summed until the budget is spent, which is weighted sampling without replacement.
 
 The sort is by ranges of (source, key), so a dominant source spreads over many tasks. Its outcome is
-one cut-off key per source; that is broadcast, and no text is ever shuffled.
+one cut-off key per source; that is broadcast, and no text is shuffled unless its row is repeated.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from itertools import accumulate, cycle
@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 from factorloom.llm.corpus import Corpus, stored
 from factorloom.llm.offsets import with_sum_before
 from factorloom.llm.words import WORD_PATTERN
+from factorloom.operators.keys import broadcast_if_few, join_skewed
+from factorloom.operators.ordering import number_rows
 from factorloom.sources.tables import local_table
 
 MAX_SOURCES = 1_000_000
@@ -53,23 +55,21 @@ def allot(docs: DataFrame, recipe: Recipe) -> DataFrame:
     """For every row: ``doc_id``, ``size``, ``source_size``, ``target``, ``taken`` and ``copies``.
 
     Documents are taken whole, so a source misses its target by at most half of the document at its
-    cut-off. Keys depend only on the seed, the id and the text: reruns agree, and rows that repeat
-    each other are drawn together. Null is a source of its own. Texts without words are not taken.
+    cut-off. Reruns agree, since a row's ``key`` depends only on the seed, its id, text and quality.
+    Rows that repeat each other are numbered, and each draws a key of its own. Null is a source of
+    its own. Texts without words are not taken.
     """
-    corpus = _corpus(docs, recipe)
-    keyed = _keyed(corpus, recipe).select(corpus.doc_id.alias("doc_id"), "source", "size", "key")
-    keyed = stored(keyed)
+    keyed = _keyed(_corpus(docs, recipe), recipe, carried=[])
     taken = (F.col("copies") * F.col("size")).alias("taken")
-    return _sampler(keyed, recipe)(keyed).select(
-        "doc_id", "size", "source_size", "target", taken, "copies", "source"
+    return _with_copies(keyed, recipe).select(
+        "ticket.doc_id", "size", "source_size", "target", taken, "copies", "source", "key"
     )
 
 
 def mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
     """The documents with all their columns, each as often as :func:`allot` takes it."""
     corpus = _corpus(docs, recipe)
-    keyed = _keyed(corpus, recipe)
-    counted = _sampler(stored(keyed.select("source", "size", "key")), recipe)(keyed)
+    counted = _with_copies(_keyed(corpus, recipe, carried=corpus.rows.columns), recipe)
     each_copy = F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))
     return corpus.restore(counted.withColumn("copy", each_copy))
 
@@ -95,7 +95,8 @@ def _corpus(docs: DataFrame, recipe: Recipe) -> Corpus:
     return Corpus(docs, "source", *filter(None, [recipe.quality]))
 
 
-def _keyed(corpus: Corpus, recipe: Recipe) -> DataFrame:
+def _keyed(corpus: Corpus, recipe: Recipe, carried: list[str]) -> DataFrame:
+    """The ``carried`` columns with ``source``, ``size`` and ``key``. Each text is split once."""
     size = F.size("words").cast("long")
     if recipe.quality:
         quality = F.nanvl(corpus.column(recipe.quality).cast("double"), F.lit(0.0))
@@ -103,19 +104,34 @@ def _keyed(corpus: Corpus, recipe: Recipe) -> DataFrame:
         quality = F.try_divide(F.size(F.array_distinct("words")), size)
     weight = F.least(F.greatest(quality, F.lit(_LEAST_QUALITY)), F.lit(_MOST_QUALITY))
     draw = F.xxhash64(F.lit(recipe.seed), corpus.doc_id, corpus.text)
-    random_bits = F.shiftrightunsigned(draw, 12)
+    parts = {"doc_id": corpus.doc_id, "source": F.col("source"), "draw": draw, "weight": weight}
+    ticket = F.struct(*(part.alias(name) for name, part in parts.items())).alias("ticket")
     words = F.regexp_extract_all(corpus.text, F.lit(WORD_PATTERN), 0)
-    return corpus.rows.withColumn("words", words).withColumns(
-        {
-            "source": corpus.column("source").cast("string"),
-            "size": size,
-            "key": -F.log((random_bits + 0.5) / 2**52) / weight,
-        }
-    )
-
-
-def _sampler(keyed: DataFrame, recipe: Recipe) -> Callable[[DataFrame], DataFrame]:
-    """Find each source's cut-off. The returned function adds ``copies`` to keyed rows."""
+    source = corpus.column("source").cast("string")
+    split = corpus.rows.withColumns({"words": words, "source": source})
+    numbered = _numbered(stored(split.select(*carried, "source", size.alias("size"), ticket)))
+    bits = F.expr("IF(nth = 0, ticket.draw, xxhash64(ticket.draw, nth))")
+    uniform = (F.shiftrightunsigned(bits, 12) + 0.5) / 2**52
+    return numbered.withColumn("key", -F.log(uniform) / F.col("ticket.weight"))
+
+
+def _numbered(rows: DataFrame) -> DataFrame:
+    """Add ``nth``, which counts the rows of one ``ticket`` from 0."""
+    repeated = stored(rows.groupBy("ticket").count().where(F.col("count") > 1).drop("count"))
+    if repeated.isEmpty():
+        return rows.withColumn("nth", F.lit(0))
+    repeated = broadcast_if_few(repeated)
+    single = rows.join(repeated, "ticket", "left_anti").withColumn("nth", F.lit(0))
+    # Repeats may come in any order, so their input partition may spread them over ranges.
+    repeats = rows.withColumn("origin", F.spark_partition_id()).join(repeated, "ticket")
+    placed = number_rows(repeats, ["ticket", "origin"])
+    firsts = placed.groupBy("ticket").agg(F.min("row_no").alias("first"))
+    counted = join_skewed(placed, firsts, ["ticket"], "inner")
+    return single.unionByName(counted.selectExpr(*rows.columns, "row_no - first AS nth"))
+
+
+def _with_copies(keyed: DataFrame, recipe: Recipe) -> DataFrame:
+    """Find each source's cut-off, and add how many ``copies`` of each row the mix takes."""
     budgets = F.broadcast(_budgets(keyed, recipe))
     of_source = F.col("source").eqNullSafe(F.col("name"))
     draws = (
@@ -134,8 +150,8 @@ def _sampler(keyed: DataFrame, recipe: Recipe) -> Callable[[DataFrame], DataFram
     )
     drawn = F.coalesce(F.col("key") <= F.col("cutoff"), F.lit(False)).cast("long")
     copies = F.when(F.col("size") > 0, F.col("epochs") + drawn).otherwise(0)
-    return lambda rows: (
-        rows.join(budgets, of_source, "left")
+    return (
+        keyed.join(budgets, of_source, "left")
         .join(F.broadcast(cutoffs), "source_no", "left")
         .withColumn("copies", copies)
     )

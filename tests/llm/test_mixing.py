@@ -83,3 +83,22 @@ def test_odd_texts_are_measured_and_unnamed_sources_are_left_out(spark):
 @pytest.mark.parametrize("operator", [allot, mix])
 def test_an_empty_table(spark, operator):
     assert operator(corpus(spark, [], SCHEMA), Recipe(weights=(1,))).collect() == []
+
+
+def test_the_choice_equals_a_plain_sort_by_key_even_among_repeated_rows(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    docs = [*DOCS, *[(7, "three equal words", "copies")] * 1000, *[(None, "no id", "a")] * 50]
+    recipe = Recipe({"copies": 2, "hot": 3, "a": 1, None: 1})
+    found = allot(corpus(spark, docs, SCHEMA), recipe).collect()
+    assert len({row.key for row in found if row.size}) == sum(bool(words(doc[1])) for doc in docs)
+    for source in recipe.weights:
+        own = [row for row in found if row.source == source and row.size]
+        epochs, left = divmod(own[0].target, own[0].source_size)
+        for row in sorted(own, key=lambda row: row.key):
+            assert row.copies == epochs + (row.size / 2 <= left)
+            left -= row.size
+    copies = [row for row in found if row.source == "copies"]
+    assert sum(row.taken for row in copies) == approx(copies[0].target, abs=1.5)
+    taken = Counter((row.doc_id, row.source) for row in found for _ in range(row.copies))
+    mixed = mix(corpus(spark, docs, SCHEMA), recipe).collect()
+    assert Counter((row[0], row[2]) for row in mixed) == taken
