@@ -1,7 +1,9 @@
 """Approximate nearest neighbours by learned partitions, with exact Euclidean reranking.
 
-A router is fitted on a bounded sample, and puts every row into its most probable partition. Each
-query goes to its several most probable partitions. How many is measured: a sample of rows is
+Vectors of each length are searched by themselves. A router is fitted on a bounded sample of them,
+and puts every row into its most probable partition. A partition that is still large gets a router
+of its own, so the partitions form a tree whose leaves grow in number with the table. At each level,
+a query goes to its several most probable partitions. How many is measured: a sample of rows is
 searched by brute force, and the index takes the fewest probes that reach the wanted recall.
 
 Neither side is broadcast. A partition's rows and queries are both cut into blocks, and each pair
@@ -17,33 +19,37 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from factorloom.functions.columns import require_columns
+from factorloom.functions.arrays import group_members
 from factorloom.llm import ragged
-from factorloom.llm.corpus import bounded_sample, map_batches, share, stored
+from factorloom.llm.corpus import bounded_sample, map_batches, own_columns, share, stored
 from factorloom.llm.routing import Router
-from factorloom.operators.keys import top_per_key
-from factorloom.sources.tables import local_table
+from factorloom.operators.keys import broadcast_if_few, top_per_key
 
 BLOCK_NUMBERS = 2**20
 
-_MAX_PARTITIONS = 1024
+_BROADCAST_NUMBERS = 2**23
+_SAMPLE_PER_PARTITION = 16
 _GRAPH_DEGREE = 10
 _DISTANCES_AT_ONCE = 2**21
-_NEIGHBOURS = "query_id long, rank int, vec_id long, score double"
-_PAIRS = "query_id long, vec_id long, score double, part int"
+_PAIRS = "query_id long, vec_id long, score double, part string"
+_ROUTERS = "part string, centre array<double>, weights array<double>, bias array<double>"
 
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """Every usable row with its ``part``, and the measured ``recall`` of so many ``probes``."""
+    """Every usable row with its ``part``: its length and its way down the tree, as in ``64/3/17``.
+
+    Each level has a table of ``routers`` and a number of ``probes``, which together reached the
+    measured ``recall``.
+    """
 
     rows: DataFrame
-    router: Router | None
+    routers: tuple[DataFrame, ...]
     k: int
-    probes: int
+    probes: tuple[int, ...]
     recall: float
 
 
@@ -53,29 +59,37 @@ def build_index(
     recall: float = 0.96,
     sample_rows: int = 8192,
     trial_queries: int = 256,
+    fan_out: int = 512,
+    leaf_rows: int = 16_384,
 ) -> VectorIndex:
     """Index a table of ``vec_id`` and ``embedding`` for searches of ``k`` neighbours.
 
-    The router sees at most ``sample_rows`` rows, and recall is measured for at most
-    ``trial_queries`` against all rows. Rows take no part if their id is null, or their vector is
-    null, zero, holds a null or non-finite number, or is not of the table's commonest length.
+    A router sees at most ``sample_rows`` rows and makes at most ``fan_out`` partitions. A partition
+    with over ``leaf_rows`` distinct vectors is split again. Recall is measured for at most
+    ``trial_queries`` against all rows. A ``recall`` of 1 is the exact mode: nothing is partitioned,
+    and every query meets every row of its length.
+
+    Rows take no part if their id is null, or their vector is null, zero, or holds a null or
+    non-finite number.
     """
-    usable = _usable(vectors)
-    lengths = usable.groupBy(F.size("vector").alias("length")).count()
-    dimensions, count = lengths.orderBy(F.desc("count"), "length").first() or (0, 0)
-    if not count:
-        return VectorIndex(usable, None, k, 0, 1.0)
-    usable = usable.where(F.size("vector") == dimensions)
-    sample = np.unique(_matrix(bounded_sample(usable, sample_rows).toArrow()), axis=0)
-    numbers, degree = np.arange(len(sample)), min(_GRAPH_DEGREE, len(sample) - 1)
-    neighbours = _nearest(numbers, sample, numbers, sample, _GRAPH_DEGREE)[1]
-    partitions = max(min(math.isqrt(count), len(sample) // 16, _MAX_PARTITIONS), 1)
-    router = Router.fit(sample, neighbours.reshape(len(sample), degree), partitions)
-    rows = stored(_routed(usable, router, 1).selectExpr("vec_id", "vector", "parts[0] AS part"))
-    trials = bounded_sample(rows, trial_queries, seed=1).toArrow()
-    reached = _recall_by_probes(rows, router, trials, k)
-    probes = min(int(np.searchsorted(reached, recall)) + 1, partitions)
-    return VectorIndex(rows, router, k, probes, float(reached[probes - 1]))
+    rows, levels = _usable(vectors), []
+    if recall >= 1:
+        return VectorIndex(rows, (), k, (), 1.0)
+    while True:
+        newest = rows.where(_depth() == len(levels))
+        routers = _fit_routers(newest, leaf_rows if levels else 0, sample_rows, fan_out)
+        if routers is None:
+            break
+        rows = stored(_descend(rows, routers, probes=1))
+        levels.append(_with_sizes(routers, rows, len(levels) + 1))
+    turns = _turns_of_true_neighbours(rows, levels, trial_queries, k)
+    reached, probes = np.ones(len(turns), bool), []
+    for level, own in enumerate(turns.T, start=1):
+        needed = recall ** (level / len(levels)) * len(turns)
+        probes.append(int(np.searchsorted(np.cumsum(np.bincount(own[reached])), needed)) + 1)
+        reached &= own < probes[-1]
+    missed = np.count_nonzero(~reached) / max(len(turns), 1)
+    return VectorIndex(rows, tuple(levels), k, tuple(probes), 1 - missed)
 
 
 def search(index: VectorIndex, queries: DataFrame, block_numbers: int = BLOCK_NUMBERS) -> DataFrame:
@@ -86,23 +100,18 @@ def search(index: VectorIndex, queries: DataFrame, block_numbers: int = BLOCK_NU
     unusable ones get no rows. A query probes further while it has too few candidates. A block holds
     about ``block_numbers`` vector components.
     """
-    if index.router is None:
-        return local_table(queries.sparkSession, [], _NEIGHBOURS)
-    dimensions, k = len(index.router.centre), index.k
-    filled = dict(index.rows.groupBy("part").count().collect())
-    sizes = np.array([filled.get(part, 0) for part in range(len(index.router.bias))])
-    asked = _usable(queries).where(F.size("vector") == dimensions)
-    asked = asked.groupBy("vec_id").agg(F.min("vector").alias("vector"))
-    probing = stored(_routed(asked, index.router, index.probes, sizes / (k + 1)))
-    probing = probing.select("vec_id", "vector", F.explode("parts").alias("part"))
-
-    blocks = F.ceil(F.count("*") * dimensions / block_numbers)
+    asked = _usable(queries).groupBy("vec_id").agg(F.min("vector").alias("vector"))
+    probing, k = _at_the_root(asked), index.k
+    for routers, probes in zip(index.routers, index.probes, strict=True):
+        probing = _descend(probing, routers, probes, least_rows=k + 1)
+
+    blocks = F.ceil(F.sum(F.size("vector")) / block_numbers)
     row_blocks = index.rows.groupBy("part").agg(blocks.alias("row_blocks"))
     query_blocks = probing.groupBy("part").agg(blocks.alias("query_blocks"))
-    grid = stored(row_blocks.join(query_blocks, "part"))
+    grid = broadcast_if_few(stored(row_blocks.join(query_blocks, "part")))
 
     def in_tiles(rows: DataFrame, side: str, other: str) -> DataFrame:
-        tiled = rows.join(F.broadcast(grid), "part").select(
+        tiled = rows.join(grid, "part").select(
             "part",
             "vec_id",
             "vector",
@@ -117,13 +126,20 @@ def search(index: VectorIndex, queries: DataFrame, block_numbers: int = BLOCK_NU
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
-    names = require_columns(vectors, ["vec_id", "embedding"], "embeddings").columns
-    rows = vectors.toDF(*(f"_c{place}" for place in range(len(names)))).select(
-        F.col(f"_c{names.index('vec_id')}").cast("long").alias("vec_id"),
-        F.col(f"_c{names.index('embedding')}").cast("array<double>").alias("vector"),
+    rows = own_columns(vectors, ["vec_id", "embedding"], "embeddings").select(
+        F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("vector")
     )
     finite = F.forall("vector", lambda number: F.abs(number) < math.inf)
-    return rows.where(F.isnotnull("vec_id") & finite & F.exists("vector", lambda n: n != 0))
+    nonzero = F.exists("vector", lambda number: number != 0)
+    return _at_the_root(rows.where(F.isnotnull("vec_id") & finite & nonzero))
+
+
+def _at_the_root(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("part", F.size("vector").cast("string"))
+
+
+def _depth() -> Column:
+    return F.regexp_count("part", F.lit("/"))
 
 
 def _matrix(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
@@ -131,36 +147,133 @@ def _matrix(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
     return numbers.reshape(len(rows), len(numbers) // max(len(rows), 1))
 
 
-def _routed(
-    rows: DataFrame, router: Router, probes: int, supply: np.ndarray | None = None
-) -> DataFrame:
-    """Add each row's likeliest ``parts``: ``probes``, or as many as bring their ``supply`` to 1."""
-    shared = share(rows.sparkSession, router)
-    supply = np.ones(len(router.bias)) if supply is None else supply
-
-    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        for batch in batches:
-            ranking = shared.value.ranking(_matrix(batch))
-            lacking = (supply[ranking].cumsum(axis=1) < 1).sum(axis=1, keepdims=True)
-            probed = np.arange(len(supply)) < np.maximum(lacking + 1, probes)
-            lists = ragged.to_lists(ranking[probed], probed.sum(axis=1))
-            yield {"vec_id": batch["vec_id"], "vector": batch["vector"], "parts": lists}
-
-    return map_batches(rows, route, "vec_id long, vector array<double>, parts array<int>")
+def _fit_routers(rows: DataFrame, least: int, sample_rows: int, fan_out: int) -> DataFrame | None:
+    """A router for each part with over ``least`` distinct vectors, if any; one task fits each."""
+    drawn = rows.withColumn("draw", F.shiftrightunsigned(F.xxhash64("vector"), 1))
+    sizes = drawn.groupBy("part").agg(F.approx_count_distinct("draw").alias("size"))
+    large = stored(sizes.where(F.col("size") > max(least, 2 * _SAMPLE_PER_PARTITION)))
+    if large.isEmpty():
+        return None
+
+    def fit(low: pa.Table) -> pa.Table:
+        sample = np.unique(_matrix(low.sort_by("draw")[:sample_rows]), axis=0)
+        numbers, degree = np.arange(len(sample)), min(_GRAPH_DEGREE, len(sample) - 1)
+        neighbours = _nearest(numbers, sample, numbers, sample, _GRAPH_DEGREE)[1]
+        wanted = math.isqrt(low["size"][0].as_py()), len(sample) // _SAMPLE_PER_PARTITION, fan_out
+        router = Router.fit(sample, neighbours.reshape(len(sample), degree), max(min(wanted), 1))
+        arrays = {name: [array.ravel()] for name, array in vars(router).items()}
+        # A router that sends everything one way would be fitted again at every level.
+        splits = np.ptp(router.ranking(sample)[:, 0]) > 0
+        return pa.table({"part": low["part"][:1], **arrays})[: int(splits)]
+
+    is_low = F.col("draw") <= 2.0**63 * (1.5 * sample_rows + 100) / F.col("size")
+    low = drawn.join(broadcast_if_few(large), "part").where(is_low).drop("vec_id").distinct()
+    routers = stored(low.groupBy("part").applyInArrow(fit, _ROUTERS))
+    return None if routers.isEmpty() else routers
+
+
+def _with_sizes(routers: DataFrame, rows: DataFrame, depth: int) -> DataFrame:
+    """Add how many rows each router has put into each ``child``."""
+    counts = rows.where(_depth() == depth).groupBy("part").count()
+    child = F.struct(F.substring_index("part", "/", -1).cast("int").alias("child"), "count")
+    parents = counts.groupBy(F.substring_index("part", "/", depth).alias("parent"))
+    return stored(routers.join(parents.agg(F.collect_list(child)).toDF("part", "sizes"), "part"))
+
+
+def _descend(rows: DataFrame, routers: DataFrame, probes: int, least_rows: int = 0) -> DataFrame:
+    """Repeat each row in the likeliest children of its part. Without a router, it stays put."""
+    ranked = _with_children(rows, routers, probes, least_rows)
+    # Queries are stored before they are repeated, so that they are routed only once.
+    each = (stored(ranked) if least_rows else ranked).withColumn("child", F.explode("children"))
+    moved = each.select("vec_id", "vector", F.concat_ws("/", "part", "child").alias("part"))
+    staying = rows.join(broadcast_if_few(routers.select("part")), "part", "left_anti")
+    return moved.unionByName(staying)
+
+
+def _with_children(rows: DataFrame, routers: DataFrame, probes: int, least_rows: int) -> DataFrame:
+    """The rows whose part has a router, with its likeliest ``children`` in order.
+
+    These are ``probes`` many, or as many more as it takes for them to hold ``least_rows``. Routers
+    of a small total size are broadcast. Otherwise each meets its rows block by block.
+    """
+    columns = rows.columns
+    schema = ", ".join([*map(" ".join, rows.dtypes), "children array<int>"])
 
+    def route(some: pa.Table | pa.RecordBatch, stored_router: pa.StructScalar) -> pa.Table:
+        centre, weights, bias = (
+            stored_router[name].values.to_numpy() for name in ("centre", "weights", "bias")
+        )
+        ranking = Router(centre, weights.reshape(len(centre), -1), bias).ranking(_matrix(some))
+        sizes = np.zeros(len(bias), np.int64)
+        for child in stored_router["sizes"].as_py() if least_rows else ():
+            sizes[child["child"]] = child["count"]
+        lacking = (sizes[ranking].cumsum(axis=1) < least_rows).sum(axis=1, keepdims=True)
+        probed = np.arange(len(bias)) < np.maximum(lacking + 1, probes)
+        children = ragged.to_lists(ranking[probed], probed.sum(axis=1))
+        return some.select(columns).append_column("children", children)
+
+    if routers.agg(F.sum(F.size("weights"))).first()[0] <= _BROADCAST_NUMBERS:
+        shared = share(rows.sparkSession, routers.toArrow().to_struct_array())
+
+        def route_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            parts = pc.struct_field(shared.value, "part").combine_chunks()
+            for batch in batches:
+                for no, members in group_members(pc.index_in(batch["part"], parts).fill_null(-1)):
+                    if no >= 0:
+                        yield route(batch.take(members), shared.value[no])
+
+        return map_batches(rows, route_all, schema)
+
+    def route_block(some: pa.Table, own: pa.Table) -> pa.Table:
+        if len(some):
+            return route(some, own.to_struct_array()[0])
+        return some.select(columns).append_column("children", pa.array([], pa.list_(pa.int32())))
+
+    blocks = F.ceil(F.sum(F.size("vector")) / BLOCK_NUMBERS).alias("blocks")
+    cut = stored(rows.groupBy("part").agg(blocks).join(routers.select("part"), "part"))
+    own_block = F.pmod(F.xxhash64("vec_id", "vector"), F.col("blocks"))
+    every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    left = rows.join(broadcast_if_few(cut), "part").withColumn("block", own_block).drop("blocks")
+    right = routers.join(cut, "part").withColumn("block", every_block).drop("blocks")
+    met = left.groupBy("part", "block").cogroup(right.groupBy("part", "block"))
+    return met.applyInArrow(route_block, schema)
+
+
+def _turns_of_true_neighbours(
+    rows: DataFrame, levels: list[DataFrame], count: int, k: int
+) -> np.ndarray:
+    """For each true neighbour of some trial queries and each level: the probes before its own."""
+    if not levels:
+        return np.empty((0, 0), np.int64)
+    sample = bounded_sample(rows.select("vec_id", "vector"), count, seed=1)
+    trials = stored(
+        sample.groupBy("vector")
+        .agg(F.min("vec_id").alias("vec_id"))
+        .groupBy("vec_id")
+        .agg(F.min("vector").alias("vector"))
+    )
+    shared = share(rows.sparkSession, trials.toArrow())
 
-def _recall_by_probes(rows: DataFrame, router: Router, trials: pa.Table, k: int) -> np.ndarray:
-    """The share of the trial queries' true neighbours that 1, 2, ... probes would reach."""
-    trials = trials.take(np.unique(_matrix(trials), axis=0, return_index=True)[1])
-    trials = trials.take(np.unique(trials["vec_id"].to_numpy(), return_index=True)[1])
-    shared = share(rows.sparkSession, trials)
-    found = map_batches(rows, lambda blocks: (_rerank(shared.value, b, k) for b in blocks), _PAIRS)
-    truth = _best(found, k).toArrow()
-    turn_of_part = np.argsort(router.ranking(_matrix(trials)), axis=1)
-    asker = np.searchsorted(trials["vec_id"].to_numpy(), truth["query_id"].to_numpy())
-    turns = turn_of_part[asker, truth["part"].to_numpy()]
-    missed = len(turns) - np.cumsum(np.bincount(turns, minlength=len(router.bias)))
-    return 1 - missed / max(len(turns), 1)
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        asked = dict(group_members(pc.list_value_length(shared.value["vector"])))
+        for batch in batches:
+            for length, members in group_members(pc.list_value_length(batch["vector"])):
+                if length in asked:
+                    yield _rerank(shared.value.take(asked[length]), batch.take(members), k)
+
+    truth = stored(
+        _best(map_batches(rows, compare, _PAIRS), k)
+        .selectExpr("query_id AS vec_id", "part AS path", "monotonically_increasing_id() AS pair")
+        .join(trials, "vec_id")
+    )
+    pairs = np.sort(truth.select("pair").toArrow()["pair"])
+    turns = np.zeros((len(pairs), len(levels)), np.int64)
+    for level, routers in enumerate(levels, start=1):
+        on_the_way = truth.withColumn("part", F.substring_index("path", "/", level))
+        turn = F.array_position("children", F.split("path", "/")[level].cast("int")) - 1
+        found = _with_children(on_the_way, routers, 2**31, 0).select("pair", turn).toArrow()
+        turns[np.searchsorted(pairs, found[0]), level - 1] = found[1]
+    return turns
 
 
 def _best(pairs: DataFrame, k: int) -> DataFrame:
@@ -170,7 +283,7 @@ def _best(pairs: DataFrame, k: int) -> DataFrame:
 def _rerank(queries: pa.Table, rows: pa.Table | pa.RecordBatch, k: int) -> dict:
     query_ids, ids = queries["vec_id"].to_numpy(), rows["vec_id"].to_numpy()
     askers, found, distances = _nearest(query_ids, _matrix(queries), ids, _matrix(rows), k)
-    parts = rows["part"].to_numpy()[found]
+    parts = rows["part"].take(found)
     return {"query_id": query_ids[askers], "vec_id": ids[found], "score": distances, "part": parts}
 
 

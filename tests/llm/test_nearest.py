@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pytest import approx
 
+from factorloom.llm import nearest
 from factorloom.llm.nearest import build_index, search
 from factorloom.llm.routing import balanced_partition
 from tests.llm.support import corpus
@@ -39,7 +40,8 @@ def test_clusters_need_few_probes_for_high_recall_at_any_block_size(spark):
     vectors = list(enumerate(points.tolist()))
     table = corpus(spark, vectors, VECTORS)
     index = build_index(table, recall=0.98, sample_rows=1500)
-    assert index.rows.count() == 4000 and index.probes <= len(index.router.bias) / 3
+    (routers,), (probes,) = index.routers, index.probes
+    assert index.rows.count() == 4000 and probes <= len(routers.first().bias) / 3
     found = rows(search(index, table.where("vec_id % 20 = 0")))
     truth = brute_force(vectors, range(0, 4000, 20))
     assert len(found) == len(truth) and recall(found, truth) >= 0.95 and index.recall >= 0.98
@@ -48,7 +50,24 @@ def test_clusters_need_few_probes_for_high_recall_at_any_block_size(spark):
     )
     assert [row[2] for row in found if row[0] == 40] == list(range(1, 30, 3))
     assert rows(search(index, table.where("vec_id % 20 = 0"), block_numbers=16 * 50)) == found
-    assert search(replace(index, k=200, probes=1), table.where("vec_id < 9")).count() == 9 * 200
+    assert search(replace(index, k=200, probes=(1,)), table.where("vec_id < 9")).count() == 9 * 200
+
+
+def test_large_partitions_are_split_again_and_each_length_is_searched(spark, monkeypatch):
+    monkeypatch.setattr(nearest, "_BROADCAST_NUMBERS", 100)
+    groups = [
+        list(enumerate(clustered(count, length).tolist(), start=first))
+        for first, count, length in [(0, 2000, 8), (2000, 200, 5), (3000, 3, 2)]
+    ]
+    table = corpus(spark, sum(groups, []), VECTORS)
+    queries = table.where("vec_id % 20 = 0")
+    truth = [row for own in groups for row in brute_force(own, [no for no, _ in own[::20]])]
+    index = build_index(table, sample_rows=400, fan_out=5, leaf_rows=250)
+    assert len(index.routers) == 2 and index.rows.select("part").distinct().count() > 20
+    found = rows(search(index, queries))
+    assert [row[:2] for row in found] == [row[:2] for row in truth] and recall(found, truth) >= 0.93
+    exact = rows(search(build_index(table, recall=1), queries, block_numbers=2000))
+    assert exact == [approx(row) for row in truth]
 
 
 def test_a_small_table_is_searched_exactly_without_its_unusable_rows(spark):
