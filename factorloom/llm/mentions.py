@@ -1,12 +1,16 @@
 """The tokens of a batch of texts that could be personal data, with their features and edges.
 
-A plain lower-case word is never tagged, unless a pattern holds it. Fixing its label cuts the chain
-there, so only the other tokens, the *mentions*, enter the graph. Plain words still act as context.
+Most tokens are plain lower-case words in plain surroundings. Fixing their label cuts the chain
+there, so only the others, the *mentions*, enter the graph: tokens with a capital or a digit, values
+after ``:`` or ``=``, lower-case words of a sort that training has seen tagged, and repeats of
+those.
+
+A feature is a hash of words, affixes, shapes and punctuation around a mention. No word is listed
+here; which ones matter is learned.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterable, Mapping
 from dataclasses import replace
 
@@ -17,175 +21,194 @@ import pyarrow.compute as pc
 
 from factorloom.llm import ragged
 from factorloom.llm.pii_patterns import KINDS, Span, find_patterns
-from factorloom.llm.skip_chain import TokenGraph
-from factorloom.llm.words import WHITE_SPACE, split_words
-
-LABELS = ("other", *KINDS, "name", "secret", "account")
-
-# Words that announce personal data in English, German, French and Spanish, by their class.
-# Fillers may stand between such a word and the data.
-CUES = {
-    "title": "mr mrs ms miss dr prof herr frau madame monsieur mme señor señora sr sra".split(),
-    "naming": "name named surname signed heiße appelle llamo".split(),
-    "greeting": "dear hello regards sincerely contact attn liebe lieber estimado estimada".split(),
-    "secret": "password passwd token secret api_key apikey bearer passwort contraseña".split(),
-    "phone": "phone tel telephone mobile fax call telefon téléphone teléfono".split(),
-    "card": "card visa mastercard amex karte carte tarjeta".split(),
-    "account": "ssn passport iban account konto compte cuenta".split(),
-    "filler": "is was number no me us at on ist est es".split(),
-}
-
-_CUE_NUMBER = {name: no for no, name in enumerate(CUES, start=1)}
-_SEPARATORS = WHITE_SPACE + b"\"'=,;:<>[]{}()|!?"
-_REACH = 4
-_CAPITALISED, _CAPITALS, _NUMBER, _CODE = 1, 2, 3, 4
-_LENGTH_STEPS = [2, 3, 5, 8, 12, 20]
-_DIGIT_STEPS = [1, 5, 7, 9, 10, 13, 20]
-_SHAPES = 5 * (len(_LENGTH_STEPS) + 1)
+from factorloom.llm.words import WHITE_SPACE, combine, split_words
 
-# For each kind of feature: the number of values of each part, and whether it can speak for an
-# entity. A first part of 0 means that a mention lacks the feature.
-_TEMPLATES = [
-    ((_SHAPES, 2), False),
-    ((len(KINDS) + 1,), True),
-    ((len(CUES), _SHAPES, 3), True),
-    ((len(CUES), 5, len(_DIGIT_STEPS) + 1), True),
-]
+LABELS = ("other", *KINDS, "name", "secret", "account", "address")
 
+# For each row of features, the least and the most weight for an entity. Repeats and shapes only
+# speak against one, affixes a little and whole words much either way, and surroundings only for.
+FEATURE_LIMITS = np.array([*[(-12, 0)] * 3, *[(-1, 1)] * 2, (-12, 12), *[(0, 24)] * 12])
+ABSENT = 0
 
-def feature_signs() -> np.ndarray:
-    """Two rows: whether each feature can speak against an entity, and whether for one.
+_SEPARATORS = WHITE_SPACE + b"\"'`=,;:<>[]{}()|!?"
+# What can part two tokens, from the weakest to the strongest. Of several, the strongest counts.
+_GAPS = (b" \t", b"\"'`<>[]{}()|", b",;", b".!?", b"\n\r\x0b\x0c", b":=")
+_SPACE, _BRACKET, _COMMA, _STOP, _LINE, _ASSIGNMENT, _EDGE = range(7)
+_GAP_OF_BYTE = bytes(sum(no for no, gap in enumerate(_GAPS) if byte in gap) for byte in range(256))
+_PLAIN, _CAPITALISED, _CAPITALS, _NUMBER, _CODE = range(5)
+_LENGTH_STEPS = [2, 3, 5, 8, 12, 20]
+_DIGIT_STEPS = [1, 5, 7, 9, 10, 13, 20]
 
-    Only a pattern or a cue can speak for one. A word's shape speaks against it once, at its first
-    mention, and the later mentions share that potential through their skip edges. Repetition
-    alone thus neither makes a word an entity nor outvotes the one cue that it has.
-    """
-    present = [(np.indices(sizes)[0] > 0).ravel() for sizes, _ in _TEMPLATES]
-    return np.hstack([[row, row & favours] for row, (_, favours) in zip(present, _TEMPLATES)])
 
-
-class Mentions:
-    """``patterns`` has the pattern spans by text number, and ``graph`` has a token per mention."""
+class Tokens:
+    """All tokens of the texts. ``patterns`` has the pattern spans by text number."""
 
     def __init__(self, texts: pa.Array) -> None:
-        self._words = words = split_words(texts, _SEPARATORS)
+        words = split_words(texts, _SEPARATORS)
         self._data = data = np.frombuffer(words.data, np.uint8)
+        has_stop = (data[words.ends - 1] == ord(".")) & (words.ends - words.starts > 1)
+        self.words = words = replace(words, ends=words.ends - has_stop)
+        self.texts, self.hashes = ragged.owners(words.counts), words.hashes(lower=True)
         worth_searching = pc.indices_nonzero(pc.match_substring_regex(texts, "[0-9@]")).to_pylist()
         self.patterns = {no: find_patterns(texts[no].as_py()) for no in worth_searching}
-        self._ends = words.ends - (data[words.ends - 1] == ord("."))
-
-        digit_owners = np.searchsorted(words.starts, np.flatnonzero(data - 48 < 10), "right") - 1
-        digits = np.bincount(digit_owners, minlength=len(words.starts))
-        matched, capital = self._labels_of_words(self.patterns), self._starts_with_capital()
-        classes = self._cue_classes()
-        classes[(classes == _CUE_NUMBER["title"]) & ~capital] = 0
-        self._tokens = np.flatnonzero((capital | (digits > 0)) & (classes == 0) | (matched > 0))
-        self._texts = np.searchsorted(words.bounds, self._tokens, "right") - 1
-        self.graph = self._graph(classes, digits[self._tokens], matched[self._tokens])
 
-    def labels(self, spans: Mapping[int, Iterable[Span]]) -> np.ndarray:
-        """The label number of each mention, given the spans by text number."""
-        return self._labels_of_words(spans)[self._tokens]
+        strengths = np.frombuffer(words.data.translate(_GAP_OF_BYTE), np.uint8)
+        marks = np.flatnonzero(strengths)
+        following = np.searchsorted(words.ends, marks, "right")
+        between = marks < np.append(words.starts, len(data))[following]
+        self.gaps = np.zeros(len(self.hashes) + 1, np.uint8)
+        np.maximum.at(self.gaps, following[between], strengths[marks[between]])
+        self.gaps[words.bounds] = _EDGE
 
-    def spans(self, labels: np.ndarray) -> list[tuple[int, Span, slice]]:
-        """Each run of adjacent mentions with one entity label: its text, span and mentions."""
-        first = np.flatnonzero(~self._continues | ragged.run_starts(labels))
-        last = np.append(first, len(labels))[1:] - 1
-        first, last = first[labels[first] > 0], last[labels[first] > 0]
-        found = []
-        for text in np.unique(self._texts[first]).tolist():
-            own = slice(*np.searchsorted(self._texts[first], [text, text + 1]))
-            opening, closing = self._tokens[first[own]], self._tokens[last[own]]
-            edges = [self._words.starts[opening], self._ends[closing]]
-            starts, ends = np.searchsorted(self._character_starts(text), edges).tolist()
-            for one, other, start, end in zip(first[own], last[own], starts, ends):
-                found.append((text, Span(LABELS[labels[one]], start, end), slice(one, other + 1)))
-        return found
+        digit_owners = np.searchsorted(words.starts, np.flatnonzero(data - 48 < 10), "right") - 1
+        self.digits = np.bincount(digit_owners, minlength=len(self.hashes))
+        self.is_plain = (self.digits == 0) & ~self._starts_with_capital()
 
-    def _graph(self, classes: np.ndarray, digits: np.ndarray, matched: np.ndarray) -> TokenGraph:
-        tokens, strings = self._tokens, self._words.take(self._tokens)
-        plain = pc.replace_substring(pc.replace_substring(strings, ".", ""), "-", "")
-        lengths = pc.utf8_length(plain).to_numpy()
-        lettered = np.where(np.asarray(pc.utf8_is_upper(plain)), _CAPITALS, _CAPITALISED)
-        kinds = np.select([digits == 0, digits >= lengths - 1], [lettered, _NUMBER], _CODE)
-        shapes = kinds * (len(_LENGTH_STEPS) + 1) + np.digitize(lengths, _LENGTH_STEPS)
-
-        opens = self._opens_sentence(classes)
-        follows = (np.diff(tokens, prepend=-2) == 1) & ~opens[tokens]
-        follows &= ~np.isin(self._data[self._words.ends[tokens - 1]], list(b",;:\"'"))
-        self._continues = follows & ~ragged.run_starts(digits > 0, matched)
-        run_firsts = np.flatnonzero(~self._continues)
-        run_sizes = np.diff(run_firsts, append=len(tokens))
-        cues = np.repeat(_announcing_cue(classes, opens, tokens[run_firsts]), run_sizes)
-        run_digits = np.digitize(np.repeat(ragged.sums(digits, run_sizes), run_sizes), _DIGIT_STEPS)
-
-        spellings = pc.utf8_lower(plain).dictionary_encode().indices.to_numpy()
-        distinctive = np.flatnonzero(lengths >= np.where(digits > 0, 6, 3))
-        same = self._texts[distinctive] << 32 | spellings[distinctive]
-        _, firsts, groups = np.unique(same, return_index=True, return_inverse=True)
-        skips = np.stack([distinctive[firsts[groups]], distinctive])
-        skips = skips[:, skips[0] != skips[1]]
-        own_shapes = shapes.copy()
-        own_shapes[skips[1]] = 0
-
-        parts = [
-            (own_shapes, opens[tokens].astype(np.int64)),
-            (matched,),
-            (cues, shapes, np.minimum(ragged.ranges(0, run_sizes), 2)),
-            (cues, kinds, run_digits),
-        ]
-        offsets = ragged.bounds([math.prod(sizes) for sizes, _ in _TEMPLATES])
-        features = [
-            offset + np.ravel_multi_index(values, sizes)
-            for offset, values, (sizes, _) in zip(offsets, parts, _TEMPLATES)
-        ]
-        later = np.flatnonzero(self._continues)
-        return TokenGraph(np.stack(features), np.stack([later - 1, later]), skips)
+    def signs(self) -> np.ndarray:
+        """Two rows by which a plain word may be worth tagging: itself, and the two words before."""
+        before = combine([np.roll(self.hashes, 1), np.roll(self.hashes, 2)])
+        is_inside = np.maximum(self.gaps, np.roll(self.gaps, 1))[:-1] < _STOP
+        return np.stack([self.hashes, np.where(is_inside, before, self.hashes)])
 
-    def _character_starts(self, text: int) -> np.ndarray:
-        """The byte at which each code point of a text starts, and then those just after it."""
-        start, end = np.append(self._words.text_starts[text : text + 2], len(self._data))[:2]
-        return start + np.flatnonzero(self._data[start:end] & 0xC0 != 0x80)
-
-    def _labels_of_words(self, spans: Mapping[int, Iterable[Span]]) -> np.ndarray:
-        labels = np.zeros(len(self._ends), np.int8)
+    def labels(self, spans: Mapping[int, Iterable[Span]]) -> np.ndarray:
+        """The label number of each token, given the spans by text number."""
+        labels = np.zeros(len(self.hashes), np.int8)
         for text, found in spans.items():
-            byte_of = self._character_starts(text) if found else None
+            byte_of = self.character_starts(text) if found else None
             for kind, start, end in found:
-                first = np.searchsorted(self._ends, byte_of[start], "right")
-                after = np.searchsorted(self._words.starts, byte_of[end])
+                first = np.searchsorted(self.words.ends, byte_of[start], "right")
+                after = np.searchsorted(self.words.starts, byte_of[end])
                 labels[first:after] = LABELS.index(kind)
         return labels
 
+    def character_starts(self, text: int) -> np.ndarray:
+        """The byte at which each code point of a text starts, and then those just after it."""
+        start, end = np.append(self.words.text_starts[text : text + 2], len(self._data))[:2]
+        return start + np.flatnonzero(self._data[start:end] & 0xC0 != 0x80)
+
     def _starts_with_capital(self) -> np.ndarray:
         """Knows the scripts of up to two bytes a letter, such as Latin, Greek and Cyrillic."""
-        first, second = (self._data[self._words.starts + byte].astype(np.int32) for byte in (0, 1))
+        first, second = (self._data[self.words.starts + byte].astype(np.int32) for byte in (0, 1))
         of_two_bytes = (first & 31) << 6 | second & 63
         code_points = np.select([first < 128, first >> 5 == 0b110], [first, of_two_bytes])
         return np.array([chr(code).isupper() for code in range(2**11)])[code_points]
 
-    def _cue_classes(self) -> np.ndarray:
-        known = pd.Index(split_words(pa.array(map(" ".join, CUES.values()))).hashes())
-        classes = np.append(ragged.owners([len(cues) for cues in CUES.values()]) + 1, 0)
-        without_stops = replace(self._words, ends=self._ends)
-        return classes.astype(np.int8)[known.get_indexer(without_stops.hashes(lower=True))]
-
-    def _opens_sentence(self, classes: np.ndarray) -> np.ndarray:
-        """A full stop ends a sentence, except after a cue that is often abbreviated."""
-        abbreviations = [_CUE_NUMBER["title"], _CUE_NUMBER["phone"]]
-        stopped = (self._ends < self._words.ends) & ~np.isin(classes, abbreviations)
-        opens = np.roll(stopped | np.isin(self._data[self._words.ends], list(b"!?\r\n")), 1)
-        opens[self._words.bounds[:-1][self._words.counts > 0]] = True
-        return opens | (self._data[self._words.starts - 1] == ord("\n"))
-
-
-def _announcing_cue(classes: np.ndarray, opens: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-    """The class of the cue before each token in its sentence, with only fillers between; else 0."""
-    cues, searching = np.zeros(len(tokens), np.int64), np.arange(len(tokens))
-    for distance in range(_REACH):
-        searching = searching[~opens[tokens[searching] - distance]]
-        found = classes[tokens[searching] - distance - 1]
-        fillers = found == _CUE_NUMBER["filler"]
-        cues[searching[~fillers]] = found[~fillers]
-        searching = searching[fillers]
-    return cues
+
+class Mentions:
+    """The ``places`` of the mentions among the tokens, and their ``features`` and edges.
+
+    ``signs`` are those of :meth:`Tokens.signs` that make a plain word a mention.
+    """
+
+    def __init__(self, tokens: Tokens, signs: pd.Index) -> None:
+        self._tokens, matched = tokens, tokens.labels(tokens.patterns)
+        signalled = (signs.get_indexer(tokens.signs().ravel()) >= 0).reshape(2, -1).any(axis=0)
+        values = tokens.is_plain & (signalled | (tokens.gaps[:-1] == _ASSIGNMENT))
+        in_text = tokens.hashes + tokens.texts.astype(np.uint64)
+        is_long = tokens.words.ends - tokens.words.starts >= 6
+        repeated = pd.Index(in_text).isin(in_text[values & is_long])
+        self.places = places = np.flatnonzero(~tokens.is_plain | values | repeated | (matched > 0))
+        self.matched, digits = matched[places], tokens.digits[places]
+
+        bare = pc.replace_substring_regex(tokens.words.take(places), "[.-]", "")
+        lengths = pc.utf8_length(bare).to_numpy()
+        is_plain, is_upper = tokens.is_plain[places], np.asarray(pc.utf8_is_upper(bare))
+        cases = [is_plain, (digits == 0) & is_upper, digits == 0, digits >= lengths - 1]
+        kinds = np.select(cases, [_PLAIN, _CAPITALS, _CAPITALISED, _NUMBER], _CODE)
+
+        gaps, after_initial = tokens.gaps[places], np.roll(is_upper & (lengths == 1), 1)
+        in_number = (kinds == _NUMBER) & (np.roll(kinds, 1) == _NUMBER)
+        joined = (gaps == _SPACE) | (gaps == _STOP) & after_initial | (gaps == _BRACKET) & in_number
+        is_next = (np.diff(places, prepend=-2) == 1) & ragged.run_starts(tokens.hashes[places])
+        self._continues = joined & is_next
+        self.chain = np.flatnonzero(self._continues) - np.array([[1], [0]])
+
+        spellings = pc.utf8_lower(bare).dictionary_encode().indices.to_numpy()
+        distinctive = np.flatnonzero(lengths >= np.where(kinds == _CAPITALISED, 3, 6))
+        same = tokens.texts[places[distinctive]] << 32 | spellings[distinctive]
+        _, firsts, groups = np.unique(same, return_index=True, return_inverse=True)
+        debuts = np.arange(len(places))
+        debuts[distinctive] = distinctive[firsts[groups]]
+        repeats = np.flatnonzero(debuts != np.arange(len(places)))
+        self.skips = np.stack([debuts[repeats], repeats])
+
+        sizes = np.digitize(np.where(digits > 0, lengths, lengths.clip(max=12)), _LENGTH_STEPS)
+        self.features = self._features(kinds, sizes, digits, debuts)
+
+    def spans(self, labels: np.ndarray) -> list[tuple[int, Span, slice]]:
+        """Each run of adjacent mentions with one entity label: its text, span and mentions."""
+        first = np.flatnonzero(~self._continues | ragged.run_starts(labels))
+        last = np.append(first, len(labels))[1:] - 1
+        first, last = first[labels[first] > 0], last[labels[first] > 0]
+        found, words, texts = [], self._tokens.words, self._tokens.texts[self.places[first]]
+        for text in np.unique(texts).tolist():
+            own = slice(*np.searchsorted(texts, [text, text + 1]))
+            edges = [words.starts[self.places[first[own]]], words.ends[self.places[last[own]]]]
+            starts, ends = np.searchsorted(self._tokens.character_starts(text), edges).tolist()
+            for one, other, start, end in zip(first[own], last[own], starts, ends):
+                found.append((text, Span(LABELS[labels[one]], start, end), slice(one, other + 1)))
+        return found
+
+    def _features(
+        self, kinds: np.ndarray, sizes: np.ndarray, digits: np.ndarray, debuts: np.ndarray
+    ) -> np.ndarray:
+        """A row of hashes for each template, with ``ABSENT`` where it does not apply.
+
+        Skip edges add up the evidence of a word's mentions. All features but the first therefore
+        count once per word and text, so that repetition neither makes an entity nor outvotes one
+        telling place.
+        """
+        tokens, places = self._tokens, self.places
+        word = {step: tokens.hashes.take(places + step, mode="clip") for step in range(-3, 3)}
+        gap = {step: tokens.gaps.take(places + step, mode="clip") for step in range(-2, 3)}
+        inside = {step: gaps != _EDGE for step, gaps in gap.items()}
+        close = {step: (gaps < _STOP) | (gaps == _ASSIGNMENT) for step, gaps in gap.items()}
+        is_first = debuts == np.arange(len(places))
+
+        starts, ends = tokens.words.starts[places], tokens.words.ends[places]
+        prefixes = replace(tokens.words, starts=starts, ends=np.minimum(starts + 3, ends))
+        suffixes = replace(tokens.words, starts=np.maximum(ends - 3, starts), ends=ends)
+        # A number in several groups is known by all its digits and by the words before its first.
+        firsts = np.flatnonzero(~self._continues | ragged.run_starts(digits > 0) | (digits == 0))
+        counts = np.diff(firsts, append=len(places))
+        number = np.digitize(np.repeat(ragged.sums(digits, counts), counts), _DIGIT_STEPS)
+        first, is_value = np.repeat(firsts, counts), gap[0] == _ASSIGNMENT
+        reach = np.logical_and.accumulate([close[-back][first] & (digits > 0) for back in range(3)])
+        last_part, part_before = self._key_parts(is_value)
+        previous_kind = np.where(self._continues, np.roll(kinds, 1), _PLAIN)
+
+        templates = [
+            (~is_first, [word[0]]),
+            (is_first, []),
+            (is_first, [sizes, np.isin(gap[0], (_STOP, _LINE, _EDGE)), self._continues]),
+            (is_first, [word[0]]),
+            (is_first & (digits == 0), [prefixes.hashes(lower=True)]),
+            (is_first & (digits == 0), [suffixes.hashes(lower=True)]),
+            (self.matched > 0, [self.matched]),
+            (inside[0], [word[-1], gap[0], self._continues & (gap[0] == _STOP)]),
+            (inside[0] & inside[-1], [word[-2], word[-1], gap[0]]),
+            (self._continues & inside[-1], [word[-2], gap[-1], previous_kind]),
+            (close[1], [word[1], gap[1]]),
+            (close[1] & close[2], [word[1], word[2]]),
+            (is_value, [last_part]),
+            (is_value, [last_part, sizes]),
+            (is_value, [part_before, last_part]),
+            *((reach[back - 1], [word[-back][first], number]) for back in (1, 2, 3)),
+        ]
+        hashes = np.zeros((len(templates), len(places)), np.uint64)
+        for no, (applies, parts) in enumerate(templates):
+            chosen = np.flatnonzero(applies)
+            found = combine([8 * no + kinds[chosen], *(part[chosen] for part in parts)])
+            again = pd.Index(found + debuts[chosen].astype(np.uint64)).duplicated() & (no > 0)
+            hashes[no, chosen[~again]] = found[~again]
+        return hashes
+
+    def _key_parts(self, is_value: np.ndarray) -> np.ndarray:
+        """The hashes of the last two parts of the key before each value, as in ``db_adminPass``."""
+        keys = self._tokens.words.take(self.places[is_value] - 1)
+        parts = split_words(pc.replace_substring_regex(keys, "([a-z])([A-Z])", r"\1 \2"), b" _-./$")
+        hashes, found = parts.hashes(lower=True), np.zeros((2, len(is_value)), np.uint64)
+        for back, row in enumerate(found, start=1):
+            has_part = parts.counts >= back
+            row[np.flatnonzero(is_value)[has_part]] = hashes[parts.bounds[1:][has_part] - back]
+        return found

@@ -1,28 +1,30 @@
 """Finding and masking personal data.
 
 Patterns find email and IP addresses, card and phone numbers. A skip-chain conditional random field
-adds what only context reveals: names, secrets, account numbers, and phone or card numbers in other
-forms. Mentions of one word share their evidence across the whole document, so a name that is
-introduced once is also found where it stands alone.
+adds what only words and context reveal: names, street addresses, secrets, account numbers, and
+phone or card numbers in other forms. Mentions of one word share their evidence across the whole
+document, so a name that is introduced once is also found where it stands alone.
 
-The tagger is a few thousand weights, fitted on a bounded sample. Tagging is a narrow map.
+The tagger is fitted on a bounded sample, so it is broadcast and tagging is a narrow map.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 from itertools import cycle
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from factorloom.llm.corpus import Corpus, bounded_sample, map_texts
-from factorloom.llm.mentions import LABELS, Mentions, feature_signs
+from factorloom.llm.corpus import Corpus, bounded_sample, map_texts, share
+from factorloom.llm.mentions import ABSENT, FEATURE_LIMITS, LABELS, Mentions, Tokens
 from factorloom.llm.pii_examples import annotate
 from factorloom.llm.pii_patterns import Span
-from factorloom.llm.skip_chain import SkipChain
+from factorloom.llm.skip_chain import SkipChain, TokenGraph
 
 _SPAN = pa.struct(
     [
@@ -38,54 +40,95 @@ _SPANS_DDL = (
 )
 
 
-def fit_tagger(examples: Sequence[tuple[str, Iterable[Span]]]) -> SkipChain:
-    """Fit the tagger on texts with their spans, whose kinds must be among ``LABELS``."""
-    mentions = Mentions(pa.array([text for text, _ in examples], pa.string()))
-    labels = mentions.labels({no: spans for no, (_, spans) in enumerate(examples)})
-    return SkipChain.fit(mentions.graph, labels, feature_signs(), len(LABELS))
+@dataclass(frozen=True)
+class Tagger:
+    """A fitted field, the hashes of its features, and the signs of plain words to look at."""
+
+    field: SkipChain
+    features: pd.Index
+    signs: pd.Index
+
+
+def fit_tagger(examples: Sequence[tuple[str, Iterable[Span]]], least_uses: int = 3) -> Tagger:
+    """Fit the tagger on texts with their spans, whose kinds must be among ``LABELS``.
+
+    A feature counts if it has ``least_uses``; one of a word's surroundings needs them on entities.
+    """
+
+    def common(hashes: np.ndarray) -> np.ndarray:
+        distinct, uses = np.unique(hashes, return_counts=True)
+        return distinct[(uses >= least_uses) & (distinct != ABSENT)]
+
+    tokens = Tokens(pa.array([text for text, _ in examples], pa.string()))
+    labels = tokens.labels({no: spans for no, (_, spans) in enumerate(examples)})
+    unmatched = tokens.labels(tokens.patterns) == 0
+    signs = pd.Index(common(tokens.signs()[:, tokens.is_plain & unmatched & (labels > 0)]))
+    mentions = Mentions(tokens, signs)
+    labels = labels[mentions.places]
+    rows = zip(mentions.features, FEATURE_LIMITS, strict=True)
+    kept = [common(row if against else row[labels > 0]) for row, (against, _) in rows]
+    features = pd.Index(np.concatenate(kept))
+    limits = np.vstack([(0, 0), FEATURE_LIMITS.repeat([*map(len, kept)], axis=0)]).T
+    field = SkipChain.fit(_graph(mentions, features), labels, limits, len(LABELS))
+    return Tagger(field, features, signs)
 
 
 def invent_examples(
-    docs: DataFrame, count: int = 1200, max_characters: int = 600
+    docs: DataFrame, count: int = 2500, characters: int = 120
 ) -> list[tuple[str, list[Span]]]:
-    """Examples for a corpus without annotations: invented data in ``count`` of its short texts."""
-    short = Corpus(docs).texts().select("text").where(F.length("text") <= max_characters)
-    passages = [row.text for row in bounded_sample(short, count).collect()]
+    """Examples for a corpus without annotations: invented data in ``count`` passages of it.
+
+    Passages of so many ``characters`` are cut from any place in texts of any length.
+    """
+    room = F.greatest(F.length("text") - characters + 1, F.lit(1))
+    start = 1 + F.pmod(F.xxhash64("text"), room).cast("int")
+    cut = Corpus(docs).texts().select(F.substring("text", start, characters).alias("text"))
+    passages = [row.text for row in bounded_sample(cut, count).collect()]
     return [annotate(passage, seed) for seed, passage in zip(range(count), cycle(passages or [""]))]
 
 
 def find_personal_data(
-    docs: DataFrame, tagger: SkipChain, least_confidence: float = 0.5
+    docs: DataFrame, tagger: Tagger, least_confidence: float = 0.5
 ) -> DataFrame:
     """For every row, its ``doc_id`` and ``spans``; none for a null or empty text.
 
-    A span has a ``kind``, a ``start`` and an exclusive ``end`` in code points, ``by_pattern`` and a
-    ``confidence``. Spans are ordered by start and then as in ``LABELS``. All pattern spans are
-    kept, even where they overlap; the tagger's spans lie outside them.
+    Repeated rows each get the same spans. A span has a ``kind``, a ``start`` and an exclusive
+    ``end`` in code points, ``by_pattern`` and a ``confidence``. Spans are ordered by start and then
+    as in ``LABELS``. All pattern spans are kept, even where they overlap; the tagger's spans lie
+    outside them.
     """
+    shared = share(docs.sparkSession, tagger)
 
     def find(texts: pa.Array) -> dict:
-        return {"spans": pa.array(_spans(texts, tagger, least_confidence), pa.list_(_SPAN))}
+        return {"spans": pa.array(_spans(texts, shared.value, least_confidence), pa.list_(_SPAN))}
 
     return map_texts(Corpus(docs).texts(), find, _SPANS_DDL)
 
 
-def redact(docs: DataFrame, tagger: SkipChain, least_confidence: float = 0.5) -> DataFrame:
+def redact(docs: DataFrame, tagger: Tagger, least_confidence: float = 0.5) -> DataFrame:
     """For every row, its ``doc_id`` and its ``text`` with a mark like ``<email>`` for each span."""
+    shared = share(docs.sparkSession, tagger)
 
     def mask(texts: pa.Array) -> dict:
-        found = _spans(texts, tagger, least_confidence)
+        found = _spans(texts, shared.value, least_confidence)
         return {"text": pa.array(map(_masked, texts.to_pylist(), found), pa.string())}
 
     return map_texts(Corpus(docs).texts(), mask, "text string")
 
 
-def _spans(texts: pa.Array, tagger: SkipChain, least_confidence: float) -> list[list[tuple]]:
-    mentions = Mentions(texts)
-    marginals = tagger.max_marginals(mentions.graph)
+def _graph(mentions: Mentions, features: pd.Index) -> TokenGraph:
+    """Features are numbered from 1, and 0 stands for any that is unknown."""
+    numbers = features.get_indexer(mentions.features.ravel()).reshape(mentions.features.shape) + 1
+    return TokenGraph(numbers, mentions.chain, mentions.skips)
+
+
+def _spans(texts: pa.Array, tagger: Tagger, least_confidence: float) -> list[list[tuple]]:
+    tokens = Tokens(texts)
+    mentions = Mentions(tokens, tagger.signs)
+    marginals = tagger.field.max_marginals(_graph(mentions, tagger.features))
     confidence = marginals.max(axis=0)
-    added = (confidence >= least_confidence) & (mentions.labels(mentions.patterns) == 0)
-    patterns = (mentions.patterns.get(no, ()) for no in range(len(texts)))
+    added = (confidence >= least_confidence) & (mentions.matched == 0)
+    patterns = (tokens.patterns.get(no, ()) for no in range(len(texts)))
     found = [[(*span, True, 1.0) for span in spans] for spans in patterns]
     for no, span, members in mentions.spans(np.where(added, marginals.argmax(axis=0), 0)):
         found[no].append((*span, False, float(confidence[members].min())))

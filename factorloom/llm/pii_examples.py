@@ -1,94 +1,150 @@
 """Training texts for the tagger, made by writing invented personal data into ordinary passages.
 
-An entity is announced once, by a cue or by a form that the patterns know, and is mentioned again
-without a cue before or after that. Look-alikes without a label teach what to leave alone. Every
-value is random and belongs to nobody.
+An entity appears once in a sentence that gives it away, and again without any hint before or after
+that. Sentences without personal data teach what to leave alone. Names are common ones in random
+pairs or random syllables, and every other value is random too, so none of it belongs to anybody.
 """
 
 from __future__ import annotations
 
+import re
 import string
+from collections.abc import Iterator
 from random import Random
 
-from factorloom.llm.mentions import CUES
+from factorloom.llm import pii_phrases as phrases
 from factorloom.llm.pii_patterns import Span, find_patterns, luhn_sum
 
 _FILLER = "the report was filed on time. It lists what each office spent, and why.".split()
+_CHOICE, _SLOT = re.compile(r"\[([^][]*)\]"), re.compile(r"\{(\w+)\}")
+# Values and numbers in a passage may be real personal data, which must not be taught as harmless.
+_DOUBTFUL = re.compile(r"\S* ?[:=] ?\S*|\S*\d{3}\S*")
 
 _PLACEHOLDERS = {
     "#": string.digits,
     "%": "0123456789abcdef",
     "?": string.ascii_letters + string.digits,
 }
-
-# The classes of cues that announce each kind, and the ways in which it is written.
 _FORMS = {
-    "name": (("title", "naming", "greeting"), ()),
-    "secret": (("secret",), ("a#" + "%" * 38, *("k#" + "?" * more for more in (3, 8, 14, 22)))),
-    "phone": (("phone",), ("###-###-####", "### ### ####", "##### ######", "###-####", "#" * 10)),
-    "card": (("card",), ("#### #### #### ####", "####-####-####-####", "#" * 16)),
-    "account": (("account",), ("###-##-####", "#" * 9, "DE" + "#" * 20, "XB#######")),
+    "secret": ("a#" + "%" * 38, "#f" + "%" * 30, *("k#" + "?" * more for more in (4, 8, 14, 22))),
+    "phone": ("###-###-####", "### ### ####", "##### ######", "###-####", "#" * 10),
+    "card": ("#### #### #### ####", "####-####-####-####", "#" * 16),
+    "account": ("###-##-####", "#" * 9, "#" * 8, "DE" + "#" * 20, "XB#######"),
+}
+_KIND_OF_SLOT = {
+    **dict.fromkeys(("name", "known", "given", "family"), "name"),
+    **{kind: kind for kind in (*_FORMS, "address")},
+    "password": "secret",
 }
 
+# Text, and the kind of personal data that it is, if any.
+_Piece = tuple[str, str | None]
+
 
 def annotate(passage: str, seed: int) -> tuple[str, list[Span]]:
     """The passage with invented entities and look-alikes in it, and the spans of all entities."""
     random = Random(seed)
-    pieces = [(word, "", None) for word in passage.split(" ") + _FILLER]
-    for invent in (_announced, _announced, _recognisable, _look_alikes):
-        for piece in invent(random):
-            pieces.insert(random.randrange(len(pieces)), piece)
+    words = _DOUBTFUL.sub("", passage).split(" ") + _FILLER[: seed % 16]
+    runs = [[(word + " ", None)] for word in words]
+    for invent in (*[_revealing] * 3, *[_harmless] * 2, _recognisable):
+        for run in invent(random):
+            runs.insert(random.randint(0, len(runs)), run)
     text, spans = "", []
-    for lead, value, kind in pieces:
-        text += lead + value
-        if kind:
-            spans.append(Span(kind, len(text) - len(value), len(text)))
-        text += random.choice([" and ", " for ", ", ", ". "]) if value else " "
+    for value, kind in (piece for run in runs for piece in run):
+        spans += [Span(kind, len(text), len(text) + len(value))] if kind else []
+        text += value
     return text, spans + find_patterns(text)
 
 
-def _announced(random: Random) -> list[tuple]:
-    kind = random.choice(["name", "name", *_FORMS])
-    classes, forms = _FORMS[kind]
-    words = random.choice([1, 2, 2, 3])
-    value = _fill(random, random.choice(forms)) if forms else _names(random, words)
-    cue_class = random.choice(classes)
-    lead = random.choice(CUES[cue_class]).capitalize()
-    lead += random.choice([". ", " "] if cue_class == "title" else [" ", ": ", " is ", " = "])
-    again = [value, *value.split()] if kind == "name" else [value] * (" " not in value)
-    repeats = random.choices(again, k=random.randrange(5)) if again and len(value) > 5 else []
-    return [(lead, value, kind), *((random.choice(["", "so. "]), one, kind) for one in repeats)]
+def _revealing(random: Random) -> Iterator[list[_Piece]]:
+    yield (sentence := _sentence(random, random.choice(phrases.REVEALING)))
+    for value, kind in sentence:
+        again = [value, *value.split()] if kind == "name" else [value] * (" " not in value)
+        if kind and (again := [one for one in again if len(one) > 5]):
+            for one in random.choices(again, k=random.choice([0, 0, 0, 1, 3])):
+                yield _in_passing(random, one, kind)
+
+
+def _harmless(random: Random) -> Iterator[list[_Piece]]:
+    yield _sentence(random, random.choice(phrases.HARMLESS))
+    value = _value(random, random.choice(["thing", "place", "place", "code"]))
+    for _ in range(random.choice([1, 1, 2, 3])):
+        yield _in_passing(random, value, None)
 
 
-def _recognisable(random: Random) -> list[tuple]:
+def _recognisable(random: Random) -> Iterator[list[_Piece]]:
+    """What the patterns know, and a part of a phone number that comes again by itself."""
     card, line = _fill(random, "4" + "#" * 14), _fill(random, "###-####")
-    return random.choice(
-        [
-            [("", f"{_names(random, 1).lower()}@{_names(random, 1).lower()}.example", "email")],
-            [("", ".".join(str(random.randrange(256)) for _ in range(4)), "ip")],
-            [("", card + str(-luhn_sum(card + "0") % 10), "card")],
-            [("", _fill(random, "+# (###) ") + line, "phone"), ("", line, "phone")],
-        ]
-    )
-
-
-def _look_alikes(random: Random) -> list[tuple]:
-    """Capitals and numbers without a cue, and cues that are followed by something else."""
-    form = random.choice([form for _, forms in _FORMS.values() for form in forms])
-    unannounced = random.choice([_fill(random, form), _names(random, random.randint(1, 4))])
-    unannounced = random.choice([unannounced, unannounced, unannounced.upper()])
-    cue_class = random.choice([name for classes, _ in _FORMS.values() for name in classes])
-    wrong = [_fill(random, "#" * random.randint(1, 4)), "I", _names(random, 1).upper()]
-    wrong += [_names(random, random.randint(1, 3))] * 3 * (cue_class not in _FORMS["name"][0])
-    misled = (random.choice(CUES[cue_class]).capitalize() + " ", random.choice(wrong), None)
-    return [misled, *[("", unannounced, None)] * random.randint(1, 3)]
+    found = [
+        [f"{_syllables(random)}@{_syllables(random)}.example"],
+        [".".join(str(random.randrange(256)) for _ in range(4))],
+        [card + str(-luhn_sum(card + "0") % 10)],
+        [_fill(random, "+# (###) ") + line, line],
+        *[[]] * 8,
+    ]
+    for value in random.choice(found):
+        yield _in_passing(random, value, "phone" if value == line else None)
+
+
+def _in_passing(random: Random, value: str, kind: str | None) -> list[_Piece]:
+    before, after = random.choice(["", "", "so. "]), random.choice([" ", " ", ", ", ". "])
+    return [(before, None), (value, kind), (after, None)]
+
+
+def _sentence(random: Random, template: str) -> list[_Piece]:
+    before, after = random.choice(["\n", "then. "]), random.choice(["\n", ". ", ", ", " "])
+    return _filled(random, before + template + after)
+
+
+def _filled(random: Random, template: str) -> list[_Piece]:
+    while _CHOICE.search(template):
+        template = _CHOICE.sub(lambda found: random.choice(found[1].split("|")), template)
+    return [
+        (_value(random, part), _KIND_OF_SLOT.get(part)) if no % 2 else (part, None)
+        for no, part in enumerate(_SLOT.split(template))
+    ]
+
+
+def _value(random: Random, slot: str) -> str:
+    def either(*slots: str) -> str:
+        return " ".join(_value(random, each) for each in random.choice(slots).split())
+
+    made_up, ending = _syllables(random), random.choice(phrases.NAME_ENDINGS)
+    match slot:
+        case "name":
+            return either(*["given family"] * 6, "given given family", "given initial family")
+        case "known":
+            return f"{random.choice(phrases.GIVEN_NAMES)} {either('family')}"
+        case "given":
+            return random.choice([random.choice(phrases.GIVEN_NAMES), *[made_up.capitalize()] * 3])
+        case "family":
+            made_up += random.choice(["", ending])
+            return random.choice([random.choice(phrases.FAMILY_NAMES), *[made_up.capitalize()] * 2])
+        case "initial":
+            return random.choice(string.ascii_uppercase) + "."
+        case "address":
+            return "".join(text for text, _ in _filled(random, phrases.ADDRESS))
+        case "password":
+            word = random.choice([made_up, made_up, made_up.capitalize()]) + _syllables(random)
+            return word + _fill(random, random.choice(["", "", "#", "####"]))
+        case "thing":
+            return " ".join(random.choices(phrases.COMMON_WORDS, k=random.choice([1, 1, 2, 2, 3])))
+        case "place":
+            more = random.choice([" ", " ", ""]) + _syllables(random)
+            return (made_up + random.choice(["", "", more, more, ending])).title()
+        case "word":
+            return random.choice([made_up, random.choice(phrases.COMMON_WORDS).lower()])
+        case "number":
+            return str(random.randrange(1, 10 ** random.randint(1, 4)))
+        case "code":
+            return either(*_FORMS)
+    return _fill(random, random.choice(_FORMS[slot]))
 
 
 def _fill(random: Random, form: str) -> str:
     return "".join(random.choice(_PLACEHOLDERS.get(mark, mark)) for mark in form)
 
 
-def _names(random: Random, count: int) -> str:
-    lengths = [random.randint(3, 12) for _ in range(count)]
-    letters = (random.choices(string.ascii_lowercase, k=length) for length in lengths)
-    return " ".join("".join(name).capitalize() for name in letters)
+def _syllables(random: Random) -> str:
+    sounds = ["bcdfghjklmnprstvwz", "aeiou", ["", "", "", *"lnrs"]] * random.randint(2, 3)
+    return "".join(map(random.choice, sounds))[random.randrange(2) :]

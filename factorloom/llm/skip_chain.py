@@ -2,7 +2,8 @@
 
 Tokens are joined to their neighbours by chain edges, and to distant mentions of the same word by
 skip edges. Each kind of edge has a learned potential for every pair of labels. The two kinds form
-loops, so inference is loopy message passing: sum-product in training, max-product in tagging.
+loops, so inference is loopy message passing: sum-product in training, max-product in tagging. It
+runs a fixed number of sweeps, so that a text's result does not depend on the others in its batch.
 """
 
 from __future__ import annotations
@@ -14,9 +15,9 @@ import numpy as np
 
 from factorloom.llm.learning import descend, softmax
 
-_SWEEPS = 12
-_SETTLED = 1e-2
+_SWEEPS = 5
 _LIMIT = 12
+_RIDGE, _LASSO = 0.25, 0.02
 
 
 @dataclass(frozen=True)
@@ -39,29 +40,35 @@ class SkipChain:
     weights: np.ndarray
 
     @classmethod
-    def fit(cls, graph: TokenGraph, labels: np.ndarray, signs: np.ndarray, kinds: int) -> SkipChain:
+    def fit(
+        cls, graph: TokenGraph, labels: np.ndarray, limits: np.ndarray, kinds: int
+    ) -> SkipChain:
         """Maximise the penalised likelihood of ``labels``, of which 0 marks an ordinary token.
 
-        The rows of ``signs`` say which features may weigh against an entity, and which for one.
-        Edges can only penalise disagreement.
+        The rows of ``limits`` hold each feature's least and most weight for an entity. Those that
+        may only weigh for one are kept sparse. Edges can only penalise disagreement.
         """
-        features = signs.shape[1]
+        features = limits.shape[1]
         shape = (kinds, features + 2 * kinds)
         lowest, highest = np.zeros((2, *shape), np.float32)
-        lowest[1:, :features], highest[1:, :features] = -_LIMIT * signs[0], 2 * _LIMIT * signs[1]
+        lowest[1:, :features], highest[1:, :features] = limits
         lowest[:, features:] = -_LIMIT * np.tile(1 - np.eye(kinds), 2)
+        pressure = np.float32(_LASSO) * (lowest == 0)
 
         truth = np.eye(kinds, dtype=np.float32)[:, labels]
         pairs = [truth[:, one] @ truth[:, other].T for one, other in (graph.chain, graph.skips)]
 
+        is_free = limits.any(axis=0)[graph.features]
+        used, users = graph.features[is_free], np.nonzero(is_free)[1]
+
         def counts(marginals: np.ndarray, pairs: list[np.ndarray]) -> np.ndarray:
-            by_feature = sum(_sum_by(row, marginals, features) for row in graph.features)
-            return np.hstack([by_feature, *pairs])
+            return np.hstack([_sum_by(used, marginals.take(users, axis=1), features), *pairs])
 
         observed = counts(truth, pairs)
 
         def gradient(weights: np.ndarray) -> np.ndarray:
-            return counts(*cls(weights)._propagate(graph, np.matmul)) - observed + 0.02 * weights
+            expected = counts(*cls(weights)._propagate(graph, np.matmul))
+            return expected - observed + _RIDGE * weights + pressure
 
         return cls(descend(gradient, np.zeros(shape, np.float32), 80, 0.6, (lowest, highest)))
 
@@ -86,14 +93,10 @@ class SkipChain:
             return softmax(belief.take(senders[no], axis=1) - messages[no ^ 1], 0)
 
         for _ in range(_SWEEPS):
-            change = 0.0
             for no in reversed(range(len(senders))):
                 update = np.log(send(potentials[no], cavity(no))) - messages[no]
                 messages[no] += update
                 belief += _sum_by(senders[no ^ 1], update, tokens)
-                change = max(change, np.abs(update).max(initial=0))
-            if change < _SETTLED:
-                break
         pairs = []
         for potential, one, other in ((chain, cavity(0), cavity(1)), (skip, cavity(2), cavity(3))):
             pairs.append(potential * ((one / (one * (potential @ other)).sum(axis=0)) @ other.T))

@@ -2,8 +2,10 @@
 
 import itertools
 import re
+from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -12,7 +14,8 @@ from pytest import approx
 from factorloom.llm import pii
 from factorloom.llm.pii_patterns import find_patterns
 from factorloom.llm.skip_chain import SkipChain, TokenGraph
-from tests.llm.support import corpus, odd_rows
+from tests.llm.pii_texts import HAND_WRITTEN, spans_of
+from tests.llm.support import corpus, odd_rows, prose
 from tests.support import rows
 
 PLAIN_PATTERNS = {
@@ -56,13 +59,16 @@ def test_patterns_finish_on_very_long_runs():
 )
 def test_message_passing_approaches_the_exact_marginals(skips, error):
     weights = np.random.default_rng(3).normal(0, 0.8, (3, 5 + 6)).astype(np.float32)
-    chain, exact = [(0, 1), (1, 2), (3, 4)], np.zeros((3, 5))
+    chain, (exact, best) = [(0, 1), (1, 2), (3, 4)], np.zeros((2, 3, 5))
     for labels in itertools.product(range(3), repeat=5):
         edges = [weights[labels[a], 5 + labels[b]] for a, b in chain]
         edges += [weights[labels[a], 8 + labels[b]] for a, b in skips]
-        exact[labels, range(5)] += np.exp(weights[labels, range(5)].sum() + sum(edges))
+        weight = np.exp(weights[labels, range(5)].sum() + sum(edges))
+        exact[labels, range(5)] += weight
+        best[labels, range(5)] = np.maximum(best[labels, range(5)], weight)
     graph = TokenGraph(np.arange(5)[None], np.array(chain).T, np.array(skips).T)
     assert SkipChain(weights).marginals(graph) == approx(exact / exact.sum(axis=0), abs=error)
+    assert SkipChain(weights).max_marginals(graph) == approx(best / best.sum(axis=0), abs=4 * error)
 
 
 @pytest.fixture(scope="module")
@@ -86,12 +92,19 @@ MASKED = {
     "Phone: 555-010-0142. We tried 555.010.0142 twice": "Phone: <phone>. We tried <phone> twice",
     "Dr. Okafor paid" + ", so we met Okafor" * 300: "Dr. <name> paid" + ", so we met <name>" * 300,
     "her SSN is 000-12-3456 now": "her SSN is <account> now",
+    "John Smith lives at 12 Baker Street": "<name> lives at <address>",
+    "Patient: Robert Miller": "Patient: <name>",
+    "Regards,\nThandiwe Mbeki": "Regards,\n<name>",
+    "password: swordfish\nso type swordfish": "password: <secret>\nso type <secret>",
+    "AWS_SECRET_ACCESS_KEY=q7Lmade/Up0nlyForTheTest+Zx9": "AWS_SECRET_ACCESS_KEY=<secret>",
+    'access_token = "9f86d081884c7d659a2feaa0c55ad015"': 'access_token = "<secret>"',
 }
 CLEAN = [
     f"Okafor left. {FILLER}We met Okafor",
     "Licensed under the Apache License, Version 2.0. " * 200,
     "The Big Report Of 2021 lists commit 9f86d081884c7d659a2feaa0c55ad015 on page 12.",
     "Nobody knows the name. Everyone has a card. Call 3 friends.",
+    "Hello World. Dear Sir, please contact Customer Support.",
 ]
 
 
@@ -103,11 +116,29 @@ def test_entities_are_found_wherever_they_recur_and_clean_texts_stay(spark, tagg
     ]
 
 
+def test_precision_and_recall_on_texts_that_no_template_made(tagger):
+    texts, truth = zip(*map(spans_of, HAND_WRITTEN))
+    found = [{span[:3] for span in spans} for spans in pii._spans(pa.array(texts), tagger, 0.5)]
+    right = sum(len(one & other) for one, other in zip(found, truth))
+    assert right / sum(map(len, found)) >= 0.85 and right / sum(map(len, truth)) >= 0.7
+
+
+def test_the_other_texts_of_a_batch_change_no_span(tagger):
+    texts = [*(spans_of(text)[0] for text in HAND_WRITTEN), *MASKED, "Dear", "", "Okafor", "lives"]
+    alone = [pii._spans(pa.array([text]), tagger, 0.0)[0] for text in texts]
+    assert pii._spans(pa.array(texts), tagger, 0.0) == alone
+
+
+def test_passages_come_from_texts_of_any_length(spark):
+    ((text, _),) = pii.invent_examples(corpus(spark, [(1, prose(1, 5000))]), count=1)
+    assert len(set(text.split()) & set(prose(1, 5000).split()[100:])) > 10
+
+
 def test_without_skip_edges_a_distant_mention_is_missed(spark, tagger):
-    weights = tagger.weights.copy()
+    weights = tagger.field.weights.copy()
     weights[:, -len(weights) :] = 0
     docs = corpus(spark, [(1, "Dr. Okafor paid and we met Okafor")])
-    assert rows(pii.redact(docs, SkipChain(weights)), "text") == [
+    assert rows(pii.redact(docs, replace(tagger, field=SkipChain(weights))), "text") == [
         ("Dr. <name> paid and we met Okafor",)
     ]
 
