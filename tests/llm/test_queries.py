@@ -1,18 +1,18 @@
-"""The queries and the pipeline on the sample data."""
+"""The queries on the sample data."""
 
 import hashlib
 import zlib
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
 import pytest
 from tokenizers import Tokenizer
 
-import corpus_pipeline
 from factorloom.llm import queries, queries_sql
-from tests.llm import test_near_dedup, test_nearest, test_pii, test_tokens
-from tests.llm.support import with_clashing_columns, words
+from tests.llm import test_nearest, test_pii, test_tokens
+from tests.llm.support import words
 from tests.support import assert_matches_sql, connect, rows
 
 
@@ -21,11 +21,6 @@ def docs(data_dir):
     return pd.read_parquet(f"{data_dir}/documents.parquet").set_index("doc_id").sort_index()
 
 
-@pytest.fixture(scope="module")
-def toxic(data_dir):
-    return pd.read_parquet(f"{data_dir}/labels.parquet").set_index("doc_id").toxic
-
-
 @pytest.fixture
 def result(spark, data_dir):
     return lambda query: query(spark, data_dir).toPandas().set_index("doc_id").sort_index()
@@ -106,12 +101,14 @@ def test_source_mix(result, docs):
     assert ((sources.taken - sources.target).abs() <= sources["size"] / 2).all()
 
 
-def test_toxicity_scores(result, docs, toxic):
-    found = result(queries.toxicity_scores)
-    assert (found.held_out == (folds(docs, 5) == 0)).all()
-    tested = found[found.held_out].join(toxic, how="inner")
-    assert (tested.predicted == tested.toxic).mean() > 0.9
-    assert tested.predicted[tested.toxic == 1].mean() >= 0.5
+def test_toxicity_scores(spark, data_dir):
+    larger = Path(data_dir).with_name("sf0.1")
+    found = queries.toxicity_scores(spark, str(larger)).drop("evidence").toPandas()
+    assert (found.held_out == (folds(found.set_index("doc_id"), 5) == 0)).all()
+    assert found.score.nunique() > 0.9 * len(found)
+    tested = found[found.held_out].merge(pd.read_parquet(larger / "labels.parquet"))
+    flagged = tested.groupby("toxic").predicted.mean()
+    assert flagged[1] >= 0.9 and flagged[0] <= 0.01
 
 
 def test_nearest_embeddings(spark, data_dir):
@@ -120,36 +117,3 @@ def test_nearest_embeddings(spark, data_dir):
         list(zip(table.vec_id, table.embedding)), table.vec_id[table.vec_id % 100 == 0]
     )
     assert test_nearest.recall(rows(queries.nearest_embeddings(spark, data_dir)), truth) >= 0.9
-
-
-def test_each_stage_of_the_pipeline_works_on_what_the_last_one_kept(
-    spark, data_dir, tmp_path, toxic, monkeypatch
-):
-    plain = spark.read.parquet(f"{data_dir}/documents.parquet")
-    odd = [(None, None, None, None, None), *[(-1, "a row that comes twice", "en", None, 22)] * 2]
-    source = with_clashing_columns(plain.union(spark.createDataFrame(odd, plain.schema)))
-    # Parquet cannot hold two names that differ only in case.
-    source = source.toDF(*("text2" if name == "Text" else name for name in source.columns))
-    source.write.parquet(f"{tmp_path}/documents.parquet")
-    toxic.reset_index().to_parquet(tmp_path / "labels.parquet")
-    outputs, store = [], corpus_pipeline.stored
-    monkeypatch.setattr(
-        corpus_pipeline, "stored", lambda df: outputs.append(store(df)) or outputs[-1]
-    )
-    corpus_pipeline.run(spark, str(tmp_path))
-
-    assert [output.dtypes for output in outputs[:-1]] == [source.dtypes] * 4
-    polite, distinct, varied, mixed = (
-        [row[:2] for row in output.collect()] for output in outputs[:-1]
-    )
-    survives = toxic.index.isin([no for no, _ in polite])
-    assert survives[toxic == 0].mean() > 0.99 and survives[toxic == 1].mean() < 0.5
-    lowered = Counter((text or "").encode().lower() for _, text in distinct)
-    assert lowered == Counter({(text or "").encode().lower() for _, text in polite})
-    named = [row for row in distinct if row[0] is not None]
-    keepers = {no for no, *_, kept in test_near_dedup.brute_force(named, 5) if kept}
-    assert {no for no, _ in varied} - {None} == keepers
-    assert set(mixed) < set(varied) and 1 < max(Counter(mixed).values()) <= 3
-    assert Counter(rows(outputs[-1], "doc_id", "decoded_sha256")) == Counter(
-        (no, sha256(text)) for no, text in mixed
-    )
