@@ -1,46 +1,69 @@
 """From raw documents to token ids: filter, deduplicate, mix and encode.
 
-Each stage takes what the stage before it kept. All but the last return the documents' own columns.
-Run it as ``spark-submit corpus_pipeline.py DATA_FOLDER OUTPUT.parquet``.
+Each stage takes what the stage before it kept. All but the last return the documents' own columns,
+whatever they are called. Every stage reads texts whole, takes a null text for an empty one, and
+gives an empty table for an empty one.
+
+Run it as ``spark-submit corpus_pipeline.py DATA_FOLDER OUTPUT.parquet [--run-folder FOLDER]``.
 """
 
 from __future__ import annotations
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from factorloom.llm import mixing, toxicity
-from factorloom.llm.corpus import stored
 from factorloom.llm.exact_dedup import drop_exact_duplicates
 from factorloom.llm.near_dedup import drop_near_duplicates
 from factorloom.llm.queries import RECIPE, byte_pair_round_trip
+from factorloom.llm.stages import resume_stages, run_stages
 from factorloom.session import get_session
+from factorloom.sources import files
+
+INPUTS = ("documents", "labels")
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a model of the folder's labelled documents finds more likely toxic than not."""
-    known, labels = (spark.read.parquet(f"{sf_dir}/{t}.parquet") for t in ("documents", "labels"))
+    """Drop what a model of the folder's labelled documents finds more likely toxic than not.
+
+    Only the text counts, so repeated rows stay or go together. Empty texts stay, and without a
+    toxic label so does everything.
+    """
+    known, labels = (spark.read.parquet(f"{sf_dir}/{table}.parquet") for table in INPUTS)
     return toxicity.drop_toxic(docs, toxicity.fit_toxicity(known, labels))
 
 
 def remove_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the last of each group of texts that differ at most in the case of A to Z."""
+    """Keep the last of each group of texts that differ at most in the case of A to Z.
+
+    That is one row with the largest id, where null is the smallest. All empty texts are one group.
+    """
     return drop_exact_duplicates(docs)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of each group of texts that are linked by 80% of their five-word shingles."""
+    """Keep the first of each group of texts that are linked by 80% of their five-word shingles.
+
+    That is one row with the smallest id, where null is the largest. Texts without words all stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat documents until each source has its share of the words."""
+    """Leave out or repeat documents until each source has its share of the words.
+
+    Null is a source of its own. Repeated rows are drawn one by one, and texts without words go.
+    """
     return mixing.mix(docs, RECIPE)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The byte-pair ``ids`` of every row, with digests of them and of what they decode to."""
+    """The byte-pair ``ids`` of every row, with digests of them and of what they decode to.
+
+    Repeated rows are each encoded, and an empty text has no ids.
+    """
     return byte_pair_round_trip(docs)
 
 
@@ -53,12 +76,18 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is stored and read back."""
+def run(spark: SparkSession, sf_dir: str, run_folder: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's documents. Each result is stored and read back.
+
+    With a ``run_folder`` the results stay there. A later run then skips the stages that are
+    finished, unless the names, sizes or times of the input files have changed.
+    """
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
-    return docs
+    stages = [(name, partial(stage, spark, sf_dir=sf_dir)) for name, stage in STAGES]
+    if run_folder is None:
+        return run_stages(docs, stages)
+    inputs = " ".join(files.fingerprint(spark, f"{sf_dir}/{table}.parquet") for table in INPUTS)
+    return resume_stages(docs, stages, run_folder, inputs)
 
 
 def main() -> None:
@@ -66,8 +95,9 @@ def main() -> None:
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data", help="folder that holds documents.parquet and labels.parquet")
     parser.add_argument("output", help="new Parquet table for the token ids")
+    parser.add_argument("--run-folder", help="where to keep finished stages for resuming")
     options = parser.parse_args()
-    run(get_session(), options.data).write.parquet(options.output)
+    run(get_session(), options.data, options.run_folder).write.parquet(options.output)
 
 
 if __name__ == "__main__":
