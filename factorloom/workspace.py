@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
 from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from factorloom.sources import files
 
 _SETTING = "spark.checkpoint.dir"
-_SCOPE: ContextVar[list[str]] = ContextVar("scratch folders")
+
+# For each thread, the folders made in each of its open scopes, the innermost last.
+_SCOPES: dict[int, list[list[str]]] = {}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -45,7 +47,8 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     filesystem, path = files.resolve(spark, folder)
     filesystem.mkdirs(path)
     filesystem.deleteOnExit(path)
-    _SCOPE.get([]).append(folder)
+    if scopes := _SCOPES.get(threading.get_ident()):
+        scopes[-1].append(folder)
     return folder
 
 
@@ -55,13 +58,12 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
     Whatever is to outlive the block must be stored elsewhere by then.
     """
-    made: list[str] = []
-    outer = _SCOPE.set(made)
+    scopes = _SCOPES.setdefault(threading.get_ident(), [])
+    scopes.append([])
     try:
         yield
     finally:
-        _SCOPE.reset(outer)
-        for folder in made:
+        for folder in scopes.pop():
             release_scratch(spark, folder)
 
 
