@@ -36,6 +36,7 @@ from factorloom.llm.corpus import (
     BATCH_BYTES,
     Corpus,
     bounded_batches,
+    bounded_sample,
     limit_arrow_batches,
     map_batches,
     map_texts,
@@ -47,7 +48,7 @@ from factorloom.llm.corpus import (
 from factorloom.llm.hash_arrays import HashArrays
 from factorloom.llm.learning import fit_softmax, softmax
 from factorloom.llm.words import WHITE_SPACE, split_words
-from factorloom.operators.keys import broadcast_if_few, top_per_key
+from factorloom.operators.keys import broadcast_if_few
 from factorloom.workspace import scratch_folder
 
 _FOLDS = 3
@@ -275,8 +276,9 @@ def _sample(
         .agg(F.max("toxic").alias("toxic"))
         .join(texts.select("doc_id").distinct(), "doc_id")
     )
-    draw = [F.xxhash64("doc_id"), "doc_id"]
-    drawn = stored(top_per_key(usable, ["toxic"], draw, settings.max_examples // 2))
+    half = settings.max_examples // 2
+    halves = (bounded_sample(usable.where(F.col("toxic") == label), half) for label in (0, 1))
+    drawn = stored(DataFrame.union(*halves))
     distinct = (
         texts.join(broadcast_if_few(drawn), "doc_id")
         .groupBy("text")
@@ -284,7 +286,8 @@ def _sample(
         .toDF("text", "doc_id", "toxic", "ids")
     )
     vectors = map_texts(distinct, vectorize, "terms array<long>, uses array<int>")
-    postings = F.sum(F.size("terms")).over(Window.partitionBy("toxic").orderBy(*draw))
+    in_turn = Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id")
+    postings = F.sum(F.size("terms")).over(in_turn)
     fitting = vectors.withColumn("fits", postings <= settings.max_postings // 2).where("fits")
     rows = fitting.toArrow().sort_by("doc_id")
 
