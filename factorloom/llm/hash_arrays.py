@@ -131,6 +131,9 @@ class HashArrays:
         self._files = {volume: name(prefix, volume) for volume in volumes}
         self._mapped: dict[int, np.ndarray] = {}
 
+    def __getstate__(self) -> dict:
+        return {**vars(self), "_mapped": {}}
+
     def lookup(self, keys: np.ndarray) -> np.ndarray:
         """The columns of values for the keys; zeros for a key that is absent."""
         volumes, places = np.divmod(shard_of(keys, self._shards), self._size)

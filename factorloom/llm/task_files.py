@@ -5,17 +5,19 @@ from __future__ import annotations
 import fcntl
 import hashlib
 import os
+import pickle
 import shutil
 import time
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager, suppress
 from pathlib import Path
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
 from pyarrow import fs
-from pyspark import SparkFiles
+from pyspark import SparkFiles, cloudpickle
 from pyspark.sql import SparkSession
 
 from factorloom.llm import ragged
@@ -63,6 +65,20 @@ def map_arrays(uri: str) -> dict[str, pa.Array]:
     return {name: row[name].values for name in row.column_names}
 
 
+def write_object(uri: str, value: object) -> None:
+    """Store an object that mostly consists of NumPy arrays, for :func:`map_object`."""
+    buffers: list[pickle.PickleBuffer] = []
+    header = cloudpickle.dumps(value, protocol=5, buffer_callback=buffers.append)
+    parts = [header, *(buffer.raw() for buffer in buffers)]
+    write_arrays(uri, {str(no): np.frombuffer(part, np.uint8) for no, part in enumerate(parts)})
+
+
+def map_object(uri: str) -> Any:
+    """The object, whose arrays are mapped and take no memory of a worker's own."""
+    header, *buffers = (array.to_numpy() for array in map_arrays(uri).values())
+    return pickle.loads(header, buffers=buffers)
+
+
 def discard(uri: str) -> None:
     """Remove a working file that the running job wrote, unless an earlier attempt already has."""
     filesystem, path = files.resolve_in_task(uri)

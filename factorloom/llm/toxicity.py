@@ -9,8 +9,8 @@ Each neighbour votes for its label with its cosine. A logistic curve turns the v
 probability. It is fitted on cross-validated votes, for which the factors and the neighbours both
 come from other folds than the example's own.
 
-Spark counts every term's document frequency over the whole corpus, into files that workers map. The
-examples are a bounded sample, so they are broadcast and scoring is a narrow map.
+Spark counts every term's document frequency over the whole corpus. The frequencies and the index of
+the examples are files that workers map, so scoring is a narrow map.
 """
 
 from __future__ import annotations
@@ -18,9 +18,9 @@ from __future__ import annotations
 import math
 import string
 import warnings
-from collections.abc import Iterator
-from dataclasses import dataclass, replace
-from functools import cached_property
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -113,7 +113,8 @@ class _Jury:
     def __init__(
         self, examples: _Examples, frequencies: _Frequencies, settings: ToxicitySettings
     ) -> None:
-        self._toxic, self._terms = examples.toxic, pd.Index(examples.terms)
+        self._doc_ids, self._toxic = examples.doc_ids, examples.toxic
+        self._terms = pd.Index(examples.terms)
         self._frequencies, self._size = frequencies, settings.neighbours
         self._factors = (1 + _g_statistics(examples)) ** settings.emphasis
         vectors = _unit_vectors(examples.counts, frequencies.idf(examples.terms) * self._factors)
@@ -135,35 +136,28 @@ class _Jury:
         clean, toxic = (ragged.sums(side, lengths) for side in sides)
         return np.column_stack([clean, toxic / (clean + toxic + _DOUBT)])
 
+    def judge(self, texts: pa.Array, calibration: np.ndarray) -> dict:
+        """The ``score`` of each text, and its neighbours as ``evidence``, nearest first."""
+        nearest = self.nearest(*_term_counts(texts))
+        scores = softmax(self.votes(nearest) @ calibration[:-1] + calibration[-1], 1)[:, 1]
+        evidence = {
+            "doc_id": self._doc_ids[nearest.places],
+            "toxic": self._toxic[nearest.places],
+            "cosine": nearest.values,
+        }
+        return {"score": scores, "evidence": ragged.to_lists(evidence, nearest.lengths)}
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The examples, the corpus's document frequencies, and the calibration of the votes.
+    """The examples, the file that holds their index, and the calibration of their votes.
 
-    The frequencies lie in scratch space, so the model lasts as long as the application.
+    The file lies in scratch space, so the model lasts as long as the application.
     """
 
     examples: _Examples
-    frequencies: _Frequencies
-    settings: ToxicitySettings
-    calibration: np.ndarray | None = None
-
-    def judge(self, texts: pa.Array) -> dict:
-        """The ``score`` of each text, and its neighbours as ``evidence``, nearest first."""
-        nearest = self._jury.nearest(*_term_counts(texts))
-        logits = self._jury.votes(nearest) @ self.calibration[:-1] + self.calibration[-1]
-        evidence = {
-            "doc_id": self.examples.doc_ids[nearest.places],
-            "toxic": self.examples.toxic[nearest.places],
-            "cosine": nearest.values,
-        }
-        scores = softmax(logits, 1)[:, 1]
-        return {"score": scores, "evidence": ragged.to_lists(evidence, nearest.lengths)}
-
-    @cached_property
-    def _jury(self) -> _Jury:
-        """Built once in each worker, since the index is much larger than the examples."""
-        return _Jury(self.examples, self.frequencies, self.settings)
+    index_file: str
+    calibration: np.ndarray
 
 
 def fit_toxicity(
@@ -179,12 +173,15 @@ def fit_toxicity(
     examples, drawn_shares = _sample(texts, labels, settings)
     if not examples.toxic.any():
         warnings.warn("there is no toxic example, so no text will be found toxic", stacklevel=2)
-    model = ToxicityModel(examples, _count_frequencies(texts), settings)
+    spark = docs.sparkSession
+    folder = task_files.new_folder(spark, scratch_folder(spark, "toxicity"))
+    convene = partial(_Jury, frequencies=_count_frequencies(texts, folder), settings=settings)
+    votes = _index_examples(spark, examples, convene, index_file := f"{folder}/index.arrow")
     # One more clean example without votes keeps the curve defined when there are no examples.
-    votes = np.vstack([_held_out_votes(docs.sparkSession, model), [0, 0]])
-    calibration = fit_softmax(votes, np.eye(2)[np.append(examples.toxic, 0)], 0.02)
+    truth = np.eye(2)[np.append(examples.toxic, 0)]
+    calibration = fit_softmax(np.vstack([votes, [0, 0]]), truth, 0.02)
     calibration[-1] -= np.log(drawn_shares)
-    return replace(model, calibration=calibration)
+    return ToxicityModel(examples, index_file, calibration)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -194,19 +191,27 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     with any example, such as a null or empty one, has no evidence and scores low. Of equally near
     examples, the one with the smaller id votes.
     """
-    shared = share(docs.sparkSession, model)
-    return map_texts(Corpus(docs).texts(), lambda texts: shared.value.judge(texts), _SCORES)
+    index_file, calibration = model.index_file, model.calibration
+
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        jury = task_files.map_object(index_file)
+        for batch in bounded_batches(batches):
+            yield {"doc_id": batch["doc_id"], **jury.judge(batch["text"], calibration)}
+
+    return map_batches(Corpus(docs).texts(), judge, f"doc_id long, {_SCORES}")
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
     """The rows that score below the threshold, with all their columns."""
-    corpus, shared = Corpus(docs), share(docs.sparkSession, model)
+    corpus, index_file, calibration = Corpus(docs), model.index_file, model.calibration
     limit_arrow_batches(docs.sparkSession)
 
     @F.arrow_udf("double")
-    def score(texts: pa.Array) -> pa.Array:
-        parts = slices(texts, pc.binary_length(texts).to_numpy(), BATCH_BYTES)
-        return pa.array(np.concatenate([[], *(shared.value.judge(p)["score"] for p in parts)]))
+    def score(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        jury = task_files.map_object(index_file)
+        for texts in columns:
+            for part in slices(texts, pc.binary_length(texts).to_numpy(), BATCH_BYTES):
+                yield pa.array(jury.judge(part, calibration)["score"])
 
     return corpus.restore(corpus.rows.where(score(corpus.text) < threshold))
 
@@ -241,7 +246,7 @@ def _g_statistics(examples: _Examples) -> np.ndarray:
     return np.maximum(2 * total, 0)
 
 
-def _count_frequencies(texts: DataFrame) -> _Frequencies:
+def _count_frequencies(texts: DataFrame, folder: str) -> _Frequencies:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for batch in bounded_batches(batches, limit=4 * BATCH_BYTES):
             parts = [_term_counts(part["text"]) for part in bounded_batches([batch])]
@@ -249,11 +254,9 @@ def _count_frequencies(texts: DataFrame) -> _Frequencies:
             holders = np.concatenate([np.bincount(counts.places) for _, counts in parts])
             yield {"term": terms, "holders": np.bincount(places, holders).astype(np.int64)}
 
-    spark = texts.sparkSession
-    partial = map_batches(texts.select("text"), count, "term long, holders long")
-    totals = stored(partial.groupBy("term").agg(F.sum("holders").alias("holders")))
-    shards = max(math.ceil(totals.count() / _SHARD_TERMS), 1)
-    prefix = f"{task_files.new_folder(spark, scratch_folder(spark, 'frequencies'))}/terms"
+    counted = map_batches(texts.select("text"), count, "term long, holders long")
+    totals = stored(counted.groupBy("term").agg(F.sum("holders").alias("holders")))
+    prefix, shards = f"{folder}/terms", max(math.ceil(totals.count() / _SHARD_TERMS), 1)
     volumes = hash_arrays.write_table(totals, prefix, shards)
     return _Frequencies(HashArrays(prefix, shards, volumes, columns=1), texts.count())
 
@@ -300,19 +303,26 @@ def _sample(
     return _Examples(rows["doc_id"].to_numpy(), toxic == 1, terms, counts), shares
 
 
-def _held_out_votes(spark: SparkSession, model: ToxicityModel) -> np.ndarray:
-    """The votes that each example gets from those of the other folds. Each fold is one task."""
-    shared = share(spark, model)
+def _index_examples(
+    spark: SparkSession, examples: _Examples, convene: Callable[[_Examples], _Jury], file: str
+) -> np.ndarray:
+    """Store the jury of all examples, and return the votes that each gets from the other folds.
+
+    Each fold is one task, and one more leaves no example out.
+    """
+    shared = share(spark, examples)
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        examples = shared.value.examples
+        known = shared.value
         for fold in (fold for batch in batches for fold in batch["id"].to_pylist()):
-            own = np.arange(len(examples.toxic)) % _FOLDS == fold
-            jury = _Jury(examples.of_rows(~own), shared.value.frequencies, shared.value.settings)
-            votes = jury.votes(jury.nearest(examples.terms, examples.counts.of_rows(own)))
+            own = np.arange(len(known.toxic)) % _FOLDS == fold
+            jury = convene(known.of_rows(~own))
+            if fold == _FOLDS:
+                task_files.write_object(file, jury)
+            votes = jury.votes(jury.nearest(known.terms, known.counts.of_rows(own)))
             yield dict(zip(("no", "clean", "share"), (np.flatnonzero(own), *votes.T)))
 
-    schema = "no long, clean double, share double"
-    found = map_batches(spark.range(0, _FOLDS, 1, _FOLDS), vote, schema).toArrow().sort_by("no")
+    folds = spark.range(_FOLDS + 1, numPartitions=_FOLDS + 1)
+    found = map_batches(folds, vote, "no long, clean double, share double").toArrow().sort_by("no")
     shared.destroy()
     return np.column_stack([column.to_numpy() for column in found.columns[1:]])
