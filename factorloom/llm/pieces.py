@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import sys
-from functools import cache
 from itertools import chain
 
 import numpy as np
@@ -24,9 +23,9 @@ class Splitter:
     """
 
     def __init__(self, pattern: str) -> None:
-        self._pattern = regex.compile(pattern)
-        self._too_new = f"[{_newer_characters()}{_NEVER_ASSIGNED}]"
-        self._masks = dict.fromkeys(map(ord, _newer_characters()), _NEVER_ASSIGNED)
+        self._pattern, newer = regex.compile(pattern), _newer_characters()
+        self._too_new = f"[{newer}{_NEVER_ASSIGNED}]"
+        self._masks = dict.fromkeys(map(ord, newer), _NEVER_ASSIGNED)
 
     def split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The pieces of all texts end to end, and their number for each text."""
@@ -42,7 +41,6 @@ class Splitter:
         return self._pattern.findall(text)
 
 
-@cache
 def _newer_characters() -> str:
     """What ``regex`` knows and tiktoken does not. An encoding drops all that it does not match."""
     known = regex.sub(r"[\p{Cn}\p{Cs}]+", "", "".join(map(chr, range(sys.maxunicode + 1))))
