@@ -51,7 +51,7 @@ from factorloom.llm.words import WHITE_SPACE, split_words
 from factorloom.operators.keys import broadcast_if_few
 from factorloom.workspace import scratch_folder
 
-_FOLDS = 3
+_FOLDS = 7
 # Neighbours whose cosines are only this high give half a verdict, even if they all agree.
 _DOUBT = 0.05
 _SHARD_TERMS = 1_000_000

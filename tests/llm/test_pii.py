@@ -130,8 +130,9 @@ def test_the_other_texts_of_a_batch_change_no_span(tagger):
 
 
 def test_passages_come_from_texts_of_any_length(spark):
-    ((text, _),) = pii.invent_examples(corpus(spark, [(1, prose(1, 5000))]), count=1)
-    assert len(set(text.split()) & set(prose(1, 5000).split()[100:])) > 10
+    long = prose(1, 5000).translate(str.maketrans("0123456789", "abcdefghij"))
+    ((text, _),) = pii.invent_examples(corpus(spark, [(1, long)]), count=1)
+    assert len(set(text.split()) & set(long.split()[100:])) > 10
 
 
 def test_without_skip_edges_a_distant_mention_is_missed(spark, tagger):
