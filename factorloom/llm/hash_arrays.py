@@ -19,6 +19,7 @@ from collections.abc import Collection, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -129,7 +130,7 @@ class HashArrays:
         self._shards, self._size, self._columns = shards, _volume_shards(shards), columns
         name = _volume_file if self._size > 1 else _shard_file
         self._files = {volume: name(prefix, volume) for volume in volumes}
-        self._mapped: dict[int, np.ndarray] = {}
+        self._mapped: dict[int, _Volume] = {}
 
     def __getstate__(self) -> dict:
         return {**vars(self), "_mapped": {}}
@@ -142,36 +143,49 @@ class HashArrays:
         found = np.zeros((len(keys), self._columns), np.int64)
         for volume, members in zip(volumes[order[starts]].tolist(), np.split(order, starts[1:])):
             if volume in self._files:
-                present, values = self._search(volume, places[members], keys[members])
-                found[members[present]] = values
+                for present, values in self._search(volume, places[members], keys[members]):
+                    found[members[present]] = values
         return found.T
 
-    def _search(
-        self, volume: int, places: np.ndarray, keys: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Which keys the shards at these places of a volume hold, and their rows of values."""
+    def _search(self, volume: int, places: np.ndarray, keys: np.ndarray) -> Iterator[tuple]:
         if volume not in self._mapped:
-            self._mapped[volume] = np.frombuffer(task_files.memory_map(self._files[volume]), "<i8")
-        data = self._mapped[volume]
-        starts, sizes = data[-_LAYOUT_FIELDS * self._size :].reshape(2, -1, self._size)
-        directory, fingerprints = data.view(np.int32), data.view(f"<u{sizes[1].max()}")
-        places = places.astype(np.int64)
-
-        buckets = (starts[0] // 4)[places] + keys.astype(np.uint16)
-        first = (starts[1] // fingerprints.itemsize)[places]
-        at, last = first + directory[buckets], first + directory[buckets + 1] - 1
-        filled, wanted = (at <= last) & (first > 0), (keys >> 16).astype(fingerprints.dtype)
+            self._mapped[volume] = _Volume(self._files[volume], self._size, self._columns)
+        return self._mapped[volume].search(places.astype(np.int64), keys)
+
+
+class _Volume:
+    """A mapped file as arrays of each item size, and where each shard's items start in them."""
+
+    def __init__(self, file: str, shards: int, columns: int) -> None:
+        data = np.frombuffer(task_files.memory_map(file), np.int64)
+        starts, sizes = data[-_LAYOUT_FIELDS * shards :].reshape(2, -1, shards)
+        self._starts = starts // np.maximum(sizes, 1)
+        self._directories, self._fingerprints = data.view("i4"), data.view(f"u{sizes[1].max()}")
+        # Shards may differ in the sizes of their codes and values, and an absent one has none.
+        formats, self._format_of = np.unique(sizes[2:].T, axis=0, return_inverse=True)
+        self._formats = {
+            no: (data.view(f"u{code}"), sliding_window_view(data.view(f"u{value}"), columns))
+            for no, (code, value) in enumerate(formats)
+            if code
+        }
+
+    def search(self, places: np.ndarray, keys: np.ndarray) -> Iterator[tuple]:
+        """For each format: the keys that the shards at these places hold, and their values."""
+        directory, first, codes, values = self._starts
+        fingerprints, first = self._fingerprints, first.take(places)
+        buckets = directory.take(places) + keys.astype(np.uint16)
+        at = first + self._directories.take(buckets)
+        last = first + self._directories[1:].take(buckets) - 1
+        filled, wanted = at <= last, (keys >> 16).astype(fingerprints.dtype)
         for power in reversed(range(int((last - at).max(initial=0)).bit_length())):
             probe = np.minimum(at + 2**power, last)
-            at += (probe - at) * (fingerprints[probe] <= wanted)
-        present = np.flatnonzero(filled & (fingerprints[at] == wanted))
-
-        # Shards differ in the sizes of their items, so eight bytes are read and cut down.
-        eight_bytes_at = np.ndarray(data.nbytes - 7, "<i8", data, strides=(1,))
-        (codes, values), (code_size, size) = (a[2:, places[present]] for a in (starts, sizes))
-        rows = eight_bytes_at[codes + (at - first)[present] * code_size] & _MASKS[code_size]
-        cells = values + (rows * self._columns + np.arange(self._columns)[:, None]) * size
-        return present, (eight_bytes_at[cells] & _MASKS[size]).T
+            at += (probe - at) * (fingerprints.take(probe) <= wanted)
+        is_present = filled & (fingerprints.take(at) == wanted)
+        for no, (all_codes, all_rows) in self._formats.items():
+            present = np.flatnonzero(is_present & (self._format_of == no).take(places))
+            own = places.take(present)
+            rows = all_codes.take(codes.take(own) + (at - first).take(present)).astype(np.int64)
+            yield present, all_rows[values.take(own) + rows * all_rows.shape[1]]
 
 
 def _volume_shards(shards: int) -> int:
