@@ -23,6 +23,12 @@ def double_matrix(arrays: pa.ListArray) -> np.ndarray:
     return arrays.flatten().to_numpy(zero_copy_only=False).reshape(len(arrays), -1)
 
 
+def double_lists(matrix: np.ndarray) -> pa.ListArray:
+    """The reverse of :func:`double_matrix`: one array per row."""
+    rows, width = matrix.shape
+    return pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * width, matrix.ravel())
+
+
 def named_columns(matrix: np.ndarray, names: Sequence[str]) -> dict[str, np.ndarray]:
     """The matrix's columns by name, each in one piece of memory."""
     return dict(zip(names, np.ascontiguousarray(matrix.T), strict=True))

@@ -101,6 +101,35 @@ def tree_model_selection_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def tune_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every depth and number of boosted trees on five expanding folds, and save the best."""
+    data = Dataset(spark, data_dir)
+    model, report = data.output("tuned_trees.parquet"), data.output("tree_tuning.parquet")
+    inputs = data.path("stock_panel"), data.path("factor_catalog")
+    model_jobs.tune_tree_model(spark, *inputs, model, report)
+    return read_table(spark, report)
+
+
+def prediction_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split every prediction of the stored main model among its factors, and sum that up by year."""
+    data = Dataset(spark, data_dir)
+    return _yearly_contributions(data, data.path("saved_models"), "main")
+
+
+def tree_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit boosted trees, split each prediction into exact Shapley values, and sum up by year."""
+    data = Dataset(spark, data_dir)
+    model = data.output("boosted_trees_model.parquet")
+    model_jobs.fit_tree_model(spark, data.path("stock_panel"), data.path("factor_catalog"), model)
+    return _yearly_contributions(data, model, "boosted_trees")
+
+
+def _yearly_contributions(data: Dataset, model: str, name: str) -> DataFrame:
+    lines, years = (data.output(f"{name}_contributions_by_{by}.parquet") for by in ("line", "year"))
+    model_jobs.explain_predictions(data.spark, data.path("stock_panel"), model, lines, years, name)
+    return read_table(data.spark, years)
+
+
 def _five_folds(spark: SparkSession, data_dir: str) -> Validation:
     data = Dataset(spark, data_dir)
     return Validation.expanding(data.dated_lines, data.factors)

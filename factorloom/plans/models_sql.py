@@ -96,3 +96,15 @@ SELECT model_name, feature, abs(coefficient) AS importance,
            AS rank_no
 FROM saved_models WHERE feature <> '(intercept)'
 """
+
+PREDICTION_CONTRIBUTIONS = f"""
+WITH parts AS (
+    SELECT year(date)::INT AS year, feature, coalesce(coefficient * (value - mean) / scale, 0) AS part
+    FROM ({factor_values(DATED_LINES)}) JOIN saved_models ON feature = factor
+    WHERE model_name = 'main'),
+means AS (
+    SELECT year, feature, count(*) AS n_rows, avg(part) AS mean_contribution,
+           avg(abs(part)) AS mean_size
+    FROM parts GROUP BY ALL)
+SELECT *, mean_size / nullif(sum(mean_size) OVER (PARTITION BY year), 0) AS share FROM means
+"""

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import sys
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Container, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial, reduce
 from typing import ClassVar, NamedTuple
@@ -172,8 +172,11 @@ class TreeModel(TableModel):
         return predicted
 
     def part_reading(self, feature: str) -> TreeModel:
-        reading = {node.tree for node in self.nodes if node.feature == feature}
-        return TreeModel(tuple(node for node in self.nodes if node.tree in reading))
+        return self.only({node.tree for node in self.nodes if node.feature == feature})
+
+    def only(self, trees: Container[int]) -> TreeModel:
+        """The sum of just the trees with these numbers."""
+        return TreeModel(tuple(node for node in self.nodes if node.tree in trees))
 
     def rows(self) -> tuple[Node, ...]:
         return self.nodes
