@@ -15,6 +15,7 @@ from factorloom.operators import filings, phrases, tone
 from factorloom.operators.keys import join_skewed
 from factorloom.operators.panel import PANEL_KEY, clean_panel, month_end_lines
 from factorloom.operators.phrases import Phrases
+from factorloom.operators.reactions import MAX_GAP_DAYS, price_reactions, reactions_by_tone
 from factorloom.operators.sentiment import (
     attach_events,
     attach_mean_sentiment,
@@ -143,6 +144,25 @@ def combine_sentiment(
     write_table(both.select(columns), output)
 
 
+def filing_reactions(
+    spark: SparkSession,
+    events: str,
+    bars: str,
+    output: str,
+    summary: str,
+    max_gap_days: int = MAX_GAP_DAYS,
+    period: Period = STUDY_PERIOD,
+) -> None:
+    """Measure how the price moved across every scored filing, and sum that up by form and tone.
+
+    The closes after a filing lie in its future, so the result is for study and is no signal.
+    """
+    filed = inputs.read_sentiment(spark, events, required=("sentiment", "form_type"))
+    studied = distinct_events(filed.where(period.contains()), "form_type")
+    found = price_reactions(studied, inputs.read_bars(spark, bars), max_gap_days)
+    write_table(reactions_by_tone(store_table(found, output), ["form_type"]), summary)
+
+
 def _scorer(
     spark: SparkSession, lexicon: str | None, network: str | None, whole_text: bool
 ) -> tone.PageScorer:

@@ -1,11 +1,11 @@
-"""As-of joins: each row with the latest row of another table that is not later than it."""
+"""As-of joins: each row with the row of another table that last precedes it, or next follows it."""
 
 from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from factorloom.functions.columns import quoted
@@ -22,13 +22,15 @@ def asof_join(
     version: str,
     tolerance: dt.timedelta | float | None = None,
     inclusive: bool = True,
+    forward: bool = False,
 ) -> DataFrame:
     """Every left row once, with the columns of the latest right row so far that has its key.
 
     The two times are dates, timestamps or numbers of one type. A match is at most ``tolerance``
     older, and may have the row's own time only if ``inclusive``. Of matches at one time, the
     highest ``version`` wins; equal versions must be copies. Without a match the added columns are
-    null, and a null key or time matches nothing.
+    null, and a null key or time matches nothing. Looking ``forward`` finds the earliest right row
+    still to come instead, at most ``tolerance`` later.
 
     No pairs are formed. Both sides are reduced to one narrow row per key and time, and sorted into
     one timeline by ranges, which split a hot key among tasks. The answers then meet the left rows
@@ -47,13 +49,26 @@ def asof_join(
         .dropna()
         .distinct()
         .unionByName(offers, allowMissingColumns=True)
+        .withColumn("_clock", _reversed(left, left_time) if forward else F.col(left_time))
         .withColumn("_goes_last", is_asked == inclusive)
     )
     answers = (
-        carry_forward(timeline, by, [left_time, "_goes_last"], "_offer", "_match")
+        carry_forward(timeline, by, ["_clock", "_goes_last"], "_offer", "_match")
         .where(is_asked & F.col("_match").isNotNull())
         .select(*moment, "_match.*")
     )
     if tolerance is not None:
-        answers = answers.where(F.col(left_time) - F.col(right_time) <= F.lit(tolerance))
+        earlier, later = (left_time, right_time) if forward else (right_time, left_time)
+        answers = answers.where(F.col(later) - F.col(earlier) <= F.lit(tolerance))
     return join_skewed(left, answers, moment, "left")
+
+
+def _reversed(df: DataFrame, time: str) -> Column:
+    """A value that falls as the time rises."""
+    kind = dict(df.dtypes)[time]
+    if kind == "timestamp":
+        # A difference of these goes by the local clock, which repeats an hour when summer time ends.
+        return -F.unix_micros(time)
+    if kind in ("date", "timestamp_ntz"):
+        return F.lit("1970-01-01").cast(kind) - F.col(time)
+    return -F.col(time)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from factorloom.functions.dates import month_end
@@ -40,6 +40,12 @@ def fill_neutral(df: DataFrame) -> DataFrame:
     return df.withColumn("sentiment", or_zero(finite("sentiment")))
 
 
+def tone_of(sentiment: str) -> Column:
+    """``positive``, ``negative`` or, for a score within rounding of 0, ``neutral``."""
+    score = F.round(sentiment, RANK_DECIMALS)
+    return F.when(score > 0, "positive").when(score < 0, "negative").otherwise("neutral")
+
+
 def attach_events(
     panel: DataFrame, events: DataFrame, hot_events: int = 100_000, bucketed: bool = False
 ) -> DataFrame:
@@ -122,9 +128,7 @@ def returns_after_sentiment(panel: DataFrame, events: DataFrame) -> DataFrame:
     month_before = with_target(panel).select(
         "stock_ticker", F.year("date").alias("year"), F.add_months("date", -1).alias("date"), TARGET
     )
-    score = F.round("sentiment", RANK_DECIMALS)
-    tone = F.when(score > 0, "positive").when(score < 0, "negative")
-    tone = tone.when(F.col("events") > 0, "neutral").otherwise("none")
+    tone = F.when(F.col("events") > 0, tone_of("sentiment")).otherwise("none")
     return (
         attach_mean_sentiment(month_before, events, span="month")
         .groupBy("year", tone.alias("tone"))

@@ -131,6 +131,15 @@ def returns_after_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     return sentiment.returns_after_sentiment(lines, data.events)
 
 
+def filing_reactions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the closes just before and after every scored filing, and the return between them."""
+    data = Dataset(spark, data_dir)
+    output, summary = data.output("filing_reactions.parquet"), data.output("reactions_by_tone.csv")
+    inputs = data.path("sentiment_events"), data.path("price_bars")
+    sentiment_jobs.filing_reactions(spark, *inputs, output, summary)
+    return read_table(spark, output)
+
+
 def combined_sentiment_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the panel tickers' scored filings and the outside scorer's events as one table."""
     data = Dataset(spark, data_dir)

@@ -4,7 +4,14 @@ DuckDB has no markup parser, so these read regular markup with patterns and know
 entities. The operators' own tests cover irregular markup.
 """
 
-from factorloom.plans.dataset_sql import EVENTS, IN_STUDY, LATEST_LINES, MONTH_END_LINES, finite
+from factorloom.plans.dataset_sql import (
+    BARS,
+    EVENTS,
+    IN_STUDY,
+    LATEST_LINES,
+    MONTH_END_LINES,
+    finite,
+)
 
 # Entities and their code points. The ampersand comes last, so that nothing is decoded twice.
 _ENTITIES = {
@@ -166,6 +173,18 @@ LEFT JOIN (FROM ({EVENTS}) WHERE isfinite(sentiment) AND {IN_STUDY}) AS e
 QUALIFY row_number() OVER (PARTITION BY line_id ORDER BY e.date DESC, event_id DESC) = 1
 """
 
+FILING_REACTIONS_JOB = f"""
+SELECT event_id, e.stock_ticker, e.date, form_type, e.sentiment,
+       if(e.date - b.date <= 45, b.date, NULL) AS date_before,
+       if(e.date - b.date <= 45, b.close, NULL) AS close_before,
+       if(a.date - e.date <= 45, a.date, NULL) AS date_after,
+       if(a.date - e.date <= 45, a.close, NULL) AS close_after,
+       {finite("close_after / close_before - 1")} AS reaction
+FROM (FROM ({EVENTS}) WHERE isfinite(sentiment) AND {IN_STUDY}) AS e
+ASOF LEFT JOIN ({BARS}) AS b ON b.stock_ticker = e.stock_ticker AND e.date > b.date
+ASOF LEFT JOIN ({BARS}) AS a ON a.stock_ticker = e.stock_ticker AND e.date <= a.date
+"""
+
 RETURNS_AFTER_SENTIMENT = f"""
 WITH months AS (
     SELECT stock_ticker, last_day(last_day(e.date) + 1) AS date, round(avg(sentiment), 9) AS score

@@ -44,6 +44,40 @@ def test_matches_equal_a_search_of_all_pairs_across_ranges(table, configure, tol
     assert Counter(rows(found)) == Counter((*row, *latest(*row[:2])) for row in left)
 
 
+@pytest.mark.parametrize(
+    "clock, tolerance, inclusive",
+    [
+        ("tick", 20, False),
+        # Minutes around the end of summer time, when the local clock goes back.
+        ("timestamp_seconds(1604203200 + 60 * tick)", None, True),
+        ("timestamp_ntz '1969-12-31 22:00:00' + make_dt_interval(0, 0, tick)", None, True),
+    ],
+)
+def test_looking_forward_finds_the_next_row(table, configure, clock, tolerance, inclusive):
+    configure({**MANY_RANGES, "spark.sql.session.timeZone": "America/New_York"})
+    random, keys = Random(1), ["hot"] * 9 + ["quiet"]
+    left, right = (
+        [(random.choice(keys), random.randrange(300), no) for no in range(count)]
+        for count in (600, 40)
+    )
+
+    def next_version(key, tick):
+        fits = [
+            (-at, version)
+            for other, at, version in right
+            if other == key and tick < at + inclusive and at - tick <= (tolerance or INF)
+        ]
+        return max(fits, default=(None, None))[1]
+
+    found = asof_join(
+        table("key string, tick int, no int", left).selectExpr("key", f"{clock} AS time", "no"),
+        table("key string, tick int, v int", right).selectExpr("key", f"{clock} AS at", "v"),
+        *(["key"], "time", "at", "v", tolerance, inclusive),
+        forward=True,
+    )
+    assert rows(found, "no", "v") == [(no, next_version(key, tick)) for key, tick, no in left]
+
+
 def test_a_key_with_all_the_rows_is_spread_over_the_ranges(spark, configure, monkeypatch):
     configure(MANY_RANGES)
     ranged, store = [], ordering.materialize
