@@ -32,12 +32,15 @@ JOBS = (
     sentiment.filing_sentiment,
     sentiment.archive_sentiment,
     sentiment.combine_sentiment,
+    sentiment.filing_reactions,
     sentiment.train_tone_classifier,
     sentiment.train_phrase_scorer,
     models.select_model,
     models.compare_models,
     models.fit_tree_model,
+    models.tune_tree_model,
     models.explain_model,
+    models.explain_predictions,
     portfolio.build_portfolio,
     portfolio.evaluate_performance,
     portfolio.attribute_returns,
@@ -105,10 +108,11 @@ def _add_option(command: argparse.ArgumentParser, name: str, kind: Any, default:
     if kind is bool:
         command.add_argument(option, action=argparse.BooleanOptionalAction, default=default)
         return
+    lists = [each for each in (kind, *typing.get_args(kind)) if typing.get_origin(each) is Sequence]
     command.add_argument(
         option,
-        type=_CONVERTERS.get(kind, str),
-        nargs="+" if Sequence in map(typing.get_origin, (kind, *typing.get_args(kind))) else None,
+        type=_CONVERTERS.get(typing.get_args(lists[0])[0] if lists else kind, str),
+        nargs="+" if lists else None,
         required=required,
         default=default,
         help=None if required or default is None else f"default: {default}",

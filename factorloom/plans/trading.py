@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from factorloom.jobs.backtest import backtest_report, backtest_tearsheet
+from factorloom.jobs.backtest import backtest_report, backtest_tearsheet, build_bars
+from factorloom.jobs.cleaning import clean_panel
 from factorloom.operators import trading
 from factorloom.plans.dataset import Dataset
-from factorloom.sources.tables import read_table
+from factorloom.sources.tables import bucket_count, read_table
 from factorloom.study import RANK_DECIMALS
 
 SENTIMENT_THRESHOLDS = (0.0, 0.1, 0.3)
@@ -60,6 +61,19 @@ def panel_to_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return accounts.select("stock_ticker", "bars", "trades", "final_value", "hold_value")
 
 
+def bucketed_bars_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the clean panel in buckets, and join its bars' signals without shuffling it again."""
+    data = Dataset(spark, data_dir)
+    clean, unreadable, bars = (
+        data.output(f"{name}.parquet") for name in ("bucketed_panel", "unreadable_lines", "bars")
+    )
+    raw = data.path("stock_panel")
+    clean_panel(spark, raw, clean, unreadable, buckets=bucket_count(spark, raw))
+    signals = map(data.path, ("sentiment_events", "saved_models", "market_series"))
+    build_bars(spark, clean, *signals, bars, model_name="main")
+    return read_table(spark, bars)
+
+
 def backtest_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the report tables of every backtest account, and return its metrics."""
     data = Dataset(spark, data_dir)

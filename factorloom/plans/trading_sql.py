@@ -1,6 +1,15 @@
 """DuckDB statements of the trading analyses. Unlike the operators, they replay bar by bar."""
 
-from factorloom.plans.dataset_sql import BARS, MONTH_END_LINES, annual_ratio, deviation, regression
+from factorloom.plans.dataset_sql import (
+    BARS,
+    EVENTS,
+    MONTH_END_LINES,
+    annual_ratio,
+    deviation,
+    finite,
+    predictions,
+    regression,
+)
 from factorloom.plans.filings_sql import ATTACH_SENTIMENT_MONTHLY
 from factorloom.plans.models_sql import PREDICT_RETURNS
 from factorloom.plans.prices_sql import against_benchmark, tail_risk, win_loss
@@ -122,6 +131,16 @@ SELECT stock_ticker, count(*) AS bars, max(trades) AS trades, arg_max(equity, da
 FROM ({replay(signals(_PANEL_BARS))}) GROUP BY stock_ticker
 """
 
+BUCKETED_BARS_JOB = f"""
+WITH tones AS (
+    SELECT stock_ticker, date, avg({finite("sentiment")}) AS tone FROM ({EVENTS}) GROUP BY ALL)
+SELECT line_id, stock_ticker, date, {finite("price")} AS close, coalesce(tone, 0) AS sentiment,
+       predicted_return, {finite("stock_exret")} AS stock_exret, sp_ret
+FROM ({predictions(MONTH_END_LINES)})
+LEFT JOIN tones USING (stock_ticker, date) LEFT JOIN market_series USING (date)
+WHERE model_name = 'main'
+"""
+
 BACKTEST_REPORT_JOB = f"""
 WITH curve AS (
     SELECT *, period_return AS r,

@@ -41,6 +41,7 @@ _CSV_WRITE_OPTIONS = {
 }
 _SCHEMA_FILE = "_schema.json"
 _BUCKETS_FILE = "_buckets.json"
+_BUCKET_BYTES = 128 * 2**20
 _TABLE_FILES = (
     "{part-*,_SUCCESS,_schema.json,_buckets.json,_temporary,.*.crc,.draft-*,.spark-staging-*}"
 )
@@ -69,6 +70,13 @@ class Buckets(NamedTuple):
     keys: tuple[str, ...]
 
 
+def bucket_count(spark: SparkSession, source: str) -> int:
+    """Buckets for a table as large as ``source``: one per 128 MB, and enough for all cores."""
+    splits = -(-files.size_in_bytes(spark, source) // _BUCKET_BYTES)
+    most = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+    return min(max(splits, spark.sparkContext.defaultParallelism), most)
+
+
 def is_parquet(path: str) -> bool:
     """Whether the path names a Parquet table."""
     return path.rstrip("/").endswith(".parquet")
