@@ -67,7 +67,7 @@ def _reversed(df: DataFrame, time: str) -> Column:
     """A value that falls as the time rises."""
     kind = dict(df.dtypes)[time]
     if kind == "timestamp":
-        # A difference of these goes by the local clock, which repeats an hour when summer time ends.
+        # Their difference goes by the local clock, which repeats an hour when summer time ends.
         return -F.unix_micros(time)
     if kind in ("date", "timestamp_ntz"):
         return F.lit("1970-01-01").cast(kind) - F.col(time)

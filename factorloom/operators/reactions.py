@@ -1,4 +1,4 @@
-"""An event study: how prices moved across filings, and whether they moved with the filings' tone."""
+"""An event study: how prices moved across filings, and whether they followed their tone."""
 
 from __future__ import annotations
 

@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from factorloom.jobs import models as model_jobs
 from factorloom.operators import folds, regression, scoring
-from factorloom.operators.boosting import Boosting
+from factorloom.operators.boosting import Boosting, fit_trees
 from factorloom.operators.features import with_target
 from factorloom.operators.sentiment import attach_mean_sentiment
 from factorloom.operators.validation import Validation
 from factorloom.plans.dataset import Dataset
-from factorloom.sources.models import model_table, save_models
+from factorloom.sources.models import LinearModel, model_table, save_models
 from factorloom.sources.tables import read_table, store_table
 from factorloom.study import TARGET
 
@@ -111,7 +111,7 @@ def tune_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prediction_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split every prediction of the stored main model among its factors, and sum that up by year."""
+    """Split every prediction of the stored main model among its factors, and sum up by year."""
     data = Dataset(spark, data_dir)
     return _yearly_contributions(data, data.path("saved_models"), "main")
 
@@ -119,8 +119,10 @@ def prediction_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
 def tree_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit boosted trees, split each prediction into exact Shapley values, and sum up by year."""
     data = Dataset(spark, data_dir)
-    model = data.output("boosted_trees_model.parquet")
-    model_jobs.fit_tree_model(spark, data.path("stock_panel"), data.path("factor_catalog"), model)
+    # Without any return to learn from, the model is a constant and no factor is listed.
+    trees = fit_trees(data.dated_lines, data.factors) or LinearModel(0.0, ())
+    model = data.output("explained_trees.parquet")
+    save_models(spark, {"boosted_trees": trees}, model)
     return _yearly_contributions(data, model, "boosted_trees")
 
 

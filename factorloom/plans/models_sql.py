@@ -99,7 +99,8 @@ FROM saved_models WHERE feature <> '(intercept)'
 
 PREDICTION_CONTRIBUTIONS = f"""
 WITH parts AS (
-    SELECT year(date)::INT AS year, feature, coalesce(coefficient * (value - mean) / scale, 0) AS part
+    SELECT year(date)::INT AS year, feature,
+           coalesce(coefficient * (value - mean) / scale, 0) AS part
     FROM ({factor_values(DATED_LINES)}) JOIN saved_models ON feature = factor
     WHERE model_name = 'main'),
 means AS (
