@@ -1,3 +1,4 @@
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -6,7 +7,8 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pytest import approx
 
-from factorloom.functions.neighbours import count_within, neighbour_radius
+from factorloom.functions import neighbours
+from factorloom.functions.neighbours import closer_counts, count_within, neighbour_radius
 from factorloom.operators import information
 from factorloom.operators.information import harmonic, mutual_information, top_factors
 from factorloom.operators.neighbour_counts import neighbour_counts
@@ -40,6 +42,29 @@ def test_neighbour_search_equals_a_search_of_all_pairs(seed, count, x_levels, y_
         assert sorted(count_within(axis, radius)) == sorted(expected)
 
 
+@given(st.integers(6, 300), LEVELS, LEVELS, st.sampled_from([0, 3, 999]), st.integers(1, 5))
+def test_a_search_by_tiles_equals_a_search_of_all_pairs(count, x_levels, y_levels, noise, k):
+    points = lumpy_points(count, count, x_levels, y_levels, noise)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(neighbours, "_TILE_POINTS", count // 6)
+        found = np.concatenate(list(closer_counts(*points, k)))
+    assert sorted(found) == sorted(brute_force.neighbour_counts(points, k)[1].ravel())
+
+
+def test_a_search_by_tiles_grows_in_memory_by_little_more_than_its_points(monkeypatch):
+    def peak(count):
+        points = lumpy_points(0, count, 10**6, 10**6, 999)
+        tracemalloc.start()
+        try:
+            assert sum(map(len, closer_counts(*points, 3))) == 2 * count
+            return tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    monkeypatch.setattr(neighbours, "_TILE_POINTS", 2**12)
+    assert peak(2**17) - peak(2**15) < 32 * (2**17 - 2**15)
+
+
 @pytest.mark.parametrize("cell_points", [3, 40, 10_000])
 def test_counts_over_many_cells_equal_a_search_of_all_pairs(table, cell_points):
     shapes = [(10**6, 10**6, 999), (3, 10**6, 999), (10**6, 1, 999), (2, 2, 999), (30, 30, 0)]
