@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from factorloom.operators.binning import fit_bins, windowed_values
 from factorloom.operators.boosting import Boosting
 from factorloom.operators.passes import reduce_batches
 
@@ -47,3 +48,10 @@ def test_models_grown_side_by_side_send_splits_and_no_histograms(lines, received
     assert [len(model.nodes) for model in models] == [15, 15]
     _bins, *passes = received
     assert sum(passes) < 4000
+
+
+def test_the_driver_receives_thresholds_and_not_the_values_behind_them(lines, received):
+    windows = [F.col("id") < 6000, F.lit(True)]
+    bins = fit_bins(windowed_values(lines, FEATURES, windows), len(FEATURES), len(windows), 512)
+    size = sum(each.thresholds.nbytes for found in bins.values() for each in found)
+    assert size < sum(received) < 1.2 * size
