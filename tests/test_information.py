@@ -150,3 +150,16 @@ def test_a_constant_target_or_no_rows_give_zero(table):
     assert rows(mutual_information(flat, ["x"])) == [("x", 9, 0)]
     assert rows(mutual_information(flat.limit(0), ["x"])) == [("x", 0, 0)]
     assert rows(mutual_information(flat, [])) == []
+
+
+def test_cells_are_smaller_than_the_largest_whole_series(panel, monkeypatch):
+    asked = []
+
+    def recorded(blocks, sizes, k, cell_points):
+        asked.append(cell_points)
+        return neighbour_counts(blocks, sizes, k, cell_points)
+
+    monkeypatch.setattr(information, "neighbour_counts", recorded)
+    monkeypatch.setattr(information, "_CELL_POINTS", 100)
+    in_cells = rows(mutual_information(panel, ["curved"], task_points=800))
+    assert (asked, in_cells) == ([100], rows(mutual_information(panel, ["curved"])))
