@@ -14,6 +14,8 @@ from factorloom.operators.keys import join_skewed
 from factorloom.operators.panel import PANEL_KEY
 from factorloom.workspace import scratch_table
 
+_PIECE_ROWS = 4096
+
 
 def factor_exposures(
     holdings: DataFrame, panel: DataFrame, factors: Sequence[str], by: Sequence[str]
@@ -25,7 +27,8 @@ def factor_exposures(
     portfolio gets the ``mean_exposure``, and the ``latest_exposure`` as of the last.
 
     Dates and counts are settled on narrow rows first. A line's z-scores then travel as one array,
-    and are only unpacked where a portfolio's positions lie together and add up at once.
+    and are only unpacked where a portfolio's positions lie together and add up at once. A large
+    portfolio is added up in pieces, so that no task has to read all of it.
     """
     scores = scratch_table(cross_sectional_scores(panel, factors))
     positions = scratch_table(
@@ -42,10 +45,11 @@ def factor_exposures(
     )
     dated = join_skewed(positions, portfolios, by, "inner")
     latest_weight = F.when(F.col("date") == F.col("as_of"), F.col("weight")).alias("latest_weight")
+    piece = F.pmod(F.xxhash64(*PANEL_KEY), F.ceil(F.col("matched_rows") / _PIECE_ROWS))
     sums = (
         join_skewed(dated, scores, PANEL_KEY, "inner")
-        .select(*by, "weight", latest_weight, "z")
-        .hint("rebalance", *by)
+        .select(*by, piece.alias("_piece"), "weight", latest_weight, "z")
+        .hint("rebalance", *by, "_piece")
         .select(*by, "weight", "latest_weight", F.posexplode("z").alias("slot", "score"))
         .groupBy(*by, "slot")
         .agg(

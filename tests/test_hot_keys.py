@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from factorloom.operators.exposures import factor_exposures
 from factorloom.operators.keys import join_skewed, latest_per_key, top_per_key, with_key_count
 from factorloom.operators.ordering import number_rows, running_total
 from factorloom.operators.panel import filter_universe
@@ -101,3 +102,24 @@ def test_a_top_list_without_keys_needs_no_full_sort(lines):
 def test_null_keys_never_match(table):
     left, right = table("x int, key string", [(1, None)]), table("key string, y int", [(None, 2)])
     assert rows(join_skewed(left, right, ["key"], "left")) == [(1, None, None)]
+
+
+def test_a_large_portfolio_is_added_up_in_pieces(spark, monkeypatch):
+    stocks = spark.range(ROWS).selectExpr(
+        "string(id) AS stock_ticker",
+        "DATE'2020-01-31' AS date",
+        "double(id % 2) AS x",
+        "if(id % 3 = 0, -1, id % 100) AS portfolio_id",
+        "if(id % 2 = 0, 1D, 3D) AS weight",
+    )
+    largest, hint = [], type(stocks).hint
+
+    def recorded(df, name, *keys):
+        largest.append(df.groupBy(*keys).count().agg(F.max("count")).first()[0])
+        return hint(df, name, *keys)
+
+    monkeypatch.setattr(type(stocks), "hint", recorded)
+    found = factor_exposures(stocks.drop("x"), stocks, ["x"], ["portfolio_id"])
+    hot = rows(found.where("portfolio_id = -1"), "matched_rows", "mean_exposure", "latest_exposure")
+    assert hot == [pytest.approx((ROWS // 3,) * 3)]
+    assert max(largest) < ROWS // 3 / 4
