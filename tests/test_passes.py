@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from factorloom.operators.binning import fit_bins, windowed_values
-from factorloom.operators.boosting import Boosting
+from factorloom.operators.boosting import Boosting, fit_trees
 from factorloom.operators.passes import reduce_batches
 
 FEATURES = ["a", "b", "c"]
@@ -55,3 +55,8 @@ def test_the_driver_receives_thresholds_and_not_the_values_behind_them(lines, re
     bins = fit_bins(windowed_values(lines, FEATURES, windows), len(FEATURES), len(windows), 512)
     size = sum(each.thresholds.nbytes for found in bins.values() for each in found)
     assert size < sum(received) < 1.2 * size
+
+
+def test_a_whole_fit_sends_little_more_than_its_thresholds(lines, received):
+    assert len(fit_trees(lines, FEATURES, SMALL).nodes) == 15
+    assert sum(received) < 1.5 * 8 * SMALL.bins * (len(FEATURES) + 1)
