@@ -157,3 +157,19 @@ def test_softmax_is_stable_for_large_logits(table):
     )
     found = rows(logits.select(*tone_columns({name: F.col(name) for name in logits.columns})))
     assert found == [approx((0.25, 0.5, 0.25, 0.25)), (1, 0, 0, -1)]
+
+
+def test_a_large_batch_of_texts_is_decoded_whole_but_a_few_at_a_time(table, monkeypatch):
+    texts = [f"{no} &eacute;" + "x" * 10_000 if no % 5 else None for no in range(300)]
+    texts[7] = "&eacute;" * 50_000
+    pages = table("no int, text string", enumerate(texts)).coalesce(1)
+    found = rows(pages.select("no", markup.decoded_entities("text").alias("text")))
+    assert found == [(no, text and text.replace("&eacute;", "é")) for no, text in enumerate(texts)]
+
+    def characters_held(run):
+        held = str(sum(map(len, run.dropna())))
+        return run.map(lambda _: held)
+
+    monkeypatch.setattr(markup, "_decode_entities", characters_held)
+    held = rows(pages.select(markup.decoded_entities("text").cast("long").alias("held")))
+    assert max(held) == (len(texts[7]),)
