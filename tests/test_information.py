@@ -2,6 +2,8 @@ import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -11,7 +13,8 @@ from factorloom.functions import neighbours
 from factorloom.functions.neighbours import closer_counts, count_within, neighbour_radius
 from factorloom.operators import information
 from factorloom.operators.information import harmonic, mutual_information, top_factors
-from factorloom.operators.neighbour_counts import neighbour_counts
+from factorloom.operators.neighbour_counts import _block_points, neighbour_counts
+from factorloom.workspace import scratch_table
 from tests import brute_force
 from tests.support import NAN, rows
 
@@ -89,6 +92,36 @@ def test_counts_over_many_cells_equal_a_search_of_all_pairs(table, cell_points):
     )
 
 
+@pytest.mark.parametrize(("series", "block_points"), [(1, 2**13), (1, 2**21), (128, 2**13)])
+def test_points_are_routed_in_small_pieces_and_none_is_lost(series, block_points):
+    count = 2**23
+    x = np.arange(count)
+    packed = pa.table(
+        {
+            "series": np.arange(count // block_points) % series,
+            "x": [block.tobytes() for block in x.reshape(-1, block_points)],
+            "y": [block.tobytes() for block in -x.reshape(-1, block_points)],
+        }
+    )
+    times_routed = np.zeros(count, np.int8)
+    for number, xy in _block_points(iter(packed.to_batches(100))):
+        assert 2**15 <= xy.shape[1] < 2**18
+        assert (xy[0] // block_points % series == number).all() and (xy[1] == -xy[0]).all()
+        times_routed[xy[0]] += 1
+    assert (times_routed == 1).all()
+
+
+def test_large_parcels_are_stored_in_small_row_groups(spark):
+    def parcels(_):
+        random = np.random.default_rng(0)
+        return (pa.record_batch({"payload": [random.bytes(2**21)]}) for _ in range(12))
+
+    drawn = spark.range(0, 1, numPartitions=1).mapInArrow(parcels, "payload binary")
+    (path,) = scratch_table(drawn, large_rows=True).inputFiles()
+    groups = [group["num_rows"] for group in pq.read_metadata(path).to_dict()["row_groups"]]
+    assert sum(groups) == 12 and max(groups) <= 4
+
+
 def test_harmonic_numbers():
     exact = np.concatenate([[0], np.cumsum(1 / np.arange(1, 2000))])
     assert harmonic(np.arange(2000)) == approx(exact, abs=1e-12)
